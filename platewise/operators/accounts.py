@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platewise.domain import CODE_LENGTH, CODE_LIFETIME_SECONDS, MAX_EMAIL_LENGTH, USER_ROLES
 from platewise.functions.ids import derived_id
-from platewise.functions.rules import OK, fails, first_that_holds, is_accepted
+from platewise.functions.rules import OK, fails, first_that_holds, holds, is_accepted
 from platewise.functions.times import period_number, plus_seconds
 from platewise.operators.event_types import LOGIN_SUCCESS, USER_DEACTIVATED
 from platewise.operators.events import encode
@@ -131,32 +131,33 @@ def login_messages(successes: DataFrame, users: DataFrame) -> DataFrame:
     return encode(events, LOGIN_SUCCESS, "user_id", "seq")
 
 
-def inactive_users(users: DataFrame, as_of: datetime, hours: float) -> DataFrame:
-    """The active accounts that last verified more than ``hours`` before ``as_of``."""
-    return users.where(F.col("is_active") & (F.col("last_verified_at") < as_of - timedelta(hours=hours)))
+def is_idle(as_of: datetime, hours: float) -> Column:
+    """Whether an account is active and last verified more than ``hours`` before ``as_of``."""
+    return F.col("is_active") & (F.col("last_verified_at") < as_of - timedelta(hours=hours))
 
 
-def deactivate_users(users: DataFrame, chosen: DataFrame, at: datetime) -> DataFrame:
-    """The accounts after deactivating the ``chosen`` ones, which ``deactivated`` marks."""
-    is_chosen = F.col("deactivated").isNotNull()
-    return users.join(chosen.select("id", F.lit(True).alias("deactivated")), "id", "left").withColumns(
+def deactivate(users: DataFrame, is_chosen: Column, at: datetime) -> DataFrame:
+    """The accounts after deactivating those that meet a condition, which ``deactivated`` marks."""
+    return users.withColumns(
         {
-            "is_active": F.col("is_active") & ~is_chosen,
+            "is_active": F.col("is_active") & fails(is_chosen),
             "updated_at": F.when(is_chosen, F.lit(at)).otherwise(F.col("updated_at")),
-            "deactivated": is_chosen,
+            "deactivated": holds(is_chosen),
         }
     )
 
 
-def deactivation_messages(users: DataFrame, at: datetime) -> DataFrame:
-    """One ``user.deactivated`` message per account."""
-    events = users.withColumns(
-        {
-            "user_id": F.col("id"),
-            "deactivated_at": F.lit(at),
-            "event_time": F.lit(at),
-            "occasion": F.unix_micros(F.lit(at)),
-        }
+def deactivate_users(users: DataFrame, ids: DataFrame, at: datetime) -> DataFrame:
+    """``deactivate`` for the accounts whose ``id`` is in ``ids``."""
+    marked = users.join(ids.select("id", F.lit(True).alias("chosen")).distinct(), "id", "left")
+    return deactivate(marked, F.col("chosen"), at).drop("chosen")
+
+
+def deactivation_messages(users: DataFrame) -> DataFrame:
+    """One ``user.deactivated`` message per account that is marked ``deactivated``."""
+    at = F.col("updated_at")
+    events = users.where("deactivated").withColumns(
+        {"user_id": F.col("id"), "deactivated_at": at, "event_time": at, "occasion": F.unix_micros(at)}
     )
     return encode(events, USER_DEACTIVATED, "user_id", "occasion")
 

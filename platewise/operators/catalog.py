@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.domain import MAX_NAME_LENGTH, MAX_PHONE_LENGTH
-from platewise.functions.rules import OK, fails, first_that_holds, is_accepted
+from platewise.functions.rules import OK, Rule, fails, first_that_holds, is_accepted
 from platewise.operators import event_types
 from platewise.operators.events import encode_choice
 from platewise.operators.keyed import REQUEST_ORDER, first_per_key, join_skewed, stacked, without_copies
@@ -54,8 +54,7 @@ ANNOUNCEMENTS = {
 
 def validate_changes(changes: DataFrame) -> DataFrame:
     """Each change once, with the ``verdict`` of the checks that need no catalog."""
-    verdict = F.coalesce(_request_fault(), _value_fault(), F.lit(OK))
-    return without_copies(changes).withColumn("verdict", verdict)
+    return without_copies(changes).select("*", _verdict(_request_fault()))
 
 
 def judge_changes(
@@ -64,59 +63,37 @@ def judge_changes(
     categories: DataFrame | None = None,
     foods: DataFrame | None = None,
 ) -> DataFrame:
-    """Each change once with its ``verdict``, for as many levels of the catalog as are given.
+    """Each change once with its ``verdict``, leaving out those to a level whose table is not given.
 
     The checks run in this order: a complete request, the name, the caller's ownership of the
     restaurant, a food's category, the target's existence, the target's restaurant, phone and price.
     """
-    requests = materialize(without_copies(changes).withColumn("fault", _request_fault()))
-
-    def of(entity: Entity) -> DataFrame:
-        # As a literal, the entity lets the optimizer drop the levels that a caller filters out.
-        return requests.where(F.col("entity") == entity.name).withColumn("entity", F.lit(entity.name))
-
-    owners = origins(RESTAURANT, restaurants, of(RESTAURANT))
-    judged = [
-        requests.where(~_is_known_entity()).withColumn("verdict", F.col("fault")),
-        _check_target(RESTAURANT, of(RESTAURANT), owners),
-    ]
-    if categories is not None:
-        category_changes = check_ownership(of(CATEGORY), owners)
-        sections = origins(CATEGORY, categories, category_changes)
-        judged.append(_check_target(CATEGORY, category_changes, sections))
-        if foods is not None:
-            food_changes = materialize(check_food_category(check_ownership(of(FOOD), owners), sections))
-            judged.append(_check_target(FOOD, food_changes, origins(FOOD, foods, food_changes)))
-    return stacked(judged).select(*changes.columns, "verdict")
-
-
-def origins(entity: Entity, table: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per ``id``, its ``parent`` and ``since`` when it exists: always, or from its first good create."""
-    # Null fields sort first, so this moment lies before every change.
-    always = F.struct(F.lit(None).cast("timestamp").alias("ts"), F.lit(None).cast("bigint").alias("seq"))
-    creates = changes.where((F.col("op") == "create") & F.col("fault").isNull() & _value_fault().isNull())
-    candidates = table.select("id", entity.parent, always).union(
-        creates.select("target_id", entity.parent, F.struct(*REQUEST_ORDER))
-    )
-    return first_per_key(candidates.toDF("id", "parent", "since"), "id", ["since"])
-
-
-def check_ownership(changes: DataFrame, restaurant_origins: DataFrame) -> DataFrame:
-    """Set the ``fault`` FORBIDDEN where the restaurant does not exist yet or is not the caller's."""
+    judged = check_ownership(without_copies(changes).withColumn("fault", _request_fault()), restaurants)
+    if categories is None:
+        judged = judged.where(~_concerns(CATEGORY) & ~_concerns(FOOD))
+    elif foods is None:
+        judged = check_categories(judged.where(~_concerns(FOOD)), categories)
+    else:
+        judged = _check_level(FOOD, foods, check_categories(judged, categories))
+    return judged.select(*changes.columns, _verdict(F.col("fault")))
+
+
+def check_ownership(changes: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Check changes to restaurants, and that all others come from the owner of their restaurant."""
     is_foreign = fails(F.col("holder") == F.col("owner_id"))
-    return _with_fault(_with_holder(changes, "restaurant_id", restaurant_origins), "FORBIDDEN", is_foreign)
+    return _check_level(RESTAURANT, restaurants, changes, "restaurant_id", ("FORBIDDEN", is_foreign))
 
 
-def check_food_category(changes: DataFrame, category_origins: DataFrame) -> DataFrame:
-    """Set the ``fault`` BAD_CATEGORY where the category does not exist yet or is another restaurant's."""
-    is_misplaced = _sets_fields() & fails(F.col("holder") == F.col("restaurant_id"))
-    return _with_fault(_with_holder(changes, "category_id", category_origins), "BAD_CATEGORY", is_misplaced)
+def check_categories(changes: DataFrame, categories: DataFrame) -> DataFrame:
+    """Check changes to categories, and that a food is filed under a category of its own restaurant."""
+    is_misfiled = _concerns(FOOD) & _sets_fields() & fails(F.col("holder") == F.col("restaurant_id"))
+    return _check_level(CATEGORY, categories, changes, "category_id", ("BAD_CATEGORY", is_misfiled))
 
 
 def accepted_changes(verdicts: DataFrame, entity: Entity) -> DataFrame:
     """The accepted changes to one kind of row, with the target as ``id``."""
     return (
-        verdicts.where(is_accepted() & (F.col("entity") == entity.name))
+        verdicts.where(is_accepted() & _concerns(entity))
         .withColumnRenamed("target_id", "id")
         .fillna({"display_order": 0})
     )
@@ -182,7 +159,6 @@ def touched_restaurants(verdicts: DataFrame) -> DataFrame:
 
 def menu_messages(verdicts: DataFrame) -> DataFrame:
     """One message, keyed by restaurant, per accepted change that is announced, with its ``event_type``."""
-    is_category = F.col("entity") == CATEGORY.name
     event_type = first_that_holds(
         *[
             (kind.name, (F.col("entity") == entity) & (F.col("op") == op))
@@ -195,7 +171,7 @@ def menu_messages(verdicts: DataFrame) -> DataFrame:
             "event_type": event_type,
             "event_time": F.col("ts"),
             "restaurant_id": _restaurant_of_change(),
-            "category_id": F.when(is_category, F.col("target_id")).otherwise(F.col("category_id")),
+            "category_id": F.when(_concerns(CATEGORY), F.col("target_id")).otherwise(F.col("category_id")),
             "food_id": F.col("target_id"),
         }
     )
@@ -206,19 +182,18 @@ def _sets_fields() -> Column:
     return F.col("op") != "delete"
 
 
-def _is_known_entity() -> Column:
-    return F.col("entity").isin([entity.name for entity in ENTITIES])
+def _concerns(entity: Entity) -> Column:
+    return F.col("entity") == entity.name
 
 
 def _restaurant_of_change() -> Column:
-    return F.when(F.col("entity") == RESTAURANT.name, F.col("target_id")).otherwise(F.col("restaurant_id"))
+    return F.when(_concerns(RESTAURANT), F.col("target_id")).otherwise(F.col("restaurant_id"))
 
 
 def _request_fault() -> Column:
-    is_food = F.col("entity") == FOOD.name
-    lacks_field = F.isnull("name") | (is_food & (F.isnull("price") | F.isnull("category_id")))
+    lacks_field = F.isnull("name") | (_concerns(FOOD) & (F.isnull("price") | F.isnull("category_id")))
     is_incomplete = (
-        ~_is_known_entity()
+        ~F.col("entity").isin([entity.name for entity in ENTITIES])
         | ~F.col("op").isin("create", "update", "delete")
         | F.isnull("owner_id")
         | (_sets_fields() & lacks_field)
@@ -229,32 +204,49 @@ def _request_fault() -> Column:
 
 def _value_fault() -> Column:
     fault = first_that_holds(
-        ("INVALID_PHONE", (F.col("entity") == RESTAURANT.name) & (F.length("phone") > MAX_PHONE_LENGTH)),
-        ("INVALID_PRICE", (F.col("entity") == FOOD.name) & (F.col("price") < 0)),
+        ("INVALID_PHONE", _concerns(RESTAURANT) & (F.length("phone") > MAX_PHONE_LENGTH)),
+        ("INVALID_PRICE", _concerns(FOOD) & (F.col("price") < 0)),
         otherwise=None,
     )
     return F.when(_sets_fields(), fault)
 
 
-def _with_holder(changes: DataFrame, id_column: str, known: DataFrame) -> DataFrame:
-    """Add ``holder``, the parent of the row that the column names; null if that row does not exist yet."""
-    holder = F.when(F.col("since") < F.struct(*REQUEST_ORDER), F.col("parent"))
-    joined = join_skewed(changes, known.withColumnRenamed("id", id_column), id_column, "left")
-    return joined.withColumn("holder", holder).drop("parent", "since")
-
+def _verdict(fault: Column) -> Column:
+    return F.coalesce(fault, _value_fault(), F.lit(OK)).alias("verdict")
 
-def _with_fault(changes: DataFrame, fault: str, condition: Column) -> DataFrame:
-    return changes.withColumn("fault", F.coalesce("fault", F.when(condition, fault))).drop("holder")
 
+def _check_level(
+    entity: Entity, table: DataFrame, changes: DataFrame, named_by: str = "target_id", *child_rules: Rule
+) -> DataFrame:
+    """Give the changes without a ``fault`` so far the one that this level of the catalog reveals.
 
-def _check_target(entity: Entity, changes: DataFrame, known: DataFrame) -> DataFrame:
-    is_create = F.col("op") == "create"
-    exists = F.col("holder").isNotNull()
-    target_fault = first_that_holds(
-        ("DUPLICATE_ID", is_create & exists),
-        ("FORBIDDEN" if entity is RESTAURANT else "NOT_FOUND", ~is_create & ~exists),
-        ("FORBIDDEN", F.col("holder") != F.col(entity.parent)),
+    A change looks up its target if it concerns this level, else the row in its column ``named_by``.
+    The rules see that row's parent as ``holder``, which is null while the row does not exist.
+    """
+    is_own, is_create, exists = _concerns(entity), F.col("op") == "create", F.isnotnull("holder")
+    fault = first_that_holds(
+        ("DUPLICATE_ID", is_own & is_create & exists),
+        ("FORBIDDEN" if entity is RESTAURANT else "NOT_FOUND", is_own & ~is_create & ~exists),
+        ("FORBIDDEN", is_own & (F.col("holder") != F.col(entity.parent))),
+        *[(label, ~is_own & condition) for label, condition in child_rules],
         otherwise=None,
     )
-    verdict = F.coalesce("fault", target_fault, _value_fault(), F.lit(OK))
-    return _with_holder(changes, "target_id", known).withColumn("verdict", verdict)
+    wanted = F.when(is_own, F.col("target_id")).otherwise(F.col(named_by))
+    asking = materialize(changes.withColumn("id", wanted))
+    return (
+        join_skewed(asking, _origins(entity, table, asking.where(is_own & is_create)), "id", "left")
+        .withColumn("holder", F.when(F.col("since") < F.struct(*REQUEST_ORDER), F.col("parent")))
+        .withColumn("fault", F.coalesce("fault", fault))
+        .drop("id", "parent", "since", "holder")
+    )
+
+
+def _origins(entity: Entity, table: DataFrame, creates: DataFrame) -> DataFrame:
+    """Per ``id``, its ``parent`` and ``since`` when it exists: always, or from its first good create."""
+    # Null fields sort first, so this moment lies before every change.
+    always = F.struct(F.lit(None).cast("timestamp").alias("ts"), F.lit(None).cast("bigint").alias("seq"))
+    good_creates = creates.where(F.isnull("fault") & F.isnull(_value_fault()))
+    candidates = table.select("id", entity.parent, always).union(
+        good_creates.select("id", entity.parent, F.struct(*REQUEST_ORDER))
+    )
+    return first_per_key(candidates.toDF("id", "parent", "since"), "id", ["since"])

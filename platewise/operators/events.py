@@ -118,7 +118,7 @@ def classify(log: DataFrame, types: Sequence[EventType]) -> DataFrame:
         .transform(with_documents, header)
         .withColumn("event_type", F.coalesce("_recognised", F.expr(header.value)["event_type"]))
         .transform(with_documents, any_value)
-        .withColumn("outcome", F.explode(F.array(outcome)))
+        .withColumn("outcome", outcome)
         .withColumn("payload", F.when(_is_broken(), F.col("payload")))
         .drop("_recognised", header.name, any_value.name)
     )

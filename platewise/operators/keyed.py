@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cached_property, reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platewise.session import materialize
+
 REQUEST_ORDER = ("ts", "seq")
+MAX_BROADCAST_KEYS = 2_000_000
+
+_join_numbers = count()
 
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
@@ -16,6 +22,14 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
+def narrowed(rows: DataFrame, **wanted: str | None) -> DataFrame:
+    """The rows that have the wanted value in each named column. None stands for any value."""
+    for column, value in wanted.items():
+        if value is not None:
+            rows = rows.where(F.col(column) == value)
+    return rows
+
+
 def without_copies(requests: DataFrame) -> DataFrame:
     """Each request of a log once. Rows with equal ``seq`` are copies, so any of them will do."""
     return requests.dropDuplicates(["seq"])
@@ -52,9 +66,32 @@ def join_skewed(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how:
 
     It splits a join only if both sides come straight from an exchange and no later step relies on
     the join's partitioning, so a grouping by the same key on either side normally prevents it.
-    Joining on a struct of the key gives the join exchanges of its own. A side that turns out small
-    is still broadcast. Null keys match each other.
+    Joining on a struct of the key, with field names that no other join uses, gives the join
+    exchanges of its own. A side that turns out small is still broadcast. Null keys match each other.
     """
     names = [on] if isinstance(on, str) else list(on)
-    key = F.struct(*names)
+    number = next(_join_numbers)
+    key = F.expr(f"struct({', '.join(f'{name} AS {name}_{number}' for name in names)})")
     return rows.join(other.withColumn("_key", key).drop(*names), key == F.col("_key"), how).drop("_key")
+
+
+class KeySet:
+    """The keys of a batch of rows, for picking their history out of a much larger table.
+
+    Up to ``MAX_BROADCAST_KEYS`` keys are broadcast, so that the table is scanned but not shuffled;
+    more are joined like any other table. Keys are held as 64-bit hashes, so once in a great while a
+    foreign key is picked too. It is then picked from every table alike, and merely recomputed.
+    """
+
+    def __init__(self, rows: DataFrame, *columns: str) -> None:
+        self._rows = rows
+        self._hash = F.xxhash64(*columns)
+
+    def pick(self, table: DataFrame) -> DataFrame:
+        """The table's rows that have one of the keys."""
+        return table.join(self._hashes, self._hash == F.col("_hash"), "left_semi")
+
+    @cached_property
+    def _hashes(self) -> DataFrame:
+        hashes = materialize(self._rows.select(self._hash.alias("_hash")).distinct())
+        return F.broadcast(hashes) if hashes.count() <= MAX_BROADCAST_KEYS else hashes

@@ -66,7 +66,8 @@ def compare_services(orders: DataFrame, items: DataFrame, tickets: DataFrame, bi
         "COMPLETED_UNPAID": (status == "COMPLETED") & F.some(F.col("bill_status") == "PENDING"),
     }
     found = F.array(*[F.when(condition, problem) for problem, condition in checks.items()])
-    problems = F.when(status.isNull(), F.array(F.lit("NO_ORDER"))).otherwise(found)
+    is_named = F.count("ticket_status") + F.count("bill_status") > 0
+    problems = F.when(status.isNull(), F.array(F.when(is_named, "NO_ORDER"))).otherwise(found)
     per_order = stacked(parts).groupBy("order_id").agg(problems.alias("problems"))
     return per_order.select("order_id", F.explode("problems").alias("problem")).dropna(subset="problem")
 

@@ -59,12 +59,11 @@ def inactivity_sweep(
 ) -> DataFrame:
     """Deactivate, and announce, the accounts that have not verified for ``hours`` before ``as_of``."""
     users, warehouse = Export(spark, data_dir).read("user_accounts"), Warehouse(spark, out_dir)
-    idle = accounts.inactive_users(users, as_of, hours)
-    swept = accounts.deactivate_users(users, idle, as_of)
+    swept = accounts.deactivate(users, accounts.is_idle(as_of, hours), as_of)
     concurrently(
         spark,
         lambda: warehouse.snapshot("user_accounts").commit(swept.drop("deactivated")),
-        lambda: warehouse.publish(USER_TOPIC, accounts.deactivation_messages(idle, as_of)),
+        lambda: warehouse.publish(USER_TOPIC, accounts.deactivation_messages(swept)),
     )
     return swept.select("id", "email", "is_active", "last_verified_at", "updated_at", "deactivated")
 

@@ -1,4 +1,8 @@
-"""Sales and finance reports."""
+"""Sales and finance reports.
+
+The sales reports take their facts from where ``facts_from`` says: ``log`` parses the message log in
+``data_dir``, while ``backfill`` and ``live`` read the fact tables that earlier jobs stored there.
+"""
 
 from __future__ import annotations
 
@@ -6,25 +10,32 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.operators import events, facts, finance, reports
-from platewise.plans.analytics.facts import latest_orders
+from platewise.operators import finance, reports
+from platewise.operators.keyed import narrowed
+from platewise.plans.analytics.fact_sources import open_facts
 from platewise.sources.export import Export
 
 
-def top_foods(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def top_foods(spark: SparkSession, data_dir: str, limit: int = 10, facts_from: str = "log") -> DataFrame:
     """Rank the platform's best-selling foods by quantity, with their revenue."""
-    return reports.best_sellers(facts.item_facts(_placements(spark, data_dir)), limit)
+    return reports.best_sellers(open_facts(spark, data_dir, facts_from).items(), limit)
 
 
-def restaurant_top_foods(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """Rank the best-selling foods among each restaurant's orders."""
-    items = facts.item_facts(_placements(spark, data_dir), "restaurant_id")
-    return reports.best_sellers_per(items, "restaurant_id", limit)
+def restaurant_top_foods(
+    spark: SparkSession,
+    data_dir: str,
+    limit: int = 10,
+    restaurant_id: str | None = None,
+    facts_from: str = "log",
+) -> DataFrame:
+    """Rank the best-selling foods among the orders of each restaurant, or of just one."""
+    items = open_facts(spark, data_dir, facts_from).items_with_restaurant()
+    return reports.best_sellers_per(narrowed(items, restaurant_id=restaurant_id), "restaurant_id", limit)
 
 
-def revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_summary(spark: SparkSession, data_dir: str, facts_from: str = "log") -> DataFrame:
     """Give the total revenue before tax, the number of orders and the average order value."""
-    return reports.revenue(_placements(spark, data_dir))
+    return reports.revenue(open_facts(spark, data_dir, facts_from).orders())
 
 
 def revenue_by_restaurant(
@@ -32,15 +43,16 @@ def revenue_by_restaurant(
     data_dir: str,
     start_date: date = date(2024, 1, 1),
     end_date: date = date(2024, 12, 31),
+    facts_from: str = "log",
 ) -> DataFrame:
     """Give revenue, orders and average order value per restaurant between two dates, both included."""
-    orders = facts.order_facts(_placements(spark, data_dir))
+    orders = open_facts(spark, data_dir, facts_from).orders()
     return reports.revenue(reports.created_between(orders, start_date, end_date), "restaurant_id")
 
 
-def orders_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_by_status(spark: SparkSession, data_dir: str, facts_from: str = "log") -> DataFrame:
     """Count the orders in each current status, largest group first."""
-    return reports.status_counts(latest_orders(spark, data_dir))
+    return reports.status_counts(open_facts(spark, data_dir, facts_from).current_orders())
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +79,3 @@ def unpaid_bill_aging(
     """Give the money still owed to each restaurant, by the age of the bills at ``as_of``."""
     export = Export(spark, data_dir)
     return finance.receivables(export.read("bills"), export.read("food_orders"), as_of)
-
-
-def _placements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return events.placed_orders(Export(spark, data_dir).read("event_log"))

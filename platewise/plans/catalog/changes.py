@@ -48,7 +48,7 @@ def apply_food_changes(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def menu_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the accepted catalog changes on the menu topic; returns the messages and their fields."""
-    messages = catalog.menu_messages(materialize(judge_catalog(Export(spark, data_dir))))
+    messages = materialize(catalog.menu_messages(judge_catalog(Export(spark, data_dir))))
     Warehouse(spark, out_dir).publish(MENU_TOPIC, messages)
 
     def if_sent(field: str) -> Column:

@@ -31,11 +31,12 @@ def recommend_foods(
 ) -> DataFrame:
     """Store, for each customer, the foods that they have not had yet and are most likely to try."""
     export, warehouse = Export(spark, data_dir), Warehouse(spark, out_dir)
-    lines = recommendation.purchase_lines(export.read("food_orders"), export.read("order_items"))
+    lines = materialize(recommendation.purchase_lines(export.read("food_orders"), export.read("order_items")))
     candidates = materialize(recommendation.candidates(lines.where(_is_before(cutoff)), limit))
     stored = warehouse.snapshot("recommendations").replace(recommendation.personal_lists(candidates, limit))
     popular = recommendation.popular_lists(candidates, limit)
-    _report(warehouse, "recommend_foods", recommendation.hit_rates(stored, popular, lines, _is_before(cutoff)))
+    hit_rates = recommendation.hit_rates(stored, popular, lines, _is_before(cutoff))
+    _report(warehouse, "recommend_foods", hit_rates)
     return stored
 
 

@@ -1,73 +1,85 @@
-"""Every list that a customer, an owner or a kitchen can open, whole and numbered."""
+"""Every list that a customer, an owner or a kitchen can open, whole and numbered.
+
+Each job covers all keys at once; its optional argument narrows it to one.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.operators import listings
+from platewise.operators.keyed import narrowed
 from platewise.sources.export import Export
 
 
-def user_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_orders(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
     """List every customer's orders, newest first."""
-    return listings.newest_per(Export(spark, data_dir).read("food_orders"), "user_id").selectExpr(
+    orders = narrowed(Export(spark, data_dir).read("food_orders"), user_id=user_id)
+    return listings.newest_per(orders, "user_id").selectExpr(
         "user_id", "position", "id AS order_id", "restaurant_id", "status", "total_amount", "created_at"
     )
 
 
-def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_lines(spark: SparkSession, data_dir: str, order_id: str | None = None) -> DataFrame:
     """List every order's items in the order in which they were entered."""
-    return listings.lines_in_order(Export(spark, data_dir).read("order_items")).selectExpr(
+    items = narrowed(Export(spark, data_dir).read("order_items"), order_id=order_id)
+    return listings.lines_in_order(items).selectExpr(
         "order_id", "position", "id AS item_id", "food_id", "food_name", "quantity", "unit_price", "subtotal"
     )
 
 
-def user_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_bills(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
     """List every customer's bills, newest first."""
-    return _bills_per(Export(spark, data_dir), "user_id", "payment_method")
+    bills = narrowed(Export(spark, data_dir).read("bills"), user_id=user_id)
+    return _ledger(bills, "user_id", "payment_method")
 
 
-def restaurant_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+def restaurant_bills(spark: SparkSession, data_dir: str, restaurant_id: str | None = None) -> DataFrame:
     """List every restaurant's bills, newest first."""
-    return _bills_per(Export(spark, data_dir), "restaurant_id", "paid_at")
+    bills = narrowed(Export(spark, data_dir).read("bills"), restaurant_id=restaurant_id)
+    return _ledger(bills, "restaurant_id", "paid_at")
 
 
-def ticket_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticket_queue(spark: SparkSession, data_dir: str, status: str | None = None) -> DataFrame:
     """List the kitchen tickets of all restaurants, newest first, as a whole and within each status."""
     shown = ["order_id", "restaurant_id", "status", "created_at"]
-    tickets = Export(spark, data_dir).read("kitchen_tickets").select("id", *shown)
+    tickets = narrowed(Export(spark, data_dir).read("kitchen_tickets"), status=status).select("id", *shown)
     return listings.ticket_list(tickets).selectExpr("id AS ticket_id", "position", "status_position", *shown)
 
 
-def owner_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+def owner_restaurants(spark: SparkSession, data_dir: str, owner_id: str | None = None) -> DataFrame:
     """List every owner's restaurants, inactive ones too, newest first."""
-    return listings.newest_per(Export(spark, data_dir).read("restaurants"), "owner_id").selectExpr(
+    restaurants = narrowed(Export(spark, data_dir).read("restaurants"), owner_id=owner_id)
+    return listings.newest_per(restaurants, "owner_id").selectExpr(
         "owner_id", "position", "id AS restaurant_id", "name", "is_active", "created_at"
     )
 
 
-def active_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_categories(spark: SparkSession, data_dir: str, restaurant_id: str | None = None) -> DataFrame:
     """List every restaurant's active menu categories in display order."""
-    return listings.categories_in_display_order(Export(spark, data_dir).read("food_categories")).selectExpr(
+    categories = narrowed(Export(spark, data_dir).read("food_categories"), restaurant_id=restaurant_id)
+    return listings.categories_in_display_order(categories).selectExpr(
         "restaurant_id", "position", "id AS category_id", "name", "display_order"
     )
 
 
-def category_foods(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_foods(spark: SparkSession, data_dir: str, category_id: str | None = None) -> DataFrame:
     """List every category's available foods by name."""
-    return listings.available_foods_per(Export(spark, data_dir).read("foods"), "category_id").selectExpr(
+    foods = narrowed(Export(spark, data_dir).read("foods"), category_id=category_id)
+    return listings.available_foods_per(foods, "category_id").selectExpr(
         "category_id", "position", "id AS food_id", "name", "price"
     )
 
 
-def restaurant_foods(spark: SparkSession, data_dir: str) -> DataFrame:
+def restaurant_foods(spark: SparkSession, data_dir: str, restaurant_id: str | None = None) -> DataFrame:
     """List every restaurant's available foods by name, also those that an inactive category hides."""
-    return listings.available_foods_per(Export(spark, data_dir).read("foods"), "restaurant_id").selectExpr(
+    foods = narrowed(Export(spark, data_dir).read("foods"), restaurant_id=restaurant_id)
+    return listings.available_foods_per(foods, "restaurant_id").selectExpr(
         "restaurant_id", "position", "id AS food_id", "category_id", "name", "price"
     )
 
 
-def _bills_per(export: Export, key: str, payment_detail: str) -> DataFrame:
-    return listings.newest_per(export.read("bills"), key).selectExpr(
+def _ledger(bills: DataFrame, key: str, payment_detail: str) -> DataFrame:
+    return listings.newest_per(bills, key).selectExpr(
         key, "position", "id AS bill_id", "order_id", "status", "total_amount", payment_detail, "created_at"
     )

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.operators.keyed import first_per_key, join_skewed
+from platewise.operators.keyed import KeySet, first_per_key
 from platewise.schemas import Schema
 from platewise.session import materialize
 from platewise.sources.tables import COMMIT, ByMonth, Table
@@ -40,14 +40,14 @@ class ChangeTable:
         if self._is_new():
             self._snapshots.commit(self._conformed(_signed(rows, 1)), _BEFORE_FIRST_BATCH)
 
-    def read(self, scope: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``scope``, only those that match one of its rows in all its columns."""
+    def read(self, scope: KeySet | None = None) -> DataFrame:
+        """The current rows, or only those in ``scope``, which may be a set of values of any columns."""
         snapshot, later = self._live_commits()
         history = self._changes.scan(later)
         if snapshot:
             history = self._snapshots.scan(snapshot).unionByName(history)
         if scope is not None:
-            history = join_skewed(history, scope, scope.columns, "left_semi")
+            history = scope.pick(history)
         current = history.where(F.col(CHANGE) > 0)
         if len(snapshot) + len(later) > 1:
             removals = history.where(F.col(CHANGE) < 0).select(
@@ -57,10 +57,6 @@ class ChangeTable:
             current = current.join(removals, is_removed, "left_anti")
         return current.select(*self.columns)
 
-    def changes_of(self, batch: int) -> DataFrame:
-        """The rows that entered or left the table in a finished batch, with their ``change``."""
-        return self._changes.scan([batch]).select(*self._stored.columns)
-
     def keep_first(self, batch: int, arrivals: DataFrame, per: str | None = None) -> DataFrame:
         """Hold the row with the lowest ``seq`` per key, or ``per`` another column; return the changes.
 
@@ -69,14 +65,14 @@ class ChangeTable:
         per = per or self.key[0]
 
         def rivals(rows: DataFrame) -> DataFrame:
-            return rows.select(F.col(per).alias("_rival"), F.col("seq").alias("_rival_seq"))
+            return rows.select(F.col(per).alias("_rival"), F.col("seq").alias("_rival_seq")).distinct()
 
         def changes() -> DataFrame:
             firsts = first_per_key(arrivals.select(*self.columns), per)
             if self._is_new():
                 return _signed(firsts, 1)
             firsts = materialize(firsts)
-            held = materialize(self.read(firsts.select(per)))
+            held = materialize(self.read(KeySet(firsts, per)))
             came_before = F.expr(f"{per} = _rival AND nvl(_rival_seq <= seq, true)")
             entering = firsts.join(rivals(held), came_before, "left_anti")
             leaving = held.join(rivals(firsts), F.expr(f"{per} = _rival AND _rival_seq < seq"), "left_semi")
@@ -84,7 +80,7 @@ class ChangeTable:
 
         return self._commit(batch, changes)
 
-    def refresh(self, batch: int, scope: DataFrame | None, rows: DataFrame) -> DataFrame:
+    def refresh(self, batch: int, scope: KeySet | None, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content within ``scope``; return the changes, without equal rows."""
 
         def changes() -> DataFrame:
@@ -110,8 +106,8 @@ class ChangeTable:
         def changes() -> DataFrame:
             if self._is_new():
                 return totals(contributions)
-            increments = materialize(totals(contributions))
-            held = _signed(materialize(self.read(increments.select(*self.key))), 1)
+            increments = materialize(self._conformed(totals(contributions)))
+            held = _signed(materialize(self.read(KeySet(increments, *self.key))), 1)
             entering = totals(increments.unionByName(held)).where(F.col(count) != 0)
             return entering.unionByName(_signed(held, -1))
 
@@ -129,7 +125,7 @@ class ChangeTable:
             self._changes.commit(self._conformed(changes()), batch)
             if len(self._live_commits()[1]) >= COMMITS_PER_SNAPSHOT:
                 self._snapshots.commit(self._conformed(_signed(self.read(), 1)), batch)
-        return self.changes_of(batch)
+        return self._changes.scan([batch]).select(*self._stored.columns)
 
     def _live_commits(self) -> tuple[list[int], list[int]]:
         """The newest snapshot, if any, and the commits that it does not cover."""

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import pairwise
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,21 +36,20 @@ class Database:
         staging = f"{table}_{uuid.uuid4().hex[:12]}"
         writer = rows.write.option("numPartitions", self.connections)
         writer.jdbc(self.url, staging, mode="errorifexists", properties=dict(self.options))
-        with self._statement() as statement:
-            try:
-                statement.executeUpdate(merge_statement(table, staging, rows.columns))
-            finally:
-                statement.executeUpdate(f"DROP TABLE {staging}")
-
-    @contextmanager
-    def _statement(self) -> Iterator[Any]:
+        try:
+            self.execute(merge_statement(table, staging, rows.columns))
+        finally:
+            self.execute(f"DROP TABLE {staging}")
+
+    def execute(self, sql: str) -> None:
+        """Run one statement as a transaction of its own."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.options.items():
             properties.setProperty(name, value)
         connection = java.sql.DriverManager.getConnection(self.url, properties)
         try:
-            yield connection.createStatement()
+            connection.createStatement().executeUpdate(sql)
         finally:
             connection.close()
 

@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.functions.times import utc_month
+from platewise.operators.keyed import KeySet
+from platewise.session import materialize
 from platewise.sources.folders import Folder
 
 COMMIT = "commit"
@@ -121,7 +123,9 @@ class LogTable(Table):
     def append_new(self, rows: DataFrame, *key: str) -> None:
         """Add the rows whose key the table does not hold yet, so that a rerun adds nothing twice."""
         if self.commits():
-            rows = rows.join(self.read(), list(key), "left_anti").select(*rows.columns)
+            rows = materialize(rows)
+            held = KeySet(rows, *key).pick(self.read())
+            rows = rows.join(held, list(key), "left_anti").select(*rows.columns)
         self.commit(rows)
 
     def read(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from platewise.functions.rules import is_accepted
 from platewise.operators import accounts, sessions
+from platewise.operators.keyed import KeySet
 from platewise.session import concurrently
 from platewise.sources.warehouse import Warehouse
 from platewise.streaming.consumer import Consumer, touched
@@ -24,10 +25,10 @@ class _CodeConsumer(Consumer):
             ["seq"],
         )
 
-    def _receive_code_requests(self, batch: DataFrame, number: int) -> DataFrame:
+    def _receive_code_requests(self, batch: DataFrame, number: int) -> KeySet | None:
         """Store the batch's requests and return the emails that they concern."""
         valid = accounts.validate_code_requests(batch).where(is_accepted())
-        return touched("email", self.code_requests.keep_first(number, valid))
+        return touched(number, "email", self.code_requests.keep_first(number, valid))
 
 
 class LoginCounters(_CodeConsumer):
@@ -80,11 +81,12 @@ class SessionTracker(_CodeConsumer):
             lambda: self.logouts.keep_first(number, sessions.logout_requests(batch)),
             lambda: self.calls.keep_first(number, sessions.gateway_calls(batch).dropna(subset="session_id")),
         )
-        tokens = touched("session_id", *changes)
+        tokens = touched(number, "session_id", *changes)
         intervals = sessions.open_sessions(self.logins.read(tokens), self.logouts.read(tokens))
         self.sessions.refresh(number, tokens, sessions.session_activity(intervals, self.calls.read(tokens)))
 
     def _revise_logins(self, batch: DataFrame, number: int) -> DataFrame:
         emails = self._receive_code_requests(batch, number)
         successes = accounts.successful_attempts(self.code_requests.read(emails))
-        return self.logins.refresh(number, emails, accounts.logins(successes, self.users).dropna(subset="session_id"))
+        with_token = accounts.logins(successes, self.users).dropna(subset="session_id")
+        return self.logins.refresh(number, emails, with_token)

@@ -33,14 +33,15 @@ class LifecycleConsumer(Consumer):
         subject = "entity string, id string, status string"
         self.verdicts = self.table("verdicts", f"{request}, verdict string, {subject}", ["seq"])
         self.states = self.table(
-            "states", f"{subject}, accepted bigint, refused bigint, updated_at timestamp", ["entity", "id"]
+            "states",
+            f"{subject}, accepted bigint, refused bigint, updated_at timestamp, target_id string",
+            ["entity", "id"],
         )
 
     def process(self, batch: DataFrame, number: int) -> None:
-        targets = touched("target_id", self.commands.keep_first(number, batch))
+        targets = touched(number, "target_id", self.commands.keep_first(number, batch))
         self.verdicts.refresh(number, targets, self._judge(materialize(self.commands.read(targets))))
-        states = materialize(self._summarise(self.verdicts.read(targets)))
-        self.states.refresh(number, states.select("entity", "id"), states)
+        self.states.refresh(number, targets, self._summarise(self.verdicts.read(targets)))
 
     def _judge(self, commands: DataFrame) -> DataFrame:
         """Each command's verdict and the status that it leaves, which is null for an unknown target."""
@@ -51,10 +52,11 @@ class LifecycleConsumer(Consumer):
             lambda: billing.judge_bill_commands(commands, self.subjects["bill"]),
         )
         shared = ["seq", "ts", "verdict", "id"]
+        moved = ["id AS target_id", "status_after AS status"]
         return stacked(
             [
-                orders.selectExpr(*shared, "'order' AS entity", "id AS target_id", "status_after AS status"),
-                tickets.selectExpr(*shared, "'ticket' AS entity", "id AS target_id", "status_after AS status"),
+                orders.selectExpr(*shared, "'order' AS entity", *moved),
+                tickets.selectExpr(*shared, "'ticket' AS entity", *moved),
                 bills.selectExpr(*shared, "'bill' AS entity", "order_id AS target_id", "status"),
             ]
         )
@@ -65,7 +67,7 @@ class LifecycleConsumer(Consumer):
             for entity, table in self.subjects.items()
         )
         return (
-            verdicts.groupBy("entity", "id")
+            verdicts.groupBy("entity", "id", "target_id")
             .agg(
                 F.max_by("status", F.struct(*REQUEST_ORDER)).alias("status"),
                 F.count_if(is_accepted()).alias("accepted"),

@@ -9,8 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from platewise.operators.keyed import stacked
-from platewise.session import materialize
+from platewise.operators.keyed import KeySet, stacked
 from platewise.sources.changes import ChangeTable
 from platewise.sources.tables import ByMonth
 from platewise.sources.warehouse import Warehouse
@@ -59,6 +58,6 @@ class Consumer(ABC):
         return self.warehouse.keyed(self.own(name), schema, key, layout)
 
 
-def touched(key: str, *changes: DataFrame) -> DataFrame:
-    """The distinct values that a column has in any of these changes."""
-    return materialize(stacked(rows.select(key) for rows in changes).distinct())
+def touched(number: int, key: str, *changes: DataFrame) -> KeySet | None:
+    """The values that a column has in a batch's changes; None, for all, in the very first batch."""
+    return KeySet(stacked(rows.select(key) for rows in changes), key) if number else None

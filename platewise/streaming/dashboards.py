@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from platewise.domain import ORDER_TOPIC
 from platewise.functions.times import DAY, HOUR, period_number, period_start, utc_date
-from platewise.operators import facts, reports
+from platewise.operators import events, facts, reports
 from platewise.operators.event_types import ORDER_PLACED, ORDER_STATUS_UPDATED
-from platewise.operators.keyed import join_skewed
+from platewise.operators.keyed import KeySet
 from platewise.session import concurrently
 from platewise.sources.changes import CHANGE
 from platewise.sources.warehouse import Warehouse
@@ -46,20 +46,23 @@ class DailyRevenue(Consumer):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.placements = FirstDeliveries(self, ORDER_PLACED, "restaurant_id", "total_amount", "placed_at")
-        schema = f"restaurant_id string, day date, {REVENUE_SUMS}, orders_after_first_load bigint"
-        self.days = self.table("days", schema, ["restaurant_id", "day"])
+        group = "restaurant_id string, day date"
+        self.orders = self.table(
+            "orders",
+            f"seq bigint, order_id string, {group}, total_amount decimal(10,2), load int",
+            ["order_id"],
+        )
+        self.days = self.table(
+            "days", f"{group}, {REVENUE_SUMS}, orders_after_first_load bigint", ["restaurant_id", "day"]
+        )
 
     def process(self, batch: DataFrame, number: int) -> None:
-        placed = self.placements.receive(batch, number)
-        # A correction takes back an order of some earlier load, which need not be the first.
-        first_load = self.placements.changes_of(0).select("seq", F.lit(0).alias("orders_after_first_load"))
-        by_day = (
-            _as_revenue(placed.join(first_load, "seq", "left"))
-            .fillna({"orders_after_first_load": 1})
-            .withColumn("day", utc_date("placed_at"))
+        arrivals = events.decode(batch, ORDER_PLACED).withColumns(
+            {"day": utc_date("placed_at"), "load": F.lit(number)}
         )
-        self.days.accumulate(number, by_day, count="total_orders")
+        orders = _as_revenue(self.orders.keep_first(number, arrivals))
+        counted = orders.withColumn("orders_after_first_load", (F.col("load") > 0).cast("int"))
+        self.days.accumulate(number, counted, count="total_orders")
 
 
 class StatusBoard(Consumer):
@@ -75,7 +78,9 @@ class StatusBoard(Consumer):
         )
         self.updates = FirstDeliveries(self, ORDER_STATUS_UPDATED, "order_id", "event_time", "new_status")
         group = "restaurant_id string, status string"
-        self.orders = self.table("orders", f"order_id string, {group}, total_amount decimal(10,2)", ["order_id"])
+        self.orders = self.table(
+            "orders", f"order_id string, {group}, total_amount decimal(10,2)", ["order_id"]
+        )
         self.board = self.table(
             "board", f"{group}, order_count bigint, total_amount decimal(20,2)", ["restaurant_id", "status"]
         )
@@ -86,7 +91,7 @@ class StatusBoard(Consumer):
             lambda: self.placements.receive(batch, number),
             lambda: self.updates.receive(batch, number),
         )
-        orders = touched("order_id", *changes)
+        orders = touched(number, "order_id", *changes)
         current = facts.current_orders(self.placements.read(orders), self.updates.read(orders))
         moved = self.orders.refresh(number, orders, current)
         self.board.accumulate(number, moved.withColumn("order_count", F.lit(1)), count="order_count")
@@ -123,11 +128,11 @@ class TrendingFoods(Consumer):
         sales = facts.item_facts(self.placements.receive(batch, number), CHANGE).withColumns(
             {"day": period_number("created_at", DAY), "lines": F.lit(1)}
         )
-        changed_days = touched("day", self.days.accumulate(number, sales, count="lines"))
+        changed_days = self.days.accumulate(number, sales, count="lines").select("day").distinct()
         reach = self.window_days - 1
-        windows = self._in_windows(changed_days).select("window_start").distinct()
-        nearby_days = changed_days.select(_days_around(-reach, reach).alias("day")).distinct()
-        window_sales = join_skewed(self._in_windows(self.days.read(nearby_days)), windows, "window_start")
+        nearby_days = KeySet(changed_days.select(_days_around(-reach, reach).alias("day")), "day")
+        windows = KeySet(self._in_windows(changed_days), "window_start")
+        window_sales = windows.pick(self._in_windows(self.days.read(nearby_days)))
         self.top.refresh(number, windows, reports.best_sellers_per(window_sales, "window_start", self.limit))
 
     def _in_windows(self, days: DataFrame) -> DataFrame:

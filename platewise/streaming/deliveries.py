@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from platewise.operators import events
 from platewise.operators.event_types import EventType
+from platewise.operators.keyed import KeySet
 from platewise.streaming.consumer import Consumer
 
 
@@ -27,10 +28,6 @@ class FirstDeliveries:
         """``add`` for a batch of raw messages."""
         return self.add(events.decode(batch, self.kind), number)
 
-    def read(self, scope: DataFrame | None = None) -> DataFrame:
+    def read(self, scope: KeySet | None = None) -> DataFrame:
         """The events so far, or those of the orders or bills in ``scope``."""
         return self._table.read(scope)
-
-    def changes_of(self, number: int) -> DataFrame:
-        """What a finished batch changed."""
-        return self._table.changes_of(number)

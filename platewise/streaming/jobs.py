@@ -69,7 +69,7 @@ def stream_lifecycles(
     subjects = [export.read(name) for name in ("food_orders", "kitchen_tickets", "bills")]
     consumer = LifecycleConsumer(Warehouse(spark, out_dir), *subjects)
     _consume(consumer, data_dir, "order_commands", pace)
-    return consumer.states.read()
+    return consumer.states.read().drop("target_id")
 
 
 def stream_event_archive(

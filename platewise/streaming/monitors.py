@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from platewise.domain import BILL_TOPIC, ORDER_TOPIC
 from platewise.operators import fulfilment
 from platewise.operators.event_types import BILL_PAID, ORDER_PLACED, ORDER_STATUS_UPDATED
+from platewise.operators.keyed import KeySet
 from platewise.session import concurrently
+from platewise.sources.changes import CHANGE
 from platewise.sources.warehouse import Warehouse
 from platewise.streaming.consumer import Consumer, touched
 from platewise.streaming.deliveries import FirstDeliveries
@@ -38,9 +40,10 @@ class PaymentMatcher(Consumer):
             lambda: self.placements.receive(batch, number),
             lambda: self.payments.receive(batch, number),
         )
-        orders = touched("order_id", *changes)
+        orders = touched(number, "order_id", *changes)
         placements, payments = self.placements.read(orders), self.payments.read(orders)
-        self.matches.refresh(number, orders, fulfilment.match_payments(placements, payments, self.within_seconds))
+        matched = fulfilment.match_payments(placements, payments, self.within_seconds)
+        self.matches.refresh(number, orders, matched)
 
 
 class StallMonitor(Consumer):
@@ -63,26 +66,32 @@ class StallMonitor(Consumer):
         self.clock = self.table("clock", "now timestamp", ["now"])
 
     def process(self, batch: DataFrame, number: int) -> None:
-        changes = concurrently(
+        placed, updated = concurrently(
             self.spark,
             lambda: self.placements.receive(batch, number),
             lambda: self.updates.receive(batch, number),
         )
         revised, ticks = concurrently(
-            self.spark, lambda: self._revise(touched("order_id", *changes), number), lambda: self._tick(number)
+            self.spark,
+            lambda: self._revise(touched(number, "order_id", placed, updated), number),
+            lambda: self._tick(placed, number),
         )
         # The clock's changes hold its old and its new reading: the deadlines between them were crossed.
         start, end = (ticks.agg(bound("now")).scalar() for bound in (F.min, F.max))
         crossed = self.unfinished.read().where(F.col("deadline").between(start, end))
-        orders = touched("order_id", revised, crossed)
-        overdue = self.unfinished.read(orders).where(F.col("deadline") < self.clock.read().scalar())
-        self.alerts.refresh(number, orders, overdue)
+        orders = touched(number, "order_id", revised, crossed)
+        now = self.clock.read().agg(F.max("now")).scalar()
+        self.alerts.refresh(number, orders, self.unfinished.read(orders).where(F.col("deadline") < now))
 
-    def _revise(self, orders: DataFrame, number: int) -> DataFrame:
+    def _revise(self, orders: KeySet | None, number: int) -> DataFrame:
         placements, updates = self.placements.read(orders), self.updates.read(orders)
         unfinished = fulfilment.unfinished_at_deadline(placements, updates, self.allowed_seconds)
         return self.unfinished.refresh(number, orders, unfinished)
 
-    def _tick(self, number: int) -> DataFrame:
-        now = self.placements.read().agg(F.max("placed_at").alias("now")).dropna()
-        return self.clock.refresh(number, None, now)
+    def _tick(self, placed: DataFrame, number: int) -> DataFrame:
+        """Move the clock. Only a withdrawn placement can turn it back, and then all orders are read."""
+        if placed.where(F.col(CHANGE) < 0).isEmpty():
+            moments = placed.select("placed_at").union(self.clock.read())
+        else:
+            moments = self.placements.read()
+        return self.clock.refresh(number, None, moments.agg(F.max("placed_at").alias("now")).dropna())

@@ -14,7 +14,7 @@ from platewise.operators import billing, events, facts, kitchen
 from platewise.operators.event_types import BILL_EVENTS, ORDER_EVENTS, ORDER_PLACED
 from platewise.schemas import BILL_FACTS, ITEM_FACTS, ORDER_FACTS, SERVICE_TABLES
 from platewise.session import concurrently, materialize
-from platewise.sources.changes import CHANGE, ChangeTable
+from platewise.sources.changes import CHANGE
 from platewise.sources.layouts import BILL_FACT_LAYOUT, ITEM_FACT_LAYOUT, ORDER_FACT_LAYOUT
 from platewise.sources.warehouse import Warehouse
 from platewise.streaming.consumer import Consumer, touched
@@ -29,7 +29,8 @@ class _OnePerOrderConsumer(Consumer):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.rows = self.table(self.table_name, f"{SERVICE_TABLES[self.table_name].ddl}, seq bigint", ["id"])
+        schema = f"{SERVICE_TABLES[self.table_name].ddl}, seq bigint"
+        self.rows = self.table(self.table_name, schema, ["order_id", "id"])
         self.dead_letters = warehouse.log(self.own("dead_letters"))
 
     def start_from(self, existing: DataFrame) -> None:
@@ -63,7 +64,11 @@ class KitchenConsumer(_OnePerOrderConsumer):
 
 
 class BillingConsumer(_OnePerOrderConsumer):
-    """Raises and announces exactly one bill per order. An order too large to bill is set aside for good."""
+    """Raises and announces exactly one bill per order.
+
+    An order too large to bill is set aside. It also keeps a row without an id, so that no later,
+    edited placement can bill it.
+    """
 
     name = "billing"
     table_name = "bills"
@@ -71,8 +76,6 @@ class BillingConsumer(_OnePerOrderConsumer):
     def __init__(self, warehouse: Warehouse, tax_rate: Decimal = TAX_RATE) -> None:
         super().__init__(warehouse)
         self.tax_rate = tax_rate
-        # Overflowing orders stay in the table, without an id, so that no later placement bills them.
-        self.rows.key.append("order_id")
         self.overflows = warehouse.log(self.own("overflowing_orders"))
 
     def bills(self) -> DataFrame:
@@ -83,10 +86,11 @@ class BillingConsumer(_OnePerOrderConsumer):
         def raise_bills(placements: DataFrame) -> None:
             outcomes = billing.raise_bills(placements, self.tax_rate)
             new = self.rows.keep_first(number, outcomes, per="order_id").where(F.col(CHANGE) > 0).drop(CHANGE)
+            announcements = billing.generation_messages(new.dropna(subset="id"))
             concurrently(
                 self.spark,
                 lambda: self.overflows.commit(new.where(F.isnull("id")), number),
-                lambda: self.warehouse.publish(BILL_TOPIC, billing.generation_messages(new.dropna(subset="id"))),
+                lambda: self.warehouse.publish(BILL_TOPIC, announcements),
             )
 
         self._split(batch, number, raise_bills)
@@ -122,21 +126,21 @@ class AnalyticsConsumer(Consumer):
 
     def _take_order_events(self, messages: DataFrame, number: int) -> None:
         placed, updated = self._store(self._order_events, messages, number)
-
-        def refresh_versions() -> None:
-            orders = touched("order_id", placed, updated)
-            placements, updates = (stored.read(orders) for stored in self._order_events)
-            versions = facts.all_versions(facts.order_facts(placements), facts.order_fact_updates(updates), "order_id")
-            self.order_facts.refresh(number, orders, versions)
-
+        orders = touched(number, "order_id", placed, updated)
+        placements, updates = (stored.read(orders) for stored in self._order_events)
+        first_versions = facts.order_facts(placements)
+        versions = facts.all_versions(first_versions, facts.order_fact_updates(updates), "order_id")
         concurrently(
-            self.spark, refresh_versions, lambda: self.item_facts.apply(number, facts.item_facts(placed, CHANGE))
+            self.spark,
+            lambda: self.order_facts.refresh(number, orders, versions),
+            lambda: self.item_facts.apply(number, facts.item_facts(placed, CHANGE)),
         )
 
     def _take_bill_events(self, messages: DataFrame, number: int) -> None:
-        bills = touched("bill_id", *self._store(self._bill_events, messages, number))
+        bills = touched(number, "bill_id", *self._store(self._bill_events, messages, number))
         generations, payments = (stored.read(bills) for stored in self._bill_events)
-        versions = facts.all_versions(facts.bill_facts(generations), facts.bill_fact_updates(payments), "bill_id")
+        first_versions = facts.bill_facts(generations)
+        versions = facts.all_versions(first_versions, facts.bill_fact_updates(payments), "bill_id")
         self.bill_facts.refresh(number, bills, versions)
 
     def _store(self, tables: list[FirstDeliveries], messages: DataFrame, number: int) -> list[DataFrame]:
