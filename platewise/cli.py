@@ -11,7 +11,7 @@ from typing import Any, get_args, get_type_hints
 
 from pyspark.sql import SparkSession
 
-from platewise.jobs import Job, all_jobs
+from platewise.jobs import Job, folder_jobs, live_jobs
 from platewise.session import session_builder
 from platewise.streaming.consumer import Pace
 
@@ -37,7 +37,7 @@ def run(spark: SparkSession, job: Job, result: str | None, **arguments: Any) ->
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="platewise", description="Run one job on an input folder.")
     subcommands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (folder_jobs() | live_jobs()).items():
         description = inspect.getdoc(job)
         command = subcommands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -53,13 +53,12 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
         if hints[parameter.name] is Pace:
             command.add_argument("--files-per-batch", type=int, help="default: all that are waiting")
             command.add_argument("--every", help="keep running, with a batch this often, such as '5 minutes'")
+            continue
+        option, convert = f"--{parameter.name.replace('_', '-')}", _converter(hints[parameter.name])
+        if parameter.default is parameter.empty:
+            command.add_argument(option, type=convert, required=True)
         else:
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                type=_converter(hints[parameter.name]),
-                default=parameter.default,
-                help="default: %(default)s",
-            )
+            command.add_argument(option, type=convert, default=parameter.default, help="default: %(default)s")
 
 
 def _converter(hint: Any) -> Callable[[str], Any]:

@@ -53,13 +53,10 @@ class Scalar:
 
 class _Amount(Scalar):
     def check(self, value: str, text: str) -> str:
-        # Parsing forgets how a number was spelt, so surplus decimals are looked for in the text.
+        # Parsing forgets how a number was spelt, so exponents and padding are looked for in the text.
         field = value.rpartition(".")[2]
-        plain_number = (
-            f"schema_of_variant({value}) != 'DOUBLE' "
-            rf"""AND {text} NOT RLIKE r'"{field}"\s*:\s*-?\d+\.\d\d0'"""
-        )
-        return f"{super().check(value, text)} AND (schema_of_variant({value}) = 'STRING' OR {plain_number})"
+        is_plain = rf"""{text} NOT RLIKE r'"{field}"\s*:\s*-?[\d.]+([eE]|\.\d{{3}})'"""
+        return f"{super().check(value, text)} AND ({TEXT.check(value, text)} OR {is_plain})"
 
 
 @dataclass(frozen=True)
@@ -174,8 +171,9 @@ class Document:
     @property
     def is_well_formed(self) -> str:
         """Whether the text is exactly one JSON value of the shape. Never null."""
-        whole = f"{self.name}.complete AND {self.name}.error IS NULL AND size({self.name}.value) = 1"
-        return f"(({whole} AND {self.shape.check(self.root, self.text)}) IS TRUE)"
+        is_whole = f"{self.name}.complete AND {self.name}.error IS NULL AND size({self.name}.value) = 1"
+        # Unlike AND, a branch keeps the field checks from running on rows that were not parsed.
+        return f"(if({is_whole}, {self.shape.check(self.root, self.text)}, NULL) IS TRUE)"
 
     @property
     def value(self) -> str:

@@ -1,4 +1,4 @@
-"""All jobs by name: the public functions of the job modules that take ``spark`` and ``data_dir``."""
+"""The jobs by name: the public functions of the job modules that take ``spark`` and ``data_dir``."""
 
 from __future__ import annotations
 
@@ -14,15 +14,20 @@ from platewise import plans
 Job = Callable[..., DataFrame]
 
 
-def all_jobs() -> dict[str, Job]:
-    """Every batch and streaming job, sorted by name."""
-    modules = [found.name for found in walk_packages(plans.__path__, f"{plans.__name__}.")]
-    jobs = {
-        name: function
-        for module in [*modules, "platewise.streaming.jobs"]
-        for name, function in inspect.getmembers(import_module(module), _is_job)
-    }
-    return dict(sorted(jobs.items()))
+def folder_jobs() -> dict[str, Job]:
+    """The batch and streaming jobs that need nothing but an input folder."""
+    batch_modules = [found.name for found in walk_packages(plans.__path__, f"{plans.__name__}.")]
+    return _jobs_in(*batch_modules, "platewise.streaming.jobs")
+
+
+def live_jobs() -> dict[str, Job]:
+    """The jobs that need a database or a broker."""
+    return _jobs_in("platewise.live")
+
+
+def _jobs_in(*modules: str) -> dict[str, Job]:
+    found = dict(job for module in modules for job in inspect.getmembers(import_module(module), _is_job))
+    return dict(sorted(found.items()))
 
 
 def _is_job(member: object) -> bool:

@@ -45,7 +45,9 @@ def area_under_curve(predicted: DataFrame) -> DataFrame:
         F.count_if("cancelled").cast("double").alias("cancelled"),
         F.count_if(~F.col("cancelled")).alias("kept"),
     )
-    ranked = with_running(materialize(levels), "curve", ["probability"], kept_so_far=RunningSum(F.col("kept")))
+    ranked = with_running(
+        materialize(levels), "curve", ["probability"], kept_so_far=RunningSum(F.col("kept"))
+    )
     rightly_ordered = F.sum(F.col("cancelled") * (F.col("kept_so_far") - F.col("kept") / 2))
     area = F.try_divide(rightly_ordered, F.sum("cancelled") * F.sum("kept"))
     return ranked.agg(area.alias("area_under_curve"), F.lit(0.5).alias("baseline_area_under_curve"))

@@ -47,7 +47,9 @@ def assign(customers: DataFrame, segment_count: int) -> DataFrame:
         return points.withColumn("segment", F.lit(0))
 
     features = points.withColumn("features", array_to_vector("point"))
-    starts = [KMeans(k=segment_count, seed=seed, maxIter=50, tol=0.02, predictionCol="segment") for seed in SEEDS]
+    starts = [
+        KMeans(k=segment_count, seed=seed, maxIter=50, tol=0.02, predictionCol="segment") for seed in SEEDS
+    ]
     models = concurrently(customers.sparkSession, *[partial(start.fit, features) for start in starts])
     return min(models, key=lambda model: model.summary.trainingCost).transform(features).drop("features")
 

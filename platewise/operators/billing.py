@@ -16,10 +16,8 @@ from platewise.operators.events import encode
 from platewise.operators.keyed import REQUEST_ORDER, join_skewed, oldest_per_key, requests_of_kind
 from platewise.operators.lifecycle import apply_last_accepted
 from platewise.operators.sequences import Previous, with_running
-from platewise.schemas import SERVICE_TABLES
 from platewise.session import materialize
 
-BILL_COLUMNS = SERVICE_TABLES["bills"].columns
 BILL_AMOUNTS = ("subtotal", "tax_amount", "discount_amount", "total_amount")
 BILL_COMMANDS = ("pay", "cancel_bill")
 AMOUNT_OVERFLOW = "AMOUNT_OVERFLOW"

@@ -16,7 +16,7 @@ from platewise.domain import MAX_NAME_LENGTH, MAX_PHONE_LENGTH
 from platewise.functions.rules import OK, Rule, fails, first_that_holds, is_accepted
 from platewise.operators import event_types
 from platewise.operators.events import encode_choice
-from platewise.operators.keyed import REQUEST_ORDER, first_per_key, join_skewed, stacked, without_copies
+from platewise.operators.keyed import REQUEST_ORDER, first_per_key, join_skewed, without_copies
 from platewise.operators.sequences import Previous, with_running
 from platewise.session import materialize
 

@@ -49,7 +49,7 @@ def violations(tables: Mapping[str, DataFrame]) -> DataFrame:
         _duplicates(tables).withColumn("rule", F.lit("DUPLICATE")),
         _dangling_ids(tables).withColumn("rule", F.lit("UNKNOWN_REFERENCE")),
     ]
-    return stacked(found.select("table_name", "row_id", "column_name", "rule") for found in findings).distinct()
+    return stacked(findings).select("table_name", "row_id", "column_name", "rule").distinct()
 
 
 def _cell_rules(table_name: str) -> Iterator[tuple[str, str, str]]:

@@ -9,6 +9,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platewise.functions.json_shapes import WIRE_FORMAT
 from platewise.session import materialize
 
 REQUEST_ORDER = ("ts", "seq")
@@ -76,22 +77,37 @@ def join_skewed(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how:
 
 
 class KeySet:
-    """The keys of a batch of rows, for picking their history out of a much larger table.
+    """The keys of a batch of rows, none of them null, for picking their history out of a far larger table.
 
     Up to ``MAX_BROADCAST_KEYS`` keys are broadcast, so that the table is scanned but not shuffled;
-    more are joined like any other table. Keys are held as 64-bit hashes, so once in a great while a
-    foreign key is picked too. It is then picked from every table alike, and merely recomputed.
+    more are joined like any other table. The range of each key column reaches the scan, which then
+    skips older files if the column is a time or a sequence number.
+
+    Keys are held as 64-bit hashes, so once in a great while a foreign key is picked too. It is then
+    picked from every table alike, and merely recomputed.
     """
 
     def __init__(self, rows: DataFrame, *columns: str) -> None:
-        self._rows = rows
-        self._hash = F.xxhash64(*columns)
+        self._keys = rows.select(*columns).distinct()
 
     def pick(self, table: DataFrame) -> DataFrame:
         """The table's rows that have one of the keys."""
-        return table.join(self._hashes, self._hash == F.col("_hash"), "left_semi")
+        keys, size, ranges = self._summary
+        if size == 0:
+            return table.limit(0)
+        for column, (low, high) in ranges.items():
+            table = table.where(F.col(column).between(low, high))
+        key_hash = F.xxhash64(*keys.columns)
+        hashes = keys.select(key_hash.alias("_hash"))
+        wanted = F.broadcast(hashes) if size <= MAX_BROADCAST_KEYS else hashes
+        return table.join(wanted, key_hash == F.col("_hash"), "left_semi")
 
     @cached_property
-    def _hashes(self) -> DataFrame:
-        hashes = materialize(self._rows.select(self._hash.alias("_hash")).distinct())
-        return F.broadcast(hashes) if hashes.count() <= MAX_BROADCAST_KEYS else hashes
+    def _summary(self) -> tuple[DataFrame, int, dict[str, tuple[Column, Column]]]:
+        keys = materialize(self._keys)
+        ends = [F.struct(*[bound(name).alias(name) for name in keys.columns]) for bound in (F.min, F.max)]
+        # As JSON, times come back without passing through Python's local time zone.
+        size, *documents = keys.agg(F.count("*"), *[F.to_json(end, WIRE_FORMAT) for end in ends]).first()
+        low, high = (F.from_json(F.lit(document), keys.schema, WIRE_FORMAT) for document in documents)
+        ranged = [name for name, column_type in keys.dtypes if column_type != "string"]
+        return keys, size, {name: (low[name], high[name]) for name in ranged}

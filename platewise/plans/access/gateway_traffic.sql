@@ -10,6 +10,7 @@ SELECT
         ELSE 'none'
     END AS service,
     date_trunc('hour', ts) AS hour_start, count(*) AS calls,
-    count(*) FILTER (verdict NOT IN ('PUBLIC', 'ALLOWED')) AS refused, count(DISTINCT email) AS signed_in_users
+    count(*) FILTER (verdict NOT IN ('PUBLIC', 'ALLOWED')) AS refused,
+        count(DISTINCT email) AS signed_in_users
 FROM gateway_calls JOIN authorize_requests USING (seq)
 GROUP BY ALL

@@ -2,7 +2,8 @@ WITH members AS (
     SELECT *, count(*) OVER (PARTITION BY food_id) AS baskets
     FROM (SELECT DISTINCT order_id, food_id FROM order_items)
 ), pairs AS (
-    SELECT a.food_id, b.food_id AS partner_id, a.baskets, b.baskets AS partner_baskets, count(*) AS pair_orders
+    SELECT a.food_id, b.food_id AS partner_id, a.baskets, b.baskets AS partner_baskets,
+        count(*) AS pair_orders
     FROM members a JOIN members b ON a.order_id = b.order_id AND a.food_id != b.food_id
     GROUP BY ALL HAVING count(*) >= 2
 )

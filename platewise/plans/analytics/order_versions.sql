@@ -1,6 +1,7 @@
 -- uses: placed_orders, status_updates
 WITH versions AS (
-    SELECT order_id, 1 AS version_no, event_id, 'PENDING' AS status, placed_at AS updated_at FROM placed_orders
+    SELECT order_id, 1 AS version_no, event_id, 'PENDING' AS status, placed_at AS updated_at
+    FROM placed_orders
     UNION ALL
     SELECT order_id, 1 + row_number() OVER (PARTITION BY order_id ORDER BY event_time, event_id), event_id,
         new_status, event_time

@@ -26,7 +26,8 @@ WITH types (topic, event_type, fields) AS (VALUES
     UNION ALL
     SELECT seq, body, fields FROM known
     UNION ALL
-    SELECT seq, unnest(body -> '$.items[*]'), 'food_id food_name food_description quantity unit_price subtotal'
+    SELECT seq, unnest(body -> '$.items[*]'),
+        'food_id food_name food_description quantity unit_price subtotal'
     FROM known WHERE event_type = 'order.placed'
 ), cells AS (
     SELECT seq, field, json_type(object, '$.' || field) AS kind, object ->> ('$.' || field) AS text

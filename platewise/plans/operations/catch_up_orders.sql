@@ -6,7 +6,8 @@ WITH RECURSIVE known AS (
     SELECT order_id, user_id, restaurant_id, 'PLACED', total_amount, placed_at, placed_at, true
     FROM placed_orders WHERE order_id NOT IN (SELECT id FROM food_orders)
 ), later AS (
-    SELECT id, event_time, new_status, row_number() OVER (PARTITION BY id ORDER BY event_time, event_id) AS turn
+    SELECT id, event_time, new_status,
+        row_number() OVER (PARTITION BY id ORDER BY event_time, event_id) AS turn
     FROM status_updates JOIN known ON id = order_id AND event_time > updated_at
 ), walk (id, turn, status, updated_at) AS (
     SELECT id, 0::BIGINT, status, updated_at FROM known

@@ -19,7 +19,8 @@ WITH checked AS (
         CASE
             WHEN fault IS NOT NULL THEN fault
             WHEN order_id IN (SELECT id FROM food_orders)
-                OR row_number() OVER (PARTITION BY order_id, fault ORDER BY ts, seq) > 1 THEN 'DUPLICATE_ORDER'
+                OR row_number() OVER (PARTITION BY order_id, fault ORDER BY ts, seq) > 1
+                    THEN 'DUPLICATE_ORDER'
             ELSE 'OK'
         END AS verdict
     FROM checked

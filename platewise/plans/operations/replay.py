@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.domain import BILL_TOPIC, MENU_TOPIC, ORDER_TOPIC, USER_TOPIC
+from platewise.domain import BILL_TOPIC, ORDER_TOPIC, TOPICS, USER_TOPIC
 from platewise.functions.rules import first_that_holds, is_accepted
 from platewise.operators import accounts, billing, catalog, events, kitchen, orders
 from platewise.operators.keyed import REQUEST_ORDER, join_skewed, stacked, without_copies
@@ -20,8 +20,6 @@ from platewise.sources.export import Export
 from platewise.sources.warehouse import Warehouse
 from platewise.streaming.services import AnalyticsConsumer
 
-TOPICS = (ORDER_TOPIC, BILL_TOPIC, USER_TOPIC, MENU_TOPIC)
-
 
 def replay_all_services(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the whole platform forward: the eight tables, the four topics and the three fact tables.
@@ -69,7 +67,9 @@ def _replay_orders(export: Export, warehouse: Warehouse, catalog_verdicts: DataF
     placements = materialize(events.placed_orders(warehouse.topic(ORDER_TOPIC).read()))
     new_tickets = materialize(kitchen.open_tickets(lacking("kitchen_tickets")))
     new_bills = materialize(billing.raise_bills(lacking("bills")).dropna(subset="id"))
-    commands = _after_their_targets(warehouse, export.read("order_commands"), new_orders, new_tickets, new_bills)
+    commands = _after_their_targets(
+        warehouse, export.read("order_commands"), new_orders, new_tickets, new_bills
+    )
 
     def move() -> None:
         tables = extended("food_orders", new_orders), extended("kitchen_tickets", new_tickets)

@@ -20,6 +20,11 @@ class Schema:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def casts(self) -> list[str]:
+        """SQL expressions that select these columns with these types."""
+        return [f"cast({name} AS {column_type}) AS {name}" for name, column_type in self.types.items()]
+
 
 SERVICE_TABLES = {
     "user_accounts": Schema(

@@ -1,4 +1,4 @@
-"""Keyed tables that micro-batches and incremental loads keep current.
+"""Keyed tables that micro-batches and incremental loads keep current, since Parquet has no MERGE.
 
 A commit holds only what changed: rows with ``change`` +1 entered the table and rows with -1 left
 it. A later step can thus correct its own results from these changes alone. Commits carry the
@@ -9,22 +9,23 @@ every batch takes effect exactly once even if it stopped between two tables.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.operators.keyed import KeySet, first_per_key
+from platewise.operators.keyed import KeySet, first_per_key, stacked
 from platewise.schemas import Schema
 from platewise.session import materialize
 from platewise.sources.tables import COMMIT, ByMonth, Table
 
 CHANGE = "change"
-COMMITS_PER_SNAPSHOT = 32
-_BEFORE_FIRST_BATCH = -1
+COMMITS_PER_MERGE = 16
+_SEED = -1
 
 
 class ChangeTable:
-    """Rows that are unique by ``key``, stored as a snapshot and the changes since."""
+    """Rows that are unique by ``key``, stored as the changes that led to them."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, key: Sequence[str], layout: ByMonth | None = None
@@ -32,35 +33,37 @@ class ChangeTable:
         self.key = list(key)
         self.columns = Schema(schema).columns
         self._stored = Schema(f"{schema}, {CHANGE} int")
-        self._changes = Table(spark, path, layout, self._stored.ddl)
-        self._snapshots = Table(spark, f"{path}/_snapshots", layout, self._stored.ddl)
-
-    def seed(self, rows: DataFrame) -> None:
-        """Start a new table from these rows. A table that has content keeps it."""
-        if self._is_new():
-            self._snapshots.commit(self._conformed(_signed(rows, 1)), _BEFORE_FIRST_BATCH)
+        self._batches = Table(spark, path, layout, self._stored.ddl)
 
     def read(self, scope: KeySet | None = None) -> DataFrame:
         """The current rows, or only those in ``scope``, which may be a set of values of any columns."""
-        snapshot, later = self._live_commits()
-        history = self._changes.scan(later)
-        if snapshot:
-            history = self._snapshots.scan(snapshot).unionByName(history)
+        levels = self._levels()
+        history = stacked(level.scan(commits) for level, commits in levels)
         if scope is not None:
             history = scope.pick(history)
-        current = history.where(F.col(CHANGE) > 0)
-        if len(snapshot) + len(later) > 1:
-            removals = history.where(F.col(CHANGE) < 0).select(
-                F.struct(*self.key).alias("_removed"), F.col(COMMIT).alias("_removed_in")
-            )
-            is_removed = (F.struct(*self.key) == F.col("_removed")) & (F.col(COMMIT) < F.col("_removed_in"))
-            current = current.join(removals, is_removed, "left_anti")
-        return current.select(*self.columns)
-
-    def keep_first(self, batch: int, arrivals: DataFrame, per: str | None = None) -> DataFrame:
+        if sum(len(commits) for _, commits in levels) <= 1:
+            return history.select(*self.columns)
+        if scope is not None:
+            # A pass over the keys alone finds which of the few dozen commits must be read in full.
+            history = history.where(F.col(COMMIT).isin(history.agg(F.collect_set(COMMIT)).first()[0]))
+        removals = history.where(F.col(CHANGE) < 0).select(
+            F.struct(*self.key).alias("_removed"), F.col(COMMIT).alias("_removed_in")
+        )
+        is_removed = (F.struct(*self.key) == F.col("_removed")) & (F.col(COMMIT) < F.col("_removed_in"))
+        return history.where(F.col(CHANGE) > 0).join(removals, is_removed, "left_anti").select(*self.columns)
+
+    def seed(self, rows: DataFrame) -> None:
+        """Start a new table from these rows. A table that has content keeps it."""
+        if self._is_new():
+            self.apply(_SEED, _signed(rows, 1))
+
+    def keep_first(
+        self, batch: int, arrivals: DataFrame, per: str | None = None, repeats: DataFrame | None = None
+    ) -> DataFrame:
         """Hold the row with the lowest ``seq`` per key, or ``per`` another column; return the changes.
 
-        A held row without ``seq`` counts as older than any arrival.
+        A held row without ``seq`` counts as older than any arrival. If the caller knows which
+        arrivals are ``repeats`` of an earlier batch's key, only those are looked up.
         """
         per = per or self.key[0]
 
@@ -72,7 +75,7 @@ class ChangeTable:
             if self._is_new():
                 return _signed(firsts, 1)
             firsts = materialize(firsts)
-            held = materialize(self.read(KeySet(firsts, per)))
+            held = materialize(self.read(KeySet(firsts if repeats is None else repeats, per)))
             came_before = F.expr(f"{per} = _rival AND nvl(_rival_seq <= seq, true)")
             entering = firsts.join(rivals(held), came_before, "left_anti")
             leaving = held.join(rivals(firsts), F.expr(f"{per} = _rival AND _rival_seq < seq"), "left_semi")
@@ -87,28 +90,27 @@ class ChangeTable:
             entering = _signed(rows.select(*self.columns), 1)
             if self._is_new():
                 return entering
-            both = entering.unionByName(_signed(self.read(scope), -1))
-            return both.groupBy(*self.columns).agg(F.sum(CHANGE).alias(CHANGE)).where(F.col(CHANGE) != 0)
+            return self._net(entering.unionByName(_signed(self.read(scope), -1)))
 
         return self._commit(batch, changes)
 
-    def accumulate(self, batch: int, contributions: DataFrame, count: str) -> DataFrame:
+    def accumulate(self, batch: int, contributions: DataFrame, tally: str) -> DataFrame:
         """Add each contribution, times its ``change``, to the sums of its key; return the changes.
 
-        All columns outside the key are sums. A key leaves the table when its ``count`` falls to 0.
+        All columns outside the key are sums. A key leaves the table when its ``tally`` falls to 0.
         """
         sums = [name for name in self.columns if name not in self.key]
 
         def totals(rows: DataFrame) -> DataFrame:
             weighted = [F.sum(F.col(name) * F.col(CHANGE).cast("bigint")).alias(name) for name in sums]
-            return _signed(rows.groupBy(*self.key).agg(*weighted), 1)
+            return self._conformed(_signed(rows.groupBy(*self.key).agg(*weighted), 1))
 
         def changes() -> DataFrame:
             if self._is_new():
                 return totals(contributions)
-            increments = materialize(self._conformed(totals(contributions)))
-            held = _signed(materialize(self.read(KeySet(increments, *self.key))), 1)
-            entering = totals(increments.unionByName(held)).where(F.col(count) != 0)
+            increments = materialize(totals(contributions))
+            held = materialize(self.read(KeySet(increments, *self.key)))
+            entering = totals(increments.unionByName(_signed(held, 1))).where(F.col(tally) != 0)
             return entering.unionByName(_signed(held, -1))
 
         return self._commit(batch, changes)
@@ -118,27 +120,45 @@ class ChangeTable:
         return self._commit(batch, lambda: changes)
 
     def _commit(self, batch: int, changes: Callable[[], DataFrame]) -> DataFrame:
-        finished = self._changes.commits()
+        finished = self._batches.commits()
         if batch not in finished:
             if finished and batch < finished[-1]:
-                raise ValueError(f"Batch {batch} comes after batch {finished[-1]} in {self._changes.path}.")
-            self._changes.commit(self._conformed(changes()), batch)
-            if len(self._live_commits()[1]) >= COMMITS_PER_SNAPSHOT:
-                self._snapshots.commit(self._conformed(_signed(self.read(), 1)), batch)
-        return self._changes.scan([batch]).select(*self._stored.columns)
-
-    def _live_commits(self) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if any, and the commits that it does not cover."""
-        snapshot = self._snapshots.commits()[-1:]
-        covered = max(snapshot, default=_BEFORE_FIRST_BATCH)
-        return snapshot, [number for number in self._changes.commits() if number > covered]
+                raise ValueError(f"Batch {batch} comes after batch {finished[-1]} in {self._batches.path}.")
+            self._batches.commit(self._conformed(changes()), batch)
+            self._merge_full_levels()
+        return self._batches.scan([batch]).select(*self._stored.columns)
+
+    def _merge_full_levels(self) -> None:
+        """Net every ``COMMITS_PER_MERGE`` commits into one a level up, so that readers open few files."""
+        for height in count():
+            level, commits = self._levels()[height]
+            if len(commits) < COMMITS_PER_MERGE:
+                return
+            self._level(height + 1).commit(self._conformed(self._net(level.scan(commits))), commits[-1])
+
+    def _levels(self) -> list[tuple[Table, list[int]]]:
+        """The batches and then the levels of merges, each with its commits that are not merged yet."""
+        levels, commits = [], self._batches.commits()
+        while commits or not levels:
+            merges = self._level(len(levels) + 1).commits()
+            unmerged = [number for number in commits if not merges or number > merges[-1]]
+            levels.append((self._level(len(levels)), unmerged))
+            commits = merges
+        return levels
+
+    def _level(self, height: int) -> Table:
+        batches = self._batches
+        path = f"{batches.path}/_merged-{height}" if height else batches.path
+        return Table(batches.spark, path, batches.layout, batches.schema)
 
     def _is_new(self) -> bool:
-        return not any(self._live_commits())
+        return not self._batches.commits()
+
+    def _net(self, changes: DataFrame) -> DataFrame:
+        return changes.groupBy(*self.columns).agg(F.sum(CHANGE).alias(CHANGE)).where(F.col(CHANGE) != 0)
 
     def _conformed(self, changes: DataFrame) -> DataFrame:
-        casts = [f"cast({name} AS {kind}) AS {name}" for name, kind in self._stored.types.items()]
-        return changes.selectExpr(*casts)
+        return changes.selectExpr(*self._stored.casts)
 
 
 def _signed(rows: DataFrame, change: int) -> DataFrame:

@@ -1,16 +1,14 @@
-"""The services' live databases, over JDBC. The database's JDBC jar must be on the classpath."""
+"""The services' live database, over JDBC. The database's JDBC jar must be on the classpath."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.schemas import Schema
-
 
 @dataclass(frozen=True)
 class Database:
@@ -21,23 +19,25 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 16
 
-    def read(self, table: str, schema: Schema) -> DataFrame:
-        """The table with its declared columns and types, read in parallel over ranges of its ``id``."""
+    def read(self, table: str) -> DataFrame:
+        """The table, read in parallel over ranges of its ``id``."""
         ranges = id_ranges(self.connections)
-        rows = self.spark.read.jdbc(self.url, table, predicates=ranges, properties=dict(self.options))
-        return rows.selectExpr(*[f"cast({name} AS {kind}) AS {name}" for name, kind in schema.types.items()])
+        rows = self.spark.read.jdbc(self.url, table, predicates=ranges, properties=self._properties)
+        return rows.toDF(*map(str.lower, rows.columns))
 
     def upsert(self, rows: DataFrame, table: str) -> None:
         """Insert or update rows by ``id``: all of them or none.
 
-        Executors fill a staging table of this call's own in parallel, and one MERGE applies it.
-        Should a retried task stage a row twice, the MERGE fails as a whole and can be repeated.
+        Executors fill a staging table of this call's own in parallel, and one statement applies it.
         """
         staging = f"{table}_{uuid.uuid4().hex[:12]}"
-        writer = rows.write.option("numPartitions", self.connections)
-        writer.jdbc(self.url, staging, mode="errorifexists", properties=dict(self.options))
+        dialect = postgres_upsert if self._speaks_postgres else standard_upsert
+        create_staging, apply_staging = dialect(table, staging, rows.columns)
+        self.execute(create_staging)
         try:
-            self.execute(merge_statement(table, staging, rows.columns))
+            writer = rows.write.option("numPartitions", self.connections)
+            writer.jdbc(self.url, staging, mode="append", properties=self._properties)
+            self.execute(apply_staging)
         finally:
             self.execute(f"DROP TABLE {staging}")
 
@@ -45,7 +45,7 @@ class Database:
         """Run one statement as a transaction of its own."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
-        for name, value in self.options.items():
+        for name, value in self._properties.items():
             properties.setProperty(name, value)
         connection = java.sql.DriverManager.getConnection(self.url, properties)
         try:
@@ -53,10 +53,14 @@ class Database:
         finally:
             connection.close()
 
+    @property
+    def _speaks_postgres(self) -> bool:
+        return self.url.startswith("jdbc:postgresql:")
 
-def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows of a table's new state that are new or differ, which are all that must be written back."""
-    return after.select(*before.columns).subtract(before)
+    @property
+    def _properties(self) -> dict[str, str]:
+        # Spark holds UUID and JSON values as strings, which the database must be free to convert.
+        return ({"stringtype": "unspecified"} if self._speaks_postgres else {}) | dict(self.options)
 
 
 def id_ranges(count: int) -> list[str]:
@@ -68,12 +72,27 @@ def id_ranges(count: int) -> list[str]:
     return [f"id < '{bounds[0]}'", *inner, f"id >= '{bounds[-1]}'"]
 
 
-def merge_statement(table: str, staging: str, columns: list[str]) -> str:
-    """A standard SQL MERGE by ``id``. Spark quotes the columns of the tables that it creates."""
-    staged = {name: f'staged."{name}"' for name in columns}
-    updates = ", ".join(f"{name} = {value}" for name, value in staged.items() if name != "id")
+def standard_upsert(table: str, staging: str, columns: Sequence[str]) -> tuple[str, str]:
+    """Statements that create and apply a staging table.
+
+    Should a retried task stage a row twice, the MERGE fails as a whole and the call can be repeated.
+    """
+    listed = ", ".join(columns)
+    updates = ", ".join(f"{name} = staged.{name}" for name in columns if name != "id")
     return (
-        f"MERGE INTO {table} stored USING {staging} staged ON stored.id = {staged['id']} "
+        f"CREATE TABLE {staging} AS SELECT {listed} FROM {table} WITH NO DATA",
+        f"MERGE INTO {table} stored USING {staging} staged ON stored.id = staged.id "
         f"WHEN MATCHED THEN UPDATE SET {updates} "
-        f"WHEN NOT MATCHED THEN INSERT ({', '.join(staged)}) VALUES ({', '.join(staged.values())})"
+        f"WHEN NOT MATCHED THEN INSERT ({listed}) VALUES ({', '.join(f'staged.{name}' for name in columns)})",
+    )
+
+
+def postgres_upsert(table: str, staging: str, columns: Sequence[str]) -> tuple[str, str]:
+    """The same for PostgreSQL and the databases that speak its dialect without having MERGE."""
+    listed = ", ".join(columns)
+    updates = ", ".join(f"{name} = excluded.{name}" for name in columns if name != "id")
+    return (
+        f"CREATE TABLE {staging} AS SELECT {listed} FROM {table} LIMIT 0",
+        f"INSERT INTO {table} ({listed}) SELECT DISTINCT {listed} FROM {staging} "
+        f"ON CONFLICT (id) DO UPDATE SET {updates}",
     )

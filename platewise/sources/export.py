@@ -35,6 +35,10 @@ class Export:
         # The file source refuses the path of a single file, but takes a glob that matches it.
         return self._spread(name, reader.parquet(f"{self.folder}/{{{name}.parquet}}"))
 
+    def write(self, name: str, rows: DataFrame) -> None:
+        """Store a table that the folder does not have yet."""
+        rows.selectExpr(*SCHEMAS[name].casts).write.parquet(self._path(name))
+
     def check(self, name: str) -> None:
         """Raise ``SchemaMismatch`` unless the files have every declared column with its type."""
         stored = dict(self.spark.read.parquet(self._path(name)).dtypes)

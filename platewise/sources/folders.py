@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -9,15 +11,20 @@ class Folder:
     """A path on the file system that its scheme names."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries; none if the folder does not exist."""
+    def numbers(self, prefix: str) -> list[int]:
+        """The sorted numbers of the entries named like ``prefix`` and a number; none without the folder."""
         if not self._files.exists(self._path):
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+        # Printed inside the JVM, thousands of entries cost one call instead of one each.
+        entries = self._files.listStatus(self._path)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(map(int, re.findall(rf"/{re.escape(prefix)}(-?\d+)[,}}]", listing)))
 
     def file_count_and_size(self) -> tuple[int, int]:
         """How many files lie at or under the path, and their size in bytes."""

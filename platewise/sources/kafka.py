@@ -30,10 +30,9 @@ class Broker:
         """The topics as a streaming message log. A consumer resumes from its own checkpoint."""
         return records_to_log(spark.readStream.format("kafka").options(**self.source_options(topics)).load())
 
-    def relay(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
-        """A writer that forwards a stream of published messages, each at least once."""
-        writer = messages_to_records(messages).writeStream.format("kafka").options(**self.sink_options())
-        return writer.option("checkpointLocation", checkpoint)
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
+        """A writer that sends a stream of messages to their topics."""
+        return messages_to_records(messages).writeStream.format("kafka").options(**self.sink_options())
 
     def source_options(self, topics: Sequence[str]) -> dict[str, str]:
         subscription = {"subscribe": ",".join(topics), "startingOffsets": "earliest"}

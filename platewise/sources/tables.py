@@ -51,8 +51,7 @@ class Table:
 
     def commits(self) -> list[int]:
         """The numbers of the finished writes, oldest first."""
-        names = Folder(self.spark, self.path).names()
-        return sorted(int(name.split("=")[1]) for name in names if name.startswith(f"{COMMIT}="))
+        return Folder(self.spark, self.path).numbers(f"{COMMIT}=")
 
     def commit(self, rows: DataFrame, number: int | None = None) -> None:
         """Write the next commit, or the one with this number unless an earlier attempt finished it."""
@@ -109,10 +108,9 @@ class MonthlyTable(Table):
 
     def read(self) -> DataFrame:
         newest = {
-            month: f"{self._folder(number)}/{month}"
+            month: f"{self._folder(number)}/month={month}"
             for number in self.commits()
-            for month in Folder(self.spark, self._folder(number)).names()
-            if month.startswith("month=")
+            for month in Folder(self.spark, self._folder(number)).numbers("month=")
         }
         return self._scan_folders(list(newest.values())).drop(COMMIT)
 

@@ -26,8 +26,8 @@ class Warehouse:
 
     def next_version(self, name: str) -> str:
         """An unused, numbered folder for something that is not a table, such as a model or an export."""
-        taken = [entry.removeprefix("version-") for entry in Folder(self.spark, self.path(name)).names()]
-        return self.path(f"{name}/version-{max(map(int, filter(str.isdigit, taken)), default=0) + 1}")
+        taken = Folder(self.spark, self.path(name)).numbers("version-")
+        return self.path(f"{name}/version-{max(taken, default=0) + 1}")
 
     def snapshot(self, name: str, layout: ByMonth | None = None) -> SnapshotTable:
         return SnapshotTable(self.spark, self.path(name), layout)

@@ -1,7 +1,8 @@
 """Structured Streaming consumers of the message and request logs.
 
 Events come days late, twice, or before the event that they follow, and all of them count. A
-watermark would drop some, so consumers use none. They keep their state in keyed tables instead,
-and each micro-batch recomputes only the keys that it touches. The final tables are the same
-however the stream is cut into batches, in whichever order these come, and across restarts.
+watermark would drop some, so consumers use none. Where new events only add to sums, Spark's state
+store removes the repeats. Where a late event can overturn earlier results, the history is kept in
+keyed tables and each micro-batch recomputes just the keys that it touches. The final tables are the
+same however the stream is cut into batches, in whichever order these come, and across restarts.
 """

@@ -41,14 +41,18 @@ class Consumer(ABC):
         self.warehouse = warehouse
         self.spark = warehouse.spark
 
+    def prepare(self, log: DataFrame) -> DataFrame:
+        """The streaming steps that come before ``process``."""
+        return log
+
     @abstractmethod
     def process(self, batch: DataFrame, number: int) -> None:
         """Take in one batch. Repeating the latest number, also after a stop midway, is harmless."""
 
     def run(self, log: DataFrame, pace: Pace = CATCH_UP) -> None:
         """Consume a streaming log, from where this consumer last stopped."""
-        writer = log.where(self.subscription).writeStream.foreachBatch(self.process)
-        pace.run(writer, self.warehouse.path(self.own("_position")))
+        writer = self.prepare(log.where(self.subscription)).writeStream.outputMode("update")
+        pace.run(writer.foreachBatch(self.process), self.warehouse.path(self.own("_position")))
 
     def own(self, name: str) -> str:
         """The warehouse name of something that belongs to this consumer."""

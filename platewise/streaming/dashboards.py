@@ -10,11 +10,10 @@ from platewise.functions.times import DAY, HOUR, period_number, period_start, ut
 from platewise.operators import events, facts, reports
 from platewise.operators.event_types import ORDER_PLACED, ORDER_STATUS_UPDATED
 from platewise.operators.keyed import KeySet
-from platewise.session import concurrently
 from platewise.sources.changes import CHANGE
 from platewise.sources.warehouse import Warehouse
 from platewise.streaming.consumer import Consumer, touched
-from platewise.streaming.deliveries import FirstDeliveries
+from platewise.streaming.deliveries import FirstDeliveries, receive
 
 ORDER_MESSAGES = f"topic = '{ORDER_TOPIC}'"
 REVENUE_SUMS = "total_orders bigint, total_revenue decimal(20,2)"
@@ -32,10 +31,13 @@ class HourlyRevenue(Consumer):
         key = ["restaurant_id", "hour_start"]
         self.hours = self.table("hours", f"restaurant_id string, hour_start timestamp, {REVENUE_SUMS}", key)
 
+    def prepare(self, log: DataFrame) -> DataFrame:
+        return self.placements.screen(log)
+
     def process(self, batch: DataFrame, number: int) -> None:
-        orders = _as_revenue(self.placements.receive(batch, number))
+        orders = _as_revenue(self.placements.add_screened(batch, number))
         by_hour = orders.withColumn("hour_start", period_start("placed_at", HOUR))
-        self.hours.accumulate(number, by_hour, count="total_orders")
+        self.hours.accumulate(number, by_hour, tally="total_orders")
 
 
 class DailyRevenue(Consumer):
@@ -62,7 +64,7 @@ class DailyRevenue(Consumer):
         )
         orders = _as_revenue(self.orders.keep_first(number, arrivals))
         counted = orders.withColumn("orders_after_first_load", (F.col("load") > 0).cast("int"))
-        self.days.accumulate(number, counted, count="total_orders")
+        self.days.accumulate(number, counted, tally="total_orders")
 
 
 class StatusBoard(Consumer):
@@ -86,15 +88,10 @@ class StatusBoard(Consumer):
         )
 
     def process(self, batch: DataFrame, number: int) -> None:
-        changes = concurrently(
-            self.spark,
-            lambda: self.placements.receive(batch, number),
-            lambda: self.updates.receive(batch, number),
-        )
-        orders = touched(number, "order_id", *changes)
+        orders = touched(number, "order_id", *receive(batch, number, self.placements, self.updates))
         current = facts.current_orders(self.placements.read(orders), self.updates.read(orders))
         moved = self.orders.refresh(number, orders, current)
-        self.board.accumulate(number, moved.withColumn("order_count", F.lit(1)), count="order_count")
+        self.board.accumulate(number, moved.withColumn("order_count", F.lit(1)), tally="order_count")
 
 
 class TrendingFoods(Consumer):
@@ -124,11 +121,14 @@ class TrendingFoods(Consumer):
             ["window_start", "position"],
         )
 
+    def prepare(self, log: DataFrame) -> DataFrame:
+        return self.placements.screen(log)
+
     def process(self, batch: DataFrame, number: int) -> None:
-        sales = facts.item_facts(self.placements.receive(batch, number), CHANGE).withColumns(
+        sales = facts.item_facts(self.placements.add_screened(batch, number), CHANGE).withColumns(
             {"day": period_number("created_at", DAY), "lines": F.lit(1)}
         )
-        changed_days = self.days.accumulate(number, sales, count="lines").select("day").distinct()
+        changed_days = self.days.accumulate(number, sales, tally="lines").select("day").distinct()
         reach = self.window_days - 1
         nearby_days = KeySet(changed_days.select(_days_around(-reach, reach).alias("day")), "day")
         windows = KeySet(self._in_windows(changed_days), "window_start")

@@ -2,32 +2,65 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from platewise.operators import events
 from platewise.operators.event_types import EventType
 from platewise.operators.keyed import KeySet
+from platewise.session import concurrently, materialize
 from platewise.streaming.consumer import Consumer
 
 
 class FirstDeliveries:
-    """The first well-formed delivery of each event of one type, with the named fields or else all."""
+    """The first well-formed delivery of each event of one type, with the named fields or else all.
+
+    Each way of adding events returns what that changed: new events, and with a negative ``change``
+    those that an even earlier delivery has displaced.
+    """
 
     def __init__(self, consumer: Consumer, kind: EventType, *fields: str) -> None:
         self.kind = kind
-        types = kind.column_types
-        kept = dict.fromkeys([kind.identity, *(fields or types)])
-        schema = ", ".join(["seq bigint", *[f"{name} {types[name]}" for name in kept]])
+        types = {"seq": "bigint", **kind.column_types}
+        self._fields = ["seq", *[name for name in fields or kind.column_types if name != kind.identity]]
+        schema = ", ".join(f"{name} {types[name]}" for name in [kind.identity, *self._fields])
         self._table = consumer.table(kind.label, schema, [kind.identity])
 
     def add(self, typed_events: DataFrame, number: int) -> DataFrame:
-        """Remember a batch's events and return what that changed."""
+        """Add a batch's events, looking all of them up among the earlier ones."""
         return self._table.keep_first(number, typed_events)
 
-    def receive(self, batch: DataFrame, number: int) -> DataFrame:
-        """``add`` for a batch of raw messages."""
-        return self.add(events.decode(batch, self.kind), number)
+    def screen(self, log: DataFrame) -> DataFrame:
+        """Drop the redeliveries of a streaming log in Spark's state store, for ``add_screened``.
+
+        ``dropDuplicates`` would keep an arbitrary delivery of a batch, so this is an aggregation in
+        update mode. The batch's timestamp, which a retry repeats, tells this batch from earlier ones.
+        """
+        stamped = events.decode(log, self.kind).withColumn("batch_time", F.current_timestamp())
+        return (
+            stamped.groupBy(self.kind.identity)
+            .agg(
+                F.min_by(F.struct(*self._fields, "batch_time"), "seq").alias("first"),
+                F.min("batch_time").alias("first_seen"),
+                F.max("batch_time").alias("last_seen"),
+            )
+            .where("first.batch_time = last_seen")
+            .selectExpr(self.kind.identity, "first.*", "first_seen != last_seen AS displaces")
+        )
+
+    def add_screened(self, screened: DataFrame, number: int) -> DataFrame:
+        """Add a screened batch. As long as messages come in order, no stored event is read."""
+        arrivals = materialize(screened)
+        return self._table.keep_first(number, arrivals, repeats=arrivals.where("displaces"))
 
     def read(self, scope: KeySet | None = None) -> DataFrame:
         """The events so far, or those of the orders or bills in ``scope``."""
         return self._table.read(scope)
+
+
+def receive(batch: DataFrame, number: int, *memories: FirstDeliveries) -> list[DataFrame]:
+    """Decode a batch of raw messages into each memory, side by side, and return their changes."""
+    additions = [partial(memory.add, events.decode(batch, memory.kind), number) for memory in memories]
+    return concurrently(batch.sparkSession, *additions)

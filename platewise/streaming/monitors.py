@@ -13,7 +13,7 @@ from platewise.session import concurrently
 from platewise.sources.changes import CHANGE
 from platewise.sources.warehouse import Warehouse
 from platewise.streaming.consumer import Consumer, touched
-from platewise.streaming.deliveries import FirstDeliveries
+from platewise.streaming.deliveries import FirstDeliveries, receive
 
 
 class PaymentMatcher(Consumer):
@@ -35,12 +35,7 @@ class PaymentMatcher(Consumer):
         )
 
     def process(self, batch: DataFrame, number: int) -> None:
-        changes = concurrently(
-            self.spark,
-            lambda: self.placements.receive(batch, number),
-            lambda: self.payments.receive(batch, number),
-        )
-        orders = touched(number, "order_id", *changes)
+        orders = touched(number, "order_id", *receive(batch, number, self.placements, self.payments))
         placements, payments = self.placements.read(orders), self.payments.read(orders)
         matched = fulfilment.match_payments(placements, payments, self.within_seconds)
         self.matches.refresh(number, orders, matched)
@@ -66,11 +61,7 @@ class StallMonitor(Consumer):
         self.clock = self.table("clock", "now timestamp", ["now"])
 
     def process(self, batch: DataFrame, number: int) -> None:
-        placed, updated = concurrently(
-            self.spark,
-            lambda: self.placements.receive(batch, number),
-            lambda: self.updates.receive(batch, number),
-        )
+        placed, updated = receive(batch, number, self.placements, self.updates)
         revised, ticks = concurrently(
             self.spark,
             lambda: self._revise(touched(number, "order_id", placed, updated), number),

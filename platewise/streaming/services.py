@@ -42,7 +42,8 @@ class _OnePerOrderConsumer(Consumer):
         return self.rows.read().dropna(subset="seq")
 
     def _split(self, batch: DataFrame, number: int, take_placements: Callable[[DataFrame], object]) -> None:
-        messages = materialize(events.classify(batch, [ORDER_PLACED]).where(F.col("outcome") != events.IGNORED))
+        classified = events.classify(batch, [ORDER_PLACED])
+        messages = materialize(classified.where(F.col("outcome") != events.IGNORED))
         concurrently(
             self.spark,
             lambda: self.dead_letters.commit(events.dead_letters(messages), number),

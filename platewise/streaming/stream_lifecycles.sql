@@ -8,7 +8,8 @@ WITH verdicts AS (
     UNION ALL
     SELECT 'bill', id, seq, verdict, s.status, updated_at FROM settle_bills s JOIN bills ON id = bill_id
 )
-SELECT entity, id, last(status_after ORDER BY ts, seq) AS status, count(*) FILTER (verdict = 'OK') AS accepted,
+SELECT entity, id, last(status_after ORDER BY ts, seq) AS status,
+    count(*) FILTER (verdict = 'OK') AS accepted,
     count(*) FILTER (verdict != 'OK') AS refused,
     coalesce(max(ts) FILTER (verdict = 'OK'), max(updated_at)) AS updated_at
 FROM verdicts JOIN (SELECT DISTINCT seq, ts FROM order_commands) USING (seq)

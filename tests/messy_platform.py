@@ -63,7 +63,9 @@ class _Dice(random.Random):
 
 
 def _logged(dice: _Dice, requests: list[Row]) -> list[Row]:
-    log = [{"seq": 3 * index, "ts": at(dice.randrange(300) * 100), **row} for index, row in enumerate(requests)]
+    log = [
+        {"seq": 3 * index, "ts": at(dice.randrange(300) * 100), **row} for index, row in enumerate(requests)
+    ]
     return sorted(log + dice.choices(log, k=40) + [log[7]] * 30, key=lambda row: row["seq"])
 
 
@@ -169,7 +171,9 @@ def _operations(dice: _Dice) -> dict[str, list[Row]]:
 
 
 def _order_command(dice: _Dice) -> Row:
-    kind = dice.choice(["place", "place", "order_status", "ticket_status", "pay", dice.mostly("cancel_bill", "eat")])
+    kind = dice.choice(
+        ["place", "place", "order_status", "ticket_status", "pay", dice.mostly("cancel_bill", "eat")]
+    )
     if kind == "place":
         lines = [
             {"food_id": dice.id("food", 170), "quantity": dice.mostly(1, 0, -1, 2**31, 2**63 - 1, None)}
@@ -181,7 +185,7 @@ def _order_command(dice: _Dice) -> Row:
     steps = ["ACCEPTED", "IN_PROGRESS", "READY", dice.choice(ANY_STATUS)]
     return rows.command(
         kind,
-        dice.name("ticket", 25) if kind == "ticket_status" and dice.random() < 0.9 else dice.name("order", 25),
+        dice.name(dice.mostly("ticket", "order") if kind == "ticket_status" else "order", 25),
         new_status=dice.mostly(dice.choice(steps), None, "CANCELLED", "DELIVERED_TO_SERVICE"),
         payment_method=dice.mostly(dice.choice(domain.PAYMENT_METHODS), None, "Cash"),
     )
@@ -212,7 +216,9 @@ def _catalog_change(dice: _Dice) -> Row:
 
 
 def _access_requests(dice: _Dice) -> list[Row]:
-    kind = dice.choice(["login", "login", "call", "call", "call", "internal", dice.choice(["logout", "ping"])])
+    kind = dice.choice(
+        ["login", "login", "call", "call", "call", "internal", dice.choice(["logout", "ping"])]
+    )
     token = dice.name("token", 30)
     if kind == "login":
         start = dice.randrange(300) * 100
@@ -234,7 +240,9 @@ def _access_requests(dice: _Dice) -> list[Row]:
             f"/api/restaurants/{dice.id('place', 8)}",
             f"/api/billing/orders/{dice.id('order', 80)}",
             f"/api/kitchen/tickets/{dice.id('ticket', 220)}",
-            dice.choice(["/api/authors", "/api/foods/health", "/api/categories", "/api/analytics", "/API/orders"]),
+            dice.choice(
+                ["/api/authors", "/api/foods/health", "/api/categories", "/api/analytics", "/API/orders"]
+            ),
         ]
     }
     path = dice.choice(routes.get(kind, ["/internal/foods", f"/internal/users/{dice.id('user', 14)}"]))
@@ -245,7 +253,9 @@ def _access_requests(dice: _Dice) -> list[Row]:
         "http_method": dice.mostly("GET", "get", None),
         "url_path": dice.mostly(path, None, f"{path}\n", f"{path}/menu"),
         "query_string": dice.mostly(f"ids={ids}", None, ids, "ids="),
-        "auth_header": dice.mostly(f"Bearer {token}", None, token, f"Bearer Bearer {token}", f"Bearer  {token}"),
+        "auth_header": dice.mostly(
+            f"Bearer {token}", None, token, f"Bearer Bearer {token}", f"Bearer  {token}"
+        ),
         "user_id": dice.mostly(dice.id("user", 3), None),
     }
     return [request]
@@ -254,12 +264,16 @@ def _access_requests(dice: _Dice) -> list[Row]:
 def _event(dice: _Dice) -> Row:
     order_name = dice.name("order", 150)
     when = _Dice(order_name).past() + dice.randrange(-1, 9) * 900 + dice.mostly(0, 1e-6, -0.5)
-    kind = dice.choice(["placed", "placed", "moved", "moved", "moved", "billed", "paid", "menu", "menu", "user"])
+    kind = dice.choice(
+        ["placed", "placed", "moved", "moved", "moved", "billed", "paid", "menu", "menu", "user"]
+    )
     if kind == "placed":
         lines = [(dice.name("food", 15), dice.randint(0, 3), dice.choice(AMOUNTS[:6])) for _ in range(3)]
         total = dice.mostly(dice.choice(AMOUNTS), 7, 12345678.9)
         texts = {"delivery_address": dice.text(), "special_instructions": dice.text()}
-        return rows.placed(order_name, *lines[: dice.randrange(4)], when=when, total_amount=total, **texts, **dice.parties())
+        return rows.placed(
+            order_name, *lines[: dice.randrange(4)], when=when, total_amount=total, **texts, **dice.parties()
+        )
     if kind == "moved":
         return rows.moved(order_name, dice.choice(ANY_STATUS), when)
     if kind == "billed":
@@ -285,7 +299,9 @@ def _spoiled(dice: _Dice, event: Row) -> Row:
     event = json.loads(json.dumps(event))
     part = dice.choice([event, event.get("data", event), *event.get("data", {}).get("items", [])])
     field = dice.choice([name for name in part if name != "event_type"])
-    part[field] = dice.choice([None, 7, 2**31, 1.234, "1,5", "2024-02-30T00:00:00Z", [], {}, True, uid("order2")])
+    part[field] = dice.choice(
+        [None, 7, 2**31, 1.234, "1,5", "2024-02-30T00:00:00Z", [], {}, True, uid("order2")]
+    )
     return event
 
 
@@ -298,5 +314,7 @@ def _event_log(dice: _Dice) -> dict[str, list[Row]]:
         text = message["payload"]
         message["received_at"] = at(-33 * DAY + message["seq"] * 150)
         message["msg_key"] = dice.choice([None, "key"])
-        message["payload"] = dice.mostly(text, None, "", text[:-1], f"{text} x", f"[{text}]", f" {text}\n", "{}")
+        message["payload"] = dice.mostly(
+            text, None, "", text[:-1], f"{text} x", f"[{text}]", f" {text}\n", "{}"
+        )
     return {"event_log": log}

@@ -109,7 +109,8 @@ def order_item(order_name: str, food_name: str, /, **fields: Any) -> Row:
 
 
 def ticket(name: str, status: str = "NEW", /, **fields: Any) -> Row:
-    return _stored(name, order_id=uid(f"order of {name}"), **_parties(), status=status, items_json="[]") | fields
+    row = _stored(name, order_id=uid(f"order of {name}"), **_parties(), status=status, items_json="[]")
+    return row | fields
 
 
 def bill(order_name: str, status: str = "PENDING", /, **fields: Any) -> Row:

@@ -30,9 +30,10 @@ def verdict_on(change: Row, stored: Stored) -> str:
     place = stored["restaurant"].get(change["target_id" if entity == "restaurant" else "restaurant_id"], {})
     section = stored["category"].get(change["category_id"], {})
     target = stored[entity].get(change["target_id"])
+    is_owner = (entity, op) == ("restaurant", "create") or place.get("owner_id") == change["owner_id"]
     faults = [
         ("INVALID_NAME", writes and not 1 <= len(change["name"]) <= 255),
-        ("FORBIDDEN", (entity, op) != ("restaurant", "create") and place.get("owner_id") != change["owner_id"]),
+        ("FORBIDDEN", not is_owner),
         ("BAD_CATEGORY", writes and entity == "food" and section.get("restaurant_id") != place.get("id")),
         ("DUPLICATE_ID", op == "create" and target),
         ("NOT_FOUND", op != "create" and not target),
@@ -48,7 +49,10 @@ def carry_out(change: Row, stored: Stored) -> None:
     new = {"id": change["target_id"], entity.parent: change[entity.parent], entity.flag: True}
     row = stored[entity.name].setdefault(change["target_id"], new | {"created_at": change["ts"]})
     fields = change | {"display_order": change["display_order"] or 0}
-    row |= {entity.flag: False} if change["op"] == "delete" else {name: fields[name] for name in entity.fields}
+    if change["op"] == "delete":
+        row[entity.flag] = False
+    else:
+        row |= {name: fields[name] for name in entity.fields}
     row["updated_at"] = change["ts"]
 
 
@@ -58,11 +62,15 @@ def test_verdicts_and_tables_equal_a_one_by_one_replay(spark, seed):
     stored = {kind.name: {row["id"]: dict(row) for row in tables[kind.table]} for kind in catalog.ENTITIES}
     expected = {}
     for change in sorted(tables["catalog_changes"], key=lambda change: (change["ts"], change["seq"])):
-        if change["seq"] not in expected and expected.setdefault(change["seq"], verdict_on(change, stored)) == "OK":
-            carry_out(change, stored)
+        if change["seq"] not in expected:
+            expected[change["seq"]] = verdict_on(change, stored)
+            if expected[change["seq"]] == "OK":
+                carry_out(change, stored)
 
     before = [frame(spark, entity.table, tables[entity.table]) for entity in catalog.ENTITIES]
-    verdicts = materialize(catalog.judge_changes(frame(spark, "catalog_changes", tables["catalog_changes"]), *before))
+    verdicts = materialize(
+        catalog.judge_changes(frame(spark, "catalog_changes", tables["catalog_changes"]), *before)
+    )
     assert values(verdicts, "seq", "verdict") == sorted(expected.items())
     for entity, table in zip(catalog.ENTITIES, before):
         replayed = [tuple(map(row.get, table.columns)) for _, row in sorted(stored[entity.name].items())]
@@ -94,18 +102,23 @@ def test_menu_documents_nest_full_rows_and_keep_empty_lists(spark, export, out_d
         ],
     )
     build_menus(spark, data_dir, out_dir)
-    diner, shell = values(Warehouse(spark, out_dir).snapshot("menus").read(), "categories", by="restaurant.name")
+    diner, shell = values(
+        Warehouse(spark, out_dir).snapshot("menus").read(), "categories", by="restaurant.name"
+    )
     assert shell == []
     assert [section["name"] for section in diner] == ["sold out", "mains"]
     assert diner[0]["foods"] == []
-    assert [(dish["name"], dish["description"]) for dish in diner[1]["foods"]] == [("Zander", None), ("apple", "red")]
+    assert [(dish["name"], dish["description"]) for dish in diner[1]["foods"]] == [
+        ("Zander", None), ("apple", "red")
+    ]
 
 
 def test_a_huge_menu_continues_on_further_pages(spark, messy_dir):
     tables = [Export(spark, messy_dir).read(entity.table) for entity in catalog.ENTITIES]
     paged = materialize(menus.nest_menus(*tables, entries_per_page=7))
     assert max(values(paged, "page")) > 5
-    assert max(values(menus.flatten_menus(paged, "page").groupBy("restaurant_id", "page").count(), "count")) == 7
+    page_sizes = menus.flatten_menus(paged, "page").groupBy("restaurant_id", "page").count()
+    assert max(values(page_sizes, "count")) == 7
     assert_matches_statement(menus.flatten_menus(paged), "build_menus", messy_dir)
 
 

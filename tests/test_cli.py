@@ -6,7 +6,7 @@ from datetime import date
 from decimal import Decimal
 
 from platewise import cli
-from platewise.jobs import all_jobs
+from platewise.jobs import folder_jobs
 from tests.rows import at, delivered, placed, values
 
 
@@ -16,7 +16,7 @@ def parse(line: str) -> dict:
 
 def test_the_help_names_every_job():
     listed = cli.build_parser().format_help().split()
-    assert set(all_jobs()) <= set(listed)
+    assert set(folder_jobs()) <= set(listed)
 
 
 def test_options_take_the_types_of_their_parameters():

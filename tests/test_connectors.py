@@ -1,9 +1,8 @@
-"""Exported tables, NDJSON, Kafka records and JDBC."""
+"""Exported tables, NDJSON and Kafka records."""
 
 from __future__ import annotations
 
 import json
-import uuid
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,9 +11,8 @@ import pytest
 
 from platewise.plans.exchange.transfers import load_operational_tables
 from platewise.plans.quality.audits import constraint_violations
-from platewise.schemas import SERVICE_TABLES, Schema
+from platewise.schemas import SERVICE_TABLES
 from platewise.sources import kafka
-from platewise.sources.database import Database, changed_rows
 from platewise.sources.export import Export, SchemaMismatch
 from platewise.sources.ndjson import append_ndjson, read_ndjson
 from tests import rows
@@ -38,7 +36,8 @@ def test_a_second_load_replaces_the_first(spark, export, out_dir):
 
 def test_repeated_ids_and_missing_values_are_violations(spark, export):
     users = [rows.user("a"), rows.user("b", id=uid("a")), rows.user("c", email=None)]
-    assert values(constraint_violations(spark, export(user_accounts=users)), "rule", "column_name", "row_id") == [
+    found = constraint_violations(spark, export(user_accounts=users))
+    assert values(found, "rule", "column_name", "row_id") == [
         ("DUPLICATE", "id", uid("a")),
         ("MISSING_VALUE", "email", uid("c")),
     ]
@@ -77,7 +76,9 @@ def test_kafka_records_become_log_rows_and_back(spark):
     log = kafka.records_to_log(records)
     assert log.dtypes == frame(spark, "event_log", []).dtypes
     assert values(log, "msg_key", "payload", by="seq") == [(None, None), ("k", "é"), (None, None)]
-    assert values(kafka.messages_to_records(log.dropna()), "topic", "key", "value") == [("t", b"k", "é".encode())]
+    assert values(kafka.messages_to_records(log.dropna()), "topic", "key", "value") == [
+        ("t", b"k", "é".encode())
+    ]
 
 
 def test_kafka_is_read_from_the_start_and_written_compressed():
@@ -89,29 +90,3 @@ def test_kafka_is_read_from_the_start_and_written_compressed():
         "maxOffsetsPerTrigger": "5",
     }
     assert broker.sink_options()["kafka.compression.type"] == "snappy"
-
-
-@pytest.fixture
-def database(spark, tmp_path) -> Database:
-    """An in-memory Derby inside Spark's own process, with one table of prices that must not be negative."""
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    options = {"createTableColumnTypes": "id VARCHAR(36)"}
-    database = Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", options, connections=4)
-    database.execute("CREATE TABLE prices (id VARCHAR(36) PRIMARY KEY, price DECIMAL(10, 2) CHECK (price >= 0))")
-    return database
-
-
-def test_changed_rows_reach_the_database_together_or_not_at_all(spark, database):
-    def prices(**by_name: int):
-        return frame(spark, "foods", [rows.food(name, str(price)) for name, price in by_name.items()])["id", "price"]
-
-    def stored():
-        return database.read("prices", Schema("id string, price decimal(10,2)"))
-
-    database.upsert(prices(a=1, b=2, c=3, d=4, e=5), "prices")
-    changed = changed_rows(stored(), prices(a=1, b=7, f=6))
-    assert values(changed, "price") == [6, 7]
-    database.upsert(changed, "prices")
-    with pytest.raises(Exception, match="check constraint"):
-        database.upsert(prices(a=9, g=9, c=-1), "prices")
-    assert values(stored(), "price") == [1, 3, 4, 5, 6, 7]

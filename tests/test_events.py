@@ -111,5 +111,9 @@ def test_decoding_writes_typed_tables_and_dead_letters(spark, export, out_dir):
     def stored(name: str):
         return Warehouse(spark, out_dir).snapshot(f"events/{name}").read()
 
-    assert [values(stored(kind.label), "seq") for kind in ORDER_EVENTS + BILL_EVENTS] == [[1, 2], [3], [4], []]
-    assert values(stored("dead_letters"), "topic", "payload", "reason") == [("order.events", "{oops", "BAD_JSON")]
+    assert [
+        values(stored(kind.label), "seq") for kind in ORDER_EVENTS + BILL_EVENTS
+    ] == [[1, 2], [3], [4], []]
+    assert values(stored("dead_letters"), "topic", "payload", "reason") == [
+        ("order.events", "{oops", "BAD_JSON")
+    ]

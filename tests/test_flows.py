@@ -17,7 +17,9 @@ def test_new_requests_flow_through_on_a_rerun_and_old_ones_do_not(spark, export,
     first, too_many, later = numbered(
         place("a", ("soup", 1), ("water", 1)), place("b", ("water", 2**31)), place("c", ("soup", 2))
     )
-    data_dir = export(order_commands=[first, too_many], foods=[rows.food("soup", "10.25"), rows.food("water", "0")])
+    data_dir = export(
+        order_commands=[first, too_many], foods=[rows.food("soup", "10.25"), rows.food("water", "0")]
+    )
     flows.orders_end_to_end(spark, data_dir, out_dir)
     rows.add_file(data_dir, "order_commands", [later])
     totals = flows.orders_end_to_end(spark, data_dir, out_dir).first()
@@ -35,7 +37,9 @@ def test_the_status_flow_appends_no_version_twice(spark, messy_dir, out_dir):
 
 def test_in_a_replay_the_services_see_each_other(spark, export, out_dir):
     ids = {"owner_id": uid("owner"), "restaurant_id": uid("diner"), "category_id": uid("mains")}
-    new_price = {"entity": "food", "op": "update", "target_id": uid("soup"), "name": "soup", "price": 20, **ids}
+    new_price = {
+        "entity": "food", "op": "update", "target_id": uid("soup"), "name": "soup", "price": 20, **ids
+    }
     # A made-up sign-in.
     sign_in = {"email": "new@example.com", "code": "123456", "user_role": "user"}
     data_dir = export(

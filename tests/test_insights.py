@@ -26,7 +26,9 @@ def test_baskets_of_all_sizes_count_exactly(spark, export):
     data_dir = export(order_items=[*items, items[0] | {"id": "repeated line"}], food_orders=orders)
 
     members = baskets.basket_members(Export(spark, data_dir).read("order_items"))
-    assert_matches_statement(baskets.top_partners(members, 5, tile_size=4), "foods_ordered_together", data_dir)
+    assert_matches_statement(
+        baskets.top_partners(members, 5, tile_size=4), "foods_ordered_together", data_dir
+    )
     sets = insights.frequent_food_sets(spark, data_dir)
     assert set(values(sets, "set_size")) == {2, 3, 4}
     assert_matches_statement(sets, "frequent_food_sets", data_dir)
@@ -38,9 +40,7 @@ def test_a_basket_with_the_whole_catalog_is_counted_without_being_paired(spark):
         "explode(array('everything', string(id div 2))) AS order_id", "string(id) AS food_id"
     )
     partners = baskets.top_partners(members, 5)
-    assert values(partners.groupBy("position", "pair_orders").count(), "position", "pair_orders", "count") == [
-        (1, 2, foods)
-    ]
+    assert values(partners, "position", "pair_orders") == [(1, 2)] * foods
 
 
 def test_markets_equal_those_of_repeated_merging(spark, export):
@@ -50,7 +50,9 @@ def test_markets_equal_those_of_repeated_merging(spark, export):
     scattered = [(f"guest{dice.randrange(40)}", f"place{dice.randrange(40)}") for _ in range(900)]
     visits = Counter((chain + star) * 3 + scattered + [("passer-by", "lonely")] * 2)
     orders = [
-        order(str(n), user_id=guest, restaurant_id=place) for n, (guest, place) in enumerate(visits.elements())
+        order(
+            str(n), user_id=guest, restaurant_id=place
+        ) for n, (guest, place) in enumerate(visits.elements())
     ]
 
     regulars = [visit for visit, count in visits.items() if count >= 3]

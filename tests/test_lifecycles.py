@@ -40,7 +40,9 @@ def assert_replays_alike(spark, kind: str, histories: list[tuple[str, ...]]) ->
             commands.append(command(kind, str(number), new_status=requested))
             expected.append(((status, requested) in allowed, status, after))
             status = after
-    subjects = frame(spark, table, [build(str(number), history[0]) for number, history in enumerate(histories)])
+    subjects = frame(
+        spark, table, [build(str(number), history[0]) for number, history in enumerate(histories)]
+    )
     verdicts = judge(frame(spark, "order_commands", numbered(*commands)), subjects)
     actual = values(verdicts, "verdict", "status_before", "status_after", by="seq")
     assert [(verdict == "OK", before, after) for verdict, before, after in actual] == expected
@@ -120,7 +122,9 @@ def test_a_long_run_of_payments_and_cancellations(spark):
             status, payment = ("CANCELLED", payment) if offer == "cancel" else ("PAID", (offer, at(seq)))
         expected.append((is_accepted, status, *payment))
 
-    commands = [command("cancel_bill" if offer == "cancel" else "pay", "a", payment_method=offer) for offer in offers]
+    commands = [
+        command("cancel_bill" if offer == "cancel" else "pay", "a", payment_method=offer) for offer in offers
+    ]
     bills = frame(spark, "bills", [rows.bill("a", "PAID", payment_method="upi", paid_at=at(-5))])
     verdicts = billing.judge_bill_commands(frame(spark, "order_commands", numbered(*commands)), bills)
     actual = values(verdicts, "verdict", "status", "payment_method", "paid_at", by="seq")
@@ -136,7 +140,8 @@ def test_settling_announces_payments_but_not_cancellations(spark, export, out_di
     younger_twin = rows.bill("a", id=uid("twin"), created_at=at(0))
     settle_bills(spark, export(bills=[rows.bill("a"), younger_twin], order_commands=commands), out_dir)
     warehouse = Warehouse(spark, out_dir)
-    assert values(warehouse.snapshot("bills").read(), "status", "payment_method", "paid_at", "updated_at") == [
+    bills = warehouse.snapshot("bills").read()
+    assert values(bills, "status", "payment_method", "paid_at", "updated_at") == [
         ("CANCELLED", "card", at(1), at(3)),
         ("PENDING", None, None, at(-1000)),
     ]

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import math
-import random
 from collections import Counter, defaultdict
 from datetime import date
 
 import numpy as np
 import pytest
 
-from platewise.jobs import all_jobs
+from platewise.jobs import folder_jobs
 from platewise.models import cancellation
 from platewise.models.regression import OrderModel
 from platewise.plans import learning
@@ -60,7 +59,9 @@ def test_recommendations_beat_the_most_bought_foods(spark, sample_dir, out_dir):
 
 
 def test_a_short_catalog_gives_short_lists_and_later_orders_do_not_count(spark, export):
-    bought = [("ann", "soup", -9), ("ann", "tea", -9), ("bob", "tea", -9), ("bob", "pie", 0), ("cy", "tea", 0)]
+    bought = [
+        ("ann", "soup", -9), ("ann", "tea", -9), ("bob", "tea", -9), ("bob", "pie", 0), ("cy", "tea", 0)
+    ]
     data_dir = export(
         food_orders=[order(str(row), user_id=row[0], created_at=at(row[2])) for row in bought],
         order_items=[order_item(str(row), row[1]) for row in bought],
@@ -103,7 +104,9 @@ def test_an_unseen_restaurant_is_expected_to_be_average(spark, export):
         place, wait = [("quick", 300), ("slow", 2700)][number % 2]
         log.append(rows.placed(str(number), ("soup", 1, "1"), when=-DAY, restaurant_id=uid(place)))
         log.append(rows.moved(str(number), "READY", wait - DAY))
-    log += [rows.placed(place, ("soup", 1, "1"), restaurant_id=uid(place)) for place in ("quick", "new", "slow")]
+    log += [
+        rows.placed(place, ("soup", 1, "1"), restaurant_id=uid(place)) for place in ("quick", "new", "slow")
+    ]
     log.append(rows.moved("quick", "READY", 9999))
     predicted = learning.predict_ready_time(spark, export(event_log=rows.delivered(*log)), cutoff=CUTOFF)
     assert values(predicted, "predicted_seconds") == pytest.approx([300, 900, 2700], rel=0.05)
@@ -112,7 +115,9 @@ def test_an_unseen_restaurant_is_expected_to_be_average(spark, export):
 
 def test_cancellations_are_ranked_well_and_the_saved_model_scores_alike(spark, sample_dir, out_dir):
     predicted = learning.predict_cancellation(spark, sample_dir, out_dir).toPandas().set_index("order_id")
-    cancelled, kept = (predicted.probability[predicted.cancelled == label].to_numpy() for label in (True, False))
+    cancelled, kept = (
+        predicted.probability[predicted.cancelled == label].to_numpy() for label in (True, False)
+    )
     area = (np.sign(cancelled[:, None] - kept).mean() + 1) / 2
     assert area >= 0.72
     assert metrics(spark, out_dir, "predict_cancellation").area_under_curve == pytest.approx(area)
@@ -152,7 +157,7 @@ def test_identical_customers_share_one_segment(spark, export):
 
 
 @pytest.mark.parametrize(
-    "name", [name for name in all_jobs() if not has_statement(name) and name != "replay_all_services"]
+    "name", [name for name in folder_jobs() if not has_statement(name) and name != "replay_all_services"]
 )
 def test_no_orders_give_no_rows(spark, export, name):
-    assert all_jobs()[name](spark, export()).isEmpty()
+    assert folder_jobs()[name](spark, export()).isEmpty()

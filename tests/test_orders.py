@@ -50,7 +50,9 @@ def test_a_quantity_limit_applies_only_on_request(spark, export):
 
 
 def test_a_rerun_stores_and_publishes_only_what_is_new(spark, export, out_dir):
-    first, refused, later = numbered(place("a", ("soda", 1), ("pizza", 2)), place("b"), place("c", ("soda", 1)))
+    first, refused, later = numbered(
+        place("a", ("soda", 1), ("pizza", 2)), place("b"), place("c", ("soda", 1))
+    )
     data_dir = export(order_commands=[first, refused], foods=FOODS)
     jobs.place_orders(spark, data_dir, out_dir)
     rows.add_file(data_dir, "order_commands", [later])

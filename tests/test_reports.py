@@ -14,7 +14,9 @@ from platewise.streaming.jobs import stream_facts
 from tests.comparison import assert_matches_statement
 from tests.rows import delivered, moved, placed, uid, values
 
-SALES_REPORTS = ["top_foods", "restaurant_top_foods", "revenue_summary", "revenue_by_restaurant", "orders_by_status"]
+SALES_REPORTS = [
+    "top_foods", "restaurant_top_foods", "revenue_summary", "revenue_by_restaurant", "orders_by_status"
+]
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +43,9 @@ def test_a_worked_example_delivered_backwards_and_twice(spark, export):
         (1, "soda", Decimal("18.00")),
         (2, "pizza", Decimal("25.98")),
     ]
-    assert tuple(reports.revenue_summary(spark, data_dir).first()) == (Decimal("54.23"), 3, Decimal("18.076667"))
+    assert tuple(reports.revenue_summary(spark, data_dir).first()) == (
+        Decimal("54.23"), 3, Decimal("18.076667")
+    )
     statuses = values(reports.orders_by_status(spark, data_dir), "status", by="position")
     assert statuses == ["CANCELLED", "DELIVERED_TO_SERVICE", "PENDING"]
     own_best = reports.restaurant_top_foods(spark, data_dir, **bistro)
@@ -57,7 +61,9 @@ def test_stored_facts_give_the_same_report_as_the_log(spark, messy_dir, stored_f
 def test_a_date_range_reads_only_its_months(spark, stored_facts, capsys):
     day = date(2024, 12, 31)
     reports.revenue_by_restaurant(spark, stored_facts, day, day, facts_from="backfill").explain("formatted")
-    (filters,) = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PartitionFilters")]
+    (filters,) = [
+        line for line in capsys.readouterr().out.splitlines() if line.startswith("PartitionFilters")
+    ]
     assert ">= 202412" in filters and "<= 202412" in filters
 
 

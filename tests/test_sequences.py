@@ -66,7 +66,9 @@ def test_a_hot_key_is_split_even_between_groupings_by_the_same_key(spark, capsys
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    facts = session.range(40_000, numPartitions=8).selectExpr("if(id % 4 = 0, id, -1) AS key", "md5(string(id)) AS v")
+    facts = session.range(40_000, numPartitions=8).selectExpr(
+        "if(id % 4 = 0, id, -1) AS key", "md5(string(id)) AS v"
+    )
     sizes = facts.groupBy("key").count()
     result = join_skewed(facts, sizes, "key").groupBy("key").agg(F.max("v"), F.max("count").alias("size"))
     assert max(row.size for row in result.collect()) == 30_000

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from platewise.jobs import all_jobs
+from platewise.jobs import folder_jobs
 from platewise.statements import has_statement
 from tests.background import cases_in_background
 from tests.comparison import assert_matches_statement
 from tests.rows import write_tables
 
-JOBS = {name: job for name, job in all_jobs().items() if has_statement(name)}
+JOBS = {name: job for name, job in folder_jobs().items() if has_statement(name)}
 
 
 @pytest.fixture(scope="module")

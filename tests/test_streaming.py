@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from platewise.domain import BILL_TOPIC
-from platewise.jobs import all_jobs
+from platewise.jobs import folder_jobs
 from platewise.operators import events
 from platewise.sources.export import Export
 from platewise.sources.folders import Folder
@@ -26,7 +26,7 @@ from tests.comparison import assert_matches_statement
 from tests.messy_platform import messy_tables
 from tests.rows import add_file, at, delivered, frame, moved, placed, uid, values, write_tables
 
-STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
+STREAMS = {name: job for name, job in folder_jobs().items() if name.startswith("stream_")}
 LOG_NAMES = ("event_log", "order_commands", "access_log")
 
 
@@ -73,7 +73,9 @@ def lose_commit(monkeypatch):
     return arm
 
 
-def test_billing_stopped_between_storing_and_publishing_finishes_on_restart(spark, export, out_dir, lose_commit):
+def test_billing_stopped_between_storing_and_publishing_finishes_on_restart(
+    spark, export, out_dir, lose_commit
+):
     log = delivered(placed("new", ("soup", 1, "10.25")), placed("old", ("soup", 1, "5.00")), "{oops")
     data_dir = export(event_log=log, bills=[rows.bill("old")])
     lose_commit("topics/bill.events/")
@@ -131,7 +133,9 @@ def test_an_update_waits_for_its_order_and_only_new_versions_are_written(spark,
 def test_an_alert_is_raised_when_time_passes_and_withdrawn_by_a_late_event(spark, export, out_dir):
     deadline = 45 * 60
     log = delivered(
-        placed("slow"), placed("b", when=deadline), placed("c", when=deadline + 1), moved("slow", "READY", deadline)
+        placed("slow"), placed("b", when=deadline), placed("c", when=deadline + 1), moved(
+            "slow", "READY", deadline
+        )
     )
     data_dir = export(event_log=log[:2])
     alerts = [values(jobs.stream_stalled_orders(spark, data_dir, out_dir), "order_id")]

@@ -23,7 +23,9 @@ def warehouse(spark, out_dir) -> Warehouse:
 def test_a_failed_write_leaves_the_earlier_table_readable(spark, warehouse):
     warehouse.snapshot("numbers").replace(spark.range(2))
     with pytest.raises(PySparkException):
-        warehouse.snapshot("numbers").replace(spark.range(9).selectExpr("if(id < 8, id, raise_error('x')) AS id"))
+        warehouse.snapshot("numbers").replace(
+            spark.range(9).selectExpr("if(id < 8, id, raise_error('x')) AS id")
+        )
     assert values(warehouse.snapshot("numbers").read(), "id") == [0, 1]
     assert values(warehouse.snapshot("numbers").replace(spark.range(1)), "id") == [0]
 
@@ -35,11 +37,15 @@ def test_reading_a_table_that_was_never_written_says_so(warehouse):
 
 def test_a_write_replaces_only_the_months_that_it_covers(spark, warehouse):
     def write(*rows: tuple[str, str]):
-        dated = spark.sql(f"SELECT id, timestamp(ts) AS ts FROM VALUES {', '.join(map(str, rows))} AS t(id, ts)")
+        dated = spark.sql(
+            f"SELECT id, timestamp(ts) AS ts FROM VALUES {', '.join(map(str, rows))} AS t(id, ts)"
+        )
         return warehouse.monthly("facts", ByMonth("ts")).replace_months(dated)
 
     write(("kept", "2024-12-31T23:59:59Z"), ("replaced", "2025-01-01T00:00:00Z"))
-    assert values(write(("new", "2025-01-20T00:00:00Z")), "id", "month") == [("kept", 202412), ("new", 202501)]
+    assert values(write(("new", "2025-01-20T00:00:00Z")), "id", "month") == [
+        ("kept", 202412), ("new", 202501)
+    ]
 
 
 def test_a_log_takes_each_key_once(spark, warehouse):
@@ -48,17 +54,20 @@ def test_a_log_takes_each_key_once(spark, warehouse):
     assert values(warehouse.log("numbers").read(), "id") == [0, 1, 2, 3, 4]
 
 
-def test_a_keyed_table_is_the_same_before_and_after_its_snapshots(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(changes, "COMMITS_PER_SNAPSHOT", 2)
+def test_a_keyed_table_is_the_same_before_and_after_its_merges(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(changes, "COMMITS_PER_MERGE", 2)
     table = warehouse.keyed("sums", "key string, total bigint", ["key"])
     batches = [("a", 1), ("b", 1), ("a", -1), ("b", 1), ("a", 1)]
     states = []
     for number, (key, change) in enumerate(batches):
         for _attempt in range(2):
-            table.accumulate(number, spark.sql(f"SELECT '{key}' AS key, 5 AS total, {change} AS change"), "total")
+            table.accumulate(
+                number, spark.sql(f"SELECT '{key}' AS key, 5 AS total, {change} AS change"), "total"
+            )
         states.append(dict(values(table.read(), "key", "total")))
     assert states == [{"a": 5}, {"a": 5, "b": 5}, {"b": 5}, {"b": 10}, {"a": 5, "b": 10}]
-    assert not [file for file in table.read().inputFiles() if "sums/commit=0" in file]
+    folders = {file.split("/sums/")[1].rpartition("/")[0] for file in table.read().inputFiles()}
+    assert folders == {"_merged-2/commit=3", "commit=4"}
 
 
 def test_a_row_that_moved_is_not_found_under_its_old_value(spark, warehouse):
