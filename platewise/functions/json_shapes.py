@@ -184,11 +184,15 @@ class Document:
 def with_documents(rows: DataFrame, *documents: Document) -> DataFrame:
     """Add the parsed column of each document.
 
-    The columns come out of a generator, below which Catalyst pushes no filter. As plain
-    projections they would be copied into every condition and parsed once per field.
+    The columns pass through a generator, below which Catalyst pushes no filter. Otherwise they would
+    be copied into every condition and parsed once per field. They are parsed in a projection of
+    their own because size estimates ignore what a generator adds, and too low an estimate would get
+    a large table broadcast.
     """
-    columns = ", ".join(f"{document.parse} AS {document.name}" for document in documents)
-    return rows.selectExpr("*", f"inline(array(struct({columns})))")
+    parsed = ", ".join(f"{document.parse} AS {document.name}" for document in documents)
+    return rows.selectExpr("*", f"struct({parsed}) AS _parsed").selectExpr(
+        *rows.columns, "inline(array(_parsed))"
+    )
 
 
 def to_document(shape: Record) -> Column:

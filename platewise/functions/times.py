@@ -18,7 +18,7 @@ def utc_midnight(day: date) -> datetime:
 
 
 def floor_div(number: Column, divisor: int) -> Column:
-    """Integer division that rounds down, exact over the whole 64-bit range."""
+    """The floor of an integer quotient, without a detour through floating point."""
     return F.call_function("div", number - F.pmod(number, divisor), F.lit(divisor))
 
 

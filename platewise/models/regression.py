@@ -45,7 +45,11 @@ class OrderModel:
             F.explode(F.lit(list(recipe.prior_labels))).alias("label"),
         )
         estimator = GeneralizedLinearRegression(
-            family=recipe.family, regParam=recipe.ridge, tol=1e-3, featuresCol="vector", linkPredictionCol="link"
+            family=recipe.family,
+            regParam=recipe.ridge,
+            tol=1e-3,
+            featuresCol="vector",
+            linkPredictionCol="link",
         )
         shared = estimator.fit(_with_vector(orders.select("features", "label").unionByName(prior)))
 

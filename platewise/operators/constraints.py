@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from platewise import domain
 from platewise.functions.money import MONEY
-from platewise.operators.keyed import join_skewed, stacked
+from platewise.operators.keyed import KeySet, join_skewed, stacked
 from platewise.schemas import SERVICE_TABLES
+from platewise.session import materialize
 
 # The table whose ids a column of this name must hold.
 PARENT_TABLES = {
@@ -79,8 +80,8 @@ def _duplicates(tables: Mapping[str, DataFrame]) -> DataFrame:
         return _unpivot(name, table, cells, "column_name, value")
 
     cells = stacked(unique_cells(name, table) for name, table in tables.items()).dropna(subset="value")
-    value = ["table_name", "column_name", "value"]
-    return join_skewed(cells, cells.groupBy(*value).count().where("count > 1"), value)
+    repeated = cells.groupBy("table_name", "column_name", "value").count().where("count > 1")
+    return _cells_with(cells, repeated.drop("count"))
 
 
 def _dangling_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -91,12 +92,19 @@ def _dangling_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
             cells = [f"'{column}', '{PARENT_TABLES[column]}', {column}" for column in columns]
             pointers.append(_unpivot(name, table, cells, "column_name, parent, value"))
     known = stacked(
-        tables[parent].selectExpr(f"'{parent}' AS parent", "id AS value", "true AS is_known")
+        tables[parent].selectExpr(f"'{parent}' AS parent", "id AS value")
         for parent in sorted(set(PARENT_TABLES.values()))
     )
-    # An anti join would be pushed into the union and run once per table.
-    checked = stacked(pointers).dropna(subset="value").join(known, ["parent", "value"], "left")
-    return checked.where(F.isnull("is_known"))
+    cells = stacked(pointers).dropna(subset="value")
+    mentions = stacked([cells, known.withColumn("is_known", F.lit(True))])
+    ids = mentions.groupBy("parent", "value").agg(F.count("is_known").alias("rows"))
+    return _cells_with(cells, ids.where(F.col("rows") == 0).drop("rows"))
+
+
+def _cells_with(cells: DataFrame, offending_values: DataFrame) -> DataFrame:
+    """The cells that hold one of these values. They are few, so the sound cells are not shuffled."""
+    offending = materialize(offending_values)
+    return join_skewed(KeySet(offending, "value").pick(cells), offending, offending.columns)
 
 
 def _unpivot(table_name: str, table: DataFrame, cells: list[str], names: str) -> DataFrame:

@@ -96,34 +96,37 @@ def classify(log: DataFrame, types: Sequence[EventType]) -> DataFrame:
     """``with_typed_events`` on these types' topics, plus each message's ``event_type`` and ``outcome``.
 
     The outcome is OK, NO_PAYLOAD, BAD_JSON, NO_TYPE, IGNORED (a type that is not expected on the
-    topic) or BAD_FIELDS. Only messages that are not OK are parsed again to tell these apart, and
-    only broken ones keep their payload.
+    topic) or BAD_FIELDS. Only messages that are not OK keep their payload, which is parsed again
+    to tell these apart.
     """
     topics = sorted({kind.topic for kind in types})
     recognised = first_that_holds(*[(kind.name, F.isnotnull(kind.label)) for kind in types], otherwise=None)
-    header = Document("_header", "payload", Record({"event_type": TEXT}), only_if="_recognised IS NULL")
-    any_value = Document("_any", "payload", ANYTHING, only_if="event_type IS NULL")
+    header = Document("_header", "payload", Record({"event_type": TEXT}))
+    any_value = Document("_any", "payload", ANYTHING)
     expected = ", ".join(f"array('{kind.topic}', '{kind.name}')" for kind in types)
     outcome = first_that_holds(
         (OK, F.isnotnull("_recognised")),
         ("NO_PAYLOAD", F.isnull("payload")),
-        ("BAD_JSON", F.isnull("event_type") & ~F.expr(any_value.is_well_formed)),
+        ("BAD_JSON", ~F.expr(any_value.is_well_formed)),
         ("NO_TYPE", F.isnull("event_type")),
         (IGNORED, F.expr(f"array(topic, event_type) NOT IN ({expected})")),
         otherwise="BAD_FIELDS",
     )
     return (
         with_typed_events(log.where(F.col("topic").isin(topics)), types)
-        .withColumn("_recognised", recognised)
-        .transform(with_documents, header)
+        .withColumns({"_recognised": recognised, "payload": F.when(recognised.isNull(), F.col("payload"))})
+        .transform(with_documents, header, any_value)
         .withColumn("event_type", F.coalesce("_recognised", F.expr(header.value)["event_type"]))
-        .transform(with_documents, any_value)
         .withColumn("outcome", outcome)
-        .withColumn("payload", F.when(_is_broken(), F.col("payload")))
         .drop("_recognised", header.name, any_value.name)
     )
 
 
+def without_type(log: DataFrame, unwanted: EventType, wanted: EventType) -> DataFrame:
+    """Drop, unparsed, the messages that name the unwanted type and cannot be of the wanted one."""
+    return log.where(f"contains(payload, '{unwanted.name}') IS NOT TRUE OR {_may_hold([wanted])}")
+
+
 def events_of(classified: DataFrame, kind: EventType) -> DataFrame:
     """The typed events of one type among classified messages, redeliveries included."""
     return classified.where(F.col(kind.label).isNotNull()).select("seq", f"{kind.label}.*")
@@ -136,7 +139,7 @@ def shared_field(name: str, types: Sequence[EventType]) -> Column:
 
 def dead_letters(classified: DataFrame) -> DataFrame:
     """The broken messages as they came, with the ``reason``. Unexpected types are not broken."""
-    return classified.where(_is_broken()).select(
+    return classified.where(~F.col("outcome").isin(OK, IGNORED)).select(
         "seq", "received_at", "topic", "msg_key", "payload", F.col("outcome").alias("reason")
     )
 
@@ -166,10 +169,6 @@ def encode_choice(events: DataFrame, types: Sequence[EventType], *natural_key: s
     )
 
 
-def _is_broken() -> Column:
-    return ~F.col("outcome").isin(OK, IGNORED)
-
-
 def _payload(kind: EventType) -> Column:
     if kind.is_enveloped:
         fields = ["event_id", "event_type", "event_time AS timestamp", f"{kind.body.write()} AS data"]

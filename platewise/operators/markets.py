@@ -35,17 +35,13 @@ def find_markets(orders: DataFrame, min_orders: int) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that has a neighbour with one node of its ``component``.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node merges
-    into whichever of itself and its neighbours has the least hash. That shrinks any graph by a
-    constant factor, so even one long chain takes a logarithmic number of passes.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020), which shrinks any graph by a
+    constant factor per pass, so even one long chain takes a logarithmic number of passes.
     """
     remaining = _simplified(edges)
     merges: list[DataFrame] = []
     while not remaining.isEmpty():
-        both_ways = remaining.union(remaining.select("neighbour", "node"))
-        salt = F.lit(len(merges))
-        bids = [F.struct(F.xxhash64(salt, end), F.col(end).alias("id")) for end in both_ways.columns]
-        merge = materialize(both_ways.groupBy("node").agg(F.min(F.least(*bids)).id.alias("component")))
+        merge = materialize(_merge_targets(remaining, len(merges)))
         merges.append(merge)
         contracted = remaining.join(merge, "node").join(merge.toDF("neighbour", "other"), "neighbour")
         remaining = _simplified(contracted.select("component", "other"))
@@ -57,6 +53,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _merge_targets(edges: DataFrame, turn: int) -> DataFrame:
+    """Send each node to whichever of itself and its neighbours has the least hash in this turn.
+
+    In every other turn, a node with one neighbour always joins it. That folds the spokes of a
+    popular restaurant at once, while the turns in between merge the pairs that would only swap.
+    """
+    both_ways = edges.union(edges.select("neighbour", "node"))
+    bids = [F.struct(F.xxhash64(F.lit(turn), end), F.col(end).alias("id")) for end in both_ways.columns]
+    target = F.min(F.least(*bids)).id
+    if turn % 2 == 0:
+        target = F.when(F.count("*") == 1, F.min("neighbour")).otherwise(target)
+    return both_ways.groupBy("node").agg(target.alias("component"))
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     """Each link between two different nodes once."""
     ends = edges.select(F.least(*edges.columns).alias("node"), F.greatest(*edges.columns).alias("neighbour"))

@@ -1,16 +1,16 @@
 WITH RECURSIVE members AS (
     SELECT DISTINCT restaurant_id, order_id, food_id FROM order_items JOIN food_orders o ON o.id = order_id
-), subsets (restaurant_id, order_id, ids) AS (
-    SELECT restaurant_id, order_id, [food_id] FROM members
+), occurrences (restaurant_id, basket_count, order_id, ids) AS (
+    SELECT restaurant_id, count(*) OVER (PARTITION BY restaurant_id), order_id, []::VARCHAR[]
+    FROM members GROUP BY restaurant_id, order_id
     UNION ALL
-    SELECT s.restaurant_id, order_id, list_append(ids, food_id)
-    FROM subsets s JOIN members USING (order_id) WHERE food_id > ids[-1] AND len(ids) < 4
-), totals AS (
-    SELECT restaurant_id, count(DISTINCT order_id) AS basket_count FROM members GROUP BY ALL
+    SELECT s.restaurant_id, basket_count, order_id, list_append(ids, food_id)
+    FROM occurrences s JOIN members USING (order_id)
+    WHERE len(ids) < 4 AND coalesce(food_id > ids[-1], true)
+    QUALIFY count(*) OVER (PARTITION BY s.restaurant_id, ids, food_id) * 50 >= greatest(3 * 50, basket_count)
 )
 SELECT restaurant_id, array_to_string(ids, ',') AS food_ids, len(ids)::INTEGER AS set_size,
     count(*) AS support, basket_count
-FROM subsets JOIN totals USING (restaurant_id)
+FROM occurrences
 WHERE len(ids) >= 2
 GROUP BY ALL
-HAVING count(*) >= 3 AND count(*) * 50 >= basket_count

@@ -9,7 +9,7 @@ from platewise.operators import accounts, sessions
 from platewise.operators.keyed import KeySet
 from platewise.session import concurrently
 from platewise.sources.warehouse import Warehouse
-from platewise.streaming.consumer import Consumer, touched
+from platewise.streaming.consumer import Consumer, touched, within
 
 TOKEN_USE = "seq bigint, ts timestamp, session_id string"
 
@@ -88,5 +88,5 @@ class SessionTracker(_CodeConsumer):
     def _revise_logins(self, batch: DataFrame, number: int) -> DataFrame:
         emails = self._receive_code_requests(batch, number)
         successes = accounts.successful_attempts(self.code_requests.read(emails))
-        with_token = accounts.logins(successes, self.users).dropna(subset="session_id")
+        with_token = accounts.logins(successes, within(emails, self.users)).dropna(subset="session_id")
         return self.logins.refresh(number, emails, with_token)

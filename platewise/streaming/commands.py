@@ -10,7 +10,7 @@ from platewise.operators import billing, lifecycle
 from platewise.operators.keyed import REQUEST_ORDER, stacked
 from platewise.session import concurrently, materialize
 from platewise.sources.warehouse import Warehouse
-from platewise.streaming.consumer import Consumer, touched
+from platewise.streaming.consumer import Consumer, touched, within
 
 
 class LifecycleConsumer(Consumer):
@@ -25,7 +25,11 @@ class LifecycleConsumer(Consumer):
 
     def __init__(self, warehouse: Warehouse, orders: DataFrame, tickets: DataFrame, bills: DataFrame) -> None:
         super().__init__(warehouse)
-        self.subjects = {"order": orders, "ticket": tickets, "bill": bills}
+        self.subjects = {
+            "order": orders.withColumn("target_id", F.col("id")),
+            "ticket": tickets.withColumn("target_id", F.col("id")),
+            "bill": bills.withColumn("target_id", F.col("order_id")),
+        }
         request = "seq bigint, ts timestamp, target_id string"
         self.commands = self.table(
             "commands", f"{request}, kind string, new_status string, payment_method string", ["seq"]
@@ -40,40 +44,43 @@ class LifecycleConsumer(Consumer):
 
     def process(self, batch: DataFrame, number: int) -> None:
         targets = touched(number, "target_id", self.commands.keep_first(number, batch))
-        self.verdicts.refresh(number, targets, self._judge(materialize(self.commands.read(targets))))
-        self.states.refresh(number, targets, self._summarise(self.verdicts.read(targets)))
+        subjects = {entity: within(targets, table) for entity, table in self.subjects.items()}
+        self.verdicts.refresh(number, targets, _judge(materialize(self.commands.read(targets)), subjects))
+        self.states.refresh(number, targets, _summarise(self.verdicts.read(targets), subjects))
 
-    def _judge(self, commands: DataFrame) -> DataFrame:
-        """Each command's verdict and the status that it leaves, which is null for an unknown target."""
-        orders, tickets, bills = concurrently(
-            self.spark,
-            lambda: lifecycle.judge_order_commands(commands, self.subjects["order"]),
-            lambda: lifecycle.judge_ticket_commands(commands, self.subjects["ticket"]),
-            lambda: billing.judge_bill_commands(commands, self.subjects["bill"]),
-        )
-        shared = ["seq", "ts", "verdict", "id"]
-        moved = ["id AS target_id", "status_after AS status"]
-        return stacked(
-            [
-                orders.selectExpr(*shared, "'order' AS entity", *moved),
-                tickets.selectExpr(*shared, "'ticket' AS entity", *moved),
-                bills.selectExpr(*shared, "'bill' AS entity", "order_id AS target_id", "status"),
-            ]
-        )
 
-    def _summarise(self, verdicts: DataFrame) -> DataFrame:
-        originals = stacked(
-            table.select(F.lit(entity).alias("entity"), "id", "updated_at")
-            for entity, table in self.subjects.items()
-        )
-        return (
-            verdicts.groupBy("entity", "id", "target_id")
-            .agg(
-                F.max_by("status", F.struct(*REQUEST_ORDER)).alias("status"),
-                F.count_if(is_accepted()).alias("accepted"),
-                F.count_if(~is_accepted()).alias("refused"),
-                F.max(F.when(is_accepted(), F.col("ts"))).alias("moved_at"),
-            )
-            .join(originals, ["entity", "id"])
-            .withColumn("updated_at", F.coalesce("moved_at", "updated_at"))
+def _judge(commands: DataFrame, subjects: dict[str, DataFrame]) -> DataFrame:
+    """Each command's verdict and the status that it leaves, which is null for an unknown target."""
+    orders, tickets, bills = concurrently(
+        commands.sparkSession,
+        lambda: lifecycle.judge_order_commands(commands, subjects["order"]),
+        lambda: lifecycle.judge_ticket_commands(commands, subjects["ticket"]),
+        lambda: billing.judge_bill_commands(commands, subjects["bill"]),
+    )
+    shared = ["seq", "ts", "verdict", "id"]
+    moved = ["id AS target_id", "status_after AS status"]
+    return stacked(
+        [
+            orders.selectExpr(*shared, "'order' AS entity", *moved),
+            tickets.selectExpr(*shared, "'ticket' AS entity", *moved),
+            bills.selectExpr(*shared, "'bill' AS entity", "order_id AS target_id", "status"),
+        ]
+    )
+
+
+def _summarise(verdicts: DataFrame, subjects: dict[str, DataFrame]) -> DataFrame:
+    """The state of each known subject that got a command."""
+    originals = stacked(
+        table.select(F.lit(entity).alias("entity"), "id", "updated_at") for entity, table in subjects.items()
+    )
+    return (
+        verdicts.groupBy("entity", "id", "target_id")
+        .agg(
+            F.max_by("status", F.struct(*REQUEST_ORDER)).alias("status"),
+            F.count_if(is_accepted()).alias("accepted"),
+            F.count_if(~is_accepted()).alias("refused"),
+            F.max(F.when(is_accepted(), F.col("ts"))).alias("moved_at"),
         )
+        .join(originals, ["entity", "id"])
+        .withColumn("updated_at", F.coalesce("moved_at", "updated_at"))
+    )

@@ -65,3 +65,8 @@ class Consumer(ABC):
 def touched(number: int, key: str, *changes: DataFrame) -> KeySet | None:
     """The values that a column has in a batch's changes; None, for all, in the very first batch."""
     return KeySet(stacked(rows.select(key) for rows in changes), key) if number else None
+
+
+def within(scope: KeySet | None, table: DataFrame) -> DataFrame:
+    """The rows of a static table that a batch touches."""
+    return table if scope is None else scope.pick(table)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from abc import abstractmethod
 from decimal import Decimal
 from functools import partial
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from platewise.domain import BILL_TOPIC, ORDER_TOPIC, TAX_RATE
 from platewise.operators import billing, events, facts, kitchen
-from platewise.operators.event_types import BILL_EVENTS, ORDER_EVENTS, ORDER_PLACED
+from platewise.operators.event_types import BILL_EVENTS, ORDER_EVENTS, ORDER_PLACED, ORDER_STATUS_UPDATED
 from platewise.schemas import BILL_FACTS, ITEM_FACTS, ORDER_FACTS, SERVICE_TABLES
 from platewise.session import concurrently, materialize
 from platewise.sources.changes import CHANGE
@@ -41,15 +41,21 @@ class _OnePerOrderConsumer(Consumer):
         """The rows that came from the stream."""
         return self.rows.read().dropna(subset="seq")
 
-    def _split(self, batch: DataFrame, number: int, take_placements: Callable[[DataFrame], object]) -> None:
-        classified = events.classify(batch, [ORDER_PLACED])
-        messages = materialize(classified.where(F.col("outcome") != events.IGNORED))
+    def prepare(self, log: DataFrame) -> DataFrame:
+        return events.without_type(log, ORDER_STATUS_UPDATED, wanted=ORDER_PLACED)
+
+    def process(self, batch: DataFrame, number: int) -> None:
+        messages = materialize(events.classify(batch, [ORDER_PLACED]))
         concurrently(
             self.spark,
             lambda: self.dead_letters.commit(events.dead_letters(messages), number),
-            lambda: take_placements(events.events_of(messages, ORDER_PLACED)),
+            lambda: self.take(events.events_of(messages, ORDER_PLACED), number),
         )
 
+    @abstractmethod
+    def take(self, placements: DataFrame, number: int) -> None:
+        """Handle a batch's well-formed placements, repeats included."""
+
 
 class KitchenConsumer(_OnePerOrderConsumer):
     """Opens exactly one ticket per order."""
@@ -57,11 +63,8 @@ class KitchenConsumer(_OnePerOrderConsumer):
     name = "kitchen"
     table_name = "kitchen_tickets"
 
-    def process(self, batch: DataFrame, number: int) -> None:
-        def open_tickets(placements: DataFrame) -> None:
-            self.rows.keep_first(number, kitchen.open_tickets(placements), per="order_id")
-
-        self._split(batch, number, open_tickets)
+    def take(self, placements: DataFrame, number: int) -> None:
+        self.rows.keep_first(number, kitchen.open_tickets(placements), per="order_id")
 
 
 class BillingConsumer(_OnePerOrderConsumer):
@@ -83,18 +86,15 @@ class BillingConsumer(_OnePerOrderConsumer):
         """The bill table: the exported bills and the new ones."""
         return self.rows.read().dropna(subset="id").drop("seq")
 
-    def process(self, batch: DataFrame, number: int) -> None:
-        def raise_bills(placements: DataFrame) -> None:
-            outcomes = billing.raise_bills(placements, self.tax_rate)
-            new = self.rows.keep_first(number, outcomes, per="order_id").where(F.col(CHANGE) > 0).drop(CHANGE)
-            announcements = billing.generation_messages(new.dropna(subset="id"))
-            concurrently(
-                self.spark,
-                lambda: self.overflows.commit(new.where(F.isnull("id")), number),
-                lambda: self.warehouse.publish(BILL_TOPIC, announcements),
-            )
-
-        self._split(batch, number, raise_bills)
+    def take(self, placements: DataFrame, number: int) -> None:
+        outcomes = billing.raise_bills(placements, self.tax_rate)
+        new = self.rows.keep_first(number, outcomes, per="order_id").where(F.col(CHANGE) > 0).drop(CHANGE)
+        announcements = billing.generation_messages(new.dropna(subset="id"))
+        concurrently(
+            self.spark,
+            lambda: self.overflows.commit(new.where(F.isnull("id")), number),
+            lambda: self.warehouse.publish(BILL_TOPIC, announcements),
+        )
 
 
 class AnalyticsConsumer(Consumer):

@@ -53,7 +53,10 @@ def test_each_kind_of_fault_gets_its_outcome(spark):
             edited('"items": [', '"items": null, "other": ['),
             edited("+00:00", ""),
             edited("2025-02-01", "2025-02-30"),
-            *[edited('"quantity": 2', f'"quantity": {text}') for text in ("2.0", '"2"', "2147483648", "null")],
+            *[
+                edited('"quantity": 2', f'"quantity": {text}')
+                for text in ("2.0", '"2"', "2147483648", "null")
+            ],
             *[
                 edited(total, f'"total_amount": {text}')
                 for text in ("9e0", "9.000", "9.001", '"9,00"', '"123456789"', '" 9"', '"9."', "true")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from platewise.plans.analytics import reports
+from platewise.plans.analytics import facts, reports
 from platewise.plans.serving import listings
+from platewise.sources.folders import Folder
 
 
 @pytest.fixture
@@ -36,3 +37,11 @@ def test_a_report_carries_only_the_fields_that_it_needs(plan_of):
 
 def test_narrowing_a_list_reaches_the_scan(plan_of):
     assert "EqualTo(user_id,someone)" in plan_of(listings.user_orders, user_id="someone")
+
+
+def test_decoded_events_are_not_mistaken_for_a_table_small_enough_to_broadcast(spark, messy_dir, capsys):
+    _, log_bytes = Folder(spark, f"{messy_dir}/event_log.parquet").file_count_and_size()
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", log_bytes // 4)
+    facts.latest_orders(session, messy_dir).explain()
+    assert "Broadcast" not in capsys.readouterr().out

@@ -27,9 +27,8 @@ def skewed(spark):
 
 def test_running_values_equal_those_of_a_plain_window(skewed):
     rare = F.col("rare")
-    sliced = with_running(
-        skewed, "key", ["ts", "seq"], position=RunningSum(F.lit(1)), total=RunningSum(rare), before=Previous(rare)
-    )
+    measures = {"position": RunningSum(F.lit(1)), "total": RunningSum(rare), "before": Previous(rare)}
+    sliced = with_running(skewed, "key", ["ts", "seq"], **measures)
     window = Window.partitionBy("key").orderBy("ts", "seq")
     plain = skewed.withColumns(
         {
