@@ -7,7 +7,6 @@ come from the session settings ``spark.platewise.jdbc.*`` and ``spark.platewise.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,13 +14,13 @@ from platewise.domain import BILL_TOPIC, ORDER_TOPIC, TOPICS
 from platewise.operators.keyed import stacked
 from platewise.operators.sequences import with_position
 from platewise.schemas import SERVICE_TABLES
-from platewise.session import concurrently, materialize
+from platewise.session import materialize
 from platewise.sources.database import Database
 from platewise.sources.export import Export
 from platewise.sources.kafka import Broker
 from platewise.sources.warehouse import Warehouse
 from platewise.streaming.archive import EventArchive
-from platewise.streaming.consumer import CATCH_UP, Pace
+from platewise.streaming.consumer import CATCH_UP, Pace, await_all
 from platewise.streaming.services import AnalyticsConsumer, BillingConsumer, KitchenConsumer
 
 # Where the services keep each table, and the columns that they name differently.
@@ -87,10 +86,7 @@ def consume_broker(
         AnalyticsConsumer(warehouse): [ORDER_TOPIC, BILL_TOPIC],
         archive: TOPICS,
     }
-    runs = [
-        partial(reader.run, broker.stream(spark, topics), pace) for reader, topics in subscriptions.items()
-    ]
-    concurrently(spark, *runs)
+    await_all(*[reader.start(broker.stream(spark, topics), pace) for reader, topics in subscriptions.items()])
     return archive.inventory()
 
 
@@ -101,7 +97,7 @@ def relay_to_broker(spark: SparkSession, data_dir: str, servers: str, pace: Pace
     """
     broker, warehouse = Broker(servers, _options(spark, "kafka")), Warehouse(spark, data_dir)
     published = stacked(warehouse.topic(name).stream() for name in TOPICS)
-    pace.run(broker.writer(published), warehouse.path("topics/_relay_position"))
+    await_all(pace.start(broker.writer(published), warehouse.path("topics/_relay_position")))
     return _row_counts({name: warehouse.topic(name).read() for name in TOPICS})
 
 

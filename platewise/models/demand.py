@@ -47,7 +47,7 @@ def forecast(history: DataFrame, start: date, days: int) -> DataFrame:
         .select(
             "restaurant_id",
             F.date_add(F.lit(start), "ahead").alias("day"),
-            (F.col("weight") * F.col("per_weight")).alias("predicted_orders"),
+            F.round(F.col("weight") * F.col("per_weight"), 6).alias("predicted_orders"),
             F.get("last_week", F.col("ahead") % WEEK).alias("baseline_orders"),
         )
     )

@@ -71,7 +71,8 @@ class OrderModel:
     def with_score(self, orders: DataFrame) -> DataFrame:
         """Add ``score``, the prediction on the link scale. An unseen restaurant has no offset."""
         linked = self.shared.transform(_with_vector(orders))
-        score = F.col("link") + F.coalesce("offset", F.lit(0.0))
+        # The last digits depend on the order in which partial sums arrived; without them reruns agree.
+        score = F.round(F.col("link") + F.coalesce("offset", F.lit(0.0)), 5)
         return join_skewed(linked, self.offsets, "restaurant_id", "left").select(
             *orders.columns, score.alias("score")
         )

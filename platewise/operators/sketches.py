@@ -17,6 +17,8 @@ QUANTILE_ACCURACY = 2_000
 # With this many counters, a food's count is off by less than COUNT_ERROR of all lines.
 TRACKED_FOODS = 10_000
 COUNT_ERROR = 4 / TRACKED_FOODS
+# The tasks' sketches are first merged in this many groups, so that no one task reads them all.
+MERGE_GROUPS = 256
 
 
 def distinct_customers(orders: DataFrame) -> DataFrame:
@@ -52,9 +54,14 @@ def frequent_foods(items: DataFrame, min_share: float) -> DataFrame:
     """Every food with at least ``min_share`` of all order lines, and none far below that share."""
     # Fewer than 1 / min_share foods can reach the share; twice that leaves room for the sketch's error.
     candidates = math.ceil(2 / min_share)
-    top = F.expr(f"approx_top_k(food_id, {candidates}, {max(candidates, TRACKED_FOODS)})")
+    tracked = max(candidates, TRACKED_FOODS)
+    sketches = items.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
+        F.expr(f"approx_top_k_accumulate(food_id, {tracked})").alias("sketch"), F.count("*").alias("lines")
+    )
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {candidates})")
     return (
-        items.agg(top.alias("top"), F.count("*").alias("total_lines"))
+        sketches.groupBy(F.lit(ALL))
+        .agg(top.alias("top"), F.sum("lines").alias("total_lines"))
         .select(F.inline("top").alias("food_id", "estimated_lines"), "total_lines")
         .where(F.col("estimated_lines") >= F.col("total_lines") * (min_share - COUNT_ERROR))
     )

@@ -16,6 +16,7 @@ from platewise.session import concurrently, materialize
 from platewise.sources.export import Export
 from platewise.sources.layouts import ORDER_FACT_LAYOUT
 from platewise.sources.warehouse import Warehouse
+from platewise.streaming.consumer import await_all
 from platewise.streaming.services import AnalyticsConsumer, BillingConsumer, KitchenConsumer
 
 VERSION_KEY = ("order_id", "is_update", "event_id")
@@ -32,13 +33,10 @@ def orders_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     order_topic, bill_topic = warehouse.topic(ORDER_TOPIC), warehouse.topic(BILL_TOPIC)
     kitchen, billing = KitchenConsumer(warehouse), BillingConsumer(warehouse)
+    await_all(kitchen.start(order_topic.stream()), billing.start(order_topic.stream()))
     analytics = AnalyticsConsumer(warehouse)
+    await_all(analytics.start(order_topic.stream().unionByName(bill_topic.stream())))
 
-    def bill_then_analyse() -> None:
-        billing.run(order_topic.stream())
-        analytics.run(order_topic.stream().unionByName(bill_topic.stream()))
-
-    concurrently(spark, lambda: kitchen.run(order_topic.stream()), bill_then_analyse)
     return _restaurant_totals(
         warehouse.log("placed_orders").read(),
         kitchen.rows.read(),

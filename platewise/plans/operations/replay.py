@@ -18,6 +18,7 @@ from platewise.schemas import SERVICE_TABLES
 from platewise.session import concurrently, materialize
 from platewise.sources.export import Export
 from platewise.sources.warehouse import Warehouse
+from platewise.streaming.consumer import await_all
 from platewise.streaming.services import AnalyticsConsumer
 
 
@@ -113,5 +114,5 @@ def _update_facts(export: Export, warehouse: Warehouse) -> AnalyticsConsumer:
     published = stacked(warehouse.topic(name).stream() for name in (ORDER_TOPIC, BILL_TOPIC))
     appended = published.withColumn("seq", F.col("seq") + end_of_log + 1)
     analytics = AnalyticsConsumer(warehouse)
-    analytics.run(stacked([export.stream("event_log"), appended]))
+    await_all(analytics.start(stacked([export.stream("event_log"), appended])))
     return analytics

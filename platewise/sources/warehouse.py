@@ -45,9 +45,13 @@ class Warehouse:
         """The messages published on a topic. Consumers read it like the event log."""
         return LogTable(self.spark, self.path(f"topics/{name}"), schema=MESSAGES.ddl)
 
-    def publish(self, topic: str, messages: DataFrame) -> None:
-        """Add the messages that the topic does not hold yet."""
-        self.topic(topic).append_new(messages.select(*MESSAGES.columns), "message_id")
+    def publish(self, topic: str, messages: DataFrame, all_new: bool = False) -> None:
+        """Add the messages that the topic does not hold yet. With ``all_new`` it is not searched for them."""
+        rows = messages.select(*MESSAGES.columns)
+        if all_new:
+            self.topic(topic).commit(rows)
+        else:
+            self.topic(topic).append_new(rows, "message_id")
 
     def record_refusals(self, name: str, verdicts: DataFrame) -> None:
         """Add the refused requests to the log ``refused/NAME``, with their verdict as ``reason``."""

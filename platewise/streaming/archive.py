@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from platewise.functions.times import utc_date
 from platewise.schemas import LOGS
 from platewise.sources.warehouse import Warehouse
 from platewise.streaming.consumer import CATCH_UP, Pace
 
-MESSAGES_PER_FILE = 2_000_000
 _SCHEMA = f"{LOGS['event_log'].ddl}, day date"
 
 
@@ -22,13 +22,12 @@ class EventArchive:
         self.path = warehouse.path("archive/messages")
         self.position = warehouse.path("archive/_position")
 
-    def run(self, log: DataFrame, pace: Pace = CATCH_UP) -> None:
-        """Archive a streaming log, from where the archive last stopped."""
-        # Runs of neighbouring messages make few, large files and still spread a busy day over many tasks.
-        run = F.expr(f"seq div {MESSAGES_PER_FILE}")
-        dated = log.withColumn("day", utc_date("received_at")).repartition("topic", "day", run)
+    def start(self, log: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
+        """Start archiving a streaming log, from where the archive last stopped."""
+        # Rebalancing makes few, large files and still spreads a busy day over many tasks.
+        dated = log.withColumn("day", utc_date("received_at")).hint("rebalance", "topic", "day")
         writer = dated.writeStream.format("parquet").partitionBy("topic", "day")
-        pace.run(writer.options(path=self.path, compression="snappy"), self.position)
+        return pace.start(writer.options(path=self.path, compression="snappy"), self.position)
 
     def read(self) -> DataFrame:
         """The archived log. Filters on ``topic`` and ``day`` skip whole folders."""

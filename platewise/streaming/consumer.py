@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from platewise.operators.keyed import KeySet, stacked
 from platewise.sources.changes import ChangeTable
@@ -22,15 +22,26 @@ class Pace:
     files_per_batch: int | None = None
     interval: str | None = None
 
-    def run(self, writer: DataStreamWriter, checkpoint: str) -> None:
-        """Start the stream from its checkpoint and wait for it to end."""
+    def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+        """Start a stream from its checkpoint."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer.option("checkpointLocation", checkpoint).trigger(**trigger).start().awaitTermination()
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 CATCH_UP = Pace()
 
 
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until all the streams have ended. If one fails, stop the others and raise its error."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 class Consumer(ABC):
     """Keeps the tables under ``live/NAME`` current from the rows of a log that meet ``subscription``."""
 
@@ -49,10 +60,10 @@ class Consumer(ABC):
     def process(self, batch: DataFrame, number: int) -> None:
         """Take in one batch. Repeating the latest number, also after a stop midway, is harmless."""
 
-    def run(self, log: DataFrame, pace: Pace = CATCH_UP) -> None:
-        """Consume a streaming log, from where this consumer last stopped."""
+    def start(self, log: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
+        """Start consuming a streaming log, from where this consumer last stopped."""
         writer = self.prepare(log.where(self.subscription)).writeStream.outputMode("update")
-        pace.run(writer.foreachBatch(self.process), self.warehouse.path(self.own("_position")))
+        return pace.start(writer.foreachBatch(self.process), self.warehouse.path(self.own("_position")))
 
     def own(self, name: str) -> str:
         """The warehouse name of something that belongs to this consumer."""

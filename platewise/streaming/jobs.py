@@ -17,7 +17,7 @@ from platewise.sources.warehouse import Warehouse
 from platewise.streaming.access import LoginCounters, SessionTracker
 from platewise.streaming.archive import EventArchive
 from platewise.streaming.commands import LifecycleConsumer
-from platewise.streaming.consumer import CATCH_UP, Consumer, Pace
+from platewise.streaming.consumer import CATCH_UP, Consumer, Pace, await_all
 from platewise.streaming.dashboards import HourlyRevenue, StatusBoard, TrendingFoods
 from platewise.streaming.monitors import PaymentMatcher, StallMonitor
 from platewise.streaming.services import AnalyticsConsumer, BillingConsumer, KitchenConsumer
@@ -158,4 +158,4 @@ def stream_session_activity(
 
 
 def _consume(consumer: Consumer | EventArchive, data_dir: str, log_name: str, pace: Pace) -> None:
-    consumer.run(Export(consumer.spark, data_dir).stream(log_name, pace.files_per_batch), pace)
+    await_all(consumer.start(Export(consumer.spark, data_dir).stream(log_name, pace.files_per_batch), pace))

@@ -81,20 +81,25 @@ class BillingConsumer(_OnePerOrderConsumer):
         super().__init__(warehouse)
         self.tax_rate = tax_rate
         self.overflows = warehouse.log(self.own("overflowing_orders"))
+        self._finished: int | None = None
 
     def bills(self) -> DataFrame:
         """The bill table: the exported bills and the new ones."""
         return self.rows.read().dropna(subset="id").drop("seq")
 
     def take(self, placements: DataFrame, number: int) -> None:
-        outcomes = billing.raise_bills(placements, self.tax_rate)
-        new = self.rows.keep_first(number, outcomes, per="order_id").where(F.col(CHANGE) > 0).drop(CHANGE)
-        announcements = billing.generation_messages(new.dropna(subset="id"))
+        changes = self.rows.keep_first(number, billing.raise_bills(placements, self.tax_rate), per="order_id")
+        entered = changes.where(F.col(CHANGE) > 0).drop(CHANGE)
+        new_bills = entered.dropna(subset="id").join(changes.where(F.col(CHANGE) < 0), "id", "left_anti")
+        # A batch that follows one which this object finished cannot be a retry.
+        is_first_try = self._finished == number - 1
+        self._finished = None
         concurrently(
             self.spark,
-            lambda: self.overflows.commit(new.where(F.isnull("id")), number),
-            lambda: self.warehouse.publish(BILL_TOPIC, announcements),
+            lambda: self.overflows.commit(entered.where(F.isnull("id")), number),
+            lambda: self.warehouse.publish(BILL_TOPIC, billing.generation_messages(new_bills), is_first_try),
         )
+        self._finished = number
 
 
 class AnalyticsConsumer(Consumer):

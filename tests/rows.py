@@ -61,7 +61,9 @@ def add_file(data_dir: str, name: str, rows: Iterable[Row]) -> None:
     """Let more rows arrive in a table of an input folder."""
     table_dir = Path(data_dir, f"{name}.parquet")
     table_dir.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table_dir / f"part-{len(list(table_dir.iterdir()))}.parquet")
+    # A running stream must not see the file before it is whole.
+    pq.write_table(arrow_table(name, rows), table_dir / "_arriving")
+    (table_dir / "_arriving").rename(table_dir / f"part-{len(list(table_dir.glob('part-*')))}.parquet")
 
 
 def values(rows: DataFrame, *columns: str, by: str | list[str] | None = None) -> list:

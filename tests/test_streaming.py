@@ -18,7 +18,7 @@ from platewise.sources.warehouse import Warehouse
 from platewise.streaming import jobs
 from platewise.streaming.archive import EventArchive
 from platewise.streaming.commands import LifecycleConsumer
-from platewise.streaming.consumer import Pace
+from platewise.streaming.consumer import Pace, await_all
 from platewise.streaming.services import AnalyticsConsumer, BillingConsumer, KitchenConsumer
 from tests import rows
 from tests.background import cases_in_background
@@ -161,6 +161,36 @@ def test_a_late_command_overturns_the_verdict_on_a_later_one(spark, export, out_
     assert values(consumer.states.read(), "status", "accepted", "refused") == [("IN_PROGRESS", 2, 0)]
 
 
+def test_a_running_stream_takes_new_files_and_is_stopped_when_another_fails(
+    spark, export, out_dir, lose_commit
+):
+    first, second = delivered(placed("a"), placed("b"))
+    data_dir, warehouse = export(event_log=[first]), Warehouse(spark, out_dir)
+    kitchen, keep_running = KitchenConsumer(warehouse), Pace(interval="1 second")
+    running = kitchen.start(Export(spark, data_dir).stream("event_log"), keep_running)
+    running.processAllAvailable()
+    add_file(data_dir, "event_log", [second])
+    for _trigger_that_may_have_missed_the_file in range(2):
+        running.processAllAvailable()
+
+    lose_commit("live/billing/bills")
+    failing = BillingConsumer(warehouse).start(Export(spark, data_dir).stream("event_log"), keep_running)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        await_all(running, failing)
+    assert not running.isActive
+    assert kitchen.added().count() == 2
+
+
+def test_each_bill_is_announced_once_over_many_batches(spark, out_dir):
+    log = delivered(placed("a"), placed("a", total_amount="1"), placed("b"), placed("b"))
+    warehouse = Warehouse(spark, out_dir)
+    billing = BillingConsumer(warehouse)
+    for number, batch in [(0, log[1:2]), (1, log[2:]), (1, log[2:]), (2, log[:1])]:
+        billing.process(frame(spark, "event_log", batch), number)
+    assert values(warehouse.topic(BILL_TOPIC).read(), "msg_key") == values(billing.bills(), "id")
+    assert billing.bills().count() == 2
+
+
 def test_the_archive_holds_every_message_unchanged_and_can_be_replayed(spark, messy_dir, out_dir):
     jobs.stream_event_archive(spark, messy_dir, out_dir)
     warehouse = Warehouse(spark, out_dir)
@@ -169,5 +199,5 @@ def test_the_archive_holds_every_message_unchanged_and_can_be_replayed(spark, me
     assert list(Path(archive.path).glob("topic=order.events/day=2025-01-01/*.snappy.parquet"))
 
     kitchen = KitchenConsumer(warehouse)
-    kitchen.run(archive.replay())
+    await_all(kitchen.start(archive.replay()))
     assert kitchen.added().count() == events.placed_orders(log).count()
