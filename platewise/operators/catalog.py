@@ -157,6 +157,13 @@ def touched_restaurants(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(is_accepted()).select(_restaurant_of_change().alias("restaurant_id")).distinct()
 
 
+def hosting_restaurants(verdicts: DataFrame, categories: DataFrame, foods: DataFrame) -> DataFrame:
+    """The ``restaurant_id`` of the category under which each changed food was filed before the changes."""
+    changed_foods = foods.join(accepted_changes(verdicts, FOOD).select("id").distinct(), "id", "left_semi")
+    old_categories = changed_foods.select(F.col("category_id").alias("id")).distinct()
+    return categories.join(old_categories, "id", "left_semi").select("restaurant_id")
+
+
 def menu_messages(verdicts: DataFrame) -> DataFrame:
     """One message, keyed by restaurant, per accepted change that is announced, with its ``event_type``."""
     event_type = first_that_holds(

@@ -43,14 +43,15 @@ def nest_menus(
 
 
 def rebuild_menus(
-    menus: DataFrame, touched: DataFrame, restaurants: DataFrame, categories: DataFrame, foods: DataFrame
+    menus: DataFrame, outdated: DataFrame, restaurants: DataFrame, categories: DataFrame, foods: DataFrame
 ) -> DataFrame:
-    """The menus with those of the ``touched`` restaurants built anew and all others carried over."""
-    their_categories = materialize(join_skewed(categories, touched, "restaurant_id", "left_semi"))
+    """The menus with those of the ``outdated`` restaurants built anew and all others carried over."""
+    their_categories = materialize(join_skewed(categories, outdated, "restaurant_id", "left_semi"))
     category_ids = their_categories.select(F.col("id").alias("category_id"))
     their_foods = materialize(join_skewed(foods, category_ids, "category_id", "left_semi"))
-    fresh = nest_menus(restaurants.join(touched.toDF("id"), "id", "left_semi"), their_categories, their_foods)
-    return menus.join(touched, "restaurant_id", "left_anti").unionByName(fresh)
+    headings = restaurants.join(outdated.toDF("id"), "id", "left_semi")
+    carried_over = menus.join(outdated, "restaurant_id", "left_anti")
+    return carried_over.unionByName(nest_menus(headings, their_categories, their_foods))
 
 
 def flatten_menus(menus: DataFrame, *extra_columns: str) -> DataFrame:

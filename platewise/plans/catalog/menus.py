@@ -32,12 +32,16 @@ def refresh_menus(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     def changed_catalog() -> list[DataFrame]:
         verdicts = materialize(judge_catalog(export))
-        tables = [catalog.apply_changes(kind, export.read(kind.table), verdicts) for kind in catalog.ENTITIES]
-        frames = [catalog.touched_restaurants(verdicts), *tables]
-        return concurrently(spark, *[partial(materialize, frame) for frame in frames])
-
-    before, (touched, *tables) = concurrently(spark, stored_menus, changed_catalog)
-    after = table.replace(menus.rebuild_menus(before, touched, *tables))
+        old = {entity: export.read(entity.table) for entity in catalog.ENTITIES}
+        touched = catalog.touched_restaurants(verdicts)
+        # An exported food may be misfiled under another restaurant's category, and so on that menu.
+        hosts = catalog.hosting_restaurants(verdicts, old[catalog.CATEGORY], old[catalog.FOOD])
+        new = [catalog.apply_changes(entity, rows, verdicts) for entity, rows in old.items()]
+        frames = [touched.union(hosts).distinct(), *new]
+        return [touched, *concurrently(spark, *[partial(materialize, frame) for frame in frames])]
+
+    before, (touched, outdated, *tables) = concurrently(spark, stored_menus, changed_catalog)
+    after = table.replace(menus.rebuild_menus(before, outdated, *tables))
     marked = after.join(touched.withColumn("rebuilt", F.lit(True)), "restaurant_id", "left")
     return menus.flatten_menus(marked.fillna({"rebuilt": False}), "rebuilt")
 

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from platewise.functions.times import utc_date
 from platewise.schemas import LOGS
 from platewise.sources.warehouse import Warehouse
 from platewise.streaming.consumer import CATCH_UP, Pace
 
-_SCHEMA = f"{LOGS['event_log'].ddl}, day date"
-
 
 class EventArchive:
     """Each message exactly once and unchanged, through the commit log of Spark's file sink."""
@@ -31,11 +29,11 @@ class EventArchive:
 
     def read(self) -> DataFrame:
         """The archived log. Filters on ``topic`` and ``day`` skip whole folders."""
-        return self.spark.read.schema(_SCHEMA).parquet(self.path)
+        return self._load(self.spark.read)
 
     def replay(self) -> DataFrame:
         """The archived log as a stream."""
-        return self.spark.readStream.schema(_SCHEMA).parquet(self.path)
+        return self._load(self.spark.readStream)
 
     def inventory(self) -> DataFrame:
         """What the archive holds per topic and day."""
@@ -50,3 +48,7 @@ class EventArchive:
                 F.max("seq").alias("last_seq"),
             )
         )
+
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        # An empty folder value reads back as null.
+        return reader.schema(f"{LOGS['event_log'].ddl}, day date").parquet(self.path).fillna({"topic": ""})

@@ -313,6 +313,8 @@ def _event_log(dice: _Dice) -> dict[str, list[Row]]:
     for message in log:
         text = message["payload"]
         message["received_at"] = at(-33 * DAY + message["seq"] * 150)
+        if message["seq"] % 200 == 0:
+            message["topic"] = dice.choice(["", "007", "odd/topic=1", "bill.events"])
         message["msg_key"] = dice.choice([None, "key"])
         message["payload"] = dice.mostly(
             text, None, "", text[:-1], f"{text} x", f"[{text}]", f" {text}\n", "{}"

@@ -132,3 +132,15 @@ def test_a_refresh_carries_untouched_menus_over_and_can_be_repeated(spark, expor
     for _ in range(2):
         refreshed = refresh_menus(spark, data_dir, out_dir)
         assert values(refreshed, "restaurant_name", "rebuilt") == [("a2", True), ("b", False)]
+
+
+def test_a_deleted_food_also_leaves_the_menu_on_which_it_was_misfiled(spark, export):
+    delete = {"entity": "food", "op": "delete", "target_id": uid("soup"), "owner_id": uid("owner")}
+    data_dir = export(
+        restaurants=[rows.restaurant("diner"), rows.restaurant("host")],
+        food_categories=[rows.category("mains", of="host")],
+        foods=[rows.food("soup", under="mains", of="diner")],
+        catalog_changes=numbered(delete | {"restaurant_id": uid("diner")}),
+    )
+    refreshed = values(refresh_menus(spark, data_dir), "restaurant_name", "food_name", "rebuilt")
+    assert refreshed == [("diner", None, True), ("host", None, False)]
