@@ -182,7 +182,7 @@ def menu_messages(verdicts: DataFrame) -> DataFrame:
             "food_id": F.col("target_id"),
         }
     )
-    return encode_choice(events.dropna(subset="event_type"), event_types.MENU_EVENTS, "target_id", "seq")
+    return encode_choice(events.where(F.isnotnull("event_type")), event_types.MENU_EVENTS, "target_id", "seq")
 
 
 def _sets_fields() -> Column:

@@ -11,7 +11,7 @@ from platewise import domain
 from platewise.functions.money import MONEY
 from platewise.operators.keyed import KeySet, join_skewed, stacked
 from platewise.schemas import SERVICE_TABLES
-from platewise.session import materialize
+from platewise.session import concurrently, materialize
 
 # The table whose ids a column of this name must hold.
 PARENT_TABLES = {
@@ -45,10 +45,13 @@ def violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     The rules are MISSING_VALUE, BAD_VALUE, TOO_LONG, DUPLICATE and UNKNOWN_REFERENCE. A null can
     break only the first, and inactive rows count as present.
     """
+    duplicates, dangling = concurrently(
+        tables["foods"].sparkSession, lambda: _duplicates(tables), lambda: _dangling_ids(tables)
+    )
     findings = [
         *[_bad_cells(name, table) for name, table in tables.items()],
-        _duplicates(tables).withColumn("rule", F.lit("DUPLICATE")),
-        _dangling_ids(tables).withColumn("rule", F.lit("UNKNOWN_REFERENCE")),
+        duplicates.withColumn("rule", F.lit("DUPLICATE")),
+        dangling.withColumn("rule", F.lit("UNKNOWN_REFERENCE")),
     ]
     return stacked(findings).select("table_name", "row_id", "column_name", "rule").distinct()
 
@@ -79,7 +82,7 @@ def _duplicates(tables: Mapping[str, DataFrame]) -> DataFrame:
         cells = [f"'{column}', {column}" for column in ["id", *UNIQUE_COLUMNS.get(name, [])]]
         return _unpivot(name, table, cells, "column_name, value")
 
-    cells = stacked(unique_cells(name, table) for name, table in tables.items()).dropna(subset="value")
+    cells = stacked(unique_cells(name, table) for name, table in tables.items()).where(F.isnotnull("value"))
     repeated = cells.groupBy("table_name", "column_name", "value").count().where("count > 1")
     return _cells_with(cells, repeated.drop("count"))
 
@@ -95,7 +98,7 @@ def _dangling_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
         tables[parent].selectExpr(f"'{parent}' AS parent", "id AS value")
         for parent in sorted(set(PARENT_TABLES.values()))
     )
-    cells = stacked(pointers).dropna(subset="value")
+    cells = stacked(pointers).where(F.isnotnull("value"))
     mentions = stacked([cells, known.withColumn("is_known", F.lit(True))])
     ids = mentions.groupBy("parent", "value").agg(F.count("is_known").alias("rows"))
     return _cells_with(cells, ids.where(F.col("rows") == 0).drop("rows"))

@@ -27,7 +27,7 @@ def wait_percentiles(waits: DataFrame) -> DataFrame:
 
     They are read off a histogram with one row per restaurant and second, so no list of waits is held.
     """
-    measured = waits.dropna(subset="wait_seconds")
+    measured = waits.where(F.isnotnull("wait_seconds"))
     histogram = materialize(measured.groupBy("restaurant_id", "wait_seconds").count())
     totals = histogram.groupBy("restaurant_id").agg(F.sum("count").alias("ready_orders"))
     reached = with_running(histogram, "restaurant_id", ["wait_seconds"], rank=RunningSum(F.col("count")))

@@ -36,7 +36,8 @@ def find_users(access_log: DataFrame, users: DataFrame) -> DataFrame:
         return look_up(requests, keyed, "wanted", F.col("id").alias("user_id"), "email", "user_role")
 
     by_id = answer(_with_id_in_path(access_log, "/internal/users/", "id"), "internal", users, "id")
-    by_email = answer(access_log.dropna(subset="email"), "verify", oldest_per_key(users, "email"), "email")
+    addressed = access_log.where(F.isnotnull("email"))
+    by_email = answer(addressed, "verify", oldest_per_key(users, "email"), "email")
     return by_id.unionByName(by_email).drop("ts", "wanted")
 
 

@@ -118,7 +118,7 @@ def food_faults(priced_lines: DataFrame) -> DataFrame:
     )
     line = F.struct("line_no", "food_id", "food_name", "is_available")
     return (
-        priced_lines.dropna(subset="food_id")
+        priced_lines.where(F.isnotnull("food_id"))
         .groupBy("seq", "order_id")
         .agg(
             F.sort_array(F.collect_list(line)).alias("lines"),

@@ -37,7 +37,7 @@ def compare_bills(bills: DataFrame, logged: DataFrame) -> DataFrame:
         ("METHOD_DIFFERS", _differs("method")),
         otherwise=None,
     )
-    return both.select("bill_id", problem.alias("problem"), *both.columns[1:]).dropna(subset="problem")
+    return both.select("bill_id", problem.alias("problem"), *both.columns[1:]).where(F.isnotnull("problem"))
 
 
 def compare_services(orders: DataFrame, items: DataFrame, tickets: DataFrame, bills: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def compare_services(orders: DataFrame, items: DataFrame, tickets: DataFrame, bi
     is_named = F.count("ticket_status") + F.count("bill_status") > 0
     problems = F.when(status.isNull(), F.array(F.when(is_named, "NO_ORDER"))).otherwise(found)
     per_order = stacked(parts).groupBy("order_id").agg(problems.alias("problems"))
-    return per_order.select("order_id", F.explode("problems").alias("problem")).dropna(subset="problem")
+    return per_order.select("order_id", F.explode("problems").alias("problem")).where(F.isnotnull("problem"))
 
 
 def delivery_health(log: DataFrame, late_after_seconds: int) -> DataFrame:
@@ -85,7 +85,7 @@ def delivery_health(log: DataFrame, late_after_seconds: int) -> DataFrame:
     )
     # Every payload that is not the first of its kind is a redelivery. Only digests are shuffled.
     originals = (
-        dated.dropna(subset="payload")
+        dated.where(F.isnotnull("payload"))
         .groupBy("topic", F.unhex(F.sha2("payload", 256)))
         .agg(F.min_by("day", "seq").alias("day"))
         .groupBy("topic", "day")

@@ -15,7 +15,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -24,10 +24,12 @@ from platewise.session import materialize
 
 SLICE = "_slice"
 UNSLICED = -1
-SAMPLES_PER_PARTITION = 8
-MAX_SAMPLES = 20_000
-# A key that the sample holds fewer times is unlikely to fill even one shuffle partition.
-HOT_KEY_SAMPLES = 3
+SLICES_PER_PARTITION = 8
+MAX_CUTS = 20_000
+# Cutting at every few sampled rows, rather than at each, evens out the slices.
+SAMPLES_PER_CUT = 4
+# A key is hot from this many slices' worth of rows, which is well under one shuffle partition.
+HOT_KEY_SLICES = 3
 
 Order = Sequence[Column | str]
 
@@ -69,6 +71,12 @@ class Previous:
 Measure = RunningSum | Previous
 
 
+@dataclass(frozen=True)
+class _Slicing:
+    is_hot: Column
+    number: Column
+
+
 def newest_first(instant: Column | str) -> Column:
     """An ascending sort key that puts later instants first."""
     return -F.unix_micros(instant)
@@ -76,24 +84,25 @@ def newest_first(instant: Column | str) -> Column:
 
 def with_slices(rows: DataFrame, key: str, order: Order) -> DataFrame:
     """Add ``SLICE``: ``UNSLICED`` for ordinary keys, for hot keys a number that rises along the order."""
-    slice_number = _slice_number(rows, key, order)
-    return rows.withColumn(SLICE, F.lit(UNSLICED) if slice_number is None else slice_number)
+    slicing = _plan_slices(rows, key, order)
+    return rows.withColumn(SLICE, slicing.number if slicing else F.lit(UNSLICED))
 
 
 def with_running(rows: DataFrame, key: str, order: Order, **measures: Measure) -> DataFrame:
     """Add one column per measure, computed along each key's rows."""
-    slice_number = _slice_number(rows, key, order)
-    if slice_number is None:
+    slicing = _plan_slices(rows, key, order)
+    if slicing is None:
         return _fold_within(rows, Window.partitionBy(key).orderBy(*order), measures)
 
-    sliced = rows.withColumn(SLICE, slice_number)
-    is_hot = F.col(SLICE) != UNSLICED
-    summaries = sliced.groupBy(F.when(is_hot, F.col(key)).alias(key), SLICE).agg(
-        *[measure.summarise(F.struct(*order)).alias(name) for name, measure in measures.items()]
+    sliced = rows.withColumn(SLICE, slicing.number)
+    summaries = (
+        sliced.where(slicing.is_hot)
+        .groupBy(key, SLICE)
+        .agg(*[measure.summarise(F.struct(*order)).alias(name) for name, measure in measures.items()])
     )
-    earlier = Window.partitionBy(key, is_hot).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = [measure.fold(F.col(name)).over(earlier).alias(name) for name, measure in measures.items()]
-    # One row per slice number, so at most 2 * MAX_SAMPLES + 1 rows however large the input is.
+    # One row per slice, so at most 2 * MAX_CUTS rows however large the input is.
     carries = F.broadcast(summaries.select(SLICE, F.struct(*carried).alias("_carried")))
     resumed = {
         name: measure.resume(F.col(f"_carried.{name}"), F.col(name)) for name, measure in measures.items()
@@ -136,46 +145,47 @@ def _fold_within(rows: DataFrame, window: WindowSpec, measures: dict[str, Measur
     return rows.withColumns({name: folded(measure) for name, measure in measures.items()})
 
 
-def _slice_number(rows: DataFrame, key: str, order: Order) -> Column | None:
-    """The expression for ``SLICE``, or None if no key is hot. No two hot keys share a number."""
+def _plan_slices(rows: DataFrame, key: str, order: Order) -> _Slicing | None:
+    """Number the slices of the hot keys; None if no key is hot. No two hot keys share a number."""
     place = F.struct(key, *order)
     places = rows.select(place.alias("place"))
-    cut_documents = _sample_hot_places(places, key)
-    if not cut_documents:
+    chosen = _choose_cuts(places, key)
+    if not chosen:
         return None
 
-    cut_list = F.lit(f"[{','.join(cut_documents)}]")
+    hot_keys = {row.key for row in chosen}
+    is_hot = F.coalesce(F.col(key).isin(hot_keys - {None}), F.lit(False))
+    if None in hot_keys:
+        is_hot |= F.isnull(key)
+    # One JSON literal carries thousands of cuts to the JVM, where it is parsed once.
+    cut_list = F.lit(f"[{','.join(row.document for row in chosen)}]")
     cuts = F.sort_array(F.from_json(cut_list, ArrayType(places.schema["place"].dataType), WIRE_FORMAT))
-    strides = [1 << bit for bit in reversed(range(len(cut_documents).bit_length()))]
+    strides = [1 << bit for bit in reversed(range(len(chosen).bit_length()))]
 
     def bisect(passed: Column, stride: Column) -> Column:
         return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
 
-    def is_own(cut: Column) -> Column:
-        return cut.isNotNull() & cut[key].eqNullSafe(F.col(key))
-
     def number(passed: Column) -> Column:
-        return (
-            F.when(is_own(F.get(cuts, passed)), 2 * passed)
-            .when(is_own(F.get(cuts, passed - 1)), 2 * passed - 1)
-            .otherwise(UNSLICED)
-        )
+        # One key's last slice and the next key's first one have passed the same cuts.
+        next_cut = F.get(cuts, passed)
+        return 2 * passed + (next_cut.isNotNull() & next_cut[key].eqNullSafe(F.col(key))).cast("int")
 
-    return F.aggregate(F.lit(strides), F.lit(0), bisect, number)
+    searched = F.aggregate(F.lit(strides), F.lit(0), bisect, number)
+    return _Slicing(is_hot, F.when(is_hot, searched).otherwise(UNSLICED))
 
 
-def _sample_hot_places(places: DataFrame, key: str) -> list[str]:
-    """At most ``MAX_SAMPLES`` evenly drawn places, as JSON, of the keys that were drawn repeatedly."""
+def _choose_cuts(places: DataFrame, key: str) -> list[Row]:
+    """At most ``MAX_CUTS`` evenly spaced places within the hot keys, each as its key and as JSON."""
     partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(SAMPLES_PER_PARTITION * partitions, MAX_SAMPLES)
+    slices = min(SLICES_PER_PARTITION * partitions, MAX_CUTS)
     total = places.count()
-    if total <= wanted:
+    if total <= slices:
         return []
     sample = (
-        places.sample(fraction=wanted / total, seed=0)
-        .select(F.xxhash64(f"place.{key}").alias("key"), F.to_json("place", WIRE_FORMAT).alias("document"))
-        .orderBy(F.xxhash64("document"))
-        .take(MAX_SAMPLES)
+        places.sample(fraction=min(1.0, slices * SAMPLES_PER_CUT / total), seed=0)
+        .orderBy("place")
+        .select(F.col("place")[key].alias("key"), F.to_json("place", WIRE_FORMAT).alias("document"))
+        .take(MAX_CUTS * SAMPLES_PER_CUT)
     )
     draws = Counter(row.key for row in sample)
-    return [row.document for row in sample if draws[row.key] >= HOT_KEY_SAMPLES]
+    return [row for row in sample if draws[row.key] >= HOT_KEY_SLICES * SAMPLES_PER_CUT][::SAMPLES_PER_CUT]

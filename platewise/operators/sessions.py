@@ -38,7 +38,7 @@ def open_sessions(
 
     Calls do not extend a session, and a new login does not end older ones.
     """
-    started = logins.dropna(subset="session_id").select("seq", "session_id", "email", "ts")
+    started = logins.where(F.isnotnull("session_id")).select("seq", "session_id", "email", "ts")
     ends = logouts.distinct().withColumn("version", F.col("ts"))
     # With time running backwards, the logout in force at a login is the next one to come.
     ended = join_as_of(started, ends, "session_id", at=newest_first("ts"), since=newest_first("ts"))
@@ -116,7 +116,7 @@ def session_activity(sessions: DataFrame, calls: DataFrame) -> DataFrame:
         "email",
         "valid_to",
     )
-    uses = calls.dropna(subset="session_id").select("session_id", "seq", "ts")
+    uses = calls.where(F.isnotnull("session_id")).select("session_id", "seq", "ts")
     is_call = reading.isNull()
     # False sorts first: a reading precedes the calls of the same instant, and a final one follows all.
     counted = with_running(

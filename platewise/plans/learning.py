@@ -63,7 +63,7 @@ def predict_ready_time(
     log, warehouse = Export(spark, data_dir).read("event_log"), Warehouse(spark, out_dir)
     waits = fulfilment.with_wait(events.placed_orders(log), events.status_updates(log))
     orders = materialize(ready_time.describe(waits, "wait_seconds"))
-    training = orders.where(_is_before(cutoff)).dropna(subset="wait_seconds")
+    training = orders.where(_is_before(cutoff)).where(F.isnotnull("wait_seconds"))
     model = ready_time.train(training)
     predicted = ready_time.predict(model, orders.where(~_is_before(cutoff)))
     concurrently(

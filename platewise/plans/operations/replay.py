@@ -67,7 +67,7 @@ def _replay_orders(export: Export, warehouse: Warehouse, catalog_verdicts: DataF
     new_orders = warehouse.log("placed_orders").read()
     placements = materialize(events.placed_orders(warehouse.topic(ORDER_TOPIC).read()))
     new_tickets = materialize(kitchen.open_tickets(lacking("kitchen_tickets")))
-    new_bills = materialize(billing.raise_bills(lacking("bills")).dropna(subset="id"))
+    new_bills = materialize(billing.raise_bills(lacking("bills")).where(F.isnotnull("id")))
     commands = _after_their_targets(
         warehouse, export.read("order_commands"), new_orders, new_tickets, new_bills
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from platewise.functions.rules import is_accepted
 from platewise.operators import accounts, sessions
@@ -75,11 +76,12 @@ class SessionTracker(_CodeConsumer):
         )
 
     def process(self, batch: DataFrame, number: int) -> None:
+        calls_with_token = sessions.gateway_calls(batch).where(F.isnotnull("session_id"))
         changes = concurrently(
             self.spark,
             lambda: self._revise_logins(batch, number),
             lambda: self.logouts.keep_first(number, sessions.logout_requests(batch)),
-            lambda: self.calls.keep_first(number, sessions.gateway_calls(batch).dropna(subset="session_id")),
+            lambda: self.calls.keep_first(number, calls_with_token),
         )
         tokens = touched(number, "session_id", *changes)
         intervals = sessions.open_sessions(self.logins.read(tokens), self.logouts.read(tokens))
@@ -88,5 +90,5 @@ class SessionTracker(_CodeConsumer):
     def _revise_logins(self, batch: DataFrame, number: int) -> DataFrame:
         emails = self._receive_code_requests(batch, number)
         successes = accounts.successful_attempts(self.code_requests.read(emails))
-        with_token = accounts.logins(successes, within(emails, self.users)).dropna(subset="session_id")
+        with_token = accounts.logins(successes, within(emails, self.users)).where(F.isnotnull("session_id"))
         return self.logins.refresh(number, emails, with_token)

@@ -39,7 +39,7 @@ class _OnePerOrderConsumer(Consumer):
 
     def added(self) -> DataFrame:
         """The rows that came from the stream."""
-        return self.rows.read().dropna(subset="seq")
+        return self.rows.read().where(F.isnotnull("seq"))
 
     def prepare(self, log: DataFrame) -> DataFrame:
         return events.without_type(log, ORDER_STATUS_UPDATED, wanted=ORDER_PLACED)
@@ -85,12 +85,12 @@ class BillingConsumer(_OnePerOrderConsumer):
 
     def bills(self) -> DataFrame:
         """The bill table: the exported bills and the new ones."""
-        return self.rows.read().dropna(subset="id").drop("seq")
+        return self.rows.read().where(F.isnotnull("id")).drop("seq")
 
     def take(self, placements: DataFrame, number: int) -> None:
         changes = self.rows.keep_first(number, billing.raise_bills(placements, self.tax_rate), per="order_id")
         entered = changes.where(F.col(CHANGE) > 0).drop(CHANGE)
-        new_bills = entered.dropna(subset="id").join(changes.where(F.col(CHANGE) < 0), "id", "left_anti")
+        new_bills = entered.where(F.isnotnull("id")).join(changes.where(F.col(CHANGE) < 0), "id", "left_anti")
         # A batch that follows one which this object finished cannot be a retry.
         is_first_try = self._finished == number - 1
         self._finished = None
