@@ -53,8 +53,9 @@ def export_database(spark: SparkSession, data_dir: str, url: str) -> DataFrame:
 def update_database(spark: SparkSession, data_dir: str, out_dir: str, url: str) -> DataFrame:
     """Write back the rows that jobs on ``data_dir`` have added or changed in ``out_dir``.
 
-    Tables go parents first, each in one transaction, and a repeat is harmless. The rows overwrite
-    whatever the services did to them since the export. Returns how many went to each table.
+    This covers the service tables that batch jobs have replaced there. They go parents first, each
+    in one transaction, and a repeat is harmless. The rows overwrite whatever the services did to
+    them since the export. Returns how many went to each table.
     """
     database, export = Database(spark, url, _options(spark, "jdbc")), Export(spark, data_dir)
     written = {}

@@ -59,6 +59,7 @@ def frequent_foods(items: DataFrame, min_share: float) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(food_id, {tracked})").alias("sketch"), F.count("*").alias("lines")
     )
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {candidates})")
+    # Grouping by a constant gives no row, rather than an empty sketch, when there are no lines.
     return (
         sketches.groupBy(F.lit(ALL))
         .agg(top.alias("top"), F.sum("lines").alias("total_lines"))
