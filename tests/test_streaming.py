@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from platewise.domain import BILL_TOPIC
 from platewise.jobs import folder_jobs
 from platewise.operators import events
+from platewise.sources import changes
 from platewise.sources.export import Export
 from platewise.sources.folders import Folder
 from platewise.sources.warehouse import Warehouse
@@ -46,8 +47,12 @@ def shuffled(request, spark, tmp_path_factory):
             result = STREAMS[name](spark, data_dir, out_dir, Pace(files_per_batch=1))
         assert_matches_statement(result, name, data_dir)
 
-    with cases_in_background(request, "test_shuffled_batches_and_a_restart_change_nothing", consume) as wait:
-        yield wait
+    with pytest.MonkeyPatch.context() as patch:
+        # Low enough that every table is merged once and written to again afterwards.
+        patch.setattr(changes, "COMMITS_PER_MERGE", 3)
+        test_name = "test_shuffled_batches_and_a_restart_change_nothing"
+        with cases_in_background(request, test_name, consume) as wait:
+            yield wait
 
 
 @pytest.mark.parametrize("name", STREAMS)
