@@ -1,7 +1,8 @@
 """A top-down forecast of daily orders.
 
 Most restaurants see too few orders a day to show a pattern of their own. So the trend and the
-weekly rhythm are fitted to the whole platform, and each restaurant gets its recent share of that.
+weekly rhythm are fitted to the whole platform, and each restaurant gets its share of that. Every past
+day counts, the older the less.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from platewise.functions.times import utc_date
 from platewise.session import materialize
 
 WEEK = 7
-HISTORY_DAYS = 16 * WEEK
-SHARE_HALF_LIFE_DAYS = 6 * WEEK
+HALF_LIFE_DAYS = 6 * WEEK
+MIN_DAYS_FOR_TREND = 4 * WEEK
 
 
 def daily_counts(orders: DataFrame) -> DataFrame:
@@ -33,9 +34,9 @@ def forecast(history: DataFrame, start: date, days: int) -> DataFrame:
     """
     age, orders = F.col("age"), F.col("orders")
     aged = materialize(history.withColumn("age", F.date_diff(F.lit(start), "day")))
-    weight = F.when(age <= HISTORY_DAYS, orders * F.pow(0.5, age / SHARE_HALF_LIFE_DAYS))
-    # At most HISTORY_DAYS rows.
-    platform = aged.where(age <= HISTORY_DAYS).groupBy("age").agg(F.sum(orders), F.sum(weight)).collect()
+    weight = orders * F.pow(0.5, age / HALF_LIFE_DAYS)
+    # One row per calendar day, however many orders there are.
+    platform = aged.groupBy("age").agg(F.sum(orders), F.sum(weight)).collect()
     expected = _extrapolate({day_age: total for day_age, total, _ in platform}, days)
     per_weight = expected / (sum(day_weight for _, _, day_weight in platform) or 1.0)
 
@@ -63,11 +64,12 @@ def errors(predicted: DataFrame, actual: DataFrame) -> DataFrame:
 
 
 def _extrapolate(orders_by_age: dict[int, int], days: int) -> np.ndarray:
-    """The platform's orders on the coming days: a line through its weekly totals, split by weekday."""
-    weeks = max(max(orders_by_age, default=0) // WEEK, 1)
-    past = np.array([orders_by_age.get(age, 0) for age in range(weeks * WEEK, 0, -1)]).reshape(weeks, WEEK)
+    """The platform's orders on the coming days: a line through its daily totals, times a weekday factor."""
+    past, ahead = np.arange(-max([WEEK, *orders_by_age]), 0), np.arange(days)
+    orders = np.array([orders_by_age.get(-day, 0) for day in past])
+    weights = 0.5 ** (-past / HALF_LIFE_DAYS)
     # One extra order per weekday keeps a thin history from ruling a weekday out.
-    weekday_shares = (past.sum(axis=0) + 1) / (past.sum() + WEEK)
-    trend = np.polyfit(np.arange(weeks), past.sum(axis=1), deg=1 if weeks >= 4 else 0)
-    ahead = np.arange(days)
-    return np.polyval(trend, weeks + ahead // WEEK).clip(min=0) * weekday_shares[ahead % WEEK]
+    rhythm = (np.bincount(past % WEEK, weights * orders) + 1) / np.bincount(past % WEEK, weights)
+    degree = int(len(past) >= MIN_DAYS_FOR_TREND)
+    trend = np.polyfit(past, orders / rhythm[past % WEEK], degree, w=np.sqrt(weights))
+    return np.polyval(trend, ahead).clip(min=0) * rhythm[ahead % WEEK]

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import math
+import sys
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.times import DAY
 from platewise.models.regression import OrderModel, Recipe, feature_array, log_size
 
 TYPICAL_WAIT_SECONDS = 20 * 60
-LONGEST_PREDICTION_SECONDS = 7 * DAY
 RECIPE = Recipe(
     "gaussian",
     feature_count=3 + 24,
@@ -35,8 +34,8 @@ def train(orders: DataFrame) -> OrderModel:
 
 
 def predict(model: OrderModel, orders: DataFrame) -> DataFrame:
-    """Add ``predicted_seconds`` to described orders."""
-    seconds = F.least(F.greatest(F.expm1("score"), F.lit(0.0)), F.lit(LONGEST_PREDICTION_SECONDS))
+    """Add ``predicted_seconds``, finite and not negative, to described orders."""
+    seconds = F.least(F.greatest(F.expm1("score"), F.lit(0.0)), F.lit(sys.float_info.max))
     return model.with_score(orders).withColumn("predicted_seconds", seconds)
 
 

@@ -161,3 +161,18 @@ def test_identical_customers_share_one_segment(spark, export):
 )
 def test_no_orders_give_no_rows(spark, export, name):
     assert folder_jobs()[name](spark, export()).isEmpty()
+
+
+def test_orders_of_any_age_shape_the_forecast(spark, export):
+    recent = [order(f"recent {day}", created_at=at(-day * DAY)) for day in range(1, 30)]
+    old = [order(f"old {n}", restaurant_id=uid("old"), created_at=at(-115 * DAY)) for n in range(10)]
+    forecast = learning.forecast_daily_orders(spark, export(food_orders=recent + old), cutoff=CUTOFF)
+    assert min(values(forecast.where(forecast.restaurant_id == uid("old")), "predicted_orders")) > 0
+
+
+def test_a_kitchen_that_takes_weeks_is_predicted_to_take_weeks(spark, export):
+    log = [rows.placed("new", ("ham", 1, "1"))]
+    for name in map(str, range(200)):
+        log += [rows.placed(name, ("ham", 1, "1"), when=-40 * DAY), rows.moved(name, "READY", -10 * DAY)]
+    predicted = learning.predict_ready_time(spark, export(event_log=rows.delivered(*log)), cutoff=CUTOFF)
+    assert values(predicted, "predicted_seconds") == pytest.approx([30 * DAY], rel=0.15)
