@@ -8,6 +8,7 @@ SQL text, so that a document with dozens of fields reaches the JVM as one expres
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
@@ -25,6 +26,19 @@ WIRE_FORMAT = {
 
 _RFC_3339 = r"\d{4}-\d\d-\d\d[Tt]\d\d:\d\d:\d\d(\.\d+)?([Zz]|[+-]\d\d:\d\d)"
 _PLAIN_AMOUNT = r"-?\d{1,8}(\.\d\d?)?"
+# A field's value that is a number with an exponent or over two decimals. A quote after a letter or digit
+# always ends a string, so this never matches inside one.
+_UNPLAIN_NUMBER = r'("(?<=\w")\s*:\s*-?\d++)(?:(?:\.\d++)?[eE][+-]?\d++|\.\d{3,}+)(?![eE])'
+# Spark's cast refuses leap seconds and offsets beyond 18 hours, so these are added to the minute instead.
+_RARE_INSTANT = (
+    "try_cast(upper(left(@, 16)) || ':00Z' AS timestamp_ltz)"
+    r" + try_cast(regexp_extract(@, r'^.{17}(([0-5]\d|60)(\.\d{1,6})?)') AS interval second)"
+    r" - try_cast(if(upper(@) LIKE '%Z', '0:0', regexp_extract(@, r'[+-]([01]\d|2[0-3]):\d\d$', 0))"
+    " AS interval hour to minute)"
+)
+_ANY_INSTANT = f"coalesce(try_cast(upper(@) AS timestamp_ltz), {_RARE_INSTANT})"
+# A field name that no sender can know, so that no text can close or imitate the wrapper it is parsed in.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 _STRICT_SYNTAX = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
     "'columnNameOfCorruptRecord', 'error')"
@@ -41,7 +55,7 @@ class Scalar:
     to_column: str = "@"
     to_wire: str = "@"
 
-    def check(self, value: str, text: str) -> str:
+    def check(self, value: str) -> str:
         return self.test.replace("@", value)
 
     def read(self, value: str) -> str:
@@ -51,14 +65,6 @@ class Scalar:
         return self.to_wire.replace("@", value)
 
 
-class _Amount(Scalar):
-    def check(self, value: str, text: str) -> str:
-        # Parsing forgets how a number was spelt, so exponents and padding are looked for in the text.
-        field = value.rpartition(".")[2]
-        is_plain = rf"""{text} NOT RLIKE r'"{field}"\s*:\s*-?[\d.]+([eE]|\.\d{{3}})'"""
-        return f"{super().check(value, text)} AND ({TEXT.check(value, text)} OR {is_plain})"
-
-
 @dataclass(frozen=True)
 class Record:
     """An object with these fields. It may have others, in any order."""
@@ -73,8 +79,8 @@ class Record:
     def parsed_type(self) -> str:
         return f"struct<{','.join(f'{name}:{shape.parsed_type}' for name, shape in self.fields.items())}>"
 
-    def check(self, value: str, text: str) -> str:
-        return " AND ".join(shape.check(f"{value}.{name}", text) for name, shape in self.fields.items())
+    def check(self, value: str) -> str:
+        return " AND ".join(shape.check(f"{value}.{name}") for name, shape in self.fields.items())
 
     def columns(self, value: str) -> list[str]:
         """One named, typed expression per field."""
@@ -104,8 +110,8 @@ class ListOf:
     def parsed_type(self) -> str:
         return f"array<{self.element.parsed_type}>"
 
-    def check(self, value: str, text: str) -> str:
-        return f"forall({value}, element -> {self.element.check('element', text)})"
+    def check(self, value: str) -> str:
+        return f"forall({value}, element -> {self.element.check('element')})"
 
     def read(self, value: str) -> str:
         return f"transform({value}, element -> {self.element.read('element')})"
@@ -126,11 +132,11 @@ OPTIONAL_TEXT = replace(TEXT, test="nvl(schema_of_variant(@), 'VOID') IN ('STRIN
 INSTANT = Scalar(
     "timestamp",
     "string",
-    rf"@ RLIKE r'\A{_RFC_3339}\z' AND try_cast(upper(@) AS timestamp_ltz) IS NOT NULL",
-    "try_cast(upper(@) AS timestamp_ltz)",
+    rf"@ RLIKE r'\A{_RFC_3339}\z' AND {_ANY_INSTANT} IS NOT NULL",
+    _ANY_INSTANT,
 )
 OPTIONAL_INSTANT = replace(INSTANT, test=f"(@ IS NULL OR {INSTANT.test})")
-AMOUNT = _Amount(
+AMOUNT = Scalar(
     MONEY,
     "variant",
     rf"cast(@ AS string) RLIKE r'\A{_PLAIN_AMOUNT}\z'",
@@ -158,22 +164,26 @@ class Document:
 
     @property
     def parse(self) -> str:
-        # Inside a wrapper, anything that trails the value is a syntax error or a second element.
-        wrapped = f"""concat('{{"value":[', {self.text}, '],"complete":true}}')"""
-        schema = f"value array<{self.shape.parsed_type}>, complete boolean, error string"
+        text = self.text
+        if MONEY in self.shape.column_type:
+            # Parsing forgets how a number was spelt. One that is not plain gets a value that is no amount.
+            text = f"regexp_replace({text}, r'{_UNPLAIN_NUMBER}', '$1.001')"
+        # Inside a wrapper, anything that trails the value is a syntax error or a further key.
+        wrapped = f"""concat('{{"{_SEAL}":{{"value":', {text}, ',"{_SEAL}":null}}}}')"""
+        schema = f"{_SEAL} map<string, {self.shape.parsed_type}>, error string"
         return f"from_json(if({self.only_if}, {wrapped}, NULL), '{schema}', {_STRICT_SYNTAX})"
 
     @property
     def root(self) -> str:
         """The parsed value, before any conversion."""
-        return f"get({self.name}.value, 0)"
+        return f"get(map_values({self.name}.{_SEAL}), 0)"
 
     @property
     def is_well_formed(self) -> str:
         """Whether the text is exactly one JSON value of the shape. Never null."""
-        is_whole = f"{self.name}.complete AND {self.name}.error IS NULL AND size({self.name}.value) = 1"
+        is_whole = f"map_keys({self.name}.{_SEAL}) = array('value', '{_SEAL}') AND {self.name}.error IS NULL"
         # Unlike AND, a branch keeps the field checks from running on rows that were not parsed.
-        return f"(if({is_whole}, {self.shape.check(self.root, self.text)}, NULL) IS TRUE)"
+        return f"(if({is_whole}, {self.shape.check(self.root)}, NULL) IS TRUE)"
 
     @property
     def value(self) -> str:

@@ -12,7 +12,7 @@ from platewise.operators.event_types import BILL_EVENTS, ORDER_EVENTS, ORDER_PLA
 from platewise.plans.exchange.transfers import decode_events
 from platewise.sources.export import Export
 from platewise.sources.warehouse import Warehouse
-from tests.rows import billed, delivered, frame, moved, paid, placed, uid, values
+from tests.rows import at, billed, delivered, frame, moved, paid, placed, uid, values
 
 GOOD = json.dumps(placed("a", ("soup", 2, "4.50"), special_instructions="hot"))
 
@@ -36,10 +36,13 @@ def test_each_kind_of_fault_gets_its_outcome(spark):
             edited("order.placed", "\\u006frder.placed"),
             edited('"hot"', "null"),
             edited('"data": {', '"error": 1, "data": {"extra": {"total_amount": 1.230, "a": 1, "a": 2}, '),
+            edited(total, '"meta": {"total_amount": 1.234}, "total_amount": 9.00'),
             *[edited(total, f'"total_amount": {text}') for text in ("9", "12345678.90", '"-0.5"')],
         ],
         "NO_PAYLOAD": [None],
         "BAD_JSON": ["", " ", "{oops", GOOD[:-1], f"{GOOD} x", GOOD * 2, f"{GOOD},{GOOD}", f"{GOOD}]}}"]
+        + [GOOD + tail for tail in ('],"x":[1', ',"x":1', ',"value":1', '},"x":{"y":1', "}}")]
+        + [edited('"hot"', "1e5e5"), edited('"hot"', "01.000")]
         + [GOOD.replace('"', "'"), edited('"hot"', "NaN"), edited("hot", "raw\nbreak"), edited("hot", "\\x")],
         "NO_TYPE": ["null", "7", '"order.placed"', "{}", f"[{GOOD}]", edited('"order.placed"', "7")],
         "IGNORED": [edited("order.placed", "Order.Placed"), json.dumps(paid("a", 0))],
@@ -52,6 +55,9 @@ def test_each_kind_of_fault_gets_its_outcome(spark):
             edited('"items": [', '"items": [null, '),
             edited('"items": [', '"items": null, "other": ['),
             edited("+00:00", ""),
+            edited("+00:00", "+24:00"),
+            edited("00:00:00", "00:00:61"),
+            edited(total, '"total_amoun\\u0074": 9.000'),
             edited("2025-02-01", "2025-02-30"),
             *[
                 edited('"quantity": 2', f'"quantity": {text}')
@@ -84,6 +90,29 @@ def test_random_damage_is_bad_json_exactly_when_a_strict_parser_says_so(spark):
     assert [payload for payload, outcome in verdicts if (outcome != "BAD_JSON") != parses(payload)] == []
 
 
+def test_extra_fields_change_nothing_and_trailing_text_is_always_bad_json(spark):
+    def anything(dice: random.Random, depth: int) -> str:
+        names = dice.choices(["total_amount", "subtotal", "value", "error"], k=dice.randrange(3) if depth else 0)
+        nested = ", ".join(f'"{name}" : {anything(dice, depth - 1)}' for name in names)
+        return dice.choice(["1.234", "9e0", "-0.5E+3", '":1e5"', "null", f"{{{nested}}}", f"[{{{nested}}}]"])
+
+    dice, said = random.Random(0), 'a":1.2345 b\\":2e3'
+    plain = json.dumps(placed("a", total_amount=9.5, special_instructions=said))
+    extended = [plain.replace('"data": {', f'"data": {{"extra": {anything(dice, 3)}, ') for _ in range(500)]
+    decoded = events.decode(frame(spark, "event_log", delivered(*extended)), ORDER_PLACED)
+    assert values(decoded, "total_amount", "special_instructions") == [(Decimal("9.50"), said)] * 500
+
+    pieces = [*"{}[],:1", '"value"', ',"x":', "null"]
+    tails = ["".join(dice.choices(pieces, k=dice.randint(1, 5))) for _ in range(3000)]
+    assert set(outcomes(spark, [GOOD + tail for tail in tails])) == {"BAD_JSON"}
+
+
+def test_leap_seconds_and_the_widest_offsets_are_times(spark):
+    spellings = ["2025-01-31T23:59:60.5Z", "2025-02-01T23:00:00.5+23:00", "2025-01-31T00:30:00.5000009-23:30"]
+    log = frame(spark, "event_log", delivered(*[placed("a", placed_at=text) for text in spellings]))
+    assert values(events.decode(log, ORDER_PLACED), "placed_at") == [at(0.5)] * 3
+
+
 def test_times_are_cut_to_microseconds_and_numeric_money_stays_exact(spark):
     event = placed("a", total_amount=99999999.99, placed_at="2025-01-01t01:29:59.999999999+01:30")
     decoded = events.decode(frame(spark, "event_log", delivered(event)), ORDER_PLACED)
