@@ -15,7 +15,7 @@ from platewise.operators.event_types import BILL_GENERATED, BILL_PAID
 from platewise.operators.events import encode
 from platewise.operators.keyed import REQUEST_ORDER, join_skewed, oldest_per_key, requests_of_kind
 from platewise.operators.lifecycle import apply_last_accepted
-from platewise.operators.sequences import Previous, with_running
+from platewise.operators.sequences import Previous, running_along
 from platewise.session import materialize
 
 BILL_AMOUNTS = ("subtotal", "tax_amount", "discount_amount", "total_amount")
@@ -86,17 +86,16 @@ def judge_bill_commands(commands: DataFrame, bills: DataFrame) -> DataFrame:
         ("NOT_FOUND", ~has_bill),
         ("ALREADY_PAID", is_payment & (F.coalesce("left_status", "status") == "PAID")),
     )
-    judged = materialize(
-        with_running(billed, "order_id", REQUEST_ORDER, left_status=Previous(leaves_status)).withColumns(
-            {"verdict": verdict, "status": F.coalesce(leaves_status, "left_status", "status")}
-        )
+    with_running = running_along(billed, "order_id", REQUEST_ORDER)
+    judged = with_running(billed, left_status=Previous(leaves_status)).withColumns(
+        {"verdict": verdict, "status": F.coalesce(leaves_status, "left_status", "status")}
     )
 
     offer = F.struct(F.col("offered_method").alias("payment_method"), F.col("ts").alias("paid_at"))
     own_payment = F.when(is_accepted() & is_payment, offer)
     payment = F.coalesce(own_payment, "earlier_payment", F.struct("payment_method", "paid_at"))
     return (
-        with_running(judged, "order_id", REQUEST_ORDER, earlier_payment=Previous(own_payment))
+        with_running(judged, earlier_payment=Previous(own_payment))
         .withColumns({"payment_method": payment.payment_method, "paid_at": payment.paid_at})
         .drop("left_status", "earlier_payment")
     )

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.operators.sequences import newest_first, with_position
+from platewise.operators.keyed import join_skewed
+from platewise.operators.sequences import SLICE, newest_first, with_position, with_slices
 
 DISPLAY_ORDER = ("display_order", "created_at", "id")
+FOOD_ORDER = ("name", "id")
 
 
 def newest_per(rows: DataFrame, key: str) -> DataFrame:
@@ -17,7 +19,7 @@ def newest_per(rows: DataFrame, key: str) -> DataFrame:
 
 def available_foods_per(foods: DataFrame, key: str) -> DataFrame:
     """The orderable foods of each restaurant or category, by name in code point order."""
-    return with_position(foods.where("is_available"), key, ["name", "id"])
+    return with_position(foods.where("is_available"), key, FOOD_ORDER)
 
 
 def categories_in_display_order(categories: DataFrame) -> DataFrame:
@@ -33,16 +35,18 @@ def lines_in_order(items: DataFrame) -> DataFrame:
 def ticket_list(tickets: DataFrame) -> DataFrame:
     """All tickets newest first, with ``status_position`` among those of the same status.
 
-    Every ticket joins two queues, the whole list and that of its status, and both are numbered in
-    one pass.
+    The list is cut into slices that are numbered side by side. Counts per slice and status, which are
+    few, say where each slice's numbers begin.
     """
-    queues = tickets.withColumn("queue", F.explode(F.array(F.lit(None), "status")))
-    in_whole_list = F.isnull("queue")
+    order = [newest_first("created_at"), "id"]
+    sliced = with_slices(tickets.withColumn("queue", F.lit("all")), "queue", order)
+    by_slice, in_slice = Window.orderBy(SLICE).rangeBetween(Window.unboundedPreceding, -1), Window.orderBy(*order)
+    queues = {"position": "queue", "status_position": "status"}
+    earlier = {name: F.sum("count").over(by_slice.partitionBy(key)) for name, key in queues.items()}
+    offsets = sliced.groupBy("queue", SLICE, "status").count().withColumns(earlier).fillna(0, list(queues))
+    places = {name: F.row_number().over(in_slice.partitionBy(SLICE, key)) for name, key in queues.items()}
     return (
-        newest_per(queues, "queue")
-        .groupBy(*tickets.columns)
-        .agg(
-            F.max(F.when(in_whole_list, F.col("position"))).alias("position"),
-            F.max(F.when(~in_whole_list, F.col("position"))).alias("status_position"),
-        )
+        join_skewed(sliced, offsets, ["queue", SLICE, "status"])
+        .repartition(SLICE)
+        .select(*tickets.columns, *[(F.col(name) + place).alias(name) for name, place in places.items()])
     )

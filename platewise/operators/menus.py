@@ -2,44 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.operators.keyed import join_skewed, stacked
-from platewise.operators.listings import DISPLAY_ORDER, available_foods_per
-from platewise.operators.sequences import RunningSum, with_running
+from platewise.operators.keyed import join_skewed
+from platewise.operators.listings import DISPLAY_ORDER, FOOD_ORDER
 from platewise.session import materialize
 
-ENTRIES_PER_PAGE = 10_000
-
 
-def nest_menus(
-    restaurants: DataFrame, categories: DataFrame, foods: DataFrame, entries_per_page: int = ENTRIES_PER_PAGE
-) -> DataFrame:
-    """One document ``(restaurant_id, page, restaurant, categories)`` per restaurant, inactive ones too.
+def nest_menus(restaurants: DataFrame, categories: DataFrame, foods: DataFrame) -> DataFrame:
+    """One document ``(restaurant_id, restaurant, categories)`` per restaurant, inactive ones too.
 
     Categories come in display order and their ``foods`` by name, each as its full row with its
-    ``position`` from 1. A menu with more than ``entries_per_page`` foods and empty categories goes
-    on in further documents with ``page`` 2, 3 and so on, so no row outgrows a task.
+    ``position`` from 1. A menu is one row however long it is.
     """
-    active = categories.where("is_active")
-    sections = (
-        _entries(active, foods)
-        .withColumn("page", F.ceil(F.col("entry_no") / entries_per_page).cast("int"))
-        .groupBy("restaurant_id", "page", "category")
-        .agg(F.sort_array(F.collect_list("food")).alias("foods"))
-    )
-    pages = sections.groupBy("restaurant_id", "page").agg(
-        F.sort_array(F.collect_list(F.col("category").withField("foods", F.col("foods")))).alias("categories")
-    )
+    listed = foods.where("is_available")
+    food_lists = listed.groupBy(F.col("category_id").alias("id")).agg(_numbered(listed, FOOD_ORDER, "foods"))
+    sections = _with_list(categories.where("is_active"), food_lists, "id", "foods")
+    menus = sections.groupBy("restaurant_id").agg(_numbered(sections, DISPLAY_ORDER, "categories"))
     headings = restaurants.select(F.col("id").alias("restaurant_id"), F.struct("*").alias("restaurant"))
-    blank = headings.join(active.select("restaurant_id").distinct(), "restaurant_id", "left_anti")
-    no_categories = F.array().cast(pages.schema["categories"].dataType)
-    return (
-        pages.join(headings, "restaurant_id")
-        .unionByName(blank.withColumns({"page": F.lit(1), "categories": no_categories}))
-        .select("restaurant_id", "page", "restaurant", "categories")
-    )
+    return _with_list(headings, menus, "restaurant_id", "categories")
 
 
 def rebuild_menus(
@@ -78,25 +62,11 @@ def flatten_menus(menus: DataFrame, *extra_columns: str) -> DataFrame:
     )
 
 
-def _entries(categories: DataFrame, foods: DataFrame) -> DataFrame:
-    """One row per available food and per category without any, with its ``entry_no`` in the menu."""
-    food_counts = foods.where("is_available").groupBy("category_id").count().toDF("id", "food_count")
-    size = F.coalesce("food_count", F.lit(1))
-    placed = with_running(
-        materialize(categories.join(food_counts, "id", "left")),
-        "restaurant_id",
-        DISPLAY_ORDER,
-        position=RunningSum(F.lit(1)),
-        last_entry_no=RunningSum(size),
-    ).select(
-        "restaurant_id",
-        F.col("id").alias("category_id"),
-        F.struct("position", *categories.columns).alias("category"),
-        (F.col("last_entry_no") - size).alias("entries_before"),
-        "food_count",
-    )
-    listed = available_foods_per(foods, "category_id").select(
-        "category_id", F.struct("position", *foods.columns).alias("food")
-    )
-    entries = stacked([join_skewed(listed, placed, "category_id"), placed.where(F.isnull("food_count"))])
-    return entries.withColumn("entry_no", F.col("entries_before") + F.coalesce("food.position", F.lit(1)))
+def _numbered(rows: DataFrame, order: Sequence[str], name: str) -> Column:
+    """Aggregate: the whole rows as a list in this order, each with its ``position``."""
+    in_order = F.sort_array(F.collect_list(F.struct(*order, F.struct(*rows.columns).alias("row"))))
+    return F.transform(in_order, lambda entry, index: entry.row.withField("position", index + 1)).alias(name)
+
+
+def _with_list(parents: DataFrame, lists: DataFrame, key: str, name: str) -> DataFrame:
+    return parents.join(lists, key, "left").withColumn(name, F.coalesce(name, F.array()))

@@ -12,8 +12,9 @@ ascending and must be unique within a key.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -76,6 +77,10 @@ class _Slicing:
     is_hot: Column
     number: Column
 
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        # A generator hides the search from constraint inference, which can copy it across a join and then fail.
+        return rows.withColumn(SLICE, F.explode(F.array(self.number)))
+
 
 def newest_first(instant: Column | str) -> Column:
     """An ascending sort key that puts later instants first."""
@@ -85,16 +90,29 @@ def newest_first(instant: Column | str) -> Column:
 def with_slices(rows: DataFrame, key: str, order: Order) -> DataFrame:
     """Add ``SLICE``: ``UNSLICED`` for ordinary keys, for hot keys a number that rises along the order."""
     slicing = _plan_slices(rows, key, order)
-    return rows.withColumn(SLICE, slicing.number if slicing else F.lit(UNSLICED))
+    return slicing.add_to(rows) if slicing else rows.withColumn(SLICE, F.lit(UNSLICED))
 
 
 def with_running(rows: DataFrame, key: str, order: Order, **measures: Measure) -> DataFrame:
     """Add one column per measure, computed along each key's rows."""
-    slicing = _plan_slices(rows, key, order)
+    return running_along(rows, key, order)(rows, **measures)
+
+
+def running_along(rows: DataFrame, key: str, order: Order, ties: Order = ()) -> Callable[..., DataFrame]:
+    """``with_running`` with the slices planned once, for measures that build on earlier ones.
+
+    ``ties`` continue the order but are never sampled, so they may be large values.
+    """
+    return partial(_with_measures, _plan_slices(rows, key, order), key, [*order, *ties])
+
+
+def _with_measures(
+    slicing: _Slicing | None, key: str, order: Order, rows: DataFrame, /, **measures: Measure
+) -> DataFrame:
     if slicing is None:
         return _fold_within(rows, Window.partitionBy(key).orderBy(*order), measures)
 
-    sliced = rows.withColumn(SLICE, slicing.number)
+    sliced = slicing.add_to(rows)
     summaries = (
         sliced.where(slicing.is_hot)
         .groupBy(key, SLICE)

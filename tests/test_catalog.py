@@ -5,15 +5,12 @@ from __future__ import annotations
 import pytest
 
 from platewise.domain import MENU_TOPIC
-from platewise.operators import catalog, events, menus
+from platewise.operators import catalog, events
 from platewise.operators.event_types import MENU_EVENTS
 from platewise.plans.catalog import changes
 from platewise.plans.catalog.menus import build_menus, refresh_menus
-from platewise.session import materialize
-from platewise.sources.export import Export
 from platewise.sources.warehouse import Warehouse
 from tests import rows
-from tests.comparison import assert_matches_statement
 from tests.messy_platform import messy_tables
 from tests.rows import Row, frame, numbered, uid, values
 
@@ -113,13 +110,12 @@ def test_menu_documents_nest_full_rows_and_keep_empty_lists(spark, export, out_d
     ]
 
 
-def test_a_huge_menu_continues_on_further_pages(spark, messy_dir):
-    tables = [Export(spark, messy_dir).read(entity.table) for entity in catalog.ENTITIES]
-    paged = materialize(menus.nest_menus(*tables, entries_per_page=7))
-    assert max(values(paged, "page")) > 5
-    page_sizes = menus.flatten_menus(paged, "page").groupBy("restaurant_id", "page").count()
-    assert max(values(page_sizes, "count")) == 7
-    assert_matches_statement(menus.flatten_menus(paged), "build_menus", messy_dir)
+def test_a_huge_menu_is_one_document(spark, export, out_dir):
+    names = [f"dish {number:05}" for number in range(10_001)]
+    tables = {"restaurants": [rows.restaurant("diner")], "food_categories": [rows.category("mains")]}
+    build_menus(spark, export(**tables, foods=map(rows.food, reversed(names))), out_dir)
+    ((mains,),) = values(Warehouse(spark, out_dir).snapshot("menus").read(), "categories")
+    assert [dish["name"] for dish in mains["foods"]] == names
 
 
 def test_a_refresh_carries_untouched_menus_over_and_can_be_repeated(spark, export, out_dir):
