@@ -5,9 +5,9 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timezone
-from typing import Any, get_args, get_type_hints
+from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import SparkSession
 
@@ -16,8 +16,8 @@ from platewise.session import session_builder
 from platewise.streaming.consumer import Pace
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    options = vars(build_parser(jobs).parse_args(argv))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("platewise").setLevel(logging.INFO)
     run(session_builder(f"platewise {options['job'].__name__}").getOrCreate(), **options)
@@ -34,10 +34,10 @@ def run(spark: SparkSession, job: Job, result: str | None, **arguments: Any) ->
         rows.show(truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="platewise", description="Run one job on an input folder.")
     subcommands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in (folder_jobs() | live_jobs()).items():
+    for name, job in (jobs or folder_jobs() | live_jobs()).items():
         description = inspect.getdoc(job)
         command = subcommands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -57,8 +57,13 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
         option, convert = f"--{parameter.name.replace('_', '-')}", _converter(hints[parameter.name])
         if parameter.default is parameter.empty:
             command.add_argument(option, type=convert, required=True)
+        elif convert is bool:
+            command.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
         else:
-            command.add_argument(option, type=convert, default=parameter.default, help="default: %(default)s")
+            count = "+" if get_origin(hints[parameter.name]) is Sequence else None
+            command.add_argument(
+                option, type=convert, nargs=count, default=parameter.default, help="default: %(default)s"
+            )
 
 
 def _converter(hint: Any) -> Callable[[str], Any]:

@@ -17,15 +17,15 @@ Job = Callable[..., DataFrame]
 def folder_jobs() -> dict[str, Job]:
     """The batch and streaming jobs that need nothing but an input folder."""
     batch_modules = [found.name for found in walk_packages(plans.__path__, f"{plans.__name__}.")]
-    return _jobs_in(*batch_modules, "platewise.streaming.jobs")
+    return jobs_in(*batch_modules, "platewise.streaming.jobs")
 
 
 def live_jobs() -> dict[str, Job]:
     """The jobs that need a database or a broker."""
-    return _jobs_in("platewise.live")
+    return jobs_in("platewise.live")
 
 
-def _jobs_in(*modules: str) -> dict[str, Job]:
+def jobs_in(*modules: str) -> dict[str, Job]:
     found = dict(job for module in modules for job in inspect.getmembers(import_module(module), _is_job))
     return dict(sorted(found.items()))
 

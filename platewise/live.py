@@ -9,10 +9,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platewise.domain import BILL_TOPIC, ORDER_TOPIC, TOPICS
 from platewise.operators.keyed import stacked
 from platewise.operators.sequences import with_position
+from platewise.plans.state import Platform
 from platewise.schemas import SERVICE_TABLES
 from platewise.session import materialize
 from platewise.sources.database import Database
@@ -53,19 +55,22 @@ def export_database(spark: SparkSession, data_dir: str, url: str) -> DataFrame:
 def update_database(spark: SparkSession, data_dir: str, out_dir: str, url: str) -> DataFrame:
     """Write back the rows that jobs on ``data_dir`` have added or changed in ``out_dir``.
 
-    This covers the service tables that batch jobs have replaced there. They go parents first, each
-    in one transaction, and a repeat is harmless. The rows overwrite whatever the services did to
-    them since the export. Returns how many went to each table.
+    All tables go in one transaction, parents first, and a repeat is harmless. A row that a service has changed
+    since the export is left as it is. Returns how many ``rows`` each table was offered and how many it took.
     """
-    database, export = Database(spark, url, _options(spark, "jdbc")), Export(spark, data_dir)
-    written = {}
-    for name, table in DATABASE_TABLES.items():
-        before, after = export.read(name), Warehouse(spark, out_dir).snapshot(name)
-        changed = materialize(after.read().subtract(before)) if after.commits() else before.limit(0)
-        if not changed.isEmpty():
-            database.upsert(changed.drop("line_no").withColumnsRenamed(DATABASE_COLUMNS), table)
-        written[name] = changed
-    return _row_counts(written)
+    platform = Platform(spark, data_dir, out_dir)
+    changes = {name: materialize(platform.changes(name)) for name in DATABASE_TABLES}
+    taken = Database(spark, url, _options(spark, "jdbc")).apply(
+        {
+            DATABASE_TABLES[name]: rows.drop("line_no", "action").withColumnsRenamed(DATABASE_COLUMNS)
+            for name, rows in changes.items()
+            if not rows.isEmpty()
+        }
+    )
+    return stacked(
+        _row_counts({name: changes[name]}).withColumn("applied", F.lit(taken.get(table, 0)))
+        for name, table in DATABASE_TABLES.items()
+    )
 
 
 def consume_broker(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from platewise.domain import CODE_LENGTH, CODE_LIFETIME_SECONDS, MAX_EMAIL_LENGTH, USER_ROLES
 from platewise.functions.ids import derived_id
 from platewise.functions.rules import OK, fails, first_that_holds, holds, is_accepted
-from platewise.functions.times import period_number, plus_seconds
+from platewise.functions.times import period_number, plus_seconds, utc_date
 from platewise.operators.event_types import LOGIN_SUCCESS, USER_DEACTIVATED
 from platewise.operators.events import encode
 from platewise.operators.keyed import REQUEST_ORDER, join_skewed, oldest_per_key, requests_of_kind, stacked
@@ -20,6 +20,7 @@ from platewise.session import materialize
 CODE_REQUESTS = ("issue", "verify")
 WRONG_CODE = "INVALID_CODE"
 NO_CODE = "NOT_FOUND_OR_EXPIRED"
+ACTIVITY_WINDOWS = {"weekly_users": 7, "monthly_users": 30}
 
 # An address as the HTML standard defines it, with a local name of at most 64 characters.
 _DOMAIN_LABEL = "[A-Za-z0-9](?:[A-Za-z0-9-]{0,61}[A-Za-z0-9])?"
@@ -77,6 +78,14 @@ def successful_attempts(requests: DataFrame) -> DataFrame:
     return attempts.where(F.col("outcome") == OK).drop("outcome", "issue_seq")
 
 
+def judge_further(requests: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add the ``outcome`` of each attempt to valid requests, which may use the codes that ``earlier`` ones left."""
+    start = requests.agg(F.min(F.unix_micros("ts"))).first()[0]
+    unexpired = earlier.where(F.col("ts") > plus_seconds(F.timestamp_micros(F.lit(start)), -CODE_LIFETIME_SECONDS))
+    attempts = judge_attempts(requests.unionByName(unexpired.select(*requests.columns)))
+    return requests.join(attempts.select("seq", "ts", "email", "outcome"), ["seq", "ts", "email"], "left")
+
+
 def code_counters(valid_requests: DataFrame) -> DataFrame:
     """Per email, how many codes were issued and how the attempts ended."""
     issues = valid_requests.where(F.col("kind") == "issue").select("email")
@@ -98,20 +107,23 @@ def merge_successes(users: DataFrame, successes: DataFrame) -> DataFrame:
     """The accounts after these successful attempts; ``is_new`` marks those that they created.
 
     The first success of an unknown email creates its account with the role it asked for. Later
-    ones only move the verification time, even of an inactive account.
+    ones only move the verification time, even of an inactive account. Of several accounts with one
+    email, the oldest takes its successes.
     """
     verified = successes.groupBy("email").agg(
         F.min(F.struct(*REQUEST_ORDER, "user_role")).alias("first"), F.max("ts").alias("last_ts")
     )
-    return users.join(verified, "email", "full").select(
-        F.coalesce("id", derived_id("user", "email")).alias("id"),
+    owned = verified.join(oldest_per_key(users, "email").select("email", "id"), "email", "left")
+    stamps = owned.withColumn("id", F.coalesce("id", derived_id("user", "email")))
+    return users.join(stamps, ["id", "email"], "full").select(
+        "id",
         "email",
         F.coalesce("user_role", "first.user_role").alias("user_role"),
         F.coalesce("is_active", F.lit(True)).alias("is_active"),
         F.coalesce("last_ts", "last_verified_at").alias("last_verified_at"),
         F.coalesce("created_at", "first.ts").alias("created_at"),
         F.coalesce("last_ts", "updated_at").alias("updated_at"),
-        F.isnull("id").alias("is_new"),
+        F.isnull("created_at").alias("is_new"),
     )
 
 
@@ -147,10 +159,27 @@ def deactivate(users: DataFrame, is_chosen: Column, at: datetime) -> DataFrame:
     )
 
 
-def deactivate_users(users: DataFrame, ids: DataFrame, at: datetime) -> DataFrame:
-    """``deactivate`` for the accounts whose ``id`` is in ``ids``."""
-    marked = users.join(ids.select("id", F.lit(True).alias("chosen")).distinct(), "id", "left")
-    return deactivate(marked, F.col("chosen"), at).drop("chosen")
+def deactivate_requested(users: DataFrame, requests: DataFrame) -> DataFrame:
+    """The accounts after requests of ``id`` and ``ts``, with their number of ``requests`` and the ``outcome``.
+
+    A requested account gets the time of its latest request, even if it was inactive already. An unknown id
+    gives a row with the outcome NOT_FOUND, which is no account.
+    """
+    asked = requests.groupBy("id").agg(F.count("*").alias("requests"), F.max("ts").alias("last_ts"))
+    outcome = first_that_holds(
+        ("NOT_FOUND", F.isnull("is_active")),
+        ("KEPT", F.isnull("requests")),
+        ("ALREADY_INACTIVE", ~F.col("is_active")),
+        otherwise="DEACTIVATED",
+    )
+    return users.join(asked, "id", "full").withColumns(
+        {
+            "outcome": outcome,
+            "is_active": F.when(F.isnotnull("is_active"), F.col("is_active") & F.isnull("requests")),
+            "updated_at": F.when(F.isnotnull("is_active"), F.coalesce("last_ts", "updated_at")),
+            "requests": F.coalesce("requests", F.lit(0)),
+        }
+    )
 
 
 def deactivation_messages(users: DataFrame) -> DataFrame:
@@ -190,3 +219,33 @@ def failure_bursts(attempts: DataFrame, gap_seconds: int, min_failures: int) ->
         .where(F.col("failures") >= min_failures)
         .drop("burst")
     )
+
+
+def daily_activity(logins: DataFrame) -> DataFrame:
+    """Per ``user_role`` and day with logins, the exact number of users on that day and in its trailing windows.
+
+    A login keeps its user in a window for that window's length, less what the user's login before it covers
+    already. So every active day adds one step up and one down, and the windows are running sums of these.
+    """
+    day = F.col("day")
+    visits = (
+        logins.groupBy(F.col("role").alias("user_role"), "user_id", utc_date("event_time").alias("day"))
+        .agg(F.count("*").alias("logins"))
+        .withColumn("previous", F.lag(day).over(Window.partitionBy("user_role", "user_id").orderBy(day)))
+    )
+    steps = [(day, "logins", F.col("logins")), (day, "daily_users", 1), (day, "first_seen_users", F.isnull("previous"))]
+    for name, days in ACTIVITY_WINDOWS.items():
+        steps += [(F.greatest(day, F.date_add("previous", days)), name, 1), (F.date_add(day, days), name, -1)]
+    entries = [
+        F.struct(on.alias("day"), F.lit(name).alias("measure"), F.lit(step).cast("bigint").alias("step"))
+        for on, name, step in steps
+    ]
+    so_far = Window.partitionBy("user_role").orderBy(day)
+    measures = ["logins", "daily_users", *ACTIVITY_WINDOWS, "first_seen_users"]
+    return (
+        visits.select("user_role", F.inline(F.array(*entries)))
+        .groupBy("user_role", "day")
+        .agg(*[F.sum(F.when(F.col("measure") == name, F.col("step"))).alias(name) for name in measures])
+        .withColumns({name: F.sum(name).over(so_far) for name in ACTIVITY_WINDOWS})
+        .where(F.isnotnull("logins"))
+    )

@@ -19,7 +19,7 @@ from platewise.functions.json_shapes import (
 )
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class EventType:
     """One kind of event. ``key`` names the field whose value is the message key."""
 

@@ -6,6 +6,7 @@ A log has the columns ``seq, received_at, topic, msg_key, payload``. A typed eve
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -33,7 +34,8 @@ from platewise.operators.event_types import (
 )
 from platewise.operators.keyed import first_per_key
 
-IGNORED = "IGNORED"
+IGNORED, BROKEN = "IGNORED", "BROKEN"
+TRAY = "tray"
 
 
 def decode(log: DataFrame, *types: EventType, keep: Sequence[str] = ("seq",)) -> DataFrame:
@@ -81,9 +83,37 @@ def payments(log: DataFrame) -> DataFrame:
     return first_deliveries(log, BILL_PAID)
 
 
+def decode_together(log: DataFrame, types: Sequence[EventType]) -> DataFrame:
+    """The well-formed events of several types from one pass over the log, redeliveries included.
+
+    Each has its ``seq``, its ``event_type``, its ``identity`` and the columns of all the types, null where
+    its own has none.
+    """
+    wanted = log.where(" OR ".join(f"({_may_hold([kind])})" for kind in types))
+    documents, checks, cases = _one_document_each(types), [], defaultdict(list)
+    for kind, document in zip(types, documents):
+        checks.append(f"WHEN {document.is_well_formed} THEN array('{kind.name}')")
+        values = _typed_values(kind, document)
+        for name, value in (values | {"identity": values[kind.identity]}).items():
+            cases[name].append(f"WHEN '{kind.name}' THEN {value}")
+    columns = [f"CASE event_type {' '.join(branches)} END AS {name}" for name, branches in cases.items()]
+    return (
+        with_documents(wanted, *documents)
+        .selectExpr("*", f"explode(CASE {' '.join(checks)} END) AS event_type")
+        .selectExpr("seq", "event_type", *columns)
+    )
+
+
+def history(log: DataFrame, origin: EventType, update: EventType) -> DataFrame:
+    """The first deliveries of the events that create and that change orders or bills, told by ``is_update``."""
+    events = decode_together(log, [origin, update]).withColumn("is_update", F.col("event_type") == update.name)
+    keyed = events.withColumn("identity", F.struct("is_update", "identity")).drop("event_type")
+    return first_per_key(keyed, "identity").drop("identity")
+
+
 def with_typed_events(log: DataFrame, types: Sequence[EventType]) -> DataFrame:
     """Every message, with a struct column per type that is filled if it is a well-formed event of it."""
-    documents = [_document(f"_{kind.label}", [kind], only_if=_may_hold([kind])) for kind in types]
+    documents = _one_document_each(types)
     structs = [
         f"if({document.is_well_formed}, struct({', '.join(_typed_columns(kind, document))}), NULL)"
         f" AS {kind.label}"
@@ -97,17 +127,17 @@ def classify(log: DataFrame, types: Sequence[EventType]) -> DataFrame:
 
     The outcome is OK, NO_PAYLOAD, BAD_JSON, NO_TYPE, IGNORED (a type that is not expected on the
     topic) or BAD_FIELDS. Only messages that are not OK keep their payload, which is parsed again
-    to tell these apart.
+    to tell these apart. ``TRAY``, by which to partition them, is the name of the type, IGNORED or BROKEN.
     """
     topics = sorted({kind.topic for kind in types})
     recognised = first_that_holds(*[(kind.name, F.isnotnull(kind.label)) for kind in types], otherwise=None)
     header = Document("_header", "payload", Record({"event_type": TEXT}))
-    any_value = Document("_any", "payload", ANYTHING)
+    any_value = Document("_any", "payload", ANYTHING, only_if="event_type IS NULL")
     expected = ", ".join(f"array('{kind.topic}', '{kind.name}')" for kind in types)
     outcome = first_that_holds(
         (OK, F.isnotnull("_recognised")),
         ("NO_PAYLOAD", F.isnull("payload")),
-        ("BAD_JSON", ~F.expr(any_value.is_well_formed)),
+        ("BAD_JSON", F.isnull("event_type") & ~F.expr(any_value.is_well_formed)),
         ("NO_TYPE", F.isnull("event_type")),
         (IGNORED, F.expr(f"array(topic, event_type) NOT IN ({expected})")),
         otherwise="BAD_FIELDS",
@@ -115,21 +145,18 @@ def classify(log: DataFrame, types: Sequence[EventType]) -> DataFrame:
     return (
         with_typed_events(log.where(F.col("topic").isin(topics)), types)
         .withColumns({"_recognised": recognised, "payload": F.when(recognised.isNull(), F.col("payload"))})
-        .transform(with_documents, header, any_value)
+        .transform(with_documents, header)
         .withColumn("event_type", F.coalesce("_recognised", F.expr(header.value)["event_type"]))
+        .transform(with_documents, any_value)
         .withColumn("outcome", outcome)
+        .withColumn(TRAY, F.coalesce("_recognised", F.when(F.col("outcome") == IGNORED, IGNORED).otherwise(BROKEN)))
         .drop("_recognised", header.name, any_value.name)
     )
 
 
-def without_type(log: DataFrame, unwanted: EventType, wanted: EventType) -> DataFrame:
-    """Drop, unparsed, the messages that name the unwanted type and cannot be of the wanted one."""
-    return log.where(f"contains(payload, '{unwanted.name}') IS NOT TRUE OR {_may_hold([wanted])}")
-
-
 def events_of(classified: DataFrame, kind: EventType) -> DataFrame:
     """The typed events of one type among classified messages, redeliveries included."""
-    return classified.where(F.col(kind.label).isNotNull()).select("seq", f"{kind.label}.*")
+    return classified.where(F.col(TRAY) == kind.name).select("seq", f"{kind.label}.*")
 
 
 def shared_field(name: str, types: Sequence[EventType]) -> Column:
@@ -139,7 +166,7 @@ def shared_field(name: str, types: Sequence[EventType]) -> Column:
 
 def dead_letters(classified: DataFrame) -> DataFrame:
     """The broken messages as they came, with the ``reason``. Unexpected types are not broken."""
-    return classified.where(~F.col("outcome").isin(OK, IGNORED)).select(
+    return classified.where(F.col(TRAY) == BROKEN).select(
         "seq", "received_at", "topic", "msg_key", "payload", F.col("outcome").alias("reason")
     )
 
@@ -191,8 +218,16 @@ def _document(name: str, types: Sequence[EventType], only_if: str = "true") -> D
     return Document(name, "payload", Record({**header, **rest}), only_if)
 
 
+def _one_document_each(types: Sequence[EventType]) -> list[Document]:
+    return [_document(f"_{kind.label}", [kind], only_if=_may_hold([kind])) for kind in types]
+
+
 def _typed_columns(kind: EventType, document: Document) -> list[str]:
-    event_time = f"{INSTANT.read(f'{document.root}.timestamp')} AS event_time"
-    if not kind.is_enveloped:
-        return [event_time, *kind.body.columns(document.root)]
-    return [f"{document.root}.event_id AS event_id", event_time, *kind.body.columns(f"{document.root}.data")]
+    return [f"{value} AS {name}" for name, value in _typed_values(kind, document).items()]
+
+
+def _typed_values(kind: EventType, document: Document) -> dict[str, str]:
+    header = {"event_id": f"{document.root}.event_id"} if kind.is_enveloped else {}
+    body = f"{document.root}.data" if kind.is_enveloped else document.root
+    fields = {name: shape.read(f"{body}.{name}") for name, shape in kind.body.fields.items()}
+    return {**header, "event_time": INSTANT.read(f"{document.root}.timestamp"), **fields}

@@ -137,10 +137,19 @@ def item_facts(placements: DataFrame, *extra_columns: str) -> DataFrame:
     )
 
 
-def current_orders(placements: DataFrame, updates: DataFrame) -> DataFrame:
-    """The newest version of each order and its ``version_count``, without building the older ones."""
-    newest = updates.groupBy("order_id").agg(latest("new_status").alias("last"), F.count("*").alias("events"))
-    return placements.join(newest, "order_id", "left").select(
+def current_orders(history: DataFrame) -> DataFrame:
+    """The newest version of each order and its ``version_count``, without building the older ones.
+
+    ``history`` holds each order's placement and, marked ``is_update``, its status events.
+    """
+    is_update = F.col("is_update")
+    fixed = ("user_id", "restaurant_id", "total_amount", "placed_at")
+    orders = history.groupBy("order_id").agg(
+        *[F.max(F.when(~is_update, F.col(name))).alias(name) for name in fixed],
+        F.max(F.when(is_update, F.struct(*EVENT_ORDER, "new_status"))).alias("last"),
+        F.count("*").alias("version_count"),
+    )
+    return orders.where(F.isnotnull("placed_at")).select(
         "order_id",
         "user_id",
         "restaurant_id",
@@ -148,7 +157,7 @@ def current_orders(placements: DataFrame, updates: DataFrame) -> DataFrame:
         "total_amount",
         F.col("placed_at").alias("created_at"),
         F.coalesce("last.event_time", "placed_at").alias("updated_at"),
-        (F.coalesce("events", F.lit(0)) + 1).alias("version_count"),
+        "version_count",
     )
 
 

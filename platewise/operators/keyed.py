@@ -81,14 +81,16 @@ class KeySet:
 
     Up to ``MAX_BROADCAST_KEYS`` keys are broadcast, so that the table is scanned but not shuffled;
     more are joined like any other table. The range of each key column reaches the scan, which then
-    skips older files if the column is a time or a sequence number.
+    skips older files if the column is a time or a sequence number. Other keys allow no such skipping,
+    unless the caller knows a condition ``within`` which all their rows lie.
 
     Keys are held as 64-bit hashes, so once in a great while a foreign key is picked too. It is then
     picked from every table alike, and merely recomputed.
     """
 
-    def __init__(self, rows: DataFrame, *columns: str) -> None:
+    def __init__(self, rows: DataFrame, *columns: str, within: Column | None = None) -> None:
         self._keys = rows.select(*columns).distinct()
+        self._within = F.lit(True) if within is None else within
 
     def pick(self, table: DataFrame) -> DataFrame:
         """The table's rows that have one of the keys."""
@@ -100,7 +102,7 @@ class KeySet:
         key_hash = F.xxhash64(*keys.columns)
         hashes = keys.select(key_hash.alias("_hash"))
         wanted = F.broadcast(hashes) if size <= MAX_BROADCAST_KEYS else hashes
-        return table.join(wanted, key_hash == F.col("_hash"), "left_semi")
+        return table.where(self._within).join(wanted, key_hash == F.col("_hash"), "left_semi")
 
     @cached_property
     def _summary(self) -> tuple[DataFrame, int, dict[str, tuple[Column, Column]]]:

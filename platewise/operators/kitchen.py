@@ -49,7 +49,7 @@ def ticket_summaries(tickets: DataFrame) -> DataFrame:
     )
 
 
-def ready_notices(verdicts: DataFrame, users: DataFrame, restaurants: DataFrame) -> DataFrame:
+def ready_notices(verdicts: DataFrame, users: DataFrame, restaurants: DataFrame, *extra_columns: str) -> DataFrame:
     """One notice per accepted ticket move to READY, provided that the customer has an account."""
     emails = users.select(F.col("id").alias("user_id"), "email")
     names = restaurants.select(F.col("id").alias("restaurant_id"), "name")
@@ -64,5 +64,6 @@ def ready_notices(verdicts: DataFrame, users: DataFrame, restaurants: DataFrame)
             "email",
             F.coalesce("name", F.lit(UNKNOWN_RESTAURANT_NAME)).alias("restaurant_name"),
             F.col("ts").alias("ready_at"),
+            *extra_columns,
         )
     )

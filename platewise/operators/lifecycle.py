@@ -16,13 +16,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.domain import TICKET_STATUSES
+from platewise.functions.ids import derived_id
 from platewise.functions.rules import Rule, fails, first_that_holds, holds, is_accepted
 from platewise.operators.event_types import ORDER_STATUS_UPDATED
 from platewise.operators.events import encode
-from platewise.operators.keyed import REQUEST_ORDER, requests_of_kind
+from platewise.operators.keyed import REQUEST_ORDER, join_skewed, oldest_per_key, requests_of_kind
 from platewise.operators.sequences import SLICE, with_slices
 from platewise.session import materialize
 
+FOLLOWUP_SEQ = 2**62
+
 
 @dataclass(frozen=True)
 class Lifecycle:
@@ -50,6 +53,21 @@ TICKET_LIFECYCLE = Lifecycle(
 )
 
 
+def followups_as_commands(followups: DataFrame, tickets: DataFrame | None = None) -> DataFrame:
+    """Follow-ups, which name only their order, as rows of the command log.
+
+    Their ``seq`` is raised by ``FOLLOWUP_SEQ``, which puts them after the commands of the same moment.
+    Given the ``tickets``, a ticket command goes to its order's oldest.
+    """
+    commands = followups.withColumns({"seq": F.col("seq") + FOLLOWUP_SEQ, "target_id": F.col("order_id")})
+    if tickets is not None:
+        oldest = oldest_per_key(tickets, "order_id").select("order_id", "id")
+        target = F.when(F.col("kind") == "ticket_status", F.coalesce("id", derived_id("ticket", "order_id")))
+        addressed = join_skewed(commands, oldest, "order_id", "left")
+        commands = addressed.withColumn("target_id", target.otherwise(F.col("order_id")))
+    return commands.drop("order_id", "id")
+
+
 def judge_order_commands(commands: DataFrame, orders: DataFrame) -> DataFrame:
     """Each order status command with its ``verdict``, ``status_before`` and ``status_after``."""
     subjects = orders.select("id", "status", "restaurant_id")

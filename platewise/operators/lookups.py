@@ -12,6 +12,8 @@ from platewise.operators.kitchen import with_ticket_items
 from platewise.operators.listings import lines_in_order
 from platewise.session import materialize
 
+USER_PATH = "/internal/users/"
+
 
 def get_requests(access_log: DataFrame, prefix: str, id_name: str, *columns: str) -> DataFrame:
     """The gateway's GET calls for one thing under a path, with its id as ``id_name``."""
@@ -19,6 +21,11 @@ def get_requests(access_log: DataFrame, prefix: str, id_name: str, *columns: str
     return requests_of_kind(asked, ["call"], id_name, *columns).drop("ts")
 
 
+def user_requests(access_log: DataFrame) -> DataFrame:
+    """The services' own calls about one user, with that ``id``."""
+    return requests_of_kind(_with_id_in_path(access_log, USER_PATH, "id"), ["internal"], "id")
+
+
 def look_up(requests: DataFrame, table: DataFrame, key: str, *columns: Column | str) -> DataFrame:
     """Add ``found`` and these columns of the table's row with the request's key, which is unique there."""
     answers = table.select(key, F.struct(*columns).alias("_answer"))
@@ -35,7 +42,7 @@ def find_users(access_log: DataFrame, users: DataFrame) -> DataFrame:
         keyed = accounts.withColumn("wanted", F.col(key))
         return look_up(requests, keyed, "wanted", F.col("id").alias("user_id"), "email", "user_role")
 
-    by_id = answer(_with_id_in_path(access_log, "/internal/users/", "id"), "internal", users, "id")
+    by_id = answer(_with_id_in_path(access_log, USER_PATH, "id"), "internal", users, "id")
     addressed = access_log.where(F.isnotnull("email"))
     by_email = answer(addressed, "verify", oldest_per_key(users, "email"), "email")
     return by_id.unionByName(by_email).drop("ts", "wanted")
@@ -77,6 +84,14 @@ def find_tickets(requests: DataFrame, tickets: DataFrame) -> DataFrame:
     )
 
 
+def find_order_tickets(requests: DataFrame, tickets: DataFrame) -> DataFrame:
+    """The oldest ticket of each requested ``order_id``, and how many tickets the order has."""
+    shown = ["restaurant_id", "status", "items_json", "special_instructions", "updated_at"]
+    oldest = F.min_by(F.struct(F.col("id").alias("ticket_id"), *shown), F.struct("created_at", "id"))
+    per_order = tickets.groupBy("order_id").agg(F.count("*").alias("ticket_count"), oldest.alias("oldest"))
+    return look_up(requests, per_order, "order_id", "ticket_count", "oldest.*").drop("found").fillna(0, "ticket_count")
+
+
 def find_order_details(requests: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """A row per item of each requested ``order_id`` if the asking ``user_id`` placed it.
 

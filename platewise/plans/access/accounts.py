@@ -5,11 +5,17 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platewise.domain import USER_TOPIC
-from platewise.operators import accounts
-from platewise.session import concurrently, materialize
+from platewise.functions.rules import OK, is_accepted
+from platewise.operators import accounts, events
+from platewise.operators.event_types import LOGIN_SUCCESS
+from platewise.operators.lookups import user_requests
+from platewise.plans.state import Platform
+from platewise.session import materialize
 from platewise.sources.export import Export
+from platewise.sources.journal import Journal
 from platewise.sources.warehouse import Warehouse
 
 
@@ -34,12 +40,18 @@ def code_guess_bursts(
     return accounts.failure_bursts(attempts, gap_seconds, min_failures)
 
 
-def upsert_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the accounts table with new users created and known ones stamped by their successful codes."""
-    export = Export(spark, data_dir)
-    merged = materialize(accounts.merge_successes(export.read("user_accounts"), read_successes(export)))
-    Warehouse(spark, out_dir).snapshot("user_accounts").commit(merged.drop("is_new"))
-    return merged.select("email", *merged.drop("email").columns)
+def upsert_users(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, before: datetime | None = None
+) -> DataFrame:
+    """Write the accounts table with new users created and known ones stamped by their successful codes.
+
+    Returns the accounts, with ``is_new`` for those that the export lacks.
+    """
+    platform = Platform(spark, data_dir, out_dir)
+    upsert(platform, platform.requests("access_log", before))
+    exported = platform.export.read("user_accounts").selectExpr("id", "false AS is_new")
+    users = platform.current("user_accounts").join(exported, "id", "left").fillna({"is_new": True})
+    return users.select("email", *users.drop("email").columns)
 
 
 def login_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -58,16 +70,53 @@ def inactivity_sweep(
     hours: float = 2,
 ) -> DataFrame:
     """Deactivate, and announce, the accounts that have not verified for ``hours`` before ``as_of``."""
-    users, warehouse = Export(spark, data_dir).read("user_accounts"), Warehouse(spark, out_dir)
-    swept = accounts.deactivate(users, accounts.is_idle(as_of, hours), as_of)
-    concurrently(
-        spark,
-        lambda: warehouse.snapshot("user_accounts").commit(swept.drop("deactivated")),
-        lambda: warehouse.publish(USER_TOPIC, accounts.deactivation_messages(swept)),
-    )
+    platform = Platform(spark, data_dir, out_dir)
+    swept = accounts.deactivate(platform.current("user_accounts"), accounts.is_idle(as_of, hours), as_of)
+    # In this order, a sweep that stops midway finds the same accounts again.
+    platform.warehouse.publish(USER_TOPIC, accounts.deactivation_messages(swept))
+    platform.replace("user_accounts", swept)
     return swept.select("id", "email", "is_active", "last_verified_at", "updated_at", "deactivated")
 
 
+def deactivate_users(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None
+) -> DataFrame:
+    """Deactivate the requested accounts, and report what became of every account and requested id.
+
+    ``requests_path`` is any Parquet table of ``id`` and ``ts``. Without it, the access log's internal calls
+    for a user are the requests.
+    """
+    platform = Platform(spark, data_dir, out_dir)
+    requests = spark.read.parquet(requests_path) if requests_path else user_requests(platform.requests("access_log"))
+    judged = materialize(accounts.deactivate_requested(platform.current("user_accounts"), requests))
+    platform.replace("user_accounts", judged.where("outcome != 'NOT_FOUND'"))
+    return judged.select("id", "outcome", "requests", "email", "is_active", "last_verified_at", "updated_at")
+
+
+def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count daily, weekly and monthly active users per role, exactly, from the login events."""
+    log = Export(spark, data_dir).read("event_log")
+    return accounts.daily_activity(events.first_deliveries(log, LOGIN_SUCCESS))
+
+
+def upsert(platform: Platform, access_log: DataFrame) -> None:
+    """Merge the new successful attempts into the accounts. Codes that earlier runs left unused still count."""
+    journal = Journal(platform.warehouse, "code_requests", subject="email")
+
+    def judge(new: DataFrame) -> DataFrame:
+        requests = materialize(new)
+        earlier = journal.verdicts.read() if journal.verdicts.commits() else requests.limit(0)
+        return accounts.judge_further(requests, earlier)
+
+    def apply(judged: DataFrame) -> None:
+        merged = accounts.merge_successes(platform.current("user_accounts"), judged.where(judged.outcome == OK))
+        platform.replace("user_accounts", merged)
+
+    # Tokens stay out of the journal: unlike a code, one is still good hours later.
+    valid = accounts.validate_code_requests(access_log).where(is_accepted())
+    journal.process(valid.withColumn("session_id", F.lit("")), judge, apply)
+
+
 def read_successes(export: Export) -> DataFrame:
     """The exported login attempts that gave the right code in time."""
     return accounts.successful_attempts(_code_requests(export))

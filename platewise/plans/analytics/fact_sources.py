@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.operators import events, facts
+from platewise.operators.event_types import ORDER_EVENTS
 from platewise.sources.changes import ChangeTable
 from platewise.sources.export import Export
 from platewise.sources.layouts import ITEM_FACT_LAYOUT, ORDER_FACT_LAYOUT
@@ -25,7 +26,7 @@ class LoggedFacts:
         return facts.order_facts(events.placed_orders(self.log))
 
     def current_orders(self) -> DataFrame:
-        return facts.current_orders(events.placed_orders(self.log), events.status_updates(self.log))
+        return facts.current_orders(events.history(self.log, *ORDER_EVENTS))
 
     def items(self) -> DataFrame:
         return facts.item_facts(events.placed_orders(self.log))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.operators import events, facts
-from platewise.session import concurrently, materialize
+from platewise.operators.event_types import BILL_EVENTS, ORDER_EVENTS
+from platewise.session import materialize
 from platewise.sources.export import Export
 from platewise.sources.layouts import BILL_FACT_LAYOUT, ITEM_FACT_LAYOUT, ORDER_FACT_LAYOUT
 from platewise.sources.tables import ByMonth
@@ -18,9 +19,7 @@ from platewise.streaming.dashboards import DailyRevenue
 
 def order_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the order facts: a version for each order's placement and for each of its status events."""
-    log = Export(spark, data_dir).read("event_log")
-    first_versions = facts.order_facts(events.placed_orders(log))
-    versions = _numbered(first_versions, facts.order_fact_updates(events.status_updates(log)), "order_id")
+    versions = logged_order_versions(Export(spark, data_dir).read("event_log"))
     stored = Warehouse(spark, out_dir).monthly("order_facts", ORDER_FACT_LAYOUT).replace_months(versions)
     return stored.drop("is_update", "month")
 
@@ -34,17 +33,14 @@ def order_item_facts(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def bill_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the bill facts: a version for each bill's generation and for each of its payments."""
-    log = Export(spark, data_dir).read("event_log")
-    first_versions = facts.bill_facts(events.generated_bills(log))
-    versions = _numbered(first_versions, facts.bill_fact_updates(events.payments(log)), "bill_id")
+    versions = logged_bill_versions(Export(spark, data_dir).read("event_log"))
     stored = Warehouse(spark, out_dir).monthly("bill_facts", BILL_FACT_LAYOUT).replace_months(versions)
     return stored.drop("updated_at", "is_update", "month")
 
 
 def latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the current version of every order in the log."""
-    log = Export(spark, data_dir).read("event_log")
-    return facts.current_orders(events.placed_orders(log), events.status_updates(log))
+    return facts.current_orders(events.history(Export(spark, data_dir).read("event_log"), *ORDER_EVENTS))
 
 
 def latest_bills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,19 +65,43 @@ def incremental_daily_revenue(
 ) -> DataFrame:
     """Build daily revenue per restaurant from the earlier messages, then merge the later ones into it.
 
-    The second load reads only its own messages and the stored tables. A late order lands on the day
-    on which it was placed, and a redelivered one adds nothing.
+    Each later run merges what has arrived since as one more load. A load reads only its own messages and
+    the stored tables. A late order lands on the day on which it was placed, and a redelivery adds nothing.
     """
-    log = Export(spark, data_dir).read("event_log")
-    revenue = DailyRevenue(Warehouse(spark, out_dir))
-    is_earlier = F.col("received_at") < second_load_from
-    revenue.process(log.where(is_earlier), 0)
-    revenue.process(log.where(~is_earlier), 1)
-    return revenue.days.read().withColumnRenamed("orders_after_first_load", "second_load_orders")
-
-
-def _numbered(first_versions: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    parsed = concurrently(
-        updates.sparkSession, lambda: materialize(first_versions), lambda: materialize(updates)
-    )
-    return facts.numbered_versions(*parsed, key)
+    log, warehouse = Export(spark, data_dir).read("event_log"), Warehouse(spark, out_dir)
+    revenue = DailyRevenue(warehouse, second_load_from)
+    # How far each run reads is stored first, so a run that stopped midway is finished with the same messages.
+    positions = warehouse.log(revenue.own("positions"))
+
+    def reached(run: int) -> int:
+        return positions.scan([run]).first().seq
+
+    def load(run: int) -> None:
+        messages = log.where(F.col("seq") <= reached(run))
+        is_later = F.col("seq") > reached(run - 1) if run else F.col("received_at") >= second_load_from
+        if run == 0:
+            revenue.process(messages.where(~is_later), 0)
+        revenue.process(messages.where(is_later), run + 1)
+
+    runs, newest = positions.commits(), log.agg(F.max("seq")).first()[0]
+    if runs:
+        load(runs[-1])
+    if newest is not None and (not runs or newest > reached(runs[-1])):
+        positions.commit(spark.range(1, numPartitions=1).select(F.lit(newest).cast("bigint").alias("seq")))
+        load(len(runs))
+    return revenue.days.read()
+
+
+def logged_order_versions(log: DataFrame) -> DataFrame:
+    placements, updates = _origins_and_updates(events.history(log, *ORDER_EVENTS).drop("items", "old_status"))
+    return facts.numbered_versions(facts.order_facts(placements), facts.order_fact_updates(updates), "order_id")
+
+
+def logged_bill_versions(log: DataFrame) -> DataFrame:
+    generations, payments = _origins_and_updates(events.history(log, *BILL_EVENTS))
+    return facts.numbered_versions(facts.bill_facts(generations), facts.bill_fact_updates(payments), "bill_id")
+
+
+def _origins_and_updates(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    parsed = materialize(history)
+    return parsed.where("NOT is_update"), parsed.where("is_update")

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.money import MONEY_SUM
-from platewise.operators import events
+from platewise.operators import events, facts
 from platewise.operators.event_types import BILL_EVENTS, ORDER_EVENTS
 from platewise.operators.keyed import stacked
-from platewise.schemas import SERVICE_TABLES
-from platewise.session import concurrently, materialize
+from platewise.operators.sequences import with_position
+from platewise.plans.analytics.facts import logged_bill_versions, logged_order_versions
+from platewise.schemas import SERVICE_TABLES, Schema
+from platewise.session import concurrently, materialize, stored
 from platewise.sources.export import Export
-from platewise.sources.ndjson import append_ndjson, read_ndjson
+from platewise.sources.ndjson import NdjsonLog, append_ndjson, read_ndjson
 from platewise.sources.tables import ByMonth
 from platewise.sources.warehouse import Warehouse
 
@@ -59,7 +61,7 @@ def decode_events(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Returns the outcome for every message.
     """
     types = ORDER_EVENTS + BILL_EVENTS
-    messages = materialize(events.classify(Export(spark, data_dir).read("event_log"), types))
+    messages = stored(events.classify(Export(spark, data_dir).read("event_log"), types), events.TRAY)
     tables = {kind.label: events.events_of(messages, kind) for kind in types}
     tables["dead_letters"] = events.dead_letters(messages)
     warehouse = Warehouse(spark, out_dir)
@@ -81,3 +83,38 @@ def ndjson_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None =
     orders, unreadable = read_ndjson(spark, folder, schema)
     warehouse.log("refused/ndjson_lines").commit(unreadable)
     return orders
+
+
+def export_fact_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the order, item and bill facts as NDJSON; a rerun adds only the rows that are new.
+
+    Returns every exported line, with its main fields as they read back.
+    """
+    log, warehouse = Export(spark, data_dir).read("event_log"), Warehouse(spark, out_dir)
+
+    def exported(name: str, rows: DataFrame, *key: str) -> DataFrame:
+        schema = Schema(", ".join(map(" ".join, rows.dtypes)))
+        lines = NdjsonLog(spark, warehouse.path(f"ndjson/{name}"), schema)
+        lines.append_new(rows, *key)
+        return lines.read().withColumn("fact_table", F.lit(name))
+
+    def versions(name: str, rows: DataFrame, key: str, detail: str) -> DataFrame:
+        # A late event renumbers the versions after it, so lines carry what orders them instead of a number.
+        lines = exported(name, rows.drop("version_no").withColumnRenamed(key, "id"), "id", "is_update", "event_id")
+        numbered = with_position(materialize(lines), "id", ["is_update", "updated_at", "event_id"], "row_no")
+        return numbered.withColumnsRenamed({"id": "entity_id", "total_amount": "amount", detail: "detail"})
+
+    def items() -> DataFrame:
+        names = {"order_id": "entity_id", "line_no": "row_no", "subtotal": "amount", "food_name": "detail"}
+        return exported("order_item_facts", facts.item_facts(events.placed_orders(log)), "id").withColumnsRenamed(names)
+
+    def bills() -> DataFrame:
+        dated = logged_bill_versions(log).withColumn("created_at", F.col("generated_at"))
+        return versions("bill_facts", dated, "bill_id", "payment_method")
+
+    def orders() -> DataFrame:
+        return versions("order_facts", logged_order_versions(log), "order_id", "special_instructions")
+
+    shown = ["status", "amount", "created_at", "paid_at", "detail", "line"]
+    lines = stacked(concurrently(spark, orders, items, bills))
+    return lines.select("fact_table", "entity_id", F.col("row_no").cast("int"), *shown)

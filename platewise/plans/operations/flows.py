@@ -10,10 +10,10 @@ from platewise.functions.money import money_sum
 from platewise.operators import events, facts
 from platewise.operators.event_types import ORDER_STATUS_UPDATED
 from platewise.operators.keyed import stacked
-from platewise.plans.operations.moves import all_moves, store_moves
+from platewise.plans.operations.moves import ORDERS, TICKETS, move
 from platewise.plans.operations.orders import place_orders
+from platewise.plans.state import Platform
 from platewise.session import concurrently, materialize
-from platewise.sources.export import Export
 from platewise.sources.layouts import ORDER_FACT_LAYOUT
 from platewise.sources.warehouse import Warehouse
 from platewise.streaming.consumer import await_all
@@ -51,7 +51,8 @@ def status_flow_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | No
 
     Returns how many orders had each status before the commands and how many have it after.
     """
-    export, warehouse = Export(spark, data_dir), Warehouse(spark, out_dir)
+    platform = Platform(spark, data_dir, out_dir)
+    export, warehouse = platform.export, platform.warehouse
     versions = warehouse.log("order_fact_versions", ORDER_FACT_LAYOUT)
 
     def store_logged_versions() -> None:
@@ -62,8 +63,8 @@ def status_flow_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | No
         versions.append_new(facts.all_versions(first_versions, updates, "order_id"), *VERSION_KEY)
 
     def apply_commands() -> None:
-        tables = [export.read(name) for name in ("order_commands", "food_orders", "kitchen_tickets")]
-        store_moves(warehouse, *all_moves(*tables))
+        for movable in (ORDERS, TICKETS):
+            move(platform, movable, export.read("order_commands"))
 
     concurrently(spark, store_logged_versions, apply_commands)
     published = events.unpack(warehouse.topic(ORDER_TOPIC).read(), ORDER_STATUS_UPDATED)

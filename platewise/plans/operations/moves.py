@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,47 +13,58 @@ from pyspark.sql import functions as F
 from platewise.domain import ORDER_TOPIC
 from platewise.operators import kitchen, lifecycle
 from platewise.operators.keyed import stacked
+from platewise.plans.state import Platform
 from platewise.session import concurrently, materialize
 from platewise.sources.export import Export
+from platewise.sources.journal import Journal
 from platewise.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
-class Moves:
-    """The orders or tickets table, and the verdicts on the commands for it."""
+class Movable:
+    """Orders or tickets: their table, and how the commands for it are judged."""
 
     source: str
     table_name: str
-    table: DataFrame
-    verdicts: DataFrame
+    judge: Callable[[DataFrame, DataFrame], DataFrame]
 
-    def messages(self) -> DataFrame:
-        return lifecycle.status_messages(self.verdicts).withColumn("source", F.lit(self.source))
 
+ORDERS = Movable("order", "food_orders", lifecycle.judge_order_commands)
+TICKETS = Movable("ticket", "kitchen_tickets", lifecycle.judge_ticket_commands)
 
-def order_lifecycle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+
+def order_lifecycle(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    before: datetime | None = None,
+    followups: bool = False,
+) -> DataFrame:
     """Apply status commands to the orders table and publish the accepted moves; returns the verdicts."""
-    export = Export(spark, data_dir)
-    moves = order_moves(export.read("order_commands"), export.read("food_orders"))
-    store_moves(Warehouse(spark, out_dir), moves)
-    return moves.verdicts.select("seq", "order_id", "verdict", "status_before", "status_after")
+    platform = Platform(spark, data_dir, out_dir)
+    commands = platform.requests("order_commands", before)
+    if followups:
+        commands = stacked([commands, lifecycle.followups_as_commands(platform.requests("followup_commands", before))])
+    verdicts = move(platform, ORDERS, commands)
+    return verdicts.select("seq", "order_id", "verdict", "status_before", "status_after")
 
 
 def ticket_lifecycle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply status commands to the tickets table and publish the accepted moves; returns the verdicts."""
-    export = Export(spark, data_dir)
-    moves = ticket_moves(export.read("order_commands"), export.read("kitchen_tickets"))
-    store_moves(Warehouse(spark, out_dir), moves)
-    return moves.verdicts.selectExpr(
-        "seq", "id AS ticket_id", "order_id", "verdict", "status_before", "status_after"
-    )
+    platform = Platform(spark, data_dir, out_dir)
+    verdicts = move(platform, TICKETS, platform.requests("order_commands"))
+    return verdicts.selectExpr("seq", "id AS ticket_id", "order_id", "verdict", "status_before", "status_after")
 
 
 def status_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish every accepted order or ticket move as ``order.status_updated``; returns the messages."""
     export = Export(spark, data_dir)
-    tables = [export.read(name) for name in ("order_commands", "food_orders", "kitchen_tickets")]
-    messages = stacked(moves.messages() for moves in all_moves(*tables))
+
+    def announcements(movable: Movable) -> DataFrame:
+        verdicts = materialize(movable.judge(export.read("order_commands"), export.read(movable.table_name)))
+        return lifecycle.status_messages(verdicts).withColumn("source", F.lit(movable.source))
+
+    messages = stacked(concurrently(spark, partial(announcements, ORDERS), partial(announcements, TICKETS)))
     Warehouse(spark, out_dir).publish(ORDER_TOPIC, messages)
     return messages.select(
         "seq", "source", "msg_key", "restaurant_id", "old_status", "new_status", "event_time", "payload"
@@ -68,28 +81,20 @@ def ready_notifications(spark: SparkSession, data_dir: str, out_dir: str | None
     return outbox.read()
 
 
-def order_moves(commands: DataFrame, orders: DataFrame) -> Moves:
-    verdicts = materialize(lifecycle.judge_order_commands(commands, orders))
-    return Moves("order", "food_orders", orders, verdicts)
-
-
-def ticket_moves(commands: DataFrame, tickets: DataFrame) -> Moves:
-    verdicts = materialize(lifecycle.judge_ticket_commands(commands, tickets))
-    return Moves("ticket", "kitchen_tickets", tickets, verdicts)
+def move(platform: Platform, movable: Movable, commands: DataFrame) -> DataFrame:
+    """Judge the new commands; write the table, the events and the refusals; return the verdicts on all."""
+    warehouse, name, table_name = platform.warehouse, f"{movable.source}_commands", movable.table_name
 
+    def judge(new: DataFrame) -> DataFrame:
+        return movable.judge(new, platform.current(table_name)).withColumn("target_id", F.col("id"))
 
-def all_moves(commands: DataFrame, orders: DataFrame, tickets: DataFrame) -> list[Moves]:
-    """The moves of orders and of tickets, whose lifecycles are independent."""
-    return concurrently(
-        commands.sparkSession, lambda: order_moves(commands, orders), lambda: ticket_moves(commands, tickets)
-    )
-
+    def apply(verdicts: DataFrame) -> None:
+        concurrently(
+            platform.spark,
+            lambda: platform.replace(table_name, lifecycle.apply_moves(platform.current(table_name), verdicts)),
+            lambda: warehouse.publish(ORDER_TOPIC, lifecycle.status_messages(verdicts)),
+            lambda: warehouse.record_refusals(name, verdicts),
+        )
 
-def store_moves(warehouse: Warehouse, *judged: Moves) -> None:
-    """Write the new tables, publish the accepted moves and record the refused commands."""
-    writes = [partial(warehouse.publish, ORDER_TOPIC, stacked(moves.messages() for moves in judged))]
-    for moves in judged:
-        moved = lifecycle.apply_moves(moves.table, moves.verdicts)
-        writes.append(partial(warehouse.snapshot(moves.table_name).commit, moved))
-        writes.append(partial(warehouse.record_refusals, f"{moves.source}_commands", moves.verdicts))
-    concurrently(warehouse.spark, *writes)
+    own = commands.where(F.col("kind") == f"{movable.source}_status")
+    return Journal(warehouse, name).process(own, judge, apply)

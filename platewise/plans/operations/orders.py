@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,32 +13,39 @@ from platewise.domain import ORDER_TOPIC
 from platewise.operators import catalog, events, kitchen, orders
 from platewise.operators.event_types import ORDER_PLACED
 from platewise.plans.catalog.changes import judge_catalog
+from platewise.plans.state import Platform
 from platewise.session import concurrently, materialize
 from platewise.sources.export import Export
+from platewise.sources.journal import Journal
 from platewise.sources.warehouse import Warehouse
 
 RECEIPT = ("seq", "order_id", "verdict", "line_count", "total_amount")
 
+Pricing = Callable[[DataFrame], DataFrame]
+
 
 def place_orders(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_quantity: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_quantity: int | None = None,
+    before: datetime | None = None,
 ) -> DataFrame:
     """Validate and price order requests, then store and publish the accepted ones.
 
     Returns a verdict per request, with the line count and total of those that are OK.
     """
-    export = Export(spark, data_dir)
-    requests = orders.order_requests(export.read("order_commands"))
-    lines = orders.price_lines(requests, export.read("foods"))
-    verdicts = materialize(orders.judge_requests(requests, lines, export.read("food_orders"), max_quantity))
-    store_placements(Warehouse(spark, out_dir), verdicts)
-    return verdicts.select(*RECEIPT)
+    platform = Platform(spark, data_dir, out_dir)
+    price = partial(orders.price_lines, foods=platform.current("foods"))
+    return place(platform, platform.requests("order_commands", before), price, max_quantity).select(*RECEIPT)
 
 
 def place_orders_as_of_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each order request against the foods as their owners had changed them by then."""
     export = Export(spark, data_dir)
-    return judge_as_of(export, judge_catalog(export)).select(*RECEIPT)
+    requests = orders.order_requests(export.read("order_commands"))
+    lines = pricing_as_of(export, judge_catalog(export))(requests)
+    return orders.judge_requests(requests, lines, export.read("food_orders")).select(*RECEIPT)
 
 
 def validate_order_requests(spark: SparkSession, data_dir: str, max_quantity: int | None = None) -> DataFrame:
@@ -61,14 +72,14 @@ def generate_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catch_up_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the log into the exported orders: insert the missing ones and apply later status changes."""
-    export = Export(spark, data_dir)
-    log = export.read("event_log")
-    merged = orders.merge_events(
-        export.read("food_orders"), events.placed_orders(log), events.status_updates(log)
-    )
-    stored = Warehouse(spark, out_dir).snapshot("merged_orders").replace(merged)
-    return stored.drop("delivery_address", "special_instructions", "items")
+    """Merge the log into the orders table: insert the missing orders and apply later status changes."""
+    platform = Platform(spark, data_dir, out_dir)
+    log = platform.export.read("event_log")
+    logged = events.placed_orders(log), events.status_updates(log)
+    merged = materialize(orders.merge_events(platform.current("food_orders"), *logged))
+    platform.add_orders(merged.where("merge_action = 'INSERTED'").withColumn("seq", F.lit(0).cast("bigint")))
+    platform.replace("food_orders", merged)
+    return merged.drop("delivery_address", "special_instructions", "items")
 
 
 def order_placed_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -95,23 +106,29 @@ def order_placed_events(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
-def judge_as_of(export: Export, catalog_verdicts: DataFrame) -> DataFrame:
-    """The verdicts on the order requests, given the verdicts on the catalog changes."""
+def pricing_as_of(export: Export, catalog_verdicts: DataFrame) -> Pricing:
+    """Price requests by the foods as the accepted catalog changes had left them at each request's time."""
     foods = export.read("foods")
-    requests = orders.order_requests(export.read("order_commands"))
-    lines = orders.price_lines_as_of(requests, foods, catalog.food_versions(foods, catalog_verdicts))
-    return orders.judge_requests(requests, lines, export.read("food_orders"))
+    versions = catalog.food_versions(foods, catalog_verdicts)
+    return partial(orders.price_lines_as_of, foods=foods, food_versions=versions)
 
 
-def store_placements(warehouse: Warehouse, verdicts: DataFrame) -> None:
-    """Store the accepted orders with their items, publish them, and record the refused requests."""
+def place(platform: Platform, commands: DataFrame, price: Pricing, max_quantity: int | None = None) -> DataFrame:
+    """Judge the new order requests; store and publish the accepted ones; return the verdicts on all."""
+    warehouse = platform.warehouse
 
-    def store_then_publish() -> None:
-        stored = warehouse.log("placed_orders")
-        stored.append_new(orders.accepted_orders(verdicts), "id")
-        # Publishing from the table also makes up for an earlier run that stopped between the two steps.
-        warehouse.publish(ORDER_TOPIC, orders.placement_messages(stored.read()))
+    def judge(new: DataFrame) -> DataFrame:
+        requests = orders.order_requests(new)
+        verdicts = orders.judge_requests(requests, price(requests), platform.current("food_orders"), max_quantity)
+        return verdicts.withColumn("target_id", F.col("order_id"))
 
-    concurrently(
-        warehouse.spark, store_then_publish, lambda: warehouse.record_refusals("order_requests", verdicts)
-    )
+    def apply(verdicts: DataFrame) -> None:
+        accepted = orders.accepted_orders(verdicts)
+        concurrently(
+            platform.spark,
+            lambda: platform.add_orders(accepted),
+            lambda: warehouse.publish(ORDER_TOPIC, orders.placement_messages(accepted)),
+            lambda: warehouse.record_refusals("order_requests", verdicts),
+        )
+
+    return Journal(warehouse, "order_requests").process(commands.where("kind = 'place'"), judge, apply)

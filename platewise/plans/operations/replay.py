@@ -1,42 +1,44 @@
-"""Replaying all three request logs together through every service."""
+"""Replaying the request logs together through every service, and what that changes in their tables."""
 
 from __future__ import annotations
 
+import uuid
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.domain import BILL_TOPIC, ORDER_TOPIC, TOPICS, USER_TOPIC
 from platewise.functions.rules import first_that_holds, is_accepted
-from platewise.operators import accounts, billing, catalog, events, kitchen, orders
+from platewise.operators import accounts, billing, catalog, change_sets, events, kitchen, lifecycle
 from platewise.operators.keyed import REQUEST_ORDER, join_skewed, stacked, without_copies
-from platewise.plans.access.accounts import read_successes
+from platewise.plans.access.accounts import read_successes, upsert
 from platewise.plans.catalog.changes import judge_catalog, store_catalog
 from platewise.plans.operations.billing import settle
-from platewise.plans.operations.moves import all_moves, store_moves
-from platewise.plans.operations.orders import judge_as_of, store_placements
+from platewise.plans.operations.moves import ORDERS, TICKETS, move
+from platewise.plans.operations.orders import place, pricing_as_of
+from platewise.plans.state import Platform
 from platewise.schemas import SERVICE_TABLES
 from platewise.session import concurrently, materialize
 from platewise.sources.export import Export
+from platewise.sources.folders import Folder
 from platewise.sources.warehouse import Warehouse
 from platewise.streaming.consumer import await_all
 from platewise.streaming.services import AnalyticsConsumer
 
 
-def replay_all_services(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def replay_all_services(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, followups: bool = False
+) -> DataFrame:
     """Bring the whole platform forward: the eight tables, the four topics and the three fact tables.
 
     Here the services see each other. Orders are priced by the catalog as it stood at their moment,
     each gets its ticket and bill at once, and later commands reach these new rows too. The facts
     cover the exported log and all that the replay publishes. Returns the row count of each output.
     """
-    export, warehouse = Export(spark, data_dir), Warehouse(spark, out_dir)
-    catalog_verdicts = materialize(judge_catalog(export))
-    analytics, _, _ = concurrently(
-        spark,
-        lambda: _replay_orders(export, warehouse, catalog_verdicts),
-        lambda: store_catalog(export, warehouse, catalog_verdicts, catalog.ENTITIES),
-        lambda: _replay_logins(export, warehouse),
-    )
+    platform = Platform(spark, data_dir, out_dir)
+    _replay(platform, followups)
+    warehouse, analytics = platform.warehouse, _update_facts(platform.export, platform.warehouse)
     outputs = {
         **{("table", name): warehouse.snapshot(name).read() for name in SERVICE_TABLES},
         **{("topic", name): warehouse.topic(name).read() for name in TOPICS},
@@ -50,39 +52,74 @@ def replay_all_services(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
-def _replay_logins(export: Export, warehouse: Warehouse) -> None:
-    users, successes = export.read("user_accounts"), materialize(read_successes(export))
-    warehouse.snapshot("user_accounts").commit(accounts.merge_successes(users, successes).drop("is_new"))
-    warehouse.publish(USER_TOPIC, accounts.login_messages(successes, users))
+def database_change_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay all requests, follow-ups too, and store the inserts and updates that the databases then need.
+
+    Each run stores a whole set, one table of full rows per service table, which appear together or not at all.
+    It includes what other jobs have done in the warehouse. Returns a line per change.
+    """
+    platform = Platform(spark, data_dir, out_dir)
+    _replay(platform, followups=True)
+    draft = platform.warehouse.path(f"change_sets/_draft-{uuid.uuid4().hex}")
+    concurrently(spark, *[partial(platform.changes(name).write.parquet, f"{draft}/{name}") for name in SERVICE_TABLES])
+    folder = platform.warehouse.next_version("change_sets")
+    Folder(spark, draft).rename(folder)
+    return stacked(change_sets.outline(name, spark.read.parquet(f"{folder}/{name}")) for name in SERVICE_TABLES)
+
+
+def _replay(platform: Platform, followups: bool) -> None:
+    catalog_verdicts = materialize(judge_catalog(platform.export))
+    concurrently(
+        platform.spark,
+        lambda: _replay_orders(platform, catalog_verdicts, followups),
+        lambda: store_catalog(platform.export, platform.warehouse, catalog_verdicts, catalog.ENTITIES),
+        lambda: _replay_logins(platform),
+    )
+
+
+def _replay_logins(platform: Platform) -> None:
+    export = platform.export
+    upsert(platform, export.read("access_log"))
+    logins = accounts.login_messages(read_successes(export), export.read("user_accounts"))
+    platform.warehouse.publish(USER_TOPIC, logins)
 
 
-def _replay_orders(export: Export, warehouse: Warehouse, catalog_verdicts: DataFrame) -> AnalyticsConsumer:
-    def extended(name: str, new_rows: DataFrame) -> DataFrame:
-        return export.read(name).unionByName(new_rows.select(*SERVICE_TABLES[name].columns))
+def _replay_orders(platform: Platform, catalog_verdicts: DataFrame, followups: bool) -> None:
+    export, warehouse = platform.export, platform.warehouse
 
-    def lacking(name: str) -> DataFrame:
-        return placements.join(export.read(name).select("order_id").distinct(), "order_id", "left_anti")
+    def extend(name: str, due: DataFrame) -> DataFrame:
+        """Add the rows of the orders that have none, and return those that the export lacks."""
+        table = platform.current(name)
+        platform.replace(name, stacked([table, _for_other_orders(due, table)]))
+        return materialize(_for_other_orders(due, export.read(name)))
 
-    store_placements(warehouse, materialize(judge_as_of(export, catalog_verdicts)))
-    new_orders = warehouse.log("placed_orders").read()
+    commands = export.read("order_commands")
+    place(platform, commands, pricing_as_of(export, catalog_verdicts))
     placements = materialize(events.placed_orders(warehouse.topic(ORDER_TOPIC).read()))
-    new_tickets = materialize(kitchen.open_tickets(lacking("kitchen_tickets")))
-    new_bills = materialize(billing.raise_bills(lacking("bills")).where(F.isnotnull("id")))
-    commands = _after_their_targets(
-        warehouse, export.read("order_commands"), new_orders, new_tickets, new_bills
+    new_tickets, new_bills, _ = concurrently(
+        platform.spark,
+        lambda: extend("kitchen_tickets", kitchen.open_tickets(placements)),
+        lambda: extend("bills", billing.raise_bills(placements).where(F.isnotnull("id"))),
+        lambda: platform.replace("order_items", platform.current("order_items")),
     )
+    if followups:
+        later = lifecycle.followups_as_commands(export.read("followup_commands"), platform.current("kitchen_tickets"))
+        commands = stacked([commands, later])
+    timely = _after_their_targets(warehouse, commands, platform.new_orders.read(), new_tickets, new_bills)
 
-    def move() -> None:
-        tables = extended("food_orders", new_orders), extended("kitchen_tickets", new_tickets)
-        store_moves(warehouse, *all_moves(commands, *tables))
+    def move_both() -> None:
+        for movable in (ORDERS, TICKETS):
+            move(platform, movable, timely)
 
     def bill() -> None:
         warehouse.publish(BILL_TOPIC, billing.generation_messages(new_bills))
-        settle(warehouse, commands, extended("bills", new_bills))
+        settle(platform, timely)
+
+    concurrently(platform.spark, move_both, bill)
+
 
-    items = extended("order_items", orders.item_rows(new_orders))
-    concurrently(warehouse.spark, move, bill, lambda: warehouse.snapshot("order_items").commit(items))
-    return _update_facts(export, warehouse)
+def _for_other_orders(rows: DataFrame, table: DataFrame) -> DataFrame:
+    return rows.join(table.select("order_id").distinct(), "order_id", "left_anti")
 
 
 def _after_their_targets(

@@ -1,11 +1,13 @@
-"""Answering the lookups recorded in the access log. Sessions are not checked here."""
+"""Answering the lookups recorded in the logs. Sessions are not checked here."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.operators import lookups
+from platewise.operators import events, lookups
+from platewise.operators.billing import BILL_AMOUNTS
+from platewise.operators.event_types import BILL_EVENTS
 from platewise.operators.keyed import oldest_per_key, without_copies
 from platewise.sources.export import Export
 
@@ -61,3 +63,19 @@ def lookup_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     export = Export(spark, data_dir)
     requests = lookups.get_requests(export.read("access_log"), "/api/kitchen/tickets/", "ticket_id")
     return lookups.find_tickets(requests, export.read("kitchen_tickets"))
+
+
+def lookup_order_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the kitchen ticket of each requested order; of several, the oldest."""
+    export = Export(spark, data_dir)
+    requests = lookups.get_requests(export.read("access_log"), "/api/orders/", "order_id")
+    return lookups.find_order_tickets(requests, export.read("kitchen_tickets"))
+
+
+def lookup_bills_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve the bill id in every well-formed billing message to the stored bill."""
+    export = Export(spark, data_dir)
+    requests = events.decode_together(export.read("event_log"), BILL_EVENTS).select("seq", "bill_id")
+    bills = export.read("bills").withColumnRenamed("id", "bill_id")
+    shown = ["order_id", "status", *BILL_AMOUNTS, "payment_method", "paid_at"]
+    return lookups.look_up(requests, bills, "bill_id", *shown)

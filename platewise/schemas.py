@@ -92,6 +92,10 @@ LOGS = {
             "payment_method",
         ),
     ),
+    "followup_commands": Schema(
+        "seq bigint, ts timestamp, kind string, order_id string, new_status string, payment_method string",
+        optional=("new_status", "payment_method"),
+    ),
     "catalog_changes": Schema(
         "seq bigint, ts timestamp, entity string, op string, target_id string, owner_id string, "
         "restaurant_id string, category_id string, name string, description string, address string, "

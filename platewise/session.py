@@ -61,6 +61,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, *partition_by: str, path: str | None = None) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that each reader skips the columns and partitions of the others."""
+    path = path or fresh_folder(rows.sparkSession)
+    rows.write.partitionBy(list(partition_by)).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order.
 

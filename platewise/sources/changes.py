@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from platewise.operators.keyed import KeySet, first_per_key, stacked
 from platewise.schemas import Schema
 from platewise.session import materialize
-from platewise.sources.tables import COMMIT, ByMonth, Table
+from platewise.sources.tables import COMMIT, Layout, Table
 
 CHANGE = "change"
 COMMITS_PER_MERGE = 16
@@ -28,7 +28,7 @@ class ChangeTable:
     """Rows that are unique by ``key``, stored as the changes that led to them."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], layout: ByMonth | None = None
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], layout: Layout | None = None
     ) -> None:
         self.key = list(key)
         self.columns = Schema(schema).columns
@@ -52,11 +52,20 @@ class ChangeTable:
         is_removed = (F.struct(*self.key) == F.col("_removed")) & (F.col(COMMIT) < F.col("_removed_in"))
         return history.where(F.col(CHANGE) > 0).join(removals, is_removed, "left_anti").select(*self.columns)
 
+    def is_new(self) -> bool:
+        return not self._batches.commits()
+
     def seed(self, rows: DataFrame) -> None:
         """Start a new table from these rows. A table that has content keeps it."""
-        if self._is_new():
+        if self.is_new():
             self.apply(_SEED, _signed(rows, 1))
 
+    def stream_seed(self) -> DataFrame:
+        """The rows that the table was started from, if any, as a stream that has them all in its first batch."""
+        return self._batches.spark.readStream.schema(self._stored.ddl).parquet(
+            f"{self._batches.path}/{{{COMMIT}={_SEED}}}"
+        )
+
     def keep_first(
         self, batch: int, arrivals: DataFrame, per: str | None = None, repeats: DataFrame | None = None
     ) -> DataFrame:
@@ -72,7 +81,7 @@ class ChangeTable:
 
         def changes() -> DataFrame:
             firsts = first_per_key(arrivals.select(*self.columns), per)
-            if self._is_new():
+            if self.is_new() or (repeats is not None and repeats.isEmpty()):
                 return _signed(firsts, 1)
             firsts = materialize(firsts)
             held = materialize(self.read(KeySet(firsts if repeats is None else repeats, per)))
@@ -85,15 +94,24 @@ class ChangeTable:
 
     def refresh(self, batch: int, scope: KeySet | None, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content within ``scope``; return the changes, without equal rows."""
+        return self.replace(batch, lambda: self.read(scope), rows)
+
+    def replace(self, batch: int, held: Callable[[], DataFrame], rows: DataFrame) -> DataFrame:
+        """Like ``refresh``, for a caller that can work out the ``held`` rows without reading the table."""
 
         def changes() -> DataFrame:
             entering = _signed(rows.select(*self.columns), 1)
-            if self._is_new():
+            if self.is_new():
                 return entering
-            return self._net(entering.unionByName(_signed(self.read(scope), -1)))
+            return self._net(entering.unionByName(_signed(held().select(*self.columns), -1)))
 
         return self._commit(batch, changes)
 
+    def before(self, changes: DataFrame, rows: DataFrame) -> DataFrame:
+        """What some current rows were before the last batch, given those of its changes that concern them."""
+        undone = changes.select(*self.columns, (-F.col(CHANGE)).alias(CHANGE))
+        return self._net(_signed(rows, 1).unionByName(undone)).drop(CHANGE)
+
     def accumulate(self, batch: int, contributions: DataFrame, tally: str) -> DataFrame:
         """Add each contribution, times its ``change``, to the sums of its key; return the changes.
 
@@ -106,7 +124,7 @@ class ChangeTable:
             return self._conformed(_signed(rows.groupBy(*self.key).agg(*weighted), 1))
 
         def changes() -> DataFrame:
-            if self._is_new():
+            if self.is_new():
                 return totals(contributions)
             increments = materialize(totals(contributions))
             held = materialize(self.read(KeySet(increments, *self.key)))
@@ -151,9 +169,6 @@ class ChangeTable:
         path = f"{batches.path}/_merged-{height}" if height else batches.path
         return Table(batches.spark, path, batches.layout, batches.schema)
 
-    def _is_new(self) -> bool:
-        return not self._batches.commits()
-
     def _net(self, changes: DataFrame) -> DataFrame:
         return changes.groupBy(*self.columns).agg(F.sum(CHANGE).alias(CHANGE)).where(F.col(CHANGE) != 0)
 

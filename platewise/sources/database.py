@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
+GUARD = "expected_updated_at"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -25,32 +28,41 @@ class Database:
         rows = self.spark.read.jdbc(self.url, table, predicates=ranges, properties=self._properties)
         return rows.toDF(*map(str.lower, rows.columns))
 
-    def upsert(self, rows: DataFrame, table: str) -> None:
-        """Insert or update rows by ``id``: all of them or none.
+    def apply(self, changes: Mapping[str, DataFrame]) -> dict[str, int]:
+        """Insert and update rows by ``id`` in one transaction over all the tables; return how many each took.
 
-        Executors fill a staging table of this call's own in parallel, and one statement applies it.
+        A row with an ``expected_updated_at`` is updated only if it still has that ``updated_at``, and one without
+        is inserted only if its id is free. Executors first fill staging tables of this call's own in parallel.
         """
-        staging = f"{table}_{uuid.uuid4().hex[:12]}"
-        dialect = postgres_upsert if self._speaks_postgres else standard_upsert
-        create_staging, apply_staging = dialect(table, staging, rows.columns)
-        self.execute(create_staging)
-        try:
-            writer = rows.write.option("numPartitions", self.connections)
-            writer.jdbc(self.url, staging, mode="append", properties=self._properties)
-            self.execute(apply_staging)
-        finally:
-            self.execute(f"DROP TABLE {staging}")
-
-    def execute(self, sql: str) -> None:
-        """Run one statement as a transaction of its own."""
+        dialect = postgres_statements if self._speaks_postgres else standard_statements
+        steps: list[tuple[str, str]] = []
+        with ExitStack() as clean_up:
+            for table, rows in changes.items():
+                staging = f"{table}_{uuid.uuid4().hex[:12]}"
+                create_staging, *apply_staging = dialect(table, staging, rows.drop(GUARD).columns)
+                self.execute(create_staging)
+                clean_up.callback(self.execute, f"DROP TABLE {staging}")
+                staged = rows if "updated_at" in rows.columns else rows.drop(GUARD)
+                writer = staged.write.option("numPartitions", self.connections)
+                writer.jdbc(self.url, staging, mode="append", properties=self._properties)
+                steps += [(table, statement) for statement in apply_staging]
+            counts = self.execute(*[statement for _, statement in steps])
+        return {table: sum(count for (own, _), count in zip(steps, counts) if own == table) for table in changes}
+
+    def execute(self, *statements: str) -> list[int]:
+        """Run statements as one transaction, and return how many rows each changed."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self._properties.items():
             properties.setProperty(name, value)
         connection = java.sql.DriverManager.getConnection(self.url, properties)
+        connection.setAutoCommit(False)
         try:
-            connection.createStatement().executeUpdate(sql)
+            counts = [connection.createStatement().executeUpdate(sql) for sql in statements]
+            connection.commit()
+            return counts
         finally:
+            connection.rollback()
             connection.close()
 
     @property
@@ -72,27 +84,42 @@ def id_ranges(count: int) -> list[str]:
     return [f"id < '{bounds[0]}'", *inner, f"id >= '{bounds[-1]}'"]
 
 
-def standard_upsert(table: str, staging: str, columns: Sequence[str]) -> tuple[str, str]:
-    """Statements that create and apply a staging table.
+def standard_statements(table: str, staging: str, columns: Sequence[str]) -> list[str]:
+    """Statements that create and then apply a staging table. A table without ``updated_at`` takes only inserts.
 
     Should a retried task stage a row twice, the MERGE fails as a whole and the call can be repeated.
     """
+    insert = f"INSERT ({', '.join(columns)}) VALUES ({', '.join(f'staged.{name}' for name in columns)})"
+    clauses = f"WHEN NOT MATCHED THEN {insert}"
+    if "updated_at" in columns:
+        clauses = (
+            f"WHEN MATCHED AND stored.updated_at = staged.{GUARD} THEN UPDATE SET {_assignments(columns)} "
+            f"WHEN NOT MATCHED AND staged.{GUARD} IS NULL THEN {insert}"
+        )
+    return [
+        f"CREATE TABLE {staging} AS SELECT {_staged_columns(columns)} FROM {table} WITH NO DATA",
+        f"MERGE INTO {table} stored USING {staging} staged ON stored.id = staged.id {clauses}",
+    ]
+
+
+def postgres_statements(table: str, staging: str, columns: Sequence[str]) -> list[str]:
+    """The same for PostgreSQL and the databases that speak its dialect without having MERGE."""
     listed = ", ".join(columns)
-    updates = ", ".join(f"{name} = staged.{name}" for name in columns if name != "id")
-    return (
-        f"CREATE TABLE {staging} AS SELECT {listed} FROM {table} WITH NO DATA",
-        f"MERGE INTO {table} stored USING {staging} staged ON stored.id = staged.id "
-        f"WHEN MATCHED THEN UPDATE SET {updates} "
-        f"WHEN NOT MATCHED THEN INSERT ({listed}) VALUES ({', '.join(f'staged.{name}' for name in columns)})",
-    )
+    create = f"CREATE TABLE {staging} AS SELECT {_staged_columns(columns)} FROM {table} LIMIT 0"
+    insert = f"INSERT INTO {table} ({listed}) SELECT DISTINCT {listed} FROM {staging}"
+    if "updated_at" not in columns:
+        return [create, f"{insert} ON CONFLICT (id) DO NOTHING"]
+    return [
+        create,
+        f"UPDATE {table} AS held SET {_assignments(columns)} FROM (SELECT DISTINCT * FROM {staging}) AS staged "
+        f"WHERE held.id = staged.id AND held.updated_at = staged.{GUARD}",
+        f"{insert} WHERE {GUARD} IS NULL ON CONFLICT (id) DO NOTHING",
+    ]
 
 
-def postgres_upsert(table: str, staging: str, columns: Sequence[str]) -> tuple[str, str]:
-    """The same for PostgreSQL and the databases that speak its dialect without having MERGE."""
-    listed = ", ".join(columns)
-    updates = ", ".join(f"{name} = excluded.{name}" for name in columns if name != "id")
-    return (
-        f"CREATE TABLE {staging} AS SELECT {listed} FROM {table} LIMIT 0",
-        f"INSERT INTO {table} ({listed}) SELECT DISTINCT {listed} FROM {staging} "
-        f"ON CONFLICT (id) DO UPDATE SET {updates}",
-    )
+def _staged_columns(columns: Sequence[str]) -> str:
+    return ", ".join([*columns, f"updated_at AS {GUARD}"] if "updated_at" in columns else columns)
+
+
+def _assignments(columns: Sequence[str]) -> str:
+    return ", ".join(f"{name} = staged.{name}" for name in columns if name != "id")

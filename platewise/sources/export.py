@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.schemas import SCHEMAS
-from platewise.sources.folders import Folder
 
 SPLIT_BYTES = 128 * 1024 * 1024
 
@@ -25,15 +24,20 @@ class Export:
 
     def read(self, name: str) -> DataFrame:
         """The table with its declared schema."""
-        return self._spread(name, self.spark.read.schema(SCHEMAS[name].ddl).parquet(self._path(name)))
+        rows = self._scan(name)
+        return self._spread(rows) if self._is_small_log(rows) else rows
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream, from its oldest file on."""
+    def stream(self, name: str, files_per_batch: int | None = None, keeps_running: bool = False) -> DataFrame:
+        """The table as a stream, from its oldest file on.
+
+        Its present size says how to split the work only if the stream stops once it has caught up.
+        """
         reader = self.spark.readStream.schema(SCHEMAS[name].ddl)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses the path of a single file, but takes a glob that matches it.
-        return self._spread(name, reader.parquet(f"{self.folder}/{{{name}.parquet}}"))
+        rows = reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return self._spread(rows) if not keeps_running and self._is_small_log(self._scan(name)) else rows
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Store a table that the folder does not have yet."""
@@ -53,14 +57,20 @@ class Export:
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Deal a message log out to all cores if it is too small to give each a split of its own.
+    def _scan(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name].ddl).parquet(self._path(name))
+
+    def _is_small_log(self, scan: DataFrame) -> bool:
+        """Whether this is a message log that would leave most cores without a split of their own.
 
-        Parsing messages costs far more than moving them. Filters still reach the scan.
+        The size comes from the listing that Spark has made for the scan anyway.
         """
-        if "payload" not in SCHEMAS[name].columns:
-            return rows
-        cores = self.spark.sparkContext.defaultParallelism
-        files, size = Folder(self.spark, self._path(name)).file_count_and_size()
-        splits = max(files, size // SPLIT_BYTES)
-        return rows.repartition(cores, "seq") if splits * 2 <= cores else rows
+        if "payload" not in scan.columns:
+            return False
+        few_splits = self.spark.sparkContext.defaultParallelism // 2
+        size = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+        return size // SPLIT_BYTES <= few_splits and len(scan.inputFiles()) <= few_splits
+
+    def _spread(self, log: DataFrame) -> DataFrame:
+        """Parsing messages costs far more than dealing them out to all cores. Filters still reach the scan."""
+        return log.repartition(self.spark.sparkContext.defaultParallelism, "seq")

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from platewise.session import fresh_folder
+
 
 class Folder:
     """A path on the file system that its scheme names."""
@@ -26,13 +30,22 @@ class Folder:
         listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         return sorted(map(int, re.findall(rf"/{re.escape(prefix)}(-?\d+)[,}}]", listing)))
 
-    def file_count_and_size(self) -> tuple[int, int]:
-        """How many files lie at or under the path, and their size in bytes."""
-        summary = self._files.getContentSummary(self._path)
-        return summary.getFileCount(), summary.getLength()
+    def create(self) -> None:
+        self._files.mkdirs(self._path)
 
     def rename(self, target: str) -> None:
         """Give the folder a name that is not taken yet."""
         destination = self._to_path(target)
         if self._files.exists(destination) or not self._files.rename(self._path, destination):
             raise OSError(f"Could not create {target}. Is another job writing the same table?")
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path in the shared folder, which is removed again with whatever was written there."""
+    path = fresh_folder(spark)
+    try:
+        yield path
+    finally:
+        folder = Folder(spark, path)
+        folder._files.delete(folder._path, True)

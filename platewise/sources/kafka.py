@@ -46,7 +46,8 @@ def records_to_log(records: DataFrame) -> DataFrame:
     """Kafka records as rows of a message log. Bytes that are not UTF-8 become null.
 
     ``seq`` is unique within a topic and follows the offset within a partition, which holds all
-    messages of a key.
+    messages of a key. A broker keeps no order across partitions, so of two differing ``bill.generated``
+    events for one bill, which have no key, the one at the lower offset counts on every run.
     """
     return records.select(
         (F.shiftleft("offset", PARTITION_BITS) + F.col("partition")).alias("seq"),

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions import json_shapes
-from platewise.functions.json_shapes import Document, Record, to_document, with_documents
+from platewise.functions.json_shapes import WIRE_FORMAT, Document, Record, to_document, with_documents
 from platewise.functions.money import MONEY
 from platewise.schemas import Schema
+from platewise.sources.tables import LogTable
 
 _REQUIRED_SHAPES = {
     "string": json_shapes.TEXT,
@@ -38,6 +39,22 @@ def read_ndjson(spark: SparkSession, folder: str, schema: Schema) -> tuple[DataF
     return rows, parsed.where(f"NOT {document.is_well_formed}").select("file", "line")
 
 
+class NdjsonLog(LogTable):
+    """An export that grows by one folder of lines per commit. Reading gives each row with its ``line``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema) -> None:
+        super().__init__(spark, path)
+        self.fields = schema
+
+    def read(self) -> DataFrame:
+        lines = self.spark.read.text([self._folder(number) for number in self.commits()]).select("value")
+        parsed = F.array(F.from_json("value", self.fields.ddl, WIRE_FORMAT))
+        return lines.select(F.inline_outer(parsed), F.col("value").alias("line"))
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        append_ndjson(rows, folder, self.fields)
+
+
 def _shape(schema: Schema) -> Record:
     return Record(
         {

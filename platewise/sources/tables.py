@@ -11,10 +11,12 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from platewise.functions.times import utc_month
 from platewise.operators.keyed import KeySet
+from platewise.schemas import MESSAGES
 from platewise.session import materialize
 from platewise.sources.folders import Folder
 
@@ -32,17 +34,30 @@ class ByMonth:
     time_column: str
     sort_by: Sequence[str] = ("id",)
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
         order = ["month", *self.sort_by]
         dated = rows.withColumn("month", utc_month(self.time_column))
-        return dated.repartitionByRange(*order).sortWithinPartitions(*order)
+        return dated.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("month")
+
+
+@dataclass(frozen=True)
+class ByArrival:
+    """A layout with files sorted by ``seq`` in small pages, so that reading a range of it skips the rest."""
+
+    page_rows: int = 1000
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.sortWithinPartitions("seq").write.option("parquet.page.row.count.limit", self.page_rows)
+
+
+Layout = ByMonth | ByArrival
 
 
 class Table:
     """Numbered commits under one path. ``schema`` is needed only to read a table that holds no rows."""
 
     def __init__(
-        self, spark: SparkSession, path: str, layout: ByMonth | None = None, schema: str | None = None
+        self, spark: SparkSession, path: str, layout: Layout | None = None, schema: str | None = None
     ) -> None:
         self.spark = spark
         self.path = path
@@ -60,9 +75,8 @@ class Table:
             return
         if number is None:
             number = max(finished, default=-1) + 1
-        writer = self.layout.arrange(rows).write.partitionBy("month") if self.layout else rows.write
         draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
-        writer.parquet(draft, compression="snappy")
+        self._write(rows, draft)
         Folder(self.spark, draft).rename(self._folder(number))
         self.schema = self.schema or rows.schema.toDDL()
 
@@ -70,6 +84,9 @@ class Table:
         """The rows of these commits, each with its ``commit`` number."""
         return self._scan_folders([self._folder(number) for number in commits])
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        (self.layout.writer(rows) if self.layout else rows.write).parquet(folder, compression="snappy")
+
     def _folder(self, number: int) -> str:
         return f"{self.path}/{COMMIT}={number}"
 
@@ -79,7 +96,7 @@ class Table:
             if not folders:
                 raise FileNotFoundError(f"No rows have been written to {self.path}.")
             return reader.parquet(*folders)
-        schema = f"{self.schema}, {COMMIT} int" + (", month int" if self.layout else "")
+        schema = f"{self.schema}, {COMMIT} int" + (", month int" if isinstance(self.layout, ByMonth) else "")
         if not folders:
             # The limit tells the optimizer that the frame is empty, so it drops joins with it.
             return self.spark.createDataFrame([], schema).limit(0)
@@ -132,3 +149,31 @@ class LogTable(Table):
     def stream(self) -> DataFrame:
         """The table as a stream, from its first commit on."""
         return self.spark.readStream.schema(self.read().schema).parquet(f"{self.path}/{COMMIT}=*")
+
+
+class Topic(LogTable):
+    """Published messages. One that turns out wrong can be withdrawn, and its id published anew.
+
+    ``read`` leaves withdrawn messages out. A stream has passed them on already; it gets the corrections too.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, schema=MESSAGES.ddl)
+        self._withdrawals = LogTable(spark, f"{path}/_withdrawn", schema="withdrawn_id string, before int")
+
+    def publish(self, messages: DataFrame) -> None:
+        """Add the messages that the topic lacks. Only files that span the messages' times are searched."""
+        self.append_new(messages.select(*MESSAGES.columns), "message_id", "received_at")
+
+    def withdraw(self, messages: DataFrame) -> None:
+        """Take back what has been published under these messages' ids."""
+        if self.commits() and not messages.isEmpty():
+            before = f"{self.commits()[-1] + 1} AS before"
+            self._withdrawals.commit(messages.selectExpr("message_id AS withdrawn_id", before))
+
+    def read(self) -> DataFrame:
+        messages = self.scan(self.commits())
+        if self._withdrawals.commits():
+            is_withdrawn = F.expr(f"message_id = withdrawn_id AND {COMMIT} < before")
+            messages = messages.join(self._withdrawals.read().select("withdrawn_id", "before"), is_withdrawn, "anti")
+        return messages.drop(COMMIT)

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platewise.functions.rules import is_accepted
-from platewise.schemas import MESSAGES
 from platewise.session import fresh_folder
-from platewise.sources.changes import ChangeTable
+from platewise.sources.changes import CHANGE, ChangeTable
 from platewise.sources.folders import Folder
-from platewise.sources.tables import ByMonth, LogTable, MonthlyTable, SnapshotTable
+from platewise.sources.tables import ByMonth, Layout, LogTable, MonthlyTable, SnapshotTable, Topic
 
 
 class Warehouse:
@@ -38,22 +38,23 @@ class Warehouse:
     def log(self, name: str, layout: ByMonth | None = None) -> LogTable:
         return LogTable(self.spark, self.path(name), layout)
 
-    def keyed(self, name: str, schema: str, key: Sequence[str], layout: ByMonth | None = None) -> ChangeTable:
+    def keyed(self, name: str, schema: str, key: Sequence[str], layout: Layout | None = None) -> ChangeTable:
         return ChangeTable(self.spark, self.path(name), schema, key, layout)
 
-    def topic(self, name: str) -> LogTable:
+    def topic(self, name: str) -> Topic:
         """The messages published on a topic. Consumers read it like the event log."""
-        return LogTable(self.spark, self.path(f"topics/{name}"), schema=MESSAGES.ddl)
+        return Topic(self.spark, self.path(f"topics/{name}"))
 
-    def publish(self, topic: str, messages: DataFrame, all_new: bool = False) -> None:
-        """Add the messages that the topic does not hold yet. With ``all_new`` it is not searched for them."""
-        rows = messages.select(*MESSAGES.columns)
-        if all_new:
-            self.topic(topic).commit(rows)
-        else:
-            self.topic(topic).append_new(rows, "message_id")
+    def publish(self, topic: str, messages: DataFrame) -> None:
+        """Add the messages that the topic does not hold yet."""
+        self.topic(topic).publish(messages)
+
+    def republish(self, topic: str, changes: DataFrame) -> None:
+        """Withdraw the messages with a negative ``change`` and publish the others. A repeat is harmless."""
+        self.topic(topic).withdraw(changes.where(F.col(CHANGE) < 0))
+        self.publish(topic, changes.where(F.col(CHANGE) > 0))
 
     def record_refusals(self, name: str, verdicts: DataFrame) -> None:
         """Add the refused requests to the log ``refused/NAME``, with their verdict as ``reason``."""
         refused = verdicts.where(~is_accepted()).withColumnRenamed("verdict", "reason")
-        self.log(f"refused/{name}").append_new(refused, "seq")
+        self.log(f"refused/{name}").append_new(refused, "seq", "ts")

@@ -5,31 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewise.domain import BILL_TOPIC, ORDER_TOPIC
 from platewise.functions.rules import is_accepted
-from platewise.operators import billing, lifecycle
-from platewise.operators.keyed import REQUEST_ORDER, stacked
+from platewise.operators import billing, kitchen, lifecycle
+from platewise.operators.keyed import REQUEST_ORDER, KeySet, stacked
 from platewise.session import concurrently, materialize
+from platewise.sources.export import Export
 from platewise.sources.warehouse import Warehouse
 from platewise.streaming.consumer import Consumer, touched, within
 
+READY_NOTICE = "ready_notice"
+
 
 class LifecycleConsumer(Consumer):
-    """Judges commands in the order of their time, starting from the state of the given tables.
+    """Judges commands in the order of their time, starting from the exported tables.
 
     A late command can overturn the verdicts on those after it, so the commands of every target that
-    a batch touches are judged again and both tables corrected.
+    a batch touches are judged again, and the tables and the published messages corrected.
     """
 
     name = "lifecycles"
     subscription = "kind IN ('order_status', 'ticket_status', 'pay', 'cancel_bill')"
 
-    def __init__(self, warehouse: Warehouse, orders: DataFrame, tickets: DataFrame, bills: DataFrame) -> None:
+    def __init__(self, warehouse: Warehouse, export: Export) -> None:
         super().__init__(warehouse)
         self.subjects = {
-            "order": orders.withColumn("target_id", F.col("id")),
-            "ticket": tickets.withColumn("target_id", F.col("id")),
-            "bill": bills.withColumn("target_id", F.col("order_id")),
+            "order": export.read("food_orders").withColumn("target_id", F.col("id")),
+            "ticket": export.read("kitchen_tickets").withColumn("target_id", F.col("id")),
+            "bill": export.read("bills").withColumn("target_id", F.col("order_id")),
         }
+        self.users, self.restaurants = export.read("user_accounts"), export.read("restaurants")
         request = "seq bigint, ts timestamp, target_id string"
         self.commands = self.table(
             "commands", f"{request}, kind string, new_status string, payment_method string", ["seq"]
@@ -41,22 +46,63 @@ class LifecycleConsumer(Consumer):
             f"{subject}, accepted bigint, refused bigint, updated_at timestamp, target_id string",
             ["entity", "id"],
         )
+        occasion = "order_id string, restaurant_id string, event_time timestamp"
+        addressee = "email string, restaurant_name string"
+        self.entries = self.table(
+            "outbox",
+            f"seq bigint, message_type string, {occasion}, old_status string, new_status string, "
+            f"bill_id string, total_amount decimal(10,2), payment_method string, {addressee}, payload string, "
+            "target_id string, message_id string, topic string, msg_key string",
+            ["seq", "message_type"],
+        )
+        self.notices = self.table("ready_notices", f"seq bigint, {occasion}, {addressee}", ["seq"])
 
     def process(self, batch: DataFrame, number: int) -> None:
         targets = touched(number, "target_id", self.commands.keep_first(number, batch))
         subjects = {entity: within(targets, table) for entity, table in self.subjects.items()}
-        self.verdicts.refresh(number, targets, _judge(materialize(self.commands.read(targets)), subjects))
-        self.states.refresh(number, targets, _summarise(self.verdicts.read(targets), subjects))
+        judged = _judge(materialize(self.commands.read(targets)), subjects)
+        verdicts = _verdicts(*judged)
+        concurrently(
+            self.spark,
+            lambda: self.verdicts.refresh(number, targets, verdicts),
+            lambda: self.states.refresh(number, targets, _summarise(verdicts, subjects)),
+            lambda: self.announce(number, targets, *judged),
+        )
 
+    def announce(
+        self, number: int, targets: KeySet | None, orders: DataFrame, tickets: DataFrame, bills: DataFrame
+    ) -> None:
+        """Correct the outbox for the verdicts on these targets, and pass its changes on. No mail is sent."""
+        moves = lifecycle.status_messages(stacked([orders, tickets])).withColumn("target_id", F.col("id"))
+        payments = billing.settlement_messages(bills).withColumn("target_id", F.col("order_id"))
+        notices = kitchen.ready_notices(tickets, self.users, self.restaurants, "restaurant_id").selectExpr(
+            "*", "ticket_id AS target_id", "ready_at AS event_time", f"'{READY_NOTICE}' AS event_type"
+        )
+        entries = stacked([moves, payments, notices]).withColumnRenamed("event_type", "message_type")
+        changes = self.entries.refresh(number, targets, entries).withColumn("received_at", F.col("event_time"))
+        concurrently(
+            self.spark,
+            lambda: self.notices.apply(number, changes.where(F.col("message_type") == READY_NOTICE)),
+            lambda: self.warehouse.republish(ORDER_TOPIC, changes.where(F.col("topic") == ORDER_TOPIC)),
+            lambda: self.warehouse.republish(BILL_TOPIC, changes.where(F.col("topic") == BILL_TOPIC)),
+        )
 
-def _judge(commands: DataFrame, subjects: dict[str, DataFrame]) -> DataFrame:
-    """Each command's verdict and the status that it leaves, which is null for an unknown target."""
-    orders, tickets, bills = concurrently(
+    def outbox(self) -> DataFrame:
+        """The status events, payment events and ready notices that the present verdicts call for."""
+        return self.entries.read().drop("target_id", "message_id", "topic", "msg_key")
+
+
+def _judge(commands: DataFrame, subjects: dict[str, DataFrame]) -> list[DataFrame]:
+    return concurrently(
         commands.sparkSession,
-        lambda: lifecycle.judge_order_commands(commands, subjects["order"]),
-        lambda: lifecycle.judge_ticket_commands(commands, subjects["ticket"]),
-        lambda: billing.judge_bill_commands(commands, subjects["bill"]),
+        lambda: materialize(lifecycle.judge_order_commands(commands, subjects["order"])),
+        lambda: materialize(lifecycle.judge_ticket_commands(commands, subjects["ticket"])),
+        lambda: materialize(billing.judge_bill_commands(commands, subjects["bill"])),
     )
+
+
+def _verdicts(orders: DataFrame, tickets: DataFrame, bills: DataFrame) -> DataFrame:
+    """Each command's verdict and the status that it leaves, which is null for an unknown target."""
     shared = ["seq", "ts", "verdict", "id"]
     moved = ["id AS target_id", "status_after AS status"]
     return stacked(

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from platewise.operators.keyed import KeySet, stacked
 from platewise.sources.changes import ChangeTable
-from platewise.sources.tables import ByMonth
+from platewise.sources.tables import Layout
 from platewise.sources.warehouse import Warehouse
 
 
@@ -69,7 +69,7 @@ class Consumer(ABC):
         """The warehouse name of something that belongs to this consumer."""
         return f"live/{self.name}/{name}"
 
-    def table(self, name: str, schema: str, key: Sequence[str], layout: ByMonth | None = None) -> ChangeTable:
+    def table(self, name: str, schema: str, key: Sequence[str], layout: Layout | None = None) -> ChangeTable:
         return self.warehouse.keyed(self.own(name), schema, key, layout)
 
 

@@ -2,28 +2,29 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.domain import ORDER_TOPIC
 from platewise.functions.times import DAY, HOUR, period_number, period_start, utc_date
 from platewise.operators import events, facts, reports
-from platewise.operators.event_types import ORDER_PLACED, ORDER_STATUS_UPDATED
-from platewise.operators.keyed import KeySet
+from platewise.operators.event_types import ORDER_EVENTS, ORDER_PLACED, ORDER_STATUS_UPDATED
+from platewise.operators.keyed import KeySet, stacked
 from platewise.sources.changes import CHANGE
 from platewise.sources.warehouse import Warehouse
-from platewise.streaming.consumer import Consumer, touched
-from platewise.streaming.deliveries import FirstDeliveries, receive
+from platewise.streaming.consumer import Consumer
+from platewise.streaming.deliveries import Delivery, EventConsumer, FirstDeliveries, Histories
 
-ORDER_MESSAGES = f"topic = '{ORDER_TOPIC}'"
 REVENUE_SUMS = "total_orders bigint, total_revenue decimal(20,2)"
 
 
-class HourlyRevenue(Consumer):
+class HourlyRevenue(EventConsumer):
     """Orders and revenue per restaurant and UTC hour of placing. A late order corrects its past hour."""
 
     name = "hourly_revenue"
-    subscription = ORDER_MESSAGES
+    kinds = (ORDER_PLACED,)
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
@@ -31,83 +32,84 @@ class HourlyRevenue(Consumer):
         key = ["restaurant_id", "hour_start"]
         self.hours = self.table("hours", f"restaurant_id string, hour_start timestamp, {REVENUE_SUMS}", key)
 
-    def prepare(self, log: DataFrame) -> DataFrame:
-        return self.placements.screen(log)
-
-    def process(self, batch: DataFrame, number: int) -> None:
-        orders = _as_revenue(self.placements.add_screened(batch, number))
+    def take(self, delivery: Delivery) -> None:
+        orders = _as_revenue(self.placements.add(delivery))
         by_hour = orders.withColumn("hour_start", period_start("placed_at", HOUR))
-        self.hours.accumulate(number, by_hour, tally="total_orders")
+        self.hours.accumulate(delivery.number, by_hour, tally="total_orders")
 
 
 class DailyRevenue(Consumer):
-    """Orders and revenue per restaurant and UTC day of placing, fed by numbered loads or by a stream."""
+    """Orders and revenue per restaurant and UTC day of placing, fed by numbered loads.
+
+    ``second_load_orders`` counts the orders whose message was received from ``second_load_from`` on.
+    """
 
     name = "daily_revenue"
-    subscription = ORDER_MESSAGES
+    subscription = f"topic = '{ORDER_TOPIC}'"
 
-    def __init__(self, warehouse: Warehouse) -> None:
+    def __init__(self, warehouse: Warehouse, second_load_from: datetime) -> None:
         super().__init__(warehouse)
-        group = "restaurant_id string, day date"
+        self.second_load_from = second_load_from
+        group, late = "restaurant_id string, day date", "second_load_orders bigint"
         self.orders = self.table(
-            "orders",
-            f"seq bigint, order_id string, {group}, total_amount decimal(10,2), load int",
-            ["order_id"],
-        )
-        self.days = self.table(
-            "days", f"{group}, {REVENUE_SUMS}, orders_after_first_load bigint", ["restaurant_id", "day"]
+            "orders", f"seq bigint, order_id string, {group}, total_amount decimal(10,2), {late}", ["order_id"]
         )
+        self.days = self.table("days", f"{group}, {REVENUE_SUMS}, {late}", ["restaurant_id", "day"])
 
     def process(self, batch: DataFrame, number: int) -> None:
-        arrivals = events.decode(batch, ORDER_PLACED).withColumns(
-            {"day": utc_date("placed_at"), "load": F.lit(number)}
+        is_late = F.col("received_at") >= self.second_load_from
+        arrivals = events.decode(batch, ORDER_PLACED, keep=["seq", "received_at"]).withColumns(
+            {"day": utc_date("placed_at"), "second_load_orders": is_late.cast("bigint")}
         )
-        orders = _as_revenue(self.orders.keep_first(number, arrivals))
-        counted = orders.withColumn("orders_after_first_load", (F.col("load") > 0).cast("int"))
-        self.days.accumulate(number, counted, tally="total_orders")
+        self.days.accumulate(number, _as_revenue(self.orders.keep_first(number, arrivals)), tally="total_orders")
 
 
-class StatusBoard(Consumer):
+class StatusBoard(EventConsumer):
     """How many orders, worth how much, each restaurant has in each status."""
 
     name = "status_board"
-    subscription = ORDER_MESSAGES
+    kinds = ORDER_EVENTS
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.placements = FirstDeliveries(
-            self, ORDER_PLACED, "user_id", "restaurant_id", "total_amount", "placed_at"
-        )
-        self.updates = FirstDeliveries(self, ORDER_STATUS_UPDATED, "order_id", "event_time", "new_status")
-        group = "restaurant_id string, status string"
-        self.orders = self.table(
-            "orders", f"order_id string, {group}, total_amount decimal(10,2)", ["order_id"]
+        self.orders = Histories(
+            self,
+            FirstDeliveries(self, ORDER_PLACED, "user_id", "restaurant_id", "total_amount", "placed_at"),
+            FirstDeliveries(self, ORDER_STATUS_UPDATED, "order_id", "event_time", "new_status"),
         )
         self.board = self.table(
-            "board", f"{group}, order_count bigint, total_amount decimal(20,2)", ["restaurant_id", "status"]
+            "board",
+            "restaurant_id string, status string, order_count bigint, total_amount decimal(20,2)",
+            ["restaurant_id", "status"],
         )
 
-    def process(self, batch: DataFrame, number: int) -> None:
-        orders = touched(number, "order_id", *receive(batch, number, self.placements, self.updates))
-        current = facts.current_orders(self.placements.read(orders), self.updates.read(orders))
-        moved = self.orders.refresh(number, orders, current)
-        self.board.accumulate(number, moved.withColumn("order_count", F.lit(1)), tally="order_count")
+    def take(self, delivery: Delivery) -> None:
+        def counted(placements: DataFrame, updates: DataFrame, change: int) -> DataFrame:
+            history = stacked([placements, updates]).withColumn("is_update", F.isnull("placed_at"))
+            return facts.current_orders(history).withColumns({"order_count": F.lit(1), CHANGE: F.lit(change)})
+
+        revision = self.orders.add(delivery)
+        moved = counted(*revision.now, change=1)
+        if delivery.number:
+            moved = moved.unionByName(counted(*revision.earlier(), change=-1))
+        self.board.accumulate(delivery.number, moved, tally="order_count")
 
 
-class TrendingFoods(Consumer):
+class TrendingFoods(EventConsumer):
     """The best sellers of the window that starts at each UTC midnight.
 
     Sales are summed per day once, and only the windows around a changed day are ranked again.
     """
 
     name = "trending_foods"
-    subscription = ORDER_MESSAGES
+    kinds = (ORDER_PLACED,)
 
     def __init__(self, warehouse: Warehouse, window_days: int, limit: int) -> None:
         super().__init__(warehouse)
         self.window_days = window_days
         self.limit = limit
-        self.placements = FirstDeliveries(self, ORDER_PLACED, "items", "placed_at")
+        sold = "array<struct<food_id:string,food_name:string,quantity:int,subtotal:decimal(10,2)>>"
+        self.placements = FirstDeliveries(self, ORDER_PLACED, "placed_at", items=sold)
         food = "food_id string, food_name string"
         self.days = self.table(
             "days",
@@ -121,13 +123,9 @@ class TrendingFoods(Consumer):
             ["window_start", "position"],
         )
 
-    def prepare(self, log: DataFrame) -> DataFrame:
-        return self.placements.screen(log)
-
-    def process(self, batch: DataFrame, number: int) -> None:
-        sales = facts.item_facts(self.placements.add_screened(batch, number), CHANGE).withColumns(
-            {"day": period_number("created_at", DAY), "lines": F.lit(1)}
-        )
+    def take(self, delivery: Delivery) -> None:
+        number, day = delivery.number, period_number("placed_at", DAY).alias("day")
+        sales = self.placements.add(delivery).select(day, F.inline("items"), F.lit(1).alias("lines"), CHANGE)
         changed_days = self.days.accumulate(number, sales, tally="lines").select("day").distinct()
         reach = self.window_days - 1
         nearby_days = KeySet(changed_days.select(_days_around(-reach, reach).alias("day")), "day")

@@ -1,66 +1,139 @@
-"""A consumer's memory of the events that count, which makes it immune to redeliveries."""
+"""Consumers of events, and their memory of the deliveries that count, which makes them immune to repeats."""
 
 from __future__ import annotations
 
+from abc import abstractmethod
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from platewise.operators import events
 from platewise.operators.event_types import EventType
-from platewise.operators.keyed import KeySet
+from platewise.operators.keyed import KeySet, stacked
 from platewise.session import concurrently, materialize
+from platewise.sources.folders import scratch_folder
+from platewise.sources.tables import ByArrival
+from platewise.sources.warehouse import Warehouse
 from platewise.streaming.consumer import Consumer
+from platewise.streaming.sightings import SIGHTING, SIGHTING_TYPE, Sightings, track
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """One batch: its number, its classified messages, and what is known of their ids."""
+
+    number: int
+    messages: DataFrame
+    sightings: Sightings
+
+
+class EventConsumer(Consumer):
+    """A consumer of some ``kinds`` of event, which may also report broken messages of other ``checked_kinds``.
+
+    ``origins`` maps each type of update to the type that it follows.
+    """
+
+    kinds: tuple[EventType, ...]
+    checked_kinds: tuple[EventType, ...] = ()
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse)
+        self.subscription = f"topic IN ({', '.join(sorted({repr(kind.topic) for kind in self.kinds}))})"
+        self.origins: dict[EventType, EventType] = {}
+
+    def prepare(self, log: DataFrame, *known: DataFrame) -> DataFrame:
+        sightings = track(log, self.kinds, self.origins, *known)
+        return stacked([log, sightings.withColumn("topic", F.lit(self.kinds[0].topic))])
+
+    def process(self, batch: DataFrame, number: int) -> None:
+        """Take in messages, with or without sightings. They are parsed once, into a partition per tray."""
+        if SIGHTING not in batch.columns:
+            batch = batch.withColumn(SIGHTING, F.lit(None).cast(SIGHTING_TYPE))
+        # Sightings travel through the classifier with the messages, so that the batch is computed only once.
+        tray = F.when(F.isnull(SIGHTING), F.col(events.TRAY)).otherwise(SIGHTING)
+        trays = events.classify(batch, self.checked_kinds or self.kinds).withColumn(events.TRAY, tray)
+        with scratch_folder(self.spark) as folder:
+            trays.write.partitionBy(events.TRAY).parquet(folder)
+            # The batch's own session has adaptive execution switched off, as every stateful stream's has.
+            filed = self.spark.read.schema(trays.schema).parquet(folder)
+            sighted = filed.where(F.col(events.TRAY) == SIGHTING).select(f"{SIGHTING}.*")
+            self.take(Delivery(number, filed, Sightings(sighted)))
+
+    @abstractmethod
+    def take(self, delivery: Delivery) -> None:
+        """Bring the consumer's tables up to date with a batch."""
 
 
 class FirstDeliveries:
     """The first well-formed delivery of each event of one type, with the named fields or else all.
 
-    Each way of adding events returns what that changed: new events, and with a negative ``change``
-    those that an even earlier delivery has displaced.
+    ``trimmed`` gives nested fields a type with fewer members.
     """
 
-    def __init__(self, consumer: Consumer, kind: EventType, *fields: str) -> None:
+    def __init__(self, consumer: Consumer, kind: EventType, *fields: str, **trimmed: str) -> None:
         self.kind = kind
-        types = {"seq": "bigint", **kind.column_types}
-        self._fields = ["seq", *[name for name in fields or kind.column_types if name != kind.identity]]
-        schema = ", ".join(f"{name} {types[name]}" for name in [kind.identity, *self._fields])
-        self._table = consumer.table(kind.label, schema, [kind.identity])
+        types = {"seq": "bigint", **kind.column_types, **trimmed}
+        names = dict.fromkeys([kind.identity, "seq", *(fields or types), *trimmed])
+        self._schema = ", ".join(f"{name} {types[name]}" for name in names)
+        self.table = consumer.table(kind.label, self._schema, [kind.identity], ByArrival())
+
+    def add(self, delivery: Delivery) -> DataFrame:
+        """Store a batch's new events. The changes also hold those that an even earlier delivery displaced."""
+        arrivals = events.events_of(delivery.messages, self.kind).to(StructType.fromDDL(self._schema))
+        if delivery.number == 0:
+            return self.table.keep_first(0, arrivals)
+        arrivals = materialize(delivery.sightings.screen(arrivals, self.kind))
+        return self.table.keep_first(delivery.number, arrivals, repeats=arrivals.where("seen_before"))
 
-    def add(self, typed_events: DataFrame, number: int) -> DataFrame:
-        """Add a batch's events, looking all of them up among the earlier ones."""
-        return self._table.keep_first(number, typed_events)
+    def read(self, scope: KeySet | None = None) -> DataFrame:
+        """The events so far, or those of the orders or bills in ``scope``."""
+        return self.table.read(scope)
 
-    def screen(self, log: DataFrame) -> DataFrame:
-        """Drop the redeliveries of a streaming log in Spark's state store, for ``add_screened``.
 
-        ``dropDuplicates`` would keep an arbitrary delivery of a batch, so this is an aggregation in
-        update mode. The batch's timestamp, which a retry repeats, tells this batch from earlier ones.
-        """
-        stamped = events.decode(log, self.kind).withColumn("batch_time", F.current_timestamp())
-        return (
-            stamped.groupBy(self.kind.identity)
-            .agg(
-                F.min_by(F.struct(*self._fields, "batch_time"), "seq").alias("first"),
-                F.min("batch_time").alias("first_seen"),
-                F.max("batch_time").alias("last_seen"),
-            )
-            .where("first.batch_time = last_seen")
-            .selectExpr(self.kind.identity, "first.*", "first_seen != last_seen AS displaces")
-        )
+@dataclass(frozen=True)
+class Revision:
+    """The first events and the updates of what a batch touched, as they are ``now`` and as they were."""
 
-    def add_screened(self, screened: DataFrame, number: int) -> DataFrame:
-        """Add a screened batch. As long as messages come in order, no stored event is read."""
-        arrivals = materialize(screened)
-        return self._table.keep_first(number, arrivals, repeats=arrivals.where("displaces"))
+    created: DataFrame
+    now: tuple[DataFrame, DataFrame]
+    earlier: Callable[[], tuple[DataFrame, DataFrame]]
 
-    def read(self, scope: KeySet | None = None) -> DataFrame:
-        """The events so far, or those of the orders or bills in ``scope``."""
-        return self._table.read(scope)
+    def outcomes(self, rule: Callable[[DataFrame, DataFrame], DataFrame]) -> tuple[Callable, DataFrame]:
+        """What a rule gave before the batch and what it gives now, as ``ChangeTable.replace`` takes them."""
+        return lambda: rule(*self.earlier()), rule(*self.now)
 
 
-def receive(batch: DataFrame, number: int, *memories: FirstDeliveries) -> list[DataFrame]:
-    """Decode a batch of raw messages into each memory, side by side, and return their changes."""
-    additions = [partial(memory.add, events.decode(batch, memory.kind), number) for memory in memories]
-    return concurrently(batch.sparkSession, *additions)
+class Histories:
+    """The event that created each order or bill, and its updates, which may arrive first."""
+
+    def __init__(self, consumer: EventConsumer, firsts: FirstDeliveries, updates: FirstDeliveries) -> None:
+        self.firsts, self.updates = firsts, updates
+        consumer.origins[updates.kind] = firsts.kind
+
+    def add(self, delivery: Delivery, whole: bool = True) -> Revision:
+        """Store a batch and return the histories that it touched.
+
+        A rule that treats each update on its own needs no ``whole`` histories: earlier updates are then
+        fetched only where the first event itself has changed.
+        """
+        spark, origin, sightings = delivery.messages.sparkSession, self.firsts.kind, delivery.sightings
+        created, updated = concurrently(spark, partial(self.firsts.add, delivery), partial(self.updates.add, delivery))
+        firsts, updates = created.select(*self.firsts.table.columns), updated.select(*self.updates.table.columns)
+        if delivery.number:
+            touched = stacked(changes.select(origin.identity) for changes in (created, updated))
+            recalled = touched if whole else created.select(origin.identity)
+            others = updated.where("change > 0").join(recalled, origin.identity, "anti").select(*updates.columns)
+            firsts, updates = concurrently(
+                spark,
+                lambda: materialize(self.firsts.read(sightings.first_events(touched, origin))),
+                lambda: materialize(self.updates.read(sightings.updates(recalled, origin)).unionByName(others)),
+            )
+        return Revision(
+            created,
+            (firsts, updates),
+            lambda: (self.firsts.table.before(created, firsts), self.updates.table.before(updated, updates)),
+        )

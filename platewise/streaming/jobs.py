@@ -64,14 +64,21 @@ def stream_facts(
 def stream_lifecycles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Judge status and payment commands as they come; returns the state of everything that got one."""
-    export = Export(spark, data_dir)
-    subjects = [export.read(name) for name in ("food_orders", "kitchen_tickets", "bills")]
-    consumer = LifecycleConsumer(Warehouse(spark, out_dir), *subjects)
+    """Judge and announce status and payment commands as they come; returns the state of all that got one."""
+    consumer = LifecycleConsumer(Warehouse(spark, out_dir), Export(spark, data_dir))
     _consume(consumer, data_dir, "order_commands", pace)
     return consumer.states.read().drop("target_id")
 
 
+def stream_lifecycle_outbox(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Run the same consumer as ``stream_lifecycles``; returns its status events, payments and ready notices."""
+    consumer = LifecycleConsumer(Warehouse(spark, out_dir), Export(spark, data_dir))
+    _consume(consumer, data_dir, "order_commands", pace)
+    return consumer.outbox()
+
+
 def stream_event_archive(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -158,4 +165,5 @@ def stream_session_activity(
 
 
 def _consume(consumer: Consumer | EventArchive, data_dir: str, log_name: str, pace: Pace) -> None:
-    await_all(consumer.start(Export(consumer.spark, data_dir).stream(log_name, pace.files_per_batch), pace))
+    log = Export(consumer.spark, data_dir).stream(log_name, pace.files_per_batch, bool(pace.interval))
+    await_all(consumer.start(log, pace))

@@ -2,31 +2,36 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.domain import BILL_TOPIC, ORDER_TOPIC
 from platewise.operators import fulfilment
-from platewise.operators.event_types import BILL_PAID, ORDER_PLACED, ORDER_STATUS_UPDATED
-from platewise.operators.keyed import KeySet
+from platewise.operators.event_types import BILL_PAID, ORDER_EVENTS, ORDER_PLACED, ORDER_STATUS_UPDATED
 from platewise.session import concurrently
 from platewise.sources.changes import CHANGE
 from platewise.sources.warehouse import Warehouse
-from platewise.streaming.consumer import Consumer, touched
-from platewise.streaming.deliveries import FirstDeliveries, receive
+from platewise.streaming.deliveries import Delivery, EventConsumer, FirstDeliveries, Histories
+
+# In microseconds, earlier than any time that an event can name.
+_DAWN = -(10**17)
 
 
-class PaymentMatcher(Consumer):
+class PaymentMatcher(EventConsumer):
     """Every order, matched with its first timely payment once both have arrived, in either order."""
 
     name = "payment_match"
-    subscription = f"topic IN ('{ORDER_TOPIC}', '{BILL_TOPIC}')"
+    kinds = (ORDER_PLACED, BILL_PAID)
 
     def __init__(self, warehouse: Warehouse, within_seconds: int) -> None:
         super().__init__(warehouse)
-        self.within_seconds = within_seconds
-        self.placements = FirstDeliveries(self, ORDER_PLACED, "restaurant_id", "placed_at")
-        self.payments = FirstDeliveries(self, BILL_PAID, "order_id", "bill_id", "payment_method", "paid_at")
+        self.rule = partial(fulfilment.match_payments, within_seconds=within_seconds)
+        self.orders = Histories(
+            self,
+            FirstDeliveries(self, ORDER_PLACED, "restaurant_id", "placed_at"),
+            FirstDeliveries(self, BILL_PAID, "order_id", "bill_id", "payment_method", "paid_at"),
+        )
         self.matches = self.table(
             "matches",
             "order_id string, restaurant_id string, placed_at timestamp, paid_in_time boolean, "
@@ -34,55 +39,54 @@ class PaymentMatcher(Consumer):
             ["order_id"],
         )
 
-    def process(self, batch: DataFrame, number: int) -> None:
-        orders = touched(number, "order_id", *receive(batch, number, self.placements, self.payments))
-        placements, payments = self.placements.read(orders), self.payments.read(orders)
-        matched = fulfilment.match_payments(placements, payments, self.within_seconds)
-        self.matches.refresh(number, orders, matched)
+    def take(self, delivery: Delivery) -> None:
+        self.matches.replace(delivery.number, *self.orders.add(delivery).outcomes(self.rule))
 
 
-class StallMonitor(Consumer):
+class StallMonitor(EventConsumer):
     """Alerts for orders that had not left the kitchen by their deadline. Late events withdraw them.
 
     Time is the stream's own: the latest moment at which any order was placed.
     """
 
     name = "stalled_orders"
-    subscription = f"topic = '{ORDER_TOPIC}'"
+    kinds = ORDER_EVENTS
 
     def __init__(self, warehouse: Warehouse, allowed_seconds: int) -> None:
         super().__init__(warehouse)
-        self.allowed_seconds = allowed_seconds
-        self.placements = FirstDeliveries(self, ORDER_PLACED, "restaurant_id", "placed_at")
-        self.updates = FirstDeliveries(self, ORDER_STATUS_UPDATED, "order_id", "event_time", "new_status")
+        self.rule = partial(fulfilment.unfinished_at_deadline, allowed_seconds=allowed_seconds)
+        self.orders = Histories(
+            self,
+            FirstDeliveries(self, ORDER_PLACED, "restaurant_id", "placed_at"),
+            FirstDeliveries(self, ORDER_STATUS_UPDATED, "order_id", "event_time", "new_status"),
+        )
         schema = "order_id string, restaurant_id string, deadline timestamp, last_status string"
         self.unfinished = self.table("unfinished", schema, ["order_id"])
         self.alerts = self.table("alerts", schema, ["order_id"])
-        self.clock = self.table("clock", "now timestamp", ["now"])
+        self.clock = warehouse.log(self.own("clock"))
 
-    def process(self, batch: DataFrame, number: int) -> None:
-        placed, updated = receive(batch, number, self.placements, self.updates)
-        revised, ticks = concurrently(
+    def take(self, delivery: Delivery) -> None:
+        number, revision = delivery.number, self.orders.add(delivery)
+        before = self._reading(number - 1)
+        revised, now = concurrently(
             self.spark,
-            lambda: self._revise(touched(number, "order_id", placed, updated), number),
-            lambda: self._tick(placed, number),
+            lambda: self.unfinished.replace(number, *revision.outcomes(self.rule)),
+            lambda: self._tick(revision.created, before, number),
         )
-        # The clock's changes hold its old and its new reading: the deadlines between them were crossed.
-        start, end = (ticks.agg(bound("now")).scalar() for bound in (F.min, F.max))
-        crossed = self.unfinished.read().where(F.col("deadline").between(start, end))
-        orders = touched(number, "order_id", revised, crossed)
-        now = self.clock.read().agg(F.max("now")).scalar()
-        self.alerts.refresh(number, orders, self.unfinished.read(orders).where(F.col("deadline") < now))
-
-    def _revise(self, orders: KeySet | None, number: int) -> DataFrame:
-        placements, updates = self.placements.read(orders), self.updates.read(orders)
-        unfinished = fulfilment.unfinished_at_deadline(placements, updates, self.allowed_seconds)
-        return self.unfinished.refresh(number, orders, unfinished)
-
-    def _tick(self, placed: DataFrame, number: int) -> DataFrame:
+        # An alert changes only if its order does, or if the clock has crossed its deadline.
+        deadline, (before, now) = F.col("deadline"), (F.timestamp_micros(F.lit(time)) for time in (before, now))
+        crossed = self.unfinished.read().where(deadline.between(F.least(before, now), F.greatest(before, now)))
+        concerned = crossed.unionByName(revised.where(F.col(CHANGE) > 0).drop(CHANGE)).distinct()
+        raised = self.unfinished.before(revised, concerned).where(deadline < before)
+        self.alerts.replace(number, lambda: raised, concerned.where(deadline < now))
+
+    def _tick(self, placed: DataFrame, before: int, number: int) -> int:
         """Move the clock. Only a withdrawn placement can turn it back, and then all orders are read."""
-        if placed.where(F.col(CHANGE) < 0).isEmpty():
-            moments = placed.select("placed_at").union(self.clock.read())
-        else:
-            moments = self.placements.read()
-        return self.clock.refresh(number, None, moments.agg(F.max("placed_at").alias("now")).dropna())
+        if not placed.where(F.col(CHANGE) < 0).isEmpty():
+            placed, before = self.orders.firsts.read(), _DAWN
+        latest = F.greatest(F.unix_micros(F.max("placed_at")), F.lit(before))
+        self.clock.commit(placed.agg(latest.alias("micros")), number)
+        return self._reading(number)
+
+    def _reading(self, number: int) -> int:
+        return self.clock.scan([number]).first().micros if number >= 0 else _DAWN

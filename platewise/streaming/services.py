@@ -2,29 +2,28 @@
 
 from __future__ import annotations
 
-from abc import abstractmethod
+from collections.abc import Callable
 from decimal import Decimal
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.domain import BILL_TOPIC, ORDER_TOPIC, TAX_RATE
+from platewise.domain import BILL_TOPIC, TAX_RATE
 from platewise.operators import billing, events, facts, kitchen
-from platewise.operators.event_types import BILL_EVENTS, ORDER_EVENTS, ORDER_PLACED, ORDER_STATUS_UPDATED
+from platewise.operators.event_types import BILL_EVENTS, ORDER_EVENTS, ORDER_PLACED
 from platewise.schemas import BILL_FACTS, ITEM_FACTS, ORDER_FACTS, SERVICE_TABLES
-from platewise.session import concurrently, materialize
+from platewise.session import concurrently
 from platewise.sources.changes import CHANGE
 from platewise.sources.layouts import BILL_FACT_LAYOUT, ITEM_FACT_LAYOUT, ORDER_FACT_LAYOUT
 from platewise.sources.warehouse import Warehouse
-from platewise.streaming.consumer import Consumer, touched
-from platewise.streaming.deliveries import FirstDeliveries
+from platewise.streaming.deliveries import Delivery, EventConsumer, FirstDeliveries, Histories
 
 
-class _OnePerOrderConsumer(Consumer):
+class _OnePerOrderConsumer(EventConsumer):
     """Adds a row to a service table for every placed order that has none there yet."""
 
-    subscription = f"topic = '{ORDER_TOPIC}'"
+    kinds = (ORDER_PLACED,)
+    checked_kinds = ORDER_EVENTS
     table_name: str
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -42,19 +41,19 @@ class _OnePerOrderConsumer(Consumer):
         return self.rows.read().where(F.isnotnull("seq"))
 
     def prepare(self, log: DataFrame) -> DataFrame:
-        return events.without_type(log, ORDER_STATUS_UPDATED, wanted=ORDER_PLACED)
-
-    def process(self, batch: DataFrame, number: int) -> None:
-        messages = materialize(events.classify(batch, [ORDER_PLACED]))
-        concurrently(
+        served = self.rows.stream_seed().selectExpr(f"'{ORDER_PLACED.name}' AS event_type", "order_id AS identity")
+        return super().prepare(log, served)
+
+    def _serve(self, delivery: Delivery, to_rows: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Set the broken messages aside and add a row for each new order; return the table's changes."""
+        placements = delivery.sightings.screen(events.events_of(delivery.messages, ORDER_PLACED), ORDER_PLACED)
+        repeats = placements.where("seen_before")
+        changes, _ = concurrently(
             self.spark,
-            lambda: self.dead_letters.commit(events.dead_letters(messages), number),
-            lambda: self.take(events.events_of(messages, ORDER_PLACED), number),
+            lambda: self.rows.keep_first(delivery.number, to_rows(placements), "order_id", repeats),
+            lambda: self.dead_letters.commit(events.dead_letters(delivery.messages), delivery.number),
         )
-
-    @abstractmethod
-    def take(self, placements: DataFrame, number: int) -> None:
-        """Handle a batch's well-formed placements, repeats included."""
+        return changes
 
 
 class KitchenConsumer(_OnePerOrderConsumer):
@@ -63,15 +62,16 @@ class KitchenConsumer(_OnePerOrderConsumer):
     name = "kitchen"
     table_name = "kitchen_tickets"
 
-    def take(self, placements: DataFrame, number: int) -> None:
-        self.rows.keep_first(number, kitchen.open_tickets(placements), per="order_id")
+    def take(self, delivery: Delivery) -> None:
+        self._serve(delivery, kitchen.open_tickets)
 
 
 class BillingConsumer(_OnePerOrderConsumer):
     """Raises and announces exactly one bill per order.
 
     An order too large to bill is set aside. It also keeps a row without an id, so that no later,
-    edited placement can bill it.
+    edited placement can bill it. If an earlier placement turns up late, the bill and its message are both
+    corrected. A broker may have had the first message by then, and gets the correction under the same id.
     """
 
     name = "billing"
@@ -81,32 +81,27 @@ class BillingConsumer(_OnePerOrderConsumer):
         super().__init__(warehouse)
         self.tax_rate = tax_rate
         self.overflows = warehouse.log(self.own("overflowing_orders"))
-        self._finished: int | None = None
 
     def bills(self) -> DataFrame:
         """The bill table: the exported bills and the new ones."""
         return self.rows.read().where(F.isnotnull("id")).drop("seq")
 
-    def take(self, placements: DataFrame, number: int) -> None:
-        changes = self.rows.keep_first(number, billing.raise_bills(placements, self.tax_rate), per="order_id")
-        entered = changes.where(F.col(CHANGE) > 0).drop(CHANGE)
-        new_bills = entered.where(F.isnotnull("id")).join(changes.where(F.col(CHANGE) < 0), "id", "left_anti")
-        # A batch that follows one which this object finished cannot be a retry.
-        is_first_try = self._finished == number - 1
-        self._finished = None
+    def take(self, delivery: Delivery) -> None:
+        changes = self._serve(delivery, lambda placements: billing.raise_bills(placements, self.tax_rate))
+        too_large = changes.where((F.col(CHANGE) > 0) & F.isnull("id")).drop(CHANGE)
+        messages = billing.generation_messages(changes.where(F.isnotnull("id")))
         concurrently(
             self.spark,
-            lambda: self.overflows.commit(entered.where(F.isnull("id")), number),
-            lambda: self.warehouse.publish(BILL_TOPIC, billing.generation_messages(new_bills), is_first_try),
+            lambda: self.overflows.commit(too_large, delivery.number),
+            lambda: self.warehouse.republish(BILL_TOPIC, messages),
         )
-        self._finished = number
 
 
-class AnalyticsConsumer(Consumer):
+class AnalyticsConsumer(EventConsumer):
     """Keeps the order, item and bill facts. An update that comes before its order or bill waits for it."""
 
     name = "analytics"
-    subscription = f"topic IN ('{ORDER_TOPIC}', '{BILL_TOPIC}')"
+    kinds = ORDER_EVENTS + BILL_EVENTS
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
@@ -118,37 +113,30 @@ class AnalyticsConsumer(Consumer):
             "bill_facts", BILL_FACTS.ddl, ["bill_id", "is_update", "event_id"], BILL_FACT_LAYOUT
         )
         self.dead_letters = warehouse.log(self.own("dead_letters"))
-        self._order_events = [FirstDeliveries(self, kind) for kind in ORDER_EVENTS]
-        self._bill_events = [FirstDeliveries(self, kind) for kind in BILL_EVENTS]
+        self._orders = Histories(self, *[FirstDeliveries(self, kind) for kind in ORDER_EVENTS])
+        self._bills = Histories(self, *[FirstDeliveries(self, kind) for kind in BILL_EVENTS])
 
-    def process(self, batch: DataFrame, number: int) -> None:
-        messages = materialize(events.classify(batch, ORDER_EVENTS + BILL_EVENTS))
+    def take(self, delivery: Delivery) -> None:
         concurrently(
             self.spark,
-            lambda: self.dead_letters.commit(events.dead_letters(messages), number),
-            lambda: self._take_order_events(messages, number),
-            lambda: self._take_bill_events(messages, number),
+            lambda: self.dead_letters.commit(events.dead_letters(delivery.messages), delivery.number),
+            lambda: self._take_order_events(delivery),
+            lambda: self._take_bill_events(delivery),
         )
 
-    def _take_order_events(self, messages: DataFrame, number: int) -> None:
-        placed, updated = self._store(self._order_events, messages, number)
-        orders = touched(number, "order_id", placed, updated)
-        placements, updates = (stored.read(orders) for stored in self._order_events)
-        first_versions = facts.order_facts(placements)
-        versions = facts.all_versions(first_versions, facts.order_fact_updates(updates), "order_id")
+    def _take_order_events(self, delivery: Delivery) -> None:
+        def versions(placements: DataFrame, updates: DataFrame) -> DataFrame:
+            return facts.all_versions(facts.order_facts(placements), facts.order_fact_updates(updates), "order_id")
+
+        revision = self._orders.add(delivery, whole=False)
         concurrently(
             self.spark,
-            lambda: self.order_facts.refresh(number, orders, versions),
-            lambda: self.item_facts.apply(number, facts.item_facts(placed, CHANGE)),
+            lambda: self.order_facts.replace(delivery.number, *revision.outcomes(versions)),
+            lambda: self.item_facts.apply(delivery.number, facts.item_facts(revision.created, CHANGE)),
         )
 
-    def _take_bill_events(self, messages: DataFrame, number: int) -> None:
-        bills = touched(number, "bill_id", *self._store(self._bill_events, messages, number))
-        generations, payments = (stored.read(bills) for stored in self._bill_events)
-        first_versions = facts.bill_facts(generations)
-        versions = facts.all_versions(first_versions, facts.bill_fact_updates(payments), "bill_id")
-        self.bill_facts.refresh(number, bills, versions)
+    def _take_bill_events(self, delivery: Delivery) -> None:
+        def versions(generations: DataFrame, payments: DataFrame) -> DataFrame:
+            return facts.all_versions(facts.bill_facts(generations), facts.bill_fact_updates(payments), "bill_id")
 
-    def _store(self, tables: list[FirstDeliveries], messages: DataFrame, number: int) -> list[DataFrame]:
-        writes = [partial(table.add, events.events_of(messages, table.kind), number) for table in tables]
-        return concurrently(self.spark, *writes)
+        self.bill_facts.replace(delivery.number, *self._bills.add(delivery, whole=False).outcomes(versions))

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from platewise.session import session_builder
+from platewise.sources.folders import Folder
 from tests.messy_platform import messy_tables
 from tests.rows import write_tables
 
@@ -35,6 +37,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
     """The folder that holds the sample data sets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -52,3 +56,21 @@ def export(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
 @pytest.fixture
 def out_dir(tmp_path: Path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def lose_commit(monkeypatch):
+    """Make the first attempt to finish a matching commit fail, as if the application had died there."""
+
+    def arm(pattern: str) -> None:
+        rename, lost = Folder.rename, []
+
+        def unreliable_rename(folder: Folder, target: str) -> None:
+            if re.search(pattern, target) and not lost:
+                lost.append(target)
+                raise OSError("stopped by the test")
+            rename(folder, target)
+
+        monkeypatch.setattr(Folder, "rename", unreliable_rename)
+
+    return arm

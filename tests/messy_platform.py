@@ -31,7 +31,10 @@ def messy_tables(seed: int) -> dict[str, list[Row]]:
         "catalog_changes": [_catalog_change(dice) for _ in range(500)],
         "access_log": [request for _ in range(900) for request in _access_requests(dice)],
     }
-    return tables | {name: _logged(dice, requests) for name, requests in logs.items()} | _event_log(dice)
+    tables |= {name: _logged(dice, requests) for name, requests in logs.items()} | _event_log(dice)
+    followups = [_order_command(dice) | {"order_id": dice.id("order", 400)} for _ in range(900)]
+    spread = [row | {"ts": at(dice.randrange(8) * DAY)} for row in followups if row["kind"] != "place"]
+    return tables | {"followup_commands": _logged(dice, spread)}
 
 
 class _Dice(random.Random):

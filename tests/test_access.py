@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from platewise.domain import USER_TOPIC
 from platewise.operators import accounts, events
 from platewise.operators.event_types import LOGIN_SUCCESS
 from platewise.plans.access import accounts as jobs
 from platewise.plans.access import gateway
 from platewise.sources.warehouse import Warehouse
-from tests.rows import Row, at, frame, numbered, uid, user, values
+from tests.rows import Row, at, numbered, uid, user, values
 
 
 def request(kind: str, when: float, **fields) -> Row:
@@ -107,8 +110,23 @@ def test_the_sweep_spares_the_cutoff_itself_and_can_be_repeated(spark, export, o
     }
 
 
-def test_accounts_can_be_deactivated_by_id(spark):
-    users = frame(spark, "user_accounts", [user("a"), user("b")])
-    chosen = frame(spark, "user_accounts", [user("b"), user("b"), user("unknown")])
-    result = accounts.deactivate_users(users, chosen, at(0))
-    assert values(result, "is_active", "deactivated", by="email") == [(True, False), (False, True)]
+def test_accounts_can_be_deactivated_from_any_table_of_ids(spark, export, out_dir, tmp_path):
+    data_dir = export(user_accounts=[user("a"), user("b"), user("c", is_active=False)])
+    asked = [("b", 9), ("b", 3), ("c", 4), ("unknown", 5)]
+    requests = pa.Table.from_pylist([{"id": uid(name), "ts": at(when)} for name, when in asked])
+    pq.write_table(requests, tmp_path / "requests.parquet")
+    first, _ = (jobs.deactivate_users(spark, data_dir, out_dir, str(tmp_path / "requests.parquet")) for _ in "12")
+    assert values(first, "outcome", "requests", "is_active", by="email") == [
+        ("NOT_FOUND", 1, None),
+        ("KEPT", 0, True),
+        ("DEACTIVATED", 2, False),
+        ("ALREADY_INACTIVE", 1, False),
+    ]
+    table = Warehouse(spark, out_dir).snapshot("user_accounts").read()
+    assert values(table, "is_active", "updated_at", by="email") == [(True, at(-1000)), (False, at(9)), (False, at(4))]
+
+
+def test_of_accounts_that_share_an_email_only_the_oldest_is_stamped(spark, export):
+    twins = [user("ann"), user("older", email="ann@example.com", created_at=at(-2000))]
+    users = jobs.upsert_users(spark, export(user_accounts=twins, access_log=numbered(*login(5))))
+    assert values(users, "last_verified_at", "is_new", by="created_at") == [(at(5), False), (at(-1000), False)]

@@ -10,10 +10,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from platewise import live
+from platewise.operators.change_sets import changes_between
 from platewise.plans.operations.billing import settle_bills
+from platewise.plans.operations.orders import place_orders
 from platewise.schemas import SERVICE_TABLES, Schema
 from platewise.sources import kafka
-from platewise.sources.database import Database, postgres_upsert
+from platewise.sources.database import GUARD, Database, postgres_statements
 from platewise.sources.export import Export
 from platewise.sources.warehouse import Warehouse
 from platewise.streaming.services import AnalyticsConsumer, KitchenConsumer
@@ -42,39 +44,50 @@ def database(spark, tmp_path) -> Database:
     return database
 
 
-def test_rows_reach_the_database_together_or_not_at_all(spark, database):
-    def upsert(**prices: int) -> None:
-        foods = [rows.food(name, str(price)) for name, price in prices.items()]
-        database.upsert(frame(spark, "foods", foods), "restaurant.foods")
+def inserts(spark, name: str, new_rows: list[rows.Row]):
+    return frame(spark, name, new_rows).drop("line_no").selectExpr("*", f"cast(NULL AS timestamp) AS {GUARD}")
+
 
-    upsert(a=1, b=2, c=3, d=4, e=5)
-    upsert(b=7, f=6)
+def test_rows_reach_the_database_together_or_not_at_all(spark, database):
+    def apply(bill: str, **prices: int) -> dict[str, int]:
+        foods = frame(spark, "foods", [rows.food(name, str(price)) for name, price in prices.items()])
+        changed = changes_between(database.read("restaurant.foods"), foods).drop("action")
+        bills = inserts(spark, "bills", [rows.bill(bill)])
+        return database.apply({"billing.bills": bills, "restaurant.foods": changed})
+
+    apply("first", a=1, b=2, c=3, d=4, e=5)
+    assert apply("first", b=7, f=6) == {"billing.bills": 0, "restaurant.foods": 2}
     with pytest.raises(Py4JJavaError, match="check constraint"):
-        upsert(a=9, g=9, c=-1)
+        apply("second", a=9, g=9, c=-1)
     assert values(database.read("restaurant.foods"), "price") == [1, 3, 4, 5, 6, 7]
+    assert values(database.read("billing.bills"), "order_id") == [uid("first")]
 
 
-def test_the_postgres_dialect_tolerates_a_row_staged_twice(tmp_path):
+def test_the_postgres_dialect_guards_updates_and_tolerates_a_row_staged_twice(tmp_path):
     database = connect(str(tmp_path))
-    database.execute("CREATE TABLE t (id INT PRIMARY KEY, v INT); INSERT INTO t VALUES (1, 1), (2, 2)")
-    create_staging, apply_staging = postgres_upsert("t", "s", ["id", "v"])
-    database.execute(f"{create_staging}; INSERT INTO s VALUES (2, 5), (2, 5), (3, 6); {apply_staging}")
+    database.execute("CREATE TABLE t (id INT PRIMARY KEY, updated_at INT); INSERT INTO t VALUES (1, 1), (2, 2)")
+    create_staging, *apply_staging = postgres_statements("t", "s", ["id", "updated_at"])
+    staged = "INSERT INTO s VALUES (1, 9, 0), (2, 5, 2), (2, 5, 2), (3, 6, NULL), (3, 6, NULL), (4, 9, 0)"
+    database.execute("; ".join([create_staging, staged, *apply_staging]))
     assert database.sql("FROM t ORDER BY id").fetchall() == [(1, 1), (2, 5), (3, 6)]
 
 
-def test_a_payment_goes_from_the_database_through_a_job_and_back(spark, database, tmp_path, out_dir):
-    database.upsert(frame(spark, "bills", [rows.bill("a"), rows.bill("b")]), "billing.bills")
+def test_jobs_reach_the_database_except_where_a_service_came_first(spark, database, tmp_path, out_dir):
     lines = [rows.order_item("a", "tea", created_at=at(1)), rows.order_item("a", "soup", created_at=at(0))]
-    database.upsert(frame(spark, "order_items", lines).drop("line_no"), "orders.order_items")
+    tables = {"bills": [rows.bill("a"), rows.bill("b")], "order_items": lines, "foods": [rows.food("tea")]}
+    database.apply({live.DATABASE_TABLES[name]: inserts(spark, name, tables[name]) for name in tables})
     data_dir = str(tmp_path / "export")
     live.export_database(spark, data_dir, database.url)
     exported_lines = Export(spark, data_dir).read("order_items")
     assert values(exported_lines, "line_no", "food_name") == [(1, "soup"), (2, "tea")]
 
-    rows.add_file(data_dir, "order_commands", rows.numbered(rows.command("pay", "a", payment_method="upi")))
+    payments = [rows.command("pay", name, payment_method="upi") for name in "ab"]
+    rows.add_file(data_dir, "order_commands", rows.numbered(*payments, rows.place("new", ("tea", 1))))
     settle_bills(spark, data_dir, out_dir)
-    written = live.update_database(spark, data_dir, out_dir, database.url)
-    assert values(written.where("rows > 0"), "name", "rows") == [("bills", 1)]
+    place_orders(spark, data_dir, out_dir)
+    database.execute(f"UPDATE billing.bills SET updated_at = CURRENT_TIMESTAMP WHERE order_id = '{uid('b')}'")
+    written = live.update_database(spark, data_dir, out_dir, database.url).where("rows > 0")
+    assert values(written, *written.columns) == [("bills", 2, 1), ("food_orders", 1, 1), ("order_items", 1, 1)]
     assert values(database.read("billing.bills"), "status", "paid_at") == [("PAID", at(1)), ("PENDING", None)]
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from platewise.plans.analytics import facts, reports
 from platewise.plans.serving import listings
-from platewise.sources.folders import Folder
 
 
 @pytest.fixture
@@ -25,6 +26,10 @@ def test_a_message_is_parsed_once_and_only_if_it_may_be_wanted(plan_of):
     assert "ReadSchema: struct<seq:bigint,topic:string,payload:string>" in plan
 
 
+def test_orders_and_their_updates_come_from_one_scan_of_the_payloads(plan_of):
+    assert plan_of(reports.orders_by_status).count("ReadSchema") == 1
+
+
 def test_repeats_and_rankings_are_reduced_before_the_shuffle(plan_of):
     assert "TakeOrderedAndProject" in plan_of(reports.top_foods)
     plan = plan_of(reports.restaurant_top_foods)
@@ -40,7 +45,7 @@ def test_narrowing_a_list_reaches_the_scan(plan_of):
 
 
 def test_decoded_events_are_not_mistaken_for_a_table_small_enough_to_broadcast(spark, messy_dir, capsys):
-    _, log_bytes = Folder(spark, f"{messy_dir}/event_log.parquet").file_count_and_size()
+    log_bytes = sum(file.stat().st_size for file in Path(messy_dir, "event_log.parquet").iterdir())
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", log_bytes // 4)
     facts.latest_orders(session, messy_dir).explain()

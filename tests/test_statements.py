@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from platewise.jobs import folder_jobs
@@ -14,14 +16,14 @@ JOBS = {name: job for name, job in folder_jobs().items() if has_statement(name)}
 
 
 @pytest.fixture(scope="module")
-def compared(request, spark, sample_root, messy_dir, tmp_path_factory):
-    folders = {
-        "sample": str(sample_root / "sf0.01"),
-        "messy": messy_dir,
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+def compared(request, spark, messy_dir, tmp_path_factory):
+    folders = {"messy": messy_dir, "empty": write_tables(tmp_path_factory.mktemp("empty"))}
+    if "TEST_DATA_DIR" in os.environ:
+        folders["sample"] = str(request.getfixturevalue("sample_root") / "sf0.01")
 
     def compare(name: str, data: str) -> None:
+        if data not in folders:
+            pytest.skip("TEST_DATA_DIR is not set.")
         assert_matches_statement(JOBS[name](spark, folders[data]), name, folders[data])
 
     with cases_in_background(request, "test_job_agrees_with_its_statement", compare) as wait_for:

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import random
-import re
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from platewise.domain import BILL_TOPIC
+from platewise.domain import BILL_TOPIC, ORDER_TOPIC
 from platewise.jobs import folder_jobs
 from platewise.operators import events
+from platewise.operators.event_types import BILL_GENERATED
 from platewise.sources import changes
 from platewise.sources.export import Export
-from platewise.sources.folders import Folder
 from platewise.sources.warehouse import Warehouse
 from platewise.streaming import jobs
 from platewise.streaming.archive import EventArchive
@@ -60,24 +60,6 @@ def test_shuffled_batches_and_a_restart_change_nothing(shuffled, name):
     shuffled(name=name)
 
 
-@pytest.fixture
-def lose_commit(monkeypatch):
-    """Make the first attempt to finish a matching commit fail, as if the application had died there."""
-
-    def arm(pattern: str) -> None:
-        rename, lost = Folder.rename, []
-
-        def unreliable_rename(folder: Folder, target: str) -> None:
-            if re.search(pattern, target) and not lost:
-                lost.append(target)
-                raise OSError("stopped by the test")
-            rename(folder, target)
-
-        monkeypatch.setattr(Folder, "rename", unreliable_rename)
-
-    return arm
-
-
 def test_billing_stopped_between_storing_and_publishing_finishes_on_restart(
     spark, export, out_dir, lose_commit
 ):
@@ -151,9 +133,7 @@ def test_an_alert_is_raised_when_time_passes_and_withdrawn_by_a_late_event(spark
 
 
 def test_a_late_command_overturns_the_verdict_on_a_later_one(spark, export, out_dir):
-    tables = Export(spark, export(food_orders=[rows.order("a")]))
-    subjects = [tables.read(name) for name in ("food_orders", "kitchen_tickets", "bills")]
-    consumer = LifecycleConsumer(Warehouse(spark, out_dir), *subjects)
+    consumer = LifecycleConsumer(Warehouse(spark, out_dir), Export(spark, export(food_orders=[rows.order("a")])))
     log = rows.numbered(
         rows.command("order_status", "a", new_status="IN_PROGRESS"),
         rows.command("pay", "unknown", payment_method="cash"),
@@ -194,6 +174,64 @@ def test_each_bill_is_announced_once_over_many_batches(spark, out_dir):
         billing.process(frame(spark, "event_log", batch), number)
     assert values(warehouse.topic(BILL_TOPIC).read(), "msg_key") == values(billing.bills(), "id")
     assert billing.bills().count() == 2
+    announced = events.decode(warehouse.topic(BILL_TOPIC).read(), BILL_GENERATED)
+    assert values(announced, "bill_id", "total_amount") == values(billing.bills(), "id", "total_amount")
+
+
+def test_a_late_earlier_placement_corrects_or_withdraws_the_announced_bill(spark, export, out_dir, lose_commit):
+    amounts = [("a", "10.00"), ("b", "99999999"), ("a", "99.00"), ("b", "1")]
+    log = delivered(*[placed(name, total_amount=amount) for name, amount in amounts])
+    data_dir = export(event_log=log[2:])
+    jobs.stream_bills(spark, data_dir, out_dir)
+    add_file(data_dir, "event_log", log[:2])
+    lose_commit("topics/bill.events/commit=1")
+    with pytest.raises(StreamingQueryException):
+        jobs.stream_bills(spark, data_dir, out_dir)
+    jobs.stream_bills(spark, data_dir, out_dir)
+    announced = events.decode(Warehouse(spark, out_dir).topic(BILL_TOPIC).read(), BILL_GENERATED)
+    assert values(announced, "order_id", "total_amount") == [(uid("a"), 11)]
+
+
+def test_a_broken_message_is_set_aside_whatever_type_it_names(spark, export, out_dir):
+    # Corrupted on purpose.
+    update = json.dumps(moved("a", "READY", 0))
+    log = delivered(update, update[:-1], f"[{update}]", update.replace('"READY"', "7"))
+    jobs.stream_tickets(spark, export(event_log=log), out_dir)
+    dead_letters = KitchenConsumer(Warehouse(spark, out_dir)).dead_letters.read()
+    assert values(dead_letters, "reason", by="seq") == ["BAD_JSON", "NO_TYPE", "BAD_FIELDS"]
+
+
+def test_new_orders_and_plain_redeliveries_read_nothing_that_is_stored(spark, export, out_dir, monkeypatch):
+    log = delivered(placed("a"), placed("a"), placed("order of t"), placed("b"))
+    data_dir = export(event_log=log[:1], kitchen_tickets=[rows.ticket("t")])
+    jobs.stream_tickets(spark, data_dir, out_dir)
+    add_file(data_dir, "event_log", log[1:])
+    kitchen = KitchenConsumer(Warehouse(spark, out_dir))
+    with monkeypatch.context() as patch:
+        patch.setattr(kitchen.rows, "read", None)
+        await_all(kitchen.start(Export(spark, data_dir).stream("event_log")))
+    assert values(kitchen.added(), "seq") == [1, 4]
+
+
+def test_a_late_command_withdraws_the_messages_that_it_overturns(spark, export, out_dir):
+    log = rows.numbered(
+        rows.command("ticket_status", "t", new_status="READY"),
+        rows.command("pay", "a", payment_method="cash"),
+        rows.command("ticket_status", "t", new_status="DELIVERED_TO_SERVICE", ts=at(0)),
+        rows.command("pay", "a", payment_method="upi", ts=at(0)),
+    )
+    tables = {"kitchen_tickets": [rows.ticket("t", "IN_PROGRESS")], "bills": [rows.bill("a")]}
+    data_dir = export(order_commands=log[:2], user_accounts=[rows.user("guest")], **tables)
+    warehouse = Warehouse(spark, out_dir)
+
+    def announced() -> list:
+        jobs.stream_lifecycles(spark, data_dir, out_dir)
+        notices = LifecycleConsumer(warehouse, Export(spark, data_dir)).notices
+        return [values(t.read(), "seq") for t in (warehouse.topic(ORDER_TOPIC), warehouse.topic(BILL_TOPIC), notices)]
+
+    assert announced() == [[1], [2], [1]]
+    add_file(data_dir, "order_commands", log[2:])
+    assert announced() == [[3], [4], []]
 
 
 def test_the_archive_holds_every_message_unchanged_and_can_be_replayed(spark, messy_dir, out_dir):
