@@ -10,7 +10,7 @@ from itertools import combinations
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-ODD_TEXTS = [None, "", " \t\r\n", "one", "One\x0btwo\x0cthree", "ünï çödé 🙂 wide space", "\x00 ﻿"]
+ODD_TEXTS = [None, "", " \t\r\n", "one", "One\x0btwo\x0cthree", "ünï çödé 🙂\u00a0wide\u2003space", "\x00 \ufeff"]
 # Names that the operators use for their own working columns.
 CLASHING_COLUMNS = ("row", "start", "end", "key", "digest", "count", "size", "spans", "text_hash", "a.b c")
 

@@ -53,11 +53,11 @@ def test_weak_candidates_need_a_complementary_part_nearby_in_their_scope(spark):
 
 
 def test_redaction_covers_overlaps_once_and_leaves_everything_else(spark):
-    dirty = f'﻿🙂 token = "{HEX}" and {ACCESS}'
+    dirty = f'\ufeff🙂 token = "{HEX}" and {ACCESS}'
     rows = [(1, dirty), (1, dirty), (None, HEX), *enumerate(ODD_TEXTS, 2)]
     docs = documents(spark, rows, clashing=True).selectExpr("*", "'own' AS secrets", "7 AS row_id")
     redacted = redact_secrets(docs, "#").sort("doc_id")
-    assert [row.text for row in redacted.collect()] == ["#", *['﻿🙂 #" and #'] * 2, *ODD_TEXTS]
+    assert [row.text for row in redacted.collect()] == ["#", *['\ufeff🙂 #" and #'] * 2, *ODD_TEXTS]
     assert redacted.dtypes == docs.dtypes
     assert corpus.has_clashing_columns(redacted.collect())
     assert redact_secrets(documents(spark, [])).collect() == []

@@ -75,7 +75,8 @@ def test_each_pipeline_stage_acts_on_what_the_one_before_kept(spark, sample_root
     groups = corpus.near_duplicates_by_all_pairs(dict(texts(civil).keys()), 5)
     kept = [doc_id for doc_id, *_, is_kept in groups if is_kept]
     assert sorted(row.doc_id for row in distinct.collect()) == sorted(row.doc_id for row in redacted.collect()) == kept
-    assert texts(distinct) & texts(redacted) == texts(scan_secrets(distinct).where("size(secrets) = 0")) != texts(distinct)
+    clean = scan_secrets(distinct).where("size(secrets) = 0")
+    assert texts(distinct) & texts(redacted) == texts(clean) != texts(distinct)
     assert scan_secrets(redacted).where("size(secrets) > 0 OR n_chars != length(text)").isEmpty()
     assert texts(mixed).keys() < texts(redacted).keys() and set(texts(mixed).values()) == {1, 2, 3}
     assert texts(decode_ids(encoded, vocabulary), "decoded") == texts(mixed)

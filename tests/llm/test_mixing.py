@@ -61,10 +61,10 @@ def test_the_mix_follows_the_plan_whatever_the_partitioning(docs):
 
 
 def test_sources_are_weighed_by_code_point_with_null_last_and_rows_may_repeat(spark):
-    rows = [(None, "w " * 90, source) for source in ("b", None, "🙂", "B", "￮") for _ in range(2)]
+    rows = [(None, "w " * 90, source) for source in ("b", None, "🙂", "B", "\uffee") for _ in range(2)]
     plan = plan_mix(documents(spark, rows), rotating_weights).collect()
     assert len(plan) == len(rows)
-    assert {row.source: row.target for row in plan} == {"B": 100, "b": 200, "￮": 300, "🙂": 100, None: 200}
+    assert {row.source: row.target for row in plan} == {"B": 100, "b": 200, "\uffee": 300, "🙂": 100, None: 200}
     assert mix_sources(documents(spark, rows), rotating_weights).count() == sum(row.copies for row in plan)
 
 

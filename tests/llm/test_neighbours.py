@@ -53,7 +53,8 @@ def test_the_shared_queue_starts_with_the_home_leaves_and_reaches_every_leaf_onc
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark, tiny_batches):
     odd = [None, [], [0, 0], [1, None], [math.nan, 1], [math.inf, 1], [1, 1, 1]]
     usable = [(0, [1, 1]), (3, [1, 2]), (2, [2, 1]), (2, [2, 1]), (1, [1, 1]), (4, [4, 5]), (4, [9, 9])]
-    vectors = embeddings(spark, [*usable, *enumerate(odd, 10), (None, [1, 1])]).selectExpr("*", "1 AS leaf", "2 AS score")
+    vectors = embeddings(spark, [*usable, *enumerate(odd, 10), (None, [1, 1])])
+    vectors = vectors.selectExpr("*", "1 AS leaf", "2 AS score")
     found = nearest_neighbours(vectors, vectors.where("vec_id NOT BETWEEN 1 AND 4"))
     assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 0), (0, 2, 2, 1), (0, 3, 3, 1), (0, 4, 4, 5)]
 
