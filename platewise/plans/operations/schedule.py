@@ -32,15 +32,16 @@ def scheduled_runs(
     platform = Platform(spark, data_dir, out_dir)
     folders, reports = (data_dir, platform.warehouse.folder), platform.warehouse.log("run_reports")
     for run_at in sorted(run_times):
-        finished = reports.read() if reports.commits() else None
-        if finished and not finished.where(F.col("run_at") >= run_at).isEmpty():
-            continue
+        last_versions = {}
+        if reports.commits():
+            if not reports.read().where(F.col("run_at") >= run_at).isEmpty():
+                continue
+            last_versions = dict(reports.read().groupBy("table_name").max("version").collect())
         before = None if run_at == max(run_times) else run_at
         upsert_users(spark, *folders, before=before)
         inactivity_sweep(spark, *folders, as_of=run_at)
         place_orders(spark, *folders, before=before)
         order_lifecycle(spark, *folders, before=before, followups=True)
-        last_versions = dict(finished.groupBy("table_name").max("version").collect()) if finished else {}
         report = stacked(_report(platform, name, last_versions.get(name)) for name in _REPORTED)
         reports.commit(report.select(F.lit(run_at).alias("run_at"), "*"))
     return reports.read().drop("version")

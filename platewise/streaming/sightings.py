@@ -7,8 +7,10 @@ read nothing that is stored, and an update reads only the pages that hold its or
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from platewise.operators import events
 from platewise.operators.event_types import EventType
 from platewise.operators.keyed import KeySet, join_skewed, stacked
 from platewise.session import materialize
+from platewise.sources.tables import ByArrival
 
 SIGHTING = "sighting"
 SIGHTING_TYPE = (
@@ -25,6 +28,8 @@ SIGHTING_TYPE = (
 )
 MAX_RANGES = 256
 
+# Spans are summed up in this many cells before they are gathered.
+_CELLS = 16_384
 _LOWEST_SEQ, _HIGHEST_SEQ = -(2**63), 2**63 - 1
 
 
@@ -98,16 +103,14 @@ class Sightings:
 
 
 def _covering(spans: DataFrame) -> Column:
-    """A condition of at most ``MAX_RANGES`` ranges of ``seq``, so that a few stragglers do not widen the others.
-
-    Spans are grouped by the logarithm of their age, because most updates concern recent orders.
-    """
-    age = spans.agg(F.max("low")).scalar().cast("double") - F.col("low")
-    groups = spans.withColumn("group", F.floor(F.log2(age + 1) * (MAX_RANGES // 64))).groupBy("group")
-    ranges: list[list[int]] = []
-    for low, high in sorted(groups.agg(F.min("low"), F.max("high")).drop("group").collect()):
-        if ranges and low <= ranges[-1][1] + 1:
-            ranges[-1][1] = max(ranges[-1][1], high)
-        else:
-            ranges.append([low, high])
-    return F.expr(" OR ".join(f"(seq >= {low} AND seq <= {high})" for low, high in ranges) or "false")
+    """At most ``MAX_RANGES`` ranges of ``seq`` that hold all the spans and leave out the widest gaps between them."""
+    first, last = (spans.agg(end("low")).scalar().cast("double") for end in (F.min, F.max))
+    cells = spans.withColumn("cell", F.floor((F.col("low") - first) / (last - first + 1) * _CELLS)).groupBy("cell")
+    covered = sorted(cells.agg(F.min("low"), F.max("high")).drop("cell").collect())
+    if not covered:
+        return F.lit(False)
+    lows, highs = [low for low, _ in covered], list(accumulate((high for _, high in covered), max))
+    gaps = [(end, start) for end, start in zip(highs, lows[1:]) if start - end > ByArrival.page_rows]
+    widest = heapq.nlargest(MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    edges = [lows[0], *chain.from_iterable(sorted(widest)), highs[-1]]
+    return F.expr(" OR ".join(f"(seq >= {low} AND seq <= {high})" for low, high in zip(edges[::2], edges[1::2])))
