@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.words import WORD, chunks
-from platewise.session import fresh_folder
 
 MAX_BROADCAST_BYTES = 32 << 20
 
@@ -26,13 +25,6 @@ def per_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Call
     return F.arrow_udf(apply, result_type)
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into Parquet in the shared folder, for steps that each read a few columns."""
-    path = fresh_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark stored rows for broadcast if, as JSON, they fit ``MAX_BROADCAST_BYTES``; more are shuffled."""
     (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
@@ -54,6 +46,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def text_digest(text: Column | str) -> Column:
+    """A ``digest`` strong enough to stand for the text itself; null counts as empty."""
+    return F.unhex(F.sha2(or_empty(text), 256)).alias("digest")
+
+
 def word_count(text: Column | str) -> Column:
     """The number of words between ASCII white space; 0 for null."""
     return F.regexp_count(or_empty(text), F.lit(WORD)).cast("long")

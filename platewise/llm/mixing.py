@@ -16,9 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.llm.frames import broadcast_if_small, packed, stored, unpacked, word_count
+from platewise.llm.frames import broadcast_if_small, packed, unpacked, word_count
 from platewise.operators.sequences import RunningSum, with_running
-from platewise.session import materialize
+from platewise.session import materialize, stored
 
 MAX_SOURCES = 100_000
 MAX_NEWTON_STEPS = 100

@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from platewise.llm.arrays import bounds_of, lists
 from platewise.llm.components import smallest_reachable
-from platewise.llm.frames import broadcast_if_small, or_empty, packed, per_text, stored, unpacked
+from platewise.llm.frames import broadcast_if_small, or_empty, packed, per_text, text_digest, unpacked
 from platewise.llm.sketching import PARITY_WORDS, ShingleSets
 from platewise.llm.words import utf8
 from platewise.operators.keyed import join_skewed
-from platewise.session import materialize
+from platewise.session import materialize, stored
 
 
 @dataclass(frozen=True)
@@ -49,13 +49,31 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """For every row ``doc_id``, ``n_shingles``, the smallest linked id as ``component_id``, and ``kept``.
 
     Texts are read whole. A null or wordless text is linked with nothing, and so is a row without an
-    id, which is kept with a null component. Rows that share an id are one document with the links of
-    all its texts. Other columns are ignored, and an empty table gives an empty result.
+    id, which is kept with a null component. Repeated rows each get their result. Different texts under one id
+    count as linked, unless a smaller id has the same text. Other columns are ignored, and an empty table gives
+    an empty result.
     """
+    return _verdicts(docs, similarity).drop("digest")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The rows that ``find_near_duplicates`` keeps, with all their columns. Of equal ids and texts, one stays."""
+    key = ["doc_id", "digest"]
+    verdicts = _verdicts(docs, similarity).where("doc_id IS NOT NULL")
+    affected = materialize(verdicts.groupBy(*key, "kept").count().where("NOT kept OR count > 1"))
+    judged = packed(docs, "doc_id", text_digest("text")).join(broadcast_if_small(affected), key, "left")
+    staying = judged.where("kept IS NULL").select("row")
+    if affected.where("kept").count():
+        repeated = judged.where("kept").groupBy(*key).agg(F.min_by("row", F.to_json("row")).alias("row"))
+        staying = staying.union(repeated.select("row"))
+    return unpacked(staying)
+
+
+def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select("doc_id", or_empty("text").alias("text"))
     sketch = per_text(partial(_sketch, similarity), "struct<n_shingles: long, buckets: array<long>>")
     sketched = stored(
-        texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"), sketch("text").alias("sketch"))
+        texts.select("doc_id", text_digest("text"), sketch("text").alias("sketch"))
         .select("doc_id", "digest", "sketch.*")
     )
     linkable = sketched.where("doc_id IS NOT NULL AND n_shingles > 0")
@@ -66,24 +84,13 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     component = F.coalesce("component_id", "original", "doc_id")
     return join_skewed(sketched, classes.join(components, "original", "left"), "digest", "left").select(
         "doc_id",
+        "digest",
         "n_shingles",
         F.when(F.isnotnull("doc_id"), component).alias("component_id"),
         (F.isnull("doc_id") | (F.col("doc_id") == component)).alias("kept"),
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each component with all its columns: that of the smallest id, and then the least text."""
-    verdicts = find_near_duplicates(docs, similarity).where("doc_id IS NOT NULL")
-    affected = materialize(verdicts.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
-    judged = packed(docs, "doc_id", "text").join(broadcast_if_small(affected), "doc_id", "left")
-    staying = judged.where("kept IS NULL").select("row")
-    if affected.where("kept").count():
-        repeated = judged.where("kept").groupBy("doc_id").agg(F.min_by("row", or_empty("text")).alias("row"))
-        staying = staying.union(repeated.select("row"))
-    return unpacked(staying)
-
-
 def _components(originals: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     shortlist = materialize(_sharing_a_bucket(originals))
     members = shortlist.select("doc_id", "centrality", F.explode("keys").alias("key"))

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.llm.arrays import begins_run, unroll
-from platewise.llm.frames import stored
 from platewise.llm.projection_forest import Forest
 from platewise.operators.keyed import top_per_key
+from platewise.session import stored
 
 # A leaf with more vectors is searched in several parts, each by all the queries that chose the leaf.
 PART_ROWS = 4096

@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.llm.arrays import begins_run, lists
-from platewise.llm.frames import broadcast_if_small, packed, per_text, stored, unpacked
+from platewise.llm.frames import broadcast_if_small, packed, per_text, text_digest, unpacked
 from platewise.llm.words import WORD, Words, chunks, doubling_steps, utf8, window_hashes
 from platewise.operators.keyed import join_skewed
-from platewise.session import materialize
+from platewise.session import materialize, stored
 
 # The hash of the text tells apart rows that share an id.
 DOCUMENT = ["doc_id", "text_hash"]
@@ -76,7 +76,7 @@ def remove_passages(docs: DataFrame, window: int, search: Callable[[DataFrame, i
     )
     surveyed = stored(
         rows.where("doc_id IS NOT NULL")
-        .select(*DOCUMENT, F.unhex(F.sha2("text", 256)).alias("digest"), survey("text").alias("survey"))
+        .select(*DOCUMENT, text_digest("text"), survey("text").alias("survey"))
         .select(*DOCUMENT, "digest", "survey.*")
     ).where(F.col("n_words") >= window)
     ranked = with_earliest(surveyed)
