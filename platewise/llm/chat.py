@@ -14,15 +14,21 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.frames import or_empty, text_slices, word_count
+from platewise.operators.sequences import RunningSum, running_along
 
 TURN_START, ROLE_END, TURN_END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 PART_TYPE = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
 
 _MARKER_TOKENS = 3
+# A turn so far: its text, the conversation's count of attachments, and where each part stands in the text.
+_FLATTENED = (
+    "struct<text: string, attached: long, "
+    "parts: array<struct<number: long, kind: string, uri: string, tokens: long, start: int, end: int>>>"
+)
 
 
 @dataclass(frozen=True)
@@ -51,11 +57,12 @@ class PartVisitor:
         return _whole_units(part["pages"]) * self.tokens_per_page
 
     def visit(self, part: Column) -> Column:
-        """The part's ``kind`` and ``tokens``. An unknown type is a document if it has a reference, else text."""
+        """The part with its ``kind`` and ``tokens``. An unknown type is a document if it has a URI, else text."""
+        described = [part[name].alias(name) for name in ("text", "uri")]
 
         def visited(kind: str) -> Column:
             tokens = getattr(self, f"visit_{kind}")(part).cast("long")
-            return F.struct(F.lit(kind).alias("kind"), tokens.alias("tokens"))
+            return F.struct(*described, F.lit(kind).alias("kind"), tokens.alias("tokens"))
 
         typed = [F.when(part["type"] == kind, visited(kind)) for kind in ("text", "image", "audio", "document")]
         return F.coalesce(*typed, F.when(part["uri"].isNotNull(), visited("document")), visited("text"))
@@ -75,52 +82,46 @@ def unescape(text: Column | str) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+\|)", "<$1")
 
 
-def flatten_turns(
+def render_turns(
     turns: DataFrame,
     parts: Column | None = None,
     visitor: PartVisitor = PartVisitor(),
     trained_role: str = "assistant",
 ) -> DataFrame:
-    """One row per content part, with the ``piece`` of formatted text that it adds to its conversation.
+    """Like ``format_chats``, but with one row per turn, numbered by ``turn_no``.
 
-    Its content lies from ``start`` to ``end`` of the whole text, in code points. ``trained`` marks the text
-    of ``trained_role``, and ``number`` counts a conversation's attachments. See ``format_chats`` for the input.
+    Spans and attachment numbers already count through the whole conversation. One with a large share of
+    all turns is spread over many tasks.
     """
-    content = text_parts("text") if parts is None else parts
-    in_turn_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "parts")
-    visited = (
-        turns.select("conv_id", "turn", or_empty("role").alias("role"), content.alias("parts"))
-        .withColumn("turn_no", F.row_number().over(in_turn_order))
-        .select("conv_id", "turn_no", "role", F.posexplode_outer("parts").alias("part_no", "part"))
-        .withColumn("visited", visitor.visit(F.col("part")))
-        .select("conv_id", "turn_no", "role", "part_no", "part.text", "part.uri", "visited.*")
-        .fillna(0, "part_no")
+    content = text_parts("text") if parts is None else F.coalesce(parts, F.array())
+    rows = turns.select("conv_id", "turn", or_empty("role").alias("role"), content.alias("parts"))
+    with_running = running_along(rows, "conv_id", [F.isnull("turn"), "turn"], ties=["role", "parts"])
+
+    visited = F.transform("parts", visitor.visit)
+    attached = F.size(F.filter(visited, lambda part: part["kind"] != "text"))
+    opened = F.struct(
+        F.concat(F.lit(TURN_START), escape("role"), F.lit(ROLE_END)), F.col("attached") - attached, F.array()
     )
-
-    in_order = Window.partitionBy("conv_id").orderBy("turn_no", "part_no")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    is_text, opens_turn = F.col("kind") == "text", F.col("part_no") == 0
-    closes_turn = ~F.lead("turn_no").over(in_order).eqNullSafe(F.col("turn_no"))
-    # A line break between two texts keeps them from spelling a control string together.
-    gap = F.when(~opens_turn & F.lag(is_text).over(in_order), "\n")
-    placeholder = F.format_string("<|%s_%d|>", "kind", "number")
-    rendered = visited.withColumn("number", F.count_if(~is_text).over(so_far)).withColumns(
-        {
-            "opening": or_empty(F.when(opens_turn, F.concat(F.lit(TURN_START), escape("role"), F.lit(ROLE_END)))),
-            "content": F.when(is_text, F.concat_ws("", gap, escape("text"))).otherwise(placeholder),
-            "closing": or_empty(F.when(closes_turn, TURN_END)),
-        }
+    flat = with_running(rows, turn_no=RunningSum(F.lit(1)), attached=RunningSum(attached)).select(
+        "*", F.aggregate(visited, opened.cast(_FLATTENED), _append).alias("flat")
     )
-    piece = F.concat("opening", "content", "closing")
-    end = F.sum(F.length(piece)).over(so_far) - F.length("closing")
-    framing = F.when(opens_turn, _MARKER_TOKENS + visitor.text_tokens(F.col("role"))).otherwise(0)
-    return rendered.select(
-        *("conv_id", "turn_no", "part_no", "kind", "number", "uri", "tokens"),
-        framing.alias("framing_tokens"),
-        piece.alias("piece"),
-        (end - F.length("content")).alias("start"),
-        end.alias("end"),
-        (is_text & (F.col("role") == trained_role)).alias("trained"),
+    formatted = F.concat("flat.text", F.lit(TURN_END))
+
+    def placed(wanted: Callable[[Column], Column], *fields: str) -> Column:
+        def shifted(part: Column) -> Column:
+            span = [(part[edge] + F.col("through") - F.col("length")).alias(edge) for edge in ("start", "end")]
+            return F.struct(*[part[name].alias(name) for name in fields], *span)
+
+        return F.transform(F.filter("flat.parts", lambda part: wanted(part["kind"])), shifted)
+
+    framing = (_MARKER_TOKENS + visitor.text_tokens(F.col("role"))).cast("long")
+    return with_running(flat.withColumn("length", F.length(formatted)), through=RunningSum(F.col("length"))).select(
+        "conv_id",
+        "turn_no",
+        formatted.alias("formatted"),
+        placed(lambda kind: (kind == "text") & (F.col("role") == trained_role)).alias("loss_spans"),
+        placed(lambda kind: kind != "text", "number", "kind", "uri", "tokens").alias("attachments"),
+        F.aggregate("flat.parts.tokens", framing, lambda total, tokens: total + tokens).alias("n_tokens"),
     )
 
 
@@ -135,21 +136,19 @@ def format_chats(
     ``turns`` has ``conv_id``, ``turn``, ``role`` and either ``text`` or the lists of ``PART_TYPE`` that ``parts``
     selects; other columns are ignored. Null roles, texts and parts are empty, and a null id is a conversation
     like any other. Null turns come last, ties go by role and content, and a repeated row is a repeated turn.
-    Nothing is truncated: for a conversation too long for one row, use ``flatten_turns``, which gathers nothing.
-    An empty table gives an empty result.
+    Spans count code points and cover the text of ``trained_role``. Nothing is truncated, so for a conversation
+    too long for one row use ``render_turns``. An empty table gives an empty result.
     """
-
-    def in_order(condition: Column, *fields: str) -> Column:
-        return F.sort_array(F.collect_list(F.when(condition, F.struct(*fields))))
-
+    in_order = F.sort_array(F.collect_list(F.struct("turn_no", "formatted", "loss_spans", "attachments")))
     return (
-        flatten_turns(turns, parts, visitor, trained_role)
+        render_turns(turns, parts, visitor, trained_role)
         .groupBy("conv_id")
-        .agg(
-            F.array_join(in_order(F.lit(True), "turn_no", "part_no", "piece")["piece"], "").alias("formatted"),
-            in_order(F.col("trained"), "start", "end").alias("loss_spans"),
-            in_order(F.col("kind") != "text", "number", "kind", "uri", "tokens", "start", "end").alias("attachments"),
-            F.sum(F.col("tokens") + F.col("framing_tokens")).alias("n_tokens"),
+        .agg(in_order.alias("turns"), F.sum("n_tokens").alias("n_tokens"))
+        .select(
+            "conv_id",
+            F.array_join("turns.formatted", "").alias("formatted"),
+            *[F.flatten(f"turns.{name}").alias(name) for name in ("loss_spans", "attachments")],
+            "n_tokens",
         )
     )
 
@@ -169,5 +168,21 @@ def trained_texts(formatted: Column, loss_spans: Column) -> Column:
     return F.transform(text_slices(formatted, loss_spans), unescape)
 
 
+def _append(flat: Column, part: Column) -> Column:
+    is_text = part["kind"] == "text"
+    number = flat["attached"] + (~is_text).cast("int")
+    # A line break between two texts keeps them from spelling a control string together.
+    gap = F.when(F.try_element_at(flat["parts"], F.lit(-1))["kind"] == "text", "\n")
+    placeholder = F.format_string("<|%s_%d|>", part["kind"], number)
+    text = F.concat(flat["text"], F.when(is_text, F.concat_ws("", gap, escape(part["text"]))).otherwise(placeholder))
+    placed = F.struct(
+        number.alias("number"),
+        *[part[name].alias(name) for name in ("kind", "uri", "tokens")],
+        F.length(flat["text"]).alias("start"),
+        F.length(text).alias("end"),
+    )
+    return F.struct(text, number, F.array_append(flat["parts"], placed)).cast(_FLATTENED)
+
+
 def _whole_units(amount: Column) -> Column:
     return F.greatest(F.ceil(amount), F.lit(1))
