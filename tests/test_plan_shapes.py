@@ -27,7 +27,7 @@ def test_a_message_is_parsed_once_and_only_if_it_may_be_wanted(plan_of):
 
 
 def test_orders_and_their_updates_come_from_one_scan_of_the_payloads(plan_of):
-    assert plan_of(reports.orders_by_status).count("ReadSchema") == 1
+    assert plan_of(facts.latest_orders).count("ReadSchema") == 1
 
 
 def test_repeats_and_rankings_are_reduced_before_the_shuffle(plan_of):
