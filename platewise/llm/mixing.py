@@ -28,6 +28,7 @@ Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
 
 # Rates are rounded in integers of this many parts, so no result depends on the order of a sum.
 _PARTS = 1 << 20
+_CELLS_PER_TASK = 10_000
 _IDENTITY = ["doc_id", "source", "text_hash"]
 
 
@@ -145,6 +146,7 @@ def _sources(sized: DataFrame, weights: Weights, budget: float, max_copies: int)
 def _balance(docs: DataFrame, targets: dict[int, float], n_sources: int, feature: Column, cap: int) -> Column:
     """The rates that meet the targets. Documents of one source and size act alike, so each step reads counts."""
     histogram = materialize(docs.groupBy("number", "size").agg((F.sum("rows") * F.col("size")).alias("words")))
+    histogram = histogram.coalesce(histogram.count() // _CELLS_PER_TASK + 1)
     duals = [_Dual(targets.get(number, 0)) for number in range(n_sources)]
     unsolved = set(targets)
     for _ in range(MAX_NEWTON_STEPS):
