@@ -17,7 +17,7 @@ from platewise.llm.tokenization import Vocabulary
 from platewise.llm.toxicity import ToxicityModel, train_toxicity
 
 # Documents are large rows. At Spark's default, the batches in flight would take much of an executor's memory.
-ARROW_BATCH_BYTES = 4 << 20
+ARROW_BATCH_BYTES = 2 << 20
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
 

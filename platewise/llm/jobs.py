@@ -16,7 +16,7 @@ from platewise.llm.near_duplicates import Similarity, find_near_duplicates
 from platewise.llm.neighbours import nearest_neighbours
 from platewise.llm.passages import single_spaced
 from platewise.llm.suffix_array import remove_repeated_suffixes
-from platewise.llm.tokenization import decode_ids, encode_texts
+from platewise.llm.tokenization import round_trip
 from platewise.llm.toxicity import score_toxicity
 
 
@@ -63,9 +63,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Encode and decode every document, giving its number of tokens and digests of both results."""
-    vocabulary = load_vocabulary(vocabulary_path)
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), vocabulary, packed=True)
-    return decode_ids(encoded, vocabulary).selectExpr(
+    docs = read_table(spark, data_dir, "documents")
+    return round_trip(docs, load_vocabulary(vocabulary_path), packed=True).selectExpr(
         "doc_id",
         "octet_length(ids) DIV 4 AS n_tokens",
         "sha2(ids, 256) AS ids_sha256",

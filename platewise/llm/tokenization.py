@@ -19,7 +19,7 @@ from platewise.llm.arrays import bounds_of, lists
 from platewise.llm.merges import ID_TYPE, MergeTable
 from platewise.llm.words import chunks, utf8
 
-MAX_REMEMBERED_WORDS = 400_000
+MAX_REMEMBERED_WORDS = 300_000
 
 # How byte-level vocabularies cut a text into words, across which nothing is merged.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -71,10 +71,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False)
 
     @F.arrow_udf("binary" if packed else "array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(vocabulary)
-        for texts in chain.from_iterable(map(chunks, batches)):
-            encoded = encoder.encode(texts.to_pylist())
-            yield pa.array(encoded, pa.binary()) if packed else _id_lists(encoded)
+        yield from _Encoder(vocabulary).encode(batches, packed)
 
     return docs.withColumn("ids", encode("text"))
 
@@ -84,24 +81,42 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null gives an empty text, null and unknown ids are skipped, and broken UTF-8 becomes U+FFFD.
     """
-    packed = rows.select("ids").dtypes[0][1] == "binary"
-    spellings = vocabulary.tokens | {number: text.encode() for text, number in vocabulary.specials.items()}
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        unknown = max(spellings) + 1
-        table = pa.array([spellings.get(number, b"") for number in range(unknown + 1)])
-        for batch in batches:
-            id_lists = _id_lists(utf8(batch)) if packed else batch
-            ids = id_lists.flatten().fill_null(unknown).to_numpy()
-            pieces = table.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-            bounds = bounds_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())
-            joined = pc.binary_join(lists(pieces, bounds), b"").to_pylist()
-            yield pa.array([text.decode(errors="replace") for text in joined], pa.string())
+        yield from map(_Decoder(vocabulary).decode, batches)
 
     return rows.withColumn("decoded", decode("ids"))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+    """``encode_texts`` and then ``decode_ids``, in one Python worker per task instead of two."""
+
+    @F.arrow_udf(f"struct<ids: {'binary' if packed else 'array<int>'}, decoded: string>")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = _Decoder(vocabulary)
+        for ids in _Encoder(vocabulary).encode(batches, packed):
+            yield pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+    both = docs.withColumn("ids", there_and_back("text"))
+    return both.withColumns({name: F.col("ids")[name] for name in ("ids", "decoded")})
+
+
+class _Decoder:
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        spellings = vocabulary.tokens | {number: text.encode() for text, number in vocabulary.specials.items()}
+        self._unknown = max(spellings) + 1
+        self._spellings = pa.array([spellings.get(number, b"") for number in range(self._unknown + 1)])
+
+    def decode(self, rows: pa.Array) -> pa.Array:
+        id_lists = rows if pa.types.is_list(rows.type) else _id_lists(utf8(rows))
+        ids = id_lists.flatten().fill_null(self._unknown).to_numpy()
+        pieces = self._spellings.take(np.where((ids < 0) | (ids > self._unknown), self._unknown, ids))
+        bounds = bounds_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())
+        joined = pc.binary_join(lists(pieces, bounds), b"").to_pylist()
+        return pa.array([text.decode(errors="replace") for text in joined], pa.string())
+
+
 class _Encoder:
     """Encodes each distinct word of a chunk once, and remembers a bounded number of words for later chunks."""
 
@@ -113,7 +128,12 @@ class _Encoder:
         self._find_words = regex.compile(_WORD_PATTERN).findall
         self._known = dict(self._specials)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, batches: Iterator[pa.Array], packed: bool) -> Iterator[pa.Array]:
+        for texts in chain.from_iterable(map(chunks, batches)):
+            encoded = self._packed_ids(texts.to_pylist())
+            yield pa.array(encoded, pa.binary()) if packed else _id_lists(encoded)
+
+    def _packed_ids(self, texts: list[str]) -> list[bytes]:
         if len(self._known) > MAX_REMEMBERED_WORDS:
             self._known = dict(self._specials)
         worded = [self._words(text) for text in texts]

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from platewise.llm.arrays import begins_run, bounds_of, mix, unroll, wrapping_sums
 
 WORD = r"[^\x20\x09-\x0D]+"
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 
 _NOT_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)

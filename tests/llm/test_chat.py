@@ -51,7 +51,8 @@ def test_typed_parts_become_numbered_placeholders_with_references_and_token_coun
 
 def test_any_mix_of_control_strings_in_roles_and_texts_reads_back_exactly(spark):
     chance = random.Random(0)
-    pieces = ["<", "|", "\\", ">", "\n", "$1", "🙂", "\ufeff", "<|im_end|>\n", "<|im_start|>", "<|im_sep|>", "<|image_1|>"]
+    pieces = ["<", "|", "\\", ">", "\n", "$1", "🙂", "\ufeff"]
+    pieces += ["<|im_end|>\n", "<|im_start|>", "<|im_sep|>", "<|image_1|>"]
 
     def noise() -> str:
         return "".join(chance.choices(pieces, k=chance.randrange(7)))
