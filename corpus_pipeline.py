@@ -10,7 +10,7 @@ from platewise.llm.frames import or_empty
 from platewise.llm.inputs import load_vocabulary, read_table, rotating_weights, toxicity_model
 from platewise.llm.mixing import mix_sources
 from platewise.llm.near_duplicates import drop_near_duplicates
-from platewise.llm.tokenization import decode_ids, encode_texts
+from platewise.llm.tokenization import round_trip
 from platewise.llm.toxicity import drop_toxic
 from platewise.session import fresh_folder
 
@@ -37,9 +37,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each copy of a document its token ``ids`` in place of its text, and whether they decode back to it."""
-    vocabulary = load_vocabulary()
     checks = {"n_tokens": F.size("ids").cast("long"), "lossless": F.col("decoded") == or_empty("text")}
-    return decode_ids(encode_texts(docs, vocabulary), vocabulary).withColumns(checks).drop("text", "decoded")
+    return round_trip(docs, load_vocabulary()).withColumns(checks).drop("text", "decoded")
 
 
 STAGES = [
