@@ -48,9 +48,12 @@ def begins_run(*keys: np.ndarray) -> np.ndarray:
 def look_up(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The index of each wanted value among sorted keys, or -1."""
     if len(keys) == 0:
-        return np.full(len(wanted), -1)
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, places, -1)
+        return np.full(wanted.shape, -1)
+    # Most values repeat, and hashing them is cheaper than searching for each.
+    encoded = pa.array(wanted.ravel()).dictionary_encode()
+    distinct = encoded.dictionary.to_numpy()
+    places = np.minimum(np.searchsorted(keys, distinct), len(keys) - 1)
+    return np.where(keys[places] == distinct, places, -1)[encoded.indices.to_numpy()].reshape(wanted.shape)
 
 
 def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:

@@ -16,6 +16,8 @@ import numpy as np
 from platewise.llm.arrays import bounds_of, look_up, unroll
 
 ID_TYPE = np.dtype("<u4")
+# Merging in step scans a word once per merge, so longer words get a priority queue of their own.
+LONGEST_IN_STEP = 32
 
 _BYTE_RANK, _NEVER = -1, 1 << 31
 
@@ -38,7 +40,7 @@ class MergeTable:
         if len(np.unique(merged)) < len(merged) or (self._ranks[[lefts, rights]] >= ranks).any():
             raise ValueError("Every token must come from one merge, which follows those of its halves.")
         self._pairs, first_ranks = np.unique(lefts << 32 | rights, return_index=True)
-        self._pair_ranks = np.append(first_ranks, _NEVER)
+        self._pair_ranks, self._merged = np.append(first_ranks, _NEVER), merged
 
         # A token that its own bytes do not encode to can never occur, so it must not be proposed.
         possible = set(self._byte_ids)
@@ -51,13 +53,13 @@ class MergeTable:
         """Each word's ids, packed as ``ID_TYPE``. No word may be empty."""
         ids, owners = self.propose(words)
         together = np.flatnonzero(owners[:-1] == owners[1:])
-        failed = owners[together[~self.compatible(ids[together], ids[together + 1])]]
+        failed = np.unique(owners[together[~self.compatible(ids[together], ids[together + 1])]]).tolist()
 
         packed = ids.astype(ID_TYPE).tobytes()
         offsets = ID_TYPE.itemsize * np.searchsorted(owners, np.arange(len(words) + 1))
         encoded = [packed[start:end] for start, end in pairwise(offsets.tolist())]
-        for word in np.unique(failed).tolist():
-            encoded[word] = np.array(self.merge(words[word]), ID_TYPE).tobytes()
+        for word, exact in zip(failed, self.merge_all([words[word] for word in failed])):
+            encoded[word] = exact
         return encoded
 
     def propose(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -88,6 +90,25 @@ class MergeTable:
         """Which pairs of tokens are the encoding of their own bytes."""
         return self._stay_apart(lefts, rights, until=np.full(len(lefts), _NEVER))
 
+    def merge_all(self, words: Sequence[bytes]) -> list[bytes]:
+        """``merge`` for many words, packed. Words with equally many symbols left take their next merge together."""
+        lengths = np.array([len(word) for word in words], np.int64)
+        encoded = {n: np.array(self.merge(words[n]), ID_TYPE) for n in np.flatnonzero(lengths > LONGEST_IN_STEP)}
+        symbols, starts = np.array(self._byte_ids)[np.frombuffer(b"".join(words), np.uint8)], bounds_of(lengths)
+        owners, ids = np.zeros(0, np.int64), np.zeros((0, LONGEST_IN_STEP), np.int64)
+        for width in range(LONGEST_IN_STEP, 0, -1):
+            joining = np.flatnonzero(lengths == width)
+            owners = np.append(owners, joining)
+            ids = np.vstack([ids, symbols[starts[joining, None] + np.arange(width)]])
+            ranks = np.pad(self._rank_of(ids[:, :-1], ids[:, 1:]), [(0, 0), (0, 1)], constant_values=_NEVER)
+            urgent, places = ranks.min(axis=1), ranks.argmin(axis=1)
+            done = urgent == _NEVER
+            encoded.update(zip(owners[done].tolist(), ids[done].astype(ID_TYPE)))
+            owners, ids, urgent, places = (values[~done] for values in (owners, ids, urgent, places))
+            ids[np.arange(len(ids)), places] = self._merged[urgent]
+            ids = ids[np.arange(width) != places[:, None] + 1].reshape(len(ids), width - 1)
+        return [encoded[number].tobytes() for number in range(len(words))]
+
     def merge(self, word: bytes) -> list[int]:
         """The exact encoding: apply the most urgent merge, leftmost first, until none is left."""
         ids = [*(self._byte_ids[byte] for byte in word), None]
@@ -107,6 +128,9 @@ class MergeTable:
                 heapq.heappush(queue, (*step, place))
         return [token for token in ids if token is not None]
 
+    def _rank_of(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        return self._pair_ranks[look_up(self._pairs, lefts << 32 | rights)]
+
     def _stay_apart(self, lefts: np.ndarray, rights: np.ndarray, until: np.ndarray) -> np.ndarray:
         """Whether no merge ranked before ``until`` ever joins the tokens that face each other across a seam.
 
@@ -114,7 +138,7 @@ class MergeTable:
         """
         apart, pending = np.ones(len(lefts), bool), np.arange(len(lefts))
         while len(pending):
-            joined = self._pair_ranks[look_up(self._pairs, lefts << 32 | rights)] < until
+            joined = self._rank_of(lefts, rights) < until
             apart[pending[joined]] = False
             left_ranks, right_ranks = self._ranks[lefts], self._ranks[rights]
             splits_left = left_ranks > right_ranks

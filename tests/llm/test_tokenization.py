@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from platewise.llm.inputs import VOCABULARY_FILE
 from platewise.llm.merges import ID_TYPE, MergeTable
-from platewise.llm.tokenization import Vocabulary, decode_ids, encode_texts
+from platewise.llm.tokenization import Vocabulary, decode_ids, encode_texts, round_trip
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents
 
@@ -27,11 +27,13 @@ def tokenizer():
 @pytest.mark.parametrize("packed", [False, True])
 def test_ids_equal_those_of_the_tokenizers_library_and_decode_to_the_text(spark, vocabulary, tokenizer, packed):
     chance = random.Random(0)
-    pieces = [*" \n\t\r\x1c\x85\xa0'sltd09aé中🙂-=!", "  ", "the", "ing", "'ll", "<|endoftext|>", "<|endof", "é", "½"]
+    pieces = [*" \n\t\r\x1c\x85\xa0'sltd09aé中🙂-=!", "  ", "the", "ing", "'ll"]
+    pieces += ["<|endoftext|>", "<|endof", "e\u0301", "½"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(80))) for _ in range(2000)] + ODD_TEXTS * 2
     texts += ["a" * 100_001, "".join(chance.choices("etaoin", k=100_000)), " ".join(corpus.prose(0, 300_000))]
     docs = documents(spark, [(None, text) for text in texts], clashing=True).selectExpr("*", "1 AS ids")
     rows = decode_ids(encode_texts(docs, vocabulary, packed), vocabulary).collect()
+    assert rows == round_trip(docs, vocabulary, packed).collect()
     assert len(rows) == len(texts) and corpus.has_clashing_columns(rows)
     for row in rows:
         ids = np.frombuffer(row.ids, ID_TYPE).tolist() if packed else row.ids
@@ -45,7 +47,7 @@ def test_only_words_whose_proposal_is_wrong_are_merged(vocabulary, monkeypatch):
     ids, owners = table.propose(words)
     wrong = [word for n, word in enumerate(words) if ids[owners == n].tolist() != table.merge(word)]
     merged = []
-    monkeypatch.setattr(table, "merge", lambda word: merged.append(word) or [])
+    monkeypatch.setattr(table, "merge_all", lambda failed: merged.extend(failed) or [])
     table.encode(words)
     assert merged == wrong and 0 < len(wrong) < len(words)
 
@@ -68,7 +70,8 @@ def test_decoding_broken_unknown_and_missing_ids(spark, vocabulary, tokenizer):
     half_a_character = tokenizer.encode("🙂").ids[:1]
     rows = [(0, half_a_character), (1, [64, None, -5, 10**9, 50256]), (2, None), (3, [])]
     decoded = decode_ids(corpus.table(spark, {"n": pa.int32(), "ids": pa.list_(pa.int32())}, rows), vocabulary)
-    assert [r.decoded for r in decoded.sort("n").collect()] == [tokenizer.decode(half_a_character), "a<|endoftext|>", "", ""]
+    texts = [row.decoded for row in decoded.sort("n").collect()]
+    assert texts == [tokenizer.decode(half_a_character), "a<|endoftext|>", "", ""]
 
 
 def test_an_empty_table_gives_an_empty_result(spark, vocabulary):
