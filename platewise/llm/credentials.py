@@ -24,10 +24,14 @@ IDENTIFIER, SECRET, ENDPOINT, BOUNDARY = "identifier", "secret", "endpoint", "bo
 
 @dataclass(frozen=True)
 class Detector:
-    """A kind of finding: the leftmost matches of a pattern, less those whose ``group`` is too short."""
+    """A kind of finding: the leftmost matches of a pattern, less those whose ``group`` is too short.
+
+    ``clue`` is a far cheaper pattern, without which a text cannot match.
+    """
 
     kind: str
     role: str
+    clue: str
     pattern: str
     weak: bool = False
     group: int = 0
@@ -37,36 +41,35 @@ class Detector:
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = r"""[^\s"',;]+"""
 _BASE64 = "[A-Za-z0-9+/]"
+_MIXED_CASE = f"(?={_BASE64}*?[a-z])(?={_BASE64}*?[A-Z])"
+_SCHEME = "(?<![a-z0-9+])[a-z][a-z0-9+]*+"
+_SEPARATOR, _LONG_WORD = "[:=]", f"{_BASE64}{{32}}"
+
+
+def _setting(kind: str, role: str, names: str) -> Detector:
+    return Detector(kind, role, _SEPARATOR, rf"(?i)(?<![a-z])(?:{names}){_ASSIGNED}{_VALUE}", weak=True)
+
 
 DETECTORS = (
     Detector(
         "assign",
         SECRET,
+        _SEPARATOR,
         rf"(?i)(password|passwd|secret|token|api_?key){_ASSIGNED}([A-Za-z0-9+/_.=-]+)",
         group=2,
         min_length=8,
     ),
-    Detector("access", IDENTIFIER, "AKIA[A-Z0-9]{12,}"),
-    Detector("hex", SECRET, "[0-9a-f]{32,}"),
-    Detector("password", SECRET, rf"(?i)(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd|secret){_ASSIGNED}{_VALUE}", True),
-    Detector(
-        "key",
-        SECRET,
-        rf"(?<!{_BASE64})(?={_BASE64}{{32}})(?={_BASE64}*?[a-z])(?={_BASE64}*?[A-Z]){_BASE64}+=*",
-        weak=True,
-    ),
-    Detector("userinfo", SECRET, r"(?<=://)[^\s/:@]*+:[^\s/@]++(?=@)", weak=True),
-    Detector(
-        "account",
-        IDENTIFIER,
-        rf"(?i)(?<![a-z])(?:user(?:_?name)?|login|(?:account|client|key|user)_?id){_ASSIGNED}{_VALUE}",
-        weak=True,
-    ),
-    Detector("url", ENDPOINT, r"(?i)(?<![a-z0-9+])[a-z][a-z0-9+]*+://(?:[^\s/@]++@)?[\w.-]+(?::\d+)?", weak=True),
-    Detector("host", ENDPOINT, rf"(?i)(?<![a-z])(?:host(?:_?name)?|server|endpoint){_ASSIGNED}{_VALUE}", weak=True),
+    Detector("access", IDENTIFIER, "AKIA", "AKIA[A-Z0-9]{12,}"),
+    Detector("hex", SECRET, _LONG_WORD, "[0-9a-f]{32,}"),
+    _setting("password", SECRET, "pass(?:word|wd|phrase)?|pwd|secret"),
+    Detector("key", SECRET, _LONG_WORD, rf"(?<!{_BASE64})(?={_LONG_WORD}){_MIXED_CASE}{_BASE64}+=*", weak=True),
+    Detector("userinfo", SECRET, _SEPARATOR, r"(?<=://)[^\s/:@]*+:[^\s/@]++(?=@)", weak=True),
+    _setting("account", IDENTIFIER, "user(?:_?name)?|login|(?:account|client|key|user)_?id"),
+    Detector("url", ENDPOINT, _SEPARATOR, rf"(?i){_SCHEME}://(?:[^\s/@]++@)?[\w.-]+(?::\d+)?", weak=True),
+    _setting("host", ENDPOINT, "host(?:_?name)?|server|endpoint"),
 )
 
-_SCOPE_START = Detector("scope", BOUNDARY, r"\n[\x20\t\r]*+(?=\n|\[[^\]\n]++\])")
+_SCOPE_START = Detector("scope", BOUNDARY, r"\n", r"\n[\x20\t\r]*+(?=\n|\[[^\]\n]++\])")
 _FINDINGS_TYPE = "array<struct<start: long, end: long, kind: string, weak: boolean, linked: boolean>>"
 
 
@@ -82,7 +85,7 @@ def scan_secrets(docs: DataFrame, reach: int = 256) -> DataFrame:
         raise ValueError("The reach must be at least one character.")
     rows = packed(docs)
     text = or_empty(F.col("row")["text"])
-    is_suspect = reduce(or_, [text.rlike(d.pattern) for d in DETECTORS if d.role == SECRET or not d.weak])
+    is_suspect = _has_match(text, [detector for detector in DETECTORS if detector.role == SECRET or not detector.weak])
     suspects = materialize(rows.where(is_suspect).withColumn("row_id", F.monotonically_increasing_id()))
     findings = _reported(materialize(_candidates(suspects, text)), reach)
     scanned = suspects.join(findings, "row_id", "left").unionByName(rows.where(~is_suspect), True)
@@ -100,6 +103,13 @@ def redact_secrets(docs: DataFrame, marker: str = "[REDACTED]", reach: int = 256
     return unpacked(scanned, text=F.when(F.size("secrets") > 0, F.array_join(clear, marker)).otherwise(F.col("text")))
 
 
+def _has_match(text: Column, detectors: list[Detector]) -> Column:
+    def has_match_with(clue: str) -> Column:
+        return text.rlike(clue) & reduce(or_, [text.rlike(each.pattern) for each in detectors if each.clue == clue])
+
+    return reduce(or_, map(has_match_with, dict.fromkeys(detector.clue for detector in detectors)))
+
+
 def _candidates(suspects: DataFrame, text: Column) -> DataFrame:
     """Every match with its span and the number of its ``scope``.
 
@@ -135,7 +145,7 @@ def _matches(text: Column, detector: Detector, rank: int) -> Column:
         F.regexp_extract_all(text, F.lit(detector.pattern), 0).alias("whole"),
         F.regexp_extract_all(text, F.lit(detector.pattern), detector.group).alias("judged"),
     )
-    return F.when(text.rlike(detector.pattern), F.transform(pieces, describe)).otherwise(F.array())
+    return F.when(_has_match(text, [detector]), F.transform(pieces, describe)).otherwise(F.array())
 
 
 def _reported(candidates: DataFrame, reach: int) -> DataFrame:
