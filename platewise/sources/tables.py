@@ -161,9 +161,9 @@ class Topic(LogTable):
         super().__init__(spark, path, schema=MESSAGES.ddl)
         self._withdrawals = LogTable(spark, f"{path}/_withdrawn", schema="withdrawn_id string, before int")
 
-    def publish(self, messages: DataFrame) -> None:
-        """Add the messages that the topic lacks. Only files that span the messages' times are searched."""
-        self.append_new(messages.select(*MESSAGES.columns), "message_id", "received_at")
+    def publish(self, messages: DataFrame, located_by: str = "received_at") -> None:
+        """Add the messages that the topic lacks, searching only the files that span their ``located_by``."""
+        self.append_new(messages.select(*MESSAGES.columns), "message_id", located_by)
 
     def withdraw(self, messages: DataFrame) -> None:
         """Take back what has been published under these messages' ids."""

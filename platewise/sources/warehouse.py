@@ -52,7 +52,8 @@ class Warehouse:
     def republish(self, topic: str, changes: DataFrame) -> None:
         """Withdraw the messages with a negative ``change`` and publish the others. A repeat is harmless."""
         self.topic(topic).withdraw(changes.where(F.col(CHANGE) < 0))
-        self.publish(topic, changes.where(F.col(CHANGE) > 0))
+        # A batch's events may be from any time, but its seq numbers lie close together.
+        self.topic(topic).publish(changes.where(F.col(CHANGE) > 0), located_by="seq")
 
     def record_refusals(self, name: str, verdicts: DataFrame) -> None:
         """Add the refused requests to the log ``refused/NAME``, with their verdict as ``reason``."""
