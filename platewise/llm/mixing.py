@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.frames import broadcast_if_small, packed, unpacked, word_count
-from platewise.operators.sequences import RunningSum, with_running
+from platewise.operators.keyed import join_skewed
+from platewise.operators.sequences import with_position
 from platewise.session import materialize, stored
 
 MAX_SOURCES = 100_000
@@ -26,8 +27,9 @@ MAX_NEWTON_STEPS = 100
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
 
-# Rates are rounded in integers of this many parts, so no result depends on the order of a sum.
+# Rates are added up in integers of this many parts, so no result depends on the order of a sum.
 _PARTS = 1 << 20
+_TIERS_PER_DOUBLING = 16
 _CELLS_PER_TASK = 10_000
 _IDENTITY = ["doc_id", "source", "text_hash"]
 
@@ -39,8 +41,8 @@ def plan_mix(
 
     ``weights`` maps sources to weights, 0 if missing, or is a function from the sources, sorted by code point
     with null last, to their weights. The sources share ``budget`` times all words. None is asked for more
-    than ``max_copies`` times its own; the excess goes to the others by weight. A source misses its target
-    by about its longest document at most, and reruns agree.
+    than ``max_copies`` times its own; the excess goes to the others by weight. Copies are the rate
+    rounded down or up, with short documents making up for the rounding of long ones. Reruns agree.
 
     The tilt drops or repeats long documents before short ones. With ``by_length`` off, entropy is counted per
     word instead of per document, which gives all documents of a source one rate.
@@ -162,15 +164,76 @@ def _balance(docs: DataFrame, targets: dict[int, float], n_sources: int, feature
 
 
 def _rounded(rated: DataFrame) -> DataFrame:
-    """Add whole ``copies`` by systematic rounding: each document inherits what the ones before it left over.
+    """Add ``copies``: each rate rounded down or up, so that the words of a source come nearest to its target.
 
-    Going by size makes the errors cancel among documents of like length, and so in words as well.
+    A source's documents of nearly equal length and rate form a stratum, in which a lottery fills a quota.
     """
-    parts = F.round(F.col("rate") * _PARTS).cast("long")
-    order = ["rows", "size", "lot"]
-    summed = with_running(rated.withColumn("lot", F.xxhash64(*_IDENTITY)), "number", order, due=RunningSum(parts))
-    due = F.col("due") + _PARTS // 2
-    return summed.withColumn("copies", (((due - parts) % _PARTS + parts) / _PARTS).cast("int"))
+    words, whole = F.col("size") * F.col("rows"), F.floor("rate")
+    tier, is_open = F.floor(_TIERS_PER_DOUBLING * F.log2(words)), F.col("rate") > whole
+    entered = rated.withColumns(
+        {
+            "words": words,
+            "whole": whole,
+            "tier": tier,
+            "is_open": is_open,
+            "stratum": F.xxhash64("number", tier, whole, is_open),
+            "lot": F.xxhash64(*_IDENTITY),
+        }
+    )
+    quotas = broadcast_if_small(materialize(_quotas(_strata(entered))))
+    drawn = join_skewed(with_position(entered, "stratum", ["lot"]), quotas, "stratum", "left")
+    copies = F.when(F.col("position") <= F.col("quota"), F.col("whole") + 1).otherwise(F.col("whole"))
+    return drawn.withColumn("copies", copies.cast("int"))
+
+
+def _strata(entered: DataFrame) -> DataFrame:
+    """Per source, the words ``owed`` once all rates are rounded down, and the ``strata`` that can add any.
+
+    Tiers are logarithmic, so a source of any size has some hundreds of strata. The longest come first.
+    """
+    parts = F.round((F.col("rate") - F.col("whole")) * _PARTS).cast("long")
+    due = F.sum(parts) / _PARTS * F.sum("words") / F.count("*")
+    stratum = F.when(F.col("is_open"), F.struct("tier", "stratum", "members", "words", "due"))
+    return (
+        entered.groupBy("number", "target", "stratum", "tier", "whole", "is_open")
+        .agg(F.count("*").alias("members"), due.alias("due"), F.sum("words").alias("words"))
+        .groupBy("number", "target")
+        .agg(
+            (F.col("target") - F.sum(F.col("whole") * F.col("words"))).alias("owed"),
+            F.sort_array(F.collect_list(stratum), asc=False).alias("strata"),
+        )
+    )
+
+
+def _quotas(sources: DataFrame) -> DataFrame:
+    """Each ``stratum`` with the ``quota`` of its members to round up.
+
+    A stratum takes what its rates make ``due`` and what longer ones left over. It departs from that only
+    to leave the shorter ones a debt they can settle: not below zero, and not above the ``room`` they have.
+    """
+
+    def total(field: str) -> Column:
+        return F.aggregate(F.col("strata")[field], F.lit(0.0), lambda so_far, value: so_far + value)
+
+    def account(owed: Column, due: Column, room: Column, quotas: Column) -> Column:
+        return F.struct(owed.alias("owed"), due.alias("due"), room.alias("room"), quotas.alias("quotas"))
+
+    def settle(left: Column, stratum: Column) -> Column:
+        owed, length = left["owed"], stratum["words"] / stratum["members"]
+        due, room = left["due"] - stratum["due"], left["room"] - stratum["words"]
+        fewest, most = F.ceil((owed - room) / length), F.floor(owed / length)
+        fair, least_bad = F.round((owed - due) / length), F.round((owed - room / 2) / length)
+        wanted = F.when(fewest <= most, _clamped(fair, fewest, most)).otherwise(least_bad)
+        quota = _clamped(wanted, F.lit(0), stratum["members"]).cast("long")
+        return account(owed - quota * length, due, room, F.array_append(left["quotas"], quota))
+
+    opening = account(F.col("owed"), total("due"), total("words"), F.array().cast("array<long>"))
+    quotas = F.aggregate("strata", opening, settle)["quotas"]
+    return sources.select(F.inline(F.arrays_zip("strata.stratum", quotas)).alias("stratum", "quota"))
+
+
+def _clamped(value: Column, low: Column, high: Column) -> Column:
+    return F.least(F.greatest(value, low), high)
 
 
 def _repeated(rows: DataFrame, times: str) -> DataFrame:

@@ -52,6 +52,18 @@ def test_tilted_rates_meet_the_targets_and_copies_come_near(docs, by_length):
     assert {row.copies for row in plan if row.source == "unwanted"} == {0}
 
 
+@pytest.mark.parametrize("by_length", [True, False])
+def test_short_documents_make_up_for_the_rounding_of_long_ones(spark, by_length):
+    chance = random.Random(1)
+    rows = [(doc_id, "w " * int(chance.lognormvariate(4, 1.2)), f"s{doc_id % 20}") for doc_id in range(800)]
+    plan = plan_mix(documents(spark, rows), rotating_weights, by_length=by_length).collect()
+    taken = Counter()
+    for row in plan:
+        taken[row.source] += row.copies * row.size
+    assert dict(taken) == pytest.approx({row.source: row.target for row in plan}, rel=0.01)
+    assert all(math.floor(row.rate) <= row.copies <= math.ceil(row.rate) for row in plan)
+
+
 def test_the_mix_follows_the_plan_whatever_the_partitioning(docs):
     planned = Counter({row.doc_id: row.copies for row in plan_mix(docs, WEIGHTS, 0.4).collect()})
     mixed = mix_sources(docs.repartition(5), WEIGHTS, 0.4)
