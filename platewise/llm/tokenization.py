@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from platewise.llm.arrays import bounds_of, lists
 from platewise.llm.merges import ID_TYPE, MergeTable
@@ -23,6 +25,8 @@ MAX_REMEMBERED_WORDS = 300_000
 
 # How byte-level vocabularies cut a text into words, across which nothing is merged.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Code points that Arrow's Unicode tables lack. Pattern engines differ in which of them they know as letters.
+_RECENT_CODE_POINT = r"[^\p{L}\p{M}\p{N}\p{P}\p{S}\p{Z}\p{Cc}\p{Cf}\p{Co}]"
 # The bytes that stand for themselves in a vocabulary file. The others take the code points from 256 on.
 _PRINTABLE_BYTES = frozenset(chain(range(0x21, 0x7F), range(0xA1, 0xAD), range(0xAE, 0x100)))
 
@@ -126,27 +130,34 @@ class _Encoder:
         longest_first = map(regex.escape, sorted(self._specials, key=len, reverse=True))
         self._split_at_specials = regex.compile(f"({'|'.join(longest_first) or '(?!)'})").split
         self._find_words = regex.compile(_WORD_PATTERN).findall
+        self._slow_splitter = Split(Regex(_WORD_PATTERN), "isolated")
         self._known = dict(self._specials)
 
     def encode(self, batches: Iterator[pa.Array], packed: bool) -> Iterator[pa.Array]:
         for texts in chain.from_iterable(map(chunks, batches)):
-            encoded = self._packed_ids(texts.to_pylist())
+            encoded = self._packed_ids(texts)
             yield pa.array(encoded, pa.binary()) if packed else _id_lists(encoded)
 
-    def _packed_ids(self, texts: list[str]) -> list[bytes]:
+    def _packed_ids(self, texts: pa.Array) -> list[bytes]:
         if len(self._known) > MAX_REMEMBERED_WORDS:
             self._known = dict(self._specials)
-        worded = [self._words(text) for text in texts]
+        are_recent = pc.match_substring_regex(texts, _RECENT_CODE_POINT)
+        worded = list(map(self._words, texts.to_pylist(), are_recent.to_pylist()))
         new = list(set().union(*worded).difference(self._known))
         self._known.update(zip(new, self._table.encode([word.encode() for word in new])))
         return [b"".join(map(self._known.__getitem__, words)) for words in worded]
 
-    def _words(self, text: str) -> list[str]:
+    def _words(self, text: str, is_recent: bool) -> list[str]:
+        find_words = self._find_recent_words if is_recent else self._find_words
         words = []
         for piece in self._split_at_specials(text):
-            words += [piece] if piece in self._specials else self._find_words(piece)
+            words += [piece] if piece in self._specials else find_words(piece)
         return words
 
+    def _find_recent_words(self, text: str) -> list[str]:
+        """Split by the Unicode tables of the library that defines the file format, which is several times slower."""
+        return [word for word, _ in self._slow_splitter.pre_tokenize_str(text)]
+
 
 def _id_lists(packed: list[bytes]) -> pa.ListArray:
     ids = np.frombuffer(b"".join(packed), ID_TYPE).astype(np.int32)

@@ -2,12 +2,14 @@ from __future__ import annotations
 
 import os
 import random
+import sys
 from itertools import product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -41,6 +43,15 @@ def test_ids_equal_those_of_the_tokenizers_library_and_decode_to_the_text(spark,
         assert row.decoded == (row.text or "")
 
 
+def test_every_letter_and_number_is_split_as_the_tokenizers_library_splits_it(spark, vocabulary, tokenizer):
+    signs = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # Only after a letter or a number does the apostrophe stay with its ending.
+    texts = ["'s ".join(signs[first : first + 16]) + "'s" for first in range(0, len(signs), 16)]
+    rows = encode_texts(documents(spark, enumerate(texts)), vocabulary).collect()
+    expected = tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [row.doc_id for row in rows if row.ids != expected[row.doc_id].ids] == []
+
+
 def test_only_words_whose_proposal_is_wrong_are_merged(vocabulary, monkeypatch):
     table, chance = MergeTable(vocabulary.tokens, vocabulary.merges), random.Random(1)
     words = [b" the", b" unbelievably", *("".join(chance.choices("aeinrst", k=7)).encode() for _ in range(500))]
