@@ -86,12 +86,12 @@ def judge_further(requests: DataFrame, earlier: DataFrame) -> DataFrame:
     return requests.join(attempts.select("seq", "ts", "email", "outcome"), ["seq", "ts", "email"], "left")
 
 
-def code_counters(valid_requests: DataFrame) -> DataFrame:
-    """Per email, how many codes were issued and how the attempts ended."""
+def code_counters(valid_requests: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Per email, how many codes the requests issued and how the judged attempts ended."""
     issues = valid_requests.where(F.col("kind") == "issue").select("email")
     outcome = F.col("outcome")
     return (
-        stacked([judge_attempts(valid_requests), issues])
+        stacked([attempts, issues])
         .groupBy("email")
         .agg(
             F.count_if(outcome.isNull()).alias("issued"),

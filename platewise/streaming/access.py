@@ -1,19 +1,29 @@
-"""Live views of the access log: login counters and session activity."""
+"""Live views of the access log: login counters and session activity.
+
+Both add what a batch changes to what they hold, so an email under attack or a token that polls all week
+does not have its whole history judged again in every batch.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.rules import is_accepted
+from platewise.domain import CODE_LIFETIME_SECONDS
+from platewise.functions.rules import OK, is_accepted
 from platewise.operators import accounts, sessions
-from platewise.operators.keyed import KeySet
-from platewise.session import concurrently
+from platewise.operators.keyed import KeySet, stacked
+from platewise.session import concurrently, materialize
+from platewise.sources.tables import ByArrival
 from platewise.sources.warehouse import Warehouse
 from platewise.streaming.consumer import Consumer, touched, within
+from platewise.streaming.ranges import Surroundings
 
 TOKEN_USE = "seq bigint, ts timestamp, session_id string"
 
+_CODE_COUNTS = ("issued", "succeeded", "wrong", "without_code")
+_SESSION = ("login_seq", "session_id", "email", "valid_to")
+
 
 class _CodeConsumer(Consumer):
     """Remembers valid code issues and login attempts, so that a late one can be put in its place."""
@@ -24,39 +34,75 @@ class _CodeConsumer(Consumer):
             "code_requests",
             f"{TOKEN_USE}, kind string, email string, code string, user_role string, verdict string",
             ["seq"],
+            ByArrival(),
         )
 
-    def _receive_code_requests(self, batch: DataFrame, number: int) -> KeySet | None:
-        """Store the batch's requests and return the emails that they concern."""
-        valid = accounts.validate_code_requests(batch).where(is_accepted())
-        return touched(number, "email", self.code_requests.keep_first(number, valid))
+    def _receive_code_requests(self, batch: DataFrame, number: int) -> DataFrame:
+        """Store the batch's valid requests and return those that are new."""
+        return self.code_requests.keep_first(number, accounts.validate_code_requests(batch).where(is_accepted()))
+
+    def _revised_attempts(self, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The judged attempts that new requests bring about, and those that they overturn.
+
+        A request matters only while a code lives. Attempts at the edge of its surroundings may be
+        misjudged, but alike with and without it, so they cancel out.
+        """
+        nearby = materialize(self.code_requests.read(Surroundings(new, "email", CODE_LIFETIME_SECONDS)))
+        now, before = concurrently(
+            self.spark,
+            lambda: materialize(accounts.judge_attempts(nearby)),
+            lambda: materialize(accounts.judge_attempts(nearby.join(new, "seq", "left_anti"))),
+        )
+        verdict = ["seq", "outcome"]
+        return now.join(before, verdict, "left_anti"), before.join(now, verdict, "left_anti")
 
 
 class LoginCounters(_CodeConsumer):
-    """Per email, the codes issued and how the attempts to use them ended."""
+    """Per email, the codes issued and how the attempts to use them ended.
+
+    An email is counted afresh only when a late request undoes its latest success.
+    """
 
     name = "login_counters"
     subscription = "kind IN ('issue', 'verify')"
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.counters = self.table(
-            "counters",
-            "email string, issued bigint, succeeded bigint, wrong bigint, without_code bigint, "
-            "last_success_at timestamp",
-            ["email"],
-        )
+        counts = ", ".join(f"{name} bigint" for name in _CODE_COUNTS)
+        self.counters = self.table("counters", f"email string, {counts}, last_success_at timestamp", ["email"])
 
     def process(self, batch: DataFrame, number: int) -> None:
-        emails = self._receive_code_requests(batch, number)
-        self.counters.refresh(number, emails, accounts.code_counters(self.code_requests.read(emails)))
+        new = self._receive_code_requests(batch, number)
+        if number == 0:
+            self.counters.refresh(number, None, self._counted_afresh(None))
+        else:
+            held = materialize(self.counters.read(KeySet(new, "email")))
+            self.counters.replace(number, lambda: held, self._counted_on(held, new))
+
+    def _counted_afresh(self, emails: KeySet | None) -> DataFrame:
+        requests = self.code_requests.read(emails)
+        return accounts.code_counters(requests, accounts.judge_attempts(requests))
+
+    def _counted_on(self, held: DataFrame, new: DataFrame) -> DataFrame:
+        gained, lost = self._revised_attempts(new)
+        losses = accounts.code_counters(new.limit(0), lost).withColumns({name: -F.col(name) for name in _CODE_COUNTS})
+        counters = (
+            stacked([held, accounts.code_counters(new, gained), losses.drop("last_success_at")])
+            .groupBy("email")
+            .agg(*[F.sum(name).alias(name) for name in _CODE_COUNTS], F.max("last_success_at").alias("last_success_at"))
+        )
+        undone = materialize(held.join(losses, ["email", "last_success_at"], "left_semi"))
+        if undone.isEmpty():
+            return counters
+        recounted = self._counted_afresh(KeySet(undone, "email")).join(undone, "email", "left_semi")
+        return counters.join(undone, "email", "left_anti").unionByName(recounted)
 
 
 class SessionTracker(_CodeConsumer):
     """Per session, the calls made while it was live and after its end.
 
     A login or logout may arrive after the calls that it governs, and a late attempt can even undo a
-    login by using up its code first.
+    login by using up its code first. Stored calls are read only for sessions that are new or whose end has moved.
     """
 
     name = "session_activity"
@@ -67,7 +113,7 @@ class SessionTracker(_CodeConsumer):
         self.users = users
         self.logins = self.table("logins", f"{TOKEN_USE}, email string", ["seq"])
         self.logouts = self.table("logouts", TOKEN_USE, ["seq"])
-        self.calls = self.table("calls", TOKEN_USE, ["seq"])
+        self.calls = self.table("calls", TOKEN_USE, ["seq"], ByArrival())
         self.sessions = self.table(
             "sessions",
             "login_seq bigint, session_id string, email string, valid_to timestamp, live_calls bigint, "
@@ -77,18 +123,38 @@ class SessionTracker(_CodeConsumer):
 
     def process(self, batch: DataFrame, number: int) -> None:
         calls_with_token = sessions.gateway_calls(batch).where(F.isnotnull("session_id"))
-        changes = concurrently(
+        logins, logouts, calls = concurrently(
             self.spark,
             lambda: self._revise_logins(batch, number),
             lambda: self.logouts.keep_first(number, sessions.logout_requests(batch)),
             lambda: self.calls.keep_first(number, calls_with_token),
         )
-        tokens = touched(number, "session_id", *changes)
+        tokens = touched(number, "session_id", logins, logouts, calls)
         intervals = sessions.open_sessions(self.logins.read(tokens), self.logouts.read(tokens))
-        self.sessions.refresh(number, tokens, sessions.session_activity(intervals, self.calls.read(tokens)))
+        if number == 0:
+            self.sessions.refresh(number, None, sessions.session_activity(intervals, calls))
+        else:
+            held = materialize(self.sessions.read(tokens))
+            self.sessions.replace(number, lambda: held, self._counted_on(held, materialize(intervals), calls))
 
     def _revise_logins(self, batch: DataFrame, number: int) -> DataFrame:
-        emails = self._receive_code_requests(batch, number)
-        successes = accounts.successful_attempts(self.code_requests.read(emails))
-        with_token = accounts.logins(successes, within(emails, self.users)).where(F.isnotnull("session_id"))
-        return self.logins.refresh(number, emails, with_token)
+        new = self._receive_code_requests(batch, number)
+        gained, lost = self._revised_attempts(new) if number else (accounts.judge_attempts(new), new.limit(0))
+        users = within(touched(number, "email", new), self.users)
+        logins = accounts.logins(gained.where(F.col("outcome") == OK), users).where(F.isnotnull("session_id"))
+        return self.logins.refresh(number, KeySet(lost, "seq"), logins)
+
+    def _counted_on(self, held: DataFrame, intervals: DataFrame, new_calls: DataFrame) -> DataFrame:
+        same_end = ["seq", "valid_to"]
+        held = held.withColumn("seq", F.col("login_seq"))
+        steady, revised = (intervals.join(held, same_end, how) for how in ("left_semi", "left_anti"))
+        parts = [held.join(intervals, same_end, "left_semi"), sessions.session_activity(steady, new_calls)]
+        (start,) = revised.agg(F.min(F.unix_micros("valid_from"))).first()
+        if start is not None:
+            since_login = KeySet(revised, "session_id", within=F.col("ts") >= F.timestamp_micros(F.lit(start)))
+            parts.append(sessions.session_activity(revised, self.calls.read(since_login)))
+        return stacked(parts).groupBy(*_SESSION).agg(
+            F.sum("live_calls").alias("live_calls"),
+            F.max("last_live_call_at").alias("last_live_call_at"),
+            F.sum("calls_after_end").alias("calls_after_end"),
+        )

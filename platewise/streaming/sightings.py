@@ -7,12 +7,10 @@ read nothing that is stored, and an update reads only the pages that hold its or
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.operators import events
@@ -20,16 +18,14 @@ from platewise.operators.event_types import EventType
 from platewise.operators.keyed import KeySet, join_skewed, stacked
 from platewise.session import materialize
 from platewise.sources.tables import ByArrival
+from platewise.streaming.ranges import covering_ranges
 
 SIGHTING = "sighting"
 SIGHTING_TYPE = (
     "struct<event_type: string, identity: string, first_seq: bigint, seen_before: boolean, "
     "first_update_seq: bigint, last_update_seq: bigint>"
 )
-MAX_RANGES = 256
 
-# Spans are summed up in this many cells before they are gathered.
-_CELLS = 16_384
 _LOWEST_SEQ, _HIGHEST_SEQ = -(2**63), 2**63 - 1
 
 
@@ -99,18 +95,5 @@ class Sightings:
                 f"if(event_type IS NULL, {_HIGHEST_SEQ}, {high}) AS high",
             ).dropna()
         )
-        return KeySet(spans, origin.identity, within=_covering(spans))
-
-
-def _covering(spans: DataFrame) -> Column:
-    """At most ``MAX_RANGES`` ranges of ``seq`` that hold all the spans and leave out the widest gaps between them."""
-    first, last = (spans.agg(end("low")).scalar().cast("double") for end in (F.min, F.max))
-    cells = spans.withColumn("cell", F.floor((F.col("low") - first) / (last - first + 1) * _CELLS)).groupBy("cell")
-    covered = sorted(cells.agg(F.min("low"), F.max("high")).drop("cell").collect())
-    if not covered:
-        return F.lit(False)
-    lows, highs = [low for low, _ in covered], list(accumulate((high for _, high in covered), max))
-    gaps = [(end, start) for end, start in zip(highs, lows[1:]) if start - end > ByArrival.page_rows]
-    widest = heapq.nlargest(MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
-    edges = [lows[0], *chain.from_iterable(sorted(widest)), highs[-1]]
-    return F.expr(" OR ".join(f"(seq >= {low} AND seq <= {high})" for low, high in zip(edges[::2], edges[1::2])))
+        ranges = [f"(seq >= {start} AND seq <= {end})" for start, end in covering_ranges(spans, ByArrival.page_rows)]
+        return KeySet(spans, origin.identity, within=F.expr(" OR ".join(ranges) or "false"))
