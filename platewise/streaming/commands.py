@@ -11,17 +11,22 @@ from platewise.operators import billing, kitchen, lifecycle
 from platewise.operators.keyed import REQUEST_ORDER, KeySet, stacked
 from platewise.session import concurrently, materialize
 from platewise.sources.export import Export
+from platewise.sources.tables import ByArrival
 from platewise.sources.warehouse import Warehouse
 from platewise.streaming.consumer import Consumer, touched, within
+from platewise.streaming.ranges import arrived_within
 
 READY_NOTICE = "ready_notice"
 
+_BOOKKEEPING = ("target_id", "last_command_at", "first_seq", "last_seq")
+
 
 class LifecycleConsumer(Consumer):
     """Judges commands in the order of their time, starting from the exported tables.
 
-    A late command can overturn the verdicts on those after it, so the commands of every target that
-    a batch touches are judged again, and the tables and the published messages corrected.
+    Commands that come in order are judged against their target's stored state. A late one can overturn the
+    verdicts on those after it, so its target's commands are judged again, and the tables and the published
+    messages corrected. The state tells in which range of ``seq`` these commands are stored.
     """
 
     name = "lifecycles"
@@ -37,13 +42,14 @@ class LifecycleConsumer(Consumer):
         self.users, self.restaurants = export.read("user_accounts"), export.read("restaurants")
         request = "seq bigint, ts timestamp, target_id string"
         self.commands = self.table(
-            "commands", f"{request}, kind string, new_status string, payment_method string", ["seq"]
+            "commands", f"{request}, kind string, new_status string, payment_method string", ["seq"], ByArrival()
         )
         subject = "entity string, id string, status string"
-        self.verdicts = self.table("verdicts", f"{request}, verdict string, {subject}", ["seq"])
+        self.verdicts = self.table("verdicts", f"{request}, verdict string, {subject}", ["seq"], ByArrival())
         self.states = self.table(
             "states",
-            f"{subject}, accepted bigint, refused bigint, updated_at timestamp, target_id string",
+            f"{subject}, accepted bigint, refused bigint, updated_at timestamp, target_id string, "
+            "last_command_at timestamp, first_seq bigint, last_seq bigint",
             ["entity", "id"],
         )
         occasion = "order_id string, restaurant_id string, event_time timestamp"
@@ -54,32 +60,42 @@ class LifecycleConsumer(Consumer):
             f"bill_id string, total_amount decimal(10,2), payment_method string, {addressee}, payload string, "
             "target_id string, message_id string, topic string, msg_key string",
             ["seq", "message_type"],
+            ByArrival(),
         )
         self.notices = self.table("ready_notices", f"seq bigint, {occasion}, {addressee}", ["seq"])
 
     def process(self, batch: DataFrame, number: int) -> None:
-        targets = touched(number, "target_id", self.commands.keep_first(number, batch))
+        new = self.commands.keep_first(number, batch)
+        targets = touched(number, "target_id", new)
         subjects = {entity: within(targets, table) for entity, table in self.subjects.items()}
-        judged = _judge(materialize(self.commands.read(targets)), subjects)
+        commands, reopened, held = new, None, self.states.read(targets)
+        carried = held.limit(0)
+        if number:
+            held = materialize(held)
+            reopened = _with_late_commands(held, new)
+            carried = held.exceptAll(reopened.pick(held.withColumn("seq", F.col("first_seq"))).drop("seq"))
+            commands = materialize(stacked([new, self.commands.read(reopened)]))
+            subjects = {entity: _moved_on(table, entity, carried) for entity, table in subjects.items()}
+        judged = _judge(commands, subjects)
         verdicts = _verdicts(*judged)
         concurrently(
             self.spark,
-            lambda: self.verdicts.refresh(number, targets, verdicts),
-            lambda: self.states.refresh(number, targets, _summarise(verdicts, subjects)),
-            lambda: self.announce(number, targets, *judged),
+            lambda: self.verdicts.refresh(number, reopened, verdicts),
+            lambda: self.states.replace(number, lambda: held, _summarise(verdicts, carried, subjects)),
+            lambda: self.announce(number, reopened, *judged),
         )
 
     def announce(
-        self, number: int, targets: KeySet | None, orders: DataFrame, tickets: DataFrame, bills: DataFrame
+        self, number: int, reopened: KeySet | None, orders: DataFrame, tickets: DataFrame, bills: DataFrame
     ) -> None:
-        """Correct the outbox for the verdicts on these targets, and pass its changes on. No mail is sent."""
+        """Enter the verdicts in the outbox, in place of the ``reopened``, and pass its changes on. No mail is sent."""
         moves = lifecycle.status_messages(stacked([orders, tickets])).withColumn("target_id", F.col("id"))
         payments = billing.settlement_messages(bills).withColumn("target_id", F.col("order_id"))
         notices = kitchen.ready_notices(tickets, self.users, self.restaurants, "restaurant_id").selectExpr(
             "*", "ticket_id AS target_id", "ready_at AS event_time", f"'{READY_NOTICE}' AS event_type"
         )
         entries = stacked([moves, payments, notices]).withColumnRenamed("event_type", "message_type")
-        changes = self.entries.refresh(number, targets, entries).withColumn("received_at", F.col("event_time"))
+        changes = self.entries.refresh(number, reopened, entries).withColumn("received_at", F.col("event_time"))
         concurrently(
             self.spark,
             lambda: self.notices.apply(number, changes.where(F.col("message_type") == READY_NOTICE)),
@@ -87,11 +103,30 @@ class LifecycleConsumer(Consumer):
             lambda: self.warehouse.republish(BILL_TOPIC, changes.where(F.col("topic") == BILL_TOPIC)),
         )
 
+    def statuses(self) -> DataFrame:
+        """The status of each known order, ticket and bill that got commands, and how many it accepted and refused."""
+        return self.states.read().drop(*_BOOKKEEPING)
+
     def outbox(self) -> DataFrame:
         """The status events, payment events and ready notices that the present verdicts call for."""
         return self.entries.read().drop("target_id", "message_id", "topic", "msg_key")
 
 
+def _with_late_commands(held: DataFrame, new: DataFrame) -> KeySet:
+    """Where to find the history of the targets for which a new command is not later than all judged ones."""
+    earliest = new.groupBy("target_id").agg(F.min("ts").alias("ts"))
+    late = held.join(earliest, "target_id").where("ts <= last_command_at").select("target_id")
+    states = materialize(KeySet(late, "target_id").pick(held))
+    return KeySet(states, "target_id", within=arrived_within(states.selectExpr("first_seq AS low", "last_seq AS high")))
+
+
+def _moved_on(table: DataFrame, entity: str, states: DataFrame) -> DataFrame:
+    """Exported rows with the status and time that earlier commands have left."""
+    moved = states.where(F.col("entity") == entity).select("id", F.struct("status", "updated_at").alias("moved"))
+    updates = {name: F.coalesce(f"moved.{name}", name) for name in ("status", "updated_at")}
+    return materialize(table.join(moved, "id", "left").withColumns(updates).drop("moved"))
+
+
 def _judge(commands: DataFrame, subjects: dict[str, DataFrame]) -> list[DataFrame]:
     return concurrently(
         commands.sparkSession,
@@ -114,18 +149,30 @@ def _verdicts(orders: DataFrame, tickets: DataFrame, bills: DataFrame) -> DataFr
     )
 
 
-def _summarise(verdicts: DataFrame, subjects: dict[str, DataFrame]) -> DataFrame:
-    """The state of each known subject that got a command."""
+def _summarise(verdicts: DataFrame, carried: DataFrame, subjects: dict[str, DataFrame]) -> DataFrame:
+    """The state of each known subject, from its ``carried`` state, if any, and the verdicts that follow it."""
     originals = stacked(
         table.select(F.lit(entity).alias("entity"), "id", "updated_at") for entity, table in subjects.items()
     )
+    steps = verdicts.withColumns(
+        {
+            "accepted": is_accepted().cast("long"),
+            "refused": (~is_accepted()).cast("long"),
+            "first_seq": F.col("seq"),
+            "last_seq": F.col("seq"),
+        }
+    )
     return (
-        verdicts.groupBy("entity", "id", "target_id")
+        stacked([steps, carried.withColumnRenamed("last_command_at", "ts")])
+        .groupBy("entity", "id", "target_id")
         .agg(
             F.max_by("status", F.struct(*REQUEST_ORDER)).alias("status"),
-            F.count_if(is_accepted()).alias("accepted"),
-            F.count_if(~is_accepted()).alias("refused"),
+            F.sum("accepted").alias("accepted"),
+            F.sum("refused").alias("refused"),
             F.max(F.when(is_accepted(), F.col("ts"))).alias("moved_at"),
+            F.max("ts").alias("last_command_at"),
+            F.min("first_seq").alias("first_seq"),
+            F.max("last_seq").alias("last_seq"),
         )
         .join(originals, ["entity", "id"])
         .withColumn("updated_at", F.coalesce("moved_at", "updated_at"))

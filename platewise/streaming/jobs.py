@@ -67,7 +67,7 @@ def stream_lifecycles(
     """Judge and announce status and payment commands as they come; returns the state of all that got one."""
     consumer = LifecycleConsumer(Warehouse(spark, out_dir), Export(spark, data_dir))
     _consume(consumer, data_dir, "order_commands", pace)
-    return consumer.states.read().drop("target_id")
+    return consumer.statuses()
 
 
 def stream_lifecycle_outbox(

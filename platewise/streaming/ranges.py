@@ -5,11 +5,12 @@ from __future__ import annotations
 import heapq
 from itertools import accumulate, chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.times import period_number
 from platewise.operators.keyed import KeySet
+from platewise.sources.tables import ByArrival
 
 MAX_RANGES = 256
 
@@ -31,6 +32,12 @@ def covering_ranges(spans: DataFrame, negligible_gap: int = 0) -> list[tuple[int
     return list(zip(edges[::2], edges[1::2]))
 
 
+def arrived_within(spans: DataFrame) -> Column:
+    """A condition that scans can push down, met by every ``seq`` from a span's ``low`` to its ``high``."""
+    ranges = [f"(seq >= {low} AND seq <= {high})" for low, high in covering_ranges(spans, ByArrival.page_rows)]
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 class Surroundings(KeySet):
     """The rows that share a key with one of some stored requests, and whose ``ts`` is within ``seconds`` of it.
 

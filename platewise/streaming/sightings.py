@@ -17,8 +17,7 @@ from platewise.operators import events
 from platewise.operators.event_types import EventType
 from platewise.operators.keyed import KeySet, join_skewed, stacked
 from platewise.session import materialize
-from platewise.sources.tables import ByArrival
-from platewise.streaming.ranges import covering_ranges
+from platewise.streaming.ranges import arrived_within
 
 SIGHTING = "sighting"
 SIGHTING_TYPE = (
@@ -95,5 +94,4 @@ class Sightings:
                 f"if(event_type IS NULL, {_HIGHEST_SEQ}, {high}) AS high",
             ).dropna()
         )
-        ranges = [f"(seq >= {start} AND seq <= {end})" for start, end in covering_ranges(spans, ByArrival.page_rows)]
-        return KeySet(spans, origin.identity, within=F.expr(" OR ".join(ranges) or "false"))
+        return KeySet(spans, origin.identity, within=arrived_within(spans))

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from platewise.session import session_builder
+from platewise.sources.changes import ChangeTable
 from platewise.sources.folders import Folder
 from tests.messy_platform import messy_tables
-from tests.rows import write_tables
+from tests.rows import values, write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -60,6 +61,24 @@ def out_dir(tmp_path: Path) -> str:
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def watch(monkeypatch):
+    """Start noting the ``seq`` of every row that is read back from a table."""
+
+    def start(table: ChangeTable) -> set[int]:
+        read, seen = table.read, set()
+
+        def noted(scope=None):
+            rows = read(scope)
+            seen.update(values(rows, "seq"))
+            return rows
+
+        monkeypatch.setattr(table, "read", noted)
+        return seen
+
+    return start
+
+
 @pytest.fixture
 def lose_commit(monkeypatch):
     """Make the first attempt to finish a matching commit fail, as if the application had died there."""

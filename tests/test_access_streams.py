@@ -2,33 +2,12 @@
 
 from __future__ import annotations
 
-import pytest
-
-from platewise.sources.changes import ChangeTable
 from platewise.sources.warehouse import Warehouse
 from platewise.streaming.access import LoginCounters, SessionTracker
 from tests.rows import at, frame, numbered, values
 from tests.test_access import call, login, request
 
 
-@pytest.fixture
-def watch(monkeypatch):
-    """Start noting the ``seq`` of every row that is read back from a table."""
-
-    def start(table: ChangeTable) -> set[int]:
-        read, seen = table.read, set()
-
-        def noted(scope=None):
-            rows = read(scope)
-            seen.update(values(rows, "seq"))
-            return rows
-
-        monkeypatch.setattr(table, "read", noted)
-        return seen
-
-    return start
-
-
 def test_attempts_are_judged_by_their_surroundings_until_the_latest_success_is_undone(spark, out_dir, watch):
     consumer = LoginCounters(Warehouse(spark, out_dir))
     log = numbered(*login(0), request("issue", 5999), request("verify", 6298), request("verify", 6000, code="222222"))

@@ -146,6 +146,28 @@ def test_a_late_command_overturns_the_verdict_on_a_later_one(spark, export, out_
     assert values(consumer.states.read(), "status", "accepted", "refused") == [("IN_PROGRESS", 2, 0)]
 
 
+def test_commands_in_order_build_on_the_stored_state_even_after_a_stop(spark, export, out_dir, watch, lose_commit):
+    data_dir = export(food_orders=[rows.order("a")], bills=[rows.bill("a")])
+    consumer = LifecycleConsumer(Warehouse(spark, out_dir), Export(spark, data_dir))
+    log = rows.numbered(
+        rows.command("pay", "a", payment_method="cash"),
+        *[rows.command("order_status", "a", new_status=status) for status in ("ACCEPTED", "IN_PROGRESS", "PLACED")],
+    )
+    consumer.process(frame(spark, "order_commands", log[:2]), 0)
+    seen = watch(consumer.commands)
+    lose_commit("outbox/commit=1")
+    with pytest.raises(OSError, match="stopped by the test"):
+        consumer.process(frame(spark, "order_commands", log[2:]), 1)
+    assert seen == set()
+
+    consumer.process(frame(spark, "order_commands", log[2:]), 1)
+    assert values(consumer.statuses(), "status", "accepted", "refused", "updated_at") == [
+        ("IN_PROGRESS", 2, 1, at(3)),
+        ("PAID", 1, 0, at(1)),
+    ]
+    assert values(consumer.outbox(), "seq", "old_status") == [(1, None), (2, "PLACED"), (3, "ACCEPTED")]
+
+
 def test_a_running_stream_takes_new_files_and_is_stopped_when_another_fails(
     spark, export, out_dir, lose_commit
 ):
