@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.llm.byte_pairs import ByteRanks
 from platewise.llm.mixing import Source
 from platewise.llm.tokenization import Vocabulary
 from platewise.llm.toxicity import ToxicityModel, train_toxicity
@@ -19,6 +20,7 @@ from platewise.llm.toxicity import ToxicityModel, train_toxicity
 # Documents are large rows. At Spark's default, the batches in flight would take much of an executor's memory.
 ARROW_BATCH_BYTES = 2 << 20
 VOCABULARY_FILE = "byte_bpe_50k.json"
+RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,5 +45,10 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     return Vocabulary.load(path or Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 
+def load_ranks(path: str | None = None) -> ByteRanks:
+    """The given rank file, or else ``RANK_FILE`` in the folder that ``TOKENIZER_DIR`` names."""
+    return ByteRanks.load(path or Path(os.environ["TOKENIZER_DIR"], RANK_FILE))
+
+
 def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0

@@ -8,13 +8,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.llm.byte_pairs import encode_and_decode
+from platewise.llm.conversation_repair import audit_conversations
 from platewise.llm.credentials import DETECTORS, scan_secrets
 from platewise.llm.de_bruijn import remove_repeated_paths
-from platewise.llm.inputs import is_held_out, load_vocabulary, read_table, rotating_weights, toxicity_model
+from platewise.llm.inputs import is_held_out, load_ranks, load_vocabulary, read_table, rotating_weights, toxicity_model
 from platewise.llm.mixing import plan_mix
 from platewise.llm.near_duplicates import Similarity, find_near_duplicates
 from platewise.llm.neighbours import nearest_neighbours
 from platewise.llm.passages import single_spaced
+from platewise.llm.spelling import count_words, group_spellings, word_occurrences
 from platewise.llm.suffix_array import remove_repeated_suffixes
 from platewise.llm.tokenization import round_trip
 from platewise.llm.toxicity import score_toxicity
@@ -64,12 +67,23 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Encode and decode every document, giving its number of tokens and digests of both results."""
     docs = read_table(spark, data_dir, "documents")
-    return round_trip(docs, load_vocabulary(vocabulary_path), packed=True).selectExpr(
-        "doc_id",
-        "octet_length(ids) DIV 4 AS n_tokens",
-        "sha2(ids, 256) AS ids_sha256",
-        "sha2(decoded, 256) AS decoded_sha256",
-    )
+    return _token_report(round_trip(docs, load_vocabulary(vocabulary_path), packed=True))
+
+
+def byte_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Give the same report for a file of byte ranks, in which special strings are ordinary text."""
+    return _token_report(encode_and_decode(read_table(spark, data_dir, "documents"), load_ranks(ranks_path)))
+
+
+def conversation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each conversation's faults, and give the cheapest edits that make its roles alternate."""
+    return audit_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str, min_length: int = 6, min_count: int = 5) -> DataFrame:
+    """Link each word of the documents to the much commoner spelling, if any, that is one edit away."""
+    occurrences = word_occurrences(read_table(spark, data_dir, "documents"), min_length)
+    return group_spellings(count_words(occurrences, min_length, min_count))
 
 
 def repeated_path_removal(spark: SparkSession, data_dir: str, window: int = 50) -> DataFrame:
@@ -82,6 +96,15 @@ def repeated_suffix_removal(spark: SparkSession, data_dir: str, window: int = 50
     return _removal_report(remove_repeated_suffixes(read_table(spark, data_dir, "documents"), window))
 
 
+def _token_report(encoded: DataFrame) -> DataFrame:
+    return encoded.selectExpr(
+        "doc_id",
+        "octet_length(ids) DIV 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
 def _removal_report(cut: DataFrame) -> DataFrame:
     digest = F.sha2(single_spaced("kept_text"), 256)
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
