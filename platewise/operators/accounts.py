@@ -1,4 +1,8 @@
-"""One-time codes and the accounts that they open, worked out from the access log."""
+"""One-time codes and the accounts that they open, worked out from the access log.
+
+The operators that change accounts keep ``deactivated_at`` beside the service's columns: when one of them closed
+the account, else null. It tells a sign-in that arrives late from one that came after the deactivation.
+"""
 
 from __future__ import annotations
 
@@ -79,11 +83,14 @@ def successful_attempts(requests: DataFrame) -> DataFrame:
 
 
 def judge_further(requests: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Add the ``outcome`` of each attempt to valid requests, which may use the codes that ``earlier`` ones left."""
-    start = requests.agg(F.min(F.unix_micros("ts"))).first()[0]
-    unexpired = earlier.where(F.col("ts") > plus_seconds(F.timestamp_micros(F.lit(start)), -CODE_LIFETIME_SECONDS))
-    attempts = judge_attempts(requests.unionByName(unexpired.select(*requests.columns)))
-    return requests.join(attempts.select("seq", "ts", "email", "outcome"), ["seq", "ts", "email"], "left")
+    """Add a ``verdict`` to valid requests: OK for an issue, and for an attempt its outcome.
+
+    Attempts may use the codes that ``earlier`` requests left.
+    """
+    both = requests.unionByName(earlier.select(*requests.columns))
+    attempts = judge_attempts(both.withColumns({"verdict": F.lit(OK), "session_id": F.lit("")}))
+    verdicts = attempts.selectExpr("seq", "ts", "email", "outcome AS verdict")
+    return requests.join(verdicts, ["seq", "ts", "email"], "left").fillna(OK, "verdict")
 
 
 def code_counters(valid_requests: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -104,26 +111,43 @@ def code_counters(valid_requests: DataFrame, attempts: DataFrame) -> DataFrame:
 
 
 def merge_successes(users: DataFrame, successes: DataFrame) -> DataFrame:
-    """The accounts after these successful attempts; ``is_new`` marks those that they created.
+    """The accounts after some successful attempts, which must include all of an email's from its first one on.
 
-    The first success of an unknown email creates its account with the role it asked for. Later
-    ones only move the verification time, even of an inactive account. Of several accounts with one
-    email, the oldest takes its successes.
+    The first success of an unknown email creates its account with the role it asked for, and an even earlier
+    one that turns up later takes its place. Others only move the verification time, even of an inactive account.
+    Of several accounts with one email, the oldest takes its successes.
     """
     verified = successes.groupBy("email").agg(
         F.min(F.struct(*REQUEST_ORDER, "user_role")).alias("first"), F.max("ts").alias("last_ts")
     )
     owned = verified.join(oldest_per_key(users, "email").select("email", "id"), "email", "left")
     stamps = owned.withColumn("id", F.coalesce("id", derived_id("user", "email")))
-    return users.join(stamps, ["id", "email"], "full").select(
-        "id",
-        "email",
-        F.coalesce("user_role", "first.user_role").alias("user_role"),
-        F.coalesce("is_active", F.lit(True)).alias("is_active"),
-        F.coalesce("last_ts", "last_verified_at").alias("last_verified_at"),
-        F.coalesce("created_at", "first.ts").alias("created_at"),
-        F.coalesce("last_ts", "updated_at").alias("updated_at"),
-        F.isnull("created_at").alias("is_new"),
+    opens = F.isnull("created_at") | (F.col("id") == derived_id("user", "email")) & F.expr("first.ts <= created_at")
+    stamped = F.when(F.isnotnull("last_ts"), F.greatest("last_ts", "deactivated_at"))
+    merged = {
+        "user_role": F.when(opens, F.col("first.user_role")).otherwise(F.col("user_role")),
+        "is_active": F.coalesce("is_active", F.lit(True)),
+        "last_verified_at": F.coalesce("last_ts", "last_verified_at"),
+        "created_at": F.when(opens, F.col("first.ts")).otherwise(F.col("created_at")),
+        "updated_at": F.coalesce(stamped, "updated_at"),
+    }
+    accounts = users.join(stamps, ["id", "email"], "full").withColumns(merged)
+    return accounts.where(F.isnotnull("created_at")).select(*users.columns)
+
+
+def undo_successes(users: DataFrame, emails: DataFrame, exported: DataFrame) -> DataFrame:
+    """The accounts with the role and times of these distinct emails as exported, or null. Deactivations stay.
+
+    ``merge_successes`` then fills them in again, and drops an account that no success is left to open.
+    """
+    columns = ["user_role", "last_verified_at", "created_at", "updated_at"]
+    original = {name: F.col(f"original.{name}") for name in columns}
+    original["updated_at"] = F.coalesce("deactivated_at", original["updated_at"])
+    return (
+        users.join(emails.withColumn("is_undone", F.lit(True)), "email", "left")
+        .join(exported.select("id", F.struct(*columns).alias("original")), "id", "left")
+        .withColumns({name: F.when(F.col("is_undone"), original[name]).otherwise(F.col(name)) for name in columns})
+        .select(*users.columns)
     )
 
 
@@ -133,12 +157,20 @@ def logins(successes: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def login_messages(successes: DataFrame, users: DataFrame) -> DataFrame:
-    """One ``user.login_success`` message per login, with the account's role, not the requested one."""
-    signed_in = materialize(logins(successes, users))
-    accounts = merge_successes(oldest_per_key(users, "email"), signed_in)
-    occasions = signed_in.select("seq", F.col("ts").alias("event_time"), "email")
-    events = join_skewed(occasions, accounts, "email").withColumns(
-        {"user_id": F.col("id"), "role": F.col("user_role")}
+    """One ``user.login_success`` message per success whose email had no inactive account at the time.
+
+    ``users`` are the accounts after these successes. A message has the account's role, not the requested one.
+    """
+    accounts = users.groupBy("email").agg(
+        F.min(F.struct("created_at", "id", "user_role")).alias("account"),
+        F.expr("some(NOT is_active AND deactivated_at IS NULL)").alias("was_closed"),
+        F.min("deactivated_at").alias("closed_at"),
+    )
+    role = F.col("account.user_role")
+    events = (
+        join_skewed(successes.selectExpr("seq", "ts AS event_time", "email"), accounts, "email", "left")
+        .where(fails(F.expr("was_closed OR closed_at <= event_time")))
+        .withColumns({"user_id": F.coalesce("account.id", derived_id("user", "email")), "role": role})
     )
     return encode(events, LOGIN_SUCCESS, "user_id", "seq")
 
@@ -154,6 +186,7 @@ def deactivate(users: DataFrame, is_chosen: Column, at: datetime) -> DataFrame:
         {
             "is_active": F.col("is_active") & fails(is_chosen),
             "updated_at": F.when(is_chosen, F.lit(at)).otherwise(F.col("updated_at")),
+            "deactivated_at": F.when(is_chosen, F.lit(at)).otherwise(F.col("deactivated_at")),
             "deactivated": holds(is_chosen),
         }
     )
@@ -177,6 +210,7 @@ def deactivate_requested(users: DataFrame, requests: DataFrame) -> DataFrame:
             "outcome": outcome,
             "is_active": F.when(F.isnotnull("is_active"), F.col("is_active") & F.isnull("requests")),
             "updated_at": F.when(F.isnotnull("is_active"), F.coalesce("last_ts", "updated_at")),
+            "deactivated_at": F.when(F.col("is_active"), F.col("last_ts")).otherwise(F.col("deactivated_at")),
             "requests": F.coalesce("requests", F.lit(0)),
         }
     )

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from platewise.domain import DEFAULT_PAYMENT_METHOD, PAYMENT_METHODS, TAX_RATE
 from platewise.functions.ids import derived_id
 from platewise.functions.money import MONEY, to_money
-from platewise.functions.rules import first_that_holds, holds, is_accepted
+from platewise.functions.rules import Rule, fails, first_that_holds, holds, is_accepted
 from platewise.operators.event_types import BILL_GENERATED, BILL_PAID
 from platewise.operators.events import encode
 from platewise.operators.keyed import REQUEST_ORDER, join_skewed, oldest_per_key, requests_of_kind
-from platewise.operators.lifecycle import apply_last_accepted
 from platewise.operators.sequences import Previous, running_along
 from platewise.session import materialize
 
@@ -59,7 +58,7 @@ def bill_summaries(bills: DataFrame) -> DataFrame:
 
 
 def judge_bill_commands(commands: DataFrame, bills: DataFrame) -> DataFrame:
-    """Each payment or cancellation with its ``verdict`` and its bill as the command leaves it.
+    """Each payment or cancellation with its ``verdict`` and its bill as the command finds and leaves it.
 
     A cancelled bill can still be paid, and cancelling keeps an earlier payment's method and time.
     A valid payment leaves the bill PAID whether it is accepted or not, so the status before a
@@ -81,29 +80,31 @@ def judge_bill_commands(commands: DataFrame, bills: DataFrame) -> DataFrame:
     has_method = holds(F.col("offered_method").isin(*PAYMENT_METHODS))
     has_bill = F.col("id").isNotNull()
     leaves_status = F.when(has_bill, F.when(~is_payment, "CANCELLED").when(has_method, "PAID"))
+    status_before = F.coalesce("left_status", "status")
     verdict = first_that_holds(
-        ("INVALID_METHOD", is_payment & ~has_method),
+        unknown_method(),
         ("NOT_FOUND", ~has_bill),
-        ("ALREADY_PAID", is_payment & (F.coalesce("left_status", "status") == "PAID")),
+        ("ALREADY_PAID", is_payment & (status_before == "PAID")),
     )
     with_running = running_along(billed, "order_id", REQUEST_ORDER)
     judged = with_running(billed, left_status=Previous(leaves_status)).withColumns(
-        {"verdict": verdict, "status": F.coalesce(leaves_status, "left_status", "status")}
+        {"verdict": verdict, "status_before": status_before, "status": F.coalesce(leaves_status, status_before)}
     )
 
     offer = F.struct(F.col("offered_method").alias("payment_method"), F.col("ts").alias("paid_at"))
     own_payment = F.when(is_accepted() & is_payment, offer)
-    payment = F.coalesce(own_payment, "earlier_payment", F.struct("payment_method", "paid_at"))
+    earlier = F.coalesce("earlier_payment", F.struct("payment_method", "paid_at"))
+    payment = F.coalesce(own_payment, earlier)
     return (
         with_running(judged, earlier_payment=Previous(own_payment))
+        .withColumns({"payment_method_before": earlier.payment_method, "paid_at_before": earlier.paid_at})
         .withColumns({"payment_method": payment.payment_method, "paid_at": payment.paid_at})
         .drop("left_status", "earlier_payment")
     )
 
 
-def apply_settlements(bills: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The bills as their last accepted command left them. Amounts never change."""
-    return apply_last_accepted(bills, verdicts, ["status", "payment_method", "paid_at"])
+def unknown_method() -> Rule:
+    return "INVALID_METHOD", (F.col("kind") == "pay") & fails(F.col("offered_method").isin(*PAYMENT_METHODS))
 
 
 def paid_bills(bills: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ needs to know about another row is its origin: since when it exists, and whose i
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from platewise.functions.rules import OK, Rule, fails, first_that_holds, is_acce
 from platewise.operators import event_types
 from platewise.operators.events import encode_choice
 from platewise.operators.keyed import REQUEST_ORDER, first_per_key, join_skewed, without_copies
-from platewise.operators.sequences import Previous, with_running
+from platewise.operators.sequences import Previous, RunningSum, with_running
 from platewise.session import materialize
 
 
@@ -39,6 +40,8 @@ FOOD = Entity(
 )
 ENTITIES = (RESTAURANT, CATEGORY, FOOD)
 
+VERSION_COLUMNS = ("version_no", "run_no", "seq", "valid_from", "valid_to")
+
 # The event that announces each kind of change. Deleting a restaurant is not announced.
 ANNOUNCEMENTS = {
     ("restaurant", "create"): event_types.RESTAURANT_CREATED,
@@ -99,71 +102,64 @@ def accepted_changes(verdicts: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def apply_changes(entity: Entity, table: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The table after its accepted changes.
+def named_ids(changes: DataFrame, entity: Entity) -> DataFrame:
+    """The ``id`` of the row of this kind, if any, that each change has as its target or names as a parent."""
+    as_parent = {RESTAURANT: F.col("restaurant_id"), CATEGORY: F.col("category_id")}.get(entity)
+    return changes.select(F.when(_concerns(entity), F.col("target_id")).otherwise(as_parent).alias("id"))
+
+
+def first_versions(table: DataFrame) -> DataFrame:
+    """Exported rows as the start of a history: version 1, from run 0 and no change, valid since their last update."""
+    period = ["updated_at AS valid_from", "cast(NULL AS timestamp) AS valid_to"]
+    return table.selectExpr("*", "1 AS version_no", "0 AS run_no", "cast(NULL AS bigint) AS seq", *period)
+
+
+def extend_history(entity: Entity, versions: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The versions with one more per accepted change (which has a ``run_no``). Each is valid until the next.
 
     An update replaces all fields, so an omitted one becomes null, or 0 for the display order. A
     delete only clears the flag, for good, and does not reach the row's children.
     """
-    last_written = F.max_by(F.struct(*entity.fields), F.when(_sets_fields(), F.struct(*REQUEST_ORDER)))
-    outcomes = (
-        accepted_changes(verdicts, entity)
-        .groupBy("id")
-        .agg(
-            last_written.alias("written"),
-            F.max(F.when(F.col("op") == "create", F.struct("ts", entity.parent))).alias("created"),
-            F.some(~_sets_fields()).alias("deleted"),
-            F.max("ts").alias("changed_at"),
-        )
+    fields = F.struct(*entity.fields)
+    stored = versions.select(
+        "id", "run_no", "seq", "valid_from", fields, F.struct(entity.parent, "created_at"), entity.flag
     )
-    fields = {
-        name: F.when(F.col("written").isNull(), F.col(name)).otherwise(F.col(f"written.{name}"))
-        for name in entity.fields
-    }
-    bookkeeping = {
-        entity.parent: F.coalesce(entity.parent, f"created.{entity.parent}"),
-        entity.flag: F.coalesce(entity.flag, F.lit(True)) & fails(F.col("deleted")),
-        "created_at": F.coalesce("created_at", "created.ts"),
-        "updated_at": F.coalesce("changed_at", "updated_at"),
-    }
-    return table.join(outcomes, "id", "full").withColumns(fields | bookkeeping).select(*table.columns)
-
-
-def food_versions(foods: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Each food as every accepted change (``seq``, ``ts``) leaves it."""
-    listing = F.struct("name", "description", "price")
-    originals = foods.select("id", listing.alias("original"), F.col("is_available").alias("was_available"))
-    changes = materialize(
-        accepted_changes(verdicts, FOOD)
-        .select("id", "seq", "ts", F.when(_sets_fields(), listing).alias("written"))
-        .join(originals, "id", "left")
+    created = F.when(F.col("op") == "create", F.struct(entity.parent, F.col("ts").alias("created_at")))
+    changed = accepted_changes(verdicts, entity).select(
+        "id", "run_no", "seq", "ts", F.when(_sets_fields(), fields), created, _sets_fields()
     )
-    is_delete = F.col("written").isNull()
-    history = with_running(
-        changes,
+    steps = with_running(
+        materialize(stored.union(changed).toDF("id", "run_no", "seq", "valid_from", "written", "origin", "is_kept")),
         "id",
-        REQUEST_ORDER,
+        [F.isnotnull("seq").alias("is_change"), "valid_from", "seq"],
+        number=RunningSum(F.lit(1)),
         written_before=Previous(F.col("written")),
-        deleted_before=Previous(F.when(is_delete, True)),
+        origin_before=Previous(F.col("origin")),
+        deleted_before=Previous(F.when(~F.col("is_kept"), True)),
     )
-    is_withdrawn = is_delete | F.col("deleted_before") | ~F.col("was_available")
-    return history.withColumn("listing", F.coalesce("written", "written_before", "original")).select(
-        "id", "seq", "ts", "listing.*", fails(is_withdrawn).alias("is_available")
+    ends = steps.selectExpr("id", "number - 1 AS number", "valid_from AS valid_to")
+    return steps.join(ends, ["id", "number"], "left").selectExpr(
+        "id",
+        *[f"nvl(written, written_before).{name} AS {name}" for name in entity.fields],
+        *[f"nvl(origin, origin_before).{name} AS {name}" for name in (entity.parent, "created_at")],
+        f"is_kept AND deleted_before IS NULL AS {entity.flag}",
+        "valid_from AS updated_at",
+        "int(number) AS version_no",
+        *VERSION_COLUMNS[1:],
     )
 
 
+def valid_at(versions: DataFrame, moment: datetime) -> DataFrame:
+    """The version of each row that was valid at a moment. An exported one reaches back to the row's creation."""
+    since = F.when(F.isnull("seq"), F.least("created_at", "valid_from")).otherwise(F.col("valid_from"))
+    return versions.where((since <= moment) & fails(F.col("valid_to") <= moment))
+
+
 def touched_restaurants(verdicts: DataFrame) -> DataFrame:
     """The ``restaurant_id`` of every restaurant that an accepted change concerns, once."""
     return verdicts.where(is_accepted()).select(_restaurant_of_change().alias("restaurant_id")).distinct()
 
 
-def hosting_restaurants(verdicts: DataFrame, categories: DataFrame, foods: DataFrame) -> DataFrame:
-    """The ``restaurant_id`` of the category under which each changed food was filed before the changes."""
-    changed_foods = foods.join(accepted_changes(verdicts, FOOD).select("id").distinct(), "id", "left_semi")
-    old_categories = changed_foods.select(F.col("category_id").alias("id")).distinct()
-    return categories.join(old_categories, "id", "left_semi").select("restaurant_id")
-
-
 def menu_messages(verdicts: DataFrame) -> DataFrame:
     """One message, keyed by restaurant, per accepted change that is announced, with its ``event_type``."""
     event_type = first_that_holds(

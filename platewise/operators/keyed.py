@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import cached_property, reduce
 from itertools import count
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,10 +15,18 @@ from platewise.session import materialize
 
 REQUEST_ORDER = ("ts", "seq")
 MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
+_ROW_OVERHEAD_BYTES = 32
 _join_numbers = count()
 
 
+class Scope(Protocol):
+    """Some part of a table, such as the rows with certain keys."""
+
+    def pick(self, table: DataFrame) -> DataFrame: ...
+
+
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, with nulls in the columns that a frame lacks."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
@@ -76,6 +85,28 @@ def join_skewed(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how:
     return rows.join(other.withColumn("_key", key).drop(*names), key == F.col("_key"), how).drop("_key")
 
 
+class Keys:
+    """The values in a frame's one text column, for picking exactly their rows out of a far larger table.
+
+    They are measured first. Up to ``MAX_BROADCAST_BYTES`` of them are broadcast, so that the table is not
+    shuffled; more are joined like any other table. The same pass gathers the ``places`` that an expression of
+    few values, such as a partition number, gives them. The frame is read twice.
+    """
+
+    def __init__(self, values: DataFrame, place: Column | None = None) -> None:
+        (self._column,) = values.columns
+        self._values = values.dropna().distinct()
+        size = F.sum(F.octet_length(self._column) + _ROW_OVERHEAD_BYTES)
+        self._size, self.places = self._values.agg(size, F.collect_set(F.lit(0) if place is None else place)).first()
+
+    def pick(self, table: DataFrame) -> DataFrame:
+        """The table's rows that have one of the values in the column of the same name."""
+        if not self._size:
+            return table.limit(0)
+        wanted = F.broadcast(self._values) if self._size <= MAX_BROADCAST_BYTES else self._values
+        return table.join(wanted, self._column, "left_semi").select(*table.columns)
+
+
 class KeySet:
     """The keys of a batch of rows, none of them null, for picking their history out of a far larger table.
 

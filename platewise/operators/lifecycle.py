@@ -77,13 +77,11 @@ def judge_order_commands(commands: DataFrame, orders: DataFrame) -> DataFrame:
 def judge_ticket_commands(commands: DataFrame, tickets: DataFrame) -> DataFrame:
     """Like ``judge_order_commands``. An unknown status name is refused before the ticket is looked up."""
     subjects = tickets.select("id", "status", "restaurant_id", "order_id", "user_id")
-    unknown_name = ("INVALID_STATUS", fails(F.col("new_status").isin(*TICKET_STATUSES)))
-    return _judge(TICKET_LIFECYCLE, subjects, commands, "ticket_status", unknown_name)
+    return _judge(TICKET_LIFECYCLE, subjects, commands, "ticket_status", unknown_ticket_status())
 
 
-def apply_moves(table: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The orders or tickets with the status and time of their last accepted command."""
-    return apply_last_accepted(table, verdicts.withColumnRenamed("status_after", "status"), ["status"])
+def unknown_ticket_status() -> Rule:
+    return "INVALID_STATUS", fails(F.col("new_status").isin(*TICKET_STATUSES))
 
 
 def apply_last_accepted(table: DataFrame, verdicts: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -120,7 +118,7 @@ def accepted_moves(
 def _judge(
     lifecycle: Lifecycle, subjects: DataFrame, log: DataFrame, kind: str, *first_checks: Rule
 ) -> DataFrame:
-    commands = materialize(requests_of_kind(log, [kind], F.col("target_id").alias("id"), "new_status"))
+    commands = materialize(requests_of_kind(log, [kind], "kind", F.col("target_id").alias("id"), "new_status"))
     sliced = with_slices(commands, "id", REQUEST_ORDER)
     # Handing the moves to each slice separately keeps a long history spread over many tasks.
     moves = _fold(lifecycle, subjects, sliced, REQUEST_ORDER).withColumn(SLICE, F.explode("slices"))

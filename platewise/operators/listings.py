@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.operators.keyed import join_skewed
+from platewise.operators.keyed import join_skewed, oldest_per_key
 from platewise.operators.sequences import SLICE, newest_first, with_position, with_slices
 
 DISPLAY_ORDER = ("display_order", "created_at", "id")
@@ -32,6 +32,24 @@ def lines_in_order(items: DataFrame) -> DataFrame:
     return with_position(items, "order_id", ["created_at", "line_no", "id"])
 
 
+def order_overview(orders: DataFrame, items: DataFrame, tickets: DataFrame, bills: DataFrame) -> DataFrame:
+    """Each customer's orders, newest first, with their food names and the state of their oldest ticket and bill."""
+    names = F.sort_array(F.collect_list(F.struct("created_at", "line_no", "id", "food_name"))).food_name
+    lines = items.groupBy("order_id").agg(
+        F.count("*").cast("int").alias("line_count"), F.array_join(names, ", ").alias("food_names")
+    )
+    kitchen = oldest_per_key(tickets, "order_id").selectExpr("order_id", "status AS ticket_status")
+    billing = oldest_per_key(bills, "order_id").selectExpr(
+        "order_id", "status AS bill_status", "total_amount AS bill_total", "payment_method", "paid_at"
+    )
+    listed = newest_per(orders, "user_id").selectExpr(
+        "user_id", "position", "id AS order_id", "restaurant_id", "status", "total_amount", "created_at"
+    )
+    for details in (lines, kitchen, billing):
+        listed = listed.join(details, "order_id", "left").select(*listed.columns, *details.columns[1:])
+    return listed.fillna({"line_count": 0, "food_names": ""})
+
+
 def ticket_list(tickets: DataFrame) -> DataFrame:
     """All tickets newest first, with ``status_position`` among those of the same status.
 

@@ -26,6 +26,23 @@ def user_requests(access_log: DataFrame) -> DataFrame:
     return requests_of_kind(_with_id_in_path(access_log, USER_PATH, "id"), ["internal"], "id")
 
 
+def email_requests(access_log: DataFrame) -> DataFrame:
+    """The login attempts that name an ``email``, valid or not."""
+    return requests_of_kind(access_log.where(F.isnotnull("email")), ["verify"], "email")
+
+
+def food_requests(access_log: DataFrame) -> DataFrame:
+    """The requests for a list of foods: a row per distinct ``id``, or one without if the list is not valid."""
+    asked = requests_of_kind(access_log.where("url_path = '/internal/foods'"), ["internal"], "query_string")
+    query = F.col("query_string")
+    pieces = F.split(F.when(query.startswith("ids="), F.substr(query, F.lit(len("ids=") + 1))), ",")
+    return (
+        asked.withColumn("ids", F.transform(pieces, lambda piece: F.trim(piece)))
+        .withColumn("is_valid", holds(F.forall("ids", is_uuid)))
+        .select("seq", "is_valid", F.explode_outer(F.when(F.col("is_valid"), F.array_distinct("ids"))).alias("id"))
+    )
+
+
 def look_up(requests: DataFrame, table: DataFrame, key: str, *columns: Column | str) -> DataFrame:
     """Add ``found`` and these columns of the table's row with the request's key, which is unique there."""
     answers = table.select(key, F.struct(*columns).alias("_answer"))
@@ -34,30 +51,15 @@ def look_up(requests: DataFrame, table: DataFrame, key: str, *columns: Column |
     )
 
 
-def find_users(access_log: DataFrame, users: DataFrame) -> DataFrame:
-    """Resolve the services' lookups by id and the login attempts' lookups by exact email."""
-
-    def answer(log: DataFrame, kind: str, accounts: DataFrame, key: str) -> DataFrame:
-        requests = requests_of_kind(log, [kind], F.lit(key).alias("lookup_by"), F.col(key).alias("wanted"))
-        keyed = accounts.withColumn("wanted", F.col(key))
-        return look_up(requests, keyed, "wanted", F.col("id").alias("user_id"), "email", "user_role")
-
-    by_id = answer(_with_id_in_path(access_log, USER_PATH, "id"), "internal", users, "id")
-    addressed = access_log.where(F.isnotnull("email"))
-    by_email = answer(addressed, "verify", oldest_per_key(users, "email"), "email")
-    return by_id.unionByName(by_email).drop("ts", "wanted")
+def find_users(requests: DataFrame, users: DataFrame, key: str) -> DataFrame:
+    """Resolve requests by ``id`` or by exact ``email``; of several accounts with one email, to the oldest."""
+    asked = requests.selectExpr("seq", f"'{key}' AS lookup_by", f"{key} AS wanted")
+    keyed = oldest_per_key(users, key).withColumn("wanted", F.col(key))
+    return look_up(asked, keyed, "wanted", F.col("id").alias("user_id"), "email", "user_role").drop("wanted")
 
 
-def find_foods(access_log: DataFrame, foods: DataFrame) -> DataFrame:
-    """Answer requests for a list of food ids: a row per distinct id, or one BAD_REQUEST row."""
-    asked = requests_of_kind(access_log.where("url_path = '/internal/foods'"), ["internal"], "query_string")
-    query = F.col("query_string")
-    pieces = F.split(F.when(query.startswith("ids="), F.substr(query, F.lit(len("ids=") + 1))), ",")
-    requests = (
-        asked.withColumn("ids", F.transform(pieces, lambda piece: F.trim(piece)))
-        .withColumn("is_valid", holds(F.forall("ids", is_uuid)))
-        .withColumn("id", F.explode_outer(F.when(F.col("is_valid"), F.array_distinct("ids"))))
-    )
+def find_foods(requests: DataFrame, foods: DataFrame) -> DataFrame:
+    """Answer ``food_requests``: each id is FOUND or NOT_FOUND, and a list that is not valid is a BAD_REQUEST."""
     outcome = first_that_holds(
         ("BAD_REQUEST", ~F.col("is_valid")), ("FOUND", F.col("found")), otherwise="NOT_FOUND"
     )

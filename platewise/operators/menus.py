@@ -7,9 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.operators.keyed import join_skewed
 from platewise.operators.listings import DISPLAY_ORDER, FOOD_ORDER
-from platewise.session import materialize
 
 
 def nest_menus(restaurants: DataFrame, categories: DataFrame, foods: DataFrame) -> DataFrame:
@@ -26,18 +24,6 @@ def nest_menus(restaurants: DataFrame, categories: DataFrame, foods: DataFrame)
     return _with_list(headings, menus, "restaurant_id", "categories")
 
 
-def rebuild_menus(
-    menus: DataFrame, outdated: DataFrame, restaurants: DataFrame, categories: DataFrame, foods: DataFrame
-) -> DataFrame:
-    """The menus with those of the ``outdated`` restaurants built anew and all others carried over."""
-    their_categories = materialize(join_skewed(categories, outdated, "restaurant_id", "left_semi"))
-    category_ids = their_categories.select(F.col("id").alias("category_id"))
-    their_foods = materialize(join_skewed(foods, category_ids, "category_id", "left_semi"))
-    headings = restaurants.join(outdated.toDF("id"), "id", "left_semi")
-    carried_over = menus.join(outdated, "restaurant_id", "left_anti")
-    return carried_over.unionByName(nest_menus(headings, their_categories, their_foods))
-
-
 def flatten_menus(menus: DataFrame, *extra_columns: str) -> DataFrame:
     """One row per listed food. An empty category or menu gives one row with position 0."""
 

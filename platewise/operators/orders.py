@@ -18,6 +18,15 @@ from platewise.session import materialize
 
 ORDER_COLUMNS = SERVICE_TABLES["food_orders"].columns
 ITEM_FIELDS = ("food_id", "food_name", "food_description", "quantity", "unit_price", "subtotal")
+ITEMS_TYPE = (
+    "array<struct<line_no:int,food_id:string,food_name:string,food_description:string,quantity:bigint,"
+    "unit_price:decimal(10,2),subtotal:decimal(10,2)>>"
+)
+VERDICT_SCHEMA = (
+    "seq bigint, ts timestamp, order_id string, user_id string, restaurant_id string, "
+    "line_items array<struct<food_id:string,quantity:bigint>>, delivery_address string, "
+    f"special_instructions string, verdict string, items {ITEMS_TYPE}, line_count int, total_amount decimal(10,2)"
+)
 
 
 def order_requests(commands: DataFrame) -> DataFrame:
@@ -47,23 +56,25 @@ def price_lines(requests: DataFrame, foods: DataFrame) -> DataFrame:
     return _priced(_lines(requests).join(foods.withColumnRenamed("id", "food_id"), "food_id", "left"))
 
 
-def price_lines_as_of(requests: DataFrame, foods: DataFrame, food_versions: DataFrame) -> DataFrame:
-    """Like ``price_lines``, but each request sees a food as the changes up to its own time left it."""
-    listing = F.struct("name", "description", "price", "is_available")
-    originals = foods.select(F.col("id").alias("food_id"), listing.alias("original"))
-    versions = food_versions.select(F.col("id").alias("food_id"), "seq", "ts", listing.alias("version"))
+def price_lines_as_of(requests: DataFrame, food_history: DataFrame) -> DataFrame:
+    """Like ``price_lines``, but each request sees a food as the changes up to its own time left it.
+
+    An exported version also stands for all the time before it.
+    """
+    listings = food_history.selectExpr(
+        "id AS food_id", "seq", "valid_from AS ts", "struct(name, description, price, is_available) AS version"
+    )
+    originals = listings.where(F.isnull("seq")).selectExpr("food_id", "version AS original")
+    versions = listings.where(F.isnotnull("seq"))
     lines = _lines(requests).join(originals, "food_id", "left")
     dated = join_as_of(lines, versions, "food_id", at=F.col("ts"), since=F.col("ts"))
     return _priced(dated.withColumn("listing", F.coalesce("version", "original")).select("*", "listing.*"))
 
 
-def judge_requests(
-    requests: DataFrame, priced_lines: DataFrame, orders: DataFrame, max_quantity: int | None = None
-) -> DataFrame:
-    """Add each request's ``verdict`` and, if it is OK, its ``items``, ``line_count`` and ``total_amount``.
+def check_requests(requests: DataFrame, priced_lines: DataFrame, max_quantity: int | None = None) -> DataFrame:
+    """Add each request's ``items``, ``total_amount`` and the ``verdict`` on its content.
 
-    One bad line refuses the whole order. An id that ``orders`` holds, or that an earlier request
-    was granted, is a DUPLICATE_ORDER. Nobody checks the user, the restaurant or whose food it is.
+    One bad line refuses the whole order. Nobody checks the user, the restaurant or whose food it is.
     """
     baskets = priced_lines.groupBy("seq").agg(
         F.sort_array(F.collect_list(F.struct("line_no", *ITEM_FIELDS))).alias("items"),
@@ -79,11 +90,17 @@ def judge_requests(
         _quantity_rule(max_quantity),
         ("AMOUNT_OVERFLOW", F.col("total_amount").isNull()),
     )
-    checked = materialize(
-        requests.join(baskets, "seq", "left").select(
-            *requests.columns, "items", "total_amount", content_verdict.alias("verdict")
-        )
+    return requests.join(baskets, "seq", "left").select(
+        *requests.columns, "items", "total_amount", content_verdict.alias("verdict")
     )
+
+
+def grant_ids(checked: DataFrame, orders: DataFrame) -> DataFrame:
+    """Complete the verdicts on checked requests, leaving ``items``, ``line_count`` and ``total_amount`` if OK.
+
+    An id that ``orders`` holds, or that an earlier request is granted, is a DUPLICATE_ORDER.
+    """
+    checked = materialize(checked)
     grants = (
         checked.where(is_accepted())
         .groupBy("order_id")
@@ -95,7 +112,7 @@ def judge_requests(
     granted = F.col("granted")
     is_duplicate = is_accepted() & granted.isNull()
     return checked.join(grants, "seq", "left").select(
-        *requests.columns,
+        *checked.drop("verdict", "items", "total_amount").columns,
         first_that_holds(("DUPLICATE_ORDER", is_duplicate), otherwise=F.col("verdict")).alias("verdict"),
         F.when(granted, F.col("items")).alias("items"),
         F.when(granted, F.size("items")).alias("line_count"),

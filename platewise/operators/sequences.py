@@ -52,6 +52,23 @@ class RunningSum:
         return F.coalesce(carried + own, own, carried)
 
 
+@dataclass(frozen=True)
+class RunningMax:
+    """The greatest value on the rows so far, the current one included."""
+
+    value: Column
+    frame_end = Window.currentRow
+
+    def fold(self, value: Column) -> Column:
+        return F.max(value)
+
+    def summarise(self, place: Column) -> Column:
+        return F.max(self.value)
+
+    def resume(self, carried: Column, own: Column) -> Column:
+        return F.greatest(carried, own)
+
+
 @dataclass(frozen=True)
 class Previous:
     """The last value that is not null on the rows before the current one."""
@@ -69,7 +86,7 @@ class Previous:
         return F.coalesce(own, carried)
 
 
-Measure = RunningSum | Previous
+Measure = RunningSum | RunningMax | Previous
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.domain import SESSION_LIFETIME_SECONDS
@@ -53,7 +53,7 @@ def open_sessions(
     )
 
 
-def gateway_calls(access_log: DataFrame) -> DataFrame:
+def gateway_calls(access_log: DataFrame, *columns: Column | str) -> DataFrame:
     """Each call once, with its ``service`` and either its token as ``session_id`` or a ``verdict``.
 
     The verdicts that need no session are PUBLIC, MISSING_HEADER and BAD_HEADER.
@@ -70,7 +70,7 @@ def gateway_calls(access_log: DataFrame) -> DataFrame:
     )
     token = F.when(verdict.isNull(), F.regexp_replace(header, r"\A(?:Bearer )++", ""))
     return requests_of_kind(
-        access_log, ["call"], service.alias("service"), verdict.alias("verdict"), token.alias("session_id")
+        access_log, ["call"], service.alias("service"), verdict.alias("verdict"), token.alias("session_id"), *columns
     )
 
 

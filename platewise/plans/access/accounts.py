@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.domain import USER_TOPIC
-from platewise.functions.rules import OK, is_accepted
+from platewise.domain import CODE_LIFETIME_SECONDS, USER_TOPIC
+from platewise.functions.rules import is_accepted
 from platewise.operators import accounts, events
 from platewise.operators.event_types import LOGIN_SUCCESS
+from platewise.operators.keyed import Keys, join_skewed
 from platewise.operators.lookups import user_requests
 from platewise.plans.state import Platform
-from platewise.session import materialize
+from platewise.session import concurrently, materialize
 from platewise.sources.export import Export
-from platewise.sources.journal import Journal
+from platewise.sources.journal import Journal, Revision
 from platewise.sources.warehouse import Warehouse
 
 
@@ -48,18 +50,19 @@ def upsert_users(
     Returns the accounts, with ``is_new`` for those that the export lacks.
     """
     platform = Platform(spark, data_dir, out_dir)
-    upsert(platform, platform.requests("access_log", before))
-    exported = platform.export.read("user_accounts").selectExpr("id", "false AS is_new")
-    users = platform.current("user_accounts").join(exported, "id", "left").fillna({"is_new": True})
+    SignIns(platform).update(platform.requests("access_log", before))
+    users = _marked_new(platform, platform.current("user_accounts"), "id")
     return users.select("email", *users.drop("email").columns)
 
 
 def login_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish ``user.login_success`` for every completed login; returns the messages."""
-    export = Export(spark, data_dir)
-    messages = materialize(accounts.login_messages(read_successes(export), export.read("user_accounts")))
-    Warehouse(spark, out_dir).publish(USER_TOPIC, messages)
-    return messages.select("seq", "msg_key", "event_time", "user_role", "is_new", "user_id", "payload")
+    """Update the accounts, and publish ``user.login_success`` for every completed login; returns the messages."""
+    platform = Platform(spark, data_dir, out_dir)
+    successes = SignIns(platform).update(platform.requests("access_log"), announce=True)
+    messages = accounts.login_messages(successes, platform.table("user_accounts").read())
+    return _marked_new(platform, messages, "user_id").selectExpr(
+        "seq", "msg_key", "event_time", "role AS user_role", "is_new", "user_id", "payload"
+    )
 
 
 def inactivity_sweep(
@@ -71,10 +74,12 @@ def inactivity_sweep(
 ) -> DataFrame:
     """Deactivate, and announce, the accounts that have not verified for ``hours`` before ``as_of``."""
     platform = Platform(spark, data_dir, out_dir)
-    swept = accounts.deactivate(platform.current("user_accounts"), accounts.is_idle(as_of, hours), as_of)
+    table = platform.table("user_accounts")
+    sweep = partial(accounts.deactivate, is_chosen=accounts.is_idle(as_of, hours), at=as_of)
+    swept = sweep(table.read())
     # In this order, a sweep that stops midway finds the same accounts again.
     platform.warehouse.publish(USER_TOPIC, accounts.deactivation_messages(swept))
-    platform.replace("user_accounts", swept)
+    table.merge(swept.where("deactivated"), sweep)
     return swept.select("id", "email", "is_active", "last_verified_at", "updated_at", "deactivated")
 
 
@@ -88,8 +93,10 @@ def deactivate_users(
     """
     platform = Platform(spark, data_dir, out_dir)
     requests = spark.read.parquet(requests_path) if requests_path else user_requests(platform.requests("access_log"))
-    judged = materialize(accounts.deactivate_requested(platform.current("user_accounts"), requests))
-    platform.replace("user_accounts", judged.where("outcome != 'NOT_FOUND'"))
+    table = platform.table("user_accounts")
+    judged = materialize(accounts.deactivate_requested(table.read(), requests))
+    changed = judged.where("requests > 0 AND outcome != 'NOT_FOUND'")
+    table.merge(changed, lambda rows: rows.join(changed, "id", "anti").unionByName(changed.select(*rows.columns)))
     return judged.select("id", "outcome", "requests", "email", "is_active", "last_verified_at", "updated_at")
 
 
@@ -99,22 +106,51 @@ def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.daily_activity(events.first_deliveries(log, LOGIN_SUCCESS))
 
 
-def upsert(platform: Platform, access_log: DataFrame) -> None:
-    """Merge the new successful attempts into the accounts. Codes that earlier runs left unused still count."""
-    journal = Journal(platform.warehouse, "code_requests", subject="email")
-
-    def judge(new: DataFrame) -> DataFrame:
-        requests = materialize(new)
-        earlier = journal.verdicts.read() if journal.verdicts.commits() else requests.limit(0)
-        return accounts.judge_further(requests, earlier)
+class SignIns:
+    """The journal of a warehouse's code requests, and the accounts and login events that follow from it.
 
-    def apply(judged: DataFrame) -> None:
-        merged = accounts.merge_successes(platform.current("user_accounts"), judged.where(judged.outcome == OK))
-        platform.replace("user_accounts", merged)
+    However a log is split over runs, and in whichever order these come, the result is that of one run. Only a
+    deactivation stands as it was decided, even if an earlier sign-in turns up afterwards.
+    """
 
     # Tokens stay out of the journal: unlike a code, one is still good hours later.
-    valid = accounts.validate_code_requests(access_log).where(is_accepted())
-    journal.process(valid.withColumn("session_id", F.lit("")), judge, apply)
+    SCHEMA = "seq bigint, ts timestamp, kind string, email string, code string, user_role string, verdict string"
+
+    def __init__(self, platform: Platform) -> None:
+        self.platform, self.users = platform, platform.table("user_accounts")
+        self.journal = Journal(platform.warehouse, "sign_ins", self.SCHEMA, "email")
+
+    def update(self, access_log: DataFrame, announce: bool = False) -> DataFrame:
+        """Take in a log's new requests, and return all its successful attempts."""
+        requests = materialize(accounts.validate_code_requests(access_log).drop("session_id"))
+        verdicts, _ = concurrently(
+            self.platform.spark,
+            lambda: self.journal.process(requests.where(is_accepted()).drop("verdict"), self._judge, table=self._store),
+            lambda: self.platform.warehouse.record_refusals("code_requests", requests.drop("code")),
+        )
+        if announce:
+            self.journal.deliver(topic=self._announce)
+        return _successes(verdicts)
+
+    def _judge(self, new: DataFrame, reopened: DataFrame) -> DataFrame:
+        earlier = self.journal.since(new, CODE_LIFETIME_SECONDS).join(reopened, ["seq", "ts"], "anti")
+        return accounts.judge_further(new.unionByName(reopened.drop("verdict")), earlier)
+
+    def _store(self, revision: Revision) -> None:
+        """Only an email that has lost a success, to a late attempt that used up its code, needs its history."""
+        emails = materialize(_successes(revision.turned()[1]).select("email").distinct())
+        undone = Keys(emails)
+        exported = undone.pick(self.platform.export.read("user_accounts"))
+        successes = _successes(revision.verdicts.unionByName(self.journal.entries.read(undone)))
+        self.users.merge(
+            _successes(revision.changes),
+            lambda users: accounts.merge_successes(accounts.undo_successes(users, emails, exported), successes),
+        )
+
+    def _announce(self, revision: Revision) -> None:
+        users = self.users.find(_successes(revision.changes).select("email"))
+        messages = [accounts.login_messages(_successes(rows), users) for rows in (revision.verdicts, revision.replaced)]
+        self.platform.warehouse.publish(USER_TOPIC, *messages)
 
 
 def read_successes(export: Export) -> DataFrame:
@@ -124,3 +160,13 @@ def read_successes(export: Export) -> DataFrame:
 
 def _code_requests(export: Export) -> DataFrame:
     return accounts.validate_code_requests(export.read("access_log"))
+
+
+def _successes(verdicts: DataFrame) -> DataFrame:
+    return verdicts.where(is_accepted() & (F.col("kind") == "verify"))
+
+
+def _marked_new(platform: Platform, rows: DataFrame, user_id: str) -> DataFrame:
+    """Add ``is_new``, for the users whom the export lacks."""
+    exported = platform.export.read("user_accounts").selectExpr(f"id AS {user_id}", "false AS is_new")
+    return join_skewed(rows, exported, user_id, "left").fillna({"is_new": True})

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.operators import accounts, sessions
+from platewise.operators import accounts, ownership, sessions
+from platewise.operators.keyed import Keys, stacked
 from platewise.plans.access.accounts import read_successes
+from platewise.session import materialize
 from platewise.sources.export import Export
 from platewise.sources.warehouse import Warehouse
 
@@ -25,6 +27,21 @@ def gateway_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.hourly_traffic(_authorized(Export(spark, data_dir)))
 
 
+def cross_account_access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit whether signed-in calls reach for another account's order, bills or restaurant figures."""
+    export = Export(spark, data_dir)
+    judged = sessions.authorize(ownership.resource_calls(export.read("access_log")), _sessions(export))
+    calls = materialize(judged.where("verdict = 'ALLOWED'"))
+
+    def owners(resource: str, table: str, key: str) -> DataFrame:
+        targets = calls.where(calls.resource == resource).selectExpr(f"target_id AS {key}")
+        return ownership.owners(resource, Keys(targets).pick(export.read(table)))
+
+    owned = stacked(owners(resource, table, key) for resource, (_, table, key, _) in ownership.RESOURCES.items())
+    audited = ownership.judge_reach(calls, owned, Keys(calls.select("email")).pick(export.read("user_accounts")))
+    return audited.select("seq", "login_seq", "resource", "target_id", "account_id", "owner_id", "verdict")
+
+
 def _sessions(export: Export) -> DataFrame:
     logins = accounts.logins(read_successes(export), export.read("user_accounts"))
     return sessions.open_sessions(logins, sessions.logout_requests(export.read("access_log")))

@@ -2,28 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.domain import MENU_TOPIC
 from platewise.operators import catalog
 from platewise.operators.catalog import CATEGORY, ENTITIES, FOOD, RESTAURANT, Entity
 from platewise.operators.event_types import MENU_EVENTS
-from platewise.session import concurrently, materialize
+from platewise.plans.catalog.history import StoredCatalog
+from platewise.plans.state import Platform
 from platewise.sources.export import Export
-from platewise.sources.warehouse import Warehouse
 
 VERDICT = ("seq", "entity", "op", "target_id", "verdict")
 
 
 def catalog_change_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Judge every catalog change on its fields, its caller's ownership and its target; record refusals."""
-    verdicts = materialize(judge_catalog(Export(spark, data_dir)))
-    Warehouse(spark, out_dir).record_refusals("catalog_changes", verdicts)
-    return verdicts.select(*VERDICT)
+    platform = Platform(spark, data_dir, out_dir)
+    return StoredCatalog(platform).judge(platform.requests("catalog_changes")).select(*VERDICT)
 
 
 def validate_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,23 +28,23 @@ def validate_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_restaurant_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge creates, updates and soft deletes into the restaurants table, and announce them."""
-    return _apply(Export(spark, data_dir), Warehouse(spark, out_dir), RESTAURANT)
+    return _apply(Platform(spark, data_dir, out_dir), RESTAURANT)
 
 
 def apply_category_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge creates, updates and soft deletes into the menu categories table, and announce them."""
-    return _apply(Export(spark, data_dir), Warehouse(spark, out_dir), CATEGORY)
+    return _apply(Platform(spark, data_dir, out_dir), CATEGORY)
 
 
 def apply_food_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge creates, updates and soft deletes into the foods table, and announce them."""
-    return _apply(Export(spark, data_dir), Warehouse(spark, out_dir), FOOD)
+    return _apply(Platform(spark, data_dir, out_dir), FOOD)
 
 
 def menu_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the accepted catalog changes on the menu topic; returns the messages and their fields."""
-    messages = materialize(catalog.menu_messages(judge_catalog(Export(spark, data_dir))))
-    Warehouse(spark, out_dir).publish(MENU_TOPIC, messages)
+    """Apply the catalog changes and publish the accepted ones; returns the messages and their fields."""
+    platform = Platform(spark, data_dir, out_dir)
+    messages = catalog.menu_messages(StoredCatalog(platform).update(platform.requests("catalog_changes")))
 
     def if_sent(field: str) -> Column:
         senders = [kind.name for kind in MENU_EVENTS if field in kind.body.fields]
@@ -59,31 +54,8 @@ def menu_events(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return messages.select("seq", "event_type", "msg_key", "event_time", *fields, "payload")
 
 
-def judge_catalog(export: Export, down_to: Entity = FOOD) -> DataFrame:
-    """The verdicts on the exported changes, reading no catalog level below the given one."""
-    levels = ENTITIES[: ENTITIES.index(down_to) + 1]
-    tables = [export.read(entity.table) for entity in levels]
-    return catalog.judge_changes(export.read("catalog_changes"), *tables)
-
-
-def store_catalog(
-    export: Export, warehouse: Warehouse, verdicts: DataFrame, entities: Sequence[Entity]
-) -> list[DataFrame]:
-    """Write and return these entities' new tables; publish accepted changes and record refused ones."""
-
-    def merge(entity: Entity) -> DataFrame:
-        merged = catalog.apply_changes(entity, export.read(entity.table), verdicts)
-        return warehouse.snapshot(entity.table).replace(merged)
-
-    _, _, *tables = concurrently(
-        warehouse.spark,
-        lambda: warehouse.publish(MENU_TOPIC, catalog.menu_messages(verdicts)),
-        lambda: warehouse.record_refusals("catalog_changes", verdicts),
-        *[partial(merge, entity) for entity in entities],
-    )
-    return tables
-
-
-def _apply(export: Export, warehouse: Warehouse, entity: Entity) -> DataFrame:
-    verdicts = materialize(judge_catalog(export, entity).where(F.col("entity") == entity.name))
-    return store_catalog(export, warehouse, verdicts, [entity])[0]
+def _apply(platform: Platform, entity: Entity) -> DataFrame:
+    """Apply the changes to one level of the catalog and to those above it, on which they depend."""
+    below = [level.name for level in ENTITIES[ENTITIES.index(entity) + 1 :]]
+    StoredCatalog(platform).update(platform.requests("catalog_changes").where(~F.col("entity").isin(below)))
+    return platform.current(entity.table)

@@ -8,41 +8,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.operators import catalog, menus, prices
-from platewise.plans.catalog.changes import judge_catalog
-from platewise.session import concurrently, materialize
+from platewise.operators.catalog import ENTITIES, FOOD
+from platewise.plans.catalog.history import StoredCatalog
+from platewise.plans.state import Platform
+from platewise.session import materialize
+from platewise.sources.buckets import BucketedTable
 from platewise.sources.export import Export
+from platewise.sources.folders import scanned_bytes
+from platewise.sources.journal import Revision
 from platewise.sources.warehouse import Warehouse
 
 
 def build_menus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every restaurant's nested menu; returns the menus laid flat."""
-    table = Warehouse(spark, out_dir).snapshot("menus")
-    return menus.flatten_menus(table.replace(_exported_menus(Export(spark, data_dir))))
+    platform = Platform(spark, data_dir, out_dir)
+    _build(platform)
+    return menus.flatten_menus(menu_table(platform.warehouse).read())
 
 
 def refresh_menus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild only the menus that accepted catalog changes touch, first building the table if need be.
+    """Apply any new catalog changes, and rebuild only the menus that have been touched since the last refresh.
 
-    Returns all menus laid flat, with ``rebuilt`` true for those restaurants.
+    The table is first built if need be. Returns all menus laid flat, with ``rebuilt`` true for the restaurants
+    that the given changes touch.
     """
-    export, table = Export(spark, data_dir), Warehouse(spark, out_dir).snapshot("menus")
-
-    def stored_menus() -> DataFrame:
-        return table.read() if table.commits() else table.replace(_exported_menus(export))
-
-    def changed_catalog() -> list[DataFrame]:
-        verdicts = materialize(judge_catalog(export))
-        old = {entity: export.read(entity.table) for entity in catalog.ENTITIES}
-        touched = catalog.touched_restaurants(verdicts)
-        # An exported food may be misfiled under another restaurant's category, and so on that menu.
-        hosts = catalog.hosting_restaurants(verdicts, old[catalog.CATEGORY], old[catalog.FOOD])
-        new = [catalog.apply_changes(entity, rows, verdicts) for entity, rows in old.items()]
-        frames = [touched.union(hosts).distinct(), *new]
-        return [touched, *concurrently(spark, *[partial(materialize, frame) for frame in frames])]
-
-    before, (touched, outdated, *tables) = concurrently(spark, stored_menus, changed_catalog)
-    after = table.replace(menus.rebuild_menus(before, outdated, *tables))
-    marked = after.join(touched.withColumn("rebuilt", F.lit(True)), "restaurant_id", "left")
+    platform = Platform(spark, data_dir, out_dir)
+    table, stored = menu_table(platform.warehouse), StoredCatalog(platform)
+    if not table.commits():
+        _build(platform)
+    touched = catalog.touched_restaurants(stored.update(platform.requests("catalog_changes")))
+    stored.journal.deliver(menus=partial(_rebuild, stored))
+    marked = table.read().join(touched.withColumn("rebuilt", F.lit(True)), "restaurant_id", "left")
     return menus.flatten_menus(marked.fillna({"rebuilt": False}), "rebuilt")
 
 
@@ -52,5 +48,22 @@ def food_price_history(spark: SparkSession, data_dir: str, out_dir: str | None =
     return Warehouse(spark, out_dir).snapshot("food_price_history").replace(periods)
 
 
-def _exported_menus(export: Export) -> DataFrame:
-    return menus.nest_menus(*[export.read(entity.table) for entity in catalog.ENTITIES])
+def menu_table(warehouse: Warehouse) -> BucketedTable:
+    return warehouse.bucketed("menus", "restaurant_id")
+
+
+def _build(platform: Platform) -> None:
+    tables = [platform.current(entity.table) for entity in ENTITIES]
+    menu_table(platform.warehouse).replace(menus.nest_menus(*tables), sum(map(scanned_bytes, tables)))
+
+
+def _rebuild(stored: StoredCatalog, revision: Revision) -> None:
+    platform = stored.platform
+    # An exported food may be misfiled under another restaurant's category, and so on that menu.
+    versions = stored.history(FOOD).find(catalog.accepted_changes(revision.changes, FOOD).select("id"))
+    hosts = platform.find("food_categories", versions.where(F.isnull("seq")), id="category_id").select("restaurant_id")
+    outdated = materialize(catalog.touched_restaurants(revision.changes).union(hosts).distinct())
+    restaurants = platform.find("restaurants", outdated, id="restaurant_id")
+    categories = materialize(platform.find("food_categories", outdated, restaurant_id="restaurant_id"))
+    foods = platform.find("foods", categories, category_id="id")
+    menu_table(platform.warehouse).put(outdated, menus.nest_menus(restaurants, categories, foods))

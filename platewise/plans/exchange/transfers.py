@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.money import MONEY_SUM
-from platewise.operators import events, facts
+from platewise.operators import events
 from platewise.operators.event_types import BILL_EVENTS, ORDER_EVENTS
 from platewise.operators.keyed import stacked
 from platewise.operators.sequences import with_position
-from platewise.plans.analytics.facts import logged_bill_versions, logged_order_versions
-from platewise.schemas import SERVICE_TABLES, Schema
-from platewise.session import concurrently, materialize, stored
+from platewise.schemas import SERVICE_TABLES
+from platewise.session import concurrently
+from platewise.sources.changes import ChangeTable
 from platewise.sources.export import Export
-from platewise.sources.ndjson import NdjsonLog, append_ndjson, read_ndjson
-from platewise.sources.tables import ByMonth
+from platewise.sources.ndjson import append_ndjson, read_ndjson
+from platewise.sources.tables import ByMonth, ByValue
 from platewise.sources.warehouse import Warehouse
+from platewise.streaming.consumer import await_all
+from platewise.streaming.exports import FactExporter
 
 # The column whose sum the load manifest shows as a control total.
 CONTROL_AMOUNTS = {
@@ -58,16 +60,11 @@ def load_operational_tables(spark: SparkSession, data_dir: str, out_dir: str | N
 def decode_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the order and bill topics into a typed table per event type and a table of dead letters.
 
-    Returns the outcome for every message.
+    The tables are the partitions of ``events``, written in one pass; ``events.events_of`` and
+    ``events.dead_letters`` each read one. Returns the outcome for every message.
     """
-    types = ORDER_EVENTS + BILL_EVENTS
-    messages = stored(events.classify(Export(spark, data_dir).read("event_log"), types), events.TRAY)
-    tables = {kind.label: events.events_of(messages, kind) for kind in types}
-    tables["dead_letters"] = events.dead_letters(messages)
-    warehouse = Warehouse(spark, out_dir)
-    concurrently(
-        spark, *[partial(warehouse.snapshot(f"events/{name}").commit, rows) for name, rows in tables.items()]
-    )
+    types, table = ORDER_EVENTS + BILL_EVENTS, Warehouse(spark, out_dir).snapshot("events", ByValue(events.TRAY))
+    messages = table.replace(events.classify(Export(spark, data_dir).read("event_log"), types))
     shared = [events.shared_field(name, types) for name in ("event_id", "order_id", "event_time")]
     return messages.select("seq", "outcome", "event_type", *shared)
 
@@ -88,33 +85,25 @@ def ndjson_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None =
 def export_fact_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the order, item and bill facts as NDJSON; a rerun adds only the rows that are new.
 
-    Returns every exported line, with its main fields as they read back.
+    Only the log files that have arrived since the last run are read for that. Returns every exported line,
+    with its main fields as they read back.
     """
-    log, warehouse = Export(spark, data_dir).read("event_log"), Warehouse(spark, out_dir)
-
-    def exported(name: str, rows: DataFrame, *key: str) -> DataFrame:
-        schema = Schema(", ".join(map(" ".join, rows.dtypes)))
-        lines = NdjsonLog(spark, warehouse.path(f"ndjson/{name}"), schema)
-        lines.append_new(rows, *key)
-        return lines.read().withColumn("fact_table", F.lit(name))
+    exporter = FactExporter(Warehouse(spark, out_dir))
+    await_all(exporter.start(Export(spark, data_dir).stream("event_log")))
+    lines = {name: feed.read().withColumn("fact_table", F.lit(name)) for name, feed in exporter.feeds.items()}
 
-    def versions(name: str, rows: DataFrame, key: str, detail: str) -> DataFrame:
+    def versions(name: str, table: ChangeTable, detail: str) -> DataFrame:
         # A late event renumbers the versions after it, so lines carry what orders them instead of a number.
-        lines = exported(name, rows.drop("version_no").withColumnRenamed(key, "id"), "id", "is_update", "event_id")
-        numbered = with_position(materialize(lines), "id", ["is_update", "updated_at", "event_id"], "row_no")
+        order = ["is_update", "updated_at", "event_id"]
+        numbers = with_position(table.read().selectExpr(f"{table.key[0]} AS id", *order), "id", order, "row_no")
+        numbered = lines[name].join(numbers, ["id", *order])
         return numbered.withColumnsRenamed({"id": "entity_id", "total_amount": "amount", detail: "detail"})
 
-    def items() -> DataFrame:
-        names = {"order_id": "entity_id", "line_no": "row_no", "subtotal": "amount", "food_name": "detail"}
-        return exported("order_item_facts", facts.item_facts(events.placed_orders(log)), "id").withColumnsRenamed(names)
-
-    def bills() -> DataFrame:
-        dated = logged_bill_versions(log).withColumn("created_at", F.col("generated_at"))
-        return versions("bill_facts", dated, "bill_id", "payment_method")
-
-    def orders() -> DataFrame:
-        return versions("order_facts", logged_order_versions(log), "order_id", "special_instructions")
-
+    item_names = {"order_id": "entity_id", "line_no": "row_no", "subtotal": "amount", "food_name": "detail"}
+    read_back = [
+        versions("order_facts", exporter.order_facts, "special_instructions"),
+        lines["order_item_facts"].withColumnsRenamed(item_names),
+        versions("bill_facts", exporter.bill_facts, "payment_method"),
+    ]
     shown = ["status", "amount", "created_at", "paid_at", "detail", "line"]
-    lines = stacked(concurrently(spark, orders, items, bills))
-    return lines.select("fact_table", "entity_id", F.col("row_no").cast("int"), *shown)
+    return stacked(read_back).select("fact_table", "entity_id", F.col("row_no").cast("int"), *shown)

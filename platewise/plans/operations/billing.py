@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewise.domain import BILL_TOPIC, TAX_RATE
 from platewise.operators import billing, events
+from platewise.operators.commands import BILLS
 from platewise.operators.event_types import BILL_GENERATED, BILL_PAID, EventType
 from platewise.operators.keyed import stacked
+from platewise.plans.operations.moves import carry_out
 from platewise.plans.state import Platform
-from platewise.session import concurrently, materialize
+from platewise.session import materialize
 from platewise.sources.export import Export
-from platewise.sources.journal import Journal
 from platewise.sources.warehouse import Warehouse
 
 
@@ -23,10 +24,8 @@ def settle_bills(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     Returns a verdict per command, with the bill as the command leaves it.
     """
     platform = Platform(spark, data_dir, out_dir)
-    verdicts = settle(platform, platform.requests("order_commands"))
-    return verdicts.selectExpr(
-        "seq", "order_id", "id AS bill_id", "verdict", "status", "payment_method", "paid_at"
-    )
+    verdicts = carry_out(platform, BILLS, platform.requests("order_commands"))
+    return verdicts.selectExpr("seq", "target_id AS order_id", "id AS bill_id", "verdict", *BILLS.state)
 
 
 def bill_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -49,22 +48,3 @@ def generate_bills(spark: SparkSession, data_dir: str, tax_rate: Decimal = TAX_R
     """Work out the bill that each order in the log is due, for instance to try another tax rate."""
     placements = events.placed_orders(Export(spark, data_dir).read("event_log"))
     return billing.bill_summaries(billing.raise_bills(placements, tax_rate))
-
-
-def settle(platform: Platform, commands: DataFrame) -> DataFrame:
-    """Judge the new commands; write the bills, the payments and the refusals; return the verdicts on all."""
-    warehouse = platform.warehouse
-
-    def judge(new: DataFrame) -> DataFrame:
-        return billing.judge_bill_commands(new, platform.current("bills")).selectExpr("*", "order_id AS target_id")
-
-    def apply(verdicts: DataFrame) -> None:
-        concurrently(
-            platform.spark,
-            lambda: platform.replace("bills", billing.apply_settlements(platform.current("bills"), verdicts)),
-            lambda: warehouse.publish(BILL_TOPIC, billing.settlement_messages(verdicts)),
-            lambda: warehouse.record_refusals("bill_commands", verdicts),
-        )
-
-    own = commands.where(commands.kind.isin(*billing.BILL_COMMANDS))
-    return Journal(warehouse, "bill_commands").process(own, judge, apply)

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from platewise.domain import BILL_TOPIC, ORDER_TOPIC
 from platewise.functions.money import money_sum
 from platewise.operators import events, facts
+from platewise.operators.commands import ORDERS, TICKETS
 from platewise.operators.event_types import ORDER_STATUS_UPDATED
 from platewise.operators.keyed import stacked
-from platewise.plans.operations.moves import ORDERS, TICKETS, move
+from platewise.plans.operations.moves import carry_out_all
 from platewise.plans.operations.orders import place_orders
 from platewise.plans.state import Platform
 from platewise.session import concurrently, materialize
 from platewise.sources.layouts import ORDER_FACT_LAYOUT
-from platewise.sources.warehouse import Warehouse
 from platewise.streaming.consumer import await_all
 from platewise.streaming.services import AnalyticsConsumer, BillingConsumer, KitchenConsumer
 
@@ -28,7 +28,8 @@ def orders_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None =
     Each consumer keeps its own position, so a rerun picks up at whichever stage was interrupted.
     Returns, per restaurant, what the written tables hold.
     """
-    warehouse = Warehouse(spark, out_dir)
+    platform = Platform(spark, data_dir, out_dir)
+    warehouse = platform.warehouse
     place_orders(spark, data_dir, warehouse.folder)
 
     order_topic, bill_topic = warehouse.topic(ORDER_TOPIC), warehouse.topic(BILL_TOPIC)
@@ -38,7 +39,7 @@ def orders_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None =
     await_all(analytics.start(order_topic.stream().unionByName(bill_topic.stream())))
 
     return _restaurant_totals(
-        warehouse.log("placed_orders").read(),
+        platform.table("food_orders").read().where(F.isnotnull("items")),
         kitchen.rows.read(),
         billing.bills(),
         analytics.order_facts.read().where("NOT is_update"),
@@ -49,7 +50,8 @@ def orders_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None =
 def status_flow_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Carry order and ticket commands through their events into new versions of the order facts.
 
-    Returns how many orders had each status before the commands and how many have it after.
+    Returns how many orders had each status before the commands and how many have it after. A version stays
+    stored if a late command withdraws its event, but no longer counts.
     """
     platform = Platform(spark, data_dir, out_dir)
     export, warehouse = platform.export, platform.warehouse
@@ -63,8 +65,7 @@ def status_flow_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | No
         versions.append_new(facts.all_versions(first_versions, updates, "order_id"), *VERSION_KEY)
 
     def apply_commands() -> None:
-        for movable in (ORDERS, TICKETS):
-            move(platform, movable, export.read("order_commands"))
+        carry_out_all(platform, export.read("order_commands"), targets=(ORDERS, TICKETS))
 
     concurrently(spark, store_logged_versions, apply_commands)
     published = events.unpack(warehouse.topic(ORDER_TOPIC).read(), ORDER_STATUS_UPDATED)
@@ -75,9 +76,10 @@ def status_flow_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | No
     def statuses(rows: DataFrame, moment: str) -> DataFrame:
         return facts.newest_versions(rows, "order_id").select("status", F.lit(True).alias(moment))
 
-    stored = versions.read()
+    logged = versions.read().where(F.isnull("command_seq"))
+    commanded = versions.read().where(F.isnotnull("command_seq")).join(published, "event_id", "semi")
     return (
-        stacked([statuses(stored.where(F.isnull("command_seq")), "before"), statuses(stored, "after")])
+        stacked([statuses(logged, "before"), statuses(logged.unionByName(commanded), "after")])
         .groupBy("status")
         .agg(F.count("before").alias("count_before"), F.count("after").alias("count_after"))
     )

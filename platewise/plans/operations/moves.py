@@ -1,36 +1,26 @@
-"""Status commands for orders and kitchen tickets, and what follows from the accepted ones."""
+"""Commands for orders, tickets and bills, and what follows from the accepted ones."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.domain import ORDER_TOPIC
-from platewise.operators import kitchen, lifecycle
-from platewise.operators.keyed import stacked
+from platewise.functions.rules import is_accepted
+from platewise.operators import commands, events, kitchen, lifecycle
+from platewise.operators.commands import ORDERS, TARGETS, TICKETS, Target
+from platewise.operators.event_types import BILL_PAID, ORDER_STATUS_UPDATED, EventType
+from platewise.operators.keyed import KeySet, stacked
 from platewise.plans.state import Platform
 from platewise.session import concurrently, materialize
-from platewise.sources.export import Export
-from platewise.sources.journal import Journal
-from platewise.sources.warehouse import Warehouse
+from platewise.sources.journal import Journal, Revision
+from platewise.sources.topics import ADD, concerned_payload
 
-
-@dataclass(frozen=True)
-class Movable:
-    """Orders or tickets: their table, and how the commands for it are judged."""
-
-    source: str
-    table_name: str
-    judge: Callable[[DataFrame, DataFrame], DataFrame]
-
-
-ORDERS = Movable("order", "food_orders", lifecycle.judge_order_commands)
-TICKETS = Movable("ticket", "kitchen_tickets", lifecycle.judge_ticket_commands)
+_NOTICE = "seq bigint, ticket_id string, order_id string, email string, restaurant_name string, ready_at timestamp"
+_MOVE = ("verdict", "status_before", "status AS status_after")
 
 
 def order_lifecycle(
@@ -42,59 +32,102 @@ def order_lifecycle(
 ) -> DataFrame:
     """Apply status commands to the orders table and publish the accepted moves; returns the verdicts."""
     platform = Platform(spark, data_dir, out_dir)
-    commands = platform.requests("order_commands", before)
+    log = platform.requests("order_commands", before)
     if followups:
-        commands = stacked([commands, lifecycle.followups_as_commands(platform.requests("followup_commands", before))])
-    verdicts = move(platform, ORDERS, commands)
-    return verdicts.select("seq", "order_id", "verdict", "status_before", "status_after")
+        log = stacked([log, lifecycle.followups_as_commands(platform.requests("followup_commands", before))])
+    return carry_out(platform, ORDERS, log).selectExpr("seq", "target_id AS order_id", *_MOVE)
 
 
 def ticket_lifecycle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply status commands to the tickets table and publish the accepted moves; returns the verdicts."""
     platform = Platform(spark, data_dir, out_dir)
-    verdicts = move(platform, TICKETS, platform.requests("order_commands"))
-    return verdicts.selectExpr("seq", "id AS ticket_id", "order_id", "verdict", "status_before", "status_after")
+    verdicts = carry_out(platform, TICKETS, platform.requests("order_commands"))
+    return verdicts.selectExpr("seq", "target_id AS ticket_id", "order_id", *_MOVE)
 
 
 def status_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish every accepted order or ticket move as ``order.status_updated``; returns the messages."""
-    export = Export(spark, data_dir)
-
-    def announcements(movable: Movable) -> DataFrame:
-        verdicts = materialize(movable.judge(export.read("order_commands"), export.read(movable.table_name)))
-        return lifecycle.status_messages(verdicts).withColumn("source", F.lit(movable.source))
-
-    messages = stacked(concurrently(spark, partial(announcements, ORDERS), partial(announcements, TICKETS)))
-    Warehouse(spark, out_dir).publish(ORDER_TOPIC, messages)
-    return messages.select(
+    """Apply the order and ticket commands, and return the ``order.status_updated`` messages that stand for them."""
+    platform, movables = Platform(spark, data_dir, out_dir), (ORDERS, TICKETS)
+    judged = zip(movables, carry_out_all(platform, platform.requests("order_commands"), targets=movables))
+    verdicts = stacked(rows.withColumn("source", F.lit(target.entity)) for target, rows in judged)
+    return lifecycle.status_messages(verdicts).select(
         "seq", "source", "msg_key", "restaurant_id", "old_status", "new_status", "event_time", "payload"
     )
 
 
 def ready_notifications(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add a notice to the outbox for every ticket that the kitchen moves to READY. No mail is sent."""
-    export = Export(spark, data_dir)
-    verdicts = lifecycle.judge_ticket_commands(export.read("order_commands"), export.read("kitchen_tickets"))
-    notices = kitchen.ready_notices(verdicts, export.read("user_accounts"), export.read("restaurants"))
-    outbox = Warehouse(spark, out_dir).log("ready_notices")
-    outbox.append_new(notices, "ticket_id")
-    return outbox.read()
+    """Apply the ticket commands, and keep a notice in the outbox for every move to READY. No mail is sent."""
+    platform = Platform(spark, data_dir, out_dir)
+    outbox = platform.warehouse.keyed("ready_notices", _NOTICE, ["seq"])
 
+    def notify(revision: Revision) -> None:
+        users = platform.find("user_accounts", revision.verdicts, id="user_id")
+        restaurants = platform.find("restaurants", revision.verdicts, id="restaurant_id")
+        notices = kitchen.ready_notices(revision.verdicts, users, restaurants)
+        outbox.refresh(revision.number, KeySet(revision.replaced, "seq"), notices)
 
-def move(platform: Platform, movable: Movable, commands: DataFrame) -> DataFrame:
-    """Judge the new commands; write the table, the events and the refusals; return the verdicts on all."""
-    warehouse, name, table_name = platform.warehouse, f"{movable.source}_commands", movable.table_name
+    carry_out(platform, TICKETS, platform.requests("order_commands"))
+    command_journal(platform, TICKETS).deliver(notices=notify)
+    return outbox.read()
 
-    def judge(new: DataFrame) -> DataFrame:
-        return movable.judge(new, platform.current(table_name)).withColumn("target_id", F.col("id"))
 
-    def apply(verdicts: DataFrame) -> None:
-        concurrently(
-            platform.spark,
-            lambda: platform.replace(table_name, lifecycle.apply_moves(platform.current(table_name), verdicts)),
-            lambda: warehouse.publish(ORDER_TOPIC, lifecycle.status_messages(verdicts)),
-            lambda: warehouse.record_refusals(name, verdicts),
+def late_command_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the punctual commands and then the late ones; returns what the latter changed on the topics.
+
+    A command is late if one that arrived before it has a later time. Each row is a published record that adds,
+    corrects or withdraws a command's message, with the fields of that message.
+    """
+    platform = Platform(spark, data_dir, out_dir)
+    log = materialize(commands.mark_late(platform.requests("order_commands")))
+    for run in ("NOT is_late", "is_late"):
+        carry_out_all(platform, log.where(run))
+
+    def published(kind: EventType) -> DataFrame:
+        records = platform.warehouse.topic(kind.topic).records().withColumn("payload", concerned_payload())
+        return events.unpack(records, kind, keep=["seq", "action"]).withColumn("event_type", F.lit(kind.name))
+
+    replaced = stacked(command_journal(platform, target).replaced() for target in TARGETS)
+    retried = replaced.where(~is_accepted()).selectExpr("seq", "true AS was_refused").distinct()
+    return (
+        stacked(map(published, (ORDER_STATUS_UPDATED, BILL_PAID)))
+        .join(log.select("seq", "ts", "is_late"), "seq")
+        .join(retried, "seq", "left")
+        .where((F.col("action") != ADD) | F.col("is_late") | F.col("was_refused"))
+        .selectExpr(
+            *("seq", "action", "event_type", "is_late", "ts AS event_time"),
+            *("order_id", "old_status", "new_status", "payment_method"),
         )
+    )
+
+
+def command_journal(platform: Platform, target: Target) -> Journal:
+    return Journal(platform.warehouse, f"{target.entity}_commands", commands.VERDICT_SCHEMA, "target_id")
+
+
+def carry_out(platform: Platform, target: Target, log: DataFrame, placements: DataFrame | None = None) -> DataFrame:
+    """Judge a log's new commands for one kind of row, revise its table and its events, and return all verdicts.
+
+    The rows of the given accepted ``placements`` exist only from their moment on.
+    """
+    table = platform.table(target.table)
+
+    def judge(new: DataFrame, reopened: DataFrame) -> DataFrame:
+        rows = table.find(new.selectExpr(f"target_id AS {target.named_by}"))
+        return commands.judge_onward(target, new, reopened, rows)
+
+    def store(revision: Revision) -> None:
+        accepted = revision.verdicts.where(is_accepted())
+        table.merge(accepted, lambda rows: commands.apply_verdicts(target, rows, accepted))
+
+    def announce(revision: Revision) -> None:
+        platform.warehouse.publish(target.topic, *map(target.messages, (revision.verdicts, revision.replaced)))
+
+    own = commands.commands_for(target, log, placements)
+    return command_journal(platform, target).process(own, judge, table=store, topic=announce).where("NOT is_birth")
+
 
-    own = commands.where(F.col("kind") == f"{movable.source}_status")
-    return Journal(warehouse, name).process(own, judge, apply)
+def carry_out_all(
+    platform: Platform, log: DataFrame, placements: DataFrame | None = None, targets: Sequence[Target] = TARGETS
+) -> list[DataFrame]:
+    """``carry_out`` for several kinds of row side by side."""
+    return concurrently(platform.spark, *[partial(carry_out, platform, target, log, placements) for target in targets])

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.domain import ORDER_TOPIC
-from platewise.operators import catalog, events, kitchen, orders
+from platewise.operators import commands, events, kitchen, orders
+from platewise.operators.catalog import FOOD
+from platewise.operators.commands import ORDERS, Target
 from platewise.operators.event_types import ORDER_PLACED
-from platewise.plans.catalog.changes import judge_catalog
+from platewise.operators.keyed import stacked
+from platewise.plans.catalog.history import StoredCatalog
 from platewise.plans.state import Platform
 from platewise.session import concurrently, materialize
 from platewise.sources.export import Export
-from platewise.sources.journal import Journal
+from platewise.sources.journal import Journal, Revision
 from platewise.sources.warehouse import Warehouse
 
 RECEIPT = ("seq", "order_id", "verdict", "line_count", "total_amount")
@@ -36,16 +38,14 @@ def place_orders(
     Returns a verdict per request, with the line count and total of those that are OK.
     """
     platform = Platform(spark, data_dir, out_dir)
-    price = partial(orders.price_lines, foods=platform.current("foods"))
-    return place(platform, platform.requests("order_commands", before), price, max_quantity).select(*RECEIPT)
+    return place(platform, platform.requests("order_commands", before), max_quantity=max_quantity).select(*RECEIPT)
 
 
-def place_orders_as_of_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each order request against the foods as their owners had changed them by then."""
-    export = Export(spark, data_dir)
-    requests = orders.order_requests(export.read("order_commands"))
-    lines = pricing_as_of(export, judge_catalog(export))(requests)
-    return orders.judge_requests(requests, lines, export.read("food_orders")).select(*RECEIPT)
+def place_orders_as_of_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply any new catalog changes, then place each order at the prices that the history gives for its moment."""
+    platform = Platform(spark, data_dir, out_dir)
+    StoredCatalog(platform).update(platform.requests("catalog_changes"))
+    return place(platform, platform.requests("order_commands"), pricing_as_of(platform)).select(*RECEIPT)
 
 
 def validate_order_requests(spark: SparkSession, data_dir: str, max_quantity: int | None = None) -> DataFrame:
@@ -76,9 +76,10 @@ def catch_up_orders(spark: SparkSession, data_dir: str, out_dir: str | None = No
     platform = Platform(spark, data_dir, out_dir)
     log = platform.export.read("event_log")
     logged = events.placed_orders(log), events.status_updates(log)
-    merged = materialize(orders.merge_events(platform.current("food_orders"), *logged))
-    platform.add_orders(merged.where("merge_action = 'INSERTED'").withColumn("seq", F.lit(0).cast("bigint")))
-    platform.replace("food_orders", merged)
+    table = platform.table("food_orders")
+    merged = materialize(orders.merge_events(table.read(), *logged))
+    changed = merged.where("merge_action != 'KEPT'")
+    table.put(changed, changed)
     return merged.drop("delivery_address", "special_instructions", "items")
 
 
@@ -106,29 +107,52 @@ def order_placed_events(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
-def pricing_as_of(export: Export, catalog_verdicts: DataFrame) -> Pricing:
-    """Price requests by the foods as the accepted catalog changes had left them at each request's time."""
-    foods = export.read("foods")
-    versions = catalog.food_versions(foods, catalog_verdicts)
-    return partial(orders.price_lines_as_of, foods=foods, food_versions=versions)
+def pricing_as_of(platform: Platform) -> Pricing:
+    """Price requests by the version of each food that was valid at their time."""
+    history = StoredCatalog(platform).history(FOOD)
+    return lambda requests: orders.price_lines_as_of(requests, history.find(_food_ids(requests)))
+
+
+def placement_journal(platform: Platform) -> Journal:
+    return Journal(platform.warehouse, "order_requests", orders.VERDICT_SCHEMA, "order_id")
 
 
-def place(platform: Platform, commands: DataFrame, price: Pricing, max_quantity: int | None = None) -> DataFrame:
-    """Judge the new order requests; store and publish the accepted ones; return the verdicts on all."""
-    warehouse = platform.warehouse
+def place(
+    platform: Platform, log: DataFrame, price: Pricing | None = None, max_quantity: int | None = None
+) -> DataFrame:
+    """Judge a log's new order requests; store and publish the accepted ones; return the verdicts on all.
+
+    A request is priced once, by default at the current prices. If it comes late, it can still take its order id
+    from a later request.
+    """
 
-    def judge(new: DataFrame) -> DataFrame:
-        requests = orders.order_requests(new)
-        verdicts = orders.judge_requests(requests, price(requests), platform.current("food_orders"), max_quantity)
-        return verdicts.withColumn("target_id", F.col("order_id"))
+    def check(new: DataFrame) -> DataFrame:
+        lines = price(new) if price else orders.price_lines(new, platform.table("foods").find(_food_ids(new)))
+        return orders.check_requests(new, lines, max_quantity)
 
-    def apply(verdicts: DataFrame) -> None:
-        accepted = orders.accepted_orders(verdicts)
-        concurrently(
-            platform.spark,
-            lambda: platform.add_orders(accepted),
-            lambda: warehouse.publish(ORDER_TOPIC, orders.placement_messages(accepted)),
-            lambda: warehouse.record_refusals("order_requests", verdicts),
+    def judge(new: DataFrame, reopened: DataFrame) -> DataFrame:
+        checked, stored = concurrently(
+            platform.spark, lambda: check(new), lambda: platform.find(ORDERS.table, new, id="order_id")
         )
+        taken = stored.join(orders.accepted_orders(reopened), "id", "anti")
+        return orders.grant_ids(checked.unionByName(reopened.select(*checked.columns)), taken)
+
+    def store(revision: Revision) -> None:
+        granted, displaced = revision.turned()
+        store_placed(platform, ORDERS, orders.accepted_orders(granted), displaced)
+
+    def announce(revision: Revision) -> None:
+        messages = [orders.placement_messages(orders.accepted_orders(rows)) for rows in revision.turned()]
+        platform.warehouse.publish(ORDER_TOPIC, *messages)
+
+    return placement_journal(platform).process(orders.order_requests(log), judge, table=store, topic=announce)
+
+
+def store_placed(platform: Platform, target: Target, due: DataFrame, displaced: DataFrame) -> None:
+    """Merge the rows that placements bring about into their table, in place of those of ``displaced`` ones."""
+    keys = stacked([due, displaced.select(target.new_id("order_id").alias("id"), "order_id")])
+    platform.table(target.table).merge(keys, lambda rows: commands.add_placed(target, rows, due, displaced))
+
 
-    return Journal(warehouse, "order_requests").process(commands.where("kind = 'place'"), judge, apply)
+def _food_ids(requests: DataFrame) -> DataFrame:
+    return requests.select(F.explode("line_items.food_id").alias("id"))

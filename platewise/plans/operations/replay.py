@@ -8,39 +8,37 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.domain import BILL_TOPIC, ORDER_TOPIC, TOPICS, USER_TOPIC
-from platewise.functions.rules import first_that_holds, is_accepted
-from platewise.operators import accounts, billing, catalog, change_sets, events, kitchen, lifecycle
-from platewise.operators.keyed import REQUEST_ORDER, join_skewed, stacked, without_copies
-from platewise.plans.access.accounts import read_successes, upsert
-from platewise.plans.catalog.changes import judge_catalog, store_catalog
-from platewise.plans.operations.billing import settle
-from platewise.plans.operations.moves import ORDERS, TICKETS, move
-from platewise.plans.operations.orders import place, pricing_as_of
+from platewise.domain import BILL_TOPIC, ORDER_TOPIC, TOPICS
+from platewise.operators import change_sets
+from platewise.operators.keyed import stacked
+from platewise.plans.access.accounts import SignIns
+from platewise.plans.catalog.history import StoredCatalog
+from platewise.plans.operations.ordering import take_orders
+from platewise.plans.operations.orders import catch_up_orders, pricing_as_of
 from platewise.plans.state import Platform
 from platewise.schemas import SERVICE_TABLES
-from platewise.session import concurrently, materialize
+from platewise.session import concurrently
 from platewise.sources.export import Export
 from platewise.sources.folders import Folder
 from platewise.sources.warehouse import Warehouse
 from platewise.streaming.consumer import await_all
+from platewise.streaming.jobs import stream_bills, stream_tickets
 from platewise.streaming.services import AnalyticsConsumer
 
 
-def replay_all_services(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, followups: bool = False
-) -> DataFrame:
+def replay_all_services(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the whole platform forward: the eight tables, the four topics and the three fact tables.
 
-    Here the services see each other. Orders are priced by the catalog as it stood at their moment,
-    each gets its ticket and bill at once, and later commands reach these new rows too. The facts
-    cover the exported log and all that the replay publishes. Returns the row count of each output.
+    Orders, kitchen and billing first catch up with the message log. Then all requests are applied, follow-ups
+    too, and the services see each other: orders are priced by the catalog as it stood at their moment, each
+    gets its ticket and bill at once, and later commands reach these new rows. The facts cover the exported log
+    and all that the replay publishes. Returns the row count of each output.
     """
     platform = Platform(spark, data_dir, out_dir)
-    _replay(platform, followups)
+    _replay(platform)
     warehouse, analytics = platform.warehouse, _update_facts(platform.export, platform.warehouse)
     outputs = {
-        **{("table", name): warehouse.snapshot(name).read() for name in SERVICE_TABLES},
+        **{("table", name): platform.current(name) for name in SERVICE_TABLES},
         **{("topic", name): warehouse.topic(name).read() for name in TOPICS},
         ("facts", "order_facts"): analytics.order_facts.read(),
         ("facts", "order_item_facts"): analytics.item_facts.read(),
@@ -53,13 +51,13 @@ def replay_all_services(
 
 
 def database_change_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay all requests, follow-ups too, and store the inserts and updates that the databases then need.
+    """Replay all services, and store the inserts and updates that the databases then need.
 
     Each run stores a whole set, one table of full rows per service table, which appear together or not at all.
     It includes what other jobs have done in the warehouse. Returns a line per change.
     """
     platform = Platform(spark, data_dir, out_dir)
-    _replay(platform, followups=True)
+    _replay(platform)
     draft = platform.warehouse.path(f"change_sets/_draft-{uuid.uuid4().hex}")
     concurrently(spark, *[partial(platform.changes(name).write.parquet, f"{draft}/{name}") for name in SERVICE_TABLES])
     folder = platform.warehouse.next_version("change_sets")
@@ -67,82 +65,16 @@ def database_change_set(spark: SparkSession, data_dir: str, out_dir: str | None
     return stacked(change_sets.outline(name, spark.read.parquet(f"{folder}/{name}")) for name in SERVICE_TABLES)
 
 
-def _replay(platform: Platform, followups: bool) -> None:
-    catalog_verdicts = materialize(judge_catalog(platform.export))
+def _replay(platform: Platform) -> None:
+    spark, folders = platform.spark, (platform.export.folder, platform.warehouse.folder)
     concurrently(
-        platform.spark,
-        lambda: _replay_orders(platform, catalog_verdicts, followups),
-        lambda: store_catalog(platform.export, platform.warehouse, catalog_verdicts, catalog.ENTITIES),
-        lambda: _replay_logins(platform),
+        spark,
+        *[partial(job, spark, *folders) for job in (catch_up_orders, stream_tickets, stream_bills)],
+        lambda: StoredCatalog(platform).update(platform.requests("catalog_changes")),
+        lambda: SignIns(platform).update(platform.requests("access_log"), announce=True),
     )
-
-
-def _replay_logins(platform: Platform) -> None:
-    export = platform.export
-    upsert(platform, export.read("access_log"))
-    logins = accounts.login_messages(read_successes(export), export.read("user_accounts"))
-    platform.warehouse.publish(USER_TOPIC, logins)
-
-
-def _replay_orders(platform: Platform, catalog_verdicts: DataFrame, followups: bool) -> None:
-    export, warehouse = platform.export, platform.warehouse
-
-    def extend(name: str, due: DataFrame) -> DataFrame:
-        """Add the rows of the orders that have none, and return those that the export lacks."""
-        table = platform.current(name)
-        platform.replace(name, stacked([table, _for_other_orders(due, table)]))
-        return materialize(_for_other_orders(due, export.read(name)))
-
-    commands = export.read("order_commands")
-    place(platform, commands, pricing_as_of(export, catalog_verdicts))
-    placements = materialize(events.placed_orders(warehouse.topic(ORDER_TOPIC).read()))
-    new_tickets, new_bills, _ = concurrently(
-        platform.spark,
-        lambda: extend("kitchen_tickets", kitchen.open_tickets(placements)),
-        lambda: extend("bills", billing.raise_bills(placements).where(F.isnotnull("id"))),
-        lambda: platform.replace("order_items", platform.current("order_items")),
-    )
-    if followups:
-        later = lifecycle.followups_as_commands(export.read("followup_commands"), platform.current("kitchen_tickets"))
-        commands = stacked([commands, later])
-    timely = _after_their_targets(warehouse, commands, platform.new_orders.read(), new_tickets, new_bills)
-
-    def move_both() -> None:
-        for movable in (ORDERS, TICKETS):
-            move(platform, movable, timely)
-
-    def bill() -> None:
-        warehouse.publish(BILL_TOPIC, billing.generation_messages(new_bills))
-        settle(platform, timely)
-
-    concurrently(platform.spark, move_both, bill)
-
-
-def _for_other_orders(rows: DataFrame, table: DataFrame) -> DataFrame:
-    return rows.join(table.select("order_id").distinct(), "order_id", "left_anti")
-
-
-def _after_their_targets(
-    warehouse: Warehouse, commands: DataFrame, new_orders: DataFrame, tickets: DataFrame, bills: DataFrame
-) -> DataFrame:
-    """The commands, less those for a new row that came before it existed, which are refused."""
-    since = "struct(created_at AS ts, seq) AS since"
-    births = [
-        new_orders.selectExpr("'order_status' AS kind", "id AS target_id", since),
-        tickets.selectExpr("'ticket_status' AS kind", "id AS target_id", since),
-        bills.selectExpr("explode(array('pay', 'cancel_bill')) AS kind", "order_id AS target_id", since),
-    ]
-    follow_ups = commands.where("kind != 'place'").select(
-        "seq", "ts", "kind", "target_id", "new_status", "payment_method"
-    )
-    is_early = F.struct(*REQUEST_ORDER) < F.col("since")
-    checked = materialize(
-        join_skewed(without_copies(follow_ups), stacked(births), ["kind", "target_id"], "left")
-        .withColumn("verdict", first_that_holds(("NOT_FOUND", is_early)))
-        .drop("since")
-    )
-    warehouse.record_refusals("early_commands", checked)
-    return checked.where(is_accepted()).drop("verdict")
+    logs = map(platform.requests, ("order_commands", "followup_commands"))
+    take_orders(platform, *logs, pricing_as_of(platform))
 
 
 def _update_facts(export: Export, warehouse: Warehouse) -> AnalyticsConsumer:

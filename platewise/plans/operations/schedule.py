@@ -49,8 +49,8 @@ def scheduled_runs(
 
 def _report(platform: Platform, name: str, last_version: int | None) -> DataFrame:
     """A table by state, compared with the version that the run before left, or else with the export."""
-    table, (state, amount) = platform.warehouse.snapshot(name), _REPORTED[name]
-    earlier = platform.export.read(name) if last_version is None else table.scan([last_version])
+    table, (state, amount) = platform.table(name), _REPORTED[name]
+    earlier = platform.export.read(name) if last_version is None else table.read(last_version)
     return (
         table.read()
         .join(earlier.selectExpr("id", "true AS is_old"), "id", "left")

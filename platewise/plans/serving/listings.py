@@ -1,6 +1,7 @@
 """Every list that a customer, an owner or a kitchen can open, whole and numbered.
 
-Each job covers all keys at once; its optional argument narrows it to one.
+Each job covers all keys at once; its last argument narrows it to one. It reads the tables as other jobs have left
+them in ``out_dir``, or else the export, and writes nothing.
 """
 
 from __future__ import annotations
@@ -9,71 +10,100 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewise.operators import listings
 from platewise.operators.keyed import narrowed
-from platewise.sources.export import Export
+from platewise.plans.state import Platform
 
 
-def user_orders(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
+def user_orders(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, user_id: str | None = None
+) -> DataFrame:
     """List every customer's orders, newest first."""
-    orders = narrowed(Export(spark, data_dir).read("food_orders"), user_id=user_id)
+    orders = narrowed(Platform(spark, data_dir, out_dir).current("food_orders"), user_id=user_id)
     return listings.newest_per(orders, "user_id").selectExpr(
         "user_id", "position", "id AS order_id", "restaurant_id", "status", "total_amount", "created_at"
     )
 
 
-def order_lines(spark: SparkSession, data_dir: str, order_id: str | None = None) -> DataFrame:
+def customer_orders(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, user_id: str | None = None
+) -> DataFrame:
+    """List every customer's stored orders, newest first, each with its lines, kitchen status and bill."""
+    platform = Platform(spark, data_dir, out_dir)
+    orders = narrowed(platform.current("food_orders"), user_id=user_id)
+    details = [
+        platform.current(name) if user_id is None else platform.find(name, orders, order_id="id")
+        for name in ("order_items", "kitchen_tickets", "bills")
+    ]
+    return listings.order_overview(orders, *details)
+
+
+def order_lines(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, order_id: str | None = None
+) -> DataFrame:
     """List every order's items in the order in which they were entered."""
-    items = narrowed(Export(spark, data_dir).read("order_items"), order_id=order_id)
+    items = narrowed(Platform(spark, data_dir, out_dir).current("order_items"), order_id=order_id)
     return listings.lines_in_order(items).selectExpr(
         "order_id", "position", "id AS item_id", "food_id", "food_name", "quantity", "unit_price", "subtotal"
     )
 
 
-def user_bills(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
+def user_bills(spark: SparkSession, data_dir: str, out_dir: str | None = None, user_id: str | None = None) -> DataFrame:
     """List every customer's bills, newest first."""
-    bills = narrowed(Export(spark, data_dir).read("bills"), user_id=user_id)
+    bills = narrowed(Platform(spark, data_dir, out_dir).current("bills"), user_id=user_id)
     return _ledger(bills, "user_id", "payment_method")
 
 
-def restaurant_bills(spark: SparkSession, data_dir: str, restaurant_id: str | None = None) -> DataFrame:
+def restaurant_bills(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, restaurant_id: str | None = None
+) -> DataFrame:
     """List every restaurant's bills, newest first."""
-    bills = narrowed(Export(spark, data_dir).read("bills"), restaurant_id=restaurant_id)
+    bills = narrowed(Platform(spark, data_dir, out_dir).current("bills"), restaurant_id=restaurant_id)
     return _ledger(bills, "restaurant_id", "paid_at")
 
 
-def ticket_queue(spark: SparkSession, data_dir: str, status: str | None = None) -> DataFrame:
+def ticket_queue(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, status: str | None = None
+) -> DataFrame:
     """List the kitchen tickets of all restaurants, newest first, as a whole and within each status."""
-    shown = ["order_id", "restaurant_id", "status", "created_at"]
-    tickets = narrowed(Export(spark, data_dir).read("kitchen_tickets"), status=status).select("id", *shown)
+    platform, shown = Platform(spark, data_dir, out_dir), ["order_id", "restaurant_id", "status", "created_at"]
+    tickets = narrowed(platform.current("kitchen_tickets"), status=status).select("id", *shown)
     return listings.ticket_list(tickets).selectExpr("id AS ticket_id", "position", "status_position", *shown)
 
 
-def owner_restaurants(spark: SparkSession, data_dir: str, owner_id: str | None = None) -> DataFrame:
+def owner_restaurants(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, owner_id: str | None = None
+) -> DataFrame:
     """List every owner's restaurants, inactive ones too, newest first."""
-    restaurants = narrowed(Export(spark, data_dir).read("restaurants"), owner_id=owner_id)
+    restaurants = narrowed(Platform(spark, data_dir, out_dir).current("restaurants"), owner_id=owner_id)
     return listings.newest_per(restaurants, "owner_id").selectExpr(
         "owner_id", "position", "id AS restaurant_id", "name", "is_active", "created_at"
     )
 
 
-def active_categories(spark: SparkSession, data_dir: str, restaurant_id: str | None = None) -> DataFrame:
+def active_categories(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, restaurant_id: str | None = None
+) -> DataFrame:
     """List every restaurant's active menu categories in display order."""
-    categories = narrowed(Export(spark, data_dir).read("food_categories"), restaurant_id=restaurant_id)
+    categories = narrowed(Platform(spark, data_dir, out_dir).current("food_categories"), restaurant_id=restaurant_id)
     return listings.categories_in_display_order(categories).selectExpr(
         "restaurant_id", "position", "id AS category_id", "name", "display_order"
     )
 
 
-def category_foods(spark: SparkSession, data_dir: str, category_id: str | None = None) -> DataFrame:
+def category_foods(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, category_id: str | None = None
+) -> DataFrame:
     """List every category's available foods by name."""
-    foods = narrowed(Export(spark, data_dir).read("foods"), category_id=category_id)
+    foods = narrowed(Platform(spark, data_dir, out_dir).current("foods"), category_id=category_id)
     return listings.available_foods_per(foods, "category_id").selectExpr(
         "category_id", "position", "id AS food_id", "name", "price"
     )
 
 
-def restaurant_foods(spark: SparkSession, data_dir: str, restaurant_id: str | None = None) -> DataFrame:
+def restaurant_foods(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, restaurant_id: str | None = None
+) -> DataFrame:
     """List every restaurant's available foods by name, also those that an inactive category hides."""
-    foods = narrowed(Export(spark, data_dir).read("foods"), restaurant_id=restaurant_id)
+    foods = narrowed(Platform(spark, data_dir, out_dir).current("foods"), restaurant_id=restaurant_id)
     return listings.available_foods_per(foods, "restaurant_id").selectExpr(
         "restaurant_id", "position", "id AS food_id", "category_id", "name", "price"
     )

@@ -1,4 +1,8 @@
-"""Answering the lookups recorded in the logs. Sessions are not checked here."""
+"""Answering the lookups recorded in the logs. Sessions are not checked here.
+
+Answers come from the tables as the jobs have left them in ``out_dir``, or else from the export. Only the
+requested rows are picked from a table, which is never shuffled, and nothing is written.
+"""
 
 from __future__ import annotations
 
@@ -8,74 +12,87 @@ from pyspark.sql import functions as F
 from platewise.operators import events, lookups
 from platewise.operators.billing import BILL_AMOUNTS
 from platewise.operators.event_types import BILL_EVENTS
-from platewise.operators.keyed import oldest_per_key, without_copies
-from platewise.sources.export import Export
+from platewise.operators.keyed import oldest_per_key, stacked, without_copies
+from platewise.plans.state import Platform
+from platewise.session import materialize
 
 
-def order_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_details(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer requests for an order and its lines, which only the customer who placed it may see."""
-    export = Export(spark, data_dir)
-    requests = lookups.get_requests(export.read("access_log"), "/api/orders/", "order_id", "user_id")
-    return lookups.find_order_details(requests, export.read("food_orders"), export.read("order_items"))
+    platform = Platform(spark, data_dir, out_dir)
+    requests = _get_requests(platform, "/api/orders/", "order_id", "user_id")
+    orders = platform.find("food_orders", requests, id="order_id")
+    return lookups.find_order_details(requests, orders, platform.find("order_items", requests, order_id="order_id"))
 
 
-def lookup_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_restaurants(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer requests for a restaurant by id, active or not."""
-    export = Export(spark, data_dir)
-    requests = lookups.get_requests(export.read("access_log"), "/api/restaurants/", "restaurant_id")
-    restaurants = export.read("restaurants").withColumnRenamed("id", "restaurant_id")
+    platform = Platform(spark, data_dir, out_dir)
+    requests = _get_requests(platform, "/api/restaurants/", "restaurant_id")
+    restaurants = platform.find("restaurants", requests, id="restaurant_id").withColumnRenamed("id", "restaurant_id")
     shown = ["owner_id", "name", "address", "phone", "is_active"]
     return lookups.look_up(requests, restaurants, "restaurant_id", *shown)
 
 
-def lookup_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve the category that each food change names in the exported categories, active or not."""
-    export = Export(spark, data_dir)
-    changes = export.read("catalog_changes").where("entity = 'food' AND category_id IS NOT NULL")
-    requests = without_copies(changes.select("seq", "category_id"))
-    categories = export.read("food_categories").withColumnRenamed("id", "category_id")
+def lookup_categories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Resolve the category that each food change names, active or not."""
+    platform = Platform(spark, data_dir, out_dir)
+    changes = platform.requests("catalog_changes").where("entity = 'food' AND category_id IS NOT NULL")
+    requests = materialize(without_copies(changes.select("seq", "category_id")))
+    categories = platform.find("food_categories", requests, id="category_id").withColumnRenamed("id", "category_id")
     return lookups.look_up(requests, categories, "category_id", "restaurant_id", "name", "is_active")
 
 
-def lookup_foods(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_foods(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer the order service's requests for lists of foods, available or not."""
-    export = Export(spark, data_dir)
-    return lookups.find_foods(export.read("access_log"), export.read("foods"))
+    platform = Platform(spark, data_dir, out_dir)
+    requests = materialize(lookups.food_requests(platform.requests("access_log")))
+    return lookups.find_foods(requests, platform.find("foods", requests, id="id"))
 
 
-def lookup_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Resolve users by id for other services, and by exact email for login attempts."""
-    export = Export(spark, data_dir)
-    return lookups.find_users(export.read("access_log"), export.read("user_accounts"))
+    platform = Platform(spark, data_dir, out_dir)
+    log = platform.requests("access_log")
+    asked = {"id": materialize(lookups.user_requests(log)), "email": materialize(lookups.email_requests(log))}
+    return stacked(
+        lookups.find_users(requests, platform.find("user_accounts", requests, **{key: key}), key)
+        for key, requests in asked.items()
+    )
 
 
-def lookup_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_bills(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer requests for the bill of an order."""
-    export = Export(spark, data_dir)
-    requests = lookups.get_requests(export.read("access_log"), "/api/billing/orders/", "order_id")
-    bills = oldest_per_key(export.read("bills"), "order_id")
+    platform = Platform(spark, data_dir, out_dir)
+    requests = _get_requests(platform, "/api/billing/orders/", "order_id")
+    bills = oldest_per_key(platform.find("bills", requests, order_id="order_id"), "order_id")
     shown = ["status", "tax_amount", "total_amount", "payment_method", "paid_at"]
     return lookups.look_up(requests, bills, "order_id", F.col("id").alias("bill_id"), *shown)
 
 
-def lookup_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_tickets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer requests for a kitchen ticket, with its stored items unpacked."""
-    export = Export(spark, data_dir)
-    requests = lookups.get_requests(export.read("access_log"), "/api/kitchen/tickets/", "ticket_id")
-    return lookups.find_tickets(requests, export.read("kitchen_tickets"))
+    platform = Platform(spark, data_dir, out_dir)
+    requests = _get_requests(platform, "/api/kitchen/tickets/", "ticket_id")
+    return lookups.find_tickets(requests, platform.find("kitchen_tickets", requests, id="ticket_id"))
 
 
-def lookup_order_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_order_tickets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find the kitchen ticket of each requested order; of several, the oldest."""
-    export = Export(spark, data_dir)
-    requests = lookups.get_requests(export.read("access_log"), "/api/orders/", "order_id")
-    return lookups.find_order_tickets(requests, export.read("kitchen_tickets"))
+    platform = Platform(spark, data_dir, out_dir)
+    requests = _get_requests(platform, "/api/orders/", "order_id")
+    return lookups.find_order_tickets(requests, platform.find("kitchen_tickets", requests, order_id="order_id"))
 
 
-def lookup_bills_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_bills_by_id(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Resolve the bill id in every well-formed billing message to the stored bill."""
-    export = Export(spark, data_dir)
-    requests = events.decode_together(export.read("event_log"), BILL_EVENTS).select("seq", "bill_id")
-    bills = export.read("bills").withColumnRenamed("id", "bill_id")
+    platform = Platform(spark, data_dir, out_dir)
+    messages = events.decode_together(platform.export.read("event_log"), BILL_EVENTS)
+    requests = materialize(messages.select("seq", "bill_id"))
+    bills = platform.find("bills", requests, id="bill_id").withColumnRenamed("id", "bill_id")
     shown = ["order_id", "status", *BILL_AMOUNTS, "payment_method", "paid_at"]
     return lookups.look_up(requests, bills, "bill_id", *shown)
+
+
+def _get_requests(platform: Platform, prefix: str, id_name: str, *columns: str) -> DataFrame:
+    return materialize(lookups.get_requests(platform.requests("access_log"), prefix, id_name, *columns))

@@ -2,56 +2,88 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.operators import change_sets, orders
+from platewise.operators.keyed import Keys
 from platewise.schemas import SERVICE_TABLES
+from platewise.sources.buckets import BucketedTable
 from platewise.sources.export import Export
 from platewise.sources.warehouse import Warehouse
 from platewise.streaming.services import BillingConsumer, KitchenConsumer
 
+# The column by which requests name a table's rows, where that is not the id.
+_KEYS = {"user_accounts": "email", "bills": "order_id"}
+# What is stored beside a service's own columns. A new order has its items in its row, so there are both or neither.
+_EXTRAS = {"food_orders": {"items": orders.ITEMS_TYPE}, "user_accounts": {"deactivated_at": "timestamp"}}
 _CONSUMERS = {consumer.table_name: consumer for consumer in (KitchenConsumer, BillingConsumer)}
 
 
 class Platform:
-    """An export, and the warehouse that continues it."""
+    """An export, and the warehouse that continues it. A table that no job has written is read from the export."""
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> None:
         self.spark = spark
         self.export, self.warehouse = Export(spark, data_dir), Warehouse(spark, out_dir)
-        self.new_orders = self.warehouse.log("placed_orders")
 
-    def current(self, name: str) -> DataFrame:
-        """A service table as last written, or else as exported, with the rows that have been added since."""
-        snapshot = self.warehouse.snapshot(name)
-        rows = snapshot.read() if snapshot.commits() else self.export.read(name)
+    def table(self, name: str) -> BucketedTable | _ConsumedTable:
+        """A service table other than the order items, to search by key or to merge into."""
+        extras = {column: F.lit(None).cast(column_type) for column, column_type in _EXTRAS.get(name, {}).items()}
+        table = self.warehouse.bucketed(name, _KEYS.get(name, "id"), self.export.read(name).withColumns(extras))
         if name in _CONSUMERS and not (consumer := _CONSUMERS[name](self.warehouse)).rows.is_new():
-            return _extended(rows, consumer.added().where(F.isnotnull("id")), "order_id")
-        if name in ("food_orders", "order_items") and self.new_orders.commits():
-            nested = self.new_orders.read()
-            return _extended(rows, nested if name == "food_orders" else orders.item_rows(nested), "id")
-        return rows
+            return _ConsumedTable(table, consumer.added().where(F.isnotnull("id")).drop("seq"))
+        return table
+
+    def current(self, name: str) -> DataFrame:
+        """All rows of a service table."""
+        if name == "order_items":
+            return self._items(self.export.read(name), lambda table: table.read())
+        return self.table(name).read().select(*SERVICE_TABLES[name].columns)
+
+    def find(self, name: str, requests: DataFrame, **named_by: str) -> DataFrame:
+        """The rows that stored requests name, as in ``find("foods", lines, id="food_id")``. Items go by their order."""
+        ((column, source),) = named_by.items()
+        values = requests.selectExpr(f"{source} AS {column}")
+        if name == "order_items":
+            return self._items(Keys(values).pick(self.export.read(name)), lambda table: table.find(values.toDF("id")))
+        return self.table(name).find(values).select(*SERVICE_TABLES[name].columns)
 
     def changes(self, name: str) -> DataFrame:
         """The rows of a service table that jobs have added or changed since the export."""
         return change_sets.changes_between(self.export.read(name), self.current(name))
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Write a service table anew."""
-        self.warehouse.snapshot(name).commit(rows.select(*SERVICE_TABLES[name].columns))
-
-    def add_orders(self, nested: DataFrame) -> None:
-        """Store new orders with their ``items`` in one write, so that there are both or neither."""
-        self.new_orders.append_new(nested.select(*orders.ORDER_COLUMNS, "items", "seq"), "id", "created_at")
-
     def requests(self, log_name: str, before: datetime | None = None) -> DataFrame:
         """A request log, or its part from before a given time."""
         log = self.export.read(log_name)
         return log if before is None else log.where(F.col("ts") < before)
 
+    def _items(self, exported: DataFrame, select: Callable[[BucketedTable], DataFrame]) -> DataFrame:
+        table = self.table("food_orders")
+        return exported.unionByName(orders.item_rows(select(table))) if table.commits() else exported
+
+
+@dataclass(frozen=True)
+class _ConsumedTable:
+    """Tickets or bills, with those that a stream consumer has ``added`` for orders that have none in the table."""
+
+    table: BucketedTable
+    added: DataFrame
+
+    def read(self) -> DataFrame:
+        return self._extended(self.table.read(), self.added)
+
+    def find(self, values: DataFrame) -> DataFrame:
+        return self._extended(self.table.find(values), Keys(values).pick(self.added))
+
+    def merge(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        theirs = Keys(keys.select(self.table.key)).pick(self.added)
+        self.table.merge(keys, lambda rows: change(self._extended(rows, theirs)))
 
-def _extended(rows: DataFrame, added: DataFrame, key: str) -> DataFrame:
-    return rows.unionByName(added.join(rows.select(key).distinct(), key, "anti").select(*rows.columns))
+    @staticmethod
+    def _extended(rows: DataFrame, added: DataFrame) -> DataFrame:
+        return rows.unionByName(added.join(rows.select("order_id").distinct(), "order_id", "anti"))

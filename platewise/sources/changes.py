@@ -14,7 +14,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.operators.keyed import KeySet, first_per_key, stacked
+from platewise.operators.keyed import KeySet, Scope, first_per_key, stacked
 from platewise.schemas import Schema
 from platewise.session import materialize
 from platewise.sources.tables import COMMIT, Layout, Table
@@ -35,7 +35,7 @@ class ChangeTable:
         self._stored = Schema(f"{schema}, {CHANGE} int")
         self._batches = Table(spark, path, layout, self._stored.ddl)
 
-    def read(self, scope: KeySet | None = None) -> DataFrame:
+    def read(self, scope: Scope | None = None) -> DataFrame:
         """The current rows, or only those in ``scope``, which may be a set of values of any columns."""
         levels = self._levels()
         history = stacked(level.scan(commits) for level, commits in levels)
@@ -53,12 +53,26 @@ class ChangeTable:
         return history.where(F.col(CHANGE) > 0).join(removals, is_removed, "left_anti").select(*self.columns)
 
     def is_new(self) -> bool:
-        return not self._batches.commits()
+        return not self.batches()
+
+    def batches(self) -> list[int]:
+        """The numbers of the batches that the table has taken in, oldest first."""
+        return self._batches.commits()
+
+    def changes(self, batches: Sequence[int]) -> DataFrame:
+        """What these batches changed, each row with its batch as ``commit``."""
+        return self._batches.scan(batches).select(*self._stored.columns, COMMIT)
+
+    def stream_changes(self) -> DataFrame:
+        """The ``changes`` of all batches as a stream, the seed's first."""
+        files = self._batches.spark.readStream.schema(self._stored.ddl).parquet(f"{self._batches.path}/{COMMIT}=*")
+        number = F.regexp_extract("_metadata.file_path", rf".*/{COMMIT}=(-?\d+)/", 1)
+        return files.withColumn(COMMIT, number.cast("int"))
 
     def seed(self, rows: DataFrame) -> None:
         """Start a new table from these rows. A table that has content keeps it."""
         if self.is_new():
-            self.apply(_SEED, _signed(rows, 1))
+            self.apply(_SEED, signed(rows, 1))
 
     def stream_seed(self) -> DataFrame:
         """The rows that the table was started from, if any, as a stream that has them all in its first batch."""
@@ -82,17 +96,17 @@ class ChangeTable:
         def changes() -> DataFrame:
             firsts = first_per_key(arrivals.select(*self.columns), per)
             if self.is_new() or (repeats is not None and repeats.isEmpty()):
-                return _signed(firsts, 1)
+                return signed(firsts, 1)
             firsts = materialize(firsts)
             held = materialize(self.read(KeySet(firsts if repeats is None else repeats, per)))
             came_before = F.expr(f"{per} = _rival AND nvl(_rival_seq <= seq, true)")
             entering = firsts.join(rivals(held), came_before, "left_anti")
             leaving = held.join(rivals(firsts), F.expr(f"{per} = _rival AND _rival_seq < seq"), "left_semi")
-            return _signed(entering, 1).unionByName(_signed(leaving, -1))
+            return signed(entering, 1).unionByName(signed(leaving, -1))
 
-        return self._commit(batch, changes)
+        return self.record(batch, changes)
 
-    def refresh(self, batch: int, scope: KeySet | None, rows: DataFrame) -> DataFrame:
+    def refresh(self, batch: int, scope: Scope | None, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content within ``scope``; return the changes, without equal rows."""
         return self.replace(batch, lambda: self.read(scope), rows)
 
@@ -100,17 +114,17 @@ class ChangeTable:
         """Like ``refresh``, for a caller that can work out the ``held`` rows without reading the table."""
 
         def changes() -> DataFrame:
-            entering = _signed(rows.select(*self.columns), 1)
+            entering = signed(rows.select(*self.columns), 1)
             if self.is_new():
                 return entering
-            return self._net(entering.unionByName(_signed(held().select(*self.columns), -1)))
+            return self._net(entering.unionByName(signed(held().select(*self.columns), -1)))
 
-        return self._commit(batch, changes)
+        return self.record(batch, changes)
 
     def before(self, changes: DataFrame, rows: DataFrame) -> DataFrame:
         """What some current rows were before the last batch, given those of its changes that concern them."""
         undone = changes.select(*self.columns, (-F.col(CHANGE)).alias(CHANGE))
-        return self._net(_signed(rows, 1).unionByName(undone)).drop(CHANGE)
+        return self._net(signed(rows, 1).unionByName(undone)).drop(CHANGE)
 
     def accumulate(self, batch: int, contributions: DataFrame, tally: str) -> DataFrame:
         """Add each contribution, times its ``change``, to the sums of its key; return the changes.
@@ -121,23 +135,24 @@ class ChangeTable:
 
         def totals(rows: DataFrame) -> DataFrame:
             weighted = [F.sum(F.col(name) * F.col(CHANGE).cast("bigint")).alias(name) for name in sums]
-            return self._conformed(_signed(rows.groupBy(*self.key).agg(*weighted), 1))
+            return self._conformed(signed(rows.groupBy(*self.key).agg(*weighted), 1))
 
         def changes() -> DataFrame:
             if self.is_new():
                 return totals(contributions)
             increments = materialize(totals(contributions))
             held = materialize(self.read(KeySet(increments, *self.key)))
-            entering = totals(increments.unionByName(_signed(held, 1))).where(F.col(tally) != 0)
-            return entering.unionByName(_signed(held, -1))
+            entering = totals(increments.unionByName(signed(held, 1))).where(F.col(tally) != 0)
+            return entering.unionByName(signed(held, -1))
 
-        return self._commit(batch, changes)
+        return self.record(batch, changes)
 
     def apply(self, batch: int, changes: DataFrame) -> DataFrame:
         """Store changes that follow row by row from another table's changes, and return them."""
-        return self._commit(batch, lambda: changes)
+        return self.record(batch, lambda: changes)
 
-    def _commit(self, batch: int, changes: Callable[[], DataFrame]) -> DataFrame:
+    def record(self, batch: int, changes: Callable[[], DataFrame]) -> DataFrame:
+        """Like ``apply``, for changes that depend on the table itself: they are worked out only once."""
         finished = self._batches.commits()
         if batch not in finished:
             if finished and batch < finished[-1]:
@@ -176,5 +191,6 @@ class ChangeTable:
         return changes.selectExpr(*self._stored.casts)
 
 
-def _signed(rows: DataFrame, change: int) -> DataFrame:
+def signed(rows: DataFrame, change: int) -> DataFrame:
+    """The rows as changes: +1 for entering a table, -1 for leaving it."""
     return rows.withColumn(CHANGE, F.lit(change))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.schemas import SCHEMAS
+from platewise.sources.folders import scanned_bytes
 
 SPLIT_BYTES = 128 * 1024 * 1024
 
@@ -61,15 +62,11 @@ class Export:
         return self.spark.read.schema(SCHEMAS[name].ddl).parquet(self._path(name))
 
     def _is_small_log(self, scan: DataFrame) -> bool:
-        """Whether this is a message log that would leave most cores without a split of their own.
-
-        The size comes from the listing that Spark has made for the scan anyway.
-        """
+        """Whether this is a message log that would leave most cores without a split of their own."""
         if "payload" not in scan.columns:
             return False
         few_splits = self.spark.sparkContext.defaultParallelism // 2
-        size = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-        return size // SPLIT_BYTES <= few_splits and len(scan.inputFiles()) <= few_splits
+        return scanned_bytes(scan) // SPLIT_BYTES <= few_splits and len(scan.inputFiles()) <= few_splits
 
     def _spread(self, log: DataFrame) -> DataFrame:
         """Parsing messages costs far more than dealing them out to all cores. Filters still reach the scan."""

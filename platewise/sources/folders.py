@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from platewise.session import fresh_folder
 
@@ -33,6 +33,18 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def write_text(self, name: str, text: str) -> None:
+        with closing(self._files.create(self._to_path(self._path, name))) as file:
+            file.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open(self._to_path(self._path, name))) as file:
+            return bytes(file.readAllBytes()).decode()
+
     def rename(self, target: str) -> None:
         """Give the folder a name that is not taken yet."""
         destination = self._to_path(target)
@@ -40,6 +52,11 @@ class Folder:
             raise OSError(f"Could not create {target}. Is another job writing the same table?")
 
 
+def scanned_bytes(scan: DataFrame) -> int:
+    """About how many stored bytes a scan covers, from the listing that Spark has made for it anyway."""
+    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new path in the shared folder, which is removed again with whatever was written there."""

@@ -1,48 +1,139 @@
-"""The memory of which requests a job has applied."""
+"""The verdicts on all requests so far, which a late request can revise.
+
+Requests take effect in the order of their time, whichever run brings them. A new request reopens the verdicts on
+its own subject from its moment on, and no others. Each run stores one revision: the verdicts that it reached and
+those that they replace. Tables, refusals and topics then follow the revisions, each at its own pace.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from platewise.operators.keyed import KeySet
+from platewise.functions.rules import holds, is_accepted
+from platewise.functions.times import plus_seconds
+from platewise.operators.keyed import Keys, join_skewed
+from platewise.session import concurrently, materialize
+from platewise.sources.changes import CHANGE, signed
 from platewise.sources.folders import Folder
-from platewise.sources.tables import COMMIT
 from platewise.sources.warehouse import Warehouse
 
+# From new requests and the earlier verdicts that they reopen, to the verdicts on both.
+Judge = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Revision:
+    """One run's signed ``changes`` to a journal. A reopened verdict is replaced even if it stays the same."""
+
+    number: int
+    changes: DataFrame
+
+    @property
+    def verdicts(self) -> DataFrame:
+        return self.changes.where(F.col(CHANGE) > 0).drop(CHANGE)
+
+    @property
+    def replaced(self) -> DataFrame:
+        rows = self.changes.where(F.col(CHANGE) < 0).drop(CHANGE)
+        return rows if self.number else rows.limit(0)
+
+    def turned(self) -> tuple[DataFrame, DataFrame]:
+        """The requests that are accepted now but were not before, and those that were but no longer are."""
+        now, before = self.verdicts.where(is_accepted()), self.replaced.where(is_accepted())
+        return now.join(before, ["seq", "ts"], "anti"), before.join(now, ["seq", "ts"], "anti")
+
+
+Follower = Callable[[Revision], object]
+
+
+@dataclass(frozen=True)
+class _Since:
+    """The entries from a moment on, of some subjects or of all. Older files and pages are skipped."""
+
+    start: Column
+    subjects: Keys | None
+
+    def pick(self, entries: DataFrame) -> DataFrame:
+        recent = entries.where(F.col("ts") >= self.start)
+        return self.subjects.pick(recent) if self.subjects else recent
+
 
 class Journal:
-    """Verdicts are stored before they take effect, so a request is judged once however often its job runs.
+    """Entries of the given ``schema``, one per request, which is known by its ``seq``, ``ts`` and ``subject``.
 
-    A request is recognised by its ``seq``, its ``ts`` and the column ``subject``.
+    Requests that meet ``concerns_all`` can change the verdicts on other subjects, and reopen these too.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, subject: str = "target_id") -> None:
-        self.verdicts = warehouse.log(f"journal/{name}")
+    def __init__(
+        self, warehouse: Warehouse, name: str, schema: str, subject: str, concerns_all: Column | None = None
+    ) -> None:
+        self._warehouse, self._name, self._subject, self._concerns_all = warehouse, name, subject, concerns_all
         self._key = ["seq", "ts", subject]
+        self.entries = warehouse.keyed(f"journal/{name}", schema, self._key)
 
-    def process(
-        self, requests: DataFrame, judge: Callable[[DataFrame], DataFrame], apply: Callable[[DataFrame], object]
-    ) -> DataFrame:
-        """Judge and apply the new requests, and return the verdicts on all the given ones.
-
-        If the last run stopped midway, ``apply`` first gets its verdicts again, and must be harmless then.
-        """
-        if not self.verdicts.commits():
-            self.verdicts.commit(judge(requests))
-            return self._apply_last(apply)
-
-        self._apply_last(apply)
-        keys = requests.select(*self._key).distinct()
-        known = KeySet(keys, *self._key).pick(self.verdicts.read()).join(keys, self._key, "semi")
-        self.verdicts.commit(judge(requests.join(known, self._key, "anti")))
-        return self._apply_last(apply).unionByName(known)
-
-    def _apply_last(self, apply: Callable[[DataFrame], object]) -> DataFrame:
-        spark, path, last = self.verdicts.spark, self.verdicts.path, self.verdicts.commits()[-1]
-        verdicts = self.verdicts.scan([last]).drop(COMMIT)
-        if last not in Folder(spark, path).numbers("_applied-"):
-            apply(verdicts)
-            Folder(spark, f"{path}/_applied-{last}").create()
+    def process(self, requests: DataFrame, judge: Judge, **followers: Follower) -> DataFrame:
+        """Judge the new requests, let the followers and the refusals catch up, and return the verdicts on all."""
+        followers["refusals"] = self._record_refusals
+        self.deliver(**followers)
+        if self.entries.is_new():
+            verdicts = self._revise(judge(requests, self.entries.read()), self.entries.read())
+        else:
+            verdicts = self._judge_further(requests, judge)
+        self.deliver(**followers)
         return verdicts
+
+    def deliver(self, **followers: Follower) -> None:
+        """Give each named follower, in order, the revisions that it has not finished. It may get one twice."""
+        if not self.entries.is_new():
+            concurrently(self._warehouse.spark, *[partial(self._follow, *named) for named in followers.items()])
+
+    def since(self, requests: DataFrame, seconds_before: int = 0) -> DataFrame:
+        """The entries that can concern these requests, from the earliest of them on or from a little before."""
+        if self.entries.is_new():
+            return self.entries.read()
+        subjects = Keys(requests.select(self._subject)) if self._concerns_all is None else None
+        return self.entries.read(_Since(plus_seconds(_earliest(requests), -seconds_before), subjects))
+
+    def replaced(self) -> DataFrame:
+        """Every verdict that a later run has reopened."""
+        return self.entries.changes(self.entries.batches()).where(F.col(CHANGE) < 0).select(*self.entries.columns)
+
+    def _judge_further(self, requests: DataFrame, judge: Judge) -> DataFrame:
+        entries = materialize(self.since(requests))
+        new = materialize(requests.dropDuplicates(self._key).join(entries, self._key, "anti"))
+        if not new.isEmpty():
+            firsts = new.groupBy(self._subject).agg(F.min("ts").alias("_first"))
+            start = F.col("_first")
+            if self._concerns_all is not None:
+                start = F.least(start, _earliest(new.where(self._concerns_all)))
+            dated, is_reopened = join_skewed(entries, firsts, self._subject, "left"), holds(F.col("ts") >= start)
+            reopened = materialize(dated.where(is_reopened).drop("_first"))
+            settled = dated.where(~is_reopened).drop("_first")
+            entries = self._revise(judge(new, reopened), reopened).unionByName(settled)
+        return entries.join(requests.select(*self._key).distinct(), self._key, "semi")
+
+    def _revise(self, verdicts: DataFrame, reopened: DataFrame) -> DataFrame:
+        number = len(self.entries.batches())
+        changes = signed(verdicts, 1).unionByName(signed(reopened, -1), allowMissingColumns=True)
+        return Revision(number, self.entries.apply(number, changes)).verdicts
+
+    def _follow(self, name: str, follower: Follower) -> None:
+        spark, marks = self._warehouse.spark, self._warehouse.path(f"journal/{self._name}/_followers/{name}")
+        finished = max(Folder(spark, marks).numbers("revision-"), default=-1)
+        for number in self.entries.batches()[finished + 1 :]:
+            follower(Revision(number, self.entries.changes([number]).select(*self.entries.columns, CHANGE)))
+            Folder(spark, f"{marks}/revision-{number}").create()
+
+    def _record_refusals(self, revision: Revision) -> None:
+        self._warehouse.record_refusals(self._name, revision.changes, revision.number)
+
+
+def _earliest(requests: DataFrame) -> Column:
+    """The least ``ts`` as a constant, which scans can push down; null without requests."""
+    (micros,) = requests.agg(F.min(F.unix_micros("ts"))).first()
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))

@@ -9,7 +9,8 @@ from platewise.functions import json_shapes
 from platewise.functions.json_shapes import WIRE_FORMAT, Document, Record, to_document, with_documents
 from platewise.functions.money import MONEY
 from platewise.schemas import Schema
-from platewise.sources.tables import LogTable
+from platewise.sources.changes import CHANGE
+from platewise.sources.tables import Table
 
 _REQUIRED_SHAPES = {
     "string": json_shapes.TEXT,
@@ -39,18 +40,39 @@ def read_ndjson(spark: SparkSession, folder: str, schema: Schema) -> tuple[DataF
     return rows, parsed.where(f"NOT {document.is_well_formed}").select("file", "line")
 
 
-class NdjsonLog(LogTable):
-    """An export that grows by one folder of lines per commit. Reading gives each row with its ``line``."""
+class NdjsonFeed:
+    """The changes of a keyed table as lines, in one folder per batch. Exported lines are never touched again.
+
+    The lines of the rows that leave the table are written once more, under ``_withdrawn``.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema) -> None:
-        super().__init__(spark, path)
-        self.fields = schema
+        self._added, self._withdrawn = _Lines(spark, path, schema), _Lines(spark, f"{path}/_withdrawn", schema)
+
+    def extend(self, batch: int, changes: DataFrame) -> None:
+        """Export a batch's changes, unless an earlier attempt has done so."""
+        for lines, sign in ((self._withdrawn, -1), (self._added, 1)):
+            rows = changes.where(F.col(CHANGE) == sign)
+            if not rows.isEmpty():
+                lines.commit(rows, batch)
 
     def read(self) -> DataFrame:
-        lines = self.spark.read.text([self._folder(number) for number in self.commits()]).select("value")
-        parsed = F.array(F.from_json("value", self.fields.ddl, WIRE_FORMAT))
+        """The rows whose ``line`` has not been withdrawn."""
+        lines = self._added.read()
+        if self._withdrawn.commits():
+            lines = lines.exceptAll(self._withdrawn.read())
+        parsed = F.array(F.from_json("value", self._added.fields.ddl, WIRE_FORMAT))
         return lines.select(F.inline_outer(parsed), F.col("value").alias("line"))
 
+
+class _Lines(Table):
+    def __init__(self, spark: SparkSession, path: str, fields: Schema) -> None:
+        super().__init__(spark, path)
+        self.fields = fields
+
+    def read(self) -> DataFrame:
+        return self.spark.read.text([self._folder(number) for number in self.commits()]).select("value")
+
     def _write(self, rows: DataFrame, folder: str) -> None:
         append_ndjson(rows, folder, self.fields)
 

@@ -12,11 +12,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
 from platewise.functions.times import utc_month
 from platewise.operators.keyed import KeySet
-from platewise.schemas import MESSAGES
 from platewise.session import materialize
 from platewise.sources.folders import Folder
 
@@ -50,7 +48,17 @@ class ByArrival:
         return rows.sortWithinPartitions("seq").write.option("parquet.page.row.count.limit", self.page_rows)
 
 
-Layout = ByMonth | ByArrival
+@dataclass(frozen=True)
+class ByValue:
+    """A layout with one folder per value of a column that has few. Nothing is shuffled."""
+
+    column: str
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.partitionBy(self.column)
+
+
+Layout = ByMonth | ByArrival | ByValue
 
 
 class Table:
@@ -68,14 +76,16 @@ class Table:
         """The numbers of the finished writes, oldest first."""
         return Folder(self.spark, self.path).numbers(f"{COMMIT}=")
 
+    def next_number(self) -> int:
+        return max(self.commits(), default=-1) + 1
+
     def commit(self, rows: DataFrame, number: int | None = None) -> None:
         """Write the next commit, or the one with this number unless an earlier attempt finished it."""
-        finished = self.commits()
-        if number in finished:
-            return
         if number is None:
-            number = max(finished, default=-1) + 1
-        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
+            number = self.next_number()
+        elif number in self.commits():
+            return
+        draft = self._draft()
         self._write(rows, draft)
         Folder(self.spark, draft).rename(self._folder(number))
         self.schema = self.schema or rows.schema.toDDL()
@@ -87,6 +97,9 @@ class Table:
     def _write(self, rows: DataFrame, folder: str) -> None:
         (self.layout.writer(rows) if self.layout else rows.write).parquet(folder, compression="snappy")
 
+    def _draft(self) -> str:
+        return f"{self.path}/_draft-{uuid.uuid4().hex}"
+
     def _folder(self, number: int) -> str:
         return f"{self.path}/{COMMIT}={number}"
 
@@ -148,32 +161,4 @@ class LogTable(Table):
 
     def stream(self) -> DataFrame:
         """The table as a stream, from its first commit on."""
-        return self.spark.readStream.schema(self.read().schema).parquet(f"{self.path}/{COMMIT}=*")
-
-
-class Topic(LogTable):
-    """Published messages. One that turns out wrong can be withdrawn, and its id published anew.
-
-    ``read`` leaves withdrawn messages out. A stream has passed them on already; it gets the corrections too.
-    """
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, schema=MESSAGES.ddl)
-        self._withdrawals = LogTable(spark, f"{path}/_withdrawn", schema="withdrawn_id string, before int")
-
-    def publish(self, messages: DataFrame, located_by: str = "received_at") -> None:
-        """Add the messages that the topic lacks, searching only the files that span their ``located_by``."""
-        self.append_new(messages.select(*MESSAGES.columns), "message_id", located_by)
-
-    def withdraw(self, messages: DataFrame) -> None:
-        """Take back what has been published under these messages' ids."""
-        if self.commits() and not messages.isEmpty():
-            before = f"{self.commits()[-1] + 1} AS before"
-            self._withdrawals.commit(messages.selectExpr("message_id AS withdrawn_id", before))
-
-    def read(self) -> DataFrame:
-        messages = self.scan(self.commits())
-        if self._withdrawals.commits():
-            is_withdrawn = F.expr(f"message_id = withdrawn_id AND {COMMIT} < before")
-            messages = messages.join(self._withdrawals.read().select("withdrawn_id", "before"), is_withdrawn, "anti")
-        return messages.drop(COMMIT)
+        return self.spark.readStream.schema(self.schema or self.read().schema).parquet(f"{self.path}/{COMMIT}=*")

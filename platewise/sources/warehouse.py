@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from platewise.functions.rules import is_accepted
 from platewise.session import fresh_folder
-from platewise.sources.changes import CHANGE, ChangeTable
+from platewise.sources.buckets import BucketedTable
+from platewise.sources.changes import CHANGE, ChangeTable, signed
 from platewise.sources.folders import Folder
-from platewise.sources.tables import ByMonth, Layout, LogTable, MonthlyTable, SnapshotTable, Topic
+from platewise.sources.tables import ByMonth, Layout, LogTable, MonthlyTable, SnapshotTable
+from platewise.sources.topics import Topic
 
 
 class Warehouse:
@@ -29,7 +31,7 @@ class Warehouse:
         taken = Folder(self.spark, self.path(name)).numbers("version-")
         return self.path(f"{name}/version-{max(taken, default=0) + 1}")
 
-    def snapshot(self, name: str, layout: ByMonth | None = None) -> SnapshotTable:
+    def snapshot(self, name: str, layout: Layout | None = None) -> SnapshotTable:
         return SnapshotTable(self.spark, self.path(name), layout)
 
     def monthly(self, name: str, layout: ByMonth) -> MonthlyTable:
@@ -41,21 +43,35 @@ class Warehouse:
     def keyed(self, name: str, schema: str, key: Sequence[str], layout: Layout | None = None) -> ChangeTable:
         return ChangeTable(self.spark, self.path(name), schema, key, layout)
 
+    def bucketed(self, name: str, key: str, initial: DataFrame | None = None) -> BucketedTable:
+        return BucketedTable(self.spark, self.path(name), key, initial)
+
     def topic(self, name: str) -> Topic:
         """The messages published on a topic. Consumers read it like the event log."""
         return Topic(self.spark, self.path(f"topics/{name}"))
 
-    def publish(self, topic: str, messages: DataFrame) -> None:
-        """Add the messages that the topic does not hold yet."""
-        self.topic(topic).publish(messages)
+    def publish(self, topic: str, messages: DataFrame, replaced: DataFrame | None = None) -> None:
+        """Add or correct these messages, and withdraw the rest of the ``replaced`` ones. A repeat is harmless."""
+        self.topic(topic).publish(messages, replaced)
 
     def republish(self, topic: str, changes: DataFrame) -> None:
-        """Withdraw the messages with a negative ``change`` and publish the others. A repeat is harmless."""
-        self.topic(topic).withdraw(changes.where(F.col(CHANGE) < 0))
+        """``publish`` for a batch of a stream, whose replaced messages have a negative ``change``."""
         # A batch's events may be from any time, but its seq numbers lie close together.
-        self.topic(topic).publish(changes.where(F.col(CHANGE) > 0), located_by="seq")
+        self.topic(topic).publish(changes.where(F.col(CHANGE) > 0), changes.where(F.col(CHANGE) < 0), located_by="seq")
+
+    def record_refusals(self, name: str, verdicts: DataFrame, revision: int | None = None) -> None:
+        """Add the refused requests to the log ``refused/NAME``, with their verdict as ``reason``.
 
-    def record_refusals(self, name: str, verdicts: DataFrame) -> None:
-        """Add the refused requests to the log ``refused/NAME``, with their verdict as ``reason``."""
+        The verdicts of a journal's ``revision`` are signed, since it can also take refusals back.
+        """
+        log = self.log(f"refused/{name}")
         refused = verdicts.where(~is_accepted()).withColumnRenamed("verdict", "reason")
-        self.log(f"refused/{name}").append_new(refused, "seq", "ts")
+        if revision is None:
+            log.append_new(signed(refused, 1), "seq", "ts")
+        else:
+            log.commit(refused, revision)
+
+    def refusals(self, name: str) -> DataFrame:
+        """The requests in the log ``refused/NAME`` that stand refused."""
+        log = self.log(f"refused/{name}").read()
+        return log.where(F.col(CHANGE) > 0).drop(CHANGE).exceptAll(log.where(F.col(CHANGE) < 0).drop(CHANGE))

@@ -2,31 +2,36 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.domain import BILL_TOPIC, ORDER_TOPIC
-from platewise.functions.rules import is_accepted
-from platewise.operators import billing, kitchen, lifecycle
-from platewise.operators.keyed import REQUEST_ORDER, KeySet, stacked
+from platewise.functions.rules import first_that_holds, is_accepted
+from platewise.operators import commands, kitchen
+from platewise.operators.commands import BILLS, COMMAND, ORDERS, TARGETS, TICKETS, Target
+from platewise.operators.keyed import REQUEST_ORDER, KeySet, join_skewed, oldest_per_key, stacked
 from platewise.session import concurrently, materialize
+from platewise.sources.changes import CHANGE, signed
 from platewise.sources.export import Export
 from platewise.sources.tables import ByArrival
 from platewise.sources.warehouse import Warehouse
-from platewise.streaming.consumer import Consumer, touched, within
+from platewise.streaming.consumer import Consumer
+from platewise.streaming.memory import Memory
 from platewise.streaming.ranges import arrived_within
 
 READY_NOTICE = "ready_notice"
 
-_BOOKKEEPING = ("target_id", "last_command_at", "first_seq", "last_seq")
+_TARGET = ["entity", "target_id"]
 
 
 class LifecycleConsumer(Consumer):
     """Judges commands in the order of their time, starting from the exported tables.
 
-    Commands that come in order are judged against their target's stored state. A late one can overturn the
-    verdicts on those after it, so its target's commands are judged again, and the tables and the published
-    messages corrected. The state tells in which range of ``seq`` these commands are stored.
+    The export is read once, into Spark's state store, which from then on hands each batch the state of its targets.
+    A late command can overturn the verdicts on those after it. These are judged again, and the tables and the
+    published messages corrected. The state tells in which range of ``seq`` they are stored.
     """
 
     name = "lifecycles"
@@ -34,146 +39,145 @@ class LifecycleConsumer(Consumer):
 
     def __init__(self, warehouse: Warehouse, export: Export) -> None:
         super().__init__(warehouse)
-        self.subjects = {
-            "order": export.read("food_orders").withColumn("target_id", F.col("id")),
-            "ticket": export.read("kitchen_tickets").withColumn("target_id", F.col("id")),
-            "bill": export.read("bills").withColumn("target_id", F.col("order_id")),
-        }
-        self.users, self.restaurants = export.read("user_accounts"), export.read("restaurants")
-        request = "seq bigint, ts timestamp, target_id string"
+        self.export = export
         self.commands = self.table(
-            "commands", f"{request}, kind string, new_status string, payment_method string", ["seq"], ByArrival()
+            "commands",
+            "seq bigint, ts timestamp, kind string, target_id string, new_status string, payment_method string",
+            ["seq"],
+            ByArrival(),
         )
-        subject = "entity string, id string, status string"
-        self.verdicts = self.table("verdicts", f"{request}, verdict string, {subject}", ["seq"], ByArrival())
+        self.verdicts = self.table("verdicts", f"{commands.VERDICT_SCHEMA}, entity string", ["seq"], ByArrival())
+        addressee = "email string, restaurant_name string"
         self.states = self.table(
             "states",
-            f"{subject}, accepted bigint, refused bigint, updated_at timestamp, target_id string, "
-            "last_command_at timestamp, first_seq bigint, last_seq bigint",
-            ["entity", "id"],
+            "entity string, target_id string, id string, order_id string, user_id string, restaurant_id string, "
+            f"total_amount decimal(10,2), {addressee}, created_at timestamp, status string, payment_method string, "
+            "paid_at timestamp, updated_at timestamp, accepted bigint, refused bigint, last_command_at timestamp, "
+            "first_seq bigint, last_seq bigint",
+            _TARGET,
         )
         occasion = "order_id string, restaurant_id string, event_time timestamp"
-        addressee = "email string, restaurant_name string"
         self.entries = self.table(
             "outbox",
             f"seq bigint, message_type string, {occasion}, old_status string, new_status string, "
             f"bill_id string, total_amount decimal(10,2), payment_method string, {addressee}, payload string, "
-            "target_id string, message_id string, topic string, msg_key string",
+            "message_id string, topic string, msg_key string",
             ["seq", "message_type"],
             ByArrival(),
         )
         self.notices = self.table("ready_notices", f"seq bigint, {occasion}, {addressee}", ["seq"])
+        self._memory = Memory(self.states)
 
-    def process(self, batch: DataFrame, number: int) -> None:
-        new = self.commands.keep_first(number, batch)
-        targets = touched(number, "target_id", new)
-        subjects = {entity: within(targets, table) for entity, table in self.subjects.items()}
-        commands, reopened, held = new, None, self.states.read(targets)
-        carried = held.limit(0)
-        if number:
-            held = materialize(held)
-            reopened = _with_late_commands(held, new)
-            carried = held.exceptAll(reopened.pick(held.withColumn("seq", F.col("first_seq"))).drop("seq"))
-            commands = materialize(stacked([new, self.commands.read(reopened)]))
-            subjects = {entity: _moved_on(table, entity, carried) for entity, table in subjects.items()}
-        judged = _judge(commands, subjects)
-        verdicts = _verdicts(*judged)
-        concurrently(
-            self.spark,
-            lambda: self.verdicts.refresh(number, reopened, verdicts),
-            lambda: self.states.replace(number, lambda: held, _summarise(verdicts, carried, subjects)),
-            lambda: self.announce(number, reopened, *judged),
-        )
+    def prepare(self, log: DataFrame) -> DataFrame:
+        self._seed()
+        return stacked([log.select(*COMMAND), self._memory.track(_with_entity(log))])
 
-    def announce(
-        self, number: int, reopened: KeySet | None, orders: DataFrame, tickets: DataFrame, bills: DataFrame
-    ) -> None:
-        """Enter the verdicts in the outbox, in place of the ``reopened``, and pass its changes on. No mail is sent."""
-        moves = lifecycle.status_messages(stacked([orders, tickets])).withColumn("target_id", F.col("id"))
-        payments = billing.settlement_messages(bills).withColumn("target_id", F.col("order_id"))
-        notices = kitchen.ready_notices(tickets, self.users, self.restaurants, "restaurant_id").selectExpr(
-            "*", "ticket_id AS target_id", "ready_at AS event_time", f"'{READY_NOTICE}' AS event_type"
-        )
-        entries = stacked([moves, payments, notices]).withColumnRenamed("event_type", "message_type")
-        changes = self.entries.refresh(number, reopened, entries).withColumn("received_at", F.col("event_time"))
+    def process(self, batch: DataFrame, number: int) -> None:
+        self._seed()
+        with self.filed(batch) as rows:
+            arrivals = rows.where(F.isnotnull("seq"))
+            # A batch may bring nothing but the consumer's own last commit, and must not cause another.
+            if arrivals.isEmpty():
+                return
+            new = _with_entity(self.commands.keep_first(number, arrivals))
+            held = materialize(self._memory.recall(rows, new, number))
+        changes = self.verdicts.record(number, lambda: self._judge(new, held))
         concurrently(
             self.spark,
-            lambda: self.notices.apply(number, changes.where(F.col("message_type") == READY_NOTICE)),
-            lambda: self.warehouse.republish(ORDER_TOPIC, changes.where(F.col("topic") == ORDER_TOPIC)),
-            lambda: self.warehouse.republish(BILL_TOPIC, changes.where(F.col("topic") == BILL_TOPIC)),
+            lambda: self.states.apply(number, stacked([signed(held, -1), signed(_advanced(held, changes), 1)])),
+            lambda: self._announce(number, changes, held),
         )
 
     def statuses(self) -> DataFrame:
         """The status of each known order, ticket and bill that got commands, and how many it accepted and refused."""
-        return self.states.read().drop(*_BOOKKEEPING)
+        commanded = self.states.read().where(F.isnotnull("last_command_at"))
+        return commanded.select("entity", "id", "status", "accepted", "refused", "updated_at")
 
     def outbox(self) -> DataFrame:
         """The status events, payment events and ready notices that the present verdicts call for."""
-        return self.entries.read().drop("target_id", "message_id", "topic", "msg_key")
-
-
-def _with_late_commands(held: DataFrame, new: DataFrame) -> KeySet:
-    """Where to find the history of the targets for which a new command is not later than all judged ones."""
-    earliest = new.groupBy("target_id").agg(F.min("ts").alias("ts"))
-    late = held.join(earliest, "target_id").where("ts <= last_command_at").select("target_id")
-    states = materialize(KeySet(late, "target_id").pick(held))
-    return KeySet(states, "target_id", within=arrived_within(states.selectExpr("first_seq AS low", "last_seq AS high")))
-
-
-def _moved_on(table: DataFrame, entity: str, states: DataFrame) -> DataFrame:
-    """Exported rows with the status and time that earlier commands have left."""
-    moved = states.where(F.col("entity") == entity).select("id", F.struct("status", "updated_at").alias("moved"))
-    updates = {name: F.coalesce(f"moved.{name}", name) for name in ("status", "updated_at")}
-    return materialize(table.join(moved, "id", "left").withColumns(updates).drop("moved"))
-
-
-def _judge(commands: DataFrame, subjects: dict[str, DataFrame]) -> list[DataFrame]:
-    return concurrently(
-        commands.sparkSession,
-        lambda: materialize(lifecycle.judge_order_commands(commands, subjects["order"])),
-        lambda: materialize(lifecycle.judge_ticket_commands(commands, subjects["ticket"])),
-        lambda: materialize(billing.judge_bill_commands(commands, subjects["bill"])),
-    )
+        return self.entries.read().drop("message_id", "topic", "msg_key")
+
+    def _seed(self) -> None:
+        if self.states.is_new():
+            read = self.export.read
+            emails = read("user_accounts").selectExpr("id AS user_id", "email")
+            names = read("restaurants").selectExpr("id AS restaurant_id", "name AS restaurant_name")
+            tables = {
+                ORDERS: read(ORDERS.table),
+                TICKETS: read(TICKETS.table).join(emails, "user_id", "left").join(names, "restaurant_id", "left"),
+                BILLS: oldest_per_key(read(BILLS.table), "order_id"),
+            }
+            rows = stacked(
+                table.selectExpr("*", f"'{target.entity}' AS entity", f"{target.named_by} AS target_id")
+                for target, table in tables.items()
+            )
+            unused = [f"NULL AS {name}" for name in ("last_command_at", "first_seq", "last_seq")]
+            self.states.seed(rows.selectExpr("*", "0 AS accepted", "0 AS refused", *unused))
+
+    def _judge(self, new: DataFrame, held: DataFrame) -> DataFrame:
+        """The changes to the verdicts that new commands bring about."""
+        reopened = self._reopened(new, held)
+
+        def judged(target: Target) -> DataFrame:
+            own = [rows.where(F.col("entity") == target.entity) for rows in (reopened, held)]
+            verdicts = commands.judge_onward(target, commands.commands_for(target, new), *own)
+            return signed(verdicts, 1).withColumn("entity", F.lit(target.entity))
+
+        verdicts = concurrently(self.spark, *[partial(judged, target) for target in TARGETS])
+        return stacked([*verdicts, signed(reopened, -1)])
+
+    def _reopened(self, new: DataFrame, held: DataFrame) -> DataFrame:
+        """The stored verdicts that are not earlier than every new command for their target."""
+        if self.verdicts.is_new():
+            return self.verdicts.read()
+        firsts = new.groupBy(*_TARGET).agg(F.min("ts").alias("first_ts"))
+        spans = held.join(firsts, _TARGET).where("first_ts <= last_command_at")
+        late = materialize(spans.selectExpr(*_TARGET, "first_ts", "first_seq AS low", "last_seq AS high"))
+        stored = self.verdicts.read(KeySet(late, "target_id", within=arrived_within(late)))
+        return materialize(join_skewed(stored, late, _TARGET).where("ts >= first_ts").select(*stored.columns))
+
+    def _announce(self, number: int, changes: DataFrame, held: DataFrame) -> None:
+        """Pass the changes to the verdicts on to the outbox and the topics. No mail is sent."""
+        own = {target: changes.where(F.col("entity") == target.entity) for target in TARGETS}
+        users = held.selectExpr("user_id AS id", "email").dropna().distinct()
+        restaurants = held.selectExpr("restaurant_id AS id", "restaurant_name AS name").dropna().distinct()
+        notices = kitchen.ready_notices(own[TICKETS], users, restaurants, "restaurant_id", CHANGE).selectExpr(
+            "*", "ready_at AS event_time", f"'{READY_NOTICE}' AS event_type"
+        )
+        entries = stacked([*[target.messages(rows) for target, rows in own.items()], notices])
+        stored = self.entries.apply(number, entries.withColumnRenamed("event_type", "message_type"))
+        messages = stored.withColumn("received_at", F.col("event_time"))
+        concurrently(
+            self.spark,
+            lambda: self.notices.apply(number, stored.where(F.col("message_type") == READY_NOTICE)),
+            lambda: self.warehouse.republish(ORDER_TOPIC, messages.where(F.col("topic") == ORDER_TOPIC)),
+            lambda: self.warehouse.republish(BILL_TOPIC, messages.where(F.col("topic") == BILL_TOPIC)),
+        )
 
 
-def _verdicts(orders: DataFrame, tickets: DataFrame, bills: DataFrame) -> DataFrame:
-    """Each command's verdict and the status that it leaves, which is null for an unknown target."""
-    shared = ["seq", "ts", "verdict", "id"]
-    moved = ["id AS target_id", "status_after AS status"]
-    return stacked(
-        [
-            orders.selectExpr(*shared, "'order' AS entity", *moved),
-            tickets.selectExpr(*shared, "'ticket' AS entity", *moved),
-            bills.selectExpr(*shared, "'bill' AS entity", "order_id AS target_id", "status"),
-        ]
-    )
+def _with_entity(log: DataFrame) -> DataFrame:
+    return log.withColumn("entity", first_that_holds(*[(t.entity, F.col("kind").isin(*t.kinds)) for t in TARGETS]))
 
 
-def _summarise(verdicts: DataFrame, carried: DataFrame, subjects: dict[str, DataFrame]) -> DataFrame:
-    """The state of each known subject, from its ``carried`` state, if any, and the verdicts that follow it."""
-    originals = stacked(
-        table.select(F.lit(entity).alias("entity"), "id", "updated_at") for entity, table in subjects.items()
+def _advanced(states: DataFrame, changes: DataFrame) -> DataFrame:
+    """The states after some changes to the verdicts, which reach from a moment to each target's last command."""
+    outcome = F.struct(*BILLS.state, F.col("ts").alias("updated_at"))
+    steps = changes.groupBy(*_TARGET).agg(
+        F.max_by(outcome, F.when(is_accepted() & (F.col(CHANGE) > 0), F.struct(*REQUEST_ORDER))).alias("outcome"),
+        F.sum(is_accepted().cast("int") * F.col(CHANGE)).alias("more_accepted"),
+        F.sum((~is_accepted()).cast("int") * F.col(CHANGE)).alias("more_refused"),
+        F.max("ts").alias("last_ts"),
+        F.min("seq").alias("low"),
+        F.max("seq").alias("high"),
     )
-    steps = verdicts.withColumns(
+    state = F.coalesce("outcome", F.struct(*BILLS.state, "updated_at"))
+    return states.join(steps, _TARGET).withColumns(
         {
-            "accepted": is_accepted().cast("long"),
-            "refused": (~is_accepted()).cast("long"),
-            "first_seq": F.col("seq"),
-            "last_seq": F.col("seq"),
+            **{name: state[name] for name in (*BILLS.state, "updated_at")},
+            "accepted": F.col("accepted") + F.col("more_accepted"),
+            "refused": F.col("refused") + F.col("more_refused"),
+            "last_command_at": F.greatest("last_command_at", "last_ts"),
+            "first_seq": F.least("first_seq", "low"),
+            "last_seq": F.greatest("last_seq", "high"),
         }
     )
-    return (
-        stacked([steps, carried.withColumnRenamed("last_command_at", "ts")])
-        .groupBy("entity", "id", "target_id")
-        .agg(
-            F.max_by("status", F.struct(*REQUEST_ORDER)).alias("status"),
-            F.sum("accepted").alias("accepted"),
-            F.sum("refused").alias("refused"),
-            F.max(F.when(is_accepted(), F.col("ts"))).alias("moved_at"),
-            F.max("ts").alias("last_command_at"),
-            F.min("first_seq").alias("first_seq"),
-            F.max("last_seq").alias("last_seq"),
-        )
-        .join(originals, ["entity", "id"])
-        .withColumn("updated_at", F.coalesce("moved_at", "updated_at"))
-    )

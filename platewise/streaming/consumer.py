@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from platewise.operators.keyed import KeySet, stacked
 from platewise.sources.changes import ChangeTable
+from platewise.sources.folders import scratch_folder
 from platewise.sources.tables import Layout
 from platewise.sources.warehouse import Warehouse
 
@@ -65,6 +67,14 @@ class Consumer(ABC):
         writer = self.prepare(log.where(self.subscription)).writeStream.outputMode("update")
         return pace.start(writer.foreachBatch(self.process), self.warehouse.path(self.own("_position")))
 
+    @contextmanager
+    def filed(self, batch: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+        """A batch computed once, into a folder that lasts as long as the context."""
+        with scratch_folder(self.spark) as folder:
+            batch.write.partitionBy(list(partition_by)).parquet(folder)
+            # The batch's own session has adaptive execution switched off, as every stateful stream's has.
+            yield self.spark.read.schema(batch.schema).parquet(folder)
+
     def own(self, name: str) -> str:
         """The warehouse name of something that belongs to this consumer."""
         return f"live/{self.name}/{name}"

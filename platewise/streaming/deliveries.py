@@ -15,7 +15,6 @@ from platewise.operators import events
 from platewise.operators.event_types import EventType
 from platewise.operators.keyed import KeySet, stacked
 from platewise.session import concurrently, materialize
-from platewise.sources.folders import scratch_folder
 from platewise.sources.tables import ByArrival
 from platewise.sources.warehouse import Warehouse
 from platewise.streaming.consumer import Consumer
@@ -56,10 +55,7 @@ class EventConsumer(Consumer):
         # Sightings travel through the classifier with the messages, so that the batch is computed only once.
         tray = F.when(F.isnull(SIGHTING), F.col(events.TRAY)).otherwise(SIGHTING)
         trays = events.classify(batch, self.checked_kinds or self.kinds).withColumn(events.TRAY, tray)
-        with scratch_folder(self.spark) as folder:
-            trays.write.partitionBy(events.TRAY).parquet(folder)
-            # The batch's own session has adaptive execution switched off, as every stateful stream's has.
-            filed = self.spark.read.schema(trays.schema).parquet(folder)
+        with self.filed(trays, events.TRAY) as filed:
             sighted = filed.where(F.col(events.TRAY) == SIGHTING).select(f"{SIGHTING}.*")
             self.take(Delivery(number, filed, Sightings(sighted)))
 

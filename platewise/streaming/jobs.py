@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewise.domain import TAX_RATE
 from platewise.operators import billing, facts, kitchen
+from platewise.plans.operations.ordering import ordering_outcomes
+from platewise.plans.state import Platform
 from platewise.sources.export import Export
 from platewise.sources.warehouse import Warehouse
 from platewise.streaming.access import LoginCounters, SessionTracker
@@ -20,6 +22,7 @@ from platewise.streaming.commands import LifecycleConsumer
 from platewise.streaming.consumer import CATCH_UP, Consumer, Pace, await_all
 from platewise.streaming.dashboards import HourlyRevenue, StatusBoard, TrendingFoods
 from platewise.streaming.monitors import PaymentMatcher, StallMonitor
+from platewise.streaming.ordering import OrderFlow
 from platewise.streaming.services import AnalyticsConsumer, BillingConsumer, KitchenConsumer
 
 
@@ -65,18 +68,26 @@ def stream_lifecycles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Judge and announce status and payment commands as they come; returns the state of all that got one."""
-    consumer = LifecycleConsumer(Warehouse(spark, out_dir), Export(spark, data_dir))
-    _consume(consumer, data_dir, "order_commands", pace)
-    return consumer.statuses()
+    return _consume_commands(spark, data_dir, out_dir, pace).statuses()
 
 
 def stream_lifecycle_outbox(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Run the same consumer as ``stream_lifecycles``; returns its status events, payments and ready notices."""
-    consumer = LifecycleConsumer(Warehouse(spark, out_dir), Export(spark, data_dir))
-    _consume(consumer, data_dir, "order_commands", pace)
-    return consumer.outbox()
+    return _consume_commands(spark, data_dir, out_dir, pace).outbox()
+
+
+def stream_order_flow(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Run ordering live: place orders, open their tickets and bills, and apply commands to any stored row.
+
+    Returns each order, ticket and bill that was added or got a command.
+    """
+    platform = Platform(spark, data_dir, out_dir)
+    await_all(OrderFlow(platform).follow_logs(pace))
+    return ordering_outcomes(platform)
 
 
 def stream_event_archive(
@@ -164,6 +175,14 @@ def stream_session_activity(
     return consumer.sessions.read().drop("session_id")
 
 
+def _consume_commands(spark: SparkSession, data_dir: str, out_dir: str | None, pace: Pace) -> LifecycleConsumer:
+    consumer = LifecycleConsumer(Warehouse(spark, out_dir), Export(spark, data_dir))
+    # In the second pass, the state store takes in what the first one changed, so the next run need not.
+    for _ in range(1 if pace.interval else 2):
+        _consume(consumer, data_dir, "order_commands", pace)
+    return consumer
+
+
 def _consume(consumer: Consumer | EventArchive, data_dir: str, log_name: str, pace: Pace) -> None:
     log = Export(consumer.spark, data_dir).stream(log_name, pace.files_per_batch, bool(pace.interval))
     await_all(consumer.start(log, pace))

@@ -13,6 +13,7 @@ from platewise.operators.event_types import LOGIN_SUCCESS
 from platewise.plans.access import accounts as jobs
 from platewise.plans.access import gateway
 from platewise.sources.warehouse import Warehouse
+from tests import rows
 from tests.rows import Row, at, numbered, uid, user, values
 
 
@@ -61,7 +62,7 @@ def test_a_new_user_keeps_one_id_and_the_first_role_in_table_and_events(spark, e
         job(spark, data_dir, out_dir)
 
     warehouse = Warehouse(spark, out_dir)
-    table = warehouse.snapshot("user_accounts").read()
+    table = warehouse.bucketed("user_accounts", "email").read()
     assert values(table, "email", "user_role", "is_active", "last_verified_at") == [
         ("ann@example.com", "rest", True, at(2)),
         ("idle@example.com", "user", False, at(3)),
@@ -99,7 +100,7 @@ def test_the_sweep_spares_the_cutoff_itself_and_can_be_repeated(spark, export, o
     for _ in range(2):
         jobs.inactivity_sweep(spark, export(user_accounts=users), out_dir, as_of=at(0))
     warehouse = Warehouse(spark, out_dir)
-    table = warehouse.snapshot("user_accounts").read()
+    table = warehouse.bucketed("user_accounts", "email").read()
     assert values(table, "is_active", "updated_at", by="email") == [(False, at(0)), (True, at(-1000))]
     assert table.where(accounts.is_idle(at(0), 2)).isEmpty()
     (payload,) = values(warehouse.topic(USER_TOPIC).read(), "payload")
@@ -122,7 +123,7 @@ def test_accounts_can_be_deactivated_from_any_table_of_ids(spark, export, out_di
         ("DEACTIVATED", 2, False),
         ("ALREADY_INACTIVE", 1, False),
     ]
-    table = Warehouse(spark, out_dir).snapshot("user_accounts").read()
+    table = Warehouse(spark, out_dir).bucketed("user_accounts", "email").read()
     assert values(table, "is_active", "updated_at", by="email") == [(True, at(-1000)), (False, at(9)), (False, at(4))]
 
 
@@ -130,3 +131,42 @@ def test_of_accounts_that_share_an_email_only_the_oldest_is_stamped(spark, expor
     twins = [user("ann"), user("older", email="ann@example.com", created_at=at(-2000))]
     users = jobs.upsert_users(spark, export(user_accounts=twins, access_log=numbered(*login(5))))
     assert values(users, "last_verified_at", "is_new", by="created_at") == [(at(5), False), (at(-1000), False)]
+
+
+def test_calls_for_what_belongs_to_another_account_are_told_apart(spark, export):
+    cases = [
+        (f"/api/orders/{uid('own')}/status", None, "order", "OWN"),
+        (f"/api/orders/{uid('other')}", uid("guest"), "order", "IMPERSONATION"),
+        (f"/api/billing/orders/{uid('other')}/finalize", uid("ann"), "bill", "FOREIGN"),
+        (f"/api/billing/users/{uid('nobody')}", None, "user", "UNKNOWN_TARGET"),
+        (f"/api/analytics/restaurants/{uid('diner')}/top-foods", None, "restaurant", "OWN"),
+    ]
+    calls = [call(1, "Bearer token", path) | {"user_id": claimed} for path, claimed, *_ in cases]
+    others = [call(1, "Bearer token", f"/api/orders/{uid('own')}/"), call(1, "Bearer unknown", cases[0][0])]
+    data_dir = export(
+        access_log=numbered(*calls, *others, *login(0)),
+        user_accounts=[user("ann")],
+        food_orders=[rows.order("own", user_id=uid("ann")), rows.order("other")],
+        bills=[rows.bill("other")],
+        restaurants=[rows.restaurant("diner", "ann")],
+    )
+    audited = gateway.cross_account_access_audit(spark, data_dir)
+    assert values(audited, "resource", "verdict", by="seq") == [case[2:] for case in cases]
+
+
+def test_a_user_stays_in_the_weekly_and_monthly_counts_for_six_and_twenty_nine_days(spark, export):
+    def logged_in(name: str, day: int, role: str = "user") -> rows.Row:
+        data = {"user_id": uid(name), "email": f"{name}@example.com", "role": role}
+        envelope = {"event_id": uid([name, day, role]), "event_type": LOGIN_SUCCESS.name}
+        return envelope | {"timestamp": at(day * 86_400).isoformat(), "data": data}
+
+    logins = [logged_in("ann", 0), logged_in("ann", 0, "rest"), *[logged_in("bo", day) for day in (6, 7, 29, 30)]]
+    counts = jobs.active_users(spark, export(event_log=rows.delivered(*logins)))
+    assert values(counts, "user_role", "daily_users", "weekly_users", "monthly_users", by=["user_role", "day"]) == [
+        ("rest", 1, 1, 1),
+        ("user", 1, 1, 1),
+        ("user", 1, 2, 2),
+        ("user", 1, 1, 2),
+        ("user", 1, 1, 2),
+        ("user", 1, 1, 1),
+    ]

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from platewise.domain import MENU_TOPIC
 from platewise.operators import catalog, events
 from platewise.operators.event_types import MENU_EVENTS
 from platewise.plans.catalog import changes
-from platewise.plans.catalog.menus import build_menus, refresh_menus
+from platewise.plans.catalog.history import catalog_as_of, catalog_history
+from platewise.plans.catalog.menus import build_menus, menu_table, refresh_menus
+from platewise.plans.operations.orders import place_orders_as_of_catalog
 from platewise.session import materialize
 from platewise.sources.warehouse import Warehouse
 from tests import rows
 from tests.messy_platform import messy_tables
-from tests.rows import Row, frame, numbered, uid, values
+from tests.rows import Row, at, frame, numbered, uid, values
 
 Stored = dict[str, dict[str, Row]]
 
@@ -70,9 +74,11 @@ def test_verdicts_and_tables_equal_a_one_by_one_replay(spark, seed):
         catalog.judge_changes(frame(spark, "catalog_changes", tables["catalog_changes"]), *before)
     )
     assert values(verdicts, "seq", "verdict") == sorted(expected.items())
+    first_run = verdicts.selectExpr("*", "1 AS run_no")
     for entity, table in zip(catalog.ENTITIES, before):
         replayed = [tuple(map(row.get, table.columns)) for _, row in sorted(stored[entity.name].items())]
-        assert values(catalog.apply_changes(entity, table, verdicts), *table.columns, by="id") == replayed
+        versions = catalog.extend_history(entity, catalog.first_versions(table), first_run)
+        assert values(versions.where("valid_to IS NULL"), *table.columns, by="id") == replayed
 
 
 def test_all_announcements_are_well_formed_and_none_is_published_twice(spark, messy_dir, out_dir):
@@ -101,7 +107,7 @@ def test_menu_documents_nest_full_rows_and_keep_empty_lists(spark, export, out_d
     )
     build_menus(spark, data_dir, out_dir)
     diner, shell = values(
-        Warehouse(spark, out_dir).snapshot("menus").read(), "categories", by="restaurant.name"
+        menu_table(Warehouse(spark, out_dir)).read(), "categories", by="restaurant.name"
     )
     assert shell == []
     assert [section["name"] for section in diner] == ["sold out", "mains"]
@@ -115,7 +121,7 @@ def test_a_huge_menu_is_one_document(spark, export, out_dir):
     names = [f"dish {number:05}" for number in range(10_001)]
     tables = {"restaurants": [rows.restaurant("diner")], "food_categories": [rows.category("mains")]}
     build_menus(spark, export(**tables, foods=map(rows.food, reversed(names))), out_dir)
-    ((mains,),) = values(Warehouse(spark, out_dir).snapshot("menus").read(), "categories")
+    ((mains,),) = values(menu_table(Warehouse(spark, out_dir)).read(), "categories")
     assert [dish["name"] for dish in mains["foods"]] == names
 
 
@@ -129,6 +135,7 @@ def test_a_refresh_carries_untouched_menus_over_and_can_be_repeated(spark, expor
     for _ in range(2):
         refreshed = refresh_menus(spark, data_dir, out_dir)
         assert values(refreshed, "restaurant_name", "rebuilt") == [("a2", True), ("b", False)]
+    assert [path.parent.name for path in Path(out_dir, "menus").glob("commit=[!0]/bucket=*")] == ["commit=1"]
 
 
 def test_a_deleted_food_also_leaves_the_menu_on_which_it_was_misfiled(spark, export):
@@ -141,3 +148,25 @@ def test_a_deleted_food_also_leaves_the_menu_on_which_it_was_misfiled(spark, exp
     )
     refreshed = values(refresh_menus(spark, data_dir), "restaurant_name", "food_name", "rebuilt")
     assert refreshed == [("diner", None, True), ("host", None, False)]
+
+
+def test_a_run_needs_only_its_own_changes_and_the_history_answers_for_the_past(spark, export, out_dir):
+    ids = {"owner_id": uid("owner"), "restaurant_id": uid("diner"), "category_id": uid("mains")}
+    steps = [("restaurant", "create", "diner"), ("category", "create", "mains")]
+    steps += [("food", op, "tea") for op in ("create", "update", "delete")]
+    log = numbered(*[{"entity": kind, "op": op, "target_id": uid(name), "name": name} for kind, op, name in steps])
+    log = [change | ids | {"price": change["seq"]} for change in log]
+    changes.apply_food_changes(spark, export(catalog_changes=log[:3]), out_dir)
+    versions = catalog_history(spark, export(catalog_changes=log[3:]), out_dir, cuts=[at(5)])
+    assert values(versions, "name", "version_no", "run_no", "valid_to", "price", "is_active") == [
+        ("diner", 1, 1, None, None, True),
+        ("mains", 1, 1, None, None, True),
+        ("tea", 1, 1, at(4), 3, True),
+        ("tea", 2, 2, at(5), 4, True),
+        ("tea", 3, 3, None, 4, False),
+    ]
+    without_changes = export(order_commands=numbered(rows.place("a", ("tea", 2), ts=at(3.5))))
+    assert values(catalog_as_of(spark, without_changes, out_dir, at(4)).dropna(subset="price"), "price") == [4]
+    assert values(place_orders_as_of_catalog(spark, without_changes, out_dir), "total_amount") == [6]
+    published = Warehouse(spark, out_dir).topic(MENU_TOPIC).records()
+    assert values(published, "revision", by="seq") == [0, 0, 0, 1, 2]

@@ -140,12 +140,10 @@ def test_decoding_writes_typed_tables_and_dead_letters(spark, export, out_dir):
     log = delivered(placed("a"), placed("a"), moved("a", "READY", 1), billed("a", 0), unknown, "{oops")
     decode_events(spark, export(event_log=log), out_dir)
 
-    def stored(name: str):
-        return Warehouse(spark, out_dir).snapshot(f"events/{name}").read()
-
+    stored = Warehouse(spark, out_dir).snapshot("events").read()
     assert [
-        values(stored(kind.label), "seq") for kind in ORDER_EVENTS + BILL_EVENTS
+        values(events.events_of(stored, kind), "seq") for kind in ORDER_EVENTS + BILL_EVENTS
     ] == [[1, 2], [3], [4], []]
-    assert values(stored("dead_letters"), "topic", "payload", "reason") == [
+    assert values(events.dead_letters(stored), "topic", "payload", "reason") == [
         ("order.events", "{oops", "BAD_JSON")
     ]

@@ -59,11 +59,14 @@ def test_in_a_replay_the_services_see_each_other(spark, export, out_dir):
     replay_all_services(spark, data_dir, out_dir)
     counts = dict(values(replay_all_services(spark, data_dir, out_dir), "name", "row_count"))
 
-    several = {"order.events": 2, "bill.events": 2, "order_facts": 3, "order_item_facts": 2, "bill_facts": 2}
+    # The logged order is caught up on, with its item, ticket and bill.
+    several = dict.fromkeys(["food_orders", "order_items", "kitchen_tickets", "bills", "order_item_facts"], 2)
+    several |= {"order.events": 2, "bill.events": 3, "order_facts": 3, "bill_facts": 3}
     assert len(counts) == 15
     assert counts == dict.fromkeys(counts, 1) | several
     warehouse = Warehouse(spark, out_dir)
-    assert values(warehouse.snapshot("food_orders").read(), "status", "total_amount") == [("ACCEPTED", 20)]
-    assert values(warehouse.snapshot("bills").read(), "status", "total_amount") == [("PAID", 22)]
-    assert values(warehouse.log("refused/early_commands").read(), "seq", "reason") == [(1, "NOT_FOUND")]
-    assert values(AnalyticsConsumer(warehouse).bill_facts.read(), "payment_method") == ["", "upi"]
+    orders, bills = warehouse.bucketed("food_orders", "id").read(), warehouse.bucketed("bills", "order_id").read()
+    assert values(orders, "status", "total_amount") == [("ACCEPTED", 20), ("PLACED", 5)]
+    assert values(bills, "status", "total_amount") == [("PAID", 22), ("PENDING", Decimal("5.50"))]
+    assert values(warehouse.refusals("order_commands"), "seq", "reason") == [(1, "NOT_FOUND")]
+    assert values(AnalyticsConsumer(warehouse).bill_facts.read(), "payment_method") == ["", "", "upi"]

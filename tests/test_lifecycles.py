@@ -78,14 +78,14 @@ def test_accepted_moves_are_stored_and_published_once(spark, export, out_dir):
     for _ in range(2):
         moves.order_lifecycle(spark, data_dir, out_dir)
     warehouse = Warehouse(spark, out_dir)
-    table, topic = warehouse.snapshot("food_orders").read(), warehouse.topic(ORDER_TOPIC).read()
+    table, topic = warehouse.bucketed("food_orders", "id").read(), warehouse.topic(ORDER_TOPIC).read()
     assert values(table, "status", "updated_at") == [("IN_PROGRESS", at(4)), ("PLACED", at(-1000))]
     assert values(topic, "msg_key") == [uid("a")] * 2
     assert values(events.status_updates(topic), "old_status", "new_status", by="seq") == [
         ("PLACED", "ACCEPTED"),
         ("ACCEPTED", "IN_PROGRESS"),
     ]
-    assert values(warehouse.log("refused/order_commands").read(), "seq") == [1, 3, 5]
+    assert values(warehouse.refusals("order_commands"), "seq") == [1, 3, 5]
 
 
 def test_only_known_customers_are_notified_and_only_once(spark, export, out_dir):
@@ -140,13 +140,13 @@ def test_settling_announces_payments_but_not_cancellations(spark, export, out_di
     younger_twin = rows.bill("a", id=uid("twin"), created_at=at(0))
     settle_bills(spark, export(bills=[rows.bill("a"), younger_twin], order_commands=commands), out_dir)
     warehouse = Warehouse(spark, out_dir)
-    bills = warehouse.snapshot("bills").read()
+    bills = warehouse.bucketed("bills", "order_id").read()
     assert values(bills, "status", "payment_method", "paid_at", "updated_at") == [
         ("CANCELLED", "card", at(1), at(3)),
         ("PENDING", None, None, at(-1000)),
     ]
     assert values(events.payments(warehouse.topic(BILL_TOPIC).read()), "payment_method") == ["card"]
-    assert values(warehouse.log("refused/bill_commands").read(), "reason") == ["ALREADY_PAID"]
+    assert values(warehouse.refusals("bill_commands"), "reason") == ["ALREADY_PAID"]
 
 
 def test_missing_bill_events_are_published_once_with_defaults(spark, export, out_dir):

@@ -59,14 +59,15 @@ def test_a_rerun_stores_and_publishes_only_what_is_new(spark, export, out_dir):
     jobs.place_orders(spark, data_dir, out_dir)
 
     warehouse = Warehouse(spark, out_dir)
-    stored, topic = warehouse.log("placed_orders").read(), warehouse.topic(ORDER_TOPIC).read()
-    assert values(stored, "id", "status", by="seq") == [(uid("a"), "PLACED"), (uid("c"), "PLACED")]
-    assert values(orders.item_rows(stored.where("seq = 1")), "line_no", "food_name", "food_description") == [
+    stored, topic = warehouse.bucketed("food_orders", "id").read(), warehouse.topic(ORDER_TOPIC).read()
+    assert values(stored, "id", "status", by="created_at") == [(uid("a"), "PLACED"), (uid("c"), "PLACED")]
+    items = orders.item_rows(stored.where(stored.id == uid("a")))
+    assert values(items, "line_no", "food_name", "food_description") == [
         (1, "soda", None),
         (2, "pizza", "thin"),
     ]
     assert values(topic, "msg_key") == values(events.placed_orders(topic), "order_id") == values(stored, "id")
-    assert values(warehouse.log("refused/order_requests").read(), "seq", "reason") == [(2, "EMPTY_ITEMS")]
+    assert values(warehouse.refusals("order_requests"), "seq", "reason") == [(2, "EMPTY_ITEMS")]
 
 
 def test_each_request_sees_the_catalog_of_its_own_moment(spark, export):

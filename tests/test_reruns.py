@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +17,7 @@ from platewise.plans.operations.moves import order_lifecycle
 from platewise.plans.operations.orders import catch_up_orders, place_orders
 from platewise.plans.operations.replay import database_change_set
 from platewise.plans.operations.schedule import scheduled_runs
+from platewise.plans.serving import listings, lookups
 from platewise.plans.state import Platform
 from platewise.schemas import SERVICE_TABLES
 from platewise.sources.warehouse import Warehouse
@@ -48,7 +50,7 @@ def test_a_stored_order_blocks_its_id_and_only_new_orders_are_published(spark, e
     verdicts = place_orders(spark, export(order_commands=later, foods=SOUP), out_dir)
     assert values(verdicts, "verdict", by="seq") == ["DUPLICATE_ORDER", "OK"]
     warehouse = Warehouse(spark, out_dir)
-    assert values(warehouse.log("refused/order_requests").read(), "seq", "reason") == [(2, "DUPLICATE_ORDER")]
+    assert values(warehouse.refusals("order_requests"), "seq", "reason") == [(2, "DUPLICATE_ORDER")]
     assert values(warehouse.topic(ORDER_TOPIC).scan([1]), "msg_key") == [uid("b")]
     assert values(place_orders(spark, export(order_commands=[first], foods=SOUP), out_dir), "verdict") == ["OK"]
 
@@ -78,6 +80,20 @@ def test_rows_from_the_log_become_current_and_can_be_settled(spark, export, out_
     assert platform.warehouse.topic(BILL_TOPIC).read().count() == 2
 
 
+def test_lookups_and_lists_read_what_other_jobs_wrote_and_change_nothing(spark, export, out_dir):
+    paths = [f"/api/orders/{uid('a')}", f"/api/billing/orders/{uid('logged')}"]
+    calls = [{"kind": "call", "http_method": "GET", "url_path": path, "user_id": uid("guest")} for path in paths]
+    place_orders(spark, export(order_commands=numbered(place("a", ("soup", 2))), foods=SOUP), out_dir)
+    stream_bills(spark, export(event_log=delivered(placed("logged"))), out_dir)
+    written, folders = set(Path(out_dir).rglob("*")), (export(access_log=numbered(*calls)), out_dir)
+    assert values(lookups.order_details(spark, *folders), "outcome", "food_name", "quantity") == [("OK", "soup", 2)]
+    assert values(lookups.lookup_bills(spark, *folders), "found", "status") == [(True, "PENDING")]
+    assert values(listings.user_orders(spark, *folders), "order_id") == [uid("a")]
+    overview = listings.customer_orders(spark, *folders, uid("guest"))
+    assert values(overview, "food_names", "bill_status") == [("soup", None)]
+    assert set(Path(out_dir).rglob("*")) == written
+
+
 def test_every_further_load_of_daily_revenue_equals_a_full_build(spark, export, out_dir):
     log = delivered(*[placed(name, ("soup", 1, price)) for name, price in zip("abac", "5791")])
     data_dir = export()
@@ -100,6 +116,16 @@ def test_a_late_event_adds_one_line_to_the_fact_export(spark, export, out_dir):
     ]
 
 
+def test_a_further_export_reads_no_old_event_and_withdraws_a_displaced_line(spark, export, out_dir):
+    first, repeat = delivered(placed("a", ("soup", 1, "5.00")), placed("a", ("tea", 1, "2.00")))
+    data_dir = export(event_log=[repeat])
+    export_fact_tables(spark, data_dir, out_dir)
+    Path(data_dir, "event_log.parquet", "part-0.parquet").write_text("Made unreadable by the test.")
+    add_file(data_dir, "event_log", [first])
+    assert values(export_fact_tables(spark, data_dir, out_dir), "amount", "detail") == [(5, ""), (5, "soup")]
+    assert values(spark.read.json(f"{out_dir}/ndjson/order_item_facts/_withdrawn/commit=1"), "food_name") == ["tea"]
+
+
 def test_scheduled_runs_carry_codes_accounts_and_orders_over(spark, export, out_dir):
     data_dir = export(
         foods=SOUP,
@@ -160,4 +186,4 @@ def test_the_stored_changes_turn_the_export_into_the_replayed_tables(spark, mess
         stored = spark.read.parquet(f"{out_dir}/change_sets/version-1/{name}")
         in_turn = [row for table in (platform.export.read(name), stored) for row in values(table, *schema.columns)]
         applied = {row[0]: row for row in in_turn}
-        assert sorted(applied.values()) == values(platform.warehouse.snapshot(name).read(), *schema.columns)
+        assert sorted(applied.values()) == values(platform.current(name), *schema.columns)

@@ -28,7 +28,7 @@ from tests.messy_platform import messy_tables
 from tests.rows import add_file, at, delivered, frame, moved, placed, uid, values, write_tables
 
 STREAMS = {name: job for name, job in folder_jobs().items() if name.startswith("stream_")}
-LOG_NAMES = ("event_log", "order_commands", "access_log")
+LOG_NAMES = ("event_log", "order_commands", "followup_commands", "access_log")
 
 
 @pytest.fixture(scope="module")
@@ -168,6 +168,29 @@ def test_commands_in_order_build_on_the_stored_state_even_after_a_stop(spark, ex
     assert values(consumer.outbox(), "seq", "old_status") == [(1, None), (2, "PLACED"), (3, "ACCEPTED")]
 
 
+def test_later_batches_get_their_targets_from_the_state_store_alone(spark, export, out_dir, monkeypatch):
+    monkeypatch.setattr(changes, "COMMITS_PER_MERGE", 16)
+    log = rows.numbered(
+        *[rows.command("order_status", "a", new_status=status) for status in ("ACCEPTED", "IN_PROGRESS")],
+        rows.command("pay", "a", payment_method="cash"),
+    )
+    data_dir = export(order_commands=log[:1], food_orders=[rows.order("a")], bills=[rows.bill("a")])
+    jobs.stream_lifecycles(spark, data_dir, out_dir)
+    for file in [*Path(data_dir).rglob("part-*"), *Path(out_dir, "live/lifecycles/states").rglob("part-*")]:
+        file.write_text("Made unreadable by the test.")
+    add_file(data_dir, "order_commands", log[1:])
+
+    consumer = LifecycleConsumer(Warehouse(spark, out_dir), Export(spark, data_dir))
+    running = consumer.start(Export(spark, data_dir).stream("order_commands"), Pace(interval="0 seconds"))
+    running.processAllAvailable()
+    running.stop()
+    assert values(consumer.outbox(), "old_status", "total_amount", by="seq") == [
+        ("PLACED", None),
+        ("ACCEPTED", None),
+        (None, 11),
+    ]
+
+
 def test_a_running_stream_takes_new_files_and_is_stopped_when_another_fails(
     spark, export, out_dir, lose_commit
 ):
