@@ -88,12 +88,10 @@ class StoredCatalog:
         changes = new.unionByName(reopened.drop("verdict"))
 
         def rows_before(entity: Entity) -> DataFrame:
-            created = catalog.accepted_changes(reopened, entity).where("op = 'create'")
-            named = self.platform.table(entity.table).find(catalog.named_ids(changes, entity))
-            return named.join(created, "id", "anti")
+            named = self.platform.table(entity.table).around(catalog.named_ids(changes, entity))
+            return named.join(catalog.accepted_changes(reopened, entity).where("op = 'create'"), "id", "anti")
 
-        tables = concurrently(self.platform.spark, *[partial(rows_before, entity) for entity in ENTITIES])
-        return catalog.judge_changes(changes, *tables)
+        return catalog.judge_changes(changes, *map(rows_before, ENTITIES))
 
     def _store(self, entity: Entity, revision: Revision) -> None:
         history, revised = self.history(entity), catalog.accepted_changes(revision.changes, entity)

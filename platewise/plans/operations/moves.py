@@ -112,7 +112,7 @@ def carry_out(platform: Platform, target: Target, log: DataFrame, placements: Da
     table = platform.table(target.table)
 
     def judge(new: DataFrame, reopened: DataFrame) -> DataFrame:
-        rows = table.find(new.selectExpr(f"target_id AS {target.named_by}"))
+        rows = table.around(new.selectExpr(f"target_id AS {target.named_by}"))
         return commands.judge_onward(target, new, reopened, rows)
 
     def store(revision: Revision) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.domain import ORDER_TOPIC
+from platewise.functions.rules import is_accepted
 from platewise.operators import commands, events, kitchen, orders
 from platewise.operators.catalog import FOOD
 from platewise.operators.commands import ORDERS, Target
@@ -16,7 +17,7 @@ from platewise.operators.event_types import ORDER_PLACED
 from platewise.operators.keyed import stacked
 from platewise.plans.catalog.history import StoredCatalog
 from platewise.plans.state import Platform
-from platewise.session import concurrently, materialize
+from platewise.session import materialize
 from platewise.sources.export import Export
 from platewise.sources.journal import Journal, Revision
 from platewise.sources.warehouse import Warehouse
@@ -126,15 +127,12 @@ def place(
     from a later request.
     """
 
-    def check(new: DataFrame) -> DataFrame:
-        lines = price(new) if price else orders.price_lines(new, platform.table("foods").find(_food_ids(new)))
-        return orders.check_requests(new, lines, max_quantity)
-
     def judge(new: DataFrame, reopened: DataFrame) -> DataFrame:
-        checked, stored = concurrently(
-            platform.spark, lambda: check(new), lambda: platform.find(ORDERS.table, new, id="order_id")
-        )
-        taken = stored.join(orders.accepted_orders(reopened), "id", "anti")
+        requests = orders.order_requests(new.withColumnRenamed("order_id", "target_id"))
+        lines = price(requests) if price else orders.price_lines(requests, platform.table("foods").find(_food_ids(new)))
+        checked = orders.check_requests(requests, lines, max_quantity)
+        stored = platform.table(ORDERS.table).around(new.selectExpr("order_id AS id"))
+        taken = stored.join(reopened.where(is_accepted()).selectExpr("order_id AS id"), "id", "anti")
         return orders.grant_ids(checked.unionByName(reopened.select(*checked.columns)), taken)
 
     def store(revision: Revision) -> None:
@@ -145,7 +143,8 @@ def place(
         messages = [orders.placement_messages(orders.accepted_orders(rows)) for rows in revision.turned()]
         platform.warehouse.publish(ORDER_TOPIC, *messages)
 
-    return placement_journal(platform).process(orders.order_requests(log), judge, table=store, topic=announce)
+    own = log.where("kind = 'place'").withColumnRenamed("target_id", "order_id")
+    return placement_journal(platform).process(own, judge, table=store, topic=announce)
 
 
 def store_placed(platform: Platform, target: Target, due: DataFrame, displaced: DataFrame) -> None:

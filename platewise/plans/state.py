@@ -80,6 +80,9 @@ class _ConsumedTable:
     def find(self, values: DataFrame) -> DataFrame:
         return self._extended(self.table.find(values), Keys(values).pick(self.added))
 
+    def around(self, values: DataFrame) -> DataFrame:
+        return self.find(values)
+
     def merge(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         theirs = Keys(keys.select(self.table.key)).pick(self.added)
         self.table.merge(keys, lambda rows: change(self._extended(rows, theirs)))

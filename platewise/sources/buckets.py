@@ -48,6 +48,10 @@ class BucketedTable(Table):
         keys = Keys(values, self._bucket(len(everywhere)))
         return keys.pick(self._rows(index, keys.places))
 
+    def around(self, values: DataFrame) -> DataFrame:
+        """At least what ``find`` gives, for a job that goes on to merge: a first merge reads all rows anyway."""
+        return self.find(values) if self.commits() else self.read()
+
     def merge(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the buckets of these keys with what ``change`` makes of their rows. It may alter only these keys."""
         index = self._index()
