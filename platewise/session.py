@@ -12,6 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -24,6 +25,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Every batch of a stream needs the same generated classes, more of them than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # With large rows, the batches in flight to Python would by default take much of an executor's memory.
+    ARROW_BATCH_SETTING: str(2 << 20),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
