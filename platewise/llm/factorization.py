@@ -1,14 +1,16 @@
-"""A second-order factorization machine for yes-or-no labels (Rendle, 2010)."""
+"""A second-order factorization machine for yes-or-no labels (Rendle, 2010), over very many sparse features."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from platewise.llm.arrays import unroll
 
-BLOCK_ROWS = 256
+BLOCK_ROWS = 32
 
 
 @dataclass(frozen=True)
@@ -23,12 +25,12 @@ class SparseRows:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
-    def dense(self, rows: np.ndarray) -> np.ndarray:
-        owners, places = unroll(self.bounds[rows + 1] - self.bounds[rows])
-        cells = self.bounds[rows][owners] + places
-        block = np.zeros((len(rows), self.width), np.float32)
-        block[owners, self.columns[cells]] = self.values[cells]
-        return block
+    def dense(self) -> tuple[np.ndarray, np.ndarray]:
+        """The columns that are in use, and the rows within just these."""
+        used = pa.array(self.columns).dictionary_encode()
+        block = np.zeros((len(self), len(used.dictionary)), np.float32)
+        block[unroll(np.diff(self.bounds))[0], used.indices.to_numpy()] = self.values
+        return used.dictionary.to_numpy(), block
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,8 @@ class FactorizationMachine:
     """Log-odds as a bias, a weight per feature and, for each pair of features, the product of their factors.
 
     Pairs are divided by the row's squared length: the more a text says, the less likely it is that two of
-    its terms are about each other. Single features count in full however long the row is.
+    its terms are about each other. Single features count in full however long the row is. If there are fewer
+    rows of factors than features, features share them in turn.
     """
 
     bias: np.ndarray
@@ -45,22 +48,24 @@ class FactorizationMachine:
 
     def probabilities(self, rows: SparseRows) -> np.ndarray:
         """Each row's probability, which does not depend on the rows beside it."""
-        owners, _ = unroll(np.diff(rows.bounds))
+        filled = np.flatnonzero(np.diff(rows.bounds))
 
         def totals(cells: np.ndarray) -> np.ndarray:
-            return np.bincount(owners, cells, len(rows))
+            sums = np.zeros((len(rows), *cells.shape[1:]))
+            sums[filled] = np.add.reduceat(cells, rows.bounds[filled], dtype=np.float64)
+            return sums
 
-        loadings = (factor[rows.columns] * rows.values for factor in self.factors.T)
-        pairs = sum(totals(loading) ** 2 - totals(loading**2) for loading in loadings) / 2
+        loadings = self.factors.take(rows.columns % len(self.factors), axis=0) * rows.values[:, None]
+        pairs = (totals(loadings) ** 2 - totals(loadings**2)).sum(1) / 2
         singles = totals(self.weights[rows.columns] * rows.values)
         return _logistic(self.bias + singles + pairs / np.maximum(totals(rows.values**2), 1))
 
     def loss_gradients(self, block: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-        """The gradients of the mean log loss over dense rows, for the bias, the weights and the factors."""
+        """The gradients of the summed log loss of dense rows, for the bias, the weights and the factors."""
         squares, sums = block**2, block @ self.factors
         lengths = np.maximum(squares.sum(1), 1)
-        pairs = ((sums**2).sum(1) - squares @ (self.factors**2).sum(1)) / 2
-        errors = (_logistic(self.bias + block @ self.weights + pairs / lengths) - labels) / len(labels)
+        pairs = ((sums**2).sum(1) - squares @ _squared_norms(self.factors)) / 2
+        errors = _logistic(self.bias + block @ self.weights + pairs / lengths) - labels
         diluted = errors / lengths
         by_factor = block.T @ (diluted[:, None] * sums) - (diluted @ squares)[:, None] * self.factors
         return [errors.sum(keepdims=True), errors @ block, by_factor]
@@ -68,43 +73,84 @@ class FactorizationMachine:
 
 @dataclass(frozen=True)
 class Training:
-    """Adam on random blocks of rows, with a rate that falls to zero.
+    """Adaptive gradient steps on shuffled blocks of rows. A step touches only the features that its block has.
 
-    The penalties are in units of one row's loss. The lasso leaves a weight only to the features that
-    several rows need, so that the many harmless terms of a long text do not add up.
+    The rows are passed over until ``visits`` of them have been seen, within the range of ``passes``. The
+    penalties are in units of one row's loss. A weight learns slowly unless a G-test finds well over ``evidence`` that
+    its feature goes with the label, so that the many harmless terms of a long text do not add up. Factors need no
+    such evidence, because a feature can matter in pairs without leaning either way itself. They learn at half
+    their rate in a feature of ``support`` rows, so that rare ones do not learn the labels by heart.
     """
 
     rank: int = 8
-    steps: int = 1000
-    rate: float = 0.1
+    factor_rows: int = 1 << 18
+    visits: int = 24_000
+    passes: tuple[int, int] = (2, 20)
+    rate: float = 1.0
+    factor_rate: float = 2.0
+    evidence: float = 20.0
+    support: float = 100.0
     lasso: float = 0.2
-    ridge: float = 0.01
-    factor_ridge: float = 0.3
+    factor_ridge: float = 0.03
     seed: int = 0
 
-    def fit(self, rows: SparseRows, labels: np.ndarray) -> FactorizationMachine:
-        """Without features, or without both labels, the model gives every row the smoothed share of yes."""
-        random = np.random.default_rng(self.seed)
-        labels = labels.astype(np.float32)
+    def fit(self, take: Callable[[np.ndarray], SparseRows], labels: np.ndarray, width: int) -> FactorizationMachine:
+        """Fit the rows that ``take`` gives by number. Without both labels, all get the smoothed share of yes."""
+        random, labels = np.random.default_rng(self.seed), labels.astype(np.float32)
         bias = np.log([(labels.sum() + 0.5) / (len(labels) - labels.sum() + 1)], dtype=np.float32)
-        weights, factors = np.zeros(rows.width, np.float32), np.zeros((rows.width, self.rank), np.float32)
-        model = FactorizationMachine(bias, weights, factors)
-        if rows.width == 0 or len(np.unique(labels)) < 2:
-            return model
-
-        factors += random.normal(scale=0.1, size=factors.shape)
-        moments = [np.zeros((2, *parameter.shape), np.float32) for parameter in (bias, weights, factors)]
-        for step in range(1, self.steps + 1):
-            drawn = random.choice(len(rows), min(BLOCK_ROWS, len(rows)), replace=False)
-            gradients = model.loss_gradients(rows.dense(drawn), labels[drawn])
-            gradients[1] += (self.lasso * np.sign(weights) + self.ridge * weights) / len(rows)
-            gradients[2] += self.factor_ridge * factors / len(rows)
-            pace = self.rate * (1 - step / self.steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-            for parameter, gradient, (mean, power) in zip((bias, weights, factors), gradients, moments):
-                mean += 0.1 * (gradient - mean)
-                power += 0.01 * (gradient**2 - power)
-                parameter -= pace * mean / (np.sqrt(power) + 1e-6)
-        return model
+        weights = np.zeros(width, np.float32)
+        if len(np.unique(labels)) < 2:
+            return FactorizationMachine(bias, weights, np.zeros((1, self.rank), np.float32))
+
+        factors = 0.1 * random.standard_normal((self.factor_rows, self.rank), np.float32)
+        frequencies, paces = self._paces(take, labels, width)
+        bias_power, weight_powers = 1.0, np.ones(width, np.float32)
+        factor_powers = np.zeros(len(factors), np.float32)
+        passes = np.clip(self.visits // len(labels), *self.passes)
+        order = np.concatenate([random.permutation(len(labels)) for _ in range(passes)])
+        for drawn in _blocks(order):
+            columns, block = take(drawn).dense()
+            homes, shares = columns % len(factors), (block > 0).sum(0, np.float32) / frequencies[columns]
+            part = FactorizationMachine(bias, weights[columns], factors.take(homes, axis=0))
+            by_bias, by_weight, by_factor = part.loss_gradients(block, labels[drawn])
+
+            bias_power += by_bias**2
+            bias -= self.rate * by_bias / np.sqrt(bias_power)
+            weight_powers[columns] += by_weight**2
+            steps = paces[columns] / np.sqrt(weight_powers[columns])
+            moved = part.weights - steps * by_weight
+            weights[columns] = np.sign(moved) * np.maximum(np.abs(moved) - steps * shares * self.lasso, 0)
+            factor_powers[homes] = 0.9 * factor_powers[homes] + _squared_norms(by_factor)
+            supported = self.factor_rate / (1 + self.support / frequencies[columns])
+            steps = (supported / np.sqrt(factor_powers[homes] + 0.1))[:, None]
+            factors[homes] = (part.factors - steps * by_factor) / (1 + steps * shares[:, None] * self.factor_ridge)
+        return FactorizationMachine(bias, weights, factors)
+
+    def _paces(self, take: Callable, labels: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """In how many rows each feature occurs, and the learning rate of its weight."""
+        counts, paces = np.zeros((2, width), np.float32), np.zeros(width, np.float32)
+        for label, tally in enumerate(counts):
+            for drawn in _blocks(np.flatnonzero(labels == label)):
+                np.add.at(tally, take(drawn).columns, np.float32(1))
+        totals = np.bincount(labels.astype(int))[:, None]
+        for seen in np.array_split(np.flatnonzero(counts.any(0)), 64):
+            present = counts[:, seen]
+            g_test = 2 * (_log_likelihood(present) + _log_likelihood(totals - present) - _log_likelihood(totals))
+            paces[seen] = self.rate * (g_test / (g_test + self.evidence)) ** 2
+        return counts.sum(0), paces
+
+
+def _blocks(rows: np.ndarray) -> list[np.ndarray]:
+    return np.split(rows, range(BLOCK_ROWS, len(rows), BLOCK_ROWS))
+
+
+def _log_likelihood(counts: np.ndarray) -> np.ndarray:
+    """Of so many rows with each label, under their own shares."""
+    return (counts * np.log(np.maximum(counts, 1) / np.maximum(counts.sum(0), 1))).sum(0)
+
+
+def _squared_norms(rows: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", rows, rows)
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:

@@ -2,14 +2,13 @@
 
 A term is a lower-cased word or the stem of a longer word, so inflections that training never saw still
 count. Beside a weight per term, the model learns what pairs mean together, such as an insult and the name
-of a group, each of which may be harmless alone.
+of a group, each of which may be harmless alone. Every term is hashed into a table of fixed size; none is left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,53 +16,47 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.llm.arrays import bounds_of, lists, look_up, mix, unroll
+from platewise.llm.arrays import bounds_of, lists, mix, unroll
 from platewise.llm.factorization import FactorizationMachine, SparseRows, Training
 from platewise.llm.frames import or_empty, per_text
 from platewise.llm.words import Words
-from platewise.session import materialize
 
 THRESHOLD = 0.5
 STEM_BYTES = range(3, 13)
 # A term's value grows with its count up to here, so that repetition alone cannot outweigh everything else.
 SATURATING_COUNT = 3
-# One in this many terms is chosen for being common: it may matter in pairs without leaning either way itself.
-COMMON_TERM_SHARE = 16
+TERM_SLOTS = 1 << 22
 
 _WORD_BYTES = np.array([byte >= 0x80 or bytes([byte]).isalnum() for byte in range(256)])
 # The Latin-1, general and CJK punctuation blocks.
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
-_SIEVE_SIZE = 1 << 18
+# A tally holds a slot, and in its lowest bits how often the text has it.
+_COUNT_BITS = SATURATING_COUNT.bit_length()
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the known terms, and a machine with one feature for each."""
+    """A machine with one feature for each of the ``TERM_SLOTS``."""
 
-    terms: np.ndarray
     machine: FactorizationMachine
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is toxic. Null counts as empty, which gets the model's bias."""
 
         def probabilities(texts: pa.Array) -> pa.Array:
-            return pa.array(self.machine.probabilities(_features(self.terms, texts)), pa.float64())
+            return pa.array(self.machine.probabilities(_features(*_tallies(texts))), pa.float64())
 
         return per_text(probabilities, "double")(text)
 
 
 def train_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_rows: int = 30_000,
-    max_terms: int = 2048,
-    training: Training = Training(),
+    docs: DataFrame, labels: DataFrame, max_rows: int = 30_000, training: Training = Training()
 ) -> ToxicityModel:
     """Fit a model to the texts of ``docs`` and the column ``toxic`` of ``labels``, matched by ``doc_id``.
 
-    At most ``max_rows`` labelled documents, drawn by a hash of their id, and ``max_terms`` terms are used,
-    which bounds what is gathered for the fit. Null ids and labels are ignored. Equal texts count once, as
-    toxic if any of their labels says so. With nothing to learn from, all texts score below ``THRESHOLD``.
+    At most ``max_rows`` labelled documents, drawn by a hash of their id, are used, which bounds what is
+    gathered for the fit. Null ids and labels are ignored. Equal texts count once, as toxic if any of their labels
+    says so. With nothing to learn from, all texts score below ``THRESHOLD``.
     """
     drawn = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
@@ -71,23 +64,22 @@ def train_toxicity(
         .orderBy(F.xxhash64("doc_id"), "toxic")
         .limit(max_rows)
     )
-    examples = materialize(
+    examples = (
         docs.select("doc_id", or_empty("text").alias("text"))
         .join(F.broadcast(drawn), "doc_id")
         .groupBy("text")
         .agg(F.bool_or("toxic").alias("toxic"))
     )
-    terms = _choose_terms(examples, max_terms)
-    encode = per_text(partial(_feature_lists, terms), "struct<columns: array<int>, values: array<float>>")
-    table = (
-        examples.select(F.xxhash64("text").alias("order"), "toxic", encode("text").alias("features"))
-        .toArrow()
-        .sort_by("order")
-    )
-    columns, values = table["features"].combine_chunks().flatten()
-    bounds = bounds_of(pc.list_value_length(columns).to_numpy())
-    rows = SparseRows(bounds, columns.flatten().to_numpy(), values.flatten().to_numpy(), len(terms))
-    return ToxicityModel(terms, training.fit(rows, table["toxic"].to_numpy()))
+    encode = per_text(lambda texts: lists(*_tallies(texts)), "array<int>")
+    table = examples.select(F.xxhash64("text").alias("order"), "toxic", encode("text").alias("tallies")).toArrow()
+    order = np.argsort(table["order"].to_numpy())
+    tallies = [row.values.to_numpy() for row in table["tallies"]]
+
+    def take(rows: np.ndarray) -> SparseRows:
+        drawn = [tallies[row] for row in order[rows]]
+        return _features(np.concatenate(drawn), bounds_of(list(map(len, drawn))))
+
+    return ToxicityModel(training.fit(take, table["toxic"].to_numpy()[order], TERM_SLOTS))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -105,28 +97,6 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.where(model.score("text") < THRESHOLD)
 
 
-def _choose_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """Of the terms in two or more examples, the commonest and those most tied to the label by a G-test."""
-    total, toxic_total = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    if toxic_total in (0, total):
-        return np.zeros(0, np.uint64)
-    counts = materialize(
-        examples.select("toxic", F.explode_outer(per_text(_distinct_terms, "array<long>")("text")).alias("term"))
-        .groupBy("term")
-        .agg(F.count("term").alias("texts"), F.count_if("toxic").alias("toxic"))
-        .where("texts > 1")
-    )
-
-    def log_likelihood(toxic: Column, texts: Column) -> Column:
-        return sum(F.when(part > 0, part * F.log(part / texts)).otherwise(0) for part in (toxic, texts - toxic))
-
-    toxic, texts = F.col("toxic"), F.col("texts")
-    association = log_likelihood(toxic, texts) + log_likelihood(toxic_total - toxic, total - texts)
-    common = counts.orderBy(texts.desc(), "term").take(max_terms // COMMON_TERM_SHARE)
-    telling = counts.orderBy(association.desc(), "term").take(max_terms - len(common))
-    return np.unique(np.array([row.term for row in common + telling], np.int64).view(np.uint64))
-
-
 def _occurrences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The text and the hash of every word, and then of every stem, one length at a time."""
     words = Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " "), _WORD_BYTES)
@@ -137,29 +107,14 @@ def _occurrences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield owners[longer], mix(words.hash_ranges(words.starts[longer], np.full(len(longer), size)))
 
 
-def _distinct_terms(texts: pa.Array) -> pa.Array:
-    owners, terms = map(np.concatenate, zip(*_occurrences(texts)))
-    bounds = bounds_of(np.bincount(owners, minlength=len(texts)))
-    by_text = np.split(terms[np.argsort(owners, kind="stable")].view(np.int64), bounds[1:-1])
-    return pa.array(map(np.unique, by_text), pa.list_(pa.int64()))
-
-
-def _features(terms: np.ndarray, texts: pa.Array) -> SparseRows:
-    # Most occurrences are of unknown terms, and a table of low bits turns these away without a search.
-    sieve, low_bits = np.zeros(_SIEVE_SIZE, bool), np.uint64(_SIEVE_SIZE - 1)
-    sieve[terms & low_bits] = True
-    hits = []
-    for owners, hashes in _occurrences(texts):
-        passed = np.flatnonzero(sieve[hashes & low_bits])
-        columns = look_up(terms, hashes[passed])
-        hits.append((owners[passed] << 32 | columns)[columns >= 0])
-    cells, counts = np.unique(np.concatenate(hits), return_counts=True)
-    bounds = np.searchsorted(cells >> 32, np.arange(len(texts) + 1))
-    values = np.log2(1 + np.minimum(counts, SATURATING_COUNT), dtype=np.float32)
-    return SparseRows(bounds, cells.astype(np.int32), values, len(terms))
-
-
-def _feature_lists(terms: np.ndarray, texts: pa.Array) -> pa.Array:
-    rows = _features(terms, texts)
-    fields = [lists(rows.columns, rows.bounds), lists(rows.values, rows.bounds)]
-    return pa.StructArray.from_arrays(fields, ["columns", "values"])
+def _tallies(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A tally for each slot that a text's terms fall into, and where each text's tallies begin."""
+    found = [owners * TERM_SLOTS + hashes.view(np.int64) % TERM_SLOTS for owners, hashes in _occurrences(texts)]
+    cells, counts = np.unique(np.concatenate(found), return_counts=True)
+    tallies = cells % TERM_SLOTS << _COUNT_BITS | np.minimum(counts, SATURATING_COUNT)
+    return tallies.astype(np.int32), cells.searchsorted(np.arange(len(texts) + 1) * TERM_SLOTS)
+
+
+def _features(tallies: np.ndarray, bounds: np.ndarray) -> SparseRows:
+    counts = tallies & (1 << _COUNT_BITS) - 1
+    return SparseRows(bounds, tallies >> _COUNT_BITS, np.log2(1 + counts, dtype=np.float32), TERM_SLOTS)

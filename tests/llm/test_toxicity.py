@@ -40,6 +40,23 @@ def test_pairs_of_terms_are_learnt_where_added_weights_fail(spark):
     assert held_out_accuracy(spark, examples, training=Training(rank=0)) < 0.8
 
 
+def test_pairs_in_a_few_texts_are_learnt_among_tens_of_thousands_of_other_terms(spark):
+    # Made up: a seventh of the texts have a pair, and half of the others one of many insults.
+    pairs, chance = {"rotten elves": 1, "rotten apples": 0, "sweet elves": 0, "sweet apples": 1}, random.Random(0)
+    endings = [chance.choice(list(pairs) if n % 7 == 0 else ["", f"bad{chance.randrange(200)}"]) for n in range(5000)]
+    toxic = [pairs.get(ending, int(ending != "")) for ending in endings]
+    docs = documents(spark, [(n, " ".join([*prose(n, 30, 40_000), ending])) for n, ending in enumerate(endings)])
+    model = train_toxicity(docs, labels(spark, enumerate(toxic)).where("doc_id % 5 > 0"))
+    held_out = score_toxicity(docs.where("doc_id % 35 = 0"), model).collect()
+    assert np.mean([row.predicted == toxic[row.doc_id] for row in held_out]) > 0.95
+
+
+def test_no_more_labelled_rows_than_allowed_are_learnt_from(spark):
+    docs = documents(spark, [(n, f"text {n}") for n in range(50)])
+    model = train_toxicity(docs, labels(spark, [(n, 0) for n in range(50)]), max_rows=9)
+    assert score_toxicity(docs, model).first().score == pytest.approx(0.5 / 10.5)
+
+
 def test_scores_and_gradients_follow_the_definition():
     chance = np.random.default_rng(0)
     block, wanted = chance.random((1, 5)) + 1, np.ones(1)
