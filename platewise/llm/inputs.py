@@ -6,26 +6,24 @@ An input folder holds ``documents``, ``labels``, ``embeddings`` and ``conversati
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.llm.byte_pairs import ByteRanks
-from platewise.llm.mixing import Source
 from platewise.llm.tokenization import Vocabulary
 from platewise.llm.toxicity import ToxicityModel, train_toxicity
+from platewise.session import ARROW_BATCH_SETTING, SETTINGS
 
-# Documents are large rows. At Spark's default, the batches in flight would take much of an executor's memory.
-ARROW_BATCH_BYTES = 2 << 20
 VOCABULARY_FILE = "byte_bpe_50k.json"
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of the input folder. From here on the session's Arrow batches hold ``ARROW_BATCH_BYTES``."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    """A table of the input folder. A session that has chosen no size for Arrow batches gets the recommended one."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, SETTINGS[ARROW_BATCH_SETTING])
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -35,9 +33,9 @@ def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     return train_toxicity(read_table(spark, folder, "documents"), labels)
 
 
-def rotating_weights(sources: Sequence[Source]) -> list[int]:
+def rotating_weights(place: Column) -> Column:
     """1, 2, 3, 1, 2, 3 and so on along the sorted sources."""
-    return [place % 3 + 1 for place in range(len(sources))]
+    return place % 3 + 1
 
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:

@@ -3,34 +3,32 @@
 Among all sampling rates that give each source its target number of words, the mix takes those closest in
 relative entropy to using every document once. They have the form ``min(max_copies, exp(tilt * size))``,
 and each source's tilt minimises a convex dual whose gradient is the surplus of words. Every Newton step
-sums that gradient and its slope across the cluster; only a few numbers per source are gathered.
+sums that gradient and its slope across the cluster. Targets and tilts stay in a table, so sources may be as many
+as hosts.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.frames import broadcast_if_small, packed, unpacked, word_count
 from platewise.operators.keyed import join_skewed
-from platewise.operators.sequences import with_position
+from platewise.operators.sequences import RunningSum, with_position, with_running
 from platewise.session import materialize, stored
 
-MAX_SOURCES = 100_000
 MAX_NEWTON_STEPS = 100
 
 Source = str | None
-Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
+Weights = Mapping[Source, float] | Callable[[Column], Column]
 
 # Rates are added up in integers of this many parts, so no result depends on the order of a sum.
 _PARTS = 1 << 20
 _TIERS_PER_DOUBLING = 16
-_CELLS_PER_TASK = 10_000
 _IDENTITY = ["doc_id", "source", "text_hash"]
 
 
@@ -39,9 +37,9 @@ def plan_mix(
 ) -> DataFrame:
     """For every row ``doc_id``, ``source``, ``size`` in words, ``source_size``, ``target``, ``rate``, ``copies``.
 
-    ``weights`` maps sources to weights, 0 if missing, or is a function from the sources, sorted by code point
-    with null last, to their weights. The sources share ``budget`` times all words. None is asked for more
-    than ``max_copies`` times its own; the excess goes to the others by weight. Copies are the rate
+    ``weights`` maps sources to weights, 0 if missing, or works a weight out from a column with each source's place,
+    from 0, in code point order with null last. The sources share ``budget`` times all words. None is asked for
+    more than ``max_copies`` times its own; the excess goes to the others by weight. Copies are the rate
     rounded down or up, with short documents making up for the rounding of long ones. Reruns agree.
 
     The tilt drops or repeats long documents before short ones. With ``by_length`` off, entropy is counted per
@@ -49,7 +47,7 @@ def plan_mix(
 
     Null is a source like any other. A null or empty text has size 0 and stays once unless its source has no
     weight. Rows equal in id, source and text get equal copies, which can add to the miss; ids may be null.
-    Other columns are ignored, an empty table gives an empty plan, and over ``MAX_SOURCES`` sources raise.
+    Other columns are ignored, and an empty table gives an empty plan.
     """
     plan = _plan(docs, weights, budget, max_copies, by_length)
     return _repeated(plan, "rows").drop("rows", "text_hash")
@@ -66,46 +64,23 @@ def mix_sources(
     return unpacked(_repeated(counted, "copies"))
 
 
-def share_out(total: float, weights: Sequence[float], ceilings: Sequence[float]) -> list[float]:
-    """Split ``total`` by weight, sharing what exceeds a ceiling among the others until none is above its own."""
-    if any(not 0 <= weight < math.inf for weight in weights):
+def share_out(sources: DataFrame, total: float) -> DataFrame:
+    """Add a ``target`` to stored rows with a ``number``, a ``weight`` and a ``ceiling``.
+
+    ``total`` is split by weight, and what exceeds a ceiling is shared among the others until none is above its own.
+    Capping the sources one by one, the fullest first, raises the others' share for just as long as that is needed.
+    So the final share per weight is the greatest along this order, which running sums give.
+    """
+    is_valid = (F.col("weight") >= 0) & (F.col("weight") < math.inf)
+    if not sources.where(~is_valid | F.isnull("weight")).isEmpty():
         raise ValueError("Weights must be finite and not negative.")
-    shares, open_weight = [0.0] * len(weights), sum(weights)
-    weighted = [number for number, weight in enumerate(weights) if weight]
-    for number in sorted(weighted, key=lambda number: ceilings[number] / weights[number]):
-        shares[number] = float(min(ceilings[number], total * weights[number] / open_weight))
-        if shares[number] == ceilings[number]:
-            total, open_weight = total - ceilings[number], open_weight - weights[number]
-    return shares
-
-
-@dataclass
-class _Dual:
-    """One source's tilt, and the bracket known to hold the tilt that meets its target."""
-
-    target: float
-    tilt: float = 0.0
-    low: float = -math.inf
-    high: float = math.inf
-
-    def advance(self, capped: float, free: float, slope: float) -> bool:
-        """Step from the words expected at and below the cap, and the latter's slope. False once on target.
-
-        The step is taken on the logarithm, which is nearly straight, and bisects if it leaves the bracket.
-        """
-        if math.isclose(capped + free, self.target, rel_tol=1e-7):
-            return False
-        if capped + free < self.target:
-            self.low = self.tilt
-        else:
-            self.high = self.tilt
-        if free > 0 and self.target > capped:
-            self.tilt += math.log((self.target - capped) / free) * free / slope
-        if not self.low < self.tilt < self.high:
-            self.tilt = (self.low + self.high) / 2
-        # Dropping the last digits hides the order in which the tasks' sums were added.
-        self.tilt = float(f"{self.tilt:.9e}")
-        return True
+    weighted = sources.where("weight > 0").withColumn("all", F.lit(0))
+    roomiest_first = [(-F.col("ceiling") / F.col("weight")).alias("fullness"), "number"]
+    sums = {"open_weight": RunningSum(F.col("weight")), "open_room": RunningSum(F.col("ceiling"))}
+    left = float(total) - (weighted.agg(F.sum("ceiling")).scalar() - F.col("open_room"))
+    options = with_running(weighted, "all", roomiest_first, **sums).select(left.alias("left"), "open_weight")
+    rest, open_weight = options.orderBy(F.desc(F.col("left") / F.col("open_weight")), "left").first() or (0.0, 1.0)
+    return sources.withColumn("target", F.least("ceiling", rest * F.col("weight") / open_weight))
 
 
 def _plan(docs: DataFrame, weights: Weights, budget: float, max_copies: int, by_length: bool) -> DataFrame:
@@ -113,54 +88,63 @@ def _plan(docs: DataFrame, weights: Weights, budget: float, max_copies: int, by_
         docs.groupBy("doc_id", "source", F.xxhash64("text").alias("text_hash"), word_count("text").alias("size"))
         .agg(F.count("*").alias("rows"))
     )
-    sources = _sources(sized, weights, budget, max_copies)
-    schema = "source string, number int, weight double, source_size long, target double"
-    table = docs.sparkSession.range(1).select(F.inline(_literal(sources, f"array<struct<{schema}>>")))
-    numbered = sized.join(F.broadcast(table), sized.source.eqNullSafe(table.source)).drop(table.source)
-
     feature = F.col("size") if by_length else F.sign("size")
-    is_full = F.col("target") >= max_copies * F.col("source_size")
-    targets = {s["number"]: s["target"] for s in sources if 0 < s["target"] < max_copies * s["source_size"]}
-    tilted = _balance(numbered, targets, len(sources), feature, max_copies)
+    tilted = F.least(F.exp(F.col("tilt") * feature), F.lit(float(max_copies)))
+    sources = _balance(_sources(sized, weights, budget, max_copies), sized, tilted, feature, max_copies)
     rate = (
         F.when(F.col("size") == 0, F.sign("weight"))
         .when(F.col("target") == 0, 0.0)
-        .when(is_full, float(max_copies))
+        .when(F.col("target") >= F.col("ceiling"), float(max_copies))
         .otherwise(tilted)
     )
-    rounded = _rounded(numbered.withColumn("rate", rate))
+    rounded = _rounded(join_skewed(sized, sources, "source").withColumn("rate", rate))
     return rounded.select(*_IDENTITY, "rows", "size", "source_size", "target", "rate", "copies")
 
 
-def _sources(sized: DataFrame, weights: Weights, budget: float, max_copies: int) -> list[dict]:
-    totals = sized.groupBy("source").agg(F.sum(F.col("size") * F.col("rows")))
-    sizes = dict(totals.orderBy(F.asc_nulls_last("source")).take(MAX_SOURCES + 1))
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"There are more than {MAX_SOURCES} sources. Group them before mixing.")
-    weighed = weights(list(sizes)) if callable(weights) else [weights.get(source, 0) for source in sizes]
-    targets = share_out(budget * sum(sizes.values()), weighed, [max_copies * size for size in sizes.values()])
-    return [
-        {"source": source, "number": number, "weight": weight, "source_size": sizes[source], "target": target}
-        for number, (source, weight, target) in enumerate(zip(sizes, weighed, targets, strict=True))
-    ]
-
-
-def _balance(docs: DataFrame, targets: dict[int, float], n_sources: int, feature: Column, cap: int) -> Column:
-    """The rates that meet the targets. Documents of one source and size act alike, so each step reads counts."""
-    histogram = materialize(docs.groupBy("number", "size").agg((F.sum("rows") * F.col("size")).alias("words")))
-    histogram = histogram.coalesce(histogram.count() // _CELLS_PER_TASK + 1)
-    duals = [_Dual(targets.get(number, 0)) for number in range(n_sources)]
-    unsolved = set(targets)
+def _sources(sized: DataFrame, weights: Weights, budget: float, max_copies: int) -> DataFrame:
+    sizes = stored(sized.groupBy("source").agg(F.sum(F.col("size") * F.col("rows")).alias("source_size")))
+    order = [F.isnull("source").alias("is_last"), "source"]
+    sources = with_position(sizes.withColumn("all", F.lit(0)), "all", order, "number").drop("all")
+    if callable(weights):
+        sources = sources.withColumn("weight", weights(F.col("number") - 1).cast("double"))
+    else:
+        listed = F.lit(json.dumps([{"source": source, "weight": weight} for source, weight in weights.items()]))
+        given = F.inline(F.from_json(listed, "array<struct<source: string, weight: double>>"))
+        sources = join_skewed(sources, sized.sparkSession.range(1).select(given), "source", "left").fillna(0, "weight")
+    (total,) = sizes.agg(F.sum("source_size")).first()
+    return share_out(stored(sources.withColumn("ceiling", max_copies * F.col("source_size"))), budget * (total or 0))
+
+
+def _balance(sources: DataFrame, sized: DataFrame, rate: Column, feature: Column, cap: int) -> DataFrame:
+    """Add the ``tilt`` at which each source meets its target. Documents of one size act alike, so steps read counts."""
+    histogram = stored(sized.groupBy("source", "size").agg((F.sum("rows") * F.col("size")).alias("words")))
+    expected = rate * F.col("words")
+    free = F.when(rate < cap, expected).otherwise(0.0)
+    sums = [F.sum(expected - free).alias("capped"), F.sum(free).alias("free"), F.sum(free * feature).alias("slope")]
+    start = {"tilt": F.lit(0.0), "low": F.lit(-math.inf), "high": F.lit(math.inf)}
+    duals = sources.withColumns(start | {"solved": F.expr("target = 0 OR target >= ceiling")})
     for _ in range(MAX_NEWTON_STEPS):
-        tilts = _literal([dual.tilt for dual in duals], "array<double>")
-        rate = F.least(F.exp(tilts[F.col("number")] * feature), F.lit(float(cap)))
-        if not unsolved:
-            return rate
-        expected = rate * F.col("words")
-        free = F.when(rate < cap, expected).otherwise(0.0)
-        sums = histogram.groupBy("number").agg(F.sum(expected - free), F.sum(free), F.sum(free * feature))
-        unsolved = {number for number, *at in sums.collect() if number in unsolved and duals[number].advance(*at)}
-    raise ArithmeticError(f"The rates of {len(unsolved)} sources did not converge.")
+        unsolved = duals.where("NOT solved").select("source", "number", "tilt")
+        if unsolved.isEmpty():
+            return duals.select(*sources.columns, "tilt")
+        measured = join_skewed(histogram, unsolved, "source").groupBy("number").agg(*sums)
+        duals = stored(_newton_step(duals.join(measured, "number", "left")).select(*duals.columns))
+    raise ArithmeticError("The rates of some sources did not converge.")
+
+
+def _newton_step(duals: DataFrame) -> DataFrame:
+    """Move each tilt on from the words expected at the cap, the ``free`` ones below it, and the latter's slope.
+
+    The step is taken on the logarithm, which is nearly straight. If it leaves the bracket from ``low`` to ``high``
+    that is known to hold the solution, that is bisected instead.
+    """
+    solved = "nvl(abs(capped + free - target) <= 1e-7 * target, true)"
+    bracket = {"low": "if(capped + free < target, tilt, low)", "high": "if(capped + free < target, high, tilt)"}
+    newton = "tilt + if(free > 0 AND target > capped, ln((target - capped) / free) * free / slope, 0)"
+    # Dropping the last digits hides the order in which the tasks' sums were added.
+    onward = "double(format_string('%.9e', if(low < newton AND newton < high, newton, (low + high) / 2)))"
+    measures = {name: F.expr(value) for name, value in {"solved": solved, "newton": newton, **bracket}.items()}
+    return duals.withColumns(measures).withColumn("tilt", F.expr(f"if(solved, tilt, {onward})"))
 
 
 def _rounded(rated: DataFrame) -> DataFrame:
@@ -238,8 +222,3 @@ def _clamped(value: Column, low: Column, high: Column) -> Column:
 
 def _repeated(rows: DataFrame, times: str) -> DataFrame:
     return rows.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col(times).cast("int")))).drop("copy")
-
-
-def _literal(value: list, data_type: str) -> Column:
-    """A long list as one constant, which the optimiser parses once."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -5,9 +5,11 @@ import random
 from collections import Counter
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from platewise.llm import frames
 from platewise.llm.inputs import rotating_weights
 from platewise.llm.mixing import mix_sources, plan_mix, share_out
 from tests.llm import corpus
@@ -25,15 +27,32 @@ def docs(spark):
     return documents(spark, [(doc_id, *row) for doc_id, row in enumerate(rows)], clashing=True)
 
 
+@settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(1, 3), st.integers(0, 1000)), min_size=1, max_size=12))
-def test_shares_equal_those_of_resharing_the_excess_again_and_again(sources):
+def test_shares_equal_those_of_resharing_the_excess_again_and_again(spark, sources):
     total, full = sum(size for _, size in sources), set()
     for _ in sources:
         left = total - sum(3 * sources[n][1] for n in full)
         open_weight = sum(weight for n, (weight, _) in enumerate(sources) if n not in full)
         shares = [3 * size if n in full else left * weight / open_weight for n, (weight, size) in enumerate(sources)]
         full |= {n for n, (_, size) in enumerate(sources) if shares[n] > 3 * size}
-    assert share_out(total, [w for w, _ in sources], [3 * size for _, size in sources]) == pytest.approx(shares)
+    rows = ", ".join(f"({n}, {weight}D, {3 * size}L)" for n, (weight, size) in enumerate(sources))
+    shared = share_out(spark.sql(f"SELECT * FROM VALUES {rows} AS sources(number, weight, ceiling)"), total)
+    assert [row.target for row in sorted(shared.collect())] == pytest.approx(shares)
+
+
+def test_sources_may_be_as_many_as_hosts(spark):
+    texts = "repeat('w ', int(1 + id % 200000 % 7 * 3 + id DIV 200000)) AS text"
+    docs = spark.range(400_000).selectExpr("id AS doc_id", texts, "string(id % 200000) AS source")
+    sums = "sum(rate * size) AS expected", "max(target) AS target", "sum(size) AS size"
+    sources = plan_mix(docs, rotating_weights).groupBy("source").agg(*map(F.expr, sums))
+    checks = "count(*)", "sum(target) / sum(size)", "max(target / size)", "max(abs(expected / target - 1))"
+    assert sources.selectExpr(*checks).first() == pytest.approx((200_000, 1, 3, 0), abs=1e-6)
+
+
+def test_weights_must_be_finite_and_not_negative(spark):
+    with pytest.raises(ValueError, match="Weights"):
+        plan_mix(documents(spark, [(1, "w", "a")]), {"a": math.inf})
 
 
 @pytest.mark.parametrize("by_length", [True, False])
@@ -64,8 +83,9 @@ def test_short_documents_make_up_for_the_rounding_of_long_ones(spark, by_length)
     assert all(math.floor(row.rate) <= row.copies <= math.ceil(row.rate) for row in plan)
 
 
-def test_the_mix_follows_the_plan_whatever_the_partitioning(docs):
+def test_the_mix_follows_the_plan_whatever_the_partitioning_and_without_broadcasts(docs, monkeypatch):
     planned = Counter({row.doc_id: row.copies for row in plan_mix(docs, WEIGHTS, 0.4).collect()})
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", -1)
     mixed = mix_sources(docs.repartition(5), WEIGHTS, 0.4)
     assert mixed.columns == docs.columns
     assert Counter(row.doc_id for row in mixed.collect()) == planned
