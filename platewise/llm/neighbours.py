@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by Euclidean distance.
 
-A forest fitted to a bounded sample files every vector under one leaf per tree. Each query picks its most
-promising leaves, a shuffle brings it together with their vectors, and these are ranked by exact distance.
+A forest files every vector under one leaf per tree. Its top is fitted to a bounded sample, and the executors
+grow it on until the leaves are small. Each query picks its most promising leaves, a shuffle brings it together
+with their vectors, and these are ranked by exact distance.
 How many leaves a query needs depends on the data, so the index measures it against brute force.
 """
 
@@ -19,11 +20,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.llm.arrays import begins_run, unroll
-from platewise.llm.projection_forest import Forest
-from platewise.operators.keyed import top_per_key
+from platewise.llm.projection_forest import Forest, matrix
+from platewise.llm.subtrees import Subtrees
+from platewise.operators.keyed import join_skewed, stacked, top_per_key
 from platewise.session import stored
 
-# A leaf with more vectors is searched in several parts, each by all the queries that chose the leaf.
+# A leaf that cannot be split below this is searched in several parts, each by all the queries that chose the leaf.
 PART_ROWS = 4096
 
 _QUERY_BLOCK = 256
@@ -36,7 +38,7 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """Trees get leaves of about ``leaf_rows`` vectors as far as a sample of ``sample_rows`` can place splits.
+    """Trees get leaves of about ``leaf_rows`` vectors. A sample of ``sample_rows`` places their first splits.
 
     ``tuning_queries`` of the sample are searched by brute force, to find how many leaves hold the share
     ``recall`` of their true neighbours.
@@ -57,35 +59,35 @@ def nearest_neighbours(
 
     Both inputs have ``vec_id`` and ``embedding``; other columns are ignored. The score is the exact distance
     in double precision, ties go to the smaller id, and a query never finds its own id. Rows take no part if
-    the id is null or the vector is null, zero, holds a null or non-finite number, or is not of the commonest
-    length. Rows that share an id count once, at their least distance. An empty input gives an empty result.
+    the id is null or the vector is null, zero or holds a null or non-finite number. A query is compared with the
+    vectors of its own length. Rows that share an id count once, at their least distance. An empty input gives an
+    empty result.
     """
-    vectors, queries = _usable(vectors), _usable(queries)
-    (dimension,) = vectors.agg(F.mode(F.size("embedding"), deterministic=True)).first()
-    if dimension is None:
-        return _ranked(vectors.sparkSession.createDataFrame([], _MATCH_COLUMNS), k)
-    vectors, queries = (rows.where(F.size("embedding") == dimension) for rows in (vectors, queries))
+    vectors, queries, length = _usable(vectors), _usable(queries), F.size("embedding")
+    lengths = queries.select(length).distinct().intersect(vectors.select(length).distinct()).collect()
+    matches = [_search(vectors.where(length == own), queries.where(length == own), k, settings) for (own,) in lengths]
+    return _ranked(stacked(matches or [vectors.sparkSession.createDataFrame([], _MATCH_COLUMNS)]), k)
+
+
+def _search(vectors: DataFrame, queries: DataFrame, k: int, settings: IndexSettings) -> DataFrame:
+    """Matches among vectors of one length, which include each query's best ``k`` of those that it meets."""
     vectors = stored(_contenders(vectors, k))
-    forest, leaves_per_query = _fit(vectors, k, settings)
+    forest, truth, visits = _fit(vectors, k, settings)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<long>")
     def own_leaves(embeddings: pa.Array) -> pa.Array:
-        return pa.array(forest.leaves(_matrix(embeddings)).tolist(), pa.list_(pa.int32()))
-
-    @F.arrow_udf("array<int>")
-    def promising_leaves(embeddings: pa.Array) -> pa.Array:
-        chosen = [list(islice(forest.nearest_leaves(query), leaves_per_query)) for query in _matrix(embeddings)]
-        return pa.array(chosen, pa.list_(pa.int32()))
+        return pa.array(forest.leaves(matrix(embeddings)).tolist(), pa.list_(pa.int64()))
 
     filed = vectors.withColumn("leaf", F.explode_outer(own_leaves("embedding")))
-    # One row per leaf, and the sample bounds the number of leaves.
-    parts = F.broadcast(filed.groupBy("leaf").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts")))
-    residents = filed.join(parts, "leaf").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
-    visitors = (
-        queries.withColumn("leaf", F.explode_outer(promising_leaves("embedding")))
-        .join(parts, "leaf")
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    )
+    index = Subtrees.grow(filed, settings.leaf_rows, settings.seed)
+    if index.levels:
+        visits = _retuned(forest, index, vectors, truth, visits, settings.recall)
+    _log.info("Each query visits %d leaves.", visits)
+
+    parts = index.sizes.select("leaf", F.ceil(F.col("count") / PART_ROWS).alias("parts"))
+    residents = join_skewed(index.filed, parts, "leaf").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
+    chosen = join_skewed(_probes(forest, index, queries, visits), parts, "leaf")
+    visitors = chosen.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     meetings = (
         residents.withColumn("asks", F.lit(False))
         .unionByName(visitors.withColumn("asks", F.lit(True)))
@@ -93,7 +95,30 @@ def nearest_neighbours(
         .repartition("leaf", "part")
         .sortWithinPartitions("leaf", "part", "asks")
     )
-    return _ranked(meetings.mapInArrow(lambda batches: _pooled(_rerank(batches, k), k), _MATCH_COLUMNS), k)
+    return meetings.mapInArrow(lambda batches: _pooled(_rerank(batches, k), k), _MATCH_COLUMNS)
+
+
+def _probes(forest: Forest, index: Subtrees, queries: DataFrame, visits: int) -> DataFrame:
+    """Each query once per ``leaf`` that it visits."""
+
+    @F.arrow_udf("array<struct<leaf: long, detour: double>>")
+    def promising_leaves(embeddings: pa.Array) -> pa.Array:
+        chosen = [list(islice(forest.detours(query), visits)) for query in matrix(embeddings)]
+        return pa.array(chosen, pa.list_(pa.struct({"leaf": pa.int64(), "detour": pa.float64()})))
+
+    return index.follow(queries.select("*", F.inline_outer(promising_leaves("embedding"))), visits)
+
+
+def _retuned(forest: Forest, index: Subtrees, vectors: DataFrame, truth: DataFrame, visits: int, recall: float) -> int:
+    """Double the visits that the top of the forest needs, until they reach the recall in its subtrees too."""
+    homes = stored(index.filed.drop("embedding").join(F.broadcast(truth), "vec_id"))
+    tuners = stored(vectors.join(F.broadcast(truth.selectExpr("query_id AS vec_id")), "vec_id", "semi"))
+    wanted = recall * truth.count()
+    while True:
+        visited = _probes(forest, index, tuners, visits).selectExpr("vec_id AS query_id", "leaf")
+        if homes.join(visited, ["query_id", "leaf"], "semi").drop("leaf").distinct().count() >= wanted:
+            return visits
+        visits *= 2
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -109,27 +134,25 @@ def _contenders(vectors: DataFrame, k: int) -> DataFrame:
     return vectors.withColumn("place", among_equals).where(F.col("place") <= k + 1).drop("place")
 
 
-def _fit(vectors: DataFrame, k: int, settings: IndexSettings) -> tuple[Forest, int]:
-    """The forest, and how many leaves a query must visit for the wanted recall."""
+def _fit(vectors: DataFrame, k: int, settings: IndexSettings) -> tuple[Forest, DataFrame, int]:
+    """The top of the forest, the tuning queries' true neighbours, and how many of its leaves give the recall."""
     sample = vectors.orderBy(F.xxhash64("vec_id", F.lit(settings.seed))).limit(settings.sample_rows).toArrow()
-    ids, points = sample["vec_id"].to_numpy(), _matrix(sample["embedding"].combine_chunks())
+    ids, points = sample["vec_id"].to_numpy(), matrix(sample["embedding"].combine_chunks())
     leaves_per_tree = max(1, min(vectors.count() // settings.leaf_rows, len(points) // 8))
     forest = Forest.grow(points, settings.trees, leaves_per_tree.bit_length() - 1, settings.seed)
 
     tuners = _Block(ids[: settings.tuning_queries], points[: settings.tuning_queries])
-    exact = _ranked(vectors.mapInArrow(partial(_brute_force, tuners, k), _MATCH_COLUMNS), k)
+    exact = stored(_ranked(vectors.mapInArrow(partial(_brute_force, tuners, k), _MATCH_COLUMNS), k))
     truth = vectors.join(F.broadcast(exact), "vec_id").toArrow()
     if len(truth) == 0:
-        return forest, settings.trees
-    homes, askers = forest.leaves(_matrix(truth["embedding"].combine_chunks())), truth["query_id"].to_numpy()
+        return forest, exact, settings.trees
+    homes, askers = forest.leaves(matrix(truth["embedding"].combine_chunks())), truth["query_id"].to_numpy()
     needed = [
         visits
         for query_id, point in zip(tuners.ids, tuners.points)
         for visits in _visits_to_find(forest.nearest_leaves(point), homes[askers == query_id])
     ]
-    leaves_per_query = max(2 * settings.trees, int(np.quantile(needed, settings.recall, method="higher")))
-    _log.info("Each query visits %d of %d leaves.", leaves_per_query, forest.thresholds.size)
-    return forest, leaves_per_query
+    return forest, exact, max(2 * settings.trees, int(np.quantile(needed, settings.recall, method="higher")))
 
 
 def _visits_to_find(leaves: Iterator[int], homes: np.ndarray) -> Iterator[int]:
@@ -149,7 +172,7 @@ class _Block:
 
     @classmethod
     def of(cls, rows: pa.RecordBatch) -> _Block:
-        return cls(rows["vec_id"].to_numpy(), _matrix(rows["embedding"]))
+        return cls(rows["vec_id"].to_numpy(), matrix(rows["embedding"]))
 
     def nearest_to(self, queries: _Block, k: int) -> Iterator[np.ndarray]:
         """Exact matches that include each query's best ``k``.
@@ -211,7 +234,3 @@ def _ranked(matches: DataFrame, k: int) -> DataFrame:
     distinct = matches.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     best = top_per_key(distinct, "query_id", ["score", "vec_id"], k)
     return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
-
-
-def _matrix(embeddings: pa.Array) -> np.ndarray:
-    return embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)

@@ -7,6 +7,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+
+
+def matrix(embeddings: pa.Array) -> np.ndarray:
+    """Lists of one length as rows, in double precision."""
+    return embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings) or 1, -1)
 
 
 @dataclass(frozen=True)
@@ -56,7 +62,10 @@ class Forest:
         return nodes.T
 
     def nearest_leaves(self, query: np.ndarray) -> Iterator[int]:
-        """All leaves, likeliest first: by the summed squared distances to the splits that shut the query out."""
+        return (leaf for leaf, _ in self.detours(query))
+
+    def detours(self, query: np.ndarray) -> Iterator[tuple[int, float]]:
+        """All leaves, likeliest first, with the summed squared distances to the splits that shut the query out."""
         trees, width = self.thresholds.shape
         queue = [(0.0, tree, 1) for tree in range(trees)]
         while queue:
@@ -65,4 +74,4 @@ class Forest:
                 margin = float(self.directions[tree, node] @ query - self.thresholds[tree, node])
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (detour + margin * margin, tree, node ^ 1))
-            yield node + (tree - 1) * width
+            yield node + (tree - 1) * width, detour

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from platewise.llm import neighbours
+from platewise.llm import neighbours, subtrees
 from platewise.llm.neighbours import IndexSettings, nearest_neighbours
 from platewise.llm.projection_forest import Forest
 from tests.llm import corpus
@@ -24,12 +24,12 @@ def point_sets():
     return {"scattered": scattered, "clustered": clustered, "hot": hot}
 
 
-@pytest.mark.parametrize("shape", point_sets())
-def test_recall_against_brute_force_with_exact_scores_in_order(spark, monkeypatch, shape):
+@pytest.mark.parametrize(("shape", "sample_rows"), [*[(shape, 1000) for shape in point_sets()], ("clustered", 16)])
+def test_recall_against_brute_force_with_exact_scores_in_order(spark, monkeypatch, shape, sample_rows):
     monkeypatch.setattr(neighbours, "PART_ROWS", 50)
     points = point_sets()[shape].astype(np.float32).astype(np.float64)
     vectors = embeddings(spark, enumerate(points.tolist()))
-    found = nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), 10, IndexSettings(sample_rows=1000))
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), 10, IndexSettings(sample_rows=sample_rows))
     rows, hits = found.orderBy("query_id", "rank").collect(), 0
     for query_id in range(0, len(points), 100):
         own, distances = [r for r in rows if r.query_id == query_id], np.linalg.norm(points - points[query_id], axis=1)
@@ -41,6 +41,22 @@ def test_recall_against_brute_force_with_exact_scores_in_order(spark, monkeypatc
     assert hits / len(rows) >= 0.9
 
 
+def test_crowded_leaves_are_split_level_by_level_unless_their_vectors_are_equal(spark, monkeypatch):
+    monkeypatch.setattr(subtrees, "MAX_DEPTH", 4)
+    monkeypatch.setattr(subtrees, "GROUP_ROWS", 500)
+    distinct = embeddings(spark, enumerate(point_sets()["clustered"].tolist())).selectExpr("*", "0L AS leaf")
+    equal = embeddings(spark, [(-1, [1.0] * 24)] * 100).selectExpr("*", "1L AS leaf")
+    index = subtrees.Subtrees.grow(distinct.union(equal), leaf_rows=16, seed=0)
+    *counts, unsplit = sorted(row["count"] for row in index.filed.groupBy("leaf").count().collect())
+    assert len(index.levels) == 2 and sum(counts) == 4000 and max(counts) <= 2 * 16 and unsplit == 100
+
+
+def test_a_query_finds_the_vectors_of_its_own_length(spark):
+    vectors = embeddings(spark, enumerate([[1, 1], [1, 2], [5, 5], [1, 1, 1], [1, 1, 3]]))
+    found = nearest_neighbours(vectors, vectors.where("vec_id IN (0, 3)"), k=1)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 1), (3, 1, 4, 2)]
+
+
 def test_the_shared_queue_starts_with_the_home_leaves_and_reaches_every_leaf_once():
     points = point_sets()["scattered"]
     forest = Forest.grow(points, trees=4, depth=5, seed=1)
