@@ -3,14 +3,17 @@
 Equal roots mean equal texts, shared nodes measure likeness, and descending into the branches that differ
 locates edits without either text. A paragraph is a line. A section ends at a blank line, before a Markdown
 heading, or after about one paragraph in eight chosen by its own hash, so an insertion moves no other cut.
+A long sentence, such as a text without punctuation, is cut further in the same way, after some of its words.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import zlib
+from bisect import bisect_left
+from collections import defaultdict, deque
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 from itertools import accumulate, pairwise
 
 import pyarrow as pa
@@ -31,7 +34,10 @@ _EDIT_FIELDS = ("old_start", "old_end", "new_start", "new_end")
 
 _PARAGRAPH = re.compile(r"[^\n]+[\r\n]*|[\r\n]+")
 _SENTENCE = re.compile(r"[^.!?。！？]+[.!?。！？]*\s*|[.!?。！？]+\s*")
+_WORD = re.compile(r"[!-\u07ff]+\s*|.\s*", re.DOTALL)
 _PARAGRAPHS_PER_SECTION = 8
+_LONG_SENTENCE = 256
+_WORDS_PER_CLAUSE = 16
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -58,7 +64,7 @@ def likeness(tree: Column, other: Column) -> Column:
 def locate_edits(old: Column | str, new: Column | str) -> Column:
     """The spans, in code points and in order, that turn one tree's text into the other's when replaced.
 
-    Each has ``old_start``, ``old_end``, ``new_start`` and ``new_end``, and covers whole sentences.
+    Each has ``old_start``, ``old_end``, ``new_start`` and ``new_end``, and covers whole leaves.
     The result is null if either tree is.
     """
 
@@ -72,7 +78,7 @@ def locate_edits(old: Column | str, new: Column | str) -> Column:
 
 def _tree(text: str) -> dict:
     paragraphs = _PARAGRAPH.findall(text)
-    split = [_SENTENCE.findall(paragraph) for paragraph in paragraphs]
+    split = [_leaves(paragraph) for paragraph in paragraphs]
     sentences = [sentence for paragraph in split for sentence in paragraph]
     sentence_digests = [hashlib.sha256(b"sentence" + sentence.encode()).digest() for sentence in sentences]
     paragraph_bounds = [0, *accumulate(map(len, split))]
@@ -87,6 +93,18 @@ def _tree(text: str) -> dict:
     }
 
 
+def _leaves(paragraph: str) -> list[str]:
+    leaves = []
+    for sentence in _SENTENCE.findall(paragraph):
+        if len(sentence) <= _LONG_SENTENCE:
+            leaves.append(sentence)
+            continue
+        words = _WORD.finditer(sentence)
+        ends = {word.end() for word in words if zlib.crc32(word[0].encode()) % _WORDS_PER_CLAUSE == 0}
+        leaves += [sentence[start:end] for start, end in pairwise(sorted({0, *ends, len(sentence)}))]
+    return leaves
+
+
 def _parents(label: bytes, children: list[bytes], bounds: list[int]) -> list[bytes]:
     """The label keeps a node from passing for one of another level."""
     return [hashlib.sha256(label + b"".join(children[first:end])).digest() for first, end in pairwise(bounds)]
@@ -114,8 +132,41 @@ def _edits(old: dict, new: dict) -> list[tuple[int, int, int, int]]:
 
 
 def _unmatched(old: dict, new: dict, old_start: int, old_end: int, new_start: int, new_end: int) -> Iterator[tuple]:
-    aligned = SequenceMatcher(None, old["hashes"][old_start:old_end], new["hashes"][new_start:new_end])
-    old_bounds, new_bounds = old["bounds"][old_start : old_end + 1], new["bounds"][new_start : new_end + 1]
-    for change, old_from, old_to, new_from, new_to in aligned.get_opcodes():
-        if change != "equal":
-            yield old_bounds[old_from], old_bounds[old_to], new_bounds[new_from], new_bounds[new_to]
+    olds, news = old["hashes"], new["hashes"]
+    old_start, old_end, new_start, new_end = _trimmed(olds, news, old_start, old_end, new_start, new_end)
+    matches = _matches(olds, news, range(old_start, old_end), range(new_start, new_end))
+    for before, after in pairwise([(old_start - 1, new_start - 1), *matches, (old_end, new_end)]):
+        old_from, old_to, new_from, new_to = _trimmed(olds, news, before[0] + 1, after[0], before[1] + 1, after[1])
+        if old_from < old_to or new_from < new_to:
+            yield old["bounds"][old_from], old["bounds"][old_to], new["bounds"][new_from], new["bounds"][new_to]
+
+
+def _trimmed(olds: list[int], news: list[int], old_start: int, old_end: int, new_start: int, new_end: int) -> tuple:
+    """Two ranges without the nodes that they both begin or end with."""
+    while old_start < old_end and new_start < new_end and olds[old_start] == news[new_start]:
+        old_start, new_start = old_start + 1, new_start + 1
+    while old_start < old_end and new_start < new_end and olds[old_end - 1] == news[new_end - 1]:
+        old_end, new_end = old_end - 1, new_end - 1
+    return old_start, old_end, new_start, new_end
+
+
+def _matches(olds: list[int], news: list[int], old_places: range, new_places: range) -> list[tuple[int, int]]:
+    """Pair the first, second and so on occurrences of each node, and keep the most pairs that do not cross.
+
+    A node has one partner at most, so this is a longest increasing subsequence however often nodes repeat.
+    """
+    waiting = defaultdict(deque)
+    for place in new_places:
+        waiting[news[place]].append(place)
+    ends, chains = [], [None]
+    for place in old_places:
+        if waiting[olds[place]]:
+            partner = waiting[olds[place]].popleft()
+            length = bisect_left(ends, partner)
+            ends[length : length + 1] = [partner]
+            chains[length + 1 : length + 2] = [((place, partner), chains[length])]
+    pairs, chain = [], chains[-1]
+    while chain:
+        pair, chain = chain
+        pairs.append(pair)
+    return pairs[::-1]

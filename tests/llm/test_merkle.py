@@ -45,6 +45,24 @@ def test_one_change_in_a_very_long_text_alters_one_branch(spark):
     assert changed.likeness > 0.999 and unrelated.likeness == 0
 
 
+def test_two_edits_around_any_number_of_equal_sentences_stay_two(spark):
+    middles = [f"Same.{gap}" * count for gap in (" ", "\n") for count in (150, 300, 30_000)]
+    for row in compared(spark, [(f"One. {middle}Two.", f"Uno. {middle}Dos.") for middle in middles]):
+        assert [row.new[edit.new_start : edit.new_end] for edit in row.edits] == ["Uno. ", "Dos."]
+
+
+def test_a_text_without_punctuation_is_graded_and_its_edit_is_located(spark):
+    words = corpus.prose("unpunctuated", 2000)
+    (row,) = compared(spark, [(" ".join(words), " ".join([*words[:700], "more", *words[700:]]))])
+    (edit,) = row.edits
+    assert row.likeness > 0.9 and edit.new_end - edit.new_start < 500
+
+
+def test_the_edits_of_a_missing_tree_are_null(spark):
+    trees = fingerprint_documents(documents(spark, [(1, "a")])).withColumn("none", F.expr("if(doc_id = 0, tree, NULL)"))
+    assert trees.select(locate_edits("tree", "none"), locate_edits("none", "tree")).first() == (None, None)
+
+
 def test_odd_texts_repeated_rows_and_other_columns(spark):
     docs = documents(spark, [(None, text) for text in ODD_TEXTS * 2], clashing=True).selectExpr("*", "1 AS tree")
     rows = fingerprint_documents(docs).collect()
