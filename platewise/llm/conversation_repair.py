@@ -205,7 +205,7 @@ def _carried(chunks: DataFrame, outcomes: Column, direction: int, origin: int, n
         paired = _beside(tables, tables.withColumnRenamed("outcomes", "incoming"), reach, "incoming")
         incoming = F.coalesce("incoming", F.array_repeat(F.lit(origin), F.size("outcomes")))
         composed = F.transform(incoming, lambda value: F.col("outcomes")[value])
-        tables, reach = materialize(paired.select(*_CHUNK, composed.alias("outcomes"))), 2 * reach
+        tables, reach = stored(paired.select(*_CHUNK, composed.alias("outcomes"))), 2 * reach
     return _beside(chunks, tables.withColumn(name, F.col("outcomes")[0]), direction, name).fillna(origin, name)
 
 

@@ -62,8 +62,8 @@ def test_audits_equal_the_plain_search_however_conversations_are_cut(spark, tiny
 
 
 def test_chunks_that_never_converge_are_stitched_in_few_passes(spark, monkeypatch):
-    passes, materialize = [], conversation_repair.materialize
-    monkeypatch.setattr(conversation_repair, "materialize", lambda rows: passes.append(1) or materialize(rows))
+    passes, beside = [], conversation_repair._beside
+    monkeypatch.setattr(conversation_repair, "_beside", lambda *arguments: passes.append(1) or beside(*arguments))
     monologue = [(1, turn, "user", f"Line {turn}.") for turn in range(301)]
     echo = [(2, 0, "system", "Rules."), *[(2, turn, "tool", "Same") for turn in range(1, 200)], (2, 300, "user", "Hi.")]
     assert_audits_are_plain(spark, monologue + echo, chunk_turns=2)
