@@ -1,4 +1,7 @@
-"""From raw documents to a mixed stream of token ids, with every stage stored as Parquet."""
+"""From raw documents to a mixed stream of token ids, with every stage stored as Parquet.
+
+Every stage reads whole texts, turns an empty table into an empty one, and passes on the columns that it does not name.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.llm.credentials import redact_secrets
-from platewise.llm.frames import or_empty
+from platewise.llm.frames import or_empty, packed, unpacked
 from platewise.llm.inputs import load_vocabulary, read_table, rotating_weights, toxicity_model
 from platewise.llm.mixing import mix_sources
 from platewise.llm.near_duplicates import drop_near_duplicates
@@ -16,29 +19,46 @@ from platewise.session import fresh_folder
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the input folder's labels rejects."""
+    """Drop the documents that a model of the input folder's labels rejects.
+
+    A null text is judged as an empty one. Only the text counts, so repeated rows all stay or all go.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents linked by 80% of their five-word shingles."""
+    """Keep the smallest id of each group of documents linked by 80% of their five-word shingles.
+
+    A null or wordless text is linked with nothing, and rows without an id all stay. Of rows with equal id and
+    text, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every credential with a marker. All documents stay."""
+    """Replace every credential with a marker. All rows stay, repeated ones too.
+
+    A null text stays null. ``n_chars`` is added or replaced, with the length of the redacted text.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, or not at all, so that the sources meet their weights."""
+    """Take each document up to three times, or not at all, so that the sources meet their weights.
+
+    Null is a source like any other, a null or empty text stays once, and repeated rows are taken equally often.
+    """
     return mix_sources(docs, rotating_weights)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each copy of a document its token ``ids`` in place of its text, and whether they decode back to it."""
+    """Give each copy of a document its token ``ids`` in place of its text, and whether they decode back to it.
+
+    A null or empty text gives no ids. Columns named ``ids``, ``n_tokens`` or ``lossless`` are replaced.
+    """
     checks = {"n_tokens": F.size("ids").cast("long"), "lossless": F.col("decoded") == or_empty("text")}
-    return round_trip(docs, load_vocabulary()).withColumns(checks).drop("text", "decoded")
+    encoded = round_trip(packed(docs, "text"), load_vocabulary())
+    return unpacked(encoded, ids=F.col("ids"), **checks).drop("text")
 
 
 STAGES = [
