@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import os
+import re
+import struct
 from collections import Counter
+from hashlib import sha256
 
 import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from platewise.llm import jobs
+from platewise.llm import frames, jobs
 from platewise.llm.chat import format_chats
 from platewise.llm.credentials import scan_secrets
+from platewise.llm.inputs import VOCABULARY_FILE
 from platewise.llm.tokenization import decode_ids
 from platewise.statements import statement
 from tests.llm import corpus
@@ -24,14 +30,56 @@ STATEMENTS = [
 ]
 
 
+def sample_documents(sample_root) -> list[dict]:
+    return pq.read_table(sample_root / "sf0.01/documents.parquet").sort_by("doc_id").to_pylist()
+
+
+@pytest.mark.parametrize("broadcast_bytes", [frames.MAX_BROADCAST_BYTES, -1], ids=["broadcast", "shuffled"])
 @pytest.mark.parametrize(("job", "name"), STATEMENTS)
-def test_job_agrees_with_its_sql(spark, sample_root, job, name):
+def test_job_agrees_with_its_sql(spark, sample_root, monkeypatch, job, name, broadcast_bytes):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
     database = duckdb.connect()
     database.register("documents", pq.read_table(sample_root / "sf0.01/documents.parquet"))
     rows = job(spark, str(sample_root / "sf0.01")).collect()
     assert sorted(map(tuple, rows)) == sorted(database.sql(statement(name)).fetchall())
 
 
+def test_the_token_report_digests_what_the_tokenizers_library_gives(spark, sample_root):
+    tokenizer, expected = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)), []
+    for document in sample_documents(sample_root):
+        ids = tokenizer.encode(document["text"], add_special_tokens=False).ids
+        results = struct.pack(f"<{len(ids)}I", *ids), tokenizer.decode(ids, skip_special_tokens=False).encode()
+        expected.append((document["doc_id"], len(ids), *[sha256(result).hexdigest() for result in results]))
+    assert sorted(jobs.token_round_trip(spark, str(sample_root / "sf0.01")).collect()) == expected
+
+
+def test_the_secret_report_counts_and_digests_the_plain_matches(spark, sample_root):
+    patterns = {
+        "assign": (r"(?ai:password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([A-Za-z0-9+/_.=-]+)", 8),
+        "access": ("(AKIA[A-Z0-9]+)", 16),
+        "hex": ("([0-9a-f]+)", 32),
+    }
+    found = sorted(jobs.secret_findings(spark, str(sample_root / "sf0.01")).collect())
+    for row, document in zip(found, sample_documents(sample_root), strict=True):
+        matches = [(kind, match) for kind in patterns for match in re.finditer(patterns[kind][0], document["text"])]
+        spans = [(kind, *match.span()) for kind, match in matches if len(match[1]) >= patterns[kind][1]]
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in sorted(spans, key=lambda span: span[1]))
+        counts = [sum(span[0] == kind for span in spans) for kind in patterns]
+        assert row[:5] == (document["doc_id"], *counts, sha256(listed.encode()).hexdigest())
+
+
+def test_the_mix_report_takes_about_each_target_in_whole_copies(spark, sample_root):
+    documents, sizes, taken, targets = sample_documents(sample_root), Counter(), Counter(), {}
+    found = sorted(jobs.source_mix(spark, str(sample_root / "sf0.01")).collect())
+    for row, document in zip(found, documents, strict=True):
+        assert row.size == len(corpus.words_of(document["text"])) and row.taken in [n * row.size for n in range(4)]
+        sizes[document["source"]] += row.size
+        taken[document["source"]] += row.taken
+        targets[document["source"]] = row.target
+    assert [row.source_size for row in found] == [sizes[document["source"]] for document in documents]
+    assert sum(targets.values()) == pytest.approx(sizes.total()) and dict(taken) == pytest.approx(targets, rel=0.01)
+
+
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, sample_root):
     labels = spark.read.parquet(str(sample_root / "sf0.1/labels.parquet"))
     held_out = jobs.toxicity_scores(spark, str(sample_root / "sf0.1")).where("held_out").join(labels, "doc_id")
@@ -85,9 +133,11 @@ def test_each_pipeline_stage_acts_on_what_the_one_before_kept(spark, sample_root
 @pytest.mark.parametrize("texts", [[], [*corpus.ODD_TEXTS, "word " * 200_000]], ids=["empty", "odd"])
 def test_the_pipeline_takes_empty_tables_odd_rows_and_other_columns(spark, tmp_path, texts):
     rows = [*enumerate(texts), *enumerate(texts), *((None, text) for text in texts[:2])]
-    docs = corpus.documents(spark, rows, clashing=True).selectExpr("*", "cast(NULL AS long) AS n_chars")
+    own_names = [f"'mine' AS {name}" for name in ("decoded", "ids", "lossless")]
+    docs = corpus.documents(spark, rows, clashing=True).selectExpr("*", "cast(NULL AS long) AS n_chars", *own_names)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     docs.selectExpr("doc_id", "nullif(0, doc_id) AS toxic").write.parquet(str(tmp_path / "labels.parquet"))
     encoded = corpus_pipeline.run(spark, str(tmp_path)).sort("doc_id").collect()
     assert [row.doc_id for row in encoded] == [None] * len(texts[:2]) + list(range(len(texts)))
     assert corpus.has_clashing_columns(encoded)
+    assert all(row.decoded == "mine" and row.lossless is True and len(row.ids) == row.n_tokens for row in encoded)
