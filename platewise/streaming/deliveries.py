@@ -45,17 +45,17 @@ class EventConsumer(Consumer):
         self.origins: dict[EventType, EventType] = {}
 
     def prepare(self, log: DataFrame, *known: DataFrame) -> DataFrame:
-        sightings = track(log, self.kinds, self.origins, *known)
-        return stacked([log, sightings.withColumn("topic", F.lit(self.kinds[0].topic))])
+        # Behind the generator neither reader can prune or filter, so both share one shuffle and one parse.
+        parsed = self._classify(log).select(F.struct("*").alias("message")).repartition(F.col("message.seq"))
+        messages = parsed.select(F.inline(F.array("message")))
+        sightings = track(messages, self.kinds, self.origins, *known)
+        return stacked([messages, sightings.withColumn(events.TRAY, F.lit(SIGHTING))])
 
     def process(self, batch: DataFrame, number: int) -> None:
-        """Take in messages, with or without sightings. They are parsed once, into a partition per tray."""
+        """Take in a prepared batch, or else raw messages, which have no sightings."""
         if SIGHTING not in batch.columns:
-            batch = batch.withColumn(SIGHTING, F.lit(None).cast(SIGHTING_TYPE))
-        # Sightings travel through the classifier with the messages, so that the batch is computed only once.
-        tray = F.when(F.isnull(SIGHTING), F.col(events.TRAY)).otherwise(SIGHTING)
-        trays = events.classify(batch, self.checked_kinds or self.kinds).withColumn(events.TRAY, tray)
-        with self.filed(trays, events.TRAY) as filed:
+            batch = self._classify(batch).withColumn(SIGHTING, F.lit(None).cast(SIGHTING_TYPE))
+        with self.filed(batch, events.TRAY) as filed:
             sighted = filed.where(F.col(events.TRAY) == SIGHTING).select(f"{SIGHTING}.*")
             self.take(Delivery(number, filed, Sightings(sighted)))
 
@@ -63,6 +63,9 @@ class EventConsumer(Consumer):
     def take(self, delivery: Delivery) -> None:
         """Bring the consumer's tables up to date with a batch."""
 
+    def _classify(self, log: DataFrame) -> DataFrame:
+        return events.classify(log, self.checked_kinds or self.kinds)
+
 
 class FirstDeliveries:
     """The first well-formed delivery of each event of one type, with the named fields or else all.

@@ -29,24 +29,22 @@ _LOWEST_SEQ, _HIGHEST_SEQ = -(2**63), 2**63 - 1
 
 
 def track(
-    log: DataFrame, kinds: Sequence[EventType], origins: Mapping[EventType, EventType], *known: DataFrame
+    messages: DataFrame, kinds: Sequence[EventType], origins: Mapping[EventType, EventType], *known: DataFrame
 ) -> DataFrame:
-    """A stream with the ``SIGHTING`` of every id that a batch of the log mentions.
+    """A stream with the ``SIGHTING`` of every id that a batch of classified messages mentions.
 
     ``origins`` gives, for each type of update, the type that creates what it updates. ``known`` are streams
     of ``event_type`` and ``identity`` that count as delivered before any message.
     """
 
     def mentions(kind: EventType) -> str:
-        own = "struct(event_type, identity, seq, NULL AS update_seq)"
+        own = f"struct(event_type, {kind.label}.{kind.identity} AS identity, seq, NULL AS update_seq)"
         if origin := origins.get(kind):
-            fields = f"'{origin.name}' AS event_type, {origin.identity} AS identity, NULL AS seq, seq AS update_seq"
-            return f"WHEN '{kind.name}' THEN array({own}, struct({fields}))"
+            updated = f"'{origin.name}' AS event_type, {kind.label}.{origin.identity} AS identity"
+            return f"WHEN '{kind.name}' THEN array({own}, struct({updated}, NULL AS seq, seq AS update_seq))"
         return f"WHEN '{kind.name}' THEN array({own})"
 
-    mentioned = events.decode_together(log, kinds).selectExpr(
-        f"inline(CASE event_type {' '.join(map(mentions, kinds))} END)"
-    )
+    mentioned = messages.selectExpr(f"inline(CASE {events.TRAY} {' '.join(map(mentions, kinds))} END)")
     # The batch's timestamp, which a retry repeats, tells this batch from earlier ones.
     stamped = stacked([mentioned, *[ids.withColumn("seq", F.lit(_LOWEST_SEQ)) for ids in known]]).withColumn(
         "batch_time", F.current_timestamp()
