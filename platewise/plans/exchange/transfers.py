@@ -19,7 +19,7 @@ from platewise.sources.export import Export
 from platewise.sources.ndjson import append_ndjson, read_ndjson
 from platewise.sources.tables import ByMonth, ByValue
 from platewise.sources.warehouse import Warehouse
-from platewise.streaming.consumer import await_all
+from platewise.streaming.consumer import CATCH_UP, Pace, await_all
 from platewise.streaming.exports import FactExporter
 
 # The column whose sum the load manifest shows as a control total.
@@ -82,14 +82,17 @@ def ndjson_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None =
     return orders
 
 
-def export_fact_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_fact_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Export the order, item and bill facts as NDJSON; a rerun adds only the rows that are new.
 
     Only the log files that have arrived since the last run are read for that. Returns every exported line,
     with its main fields as they read back.
     """
     exporter = FactExporter(Warehouse(spark, out_dir))
-    await_all(exporter.start(Export(spark, data_dir).stream("event_log")))
+    log = Export(spark, data_dir).stream("event_log", pace.files_per_batch, bool(pace.interval))
+    await_all(exporter.start(log, pace))
     lines = {name: feed.read().withColumn("fact_table", F.lit(name)) for name, feed in exporter.feeds.items()}
 
     def versions(name: str, table: ChangeTable, detail: str) -> DataFrame:

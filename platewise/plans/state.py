@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.operators import change_sets, orders
+from platewise.operators.commands import TARGETS
 from platewise.operators.keyed import Keys
 from platewise.schemas import SERVICE_TABLES
 from platewise.sources.buckets import BucketedTable
 from platewise.sources.export import Export
 from platewise.sources.warehouse import Warehouse
+from platewise.streaming.commands import LifecycleConsumer
 from platewise.streaming.services import BillingConsumer, KitchenConsumer
 
 # The column by which requests name a table's rows, where that is not the id.
@@ -22,6 +24,7 @@ _KEYS = {"user_accounts": "email", "bills": "order_id"}
 # What is stored beside a service's own columns. A new order has its items in its row, so there are both or neither.
 _EXTRAS = {"food_orders": {"items": orders.ITEMS_TYPE}, "user_accounts": {"deactivated_at": "timestamp"}}
 _CONSUMERS = {consumer.table_name: consumer for consumer in (KitchenConsumer, BillingConsumer)}
+_TARGETS = {target.table: target for target in TARGETS}
 
 
 class Platform:
@@ -43,7 +46,7 @@ class Platform:
         """All rows of a service table."""
         if name == "order_items":
             return self._items(self.export.read(name), lambda table: table.read())
-        return self.table(name).read().select(*SERVICE_TABLES[name].columns)
+        return self._as_served(name, self.table(name).read())
 
     def find(self, name: str, requests: DataFrame, **named_by: str) -> DataFrame:
         """The rows that stored requests name, as in ``find("foods", lines, id="food_id")``. Items go by their order."""
@@ -51,7 +54,7 @@ class Platform:
         values = requests.selectExpr(f"{source} AS {column}")
         if name == "order_items":
             return self._items(Keys(values).pick(self.export.read(name)), lambda table: table.find(values.toDF("id")))
-        return self.table(name).find(values).select(*SERVICE_TABLES[name].columns)
+        return self._as_served(name, self.table(name).find(values), values)
 
     def changes(self, name: str) -> DataFrame:
         """The rows of a service table that jobs have added or changed since the export."""
@@ -62,6 +65,17 @@ class Platform:
         log = self.export.read(log_name)
         return log if before is None else log.where(F.col("ts") < before)
 
+    def _as_served(self, name: str, rows: DataFrame, values: DataFrame | None = None) -> DataFrame:
+        """A table's rows in the service's own columns, in the state that the command stream holds if that is newer."""
+        states = LifecycleConsumer(self.warehouse, self.export).states
+        if (target := _TARGETS.get(name)) and not states.is_new():
+            scope, state = None if values is None else Keys(values), [*target.state, "updated_at"]
+            moved = states.read(scope).where((F.col("entity") == target.entity) & (F.col("accepted") > 0))
+            newest = F.when(F.expr("moved.updated_at > updated_at"), F.col("moved")).otherwise(F.struct(*state))
+            compared = rows.join(moved.select("id", F.struct(*state).alias("moved")), "id", "left")
+            rows = compared.withColumns({column: newest[column] for column in state})
+        return rows.select(*SERVICE_TABLES[name].columns)
+
     def _items(self, exported: DataFrame, select: Callable[[BucketedTable], DataFrame]) -> DataFrame:
         table = self.table("food_orders")
         return exported.unionByName(orders.item_rows(select(table))) if table.commits() else exported

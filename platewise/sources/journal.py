@@ -118,14 +118,14 @@ class Journal:
         return entries.join(requests.select(*self._key).distinct(), self._key, "semi")
 
     def _revise(self, verdicts: DataFrame, reopened: DataFrame) -> DataFrame:
-        number = len(self.entries.batches())
+        number = max(self.entries.batches(), default=-1) + 1
         changes = signed(verdicts, 1).unionByName(signed(reopened, -1), allowMissingColumns=True)
         return Revision(number, self.entries.apply(number, changes)).verdicts
 
     def _follow(self, name: str, follower: Follower) -> None:
         spark, marks = self._warehouse.spark, self._warehouse.path(f"journal/{self._name}/_followers/{name}")
         finished = max(Folder(spark, marks).numbers("revision-"), default=-1)
-        for number in self.entries.batches()[finished + 1 :]:
+        for number in range(finished + 1, self.entries.batches()[-1] + 1):
             follower(Revision(number, self.entries.changes([number]).select(*self.entries.columns, CHANGE)))
             Folder(spark, f"{marks}/revision-{number}").create()
 

@@ -18,7 +18,7 @@ from platewise.functions.json_shapes import WIRE_FORMAT
 from platewise.operators.keyed import KeySet
 from platewise.schemas import MESSAGES
 from platewise.session import materialize
-from platewise.sources.tables import LogTable
+from platewise.sources.tables import ByArrival, LogTable
 
 ADD, CORRECT, WITHDRAW = "ADD", "CORRECT", "WITHDRAW"
 WITHDRAWN_EVENT = "event.withdrawn"
@@ -31,12 +31,12 @@ class Topic(LogTable):
     """``read`` gives the messages that stand. ``records`` and ``stream`` give all that was ever published."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, schema=f"{MESSAGES.ddl}, action string, revision int")
+        super().__init__(spark, path, ByArrival(), f"{MESSAGES.ddl}, action string, revision int")
 
     def publish(self, messages: DataFrame, replaced: DataFrame | None = None, located_by: str = "received_at") -> None:
         """Make ``messages`` stand, and withdraw those of the ``replaced`` that are not among them, in one commit.
 
-        Only what differs from the topic's content is appended, so a repeat adds nothing. To tell, just the files
+        Only what differs from the topic's content is appended, so a repeat adds nothing. To tell, just the pages
         that span the messages' ``located_by`` are searched.
         """
         messages = messages.select(*MESSAGES.columns)

@@ -17,6 +17,7 @@ from platewise.session import concurrently, materialize
 from platewise.sources.tables import ByArrival
 from platewise.sources.warehouse import Warehouse
 from platewise.streaming.consumer import Consumer, touched, within
+from platewise.streaming.memory import Memory
 from platewise.streaming.ranges import Surroundings
 
 TOKEN_USE = "seq bigint, ts timestamp, session_id string"
@@ -60,24 +61,33 @@ class _CodeConsumer(Consumer):
 class LoginCounters(_CodeConsumer):
     """Per email, the codes issued and how the attempts to use them ended.
 
+    A batch gets its emails' counters from Spark's state store.
     An email is counted afresh only when a late request undoes its latest success.
     """
 
     name = "login_counters"
     subscription = "kind IN ('issue', 'verify')"
+    catch_up_passes = 2
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         counts = ", ".join(f"{name} bigint" for name in _CODE_COUNTS)
         self.counters = self.table("counters", f"email string, {counts}, last_success_at timestamp", ["email"])
+        self._memory = Memory(self.counters)
+
+    def prepare(self, log: DataFrame) -> DataFrame:
+        return stacked([log, self._memory.track(log)])
 
     def process(self, batch: DataFrame, number: int) -> None:
-        new = self._receive_code_requests(batch, number)
-        if number == 0:
-            self.counters.refresh(number, None, self._counted_afresh(None))
-        else:
-            held = materialize(self.counters.read(KeySet(new, "email")))
-            self.counters.replace(number, lambda: held, self._counted_on(held, new))
+        with self.filed(batch) as rows:
+            if not self._memory.has_news(rows):
+                return
+            new = self._receive_code_requests(rows, number)
+            if number == 0:
+                self.counters.refresh(number, None, self._counted_afresh(None))
+            else:
+                held = materialize(self._memory.recall(rows, new, number))
+                self.counters.replace(number, lambda: held, self._counted_on(held, new))
 
     def _counted_afresh(self, emails: KeySet | None) -> DataFrame:
         requests = self.code_requests.read(emails)

@@ -36,6 +36,7 @@ class LifecycleConsumer(Consumer):
 
     name = "lifecycles"
     subscription = "kind IN ('order_status', 'ticket_status', 'pay', 'cancel_bill')"
+    catch_up_passes = 2
 
     def __init__(self, warehouse: Warehouse, export: Export) -> None:
         super().__init__(warehouse)
@@ -75,11 +76,9 @@ class LifecycleConsumer(Consumer):
     def process(self, batch: DataFrame, number: int) -> None:
         self._seed()
         with self.filed(batch) as rows:
-            arrivals = rows.where(F.isnotnull("seq"))
-            # A batch may bring nothing but the consumer's own last commit, and must not cause another.
-            if arrivals.isEmpty():
+            if not self._memory.has_news(rows):
                 return
-            new = _with_entity(self.commands.keep_first(number, arrivals))
+            new = _with_entity(self.commands.keep_first(number, rows.where(self.subscription)))
             held = materialize(self._memory.recall(rows, new, number))
         changes = self.verdicts.record(number, lambda: self._judge(new, held))
         concurrently(

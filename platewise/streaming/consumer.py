@@ -49,6 +49,8 @@ class Consumer(ABC):
 
     name: str
     subscription: str
+    # A consumer that reads its own commits back needs a second pass to catch up with these.
+    catch_up_passes = 1
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse

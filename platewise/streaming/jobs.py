@@ -68,14 +68,18 @@ def stream_lifecycles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Judge and announce status and payment commands as they come; returns the state of all that got one."""
-    return _consume_commands(spark, data_dir, out_dir, pace).statuses()
+    consumer = LifecycleConsumer(Warehouse(spark, out_dir), Export(spark, data_dir))
+    _consume(consumer, data_dir, "order_commands", pace)
+    return consumer.statuses()
 
 
 def stream_lifecycle_outbox(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Run the same consumer as ``stream_lifecycles``; returns its status events, payments and ready notices."""
-    return _consume_commands(spark, data_dir, out_dir, pace).outbox()
+    consumer = LifecycleConsumer(Warehouse(spark, out_dir), Export(spark, data_dir))
+    _consume(consumer, data_dir, "order_commands", pace)
+    return consumer.outbox()
 
 
 def stream_order_flow(
@@ -175,14 +179,7 @@ def stream_session_activity(
     return consumer.sessions.read().drop("session_id")
 
 
-def _consume_commands(spark: SparkSession, data_dir: str, out_dir: str | None, pace: Pace) -> LifecycleConsumer:
-    consumer = LifecycleConsumer(Warehouse(spark, out_dir), Export(spark, data_dir))
-    # In the second pass, the state store takes in what the first one changed, so the next run need not.
-    for _ in range(1 if pace.interval else 2):
-        _consume(consumer, data_dir, "order_commands", pace)
-    return consumer
-
-
 def _consume(consumer: Consumer | EventArchive, data_dir: str, log_name: str, pace: Pace) -> None:
     log = Export(consumer.spark, data_dir).stream(log_name, pace.files_per_batch, bool(pace.interval))
-    await_all(consumer.start(log, pace))
+    for _ in range(consumer.catch_up_passes if isinstance(consumer, Consumer) and not pace.interval else 1):
+        await_all(consumer.start(log, pace))

@@ -37,6 +37,10 @@ class Memory:
         )
         return records.where(F.isnotnull("row")).select(F.struct(COMMIT, "row").alias(RECALLED))
 
+    def has_news(self, batch: DataFrame) -> bool:
+        """Whether a batch brings more than the table's own last commit. If not, it must not cause another."""
+        return not batch.where(F.isnotnull("seq")).isEmpty()
+
     def recall(self, batch: DataFrame, mentions: DataFrame, number: int) -> DataFrame:
         """The rows that the mentioned keys had before this batch.
 

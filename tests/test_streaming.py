@@ -13,6 +13,7 @@ from platewise.domain import BILL_TOPIC, ORDER_TOPIC
 from platewise.jobs import folder_jobs
 from platewise.operators import events
 from platewise.operators.event_types import BILL_GENERATED
+from platewise.plans.state import Platform
 from platewise.sources import changes
 from platewise.sources.export import Export
 from platewise.sources.warehouse import Warehouse
@@ -258,6 +259,13 @@ def test_new_orders_and_plain_redeliveries_read_nothing_that_is_stored(spark, ex
     assert values(kitchen.added(), "seq") == [1, 4]
 
 
+def test_a_consumer_reads_and_parses_each_message_once(spark, export, out_dir):
+    log = Export(spark, export(event_log=delivered(placed("a"), moved("a", "READY", 1), "{oops")))
+    running = AnalyticsConsumer(Warehouse(spark, out_dir)).start(log.stream("event_log", keeps_running=True))
+    await_all(running)
+    assert sum(progress.numInputRows for progress in running.recentProgress) == 3
+
+
 def test_a_late_command_withdraws_the_messages_that_it_overturns(spark, export, out_dir):
     log = rows.numbered(
         rows.command("ticket_status", "t", new_status="READY"),
@@ -277,6 +285,10 @@ def test_a_late_command_withdraws_the_messages_that_it_overturns(spark, export,
     assert announced() == [[1], [2], [1]]
     add_file(data_dir, "order_commands", log[2:])
     assert announced() == [[3], [4], []]
+    platform = Platform(spark, data_dir, out_dir)
+    assert values(platform.current("kitchen_tickets"), "status") == ["DELIVERED_TO_SERVICE"]
+    asked = platform.requests("order_commands")
+    assert values(platform.find("bills", asked, order_id="target_id"), "payment_method", "paid_at") == [("upi", at(0))]
 
 
 def test_the_archive_holds_every_message_unchanged_and_can_be_replayed(spark, messy_dir, out_dir):
