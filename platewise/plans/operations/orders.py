@@ -126,12 +126,17 @@ def place(
     A request is priced once, by default at the current prices. If it comes late, it can still take its order id
     from a later request.
     """
+    table = platform.table(ORDERS.table)
+
+    def current_foods(requests: DataFrame) -> DataFrame:
+        foods = platform.table("foods")
+        return foods.find(_food_ids(requests)) if table.commits() else foods.read()
 
     def judge(new: DataFrame, reopened: DataFrame) -> DataFrame:
         requests = orders.order_requests(new.withColumnRenamed("order_id", "target_id"))
-        lines = price(requests) if price else orders.price_lines(requests, platform.table("foods").find(_food_ids(new)))
+        lines = price(requests) if price else orders.price_lines(requests, current_foods(new))
         checked = orders.check_requests(requests, lines, max_quantity)
-        stored = platform.table(ORDERS.table).around(new.selectExpr("order_id AS id"))
+        stored = table.around(new.selectExpr("order_id AS id"))
         taken = stored.join(reopened.where(is_accepted()).selectExpr("order_id AS id"), "id", "anti")
         return orders.grant_ids(checked.unionByName(reopened.select(*checked.columns)), taken)
 

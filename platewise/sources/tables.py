@@ -112,7 +112,7 @@ class Table:
         schema = f"{self.schema}, {COMMIT} int" + (", month int" if isinstance(self.layout, ByMonth) else "")
         if not folders:
             # The limit tells the optimizer that the frame is empty, so it drops joins with it.
-            return self.spark.createDataFrame([], schema).limit(0)
+            return self.spark.sql(f"SELECT inline(cast(NULL AS array<struct<{schema}>>)) LIMIT 0")
         return reader.schema(schema).parquet(*folders)
 
 
