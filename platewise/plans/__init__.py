@@ -2,7 +2,7 @@
 
 A job takes the session and ``data_dir``. Those that store something also take ``out_dir``, and
 without it write to a new folder under ``spark.checkpoint.dir``. Running a job again with the same
-``out_dir`` stores and publishes nothing twice.
+``out_dir`` stores and publishes nothing twice, and a request that comes late still takes effect at its own time.
 
 The ``.sql`` file named after a job states the same result in DuckDB's SQL; the tests compare the two.
 """
