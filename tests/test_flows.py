@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from platewise.plans.operations import flows
 from platewise.plans.operations.replay import replay_all_services
+from platewise.plans.state import Platform
 from platewise.sources.warehouse import Warehouse
 from platewise.streaming.services import AnalyticsConsumer
 from tests import rows
@@ -65,7 +66,7 @@ def test_in_a_replay_the_services_see_each_other(spark, export, out_dir):
     assert len(counts) == 15
     assert counts == dict.fromkeys(counts, 1) | several
     warehouse = Warehouse(spark, out_dir)
-    orders, bills = warehouse.bucketed("food_orders", "id").read(), warehouse.bucketed("bills", "order_id").read()
+    orders, bills = map(Platform(spark, data_dir, out_dir).current, ("food_orders", "bills"))
     assert values(orders, "status", "total_amount") == [("ACCEPTED", 20), ("PLACED", 5)]
     assert values(bills, "status", "total_amount") == [("PAID", 22), ("PENDING", Decimal("5.50"))]
     assert values(warehouse.refusals("order_commands"), "seq", "reason") == [(1, "NOT_FOUND")]
