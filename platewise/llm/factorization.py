@@ -79,7 +79,8 @@ class Training:
     penalties are in units of one row's loss. A weight learns slowly unless a G-test finds well over ``evidence`` that
     its feature goes with the label, so that the many harmless terms of a long text do not add up. Factors need no
     such evidence, because a feature can matter in pairs without leaning either way itself. They learn at half
-    their rate in a feature of ``support`` rows, so that rare ones do not learn the labels by heart.
+    their rate in a feature of ``support`` rows, so that rare ones do not learn the labels by heart. That rate
+    falls to zero, which lets the factors of common features come to rest.
     """
 
     rank: int = 8
@@ -107,8 +108,8 @@ class Training:
         bias_power, weight_powers = 1.0, np.ones(width, np.float32)
         factor_powers = np.zeros(len(factors), np.float32)
         passes = np.clip(self.visits // len(labels), *self.passes)
-        order = np.concatenate([random.permutation(len(labels)) for _ in range(passes)])
-        for drawn in _blocks(order):
+        blocks = _blocks(np.concatenate([random.permutation(len(labels)) for _ in range(passes)]))
+        for step, drawn in enumerate(blocks):
             columns, block = take(drawn).dense()
             homes, shares = columns % len(factors), (block > 0).sum(0, np.float32) / frequencies[columns]
             part = FactorizationMachine(bias, weights[columns], factors.take(homes, axis=0))
@@ -121,7 +122,7 @@ class Training:
             moved = part.weights - steps * by_weight
             weights[columns] = np.sign(moved) * np.maximum(np.abs(moved) - steps * shares * self.lasso, 0)
             factor_powers[homes] = 0.9 * factor_powers[homes] + _squared_norms(by_factor)
-            supported = self.factor_rate / (1 + self.support / frequencies[columns])
+            supported = self.factor_rate * (1 - step / len(blocks)) / (1 + self.support / frequencies[columns])
             steps = (supported / np.sqrt(factor_powers[homes] + 0.1))[:, None]
             factors[homes] = (part.factors - steps * by_factor) / (1 + steps * shares[:, None] * self.factor_ridge)
         return FactorizationMachine(bias, weights, factors)
