@@ -31,4 +31,6 @@ SELECT seq, login_seq, resource, target_id, account_id, owner_id,
     END AS verdict
 FROM calls
 LEFT JOIN owners USING (resource, target_id)
-LEFT JOIN (SELECT email, first(id ORDER BY created_at, id) AS account_id FROM user_accounts GROUP BY email) USING (email)
+LEFT JOIN (
+    SELECT email, first(id ORDER BY created_at, id) AS account_id FROM user_accounts GROUP BY email
+) USING (email)

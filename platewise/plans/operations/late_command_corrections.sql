@@ -7,7 +7,8 @@ WITH RECURSIVE marked AS (
     FROM marked m
     JOIN (VALUES (1), (2)) AS runs (run) ON run = 2 OR NOT is_late
     JOIN exported_rows ON target_id = if(entity = 'bill', order_id, id) AND (entity != 'bill' OR is_oldest)
-        AND entity = MAP {'order_status': 'order', 'ticket_status': 'ticket', 'pay': 'bill', 'cancel_bill': 'bill'}[kind]
+        AND entity =
+            MAP {'order_status': 'order', 'ticket_status': 'ticket', 'pay': 'bill', 'cancel_bill': 'bill'}[kind]
 ), walk (run, entity, id, turn, allowed, old_status, status) AS (
     SELECT unnest([1, 2]), entity, id, 0::BIGINT, false, '', status FROM exported_rows
     UNION ALL

@@ -29,7 +29,8 @@ WITH RECURSIVE placed AS (
         FROM placed WHERE is_well_formed AND with_tax IS NOT NULL AND order_id NOT IN (SELECT order_id FROM bills)
     )
 ), requests AS (
-    SELECT *, MAP {'order_status': 'order', 'ticket_status': 'ticket', 'pay': 'bill', 'cancel_bill': 'bill'}[kind] AS entity
+    SELECT *,
+        MAP {'order_status': 'order', 'ticket_status': 'ticket', 'pay': 'bill', 'cancel_bill': 'bill'}[kind] AS entity
     FROM (
         SELECT 1 AS log, seq, ts, kind, target_id, new_status, payment_method AS method FROM order_commands
         UNION
