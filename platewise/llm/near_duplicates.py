@@ -5,7 +5,7 @@ bucket, but no bucket is expanded into all its pairs:
 
 1. Each document is compared with one central member of its buckets, which joins most of a family.
 2. Only buckets that still span several components can hide a link that matters. Crowded ones are
-   replaced by their documents' rarest shingles, of which any two linked documents must share one.
+   replaced by combinations of their documents' rarest shingles, of which any two linked documents must share one.
 3. Pairs across components that pass exact bounds on their overlap are compared in full.
 """
 
@@ -17,12 +17,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.arrays import bounds_of, lists
 from platewise.llm.components import smallest_reachable
 from platewise.llm.frames import broadcast_if_small, or_empty, packed, per_text, text_digest, unpacked
+from platewise.llm.prefix_keys import prefix_keys
 from platewise.llm.sketching import PARITY_WORDS, ShingleSets
 from platewise.llm.words import utf8
 from platewise.operators.keyed import join_skewed
@@ -155,26 +156,10 @@ def _spanning_families(entries: DataFrame) -> DataFrame:
 
 
 def _rarest_shingles(crowd: DataFrame, similarity: Similarity) -> DataFrame:
-    """Key each document by the shingles that could be the rarest it shares with a match in another family.
-
-    ``reach`` is the largest overlap possible if so. A document with too much text of its own gets no key,
-    which is what keeps a passage that many documents quote from pairing them.
-    """
+    """Key each document by the shingles that could be the rarest it shares with a match in another family."""
     shingles = per_text(partial(_shingle_lists, similarity), "array<long>")
-    sets = materialize(crowd.select("doc_id", "family", "size", shingles("text").alias("keys")))
-    entries = sets.select("doc_id", "family", "size", F.explode("keys").alias("key"))
-    bridging = (
-        entries.groupBy("key")
-        .agg(F.count("*").alias("frequency"), (F.min("family") != F.max("family")).alias("bridges"))
-        .where("bridges")
-    )
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "key")
-    return materialize(
-        join_skewed(entries, bridging, "key")
-        .withColumn("reach", F.row_number().over(commonest_first).cast("long"))
-        .where(100 * F.col("reach") >= similarity.percent * F.col("size"))
-        .select("key", "doc_id", "family", "reach")
-    )
+    sets = materialize(crowd.select("doc_id", "family", "size", shingles("text").alias("shingles")))
+    return prefix_keys(sets, similarity.percent)
 
 
 def _plausible_bridges(entries: DataFrame, percent: int) -> DataFrame:

@@ -1,12 +1,15 @@
 from __future__ import annotations
 
 import random
-from itertools import pairwise
+from collections import defaultdict
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from platewise.llm import near_duplicates, prefix_keys
 from platewise.llm.components import smallest_reachable
 from platewise.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from platewise.llm.sketching import EMPTY_BIN, ShingleSets
@@ -57,6 +60,54 @@ def test_components_equal_those_of_all_pairs_however_buckets_are_searched(spark,
     assert sorted(map(tuple, found.collect())) == corpus.near_duplicates_by_all_pairs(texts, 4)
 
 
+def templated_pages(count: int) -> dict[int, str]:
+    """Pages of one 200-word template with 17 slots of 8 values, which mostly just miss being linked."""
+    chance = random.Random(count)
+
+    def word(place: int) -> str:
+        return f"slot{place}-{chance.randrange(8)}" if place % 11 == 10 and place < 190 else f"fixed{place}"
+
+    return {page: " ".join(map(word, range(200))) for page in range(count)}
+
+
+def test_pages_of_one_template_do_not_meet_pairwise(spark, monkeypatch):
+    pair_rows, plausible_bridges = [], near_duplicates._plausible_bridges
+
+    def counting(entries, percent):
+        keys = entries.groupBy("key").agg(F.expr("count(*) * count_if(family != dominant) AS pairs"))
+        pair_rows.append(keys.agg(F.sum("pairs")).first()[0])
+        return plausible_bridges(entries, percent)
+
+    monkeypatch.setattr(near_duplicates, "_plausible_bridges", counting)
+    for count in (1000, 4000):
+        find_near_duplicates(documents(spark, templated_pages(count).items()), Similarity(4))
+    assert pair_rows[1] < 8 * pair_rows[0]
+    assert pair_rows[1] < 4000 * 3999 / 2
+
+
+def test_keys_of_any_length_bring_every_linked_pair_together(spark, monkeypatch):
+    monkeypatch.setattr(prefix_keys, "PAIRS_PER_ENTRY", 0)
+    monkeypatch.setattr(prefix_keys, "MAX_SHARE_LEFT", 1.0)
+    chance, sets = random.Random(3), []
+    for _ in range(400):
+        slots = [100 * slot + 10 * chance.randrange(4) for slot in range(1, 6) if chance.random() < 0.9]
+        sets.append({*range(30), *(value + part for value in slots for part in range(1 + value // 100 % 3))})
+    columns = dict.fromkeys(["doc_id", "family", "size"], pa.int64()) | {"shingles": pa.list_(pa.int64())}
+    rows = [(doc, doc // 3, len(shingles), sorted(shingles)) for doc, shingles in enumerate(sets)]
+    reaches = defaultdict(dict)
+    for entry in prefix_keys.prefix_keys(corpus.table(spark, columns, rows), 80).collect():
+        reaches[entry.doc_id][entry.key] = entry.reach
+    links = [
+        (one, other)
+        for one, other in combinations(range(len(sets)), 2)
+        if one // 3 != other // 3 and 100 * len(sets[one] & sets[other]) >= 80 * len(sets[one] | sets[other])
+    ]
+    assert len(links) > 1000
+    for one, other in links:
+        met = [min(reach, reaches[other].get(key, 0)) for key, reach in reaches[one].items()]
+        assert max(met) >= len(sets[one] & sets[other])
+
+
 def test_the_threshold_is_inclusive_and_long_texts_count_to_their_end(spark):
     short, long = [f"s{word}" for word in range(104)], prose("long", 200_000)
     other = [f"o{word}" for word in range(104)]
