@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from platewise.llm.arrays import bounds_of, lists
 from platewise.llm.components import smallest_reachable
-from platewise.llm.frames import broadcast_if_small, or_empty, packed, per_text, text_digest, unpacked
+from platewise.llm.frames import or_empty, packed, per_text, text_digest, unpacked
 from platewise.llm.prefix_keys import prefix_keys
+from platewise.llm.sieve import join_findings
 from platewise.llm.sketching import PARITY_WORDS, ShingleSets
 from platewise.llm.words import utf8
 from platewise.operators.keyed import join_skewed
@@ -62,7 +63,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     key = ["doc_id", "digest"]
     verdicts = _verdicts(docs, similarity).where("doc_id IS NOT NULL")
     affected = materialize(verdicts.groupBy(*key, "kept").count().where("NOT kept OR count > 1"))
-    judged = packed(docs, "doc_id", text_digest("text")).join(broadcast_if_small(affected), key, "left")
+    judged = join_findings(packed(docs, "doc_id", text_digest("text")), affected, key, "left")
     staying = judged.where("kept IS NULL").select("row")
     if affected.where("kept").count():
         repeated = judged.where("kept").groupBy(*key).agg(F.min_by("row", F.to_json("row")).alias("row"))
@@ -97,7 +98,7 @@ def _components(originals: DataFrame, texts: DataFrame, similarity: Similarity)
     members = shortlist.select("doc_id", "centrality", F.explode("keys").alias("key"))
     outline = per_text(partial(_outline, similarity), "struct<size: long, parity: array<long>>")
     suspects = stored(
-        texts.join(broadcast_if_small(shortlist.select("doc_id")), "doc_id", "left_semi")
+        join_findings(texts, shortlist.select("doc_id"), ["doc_id"], "left_semi")
         .select("doc_id", "text", outline("text").alias("outline"))
         .select("doc_id", "text", "outline.*")
     )

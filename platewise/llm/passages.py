@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.llm.arrays import begins_run, lists
-from platewise.llm.frames import broadcast_if_small, packed, per_text, text_digest, unpacked
+from platewise.llm.frames import packed, per_text, text_digest, unpacked
+from platewise.llm.sieve import join_findings
 from platewise.llm.words import WORD, Words, chunks, doubling_steps, utf8, window_hashes
 from platewise.operators.keyed import join_skewed
 from platewise.session import materialize, stored
@@ -66,7 +67,7 @@ def remove_passages(docs: DataFrame, window: int, search: Callable[[DataFrame, i
     ``search`` gets the stretches of text that could repeat, each with its ``region_id``, its ``DOCUMENT``
     and the word at which it has its ``start``, and returns the ``SPAN_COLUMNS`` to remove. A window can
     repeat only if its minimiser occurs in two documents, so about one row per 18 words is shuffled to
-    find these stretches. Later copies of a whole text need no search.
+    find these stretches. Later copies of a whole text need no search, and a text that shares nothing is not shuffled.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
@@ -85,7 +86,7 @@ def remove_passages(docs: DataFrame, window: int, search: Callable[[DataFrame, i
     removals = materialize(_merged(copies.unionByName(search(regions, window))))
 
     cut = F.arrow_udf(_cut, "struct<n_words: long, kept_text: string>")
-    marked = rows.join(broadcast_if_small(removals), DOCUMENT, "left").select(
+    marked = join_findings(rows, removals, DOCUMENT, "left").select(
         "row", F.coalesce("spans", F.array()).alias("spans"), cut("text", "spans").alias("cut")
     )
     return unpacked(
@@ -114,7 +115,7 @@ def _shared_regions(originals: DataFrame, rows: DataFrame) -> DataFrame:
     wanted = materialize(_merged(join_skewed(anchors, shared, "key", "left_semi")))
     excerpts = F.arrow_udf(_excerpts, "array<struct<start: int, text: string>>")
     return stored(
-        rows.join(broadcast_if_small(wanted), DOCUMENT)
+        join_findings(rows, wanted, DOCUMENT)
         .select(*DOCUMENT, F.inline_outer(excerpts("text", "spans")))
         .withColumn("region_id", F.xxhash64(*DOCUMENT, "start"))
     )

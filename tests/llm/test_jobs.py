@@ -15,7 +15,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from platewise.llm import frames, jobs
+from platewise.llm import jobs, sieve
 from platewise.llm.chat import format_chats
 from platewise.llm.credentials import scan_secrets
 from platewise.llm.inputs import VOCABULARY_FILE
@@ -34,10 +34,12 @@ def sample_documents(sample_root) -> list[dict]:
     return pq.read_table(sample_root / "sf0.01/documents.parquet").sort_by("doc_id").to_pylist()
 
 
-@pytest.mark.parametrize("broadcast_bytes", [frames.MAX_BROADCAST_BYTES, -1], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize("block_bits", [sieve._BLOCK_BITS, 1], ids=["sifted", "shuffled"])
 @pytest.mark.parametrize(("job", "name"), STATEMENTS)
-def test_job_agrees_with_its_sql(spark, sample_root, monkeypatch, job, name, broadcast_bytes):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
+def test_job_agrees_with_its_sql(spark, sample_root, monkeypatch, job, name, block_bits):
+    # A sieve of a single bit lets every text through.
+    monkeypatch.setattr(sieve, "MAX_SIEVE_BYTES", 0)
+    monkeypatch.setattr(sieve, "_BLOCK_BITS", block_bits)
     database = duckdb.connect()
     database.register("documents", pq.read_table(sample_root / "sf0.01/documents.parquet"))
     rows = job(spark, str(sample_root / "sf0.01")).collect()
