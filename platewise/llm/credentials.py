@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.llm.frames import or_empty, packed, text_slices, unpacked
+from platewise.llm.sieve import LISTED, sifted
 from platewise.session import materialize
 
 IDENTIFIER, SECRET, ENDPOINT, BOUNDARY = "identifier", "secret", "endpoint", "boundary"
@@ -88,7 +89,9 @@ def scan_secrets(docs: DataFrame, reach: int = 256) -> DataFrame:
     is_suspect = _has_match(text, [detector for detector in DETECTORS if detector.role == SECRET or not detector.weak])
     suspects = materialize(rows.where(is_suspect).withColumn("row_id", F.monotonically_increasing_id()))
     findings = _reported(materialize(_candidates(suspects, text)), reach)
-    scanned = suspects.join(findings, "row_id", "left").unionByName(rows.where(~is_suspect), True)
+    # The sieve spares nearly all clean texts a second run of the patterns.
+    clean = sifted(rows, suspects, text).where(~F.col(LISTED) | ~is_suspect).drop(LISTED)
+    scanned = suspects.join(findings, "row_id", "left").unionByName(clean, allowMissingColumns=True)
     return unpacked(scanned, secrets=F.coalesce("secrets", F.array().cast(_FINDINGS_TYPE)))
 
 
