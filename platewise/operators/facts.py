@@ -116,6 +116,17 @@ def newest_versions(versions: DataFrame, key: str) -> DataFrame:
     return versions.groupBy(key).agg(*newest)
 
 
+def version_summaries(orders: DataFrame, bills: DataFrame) -> DataFrame:
+    """Each order and bill of two fact tables, with the state of its newest version and its ``version_count``."""
+    versions = stacked(
+        rows.withColumns({"entity": F.lit(entity), "id": F.col(f"{entity}_id")})
+        for entity, rows in {"order": orders, "bill": bills}.items()
+    )
+    order = F.struct("is_update", "updated_at", "event_id")
+    newest = [F.max_by(name, order).alias(name) for name in ("status", "payment_method", "updated_at")]
+    return versions.groupBy("entity", "id").agg(*newest, F.count("*").alias("version_count"))
+
+
 def item_facts(placements: DataFrame, *extra_columns: str) -> DataFrame:
     """One row per line of each order, with the values that the customer was shown."""
     return (

@@ -13,6 +13,7 @@ from platewise.operators.event_types import ORDER_STATUS_UPDATED
 from platewise.operators.keyed import stacked
 from platewise.plans.operations.moves import carry_out_all
 from platewise.plans.operations.orders import place_orders
+from platewise.plans.operations.replay import update_facts
 from platewise.plans.state import Platform
 from platewise.session import concurrently, materialize
 from platewise.sources.layouts import ORDER_FACT_LAYOUT
@@ -85,6 +86,18 @@ def status_flow_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | No
     )
 
 
+def corrected_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply status and payment commands, and keep the live facts current from their events and from the event log.
+
+    If a later run brings a command that overturns published events, the facts lose or change these versions, so they
+    are always those of one run over all commands. Returns the newest state of each order and bill in the facts.
+    """
+    platform = Platform(spark, data_dir, out_dir)
+    carry_out_all(platform, platform.requests("order_commands"))
+    analytics = update_facts(platform.export, platform.warehouse)
+    return facts.version_summaries(analytics.order_facts.read(), analytics.bill_facts.read())
+
+
 def _restaurant_totals(
     orders: DataFrame, tickets: DataFrame, bills: DataFrame, order_facts: DataFrame, item_facts: DataFrame
 ) -> DataFrame:

@@ -36,7 +36,7 @@ def replay_all_services(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     platform = Platform(spark, data_dir, out_dir)
     _replay(platform)
-    warehouse, analytics = platform.warehouse, _update_facts(platform.export, platform.warehouse)
+    warehouse, analytics = platform.warehouse, update_facts(platform.export, platform.warehouse)
     outputs = {
         **{("table", name): platform.current(name) for name in SERVICE_TABLES},
         **{("topic", name): warehouse.topic(name).read() for name in TOPICS},
@@ -77,7 +77,8 @@ def _replay(platform: Platform) -> None:
     take_orders(platform, *logs, pricing_as_of(platform))
 
 
-def _update_facts(export: Export, warehouse: Warehouse) -> AnalyticsConsumer:
+def update_facts(export: Export, warehouse: Warehouse) -> AnalyticsConsumer:
+    """Let the analytics consumer catch up with the exported log and with what the jobs have published since."""
     # Published messages carry their request's seq. They are moved behind every exported message.
     end_of_log = export.read("event_log").agg(F.max("seq")).first()[0] or 0
     published = stacked(warehouse.topic(name).stream() for name in (ORDER_TOPIC, BILL_TOPIC))

@@ -81,14 +81,22 @@ class ChangeTable:
         )
 
     def keep_first(
-        self, batch: int, arrivals: DataFrame, per: str | None = None, repeats: DataFrame | None = None
+        self,
+        batch: int,
+        arrivals: DataFrame,
+        per: str | None = None,
+        repeats: DataFrame | None = None,
+        revoked: DataFrame | None = None,
     ) -> DataFrame:
         """Hold the row with the lowest ``seq`` per key, or ``per`` another column; return the changes.
 
         A held row without ``seq`` counts as older than any arrival. If the caller knows which
-        arrivals are ``repeats`` of an earlier batch's key, only those are looked up.
+        arrivals are ``repeats`` of an earlier batch's key, only those are looked up. What has arrived
+        earlier for a ``revoked`` key leaves the table whatever its ``seq``.
         """
         per = per or self.key[0]
+        if revoked is not None:
+            repeats = stacked(rows.select(per) for rows in (arrivals if repeats is None else repeats, revoked))
 
         def rivals(rows: DataFrame) -> DataFrame:
             return rows.select(F.col(per).alias("_rival"), F.col("seq").alias("_rival_seq")).distinct()
@@ -99,10 +107,14 @@ class ChangeTable:
                 return signed(firsts, 1)
             firsts = materialize(firsts)
             held = materialize(self.read(KeySet(firsts if repeats is None else repeats, per)))
+            void = []
+            if revoked is not None:
+                ids, is_void = revoked.selectExpr(f"{per} AS _revoked"), F.expr(f"{per} = _revoked AND seq IS NOT NULL")
+                void, held = [held.join(ids, is_void, "left_semi")], held.join(ids, is_void, "left_anti")
             came_before = F.expr(f"{per} = _rival AND nvl(_rival_seq <= seq, true)")
             entering = firsts.join(rivals(held), came_before, "left_anti")
             leaving = held.join(rivals(firsts), F.expr(f"{per} = _rival AND _rival_seq < seq"), "left_semi")
-            return signed(entering, 1).unionByName(signed(leaving, -1))
+            return signed(entering, 1).unionByName(signed(stacked([leaving, *void]), -1))
 
         return self.record(batch, changes)
 

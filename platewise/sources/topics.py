@@ -8,6 +8,7 @@ event, of the type ``WITHDRAWN_EVENT``, with the id and the payload of the one t
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,11 +58,11 @@ class Topic(LogTable):
         return standing(self.records())
 
 
-def standing(records: DataFrame) -> DataFrame:
+def standing(records: DataFrame, columns: Sequence[str] = tuple(MESSAGES.columns)) -> DataFrame:
     """Fold records by message id into the messages that hold. Only the few that replace another are joined."""
     overrides = records.where(F.col("action") != ADD).selectExpr("message_id AS _replaced", "revision AS _since")
     is_replaced = F.expr("message_id = _replaced AND revision < _since")
-    return records.where(F.col("action") != WITHDRAW).join(overrides, is_replaced, "anti").select(*MESSAGES.columns)
+    return records.where(F.col("action") != WITHDRAW).join(overrides, is_replaced, "anti").select(*columns)
 
 
 def concerned_payload() -> Column:
@@ -70,6 +71,18 @@ def concerned_payload() -> Column:
     return F.when(F.col("action") == WITHDRAW, withdrawn).otherwise(F.col("payload"))
 
 
+def is_revisable(log: DataFrame) -> bool:
+    """Whether a log can hold a topic's records, and so corrections and withdrawals."""
+    return "revision" in log.columns
+
+
+def concerned_messages(log: DataFrame) -> DataFrame:
+    """A log in which each withdrawal reads as the message that it takes back, and plain messages as additions."""
+    if not is_revisable(log):
+        return log
+    return log.withColumns({"payload": concerned_payload(), "action": F.coalesce("action", F.lit(ADD))})
+
+
 def _differences(wishes: DataFrame, held: DataFrame) -> DataFrame:
     """The records that turn the ``held`` messages into the wished ones."""
     message = F.struct(*MESSAGES.columns)

@@ -1,4 +1,7 @@
-"""Consumers of events, and their memory of the deliveries that count, which makes them immune to repeats."""
+"""Consumers of events, and their memory of the deliveries that count, which makes them immune to repeats.
+
+The first delivery of an event counts, until a topic's record corrects or withdraws it.
+"""
 
 from __future__ import annotations
 
@@ -16,6 +19,7 @@ from platewise.operators.event_types import EventType
 from platewise.operators.keyed import KeySet, stacked
 from platewise.session import concurrently, materialize
 from platewise.sources.tables import ByArrival
+from platewise.sources.topics import ADD, concerned_messages, is_revisable, standing
 from platewise.sources.warehouse import Warehouse
 from platewise.streaming.consumer import Consumer
 from platewise.streaming.sightings import SIGHTING, SIGHTING_TYPE, Sightings, track
@@ -29,6 +33,21 @@ class Delivery:
     messages: DataFrame
     sightings: Sightings
 
+    def arrivals(self, kind: EventType) -> DataFrame:
+        """The events of one type, less those that a later record of this batch replaces."""
+        if not is_revisable(self.messages):
+            return events.events_of(self.messages, kind)
+        return events.events_of(standing(self._records(kind), self.messages.columns), kind)
+
+    def revoked(self, kind: EventType) -> DataFrame | None:
+        """The ids whose earlier event this batch corrects or withdraws; None if the log cannot do either."""
+        if not is_revisable(self.messages):
+            return None
+        return self._records(kind).where(F.col("action") != ADD).select(f"{kind.label}.{kind.identity}")
+
+    def _records(self, kind: EventType) -> DataFrame:
+        return self.messages.where(F.col(events.TRAY) == kind.name)
+
 
 class EventConsumer(Consumer):
     """A consumer of some ``kinds`` of event, which may also report broken messages of other ``checked_kinds``.
@@ -64,7 +83,7 @@ class EventConsumer(Consumer):
         """Bring the consumer's tables up to date with a batch."""
 
     def _classify(self, log: DataFrame) -> DataFrame:
-        return events.classify(log, self.checked_kinds or self.kinds)
+        return events.classify(concerned_messages(log), self.checked_kinds or self.kinds)
 
 
 class FirstDeliveries:
@@ -81,12 +100,13 @@ class FirstDeliveries:
         self.table = consumer.table(kind.label, self._schema, [kind.identity], ByArrival())
 
     def add(self, delivery: Delivery) -> DataFrame:
-        """Store a batch's new events. The changes also hold those that an even earlier delivery displaced."""
-        arrivals = events.events_of(delivery.messages, self.kind).to(StructType.fromDDL(self._schema))
+        """Store a batch's new events. The changes also hold those that were displaced, corrected or withdrawn."""
+        arrivals = delivery.arrivals(self.kind).to(StructType.fromDDL(self._schema))
         if delivery.number == 0:
             return self.table.keep_first(0, arrivals)
         arrivals = materialize(delivery.sightings.screen(arrivals, self.kind))
-        return self.table.keep_first(delivery.number, arrivals, repeats=arrivals.where("seen_before"))
+        repeats, revoked = arrivals.where("seen_before"), delivery.revoked(self.kind)
+        return self.table.keep_first(delivery.number, arrivals, repeats=repeats, revoked=revoked)
 
     def read(self, scope: KeySet | None = None) -> DataFrame:
         """The events so far, or those of the orders or bills in ``scope``."""

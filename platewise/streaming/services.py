@@ -20,7 +20,10 @@ from platewise.streaming.deliveries import Delivery, EventConsumer, FirstDeliver
 
 
 class _OnePerOrderConsumer(EventConsumer):
-    """Adds a row to a service table for every placed order that has none there yet."""
+    """Adds a row to a service table for every placed order that has none there yet.
+
+    The row follows its placement if that is corrected or withdrawn. Exported rows stay as they are.
+    """
 
     kinds = (ORDER_PLACED,)
     checked_kinds = ORDER_EVENTS
@@ -46,11 +49,11 @@ class _OnePerOrderConsumer(EventConsumer):
 
     def _serve(self, delivery: Delivery, to_rows: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Set the broken messages aside and add a row for each new order; return the table's changes."""
-        placements = delivery.sightings.screen(events.events_of(delivery.messages, ORDER_PLACED), ORDER_PLACED)
-        repeats = placements.where("seen_before")
+        placements = delivery.sightings.screen(delivery.arrivals(ORDER_PLACED), ORDER_PLACED)
+        repeats, revoked = placements.where("seen_before"), delivery.revoked(ORDER_PLACED)
         changes, _ = concurrently(
             self.spark,
-            lambda: self.rows.keep_first(delivery.number, to_rows(placements), "order_id", repeats),
+            lambda: self.rows.keep_first(delivery.number, to_rows(placements), "order_id", repeats, revoked),
             lambda: self.dead_letters.commit(events.dead_letters(delivery.messages), delivery.number),
         )
         return changes

@@ -2,7 +2,8 @@
 
 The record is a few numbers: the lowest ``seq`` of a well-formed delivery, whether an earlier batch had one,
 and the range of ``seq`` in which the updates of an order or bill lie. New ids and plain redeliveries then
-read nothing that is stored, and an update reads only the pages that hold its order.
+read nothing that is stored, and an update reads only the pages that hold its order. Where a publisher can correct
+its events, any delivery may be the one that counts, so the record then spans them all, up to ``last_seq``.
 """
 
 from __future__ import annotations
@@ -17,11 +18,12 @@ from platewise.operators import events
 from platewise.operators.event_types import EventType
 from platewise.operators.keyed import KeySet, join_skewed, stacked
 from platewise.session import materialize
+from platewise.sources.topics import is_revisable
 from platewise.streaming.ranges import arrived_within
 
 SIGHTING = "sighting"
 SIGHTING_TYPE = (
-    "struct<event_type: string, identity: string, first_seq: bigint, seen_before: boolean, "
+    "struct<event_type: string, identity: string, first_seq: bigint, last_seq: bigint, seen_before: boolean, "
     "first_update_seq: bigint, last_update_seq: bigint>"
 )
 
@@ -51,6 +53,7 @@ def track(
     )
     records = stamped.groupBy("event_type", "identity").agg(
         F.min("seq").alias("first_seq"),
+        (F.max("seq") if is_revisable(messages) else F.min("seq")).alias("last_seq"),
         (F.min(F.when(F.isnotnull("seq"), F.col("batch_time"))) < F.max("batch_time")).alias("seen_before"),
         F.min("update_seq").alias("first_update_seq"),
         F.max("update_seq").alias("last_update_seq"),
@@ -65,16 +68,16 @@ class Sightings:
     rows: DataFrame
 
     def screen(self, arrivals: DataFrame, kind: EventType) -> DataFrame:
-        """The events that no known delivery precedes; ``seen_before`` if they may displace a stored one."""
+        """The events that no known delivery outranks; ``seen_before`` if they may displace a stored one."""
         return (
             join_skewed(arrivals, self._of(kind), kind.identity, "left")
-            .where("nvl(seq = first_seq, true)")
+            .where("nvl(seq BETWEEN first_seq AND last_seq, true)")
             .selectExpr(*arrivals.columns, "nvl(seen_before, true) AS seen_before")
         )
 
     def first_events(self, ids: DataFrame, origin: EventType) -> KeySet:
         """Where to find the events that created these orders or bills."""
-        return self._scope(ids, origin, "first_seq", "first_seq")
+        return self._scope(ids, origin, "first_seq", "last_seq")
 
     def updates(self, ids: DataFrame, origin: EventType) -> KeySet:
         """Where to find the updates of these orders or bills."""
