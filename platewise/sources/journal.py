@@ -20,6 +20,7 @@ from platewise.operators.keyed import Keys, join_skewed
 from platewise.session import concurrently, materialize
 from platewise.sources.changes import CHANGE, signed
 from platewise.sources.folders import Folder
+from platewise.sources.tables import COMMIT, ByArrival
 from platewise.sources.warehouse import Warehouse
 
 # From new requests and the earlier verdicts that they reopen, to the verdicts on both.
@@ -74,7 +75,7 @@ class Journal:
     ) -> None:
         self._warehouse, self._name, self._subject, self._concerns_all = warehouse, name, subject, concerns_all
         self._key = ["seq", "ts", subject]
-        self.entries = warehouse.keyed(f"journal/{name}", schema, self._key)
+        self.entries = warehouse.keyed(f"journal/{name}", schema, self._key, ByArrival(column="ts"))
 
     def process(self, requests: DataFrame, judge: Judge, **followers: Follower) -> DataFrame:
         """Judge the new requests, let the followers and the refusals catch up, and return the verdicts on all."""
@@ -103,6 +104,12 @@ class Journal:
         """Every verdict that a later run has reopened."""
         return self.entries.changes(self.entries.batches()).where(F.col(CHANGE) < 0).select(*self.entries.columns)
 
+    def outcomes(self) -> DataFrame:
+        """Each request's key, with the ``first_verdict`` that it was given and the ``verdict`` that stands."""
+        given = self.entries.changes(self.entries.batches()).where(F.col(CHANGE) > 0)
+        first, last = F.min_by("verdict", COMMIT), F.max_by("verdict", COMMIT)
+        return given.groupBy(*self._key).agg(first.alias("first_verdict"), last.alias("verdict"))
+
     def _judge_further(self, requests: DataFrame, judge: Judge) -> DataFrame:
         entries = materialize(self.since(requests))
         new = materialize(requests.dropDuplicates(self._key).join(entries, self._key, "anti"))

@@ -40,12 +40,13 @@ class ByMonth:
 
 @dataclass(frozen=True)
 class ByArrival:
-    """A layout with files sorted by ``seq`` in small pages, so that reading a range of it skips the rest."""
+    """A layout with files sorted by a growing ``column`` in small pages, so that reading a range skips the rest."""
 
     page_rows: int = 1000
+    column: str = "seq"
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.sortWithinPartitions("seq").write.option("parquet.page.row.count.limit", self.page_rows)
+        return rows.sortWithinPartitions(self.column).write.option("parquet.page.row.count.limit", self.page_rows)
 
 
 @dataclass(frozen=True)
