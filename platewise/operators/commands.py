@@ -6,7 +6,7 @@ set back to the state before the first verdict that follows it, and only those f
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -151,11 +151,11 @@ def outcomes(target: Target, rows: DataFrame, verdicts: DataFrame) -> DataFrame:
     return rows.join(tallies, "id").withColumns({"entity": F.lit(target.entity), "row_key": row_key})
 
 
-def mark_late(log: DataFrame) -> DataFrame:
-    """Each command once, with ``is_late`` if any request that arrived before it has a later time."""
-    arrivals = materialize(without_copies(log.select(*COMMAND)).withColumn("log", F.lit(0)))
+def mark_late(log: DataFrame, columns: Sequence[str] = COMMAND) -> DataFrame:
+    """These columns of each request once, with ``is_late`` if any that arrived before it has a later time."""
+    arrivals = materialize(without_copies(log.select(*columns)).withColumn("log", F.lit(0)))
     marked = with_running(arrivals, "log", ["seq"], latest=RunningMax(F.col("ts")))
-    return marked.selectExpr(*COMMAND, "ts < latest AS is_late")
+    return marked.selectExpr(*columns, "ts < latest AS is_late")
 
 
 def _set_back(target: Target, rows: DataFrame, reopened: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from platewise.domain import MENU_TOPIC
 from platewise.operators import catalog
 from platewise.operators.catalog import ENTITIES, FOOD, Entity
+from platewise.operators.commands import mark_late
 from platewise.operators.keyed import stacked
 from platewise.plans.state import Platform
 from platewise.schemas import LOGS
@@ -50,6 +51,32 @@ def catalog_as_of(
     return rows.select("entity", "id", "version_no", "valid_from", *_SHOWN)
 
 
+def late_catalog_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the punctual catalog changes and then the late ones; returns what the latter brought about.
+
+    A change is late if one that arrived before it has a later time. There is a row for each late change, and for
+    each punctual one that no longer has its ``verdict_before``. ``action`` says whether its message was added to
+    the menu topic or withdrawn from it, and an accepted change has the number and the end of its row's version.
+    """
+    stored = StoredCatalog(Platform(spark, data_dir, out_dir))
+    changes = stored.platform.requests("catalog_changes")
+    log = materialize(mark_late(changes, changes.columns))
+    for run in ("NOT is_late", "is_late"):
+        stored.update(log.where(run).select(*changes.columns))
+    records = stored.platform.warehouse.topic(MENU_TOPIC).records()
+    versions = stacked(stored.history(entity).read().select("seq", "version_no", "valid_to") for entity in ENTITIES)
+    return (
+        log.join(stored.journal.outcomes(), ["seq", "ts", "target_id"])
+        .where("is_late OR verdict != first_verdict")
+        .join(records.groupBy("seq").agg(F.max_by("action", "revision").alias("action")), "seq", "left")
+        .join(versions, "seq", "left")
+        .selectExpr(
+            *("seq", "ts", "entity", "op", "target_id", "is_late"),
+            *("if(is_late, NULL, first_verdict) AS verdict_before", "verdict", "action", "version_no", "valid_to"),
+        )
+    )
+
+
 class StoredCatalog:
     """A warehouse's catalog. A run needs only its own changes, which may be later or earlier than those before.
 

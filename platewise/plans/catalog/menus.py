@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.operators import catalog, menus, prices
-from platewise.operators.catalog import ENTITIES, FOOD
+from platewise.operators.catalog import CATEGORY, ENTITIES, FOOD, Entity
 from platewise.plans.catalog.history import StoredCatalog
 from platewise.plans.state import Platform
-from platewise.session import materialize
+from platewise.session import concurrently, materialize
 from platewise.sources.buckets import BucketedTable
 from platewise.sources.export import Export
 from platewise.sources.folders import scanned_bytes
 from platewise.sources.journal import Revision
 from platewise.sources.warehouse import Warehouse
 
+_FILED_UNDER = {CATEGORY: "restaurant_id", FOOD: "category_id"}
+
 
 def build_menus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every restaurant's nested menu; returns the menus laid flat."""
@@ -63,7 +65,28 @@ def _rebuild(stored: StoredCatalog, revision: Revision) -> None:
     versions = stored.history(FOOD).find(catalog.accepted_changes(revision.changes, FOOD).select("id"))
     hosts = platform.find("food_categories", versions.where(F.isnull("seq")), id="category_id").select("restaurant_id")
     outdated = materialize(catalog.touched_restaurants(revision.changes).union(hosts).distinct())
+    by_restaurant, by_category = concurrently(
+        platform.spark, *[partial(_refile, stored, entity, revision) for entity in _FILED_UNDER]
+    )
     restaurants = platform.find("restaurants", outdated, id="restaurant_id")
-    categories = materialize(platform.find("food_categories", outdated, restaurant_id="restaurant_id"))
-    foods = platform.find("foods", categories, category_id="id")
+    categories = materialize(by_restaurant.find(outdated))
+    foods = by_category.find(categories.selectExpr("id AS category_id"))
     menu_table(platform.warehouse).put(outdated, menus.nest_menus(restaurants, categories, foods))
+
+
+def _refile(stored: StoredCatalog, entity: Entity, revision: Revision) -> BucketedTable:
+    """Bring up to date the categories or foods that menus can show, which are kept by parent so that no scan is needed.
+
+    A changed row may lie under any parent that it ever had, also by a change that has since been overturned.
+    """
+    platform, parent = stored.platform, _FILED_UNDER[entity]
+    exported = platform.export.read(entity.table).where(entity.flag)
+    table = platform.warehouse.bucketed(f"menu_parts/{entity.table}", parent, exported)
+    changed = catalog.accepted_changes(revision.changes, entity).select("id", parent)
+    versions = materialize(stored.history(entity).find(changed.select("id")))
+    shown = versions.where(F.isnull("valid_to") & F.col(entity.flag)).select(*exported.columns)
+    table.merge(
+        versions.select(parent).union(changed.select(parent)),
+        lambda held: held.join(changed.select("id").distinct(), "id", "anti").unionByName(shown),
+    )
+    return table

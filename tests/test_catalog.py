@@ -10,12 +10,14 @@ from platewise.domain import MENU_TOPIC
 from platewise.operators import catalog, events
 from platewise.operators.event_types import MENU_EVENTS
 from platewise.plans.catalog import changes
-from platewise.plans.catalog.history import catalog_as_of, catalog_history
+from platewise.plans.catalog.history import catalog_as_of, catalog_history, late_catalog_corrections
 from platewise.plans.catalog.menus import build_menus, menu_table, refresh_menus
 from platewise.plans.operations.orders import place_orders_as_of_catalog
 from platewise.session import materialize
+from platewise.sources.buckets import BucketedTable
 from platewise.sources.warehouse import Warehouse
 from tests import rows
+from tests.comparison import assert_matches_statement
 from tests.messy_platform import messy_tables
 from tests.rows import Row, at, frame, numbered, uid, values
 
@@ -170,3 +172,59 @@ def test_a_run_needs_only_its_own_changes_and_the_history_answers_for_the_past(s
     assert values(place_orders_as_of_catalog(spark, without_changes, out_dir), "total_amount") == [6]
     published = Warehouse(spark, out_dir).topic(MENU_TOPIC).records()
     assert values(published, "revision", by="seq") == [0, 0, 0, 1, 2]
+
+
+def owners_change(entity: str, op: str, name: str, /, under: str = "mains", by: str = "owner", **fields) -> Row:
+    parents = {"owner_id": uid(by), "restaurant_id": uid("diner"), "category_id": uid(under)}
+    return {"entity": entity, "op": op, "target_id": uid(name), "name": name, "price": 1, **parents} | fields
+
+
+def test_a_refresh_finds_moved_and_untouched_foods_without_a_scan(spark, export, out_dir, monkeypatch):
+    tables = {
+        "restaurants": [rows.restaurant("diner")],
+        "food_categories": [rows.category(name, display_order=place) for place, name in enumerate("abc")],
+        "foods": [rows.food(name, under="a") for name in ("pie", "soup", "tea")],
+    }
+    steps = [("update", "tea", "b"), ("update", "tea", "c"), ("delete", "pie", "c")]
+    log = numbered(*[owners_change("food", op, name, under=under) for op, name, under in steps])
+    refresh_menus(spark, export(**tables, catalog_changes=log[:1]), out_dir)
+    find = BucketedTable.find
+
+    def find_by_key_only(table: BucketedTable, wanted):
+        assert wanted.columns == [table.key] and table.commits()
+        return find(table, wanted)
+
+    monkeypatch.setattr(BucketedTable, "find", find_by_key_only)
+    refreshed = refresh_menus(spark, export(**tables, catalog_changes=log[1:]), out_dir)
+    assert values(refreshed, "category_name", "food_name") == [("a", "soup"), ("b", None), ("c", "tea")]
+
+
+def test_menus_refreshed_out_of_order_equal_those_of_one_run(spark, export, out_dir):
+    tables = messy_tables(seed=3)
+    for is_create in (False, True):
+        part = [each for each in tables["catalog_changes"] if (each["op"] == "create" and each["seq"] % 2) == is_create]
+        refresh_menus(spark, export(**tables | {"catalog_changes": part}), out_dir)
+    data_dir = export(**tables)
+    assert_matches_statement(refresh_menus(spark, data_dir, out_dir), "refresh_menus", data_dir)
+
+
+def test_a_late_create_hands_a_restaurant_to_its_first_owner(spark, export, out_dir):
+    log = numbered(
+        owners_change("restaurant", "create", "diner", by="second"),
+        owners_change("category", "create", "sides", by="second"),
+        owners_change("category", "create", "mains", by="first"),
+        owners_change("restaurant", "delete", "diner", by="first"),
+        owners_change("restaurant", "create", "elsewhere"),
+        owners_change("restaurant", "create", "diner", by="first", ts=at(0)),
+    )
+    data_dir = export(catalog_changes=log)
+    for _ in range(2):
+        corrections = late_catalog_corrections(spark, data_dir, out_dir)
+        assert values(corrections, "seq", "verdict_before", "verdict", "action", "version_no", "valid_to") == [
+            (1, "OK", "DUPLICATE_ID", "WITHDRAW", None, None),
+            (2, "OK", "FORBIDDEN", "WITHDRAW", None, None),
+            (3, "FORBIDDEN", "OK", "ADD", 1, None),
+            (4, "FORBIDDEN", "OK", None, 2, None),
+            (6, None, "OK", "ADD", 1, at(4)),
+        ]
+    assert_matches_statement(corrections, "late_catalog_corrections", data_dir)
