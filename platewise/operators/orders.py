@@ -152,6 +152,38 @@ def food_faults(priced_lines: DataFrame) -> DataFrame:
     )
 
 
+def ordered_after(placements: DataFrame, food_changes: DataFrame) -> DataFrame:
+    """The placements that have a food for which a change, given as ``id`` and ``ts``, was in effect by then."""
+    firsts = food_changes.groupBy(F.col("id").alias("food_id")).agg(F.min("ts").alias("changed_at"))
+    reached = join_skewed(_lines(placements), firsts, "food_id").where("changed_at <= ts")
+    return placements.join(reached.select("order_id"), "order_id", "left_semi")
+
+
+def price_adjustments(placements: DataFrame, due_lines: DataFrame) -> DataFrame:
+    """The lines of accepted placements that were not sold as ``due_lines`` prices them, each with a ``reason``.
+
+    That is FOOD_NOT_FOUND or FOOD_UNAVAILABLE if the food should not have been sold, else OVERCHARGED or
+    UNDERCHARGED. For the last two, ``difference`` is what is still to collect before tax, negative for a refund,
+    and null if the due amount is too large to store.
+    """
+    charged = placements.select("order_id", "user_id", "restaurant_id", "ts", F.inline("items"))
+    due = due_lines.selectExpr("order_id", "line_no", "is_available", "unit_price AS due_price", "subtotal AS due")
+    reason = first_that_holds(
+        ("FOOD_NOT_FOUND", F.isnull("due_price")),
+        ("FOOD_UNAVAILABLE", ~F.col("is_available")),
+        ("OVERCHARGED", F.col("unit_price") > F.col("due_price")),
+        ("UNDERCHARGED", F.col("unit_price") < F.col("due_price")),
+        otherwise=None,
+    )
+    compared = charged.join(due, ["order_id", "line_no"]).withColumns(
+        {"reason": reason, "difference": F.when(F.col("is_available"), to_money(F.col("due") - F.col("subtotal")))}
+    )
+    return compared.where(F.isnotnull("reason")).selectExpr(
+        *("order_id", "line_no", "user_id", "restaurant_id", "ts AS placed_at", "food_id", "quantity"),
+        *("unit_price AS charged_price", "due_price", "reason", "difference"),
+    )
+
+
 def accepted_orders(verdicts: DataFrame) -> DataFrame:
     """The new orders, each with its ``items`` in the same row so that one write stores both or neither."""
     return (

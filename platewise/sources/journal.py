@@ -100,6 +100,10 @@ class Journal:
         subjects = Keys(requests.select(self._subject)) if self._concerns_all is None else None
         return self.entries.read(_Since(plus_seconds(_earliest(requests), -seconds_before), subjects))
 
+    def all_since(self, rows: DataFrame) -> DataFrame:
+        """The entries of every subject from the earliest ``ts`` of these rows on."""
+        return self.entries.read(_Since(_earliest(rows), None))
+
     def replaced(self) -> DataFrame:
         """Every verdict that a later run has reopened."""
         return self.entries.changes(self.entries.batches()).where(F.col(CHANGE) < 0).select(*self.entries.columns)
