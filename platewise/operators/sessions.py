@@ -53,6 +53,11 @@ def open_sessions(
     )
 
 
+def bearer_token() -> Column:
+    """What a call's authorization header holds after the scheme."""
+    return F.regexp_replace("auth_header", r"\A(?:Bearer )++", "")
+
+
 def gateway_calls(access_log: DataFrame, *columns: Column | str) -> DataFrame:
     """Each call once, with its ``service`` and either its token as ``session_id`` or a ``verdict``.
 
@@ -68,7 +73,7 @@ def gateway_calls(access_log: DataFrame, *columns: Column | str) -> DataFrame:
     service = first_that_holds(
         *[(name, path.startswith(prefix)) for prefix, name in ROUTES.items()], otherwise="none"
     )
-    token = F.when(verdict.isNull(), F.regexp_replace(header, r"\A(?:Bearer )++", ""))
+    token = F.when(verdict.isNull(), bearer_token())
     return requests_of_kind(
         access_log, ["call"], service.alias("service"), verdict.alias("verdict"), token.alias("session_id"), *columns
     )
@@ -114,6 +119,7 @@ def session_activity(sessions: DataFrame, calls: DataFrame) -> DataFrame:
         F.when(reading == "start", F.col("valid_from")).otherwise(F.col("valid_to")).alias("ts"),
         "reading",
         "email",
+        "valid_from",
         "valid_to",
     )
     uses = calls.where(F.isnotnull("session_id")).select("session_id", "seq", "ts")
@@ -129,7 +135,7 @@ def session_activity(sessions: DataFrame, calls: DataFrame) -> DataFrame:
     start, end, final = (F.max(F.when(reading == at, F.struct("calls", "last_call_at"))) for at in moments)
     return (
         counted.where(~is_call)
-        .groupBy(F.col("seq").alias("login_seq"), "session_id", "email", "valid_to")
+        .groupBy(F.col("seq").alias("login_seq"), "session_id", "email", "valid_from", "valid_to")
         .agg(
             (end.calls - start.calls).alias("live_calls"),
             F.when(end.calls > start.calls, end.last_call_at).alias("last_live_call_at"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.domain import CODE_LIFETIME_SECONDS
+from platewise.domain import CODE_LIFETIME_SECONDS, SESSION_LIFETIME_SECONDS
 from platewise.functions.rules import OK, is_accepted
 from platewise.operators import accounts, sessions
 from platewise.operators.keyed import KeySet, stacked
@@ -18,12 +18,12 @@ from platewise.sources.tables import ByArrival
 from platewise.sources.warehouse import Warehouse
 from platewise.streaming.consumer import Consumer, touched, within
 from platewise.streaming.memory import Memory
-from platewise.streaming.ranges import Surroundings
+from platewise.streaming.ranges import Surroundings, arrived_within
 
 TOKEN_USE = "seq bigint, ts timestamp, session_id string"
 
 _CODE_COUNTS = ("issued", "succeeded", "wrong", "without_code")
-_SESSION = ("login_seq", "session_id", "email", "valid_to")
+_SESSION = ("login_seq", "session_id", "email", "valid_from", "valid_to")
 
 
 class _CodeConsumer(Consumer):
@@ -112,51 +112,93 @@ class SessionTracker(_CodeConsumer):
     """Per session, the calls made while it was live and after its end.
 
     A login or logout may arrive after the calls that it governs, and a late attempt can even undo a
-    login by using up its code first. Stored calls are read only for sessions that are new or whose end has moved.
+    login by using up its code first. Spark's state store knows of each token when the attempts that asked for it
+    arrived, so a batch reads only the pages that hold its tokens' sessions, and none for an unknown token.
+    Stored logouts are read only around a new login, and stored calls for a session that is new or whose end has moved.
     """
 
     name = "session_activity"
     subscription = "kind IN ('issue', 'verify', 'logout', 'call')"
+    catch_up_passes = 2
 
     def __init__(self, warehouse: Warehouse, users: DataFrame) -> None:
         super().__init__(warehouse)
         self.users = users
-        self.logins = self.table("logins", f"{TOKEN_USE}, email string", ["seq"])
-        self.logouts = self.table("logouts", TOKEN_USE, ["seq"])
+        self.logouts = self.table("logouts", TOKEN_USE, ["seq"], ByArrival())
         self.calls = self.table("calls", TOKEN_USE, ["seq"], ByArrival())
+        self.tokens = self.table("tokens", "session_id string, low bigint, high bigint", ["session_id"])
         self.sessions = self.table(
             "sessions",
-            "login_seq bigint, session_id string, email string, valid_to timestamp, live_calls bigint, "
-            "last_live_call_at timestamp, calls_after_end bigint",
+            "login_seq bigint, session_id string, email string, valid_from timestamp, valid_to timestamp, "
+            "live_calls bigint, last_live_call_at timestamp, calls_after_end bigint",
             ["login_seq"],
+            ByArrival(column="login_seq"),
         )
+        self._memory = Memory(self.tokens)
+
+    def prepare(self, log: DataFrame) -> DataFrame:
+        token = F.when(F.col("kind") == "call", sessions.bearer_token()).otherwise(F.col("session_id"))
+        return stacked([log, self._memory.track(log.select(token.alias("session_id")))])
 
     def process(self, batch: DataFrame, number: int) -> None:
-        calls_with_token = sessions.gateway_calls(batch).where(F.isnotnull("session_id"))
-        logins, logouts, calls = concurrently(
-            self.spark,
-            lambda: self._revise_logins(batch, number),
-            lambda: self.logouts.keep_first(number, sessions.logout_requests(batch)),
-            lambda: self.calls.keep_first(number, calls_with_token),
-        )
-        tokens = touched(number, "session_id", logins, logouts, calls)
-        intervals = sessions.open_sessions(self.logins.read(tokens), self.logouts.read(tokens))
-        if number == 0:
-            self.sessions.refresh(number, None, sessions.session_activity(intervals, calls))
+        with self.filed(batch) as rows:
+            if not self._memory.has_news(rows):
+                return
+            new, logouts, calls = concurrently(
+                self.spark,
+                lambda: self._receive_code_requests(rows, number),
+                lambda: self.logouts.keep_first(number, sessions.logout_requests(rows)),
+                lambda: self.calls.keep_first(number, sessions.gateway_calls(rows).where(F.isnotnull("session_id"))),
+            )
+            spans, (logins, lost) = concurrently(
+                self.spark,
+                lambda: self._locate(rows, number, new, stacked([logouts, calls]).select("session_id")),
+                lambda: self._revised_logins(new, number),
+            )
+            if number == 0:
+                intervals = sessions.open_sessions(logins, logouts)
+                self.sessions.refresh(number, None, sessions.session_activity(intervals, calls))
+            else:
+                spans = materialize(spans.unionByName(_arrivals(lost)))
+                nearby = KeySet(spans, "session_id", within=arrived_within(spans, "login_seq"))
+                held = materialize(self.sessions.read(nearby))
+                standing = held.withColumn("seq", F.col("login_seq")).join(lost, "seq", "left_anti")
+                intervals = materialize(self._intervals(standing, logins, logouts))
+                self.sessions.replace(number, lambda: held, self._counted_on(standing, intervals, calls))
+
+    def _locate(self, batch: DataFrame, number: int, new: DataFrame, used: DataFrame) -> DataFrame:
+        """Note the new attempts under their tokens, and return the spans in which the ``used`` tokens' logins lie."""
+        asked = _arrivals(new.where(F.col("kind") == "verify"))
+        held = materialize(self._memory.recall(batch, used.union(asked.select("session_id")), number))
+        by_token = held.unionByName(asked).groupBy("session_id")
+        spans = by_token.agg(F.min("low").alias("low"), F.max("high").alias("high"))
+        # The state store would never learn of an empty commit, so every later batch would open it.
+        if not asked.isEmpty():
+            self.tokens.replace(number, lambda: held, spans)
+        return spans.join(used.distinct(), "session_id", "left_semi")
+
+    def _revised_logins(self, new: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
+        """The logins with a token that new code requests bring about, and the successes that they undo."""
+        if number:
+            revised = self._revised_attempts(new)
         else:
-            held = materialize(self.sessions.read(tokens))
-            self.sessions.replace(number, lambda: held, self._counted_on(held, materialize(intervals), calls))
-
-    def _revise_logins(self, batch: DataFrame, number: int) -> DataFrame:
-        new = self._receive_code_requests(batch, number)
-        gained, lost = self._revised_attempts(new) if number else (accounts.judge_attempts(new), new.limit(0))
-        users = within(touched(number, "email", new), self.users)
-        logins = accounts.logins(gained.where(F.col("outcome") == OK), users).where(F.isnotnull("session_id"))
-        return self.logins.refresh(number, KeySet(lost, "seq"), logins)
+            judged = accounts.judge_attempts(new)
+            revised = judged, judged.limit(0)
+        gained, lost = (rows.where((F.col("outcome") == OK) & F.isnotnull("session_id")) for rows in revised)
+        return materialize(accounts.logins(gained, within(touched(number, "email", gained), self.users))), lost
+
+    def _intervals(self, held: DataFrame, logins: DataFrame, new_logouts: DataFrame) -> DataFrame:
+        """The held sessions, which only a new logout can shorten, and those that new logins open."""
+        stored = self.logouts.read(Surroundings(logins, "session_id", SESSION_LIFETIME_SECONDS))
+        intervals = sessions.open_sessions(
+            stacked([held.selectExpr("seq", "session_id", "email", "valid_from AS ts"), logins]),
+            stored.unionByName(new_logouts.select(*stored.columns)),
+        )
+        compared = intervals.join(held.selectExpr("seq", "valid_to AS known_end"), "seq", "left")
+        return compared.withColumn("valid_to", F.least("valid_to", "known_end")).drop("known_end")
 
     def _counted_on(self, held: DataFrame, intervals: DataFrame, new_calls: DataFrame) -> DataFrame:
         same_end = ["seq", "valid_to"]
-        held = held.withColumn("seq", F.col("login_seq"))
         steady, revised = (intervals.join(held, same_end, how) for how in ("left_semi", "left_anti"))
         parts = [held.join(intervals, same_end, "left_semi"), sessions.session_activity(steady, new_calls)]
         (start,) = revised.agg(F.min(F.unix_micros("valid_from"))).first()
@@ -168,3 +210,7 @@ class SessionTracker(_CodeConsumer):
             F.max("last_live_call_at").alias("last_live_call_at"),
             F.sum("calls_after_end").alias("calls_after_end"),
         )
+
+
+def _arrivals(attempts: DataFrame) -> DataFrame:
+    return attempts.where(F.isnotnull("session_id")).selectExpr("session_id", "seq AS low", "seq AS high")

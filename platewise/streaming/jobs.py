@@ -176,7 +176,7 @@ def stream_session_activity(
     """Follow gateway calls against their sessions, counting the uses of a token after its end."""
     consumer = SessionTracker(Warehouse(spark, out_dir), Export(spark, data_dir).read("user_accounts"))
     _consume(consumer, data_dir, "access_log", pace)
-    return consumer.sessions.read().drop("session_id")
+    return consumer.sessions.read().drop("session_id", "valid_from")
 
 
 def _consume(consumer: Consumer | EventArchive, data_dir: str, log_name: str, pace: Pace) -> None:

@@ -32,10 +32,10 @@ def covering_ranges(spans: DataFrame, negligible_gap: int = 0) -> list[tuple[int
     return list(zip(edges[::2], edges[1::2]))
 
 
-def arrived_within(spans: DataFrame) -> Column:
-    """A condition that scans can push down, met by every ``seq`` from a span's ``low`` to its ``high``."""
-    ranges = [f"(seq >= {low} AND seq <= {high})" for low, high in covering_ranges(spans, ByArrival.page_rows)]
-    return F.expr(" OR ".join(ranges) or "false")
+def arrived_within(spans: DataFrame, column: str = "seq") -> Column:
+    """A condition that scans can push down, met by every arrival number from a span's ``low`` to its ``high``."""
+    ranges = covering_ranges(spans, ByArrival.page_rows)
+    return F.expr(" OR ".join(f"({column} >= {low} AND {column} <= {high})" for low, high in ranges) or "false")
 
 
 class Surroundings(KeySet):

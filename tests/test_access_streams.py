@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from platewise.sources.changes import ChangeTable
 from platewise.sources.warehouse import Warehouse
 from platewise.streaming.access import LoginCounters, SessionTracker
-from tests.rows import at, frame, numbered, values
+from platewise.streaming.jobs import stream_session_activity
+from tests.rows import add_file, at, frame, numbered, values
 from tests.test_access import call, login, request
 
 
@@ -36,3 +38,24 @@ def test_calls_are_added_to_a_session_until_a_late_logout_moves_its_end(spark, o
     assert after(1, log[3:5]) == after(1, log[3:5]) == [(at(7200), 2, at(20), 1)]
     assert seen == set()
     assert after(2, log[4:]) == [(at(20), 1, at(10), 2)]
+
+
+def test_late_code_requests_open_and_undo_a_session_whose_token_they_do_not_name(spark, export, out_dir, monkeypatch):
+    issue, attempt = request("issue", 99, session_id=None), request("verify", 100)
+    wrong_guess = request("verify", 99.5, code="222222", session_id="another")
+    log = numbered(attempt, call(110), request("logout", 120), issue, call(130), wrong_guess)
+    data_dir, changes = export(), ChangeTable.changes
+
+    def changes_of_other_tables(table: ChangeTable, batches):
+        assert not batches or table.key != ["session_id"], "Tokens must come from the state store."
+        return changes(table, batches)
+
+    def after(batch: list) -> list:
+        add_file(data_dir, "access_log", batch)
+        return values(stream_session_activity(spark, data_dir, out_dir), "valid_to", "live_calls", "calls_after_end")
+
+    monkeypatch.setattr(ChangeTable, "changes", changes_of_other_tables)
+    assert after(log[:3]) == []
+    assert after(log[3:4]) == [(at(120), 1, 0)]
+    assert after(log[4:5]) == [(at(120), 1, 1)]
+    assert after(log[5:]) == []
