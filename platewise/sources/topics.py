@@ -59,10 +59,15 @@ class Topic(LogTable):
 
 
 def standing(records: DataFrame, columns: Sequence[str] = tuple(MESSAGES.columns)) -> DataFrame:
-    """Fold records by message id into the messages that hold. Only the few that replace another are joined."""
+    """Fold records by message id into the messages that hold. Only the few that replace another are joined.
+
+    Nothing can replace a plain message, which has no id. These go past the join, where one task would get them all.
+    """
+    offered = records.where(F.col("action") != WITHDRAW)
     overrides = records.where(F.col("action") != ADD).selectExpr("message_id AS _replaced", "revision AS _since")
     is_replaced = F.expr("message_id = _replaced AND revision < _since")
-    return records.where(F.col("action") != WITHDRAW).join(overrides, is_replaced, "anti").select(*columns)
+    unreplaced = offered.where(F.isnotnull("message_id")).join(overrides, is_replaced, "anti")
+    return unreplaced.union(offered.where(F.isnull("message_id"))).select(*columns)
 
 
 def concerned_payload() -> Column:
