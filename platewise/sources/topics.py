@@ -65,6 +65,8 @@ def standing(records: DataFrame, columns: Sequence[str] = tuple(MESSAGES.columns
     """
     offered = records.where(F.col("action") != WITHDRAW)
     overrides = records.where(F.col("action") != ADD).selectExpr("message_id AS _replaced", "revision AS _since")
+    if overrides.isEmpty():
+        return offered.select(*columns)
     is_replaced = F.expr("message_id = _replaced AND revision < _since")
     unreplaced = offered.where(F.isnotnull("message_id")).join(overrides, is_replaced, "anti")
     return unreplaced.union(offered.where(F.isnull("message_id"))).select(*columns)

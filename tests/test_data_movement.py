@@ -26,3 +26,10 @@ def test_messages_without_an_id_do_not_meet_in_one_task(unaided):
     held = standing(plain.union(published).toDF("seq", "message_id", "action", "revision"), ["seq"])
     assert values(held, "seq") == [-2, *range(800)]
     assert max(values(held.groupBy(F.spark_partition_id()).count(), "count")) <= 200
+
+
+def test_records_that_replace_nothing_are_not_shuffled(unaided, capsys):
+    records = unaided.range(9).selectExpr("id", "string(id)", "if(id < 0, 'CORRECT', 'ADD')", "int(id)")
+    held = standing(records.toDF("seq", "message_id", "action", "revision"), ["seq"])
+    held.explain()
+    assert "Exchange" not in capsys.readouterr().out and values(held, "seq") == list(range(9))
