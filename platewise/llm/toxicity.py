@@ -7,8 +7,10 @@ of a group, each of which may be harmless alone. Every term is hashed into a tab
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.llm.arrays import bounds_of, lists, mix, unroll
+from platewise.llm.arrays import bounds_of, mix, unroll
 from platewise.llm.factorization import FactorizationMachine, SparseRows, Training
 from platewise.llm.frames import or_empty, per_text
 from platewise.llm.words import Words
@@ -26,12 +28,14 @@ STEM_BYTES = range(3, 13)
 # A term's value grows with its count up to here, so that repetition alone cannot outweigh everything else.
 SATURATING_COUNT = 3
 TERM_SLOTS = 1 << 22
+EXAMPLES_PER_FETCH = 500
 
 _WORD_BYTES = np.array([byte >= 0x80 or bytes([byte]).isalnum() for byte in range(256)])
 # The Latin-1, general and CJK punctuation blocks.
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 # A tally holds a slot, and in its lowest bits how often the text has it.
 _COUNT_BITS = SATURATING_COUNT.bit_length()
+_TALLY_TYPE = np.dtype("<i4")
 
 
 @dataclass(frozen=True)
@@ -54,9 +58,9 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model to the texts of ``docs`` and the column ``toxic`` of ``labels``, matched by ``doc_id``.
 
-    At most ``max_rows`` labelled documents, drawn by a hash of their id, are used, which bounds what is
-    gathered for the fit. Null ids and labels are ignored. Equal texts count once, as toxic if any of their labels
-    says so. With nothing to learn from, all texts score below ``THRESHOLD``.
+    At most ``max_rows`` labelled documents, drawn by a hash of their id, are used. Their features wait in a
+    temporary file, so the fit holds a block of them at a time. Null ids and labels are ignored. Equal texts count
+    once, as toxic if any of their labels says so. With nothing to learn from, all texts score below ``THRESHOLD``.
     """
     drawn = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
@@ -70,16 +74,24 @@ def train_toxicity(
         .groupBy("text")
         .agg(F.bool_or("toxic").alias("toxic"))
     )
-    encode = per_text(lambda texts: lists(*_tallies(texts)), "array<int>")
-    table = examples.select(F.xxhash64("text").alias("order"), "toxic", encode("text").alias("tallies")).toArrow()
-    order = np.argsort(table["order"].to_numpy())
-    tallies = [row.values.to_numpy() for row in table["tallies"]]
+    encoded = examples.select(F.xxhash64("text").alias("order"), "toxic", per_text(_packed_tallies, "binary")("text"))
+    fetches = drawn.count() // EXAMPLES_PER_FETCH + 1
+    with tempfile.TemporaryFile() as spool:
+        entries = sorted(
+            (order, toxic, spool.tell(), spool.write(tallies))
+            for order, toxic, tallies in encoded.repartition(fetches, "order").toLocalIterator()
+        )
+        _, toxic, starts, sizes = np.array(entries, np.int64).reshape(-1, 4).T
 
-    def take(rows: np.ndarray) -> SparseRows:
-        drawn = [tallies[row] for row in order[rows]]
-        return _features(np.concatenate(drawn), bounds_of(list(map(len, drawn))))
+        def read(row: int) -> np.ndarray:
+            spool.seek(starts[row])
+            return np.frombuffer(spool.read(sizes[row]), _TALLY_TYPE)
 
-    return ToxicityModel(training.fit(take, table["toxic"].to_numpy()[order], TERM_SLOTS))
+        def take(rows: np.ndarray) -> SparseRows:
+            block = list(map(read, rows))
+            return _features(np.concatenate(block), bounds_of(list(map(len, block))))
+
+        return ToxicityModel(training.fit(take, toxic, TERM_SLOTS))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -112,7 +124,12 @@ def _tallies(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     found = [owners * TERM_SLOTS + hashes.view(np.int64) % TERM_SLOTS for owners, hashes in _occurrences(texts)]
     cells, counts = np.unique(np.concatenate(found), return_counts=True)
     tallies = cells % TERM_SLOTS << _COUNT_BITS | np.minimum(counts, SATURATING_COUNT)
-    return tallies.astype(np.int32), cells.searchsorted(np.arange(len(texts) + 1) * TERM_SLOTS)
+    return tallies.astype(_TALLY_TYPE), cells.searchsorted(np.arange(len(texts) + 1) * TERM_SLOTS)
+
+
+def _packed_tallies(texts: pa.Array) -> pa.Array:
+    tallies, bounds = _tallies(texts)
+    return pa.array([tallies[start:end].tobytes() for start, end in pairwise(bounds)], pa.binary())
 
 
 def _features(tallies: np.ndarray, bounds: np.ndarray) -> SparseRows:

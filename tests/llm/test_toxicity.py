@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,27 @@ def test_no_more_labelled_rows_than_allowed_are_learnt_from(spark):
     assert score_toxicity(docs, model).first().score == pytest.approx(0.5 / 10.5)
 
 
+def test_the_features_of_the_examples_are_not_held_in_memory_together(spark):
+    docs = spark.range(2000).selectExpr("id AS doc_id", "array_join(sequence(id, id + 1999), ' ') AS text")
+    sizes = {}
+
+    class Weighing(Training):
+        def fit(self, take, labels, width):
+            sizes["held"] = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow_before
+            sizes["features"] = take(np.arange(len(labels))).columns.nbytes
+
+    arrow_before = pa.total_allocated_bytes()
+    known = labels(spark, [(n, n % 2) for n in range(2000)])
+    # The first call also loads modules, which must not be weighed.
+    train_toxicity(docs.limit(1), known, training=Weighing())
+    tracemalloc.start()
+    try:
+        train_toxicity(docs, known, training=Weighing())
+    finally:
+        tracemalloc.stop()
+    assert sizes["features"] > 4 * 2000 * 2000 and sizes["held"] < sizes["features"] / 4
+
+
 def test_scores_and_gradients_follow_the_definition():
     chance = np.random.default_rng(0)
     block, wanted = chance.random((1, 5)) + 1, np.ones(1)
