@@ -17,7 +17,7 @@ from platewise.plans.operations.ordering import take_orders
 from platewise.plans.operations.orders import catch_up_orders, pricing_as_of
 from platewise.plans.state import Platform
 from platewise.schemas import SERVICE_TABLES
-from platewise.session import concurrently
+from platewise.session import PARQUET_CODEC, concurrently
 from platewise.sources.export import Export
 from platewise.sources.folders import Folder
 from platewise.sources.warehouse import Warehouse
@@ -59,7 +59,11 @@ def database_change_set(spark: SparkSession, data_dir: str, out_dir: str | None
     platform = Platform(spark, data_dir, out_dir)
     _replay(platform)
     draft = platform.warehouse.path(f"change_sets/_draft-{uuid.uuid4().hex}")
-    concurrently(spark, *[partial(platform.changes(name).write.parquet, f"{draft}/{name}") for name in SERVICE_TABLES])
+
+    def store(name: str) -> None:
+        platform.changes(name).write.parquet(f"{draft}/{name}", compression=PARQUET_CODEC)
+
+    concurrently(spark, *[partial(store, name) for name in SERVICE_TABLES])
     folder = platform.warehouse.next_version("change_sets")
     Folder(spark, draft).rename(folder)
     return stacked(change_sets.outline(name, spark.read.parquet(f"{folder}/{name}")) for name in SERVICE_TABLES)

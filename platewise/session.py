@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Rows consist mostly of hexadecimal ids, which Snappy leaves at their full size.
+PARQUET_CODEC = "zstd"
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",

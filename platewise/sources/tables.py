@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from platewise.functions.times import utc_month
 from platewise.operators.keyed import KeySet
-from platewise.session import materialize
+from platewise.session import PARQUET_CODEC, materialize
 from platewise.sources.folders import Folder
 
 COMMIT = "commit"
@@ -96,7 +96,7 @@ class Table:
         return self._scan_folders([self._folder(number) for number in commits])
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        (self.layout.writer(rows) if self.layout else rows.write).parquet(folder, compression="snappy")
+        (self.layout.writer(rows) if self.layout else rows.write).parquet(folder, compression=PARQUET_CODEC)
 
     def _draft(self) -> str:
         return f"{self.path}/_draft-{uuid.uuid4().hex}"

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from platewise.operators.keyed import KeySet, stacked
+from platewise.session import PARQUET_CODEC
 from platewise.sources.changes import ChangeTable
 from platewise.sources.folders import scratch_folder
 from platewise.sources.tables import Layout
@@ -73,7 +74,7 @@ class Consumer(ABC):
     def filed(self, batch: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
         """A batch computed once, into a folder that lasts as long as the context."""
         with scratch_folder(self.spark) as folder:
-            batch.write.partitionBy(list(partition_by)).parquet(folder)
+            batch.write.partitionBy(list(partition_by)).parquet(folder, compression=PARQUET_CODEC)
             # The batch's own session has adaptive execution switched off, as every stateful stream's has.
             yield self.spark.read.schema(batch.schema).parquet(folder)
 

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +24,9 @@ from platewise.sources.warehouse import Warehouse
 from platewise.streaming.consumer import Consumer
 from platewise.streaming.sightings import SIGHTING, SIGHTING_TYPE, Sightings, track
 
+# Messages that arrive together repeat each other's ids, so they compress far better if they stay side by side.
+SEQS_PER_RUN = 1024
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -64,8 +67,8 @@ class EventConsumer(Consumer):
         self.origins: dict[EventType, EventType] = {}
 
     def prepare(self, log: DataFrame, *known: DataFrame) -> DataFrame:
+        parsed = self._wanted(self._classify(log)).repartition(F.expr(f"message.seq div {SEQS_PER_RUN}"))
         # Behind the generator neither reader can prune or filter, so both share one shuffle and one parse.
-        parsed = self._classify(log).select(F.struct("*").alias("message")).repartition(F.col("message.seq"))
         messages = parsed.select(F.inline(F.array("message")))
         sightings = track(messages, self.kinds, self.origins, *known)
         return stacked([messages, sightings.withColumn(events.TRAY, F.lit(SIGHTING))])
@@ -82,6 +85,21 @@ class EventConsumer(Consumer):
     def take(self, delivery: Delivery) -> None:
         """Bring the consumer's tables up to date with a batch."""
 
+    def narrow(self, event: Column) -> Column:
+        """The part of an event that ``take`` reads."""
+        return event
+
+    def _wanted(self, classified: DataFrame) -> DataFrame:
+        """A ``message`` for each broken one, whole, and for each event of this consumer's kinds, narrowed."""
+        tray = F.col(events.TRAY)
+        narrowed = {kind.label: self.narrow(F.col(kind.label)) for kind in self.kinds}
+        own = classified.drop(*[kind.label for kind in self.checked_kinds if kind not in self.kinds]).withColumns(
+            narrowed | {"msg_key": F.when(tray == events.BROKEN, F.col("msg_key"))}
+        )
+        # A filter would be pushed down into the classification, and repeat it.
+        is_wanted = tray.isin(events.BROKEN, *[kind.name for kind in self.kinds])
+        return own.select(F.explode(F.when(is_wanted, F.array(F.struct(*own.columns)))).alias("message"))
+
     def _classify(self, log: DataFrame) -> DataFrame:
         return events.classify(concerned_messages(log), self.checked_kinds or self.kinds)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.domain import BILL_TOPIC, TAX_RATE
@@ -65,6 +65,10 @@ class KitchenConsumer(_OnePerOrderConsumer):
     name = "kitchen"
     table_name = "kitchen_tickets"
 
+    def narrow(self, event: Column) -> Column:
+        items = F.transform(event["items"], lambda item: item.dropFields("food_description", "unit_price", "subtotal"))
+        return event.withField("items", items).dropFields("delivery_address")
+
     def take(self, delivery: Delivery) -> None:
         self._serve(delivery, kitchen.open_tickets)
 
@@ -89,6 +93,9 @@ class BillingConsumer(_OnePerOrderConsumer):
         """The bill table: the exported bills and the new ones."""
         return self.rows.read().where(F.isnotnull("id")).drop("seq")
 
+    def narrow(self, event: Column) -> Column:
+        return event.dropFields("items", "delivery_address", "special_instructions")
+
     def take(self, delivery: Delivery) -> None:
         changes = self._serve(delivery, lambda placements: billing.raise_bills(placements, self.tax_rate))
         too_large = changes.where((F.col(CHANGE) > 0) & F.isnull("id")).drop(CHANGE)

@@ -5,8 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from platewise.sources.export import Export
 from platewise.sources.topics import standing
-from tests.rows import values
+from platewise.sources.warehouse import Warehouse
+from platewise.streaming.consumer import await_all
+from platewise.streaming.services import BillingConsumer
+from tests.rows import delivered, moved, placed, values
 
 
 @pytest.fixture
@@ -33,3 +37,20 @@ def test_records_that_replace_nothing_are_not_shuffled(unaided, capsys):
     held = standing(records.toDF("seq", "message_id", "action", "revision"), ["seq"])
     held.explain()
     assert "Exchange" not in capsys.readouterr().out and values(held, "seq") == list(range(9))
+
+
+def test_a_consumer_files_only_the_events_and_fields_that_it_reads(spark, export, out_dir):
+    log = Export(spark, export(event_log=delivered(placed("a"), moved("a", "READY", 1), "{oops")))
+    filed = {}
+
+    class Watched(BillingConsumer):
+        def take(self, delivery):
+            filed["seqs"] = values(delivery.messages.where(F.isnotnull("seq")), "seq")
+            filed["fields"] = delivery.arrivals(*self.kinds).columns
+            super().take(delivery)
+
+    billing = Watched(Warehouse(spark, out_dir))
+    await_all(billing.start(log.stream("event_log")))
+    assert filed["seqs"] == [1, 3] and "items" not in filed["fields"] and billing.bills().count() == 1
+    whole = ("seq", "received_at", "topic", "msg_key", "payload")
+    assert values(billing.dead_letters.read(), *whole) == values(log.read("event_log").where("seq = 3"), *whole)
