@@ -11,7 +11,7 @@ from platewise.functions.money import MONEY_SUM
 from platewise.operators import events
 from platewise.operators.event_types import BILL_EVENTS, ORDER_EVENTS
 from platewise.operators.keyed import stacked
-from platewise.operators.sequences import with_position
+from platewise.operators.sequences import RunningSum, running_along
 from platewise.schemas import SERVICE_TABLES
 from platewise.session import concurrently
 from platewise.sources.changes import ChangeTable
@@ -98,8 +98,9 @@ def export_fact_tables(
     def versions(name: str, table: ChangeTable, detail: str) -> DataFrame:
         # A late event renumbers the versions after it, so lines carry what orders them instead of a number.
         order = ["is_update", "updated_at", "event_id"]
-        numbers = with_position(table.read().selectExpr(f"{table.key[0]} AS id", *order), "id", order, "row_no")
-        numbered = lines[name].join(numbers, ["id", *order])
+        # The table has the same keys as its lines, and shows which of them are hot without parsing any.
+        along = running_along(table.read().selectExpr(f"{table.key[0]} AS id", *order), "id", order)
+        numbered = along(lines[name], row_no=RunningSum(F.lit(1)))
         return numbered.withColumnsRenamed({"id": "entity_id", "total_amount": "amount", detail: "detail"})
 
     item_names = {"order_id": "entity_id", "line_no": "row_no", "subtotal": "amount", "food_name": "detail"}

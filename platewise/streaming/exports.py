@@ -20,6 +20,8 @@ class FactExporter(AnalyticsConsumer):
     """Has its own position in the log, so neither an old event nor an exported line is ever parsed again."""
 
     name = "fact_export"
+    # These facts are only ever read whole, so they are not sorted into months.
+    layouts = (None, None, None)
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)

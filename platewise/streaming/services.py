@@ -112,16 +112,14 @@ class AnalyticsConsumer(EventConsumer):
 
     name = "analytics"
     kinds = ORDER_EVENTS + BILL_EVENTS
+    layouts = (ORDER_FACT_LAYOUT, ITEM_FACT_LAYOUT, BILL_FACT_LAYOUT)
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.order_facts = self.table(
-            "order_facts", ORDER_FACTS.ddl, ["order_id", "is_update", "event_id"], ORDER_FACT_LAYOUT
-        )
-        self.item_facts = self.table("order_item_facts", ITEM_FACTS.ddl, ["id"], ITEM_FACT_LAYOUT)
-        self.bill_facts = self.table(
-            "bill_facts", BILL_FACTS.ddl, ["bill_id", "is_update", "event_id"], BILL_FACT_LAYOUT
-        )
+        of_orders, of_items, of_bills = self.layouts
+        self.order_facts = self.table("order_facts", ORDER_FACTS.ddl, ["order_id", "is_update", "event_id"], of_orders)
+        self.item_facts = self.table("order_item_facts", ITEM_FACTS.ddl, ["id"], of_items)
+        self.bill_facts = self.table("bill_facts", BILL_FACTS.ddl, ["bill_id", "is_update", "event_id"], of_bills)
         self.dead_letters = warehouse.log(self.own("dead_letters"))
         self._orders = Histories(self, *[FirstDeliveries(self, kind) for kind in ORDER_EVENTS])
         self._bills = Histories(self, *[FirstDeliveries(self, kind) for kind in BILL_EVENTS])

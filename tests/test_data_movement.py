@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from platewise.plans.exchange.transfers import export_fact_tables
 from platewise.sources.export import Export
 from platewise.sources.topics import standing
 from platewise.sources.warehouse import Warehouse
@@ -54,3 +55,12 @@ def test_a_consumer_files_only_the_events_and_fields_that_it_reads(spark, export
     assert filed["seqs"] == [1, 3] and "items" not in filed["fields"] and billing.bills().count() == 1
     whole = ("seq", "received_at", "topic", "msg_key", "payload")
     assert values(billing.dead_letters.read(), *whole) == values(log.read("event_log").where("seq = 3"), *whole)
+
+
+def test_exported_lines_are_numbered_without_a_shuffled_join_even_for_a_hot_order(unaided, export, capsys):
+    moves = [moved("a", "READY" if second % 2 else "ACCEPTED", second) for second in range(300, 0, -1)]
+    lines = export_fact_tables(unaided, export(event_log=delivered(placed("a"), *moves)))
+    lines.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    numbered = values(lines.where("fact_table = 'order_facts'"), "row_no", "status")
+    assert numbered == list(enumerate(["PENDING", *["READY", "ACCEPTED"] * 150], 1))
