@@ -16,7 +16,7 @@ from platewise.domain import BILL_TOPIC, ORDER_TOPIC
 from platewise.functions.ids import derived_id
 from platewise.functions.rules import Rule, fails, first_that_holds, is_accepted
 from platewise.operators import billing, lifecycle
-from platewise.operators.keyed import REQUEST_ORDER, join_skewed, stacked, without_copies
+from platewise.operators.keyed import REQUEST_ORDER, join_skewed, stacked, unbroadcast, without_copies
 from platewise.operators.sequences import RunningMax, with_running
 from platewise.session import materialize
 
@@ -133,7 +133,7 @@ def add_placed(target: Target, rows: DataFrame, due: DataFrame, displaced: DataF
     gone, kept = (rows.join(made, ["id", "created_at"], how) for how in ("semi", "anti"))
     has_moved = F.col("legacy.status") != F.col("status")
     added = (
-        due.join(kept.select(order_id).distinct(), order_id, "anti")
+        due.join(unbroadcast(kept.select(order_id).distinct()), order_id, "anti")
         .join(gone.select("id", F.struct(*state).alias("legacy")), "id", "left")
         .withColumns({name: F.when(has_moved, F.col(f"legacy.{name}")).otherwise(F.col(name)) for name in state})
     )

@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 from platewise.functions.json_shapes import WIRE_FORMAT
 from platewise.session import materialize
+from platewise.sources.folders import scanned_bytes
 
 REQUEST_ORDER = ("ts", "seq")
 MAX_BROADCAST_KEYS = 2_000_000
 MAX_BROADCAST_BYTES = 64 << 20
+# A broadcast passes through the driver. Beyond a trifle, it must save the shuffle of a table this many times its size.
+TRIFLING_BYTES = 256 << 10
+MIN_BROADCAST_GAIN = 16
 
 _ROW_OVERHEAD_BYTES = 32
 _join_numbers = count()
@@ -85,12 +89,20 @@ def join_skewed(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how:
     return rows.join(other.withColumn("_key", key).drop(*names), key == F.col("_key"), how).drop("_key")
 
 
+def unbroadcast(rows: DataFrame) -> DataFrame:
+    """Keep a side of a join on the executors.
+
+    Spark takes a few columns of a compressed table for far smaller than they are, and would send them to the driver.
+    """
+    return rows.hint("merge")
+
+
 class Keys:
     """The values in a frame's one text column, for picking exactly their rows out of a far larger table.
 
-    They are measured first. Up to ``MAX_BROADCAST_BYTES`` of them are broadcast, so that the table is not
-    shuffled; more are joined like any other table. The same pass gathers the ``places`` that an expression of
-    few values, such as a partition number, gives them. The frame is read twice.
+    They are measured first. If they are few beside the table, up to ``MAX_BROADCAST_BYTES`` of them are broadcast,
+    so that it is not shuffled; otherwise they stay on the executors. The same pass gathers the ``places`` that an
+    expression of few values, such as a partition number, gives them. The frame is read twice.
     """
 
     def __init__(self, values: DataFrame, place: Column | None = None) -> None:
@@ -99,13 +111,22 @@ class Keys:
         size = F.sum(F.octet_length(self._column) + _ROW_OVERHEAD_BYTES)
         self._size, self.places = self._values.agg(size, F.collect_set(F.lit(0) if place is None else place)).first()
 
+    def are_few_for(self, table: DataFrame) -> bool:
+        """Whether ``pick`` searches this stored table without shuffling it."""
+        worthwhile = max(TRIFLING_BYTES, scanned_bytes(table) // MIN_BROADCAST_GAIN)
+        return (self._size or 0) <= min(worthwhile, MAX_BROADCAST_BYTES)
+
     def pick(self, table: DataFrame) -> DataFrame:
         """The table's rows that have one of the values in the column of the same name."""
         if not self._size:
             return table.limit(0)
-        wanted = F.broadcast(self._values) if self._size <= MAX_BROADCAST_BYTES else self._values
+        wanted = F.broadcast(self._values) if self.are_few_for(table) else unbroadcast(self._values)
         return table.join(wanted, self._column, "left_semi").select(*table.columns)
 
+    def thin(self, table: DataFrame) -> DataFrame:
+        """At least the rows that ``pick`` gives, never at the cost of a shuffle."""
+        return self.pick(table) if self.are_few_for(table) else table
+
 
 class KeySet:
     """The keys of a batch of rows, none of them null, for picking their history out of a far larger table.

@@ -10,7 +10,7 @@ from platewise.functions.money import to_money
 from platewise.functions.rules import Rule, first_that_holds, is_accepted
 from platewise.operators.event_types import ORDER_PLACED
 from platewise.operators.events import encode
-from platewise.operators.keyed import REQUEST_ORDER, join_skewed, requests_of_kind, stacked
+from platewise.operators.keyed import REQUEST_ORDER, join_skewed, requests_of_kind, stacked, unbroadcast
 from platewise.operators.lifecycle import ORDER_LIFECYCLE, accepted_moves
 from platewise.operators.sequences import join_as_of
 from platewise.schemas import SERVICE_TABLES
@@ -105,7 +105,7 @@ def grant_ids(checked: DataFrame, orders: DataFrame) -> DataFrame:
         checked.where(is_accepted())
         .groupBy("order_id")
         .agg(F.min_by("seq", F.struct(*REQUEST_ORDER)).alias("seq"))
-        .join(orders.select(F.col("id").alias("order_id"), "id"), "order_id", "left")
+        .join(unbroadcast(orders.select(F.col("id").alias("order_id"), "id")), "order_id", "left")
         .where(F.col("id").isNull())
         .select("seq", F.lit(True).alias("granted"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.money import MONEY_SUM
-from platewise.operators.keyed import stacked
+from platewise.operators.keyed import stacked, unbroadcast
 from platewise.plans.access.accounts import inactivity_sweep, upsert_users
 from platewise.plans.operations.moves import order_lifecycle
 from platewise.plans.operations.orders import place_orders
@@ -53,7 +53,7 @@ def _report(platform: Platform, name: str, last_version: int | None) -> DataFram
     earlier = platform.export.read(name) if last_version is None else table.read(last_version)
     return (
         table.read()
-        .join(earlier.selectExpr("id", "true AS is_old"), "id", "left")
+        .join(unbroadcast(earlier.selectExpr("id", "true AS is_old")), "id", "left")
         .groupBy(F.lit(name).alias("table_name"), F.expr(state).cast("string").alias("state"))
         .agg(
             F.count("*").alias("row_count"),

@@ -41,16 +41,15 @@ class BucketedTable(Table):
 
         For values of ``key``, only their buckets are read. ``values`` is read twice.
         """
-        index = self._index()
-        everywhere = range(len(index["homes"]))
-        if values.columns != [self.key] or not everywhere:
-            return Keys(values).pick(self._rows(index, everywhere))
-        keys = Keys(values, self._bucket(len(everywhere)))
-        return keys.pick(self._rows(index, keys.places))
+        keys, rows = self._locate(values)
+        return keys.pick(rows)
 
     def around(self, values: DataFrame) -> DataFrame:
         """At least what ``find`` gives, for a job that goes on to merge: a first merge reads all rows anyway."""
-        return self.find(values) if self.commits() else self.read()
+        if not self.commits():
+            return self.read()
+        keys, rows = self._locate(values)
+        return keys.thin(rows)
 
     def merge(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the buckets of these keys with what ``change`` makes of their rows. It may alter only these keys."""
@@ -74,6 +73,15 @@ class BucketedTable(Table):
         count = max(MIN_BUCKETS, size // self._bucket_bytes())
         self._commit_buckets(rows, [None] * count, range(count))
 
+    def _locate(self, values: DataFrame) -> tuple[Keys, DataFrame]:
+        """The measured values, and the rows of the buckets that can hold them."""
+        index = self._index()
+        everywhere = range(len(index["homes"]))
+        if values.columns != [self.key] or not everywhere:
+            return Keys(values), self._rows(index, everywhere)
+        keys = Keys(values, self._bucket(len(everywhere)))
+        return keys, self._rows(index, keys.places)
+
     def _commit_buckets(self, rows: DataFrame, homes: list[int | None], buckets: Collection[int]) -> int:
         """Store rows in place of some buckets, and return how many bytes they take."""
         number, draft, rewritten = self.next_number(), self._draft(), set(buckets)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.rules import holds, is_accepted
 from platewise.functions.times import plus_seconds
-from platewise.operators.keyed import Keys, join_skewed
+from platewise.operators.keyed import Keys, join_skewed, unbroadcast
 from platewise.session import concurrently, materialize
 from platewise.sources.changes import CHANGE, signed
 from platewise.sources.folders import Folder
@@ -116,9 +116,9 @@ class Journal:
 
     def _judge_further(self, requests: DataFrame, judge: Judge) -> DataFrame:
         entries = materialize(self.since(requests))
-        new = materialize(requests.dropDuplicates(self._key).join(entries, self._key, "anti"))
+        new = materialize(requests.dropDuplicates(self._key).join(unbroadcast(entries), self._key, "anti"))
         if not new.isEmpty():
-            firsts = new.groupBy(self._subject).agg(F.min("ts").alias("_first"))
+            firsts = unbroadcast(new.groupBy(self._subject).agg(F.min("ts").alias("_first")))
             start = F.col("_first")
             if self._concerns_all is not None:
                 start = F.least(start, _earliest(new.where(self._concerns_all)))

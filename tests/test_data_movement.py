@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from platewise.plans.exchange.transfers import export_fact_tables
+from platewise.plans.operations.schedule import _report
+from platewise.plans.state import Platform
 from platewise.sources.export import Export
 from platewise.sources.topics import standing
 from platewise.sources.warehouse import Warehouse
 from platewise.streaming.consumer import await_all
 from platewise.streaming.services import BillingConsumer
-from tests.rows import delivered, moved, placed, values
+from tests.rows import delivered, moved, order, placed, values
 
 
 @pytest.fixture
@@ -64,3 +66,22 @@ def test_exported_lines_are_numbered_without_a_shuffled_join_even_for_a_hot_orde
     assert "SortMergeJoin" not in capsys.readouterr().out
     numbered = values(lines.where("fact_table = 'order_facts'"), "row_no", "status")
     assert numbered == list(enumerate(["PENDING", *["READY", "ACCEPTED"] * 150], 1))
+
+
+def test_keys_that_name_much_of_a_table_are_not_broadcast(spark, out_dir, capsys):
+    ids = spark.range(40_000).selectExpr("string(id) AS id")
+    table, wanted = Warehouse(spark, out_dir).bucketed("ids", "id"), ids.where("id % 2 = 0")
+    table.replace(ids, size=0)
+    found = table.find(wanted)
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out and found.count() == 20_000
+    assert wanted.subtract(table.around(wanted)).isEmpty()
+
+
+def test_a_run_report_does_not_broadcast_the_earlier_ids(spark, export, capsys):
+    platform = Platform(spark, export(food_orders=[order("a")]))
+    table = platform.table("food_orders")
+    table.replace(table.read(), size=0)
+    report = _report(platform, "food_orders", None)
+    report.explain()
+    assert "Broadcast" not in capsys.readouterr().out and values(report, "row_count", "new_rows") == [(1, 0)]
